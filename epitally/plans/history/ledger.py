@@ -1,0 +1,148 @@
+"""Stored totals and daily counts that live reports revise in place.
+
+Each row of a ledger knows the total before it and the date of the next total in its series. A
+report therefore brings in only the rows from its own date on and the one total before them, not
+the whole history of the series.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from epitally.functions.places import PLACE, PLACE_SCHEMA
+from epitally.functions.series import spans_between
+from epitally.operators.joins import null_safe_join
+from epitally.session import materialize, work_folder
+from epitally.sources.feeds import first_line_per_place, read_series
+from epitally.sources.reports import (
+    ENTRY_KEY,
+    OUTCOME_SCHEMA,
+    SERIES_KEY,
+    current_reports,
+    is_valid,
+    read_reports,
+    with_outcome,
+)
+from epitally.sources.stored import StoredTable
+from epitally.sources.tables import FEEDS
+
+LEDGER_SCHEMA = (
+    f"feed string, {PLACE_SCHEMA}, report_date date, total double, daily_count double, "
+    "previous_date date, previous_total double, next_date date, "
+    "published_at timestamp_ntz, report_id bigint"
+)
+
+_TRACKED = ("total", "previous_date", "previous_total", "next_date", "report_id")
+
+
+def merge_reports_into_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert live reports into the feeds' totals and recompute the daily counts they affect."""
+    target = work_folder(spark, "merged-totals")
+    start_from_feeds(read_series(spark, data_dir, *FEEDS), target)
+    return merge_reports(read_reports(spark, data_dir), target)
+
+
+def start_from_feeds(series: DataFrame, target: str) -> None:
+    """Write the starting table from the first line of each feed and place, unless it exists."""
+    spans = first_line_per_place(series).withColumn(
+        "spans", spans_between("totals", "value IS NOT NULL")
+    )
+    cells = (
+        spans.selectExpr("*", "posexplode_outer(spans) AS (span_no, span)")
+        .where("span.until > 0")
+        .selectExpr("*", "explode(sequence(greatest(span.since, 0), span.until - 1)) AS day_no")
+        .selectExpr(
+            "*", "nullif(IF(day_no = span.since, spans[span_no - 1].since, span.since), -1) AS prior"
+        )
+        .selectExpr(
+            *SERIES_KEY,
+            "date_add(first_date, day_no) AS report_date",
+            "totals[day_no] AS total",
+            "totals[day_no] - nvl(totals[prior], 0) AS daily_count",
+            "date_add(first_date, prior) AS previous_date",
+            "totals[prior] AS previous_total",
+            "date_add(first_date, nullif(span.until, size(totals))) AS next_date",
+            "CAST(NULL AS TIMESTAMP_NTZ) AS published_at",
+            "CAST(NULL AS BIGINT) AS report_id",
+            "totals[day_no] AS start_total",
+            "'kept' AS merge_action",
+        )
+    )
+    _merged_table(series.sparkSession, target).replace(cells, batch=0)
+
+
+def merge_reports(reports: DataFrame, target: str) -> DataFrame:
+    """Merge one batch of cleaned reports into the stored table, and return the table.
+
+    Invalid reports go to ``<target>/invalid``. Batches may come in any order or more than once.
+    """
+    spark = reports.sparkSession
+    invalid_reports(spark, target).upsert(with_outcome(reports.where(~is_valid())).distinct())
+    table = _merged_table(spark, target)
+    table.upsert(
+        revise(table.read(), reports).selectExpr(
+            "*",
+            "total - nvl(previous_total, 0) AS daily_count",
+            "stored.start_total",
+            """CASE WHEN nvl(stored.merge_action, 'inserted') = 'inserted' THEN 'inserted'
+                    WHEN total <=> stored.start_total THEN 'kept'
+                    ELSE 'updated' END AS merge_action""",
+        )
+    )
+    return table.read().select("feed", *PLACE, "report_date", "total", "daily_count", "merge_action")
+
+
+def invalid_reports(spark: SparkSession, target: str) -> StoredTable:
+    """The reports that merges have set aside, each with its reason."""
+    return StoredTable(spark, f"{target}/invalid", OUTCOME_SCHEMA, ["report_id"])
+
+
+def revise(ledger: DataFrame, reports: DataFrame) -> DataFrame:
+    """The ledger rows that a batch of cleaned reports adds or alters.
+
+    An older report never displaces a newer one. The rows lack ``daily_count``, and carry the row
+    that they replace, if any, as the struct ``stored``.
+    """
+    incoming = materialize(current_reports(reports))
+    touched = incoming.groupBy(*SERIES_KEY).agg(F.expr("min(report_date) AS since"))
+    is_open = F.col("next_date").isNull()
+    recent = ledger.where(is_open | (F.col("next_date") >= touched.select(F.min("since")).scalar()))
+    affected = null_safe_join(recent, touched, SERIES_KEY).where(is_open | F.expr("next_date >= since"))
+    report = "struct(published_at, report_id, total) AS report"
+    details = ", ".join(name for name in ledger.columns if name not in ENTRY_KEY)
+    entries = (
+        affected.selectExpr(
+            *ENTRY_KEY, report, f"struct({details}) AS stored", "report_date < since AS is_context"
+        )
+        .unionByName(incoming.selectExpr(*ENTRY_KEY, report), allowMissingColumns=True)
+        .repartition(*SERIES_KEY)
+        .groupBy(*ENTRY_KEY)
+        .agg(*[F.expr(f"max({name}) AS {name}") for name in ("report", "stored", "is_context")])
+        .select(*ENTRY_KEY, "report.*", "stored", "is_context")
+    )
+    unchanged = " AND ".join(f"{name} <=> stored.{name}" for name in _TRACKED)
+    return _with_neighbours(entries).where(f"NOT ({unchanged})")
+
+
+def _with_neighbours(entries: DataFrame) -> DataFrame:
+    """Add the total before each row and the date of the one after; context rows keep the former."""
+    series = Window.partitionBy(*SERIES_KEY).rowsBetween(Window.unboundedPreceding, -1)
+    known_date = F.expr("IF(total IS NULL, NULL, report_date)")
+
+    def earlier(name: str, value: str | Column) -> Column:
+        found = F.last(value, ignorenulls=True).over(series.orderBy("report_date"))
+        return F.when(F.col("is_context"), F.col(f"stored.{name}")).otherwise(found)
+
+    return entries.withColumns(
+        {
+            "previous_date": earlier("previous_date", known_date),
+            "previous_total": earlier("previous_total", "total"),
+            "next_date": F.last(known_date, True).over(series.orderBy(F.desc("report_date"))),
+        }
+    )
+
+
+def _merged_table(spark: SparkSession, target: str) -> StoredTable:
+    schema = f"{LEDGER_SCHEMA}, start_total double, merge_action string"
+    return StoredTable(spark, f"{target}/totals", schema, ENTRY_KEY)
