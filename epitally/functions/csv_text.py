@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 # Field texts that stand for a missing value in any column.
 MISSING_MARKS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
 
-_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
+# More than 308 digits before the point would make an infinite double.
+_NUMBER = r"\A-?[0-9]{1,308}+(?:\.[0-9]++)?\z"
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _COMMA_AND_FIELD = f',((?:"{_QUOTED_TEXT}"?)?[^,]*+)'
 _OUTER_QUOTES = f'^"({_QUOTED_TEXT})"?'
@@ -26,7 +27,8 @@ def split_fields(column: str) -> Column:
         IF(contains(`{column}`, '"'),
            transform(regexp_extract_all(',' || `{column}`, '{_COMMA_AND_FIELD}', 1), field ->
                IF(startswith(field, '"'),
-                  replace(regexp_replace(field, '{_OUTER_QUOTES}', '$1'), '""', '"'),
+                  replace(regexp_extract(field, '{_OUTER_QUOTES}', 1), '""', '"')
+                      || regexp_replace(field, '{_OUTER_QUOTES}', ''),
                   field)),
            split(`{column}`, ','))
         """

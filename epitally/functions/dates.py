@@ -15,30 +15,38 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Each label format as a pattern, and how its groups are put in year-month-day order.
+_SLASHED = "[0-9]{1,2}/[0-9]{1,2}/"
+_YEAR = "(?!0000)[0-9]{4}"
+
+# Each label format as a pattern, its separator, and its three numbers in year-month-day order.
 _FORMATS = (
-    ("([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})", "20$3-$1-$2"),
-    ("([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})", "$3-$1-$2"),
-    ("((?!0000)[0-9]{4})-([0-9]{2})-([0-9]{2})", "$1-$2-$3"),
-    ("([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})", "20$3-$2-$1"),
+    (_SLASHED + "[0-9]{2}", "/", "20{2}-{0}-{1}"),
+    (_SLASHED + _YEAR, "/", "{2}-{0}-{1}"),
+    (_YEAR + "-[0-9]{2}-[0-9]{2}", "-", "{0}-{1}-{2}"),
+    (_SLASHED + "[0-9]{2}", "/", "20{2}-{1}-{0}"),
 )
 
 
 def label_date(column: str) -> Column:
     """The day that the label in ``column`` names, or null."""
-    attempts = [
-        rf"try_cast(regexp_replace(`{column}`, r'(?s)\A(?:{pattern}|.*)\z', '{order}') AS DATE)"
-        for pattern, order in _FORMATS
-    ]
+    attempts = []
+    for pattern, separator, order in _FORMATS:
+        numbers = [
+            f"substring_index(substring_index(`{column}`, '{separator}', {n}), '{separator}', -1)"
+            for n in (1, 2, 3)
+        ]
+        iso_text = "concat('" + order.format(*(f"', {number}, '" for number in numbers)) + "')"
+        fits = rf"`{column}` RLIKE r'\A{pattern}\z'"
+        attempts.append(f"IF({fits}, try_cast({iso_text} AS DATE), NULL)")
     return F.expr(f"coalesce({', '.join(attempts)})")
 
 
 def header_date(label: str) -> date | None:
     """:func:`label_date` for one column name."""
-    for pattern, order in _FORMATS:
-        if match := re.fullmatch(pattern, label):
+    for pattern, separator, order in _FORMATS:
+        if re.fullmatch(pattern, label):
             with suppress(ValueError):
-                return date(*map(int, match.expand(order.replace("$", "\\")).split("-")))
+                return date(*map(int, order.format(*label.split(separator)).split("-")))
     return None
 
 

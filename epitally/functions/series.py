@@ -33,19 +33,26 @@ def last_known(totals: str = "totals") -> Column:
 def spans_between(values: str, is_mark: str) -> Column:
     """The stretches from each marked position to the next, as ``(since, until)`` structs.
 
-    ``is_mark`` is a SQL condition on an element ``value`` and its position ``i``. The first span
-    starts at -1 and the last ends at the array's size, so together they cover the array.
+    ``is_mark`` is a SQL condition on an element ``value`` and its position ``i``. Position 0 is
+    always a mark and the last span ends at the array's size, so the spans cover the array.
     """
     return F.expr(_spans(values, is_mark))
 
 
+def runs_and_gaps(totals: str = "totals") -> Column:
+    """The unbroken runs of known and of missing totals, as :func:`spans_between` gives them."""
+    return F.expr(_runs_and_gaps(totals))
+
+
 def carried_forward(totals: str = "totals") -> Column:
     """The series with each missing total replaced by the latest earlier one, if there is any."""
     return F.expr(
         f"""
         IF(exists({totals}, total -> total IS NULL),
-           flatten(transform({_spans(totals, "value IS NOT NULL")}, span ->
-               array_repeat(get({totals}, span.since), span.until - greatest(span.since, 0)))),
+           flatten(transform({_runs_and_gaps(totals)}, run ->
+               IF({totals}[run.since] IS NULL,
+                  array_repeat(get({totals}, run.since - 1), run.until - run.since),
+                  slice({totals}, run.since + 1, run.until - run.since)))),
            {totals})
         """
     )
@@ -74,12 +81,14 @@ def despiked(totals: str = "totals") -> Column:
     )
 
 
+def _runs_and_gaps(totals: str) -> str:
+    return _spans(totals, f"isnull(value) != isnull(get({totals}, i - 1))")
+
+
 def _spans(values: str, is_mark: str) -> str:
-    marks = f"array_compact(transform({values}, (value, i) -> IF({is_mark}, i, NULL)))"
+    marks = f"array_compact(transform({values}, (value, i) -> IF(i = 0 OR {is_mark}, i, NULL)))"
     # The one-element array binds the marks to a name, so that they are computed once.
     return f"""
-        transform(array({marks}), marks -> zip_with(
-            concat(array(-1), marks),
-            concat(marks, array(size({values}))),
-            (since, until) -> named_struct('since', since, 'until', until)))[0]
+        transform(array({marks}), marks -> transform(marks, (since, n) ->
+            named_struct('since', since, 'until', nvl(get(marks, n + 1), size({values})))))[0]
     """

@@ -15,10 +15,11 @@ def with_differences(
 ) -> DataFrame:
     """Add, under each name in ``measures``, that measure minus its value on the previous row.
 
-    A row with a null in ``group_by`` belongs to no group, so its differences are null.
+    Repeated rows count once. A row with a null in ``group_by`` belongs to no group, so its
+    differences are null.
     """
-    ordered = Ordered.by(rows, order_by, within=group_by).with_previous(measures, group_by)
-    return ordered.result().withColumns(
+    ordered = Ordered.by(rows, order_by, within=group_by, distinct=True)
+    return ordered.with_previous(measures, group_by).result().withColumns(
         {name: _difference(measure, name, group_by) for name, measure in measures.items()}
     )
 

@@ -49,18 +49,27 @@ def fan_out_join(
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The first row of each key. Tasks reduce their own rows first, so hot keys cost nothing."""
-    return _one_per_key(rows, keys, order_by, "min_by")
+    return _one_per_key(rows, keys, order_by, "min")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The last row of each key; see :func:`first_per_key`."""
-    return _one_per_key(rows, keys, order_by, "max_by")
+    return _one_per_key(rows, keys, order_by, "max")
+
+
+def aggregate_by(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+    """Group by a long key and compute SQL aggregates over structs or arrays.
+
+    Spark sorts for such aggregates. With a hash of the key in front, it compares one number
+    instead of several texts.
+    """
+    digest = F.xxhash64(*keys).alias("_digest")
+    return rows.groupBy(digest, *keys).agg(*map(F.expr, aggregates)).drop("_digest")
 
 
 def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], aggregate: str
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], extreme: str
 ) -> DataFrame:
-    payload = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
-    order = ", ".join(f"`{name}`" for name in order_by)
-    chosen = F.expr(f"{aggregate}(struct({payload}), struct({order})) AS _chosen")
-    return rows.groupBy(*keys).agg(chosen).select(*keys, "_chosen.*")
+    others = [name for name in rows.columns if name not in (*keys, *order_by)]
+    fields = ", ".join(f"`{name}`" for name in (*order_by, *others))
+    return aggregate_by(rows, keys, f"{extreme}(struct({fields})) AS _row").select(*keys, "_row.*")

@@ -37,23 +37,23 @@ class Ordered:
     blocks: DataFrame | None
 
     @classmethod
-    def by(cls, rows: DataFrame, order_by: Sequence[str], within: Sequence[str] = ()) -> Ordered:
-        """Order ``rows`` by ``within`` and then ``order_by``.
+    def by(
+        cls,
+        rows: DataFrame,
+        order_by: Sequence[str],
+        within: Sequence[str] = (),
+        distinct: bool = False,
+    ) -> Ordered:
+        """Order ``rows``, or only the ``distinct`` ones, by ``within`` and then ``order_by``.
 
         Later calls must group by at least ``within``. If none of those groups is larger than a
-        fair share of one task, plain windows do the work and no blocks are cut.
+        fair share of one task, plain windows do the work in a single shuffle.
         """
         columns = (*within, *order_by)
         if within and not _has_large_group(rows, within):
-            return cls(rows, columns, None)
-        width = shuffle_width(rows.sparkSession)
-        # Range boundaries come from a sample, so the blocks are stored before anyone reads them.
-        blocks = materialize(
-            rows.repartitionByRange(width, *columns).withColumns(
-                {_BLOCK: F.spark_partition_id(), _WHOLE: F.lit(0)}
-            )
-        )
-        return cls(blocks.repartitionById(width, _BLOCK), columns, blocks)
+            return cls(rows.repartition(*within).distinct() if distinct else rows, columns, None)
+        blocks = materialize(_cut_into_blocks(rows.distinct() if distinct else rows, columns))
+        return cls(blocks.repartitionById(shuffle_width(rows.sparkSession), _BLOCK), columns, blocks)
 
     def with_position(self, name: str, group_by: Sequence[str] = ()) -> Ordered:
         """Add the position of each row in its group, from 0 and without gaps."""
@@ -73,26 +73,28 @@ class Ordered:
         corrected = {name: F.col(name) + F.nvl(_carried(name), zero) for name in weights}
         return self._correct(rows, group_by, carried, corrected)
 
-    def with_previous(self, columns: Mapping[str, str], group_by: Sequence[str] = ()) -> Ordered:
-        """Add, under each given name, a column's value on the previous row of the group."""
+    def with_previous(
+        self, columns: Mapping[str, str], group_by: Sequence[str] = (), wrap: bool = False
+    ) -> Ordered:
+        """Add, under each given name, a column's value on the previous row of the group.
+
+        A group's first row gets null or, with ``wrap``, the value on the group's last row.
+        """
         window = self._window(group_by)
-        rows = self.rows.withColumns(
-            {name: F.lag(column).over(window) for name, column in columns.items()}
-        )
+        added = {name: _previous(F.col(column), window, wrap) for name, column in columns.items()}
         if self.blocks is None:
-            return replace(self, rows=rows)
+            return replace(self, rows=self.rows.withColumns(added))
         order = F.struct(*self.sort_columns[len(group_by) :])
         carried = {
-            name: F.lag(F.max_by(column, order)).over(_across_blocks(group_by))
+            name: _previous(F.max_by(column, order), _across_blocks(group_by), wrap)
             for name, column in columns.items()
         }
-        rows = rows.withColumn("_opens", F.row_number().over(window) == 1)
+        rows = self.rows.withColumns({**added, "_opens": F.row_number().over(window) == 1})
         corrected = {
-            name: F.when(F.col("_opens"), F.col(_carried(name))).otherwise(F.col(name))
+            name: F.expr(f"IF(_opens AND _pieces > 1, `{_carried(name)}`, `{name}`)")
             for name in columns
         }
-        result = self._correct(rows, group_by, carried, corrected)
-        return replace(result, rows=result.rows.drop("_opens"))
+        return self._correct(rows, group_by, carried, corrected)
 
     def result(self) -> DataFrame:
         """The rows with all added columns."""
@@ -113,24 +115,35 @@ class Ordered:
     ) -> Ordered:
         """Apply what each group carries into a block from the blocks before it."""
         keys = (_BLOCK, _WHOLE, *group_by)
-        # Only its first group can reach into a block, so at most one row per block remains.
+        # At most two groups of a block reach into another one, which bounds the rows that remain.
         carries = (
             self.blocks.groupBy(*keys)
             .agg(
-                F.row_number().over(_across_blocks(group_by)).alias("_piece"),
+                F.count("*").over(_entire(_across_blocks(group_by))).alias("_pieces"),
                 *[value.alias(_carried(name)) for name, value in carried.items()],
             )
-            .where("_piece > 1")
+            .where("_pieces > 1")
         )
         joined = null_safe_join(rows, F.broadcast(carries), keys, "left").withColumns(corrected)
-        return replace(self, rows=joined.drop("_piece", *map(_carried, carried)))
+        return replace(self, rows=joined.drop("_opens", "_pieces", *map(_carried, carried)))
 
 
 def with_position(
     rows: DataFrame, name: str, order_by: Sequence[str], group_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Number the rows of a whole table, or of a few large groups, from 0 without gaps."""
-    return Ordered.by(rows, [*group_by, *order_by]).with_position(name, group_by).result()
+    """Number the rows of a table, or of each of a few groups such as files, from 0 without gaps.
+
+    This shuffles once: rows are counted off as they leave the sort, and one offset per block and
+    group turns those counts into positions. For any number of groups there is :class:`Ordered`.
+    """
+    columns = (*group_by, *order_by)
+    in_order = _cut_into_blocks(rows, columns).sortWithinPartitions(*columns)
+    blocks = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
+    keys = (_BLOCK, _WHOLE, *group_by)
+    earlier = F.sum(F.count("*")).over(_across_blocks(group_by)) - F.count("*")
+    offsets = blocks.groupBy(*keys).agg((earlier - F.min(name)).alias("_offset"))
+    numbered = null_safe_join(blocks, F.broadcast(offsets), keys)
+    return numbered.withColumn(name, F.col(name) + F.col("_offset")).drop(_BLOCK, _WHOLE, "_offset")
 
 
 def with_rank(
@@ -151,6 +164,24 @@ def with_rank(
     return ranked.withColumn(name, rank).drop("_descending", "_in_group", "_in_tie")
 
 
+def _cut_into_blocks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Boundaries come from a sample, so the blocks must be stored before they are read twice."""
+    ranges = rows.repartitionByRange(shuffle_width(rows.sparkSession), *columns)
+    return ranges.withColumns({_BLOCK: F.spark_partition_id(), _WHOLE: F.lit(0)})
+
+
+def _previous(value: Column, window: WindowSpec, wrap: bool) -> Column:
+    previous = F.lag(value).over(window)
+    if not wrap:
+        return previous
+    is_first = F.row_number().over(window) == 1
+    return F.when(is_first, F.last(value).over(_entire(window))).otherwise(previous)
+
+
+def _entire(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def _carried(name: str) -> str:
     return f"_carried_{name}"
 

@@ -15,10 +15,22 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def packed(value_columns: Sequence[str]) -> Column:
-    """The columns as one array of doubles, with NaN and infinities read as missing."""
-    values = ", ".join(f"double({quoted(name)})" for name in value_columns)
-    return F.expr(f"transform(array({values}), x -> IF(abs(x) < double('inf'), x + 0D, NULL))")
+def pack(wide: DataFrame, identifiers: Sequence[str], values: str = "totals") -> DataFrame:
+    """The identifiers, and all other columns as one array with NaN and infinities as missing."""
+    elements = [
+        quoted(name) if data_type == "double" else f"double({quoted(name)})"
+        for name, data_type in wide.dtypes
+        if name not in identifiers
+    ]
+    if not elements:
+        raise ValueError("The table has no column besides its identifiers")
+    kept = list(map(quoted, identifiers))
+    # A finite range proves all elements finite, and is much cheaper than a lambda over them.
+    return wide.selectExpr(*kept, f"array({', '.join(elements)}) AS {values}").selectExpr(
+        *kept,
+        f"""IF(array_max({values}) - array_min({values}) < double('inf'), {values},
+               transform({values}, x -> IF(abs(x) < double('inf'), x, NULL))) AS {values}""",
+    )
 
 
 def computed_once(rows: DataFrame, name: str, value: Column | str) -> DataFrame:
@@ -49,12 +61,9 @@ def unpivot(
     All columns other than ``identifiers`` hold values. The result has the identifiers,
     ``column_no``, ``date_label`` (the column's name, or its entry in ``labels``) and ``total``.
     """
-    value_columns = [name for name in wide.columns if name not in identifiers]
-    if not value_columns:
-        raise ValueError("The table has no column to unpivot")
-    series = wide.select(*map(quoted, identifiers), packed(value_columns).alias("_values"))
-    cells = unpack(series, "_values", "column_no")
-    label = constant(labels or value_columns, "array<string>")[F.col("column_no")]
+    cells = unpack(pack(wide, identifiers, "_values"), "_values", "column_no")
+    labels = labels or [name for name in wide.columns if name not in identifiers]
+    label = constant(labels, "array<string>")[F.col("column_no")]
     return cells.select(*map(quoted, identifiers), "column_no", label.alias("date_label"), "total")
 
 

@@ -9,7 +9,6 @@ from epitally.functions.places import PLACE, clean_places
 from epitally.functions.series import gain, last_known, latest_gain
 from epitally.operators.joins import null_safe_join
 from epitally.operators.ordering import with_rank
-from epitally.session import spread
 from epitally.sources.feeds import Feed, common_calendar, days, read_feeds, read_series, with_place
 from epitally.sources.tables import read_table
 
@@ -77,7 +76,7 @@ def measure_growth(series: DataFrame) -> DataFrame:
 
 def top_places_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five locations with the most new cases in each country on each day."""
-    return rank_places(spread(read_series(spark, data_dir, "confirmed"), "line_id"))
+    return rank_places(read_series(spark, data_dir, "confirmed"))
 
 
 def rank_places(series: DataFrame, top: int = 5) -> DataFrame:

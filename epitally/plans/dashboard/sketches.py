@@ -10,7 +10,7 @@ from epitally.functions.places import PLACE
 from epitally.functions.series import gain
 from epitally.session import work_folder
 from epitally.sources.feeds import days, read_series
-from epitally.sources.reports import read_reports
+from epitally.sources.reports import read_deliveries, with_clean_place
 from epitally.sources.stored import StoredTable
 from epitally.sources.tables import FEEDS
 
@@ -48,7 +48,7 @@ def rise_quantiles(series: DataFrame) -> DataFrame:
 def approx_reporting_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many places reported per day and week, answered from stored daily summaries."""
     summaries = StoredTable(spark, work_folder(spark, "place-sketches"), DAILY_SUMMARY_SCHEMA)
-    summaries.append(summarize_days(read_reports(spark, data_dir)))
+    summaries.append(summarize_days(with_clean_place(read_deliveries(spark, data_dir))))
     return count_reporting_places(summaries.read())
 
 

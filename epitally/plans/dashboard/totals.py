@@ -77,18 +77,21 @@ def roll_up_latest(series: DataFrame, country_names: DataFrame) -> DataFrame:
             *[F.expr(f"sum(latest) FILTER (WHERE feed = '{feed}') AS {feed}") for feed in FEEDS],
         )
     )
-    level = "array('province', 'country', 'region', 'world')[bit_count(grouping_id())]"
-    return (
+    sums = [F.expr(f"nvl(sum({name}), 0) AS {name}") for name in ("locations", *FEEDS)]
+    areas = ["world_region", "country", "province_state"]
+    level = F.expr("array('province', 'country', 'region')[bit_count(grouping_id())] AS rollup_level")
+    below_world = (
         provinces.join(country_names, "spelling", "left")
         .withColumn("country", F.nvl("country", "spelling"))
-        .rollup("world_region", "country", "province_state")
-        .agg(
-            F.expr(f"{level} AS rollup_level"),
-            *[F.expr(f"nvl(sum({name}), 0) AS {name}") for name in ("locations", *FEEDS)],
-        )
-        .selectExpr(
-            "rollup_level",
-            "* EXCEPT (rollup_level)",
-            "IF(confirmed > 0, deaths / confirmed, NULL) AS fatality_rate",
-        )
+        .groupingSets([areas, areas[:2], areas[:1]], *areas)
+        .agg(level, *sums)
+    )
+    # Unlike a rollup, a plain aggregate gives the world its row even when there are no series.
+    world = provinces.agg(F.expr("'world' AS rollup_level"), *sums)
+    return below_world.unionByName(world, allowMissingColumns=True).selectExpr(
+        "rollup_level",
+        *areas,
+        "locations",
+        *FEEDS,
+        "IF(confirmed > 0, deaths / confirmed, NULL) AS fatality_rate",
     )

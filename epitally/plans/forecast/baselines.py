@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epitally.functions.places import clean_places
 from epitally.functions.series import gain, rises
 from epitally.operators.reshape import unpack
-from epitally.session import spread, work_folder
+from epitally.session import work_folder
 from epitally.sources.feeds import read_series
 from epitally.sources.stored import publish
 from epitally.sources.tables import FEEDS
@@ -36,7 +36,7 @@ _FORECAST_DATE = "date_add(last_date, horizon) AS forecast_date"
 
 def forecast_linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return two weeks of daily counts per series, from its recent straight line."""
-    forecasts = extend_trends(spread(read_series(spark, data_dir, *FEEDS), "line_id"))
+    forecasts = extend_trends(read_series(spark, data_dir, *FEEDS))
     return publish(forecasts, work_folder(spark, "linear-forecast"))
 
 
@@ -73,7 +73,7 @@ def extend_trends(series: DataFrame, fit_days: int = 28, min_points: int = 7) ->
 
 def forecast_seasonal_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return two weeks of daily cases per location, by exponential smoothing."""
-    forecasts = smooth_and_extend(spread(read_series(spark, data_dir, "confirmed"), "line_id"))
+    forecasts = smooth_and_extend(read_series(spark, data_dir, "confirmed"))
     return publish(forecasts, work_folder(spark, "seasonal-forecast"))
 
 
@@ -108,7 +108,7 @@ def smooth_and_extend(series: DataFrame) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three baseline forecasts scored from every past date, per country and horizon."""
-    return score_baselines(spread(read_series(spark, data_dir, "confirmed"), "line_id"))
+    return score_baselines(read_series(spark, data_dir, "confirmed"))
 
 
 def score_baselines(series: DataFrame) -> DataFrame:

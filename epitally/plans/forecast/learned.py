@@ -1,16 +1,19 @@
 """Forecasts by models that are trained across all series at once.
 
 Each job trains on what was known at its test origin, forecasts from that origin and from the last
-date with the same model, and writes ``model``, ``forecasts`` and ``quality`` into its target.
+date with the same model, and publishes ``forecasts`` and their test ``quality`` in its target. The
+quality table also says where under ``models`` the trained model was saved.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +27,7 @@ from epitally.plans.forecast.features import (
     log_ratio,
     training_set,
 )
-from epitally.session import spread, work_folder
+from epitally.session import work_folder
 from epitally.sources.feeds import read_series
 from epitally.sources.stored import publish
 
@@ -46,14 +49,14 @@ _ERROR_SCALE = "pow(gain + 1, 0.75)"
 
 def forecast_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's confirmed total two weeks ahead, from one model of all their histories."""
-    series = spread(read_series(spark, data_dir, "confirmed"), "line_id")
+    series = read_series(spark, data_dir, "confirmed")
     return forecast_series(series, work_folder(spark, "place-forecast"))
 
 
 def forecast_series(series: DataFrame, target: str) -> DataFrame:
     """Forecast every series from the last date, and from two weeks before it as a test."""
     origins = describe_origins(series).where("origin_total IS NOT NULL")
-    model = _fit_growth(origins, target)
+    model = _fit_growth(origins)
     forecasts = _predict(model, origins.where(f"age IN (0, {HORIZON_DAYS})")).selectExpr(
         "origin_date",
         "line_id",
@@ -64,7 +67,7 @@ def forecast_series(series: DataFrame, target: str) -> DataFrame:
         "greatest(level + gain, origin_total) AS forecast_total",
         "baseline_total",
     )
-    return _publish_forecasts(forecasts, target)
+    return _publish_forecasts(forecasts, model, target)
 
 
 def forecast_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +79,8 @@ def forecast_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_country_totals(series: DataFrame, target: str, coverage: float = 0.8) -> DataFrame:
     """Forecast the summed series of each feed and country, with intervals from past errors."""
     origins = describe_origins(country_series(series).withColumn("line_id", F.lit(0)))
-    predicted = _predict(_fit_growth(origins, target), origins)
+    model = _fit_growth(origins)
+    predicted = _predict(model, origins)
     # Cut to a thousandth and a fixed range, the errors have few enough values to be ranked exactly.
     error = f"rint(1000 * (actual_total - level - gain) / {_ERROR_SCALE})"
     tails = f"array({(1 - coverage) / 2}, {(1 + coverage) / 2})"
@@ -102,12 +106,12 @@ def forecast_country_totals(series: DataFrame, target: str, coverage: float = 0.
         )
     )
     covered = "avg(int(actual_total BETWEEN lower_total AND upper_total)) AS coverage"
-    return _publish_forecasts(forecasts, target, covered)
+    return _publish_forecasts(forecasts, model, target, covered)
 
 
 def surge_warning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each location sees a sharp increase in cases next week."""
-    series = spread(read_series(spark, data_dir, "confirmed"), "line_id")
+    series = read_series(spark, data_dir, "confirmed")
     return warn_of_surges(series, work_folder(spark, "surge-warning"))
 
 
@@ -123,14 +127,13 @@ def warn_of_surges(series: DataFrame, target: str) -> DataFrame:
     )
     learner = LogisticRegression(weightCol="weight", regParam=_REGULARIZATION, maxIter=15)
     model = learner.fit(training_set(examples, _SURGE_FEATURES, prior=[0.0, 1.0]))
-    model.save(f"{target}/model")
     current = origins.where("age IN (0, 7)").withColumn("features", feature_vector(_SURGE_FEATURES))
     probability = vector_to_array("probability")[1].alias("surge_probability")
     warnings = publish(
         model.transform(current).select("origin_date", "line_id", "week_cases", "surged", probability),
         f"{target}/forecasts",
     )
-    publish(_score_warnings(warnings), f"{target}/quality")
+    _record_training(model, _score_warnings(warnings), target)
     return warnings
 
 
@@ -142,8 +145,8 @@ def _by_horizon(origins: DataFrame, horizons: Sequence[int]) -> DataFrame:
     )
 
 
-def _fit_growth(origins: DataFrame, target: str) -> LinearRegressionModel:
-    """Learn and save how the pace up to a horizon compares with that of the last week."""
+def _fit_growth(origins: DataFrame) -> LinearRegressionModel:
+    """Learn how the pace up to a horizon compares with that of the last week."""
     pace = "greatest(actual_total - level, 0) * 7 / horizon"
     examples = (
         _by_horizon(origins, _TRAINING_HORIZONS)
@@ -151,9 +154,7 @@ def _fit_growth(origins: DataFrame, target: str) -> LinearRegressionModel:
         .selectExpr("*", f"{log_ratio(pace, 'week', limit=2)} AS label", "sqrt(week + 1) AS weight")
     )
     learner = LinearRegression(weightCol="weight", regParam=_REGULARIZATION)
-    model = learner.fit(training_set(examples, _GROWTH_FEATURES, prior=[-1.0, 1.0]))
-    model.save(f"{target}/model")
-    return model
+    return learner.fit(training_set(examples, _GROWTH_FEATURES, prior=[-1.0, 1.0]))
 
 
 def _predict(model: LinearRegressionModel, origins: DataFrame) -> DataFrame:
@@ -163,7 +164,9 @@ def _predict(model: LinearRegressionModel, origins: DataFrame) -> DataFrame:
     return model.transform(rows).withColumn("gain", F.expr(f"greatest({pace}, 0) * horizon / 7"))
 
 
-def _publish_forecasts(forecasts: DataFrame, target: str, *more_scores: str) -> DataFrame:
+def _publish_forecasts(
+    forecasts: DataFrame, model: MLWritable, target: str, *more_scores: str
+) -> DataFrame:
     published = publish(forecasts, f"{target}/forecasts")
     quality = published.dropna(subset=["actual_total", "baseline_total"]).selectExpr(
         "count(*) AS test_rows",
@@ -171,10 +174,16 @@ def _publish_forecasts(forecasts: DataFrame, target: str, *more_scores: str) ->
         "avg(abs(baseline_total - actual_total)) AS baseline_mean_abs_error",
         *more_scores,
     )
-    publish(quality, f"{target}/quality")
+    _record_training(model, quality, target)
     return published.drop("baseline_total")
 
 
+def _record_training(model: MLWritable, quality: DataFrame, target: str) -> None:
+    model_path = f"{target}/models/{uuid.uuid4().hex}"
+    model.save(model_path)
+    publish(quality.withColumn("model_path", F.lit(model_path)), f"{target}/quality")
+
+
 def _score_warnings(warnings: DataFrame) -> DataFrame:
     """The area under the ROC curve on the test origin, from a histogram of a thousand steps."""
     steps = (

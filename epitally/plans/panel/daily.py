@@ -67,30 +67,34 @@ def panel_rows(confirmed: Feed, deaths: Feed, recovered: Feed) -> DataFrame:
     feeds = dict(zip(FEEDS, (confirmed, deaths, recovered), strict=True))
     lines = {name: feed.lines.selectExpr("0L AS snapshot_id", "*") for name, feed in feeds.items()}
     layouts = Layouts({0: {name: feed.dates for name, feed in feeds.items()}})
-    return _assemble(lines, layouts).drop("snapshot_id")
+    return _expand(_join_lines(lines, layouts), layouts).drop("snapshot_id")
 
 
 def snapshot_panels(downloads: Downloads, parsed: DataFrame | None = None) -> DataFrame:
-    """The panels of usable downloads in one plan, told apart by ``snapshot_id``.
+    """The panels of usable downloads, told apart by ``snapshot_id``.
 
-    A caller that has the ``parsed`` lines already can pass them in.
+    All of them are joined in one job and stored as lines, so reading any one panel is cheap. A
+    caller that has stored the ``parsed`` lines already can pass them in.
     """
-    parsed = downloads.parsed() if parsed is None else parsed
-    lines = {
-        feed: parsed.where(f"feed = '{feed}'").select(*_LINE_KEY, *PLACE, "totals") for feed in FEEDS
-    }
-    calendars = {
-        snapshot.snapshot_id: {feed: header.dates for feed, header in snapshot.headers.items()}
-        for snapshot in downloads.snapshots
-    }
-    return _assemble(lines, Layouts(calendars)).select("snapshot_id", *PANEL_COLUMNS)
-
-
-def _assemble(lines: Mapping[str, DataFrame], layouts: Layouts) -> DataFrame:
+    columns = (*_LINE_KEY, *PLACE, "totals")
+    if parsed is None:
+        parsed = materialize(downloads.parsed().select("feed", *columns))
+    lines = {feed: parsed.where(f"feed = '{feed}'").select(*columns) for feed in FEEDS}
+    layouts = Layouts(
+        {
+            snapshot.snapshot_id: {feed: header.dates for feed, header in snapshot.headers.items()}
+            for snapshot in downloads.snapshots
+        }
+    )
+    joined = materialize(_join_lines(lines, layouts))
+    return _expand(joined, layouts).select("snapshot_id", *PANEL_COLUMNS)
+
+
+def _join_lines(lines: Mapping[str, DataFrame], layouts: Layouts) -> DataFrame:
     confirmed, recovered = clean_places(lines["confirmed"]), clean_places(lines["recovered"])
     directory = _directory(confirmed, lines["deaths"], recovered, layouts)
     paired = _pair_by_position(confirmed, lines["deaths"], directory, layouts)
-    return _expand(_attach_recovered(paired, recovered), layouts)
+    return _attach_recovered(paired, recovered)
 
 
 def _directory(
@@ -112,12 +116,9 @@ def _directory(
         .unionByName(ends, allowMissingColumns=True)
         .withColumn("province_state", clean_province())
     )
-    copies = recovered.groupBy(*_PLACE_KEY).agg(
-        F.expr("count(*) AS copies"),
-        F.expr("IF(count(*) > 1, max_by(totals, line_id), NULL) AS last_copy"),
-    )
+    copies = recovered.groupBy(*_PLACE_KEY).agg(F.expr("count(*) AS copies"))
     entries = null_safe_join(places, copies, _PLACE_KEY, "left").selectExpr(
-        *_LINE_KEY, "'confirmed' AS feed", "is_surplus", "nvl(copies, 0) AS copies", "last_copy"
+        *_LINE_KEY, "'confirmed' AS feed", "is_surplus", "nvl(copies, 0) AS copies"
     )
     entries = entries.unionByName(
         deaths.selectExpr(*_LINE_KEY, "'deaths' AS feed"), allowMissingColumns=True
@@ -142,7 +143,7 @@ def _pair_by_position(
     # One row per snapshot.
     ends = directory.where("is_surplus").select(
         "snapshot_id",
-        F.expr("struct(line_no, first_key, copies, last_copy) AS tail"),
+        F.expr("struct(line_no, first_key, copies) AS tail"),
         layouts.rows_per_line("copies").alias("tail_rows"),
     )
     return (
@@ -157,7 +158,6 @@ def _pair_by_position(
             "deaths",
             "line_id IS NULL AS is_surplus",
             "nvl(copies, tail.copies) AS copies",
-            "IF(line_id IS NULL, tail.last_copy, last_copy) AS last_copy",
             "nvl(first_key, tail.first_key + (line_no - tail.line_no) * tail_rows) AS first_key",
         )
     )
@@ -168,14 +168,14 @@ def _attach_recovered(paired: DataFrame, recovered: DataFrame) -> DataFrame:
     copies = (
         Ordered.by(recovered, ["line_id"], within=_PLACE_KEY)
         .with_position("copy_no", _PLACE_KEY)
-        .with_previous({"prior_copy": "totals"}, _PLACE_KEY)
+        .with_previous({"prior_copy": "totals"}, _PLACE_KEY, wrap=True)
         .result()
         .selectExpr(
             *_PLACE_KEY,
             f"copy_no DIV {COPIES_PER_CHUNK} AS chunk",
             "copy_no",
             "totals AS recovered",
-            "prior_copy",
+            "nullif(prior_copy, totals) AS prior_copy",
         )
     )
     chunks = F.expr(f"explode(sequence(0L, greatest(copies - 1, 0) DIV {COPIES_PER_CHUNK}))")
@@ -183,7 +183,7 @@ def _attach_recovered(paired: DataFrame, recovered: DataFrame) -> DataFrame:
     return joined.withColumns(
         {
             "copy_no": F.expr("nvl(copy_no, 0)"),
-            "prior_copy": F.expr("coalesce(prior_copy, last_copy, recovered)"),
+            "prior_copy": F.expr("nvl(prior_copy, recovered)"),
         }
     )
 

@@ -89,8 +89,9 @@ def _json_value(column: str, kind: str) -> str:
     if kind == "date":
         return f"unix_date({column}) * {_MILLISECONDS_PER_DAY}L"
     if kind == "double":
-        # Whole numbers skip the slow decimal arithmetic.
-        return f"IF({column} = rint({column}), {column}, round({column}, {JSON_DECIMALS}))"
+        # Numbers that are short enough already skip the slow decimal arithmetic.
+        is_short = f"{column} = rint({column} * 1e{JSON_DECIMALS}) / 1e{JSON_DECIMALS}"
+        return f"IF({is_short}, {column}, round({column}, {JSON_DECIMALS}))"
     return column
 
 

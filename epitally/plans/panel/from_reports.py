@@ -13,24 +13,26 @@ from epitally.functions.dates import header_label
 from epitally.functions.numbers import plain_text
 from epitally.functions.places import CSV_PLACE, PLACE
 from epitally.operators.differences import to_line_items, with_differences
+from epitally.operators.joins import aggregate_by
 from epitally.session import materialize, work_folder
 from epitally.sources.reports import (
     ENTRY_KEY,
     PUBLICATION_ORDER,
     SERIES_KEY,
+    clean_reports,
     current_reports,
     read_reports,
     valid_reports,
 )
 from epitally.sources.stored import StoredTable
-from epitally.sources.tables import FEEDS
+from epitally.sources.tables import FEEDS, read_table
 
 _CLEAN_COLUMNS = ("report_id", "feed", *PLACE, "report_date", "total")
 
 
 def normalize_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery with its date parsed, its country repaired and its province filled."""
-    return read_reports(spark, data_dir).select(*_CLEAN_COLUMNS)
+    return clean_reports(read_table(spark, data_dir, "case_reports")).select(*_CLEAN_COLUMNS)
 
 
 def grouped_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +42,8 @@ def grouped_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_corrections(reports: DataFrame) -> DataFrame:
     """One row per report, with its ``difference`` from the previous report of the same entry."""
-    distinct = reports.select(*_CLEAN_COLUMNS, "published_at").distinct()
-    changes = with_differences(distinct, ENTRY_KEY, PUBLICATION_ORDER, {"difference": "total"})
+    rows = reports.select(*_CLEAN_COLUMNS, "published_at")
+    changes = with_differences(rows, ENTRY_KEY, PUBLICATION_ORDER, {"difference": "total"})
     return changes.drop("published_at")
 
 
@@ -49,18 +51,15 @@ def cumulative_to_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current totals of all feeds as daily line items with a dense row key."""
     totals = totals_side_by_side(read_reports(spark, data_dir))
     by_place = ("country", "province_state", "latitude", "longitude")
-    items = to_line_items(materialize(totals), by_place, ["report_date"], FEEDS)
+    items = to_line_items(totals, by_place, ["report_date"], FEEDS)
     return items.select("row_key", *PLACE, "report_date", *FEEDS)
 
 
 def totals_side_by_side(reports: DataFrame) -> DataFrame:
     """One row per place and date, with the current total of each feed as a column."""
     current = "max_by(total, struct(published_at, report_id))"
-    return (
-        valid_reports(reports)
-        .groupBy(*PLACE, "report_date")
-        .agg(*[F.expr(f"{current} FILTER (WHERE feed = '{feed}') AS {feed}") for feed in FEEDS])
-    )
+    totals = [f"{current} FILTER (WHERE feed = '{feed}') AS {feed}" for feed in FEEDS]
+    return aggregate_by(valid_reports(reports), [*PLACE, "report_date"], *totals)
 
 
 def reports_to_wide_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from epitally.plans.panel.daily import PANEL_SCHEMA, snapshot_panels
 from epitally.plans.panel.loading import damaged_lines, numbered_lines, quarantine_table
 from epitally.session import materialize, work_folder
 from epitally.sources.csv_files import read_feed_folder
-from epitally.sources.downloads import SNAPSHOTS_PER_JOB, Downloads, read_downloads
+from epitally.sources.downloads import Downloads, read_downloads
 from epitally.sources.stored import StoredTable
 from epitally.sources.tables import small_table
 
@@ -59,29 +59,27 @@ def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_archive(read_downloads(spark, data_dir), work_folder(spark, "panel-archive"))
 
 
-def backfill_archive(
-    downloads: Downloads, target: str, snapshots_per_job: int = SNAPSHOTS_PER_JOB
-) -> DataFrame:
+def backfill_archive(downloads: Downloads, target: str) -> DataFrame:
     """Add the panels that the archive in ``target`` lacks, and return the whole archive.
 
-    Unusable downloads are listed with their reasons in ``<target>/skipped``. Each job commits its
-    snapshots together, so a stopped backfill resumes after the last finished job.
+    Unusable downloads are listed with their reasons in ``<target>/skipped``. Each panel is
+    committed on its own, so a stopped backfill resumes with those that are missing.
     """
     spark = downloads.spark
     skipped = [(s.snapshot_id, s.problem) for s in downloads.snapshots if s.problem]
     skipped_table(spark, target).replace(small_table(spark, skipped, SKIPPED_SCHEMA))
     archive = panel_archive(spark, target)
-    finished = set(map(int, archive.partitions()))
-    pending = downloads.usable().only(set(downloads.ids) - finished)
-    for job in pending.in_jobs(snapshots_per_job):
-        archive.append(snapshot_panels(job))
+    pending = downloads.usable().only(set(downloads.ids) - set(archive.batch_numbers()))
+    for job in pending.in_jobs():
+        panels = snapshot_panels(job)
+        for snapshot_id in job.ids:
+            archive.append(panels.where(f"snapshot_id = {snapshot_id}"), snapshot_id)
     return archive.read()
 
 
 def panel_archive(spark: SparkSession, target: str) -> StoredTable:
-    """The panels of all downloads, partitioned by snapshot."""
-    schema = f"snapshot_id bigint, {PANEL_SCHEMA}"
-    return StoredTable(spark, f"{target}/archive", schema, partition_by=["snapshot_id"])
+    """The panels of all downloads, each as the batch with its snapshot's id."""
+    return StoredTable(spark, f"{target}/archive", f"snapshot_id bigint, {PANEL_SCHEMA}")
 
 
 def skipped_table(spark: SparkSession, target: str) -> StoredTable:

@@ -10,7 +10,7 @@ from epitally.functions.numbers import finite
 from epitally.functions.places import CSV_PLACE, PLACE, TABLE_PLACE, clean_country, clean_province
 from epitally.functions.series import gain
 from epitally.operators.ordering import with_position
-from epitally.sources.feeds import IDENTIFIERS, column_label, days, read_series, with_place
+from epitally.sources.feeds import IDENTIFIERS, column_label, days, read_lines, read_series, with_place
 from epitally.sources.tables import FEEDS, read_table
 
 
@@ -37,13 +37,13 @@ def rename_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the three feeds with ``loc_id``, its position from 0 in its own feed."""
-    lines = read_series(spark, data_dir, *FEEDS).select("feed", "line_id", *PLACE)
+    lines = read_lines(spark, data_dir, *FEEDS).select("feed", "line_id", *PLACE)
     return with_position(lines, "loc_id", ["line_id"], ["feed"])
 
 
 def dense_row_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confirmed cells numbered from 0 without gaps, line by line. Only lines are sorted."""
-    series = read_series(spark, data_dir, "confirmed").select("line_id", "first_date", "totals")
+    series = read_lines(spark, data_dir, "confirmed").select("line_id", "first_date", "totals")
     return days(with_position(series, "loc_id", ["line_id"])).selectExpr(
         "loc_id * size(totals) + day_no AS row_key", "line_id", "report_date", "total"
     )
@@ -51,7 +51,7 @@ def dense_row_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deaths cells joined to their numbered locations, before they are unpacked."""
-    series = read_series(spark, data_dir, "deaths")
+    series = read_lines(spark, data_dir, "deaths")
     locations = with_position(series.select("line_id", *PLACE), "loc_id", ["line_id"])
     facts = series.select("line_id", "first_date", "totals")
     return days(locations.join(facts, "line_id")).selectExpr(
@@ -87,14 +87,14 @@ def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_alias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's country as it is written and after the known aliases are repaired."""
-    return read_series(spark, data_dir, *FEEDS).select(
+    return read_lines(spark, data_dir, *FEEDS).select(
         "feed", "line_id", F.expr("country AS raw_country"), clean_country().alias("country")
     )
 
 
 def fill_constant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's province with a missing one filled in, and whether that was needed."""
-    return read_series(spark, data_dir, *FEEDS).select(
+    return read_lines(spark, data_dir, *FEEDS).select(
         "feed",
         "line_id",
         clean_province().alias("province_state"),

@@ -1,14 +1,13 @@
-"""Falls, stalls and spikes within single series. None of these jobs shuffles."""
+"""Falls, stalls and spikes within single series. No row needs any other."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.functions.series import rises, spans_between
+from epitally.functions.series import carried_forward, rises, spans_between
 from epitally.operators.reshape import computed_once, unpack
-from epitally.session import spread
-from epitally.sources.feeds import read_series
+from epitally.sources.feeds import days, read_series
 from epitally.sources.tables import FEEDS
 
 
@@ -19,19 +18,22 @@ def downward_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_falls(series: DataFrame) -> DataFrame:
     """The totals below the latest earlier one, and the day on which that level was regained."""
-    steps = series.select("*", F.inline(spans_between("totals", "value IS NOT NULL")))
-    regained = """
-        array_position(transform(totals, (x, i) -> i > until AND x >= totals[since]), true)
-    """
-    return steps.where("get(totals, until) < get(totals, since)").selectExpr(
+    falls = (
+        days(computed_once(series, "so_far", carried_forward()))
+        .withColumn("previous_total", F.expr("get(so_far, day_no - 1)"))
+        .where("total < previous_total")
+    )
+    previous = "array_max(transform(totals, (x, i) -> IF(i < day_no AND x IS NOT NULL, i, NULL)))"
+    regained = "array_min(transform(totals, (x, i) -> IF(i > day_no AND x >= previous_total, i, NULL)))"
+    return falls.selectExpr(
         "feed",
         "line_id",
-        "date_add(first_date, until) AS report_date",
-        "totals[until] AS total",
-        "date_add(first_date, since) AS previous_date",
-        "totals[since] AS previous_total",
-        "totals[since] - totals[until] AS fall",
-        f"date_add(first_date, int(nullif({regained}, 0)) - 1) AS regained_date",
+        "report_date",
+        "total",
+        f"date_add(first_date, {previous}) AS previous_date",
+        "previous_total",
+        "previous_total - total AS fall",
+        f"date_add(first_date, {regained}) AS regained_date",
     )
 
 
@@ -42,11 +44,11 @@ def stalled_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_stalls(series: DataFrame, min_days: int = 8) -> DataFrame:
     """The maximal runs of missing totals, or of one positive total, of at least ``min_days``."""
-    runs = spans_between("totals", "i = 0 OR value IS DISTINCT FROM get(totals, i - 1)")
+    runs = spans_between("totals", "value IS DISTINCT FROM get(totals, i - 1)")
     return (
         series.select("*", F.inline(runs))
         .withColumn("total", F.expr("get(totals, since)"))
-        .where(f"since >= 0 AND until - since >= {min_days} AND (total IS NULL OR total > 0)")
+        .where(f"until - since >= {min_days} AND (total IS NULL OR total > 0)")
         .selectExpr(
             "line_id",
             "date_add(first_date, since) AS first_date",
@@ -61,7 +63,7 @@ def find_stalls(series: DataFrame, min_days: int = 8) -> DataFrame:
 
 def spike_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily case counts far from those of the surrounding days, such as typing errors."""
-    return find_spikes(spread(read_series(spark, data_dir, "confirmed"), "line_id"))
+    return find_spikes(read_series(spark, data_dir, "confirmed"))
 
 
 def find_spikes(series: DataFrame, reach_days: int = 7, threshold: float = 10.0) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.functions.places import PLACE, clean_places, is_complete_place
-from epitally.functions.series import last_known, spans_between
+from epitally.functions.series import last_known, runs_and_gaps
 from epitally.operators.joins import null_safe_join
 from epitally.operators.ordering import with_position
 from epitally.plans.panel.daily import panel_rows
@@ -92,14 +92,14 @@ def reconcile_panel(confirmed: Feed, deaths: Feed, recovered: Feed) -> DataFrame
         {
             "last_total": last_known(),
             "is_complete": is_complete_place(),
-            "spans": spans_between("totals", "value IS NOT NULL AND get(totals, i - 1) IS NULL"),
+            "runs": runs_and_gaps(),
         }
     ).selectExpr(
         "line_id",
         "last_total",
-        # Each unbroken run of totals opens a span, and one more leads up to the first run.
         """CASE WHEN NOT is_complete THEN 'null_key'
-                WHEN size(spans) > 2 THEN 'gap'
+                WHEN exists(runs, run -> totals[run.since] IS NULL
+                                         AND run.since > 0 AND run.until < size(totals)) THEN 'gap'
                 ELSE 'none' END AS cause""",
     )
     return published.join(sources, "line_id").selectExpr(

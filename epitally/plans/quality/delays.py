@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epitally.operators.joins import aggregate_by
 from epitally.sources.reports import ENTRY_KEY, delay_days, read_reports, valid_reports
 
 
@@ -20,13 +21,11 @@ def measure_delays(reports: DataFrame) -> DataFrame:
     one row per distinct delay.
     """
     order = "struct(published_at, report_id)"
-    entries = (
-        valid_reports(reports)
-        .groupBy(*ENTRY_KEY)
-        .agg(
-            F.expr("min(published_at) AS published_at"),
-            F.expr(f"max_by(total, {order}) - min_by(total, {order}) AS revision"),
-        )
+    entries = aggregate_by(
+        valid_reports(reports),
+        ENTRY_KEY,
+        "min(published_at) AS published_at",
+        f"max_by(total, {order}) - min_by(total, {order}) AS revision",
     )
     histogram = entries.groupBy("feed", "country", delay_days().alias("delay")).agg(
         F.expr("count(*) AS n"),

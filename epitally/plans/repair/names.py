@@ -9,7 +9,7 @@ from epitally.functions.places import PLACE, clean_places, loose_name
 from epitally.operators.joins import null_safe_join
 from epitally.operators.proximity import Square, summarize_nearby
 from epitally.session import materialize, work_folder
-from epitally.sources.feeds import Feed, read_feeds, read_series
+from epitally.sources.feeds import Feed, read_feeds, read_lines
 from epitally.sources.stored import StoredTable
 from epitally.sources.tables import FEEDS, read_table
 
@@ -19,7 +19,7 @@ UNKNOWN_SPELLINGS_SCHEMA = "raw_country string, row_count bigint"
 def resolve_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every line its preferred country name, and write out the spellings still unknown."""
     resolved = resolve_countries(
-        read_series(spark, data_dir, *FEEDS), read_table(spark, data_dir, "country_names")
+        read_lines(spark, data_dir, *FEEDS), read_table(spark, data_dir, "country_names")
     )
     unknown = StoredTable(spark, work_folder(spark, "unknown-spellings"), UNKNOWN_SPELLINGS_SCHEMA)
     unknown.replace(unknown_spellings(resolved))

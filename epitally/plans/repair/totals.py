@@ -1,4 +1,4 @@
-"""Repairs within single series. Only the report calendar needs a shuffle."""
+"""Repairs within single series: gaps, falls, backlogs and skipped days."""
 
 from __future__ import annotations
 
@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.places import PLACE
-from epitally.functions.series import carried_forward, never_falling, rises, spans_between
+from epitally.functions.series import (
+    carried_forward,
+    never_falling,
+    rises,
+    runs_and_gaps,
+    spans_between,
+)
+from epitally.operators.reshape import computed_once, unpack
 from epitally.sources.feeds import days, read_series
 from epitally.sources.reports import SERIES_KEY, current_reports, read_reports, valid_reports
 from epitally.sources.tables import FEEDS
@@ -19,20 +26,19 @@ def fill_missing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_gaps(series: DataFrame) -> DataFrame:
     """Interpolate between known totals and carry the last one on; leading gaps stay unknown."""
-    spans = series.select("*", F.inline(spans_between("totals", "value IS NOT NULL")))
-    cells = spans.where("until > 0").selectExpr(
+    cells = series.select("*", F.inline(runs_and_gaps())).selectExpr(
         "*",
-        "get(totals, since) AS before",
+        "get(totals, since - 1) AS before",
         "get(totals, until) AS after",
-        "explode(sequence(greatest(since, 0), until - 1)) AS day_no",
+        "explode(sequence(since, until - 1)) AS day_no",
     )
+    on_the_line = "before + (after - before) * (day_no - since + 1) / (until - since + 1)"
     return cells.selectExpr(
         "feed",
         "line_id",
         "date_add(first_date, day_no) AS report_date",
-        """IF(day_no = since OR after IS NULL, before,
-              before + (after - before) * (day_no - since) / (until - since)) AS filled_total""",
-        """CASE WHEN day_no = since THEN 'reported'
+        f"coalesce(totals[day_no], {on_the_line}, before) AS filled_total",
+        """CASE WHEN totals[day_no] IS NOT NULL THEN 'reported'
                 WHEN before IS NULL THEN 'unknown'
                 WHEN after IS NULL THEN 'carried'
                 ELSE 'interpolated' END AS fill_kind""",
@@ -65,20 +71,22 @@ def spread_backlogs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def even_out_backlogs(series: DataFrame) -> DataFrame:
     """Share each positive rise evenly with the unbroken run of zero rises directly before it."""
-    spans = series.withColumn("rises", rises()).select(
-        "*", F.inline(spans_between("rises", "value IS DISTINCT FROM 0"))
-    )
-    cells = spans.where("since < size(rises) - 1").selectExpr(
-        "*",
-        "get(rises, until) AS catch_up",
-        "explode(sequence(since + 1, least(until, size(rises) - 1))) AS day_no",
+    # Each span is a run of zero rises and everything up to the next such run.
+    spans = spans_between("rises", "value = 0 AND get(rises, i - 1) IS DISTINCT FROM 0")
+    cells = (
+        computed_once(series, "rises", rises())
+        .select("*", F.inline(spans))
+        .transform(computed_once, "span", "slice(rises, since + 1, until - since)")
+        .transform(computed_once, "zeros", "size(span) - size(array_remove(span, 0D))")
+        .transform(unpack, "span", "i", "rise")
+        .withColumn("in_backlog", F.expr("i <= zeros AND get(span, zeros) > 0"))
     )
     return cells.selectExpr(
         "line_id",
-        "date_add(first_date, day_no) AS report_date",
-        "rises[day_no] AS rise",
-        "IF(catch_up > 0, until - since, 1) AS span_days",
-        "IF(catch_up > 0, catch_up / (until - since), rises[day_no]) AS spread_rise",
+        "date_add(first_date, since + i) AS report_date",
+        "rise",
+        "IF(in_backlog, zeros + 1, 1) AS span_days",
+        "IF(in_backlog, span[zeros] / (zeros + 1), rise) AS spread_rise",
     )
 
 

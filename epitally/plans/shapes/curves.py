@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from epitally.functions.constants import constant
 from epitally.operators.nearest import nearest_by_cosine
 from epitally.operators.reshape import computed_once
-from epitally.session import materialize, spread, work_folder
+from epitally.session import materialize, work_folder
 from epitally.sources.feeds import read_series
 from epitally.sources.stored import publish
 from epitally.sources.tables import small_table
@@ -36,7 +36,7 @@ def unit_curves(series: DataFrame) -> DataFrame:
 
 def similar_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every location, the five locations anywhere whose curves have the most similar shape."""
-    return find_look_alikes(spread(read_series(spark, data_dir, "confirmed"), "line_id"))
+    return find_look_alikes(read_series(spark, data_dir, "confirmed"))
 
 
 def find_look_alikes(series: DataFrame, count: int = 5, thoroughness: float = 1.0) -> DataFrame:
@@ -47,7 +47,7 @@ def find_look_alikes(series: DataFrame, count: int = 5, thoroughness: float = 1.
 
 def curve_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations grouped into eight typical epidemic shapes."""
-    series = spread(read_series(spark, data_dir, "confirmed"), "line_id")
+    series = read_series(spark, data_dir, "confirmed")
     return cluster_shapes(series, work_folder(spark, "shape-centres"))
 
 

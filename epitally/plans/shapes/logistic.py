@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from epitally.session import ship_with_tasks, spread
+from epitally.session import ship_with_tasks
 from epitally.sources.feeds import read_series
 
 ship_with_tasks(__name__)
@@ -32,7 +32,7 @@ _SERIES_AT_ONCE = 256
 
 def growth_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's final size, speed and turning point, from a fitted logistic curve."""
-    return fit_growth_curves(spread(read_series(spark, data_dir, "confirmed"), "line_id"))
+    return fit_growth_curves(read_series(spark, data_dir, "confirmed"))
 
 
 def fit_growth_curves(series: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from epitally.functions.series import carried_forward, despiked, never_falling
 from epitally.operators.reshape import computed_once
-from epitally.session import spread
 from epitally.sources.feeds import read_series
 
 # Daily cases are averaged over two whole weeks, which cancels the weekday pattern.
@@ -16,7 +15,7 @@ SMOOTHING_DAYS = 14
 
 def epidemic_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's separate waves of cases, with their start, peak, end and size."""
-    return find_waves(spread(read_series(spark, data_dir, "confirmed"), "line_id"))
+    return find_waves(read_series(spark, data_dir, "confirmed"))
 
 
 def find_waves(series: DataFrame, depth: float = 2.0, min_daily_cases: float = 1.0) -> DataFrame:

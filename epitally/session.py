@@ -79,12 +79,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Put all cores to work on an input of few files; larger inputs are left as they are."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if not 0 < len(rows.inputFiles()) < cores:
-        return rows
-    return rows.repartition(cores, *by)
+def spread(scan: DataFrame, *by: str) -> DataFrame:
+    """Put all cores to work on a scan or micro-batch of few files; larger ones stay as they are."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    pieces = len(scan.inputFiles()) or scan.rdd.getNumPartitions()
+    return scan.repartition(cores, *by) if pieces < cores else scan
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.csv_text import is_blank
-from epitally.session import materialize, spread
+from epitally.session import materialize, shuffle_width
 from epitally.sources.downloads import FILE_KEY, Downloads, read_snapshots
 from epitally.sources.files import first_line
 from epitally.sources.tables import FEEDS, SCHEMAS, small_table
@@ -46,11 +46,12 @@ class FolderDownloads(Downloads):
             self.raw_lines.where(self.in_files(feeds))
             .withColumn("scan_order", F.monotonically_increasing_id())
             .join(small_table(self.spark, parts, "path string, part_start bigint"), "path")
+            .repartition(shuffle_width(self.spark), "part_start", "split_start")
             .withColumn("rank", F.row_number().over(in_split))
             .where(F.expr("split_start > 0 OR rank > 1") & ~is_blank("line_text"))
             .selectExpr(*FILE_KEY, "part_start + split_start + rank AS line_id", "line_text")
         )
-        return materialize(spread(lines, "line_id"))
+        return materialize(lines)
 
 
 def read_feed_folder(spark: SparkSession, folder: str) -> FolderDownloads:

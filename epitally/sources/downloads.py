@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from epitally.functions.csv_text import field_number, field_text, is_blank, split_fields
 from epitally.functions.dates import header_date, positions_by_date
 from epitally.functions.places import CSV_PLACE, PLACE
+from epitally.operators.reshape import computed_once
 from epitally.session import spread
 from epitally.sources.tables import FEEDS, read_table, small_table
 
 FILE_KEY = ("snapshot_id", "feed")
 
 # How many downloads one Spark job works on. This bounds the headers that its plan carries.
-SNAPSHOTS_PER_JOB = 32
+SNAPSHOTS_PER_JOB = 8
 
 
 @dataclass(frozen=True)
@@ -148,28 +149,8 @@ class Downloads:
             "snapshot_id bigint, feed string, header_width int, "
             "place_at array<int>, values_at array<int>"
         )
-        fields = lines.join(small_table(self.spark, layouts, schema), list(FILE_KEY)).withColumn(
-            "fields", split_fields("line_text")
-        )
-        province, country, latitude, longitude = (
-            F.expr(f"get(fields, place_at[{i}])") for i in range(len(PLACE))
-        )
-        # Binding the fields to a lambda variable keeps Spark from splitting the line per column.
-        values = F.expr("transform(array(fields), f -> transform(values_at, i -> get(f, i)))[0]")
-        unreadable = F.filter(
-            F.concat(F.array(latitude, longitude), values),
-            lambda field: field_number(field).isNull() & field_text(field).isNotNull(),
-        )
-        typed = {
-            "province_state": field_text(province),
-            "country": field_text(country),
-            "latitude": field_number(latitude),
-            "longitude": field_number(longitude),
-            "totals": F.transform(values, field_number),
-            "field_count": F.size("fields"),
-            "unreadable_fields": F.size(unreadable),
-        }
-        return fields.withColumns(typed).drop("fields", "place_at", "values_at")
+        with_layout = lines.join(small_table(self.spark, layouts, schema), list(FILE_KEY))
+        return _read_fields(computed_once(with_layout, "fields", split_fields("line_text")))
 
 
 def read_snapshots(notices: DataFrame) -> tuple[Snapshot, ...]:
@@ -193,3 +174,27 @@ def read_downloads(spark: SparkSession, data_dir: str) -> Downloads:
     """The downloads archived in the tables ``feed_snapshots`` and ``feed_lines``."""
     snapshots = read_snapshots(read_table(spark, data_dir, "feed_snapshots"))
     return Downloads(snapshots, read_table(spark, data_dir, "feed_lines"))
+
+
+def _read_fields(lines: DataFrame) -> DataFrame:
+    province, country, latitude, longitude = (
+        F.expr(f"get(fields, place_at[{i}])") for i in range(len(PLACE))
+    )
+    typed = {
+        "province_state": field_text(province),
+        "country": field_text(country),
+        "latitude": field_number(latitude),
+        "longitude": field_number(longitude),
+        "totals": F.transform("values_at", lambda at: field_number(F.get("fields", at))),
+        "field_count": F.size("fields"),
+    }
+    without_number = F.expr(
+        """
+        array_compact(zip_with(concat(slice(place_at, 3, 2), values_at),
+                               concat(array(latitude, longitude), totals),
+                               (at, number) -> IF(number IS NULL, get(fields, at), NULL)))
+        """
+    )
+    unreadable = F.size(F.filter(without_number, lambda field: field_text(field).isNotNull()))
+    parsed = lines.withColumns(typed).withColumn("unreadable_fields", unreadable)
+    return parsed.drop("fields", "place_at", "values_at")

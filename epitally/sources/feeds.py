@@ -15,7 +15,8 @@ from epitally.functions.dates import header_date
 from epitally.functions.numbers import finite
 from epitally.functions.places import PLACE, TABLE_PLACE, clean_places
 from epitally.operators.joins import first_per_key
-from epitally.operators.reshape import packed, unpack
+from epitally.operators.reshape import pack, unpack
+from epitally.session import spread
 from epitally.sources.tables import FEEDS, read_table
 
 IDENTIFIERS = ("line_id", *TABLE_PLACE)
@@ -42,8 +43,7 @@ class Feed:
         date_columns = [column for column in wide.columns if column not in IDENTIFIERS]
         if not date_columns:
             raise ValueError(f"The {name} feed has no date column")
-        lines = wide.select(*IDENTIFIERS, packed(date_columns).alias("totals"))
-        return cls(name, with_place(lines), tuple(map(column_label, date_columns)))
+        return cls(name, with_place(pack(wide, IDENTIFIERS)), tuple(map(column_label, date_columns)))
 
     @property
     def dates(self) -> list[date | None]:
@@ -104,6 +104,11 @@ def read_feeds(spark: SparkSession, data_dir: str, names: Sequence[str] = FEEDS)
 
 def read_series(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     """The daily series (:meth:`Feed.daily`) of the named feeds in one table."""
+    return spread(read_lines(spark, data_dir, *names), "line_id")
+
+
+def read_lines(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    """:func:`read_series` for jobs that do too little per line to gain from spreading them."""
     return reduce(DataFrame.union, [feed.daily() for feed in read_feeds(spark, data_dir, names)])
 
 

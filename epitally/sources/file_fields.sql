@@ -12,7 +12,8 @@ SELECT snapshot_id, feed, line_id,
        CASE WHEN trim(line_text, ' ') != '' THEN list_transform(
            regexp_extract_all(',' || line_text, ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1),
            lambda field: if(field[1] = '"',
-                            replace(regexp_replace(field, '^"((?:[^"]|"")*)"?', '\1'), '""', '"'),
+                            replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"')
+                                || regexp_replace(field, '^"(?:[^"]|"")*"?', ''),
                             field))
        END AS fields
 FROM texts

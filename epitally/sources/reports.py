@@ -13,6 +13,7 @@ from epitally.functions.dates import label_date
 from epitally.functions.numbers import finite
 from epitally.functions.places import PLACE, PLACE_SCHEMA, clean_places
 from epitally.operators.joins import last_per_key
+from epitally.operators.reshape import computed_once
 from epitally.session import spread
 from epitally.sources.feeds import with_place
 from epitally.sources.tables import FEEDS, read_table
@@ -28,15 +29,25 @@ OUTCOME_SCHEMA = (
 )
 
 
+def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows of ``case_reports`` as they are."""
+    return spread(read_table(spark, data_dir, "case_reports"), "report_id")
+
+
 def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All deliveries in ``case_reports``, cleaned."""
-    return clean_reports(spread(read_table(spark, data_dir, "case_reports"), "report_id"))
+    """All deliveries, after :func:`clean_reports`."""
+    return clean_reports(read_deliveries(spark, data_dir))
 
 
 def clean_reports(deliveries: DataFrame) -> DataFrame:
     """Clean the place of every delivery and add ``report_date``, the day its label names."""
-    parsed = {"report_date": label_date("date_label"), "total": finite("total")}
-    return clean_places(with_place(deliveries)).withColumns(parsed)
+    cleaned = with_clean_place(deliveries).withColumn("total", finite("total"))
+    return computed_once(cleaned, "report_date", label_date("date_label"))
+
+
+def with_clean_place(deliveries: DataFrame) -> DataFrame:
+    """Clean only the place, for jobs that ignore what a report says."""
+    return clean_places(with_place(deliveries))
 
 
 def is_valid() -> Column:

@@ -55,7 +55,6 @@ class StoredTable:
     path: str
     schema: str
     key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
     file_format: str = "parquet"
     compact_after: int = 16
 
@@ -63,16 +62,20 @@ class StoredTable:
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
+    def batch_numbers(self) -> list[int]:
+        """The numbers of all complete writes, in ascending order."""
+        return [batch.number for batch in self._batches()]
+
     def last_batch(self) -> int | None:
-        """The number of the last complete write, if there has been one."""
-        return max((batch.number for batch in self._batches()), default=None)
+        """The highest batch number, if anything has been written."""
+        return max(self.batch_numbers(), default=None)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given batch."""
         batches = self._live(before)
         rows = self._scan(batches[:1] if self.key else batches)
         if self.key and len(batches) > 1:
-            rows = self._apply(rows, self._scan(batches[1:]))
+            rows = self._apply(rows, batches[1:])
         if self.key:
             rows = rows.where(f"NOT {DELETED}")
         return rows.selectExpr(*map("`{}`".format, self.columns))
@@ -103,15 +106,6 @@ class StoredTable:
         """The folders whose files make up the table now."""
         return [batch.folder for batch in self._live()]
 
-    def partitions(self) -> set[str]:
-        """The values of the first partition column, found without reading any row."""
-        pattern = f"{self.partition_by[0]}=*"
-        return {
-            path.rpartition("=")[2]
-            for folder in self.live_folders()
-            for path in find_files(self.spark, folder, pattern)
-        }
-
     def obsolete_folders(self) -> list[str]:
         """The superseded folders, which can be expired once their last readers are done."""
         live = self.live_folders()
@@ -135,11 +129,13 @@ class StoredTable:
         reader = reader.options(basePath=self.path, **_READ_OPTIONS.get(self.file_format, {}))
         return reader.load([batch.folder for batch in batches], self.file_format)
 
-    def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("batch"))
-        newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+    def _apply(self, base: DataFrame, later: Sequence[_Batch]) -> DataFrame:
+        changes = self._scan(later)
         kept = null_safe_join(base, changes.select(*self.key), self.key, "anti")
-        return kept.unionByName(newest.drop("_age"))
+        if len(later) > 1:
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
+            changes = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+        return kept.unionByName(changes)
 
     def _stored_form(self, rows: DataFrame) -> DataFrame:
         columns = [f"`{name}`" for name in self.columns]
@@ -148,14 +144,14 @@ class StoredTable:
         return rows.selectExpr(*columns)
 
     def _write(self, rows: DataFrame, batch: int | None, marker: str) -> None:
-        last = self.last_batch()
+        written = self.batch_numbers()
         if batch is None:
-            batch = 0 if last is None else last + 1
-        elif last is not None and batch <= last:
+            batch = max(written, default=-1) + 1
+        elif batch in written:
             return
         folder = f"{self.path}/batch={batch}/attempt={uuid.uuid4().hex}"
         writer = self._stored_form(rows).write.options(**_WRITE_OPTIONS.get(self.file_format, {}))
-        writer.partitionBy(*self.partition_by).save(folder, self.file_format)
+        writer.save(folder, self.file_format)
         touch(self.spark, f"{folder}/{marker}")
 
 
@@ -164,3 +160,11 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     table = StoredTable(rows.sparkSession, path, rows.schema.toNullable().toDDL())
     table.replace(rows)
     return table.read()
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a Parquet table that is replaced whole, whatever its columns."""
+    folders = StoredTable(spark, path, schema="").live_folders()
+    if not folders:
+        raise FileNotFoundError(f"Nothing has been published at {path}")
+    return spark.read.parquet(*folders)

@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.session import materialize
+from epitally.session import materialize, spread
 from epitally.sources.reports import OUTCOME_SCHEMA, clean_reports, delay_days, is_valid, with_outcome
 from epitally.sources.stored import StoredTable
-from epitally.streaming.runner import SEEN_SCHEMA, StreamingJob, run_over_reports, unseen, within_range
+from epitally.streaming.runner import (
+    SEEN_SCHEMA,
+    StreamingJob,
+    fresh_reports,
+    run_over_reports,
+    within_range,
+)
 
 ACTIVITY_SCHEMA = (
     "feed string, window_start timestamp_ntz, deliveries bigint, reports bigint, "
@@ -39,7 +45,7 @@ class ReportIngest(StreamingJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         landed = self.accepted.read(batch_id).union(self.quarantine.read(batch_id))
-        fresh = with_outcome(materialize(clean_reports(unseen(batch.distinct(), landed))))
+        fresh = with_outcome(fresh_reports(batch, landed))
         self.accepted.append(fresh.where("outcome = 'accepted'"), batch_id)
         self.quarantine.append(fresh.where("outcome != 'accepted'"), batch_id)
 
@@ -60,7 +66,7 @@ class HourlyActivity(StreamingJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         key = list(self.hours.key)
-        delivered = clean_reports(batch.groupBy(batch.columns).count())
+        delivered = clean_reports(spread(batch, "report_id").groupBy(batch.columns).count())
         seen = within_range(self.seen.read(batch_id), batch, "published_at")
         reports = materialize(
             delivered.join(seen.selectExpr("report_id", "true AS is_seen"), "report_id", "left").select(

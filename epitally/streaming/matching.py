@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from epitally.functions.places import PLACE, PLACE_SCHEMA
 from epitally.operators.joins import null_safe_join
-from epitally.session import materialize
-from epitally.sources.reports import clean_reports, valid_reports
+from epitally.sources.reports import valid_reports
 from epitally.sources.stored import DELETED, StoredTable
-from epitally.streaming.runner import SEEN_SCHEMA, StreamingJob, run_over_reports, unseen, within_range
+from epitally.streaming.runner import (
+    SEEN_SCHEMA,
+    StreamingJob,
+    fresh_reports,
+    run_over_reports,
+    within_range,
+)
 
 MATCH_HOURS = 24
 
@@ -48,7 +53,7 @@ class RecoveredJoin(StreamingJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.reports.read(batch_id)
-        fresh = valid_reports(materialize(clean_reports(unseen(batch.distinct(), stored))))
+        fresh = valid_reports(fresh_reports(batch, stored))
         self.reports.append(fresh, batch_id)
         earlier = within_range(stored, fresh, "report_date")
         new_confirmed, new_recovered = _side(fresh, "confirmed"), _side(fresh, "recovered")

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from epitally.session import session_settings, work_folder
+from epitally.session import materialize, session_settings, spread, work_folder
+from epitally.sources.reports import clean_reports
 from epitally.sources.stored import StoredTable
 from epitally.sources.tables import stream_table
 
@@ -75,6 +76,11 @@ def within_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     return stored.where(F.col(column).between(first, last))
 
 
-def unseen(reports: DataFrame, seen: DataFrame) -> DataFrame:
-    """The reports that ``seen`` lacks. Copies share ``published_at``, which narrows the search."""
-    return reports.join(within_range(seen, reports, "published_at"), "report_id", "anti")
+def fresh_reports(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """The cleaned reports of a batch that ``seen`` lacks, once each and stored for reuse.
+
+    Copies of a report share its ``published_at``, which narrows the search.
+    """
+    distinct = spread(batch, "report_id").distinct()
+    unseen = distinct.join(within_range(seen, batch, "published_at"), "report_id", "anti")
+    return materialize(clean_reports(unseen))

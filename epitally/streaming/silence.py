@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epitally.functions.places import PLACE, PLACE_SCHEMA
 from epitally.session import materialize
-from epitally.sources.reports import clean_reports
+from epitally.sources.reports import with_clean_place
 from epitally.sources.stored import StoredTable
 from epitally.streaming.runner import StreamingJob, run_over_reports
 
@@ -40,7 +40,7 @@ class SilentPlaces(StreamingJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
-            clean_reports(stream)
+            with_clean_place(stream)
             .groupBy(*PLACE, F.session_window("published_at", f"{SILENT_HOURS} hours"))
             .agg(F.expr("min(published_at) AS first_at"), F.expr("max(published_at) AS silent_since"))
         )

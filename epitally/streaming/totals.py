@@ -1,18 +1,23 @@
-"""Live totals: per entry, as daily counts, and per country."""
+"""Live totals: per entry and per country."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.functions.places import PLACE, PLACE_SCHEMA, is_complete_place
-from epitally.operators.joins import null_safe_join
-from epitally.plans.history.ledger import LEDGER_SCHEMA, revise
+from epitally.functions.places import PLACE, PLACE_SCHEMA
+from epitally.operators.joins import aggregate_by, null_safe_join
 from epitally.session import materialize
 from epitally.sources.reports import ENTRY_KEY, clean_reports, valid_reports
 from epitally.sources.stored import StoredTable
 from epitally.sources.tables import FEEDS
-from epitally.streaming.runner import SEEN_SCHEMA, StreamingJob, run_over_reports, unseen, within_range
+from epitally.streaming.runner import (
+    SEEN_SCHEMA,
+    StreamingJob,
+    fresh_reports,
+    run_over_reports,
+    within_range,
+)
 
 _REPORT = "struct<published_at timestamp_ntz, report_id bigint, total double>"
 _FEED_TOTALS = "confirmed double, deaths double, recovered double"
@@ -29,11 +34,6 @@ def stream_current_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_over_reports(CurrentTotals, spark, data_dir)
 
 
-def stream_daily_increments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live daily counts, repaired whenever a late or corrected total arrives."""
-    return run_over_reports(DailyIncrements, spark, data_dir)
-
-
 def stream_country_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live scoreboard: each country's newest confirmed, deaths and recovered totals."""
     return run_over_reports(CountryBoard, spark, data_dir)
@@ -51,20 +51,17 @@ class CurrentTotals(StreamingJob):
         return self.table("entries", ENTRY_SCHEMA, *ENTRY_KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = unseen(batch.distinct(), self.seen.read(batch_id))
-        fresh = valid_reports(materialize(clean_reports(fresh)))
+        fresh = valid_reports(fresh_reports(batch, self.seen.read(batch_id)))
         self.seen.append(fresh, batch_id)
         report = "struct(published_at, report_id, total)"
         stored = within_range(self.entries.read(batch_id), fresh, "report_date")
-        merged = (
-            fresh.selectExpr(*ENTRY_KEY, f"{report} earliest", f"{report} latest", "1L versions")
-            .unionByName(null_safe_join(stored, fresh, ENTRY_KEY, "semi"))
-            .groupBy(*ENTRY_KEY)
-            .agg(
-                F.expr("min(earliest) AS earliest"),
-                F.expr("max(latest) AS latest"),
-                F.expr("sum(versions) AS versions"),
-            )
+        added = fresh.selectExpr(*ENTRY_KEY, f"{report} earliest", f"{report} latest", "1L versions")
+        merged = aggregate_by(
+            added.unionByName(null_safe_join(stored, fresh.select(*ENTRY_KEY).distinct(), ENTRY_KEY, "semi")),
+            ENTRY_KEY,
+            "min(earliest) AS earliest",
+            "max(latest) AS latest",
+            "sum(versions) AS versions",
         )
         self.entries.upsert(merged, batch_id)
 
@@ -81,23 +78,6 @@ class CurrentTotals(StreamingJob):
         )
 
 
-class DailyIncrements(StreamingJob):
-    """Keeps a ledger of daily counts. As in the panel, an incomplete place stays cumulative."""
-
-    @property
-    def ledger(self) -> StoredTable:
-        return self.table("ledger", LEDGER_SCHEMA, *ENTRY_KEY)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = revise(self.ledger.read(batch_id), clean_reports(batch))
-        increment = F.when(is_complete_place(), F.expr("total - previous_total"))
-        self.ledger.upsert(changed.withColumn("daily_count", F.nvl(increment, "total")), batch_id)
-
-    def result(self) -> DataFrame:
-        columns = ("feed", *PLACE, "report_date", "total", "previous_date", "daily_count")
-        return self.ledger.read().select(*columns)
-
-
 class CountryBoard(StreamingJob):
     """Aggregates the standing reports of each place, and republishes their sums per country."""
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
+import re
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -106,6 +109,20 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | duckdb.DuckDBPyRel
         assert own == other or all(map(_close, own, other)), (own, other)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
+def assert_scalable_plan(result: DataFrame) -> None:
+    """No cross join, no row-by-row Python, and no sort of all rows in one task."""
+    plan = plan_of(result)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
+    assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan), plan
+
+
 def _table(columns: Mapping[str, pa.DataType], rows: Iterable[Sequence]) -> pa.Table:
     records = [dict(zip(columns, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, pa.schema(columns))
