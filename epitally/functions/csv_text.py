@@ -48,3 +48,13 @@ def field_text(field: Column) -> Column:
 def field_number(field: Column) -> Column:
     """The value of a field that is a plain decimal number, or null."""
     return F.when(field.rlike(_NUMBER), field.cast("double"))
+
+
+def field_numbers(fields: str) -> Column:
+    """:func:`field_number` for each element of an array column.
+
+    Most lines hold nothing but digits, and for those one cast of the array does the same faster.
+    """
+    only_digits = F.array_join(fields, ",").rlike(r"\A(?:[0-9]{0,18}+(?:,|\z))*+\z")
+    at_once = F.col(fields).try_cast("array<double>")
+    return F.when(only_digits, at_once).otherwise(F.transform(fields, field_number))

@@ -2,7 +2,7 @@
 
 The method is the alternating large-star and small-star contraction of Kiveris et al., "Connected
 Components in MapReduce and Beyond" (2014). It needs few passes even on long chains and never adds
-edges. Before each pass, every task also contracts the edges that it holds.
+edges. Before each pass, every task also collapses the edges that it holds into stars.
 """
 
 from __future__ import annotations

@@ -39,7 +39,9 @@ def plan_visits(shard: pa.Table, pivots: np.ndarray, count: int, thoroughness: f
     """Per vector, a ``floor`` that ``count`` others reach, and the ``cells`` that could beat it."""
     vectors, home = _matrix(shard), shard["cell"][0].as_py()
     # Pivots are vectors too, so they bound the neighbours in a shard too small to do it.
-    floors = np.maximum(_nth_best(vectors, vectors, count + 1), _nth_best(vectors, pivots, count + 1))
+    floors = np.maximum(
+        _nth_best(vectors, vectors, count + 1), _nth_best(vectors, pivots, count + 1)
+    )
     floors -= _SIMILARITY_SLACK
     reach = thoroughness * np.sqrt(np.maximum(2 - 2 * floors, 0))
     pivot_gaps = np.linalg.norm(pivots - pivots[home], axis=1)

@@ -32,7 +32,9 @@ def nearest_by_cosine(vectors: DataFrame, count: int, thoroughness: float = 1.0)
     neighbour found is at most 1 / ``thoroughness`` times as far as the true one.
     """
     # Of equal vectors, count + 1 are enough to fill any list; the last answers for all the rest.
-    keyed = materialize(vectors).selectExpr("*", "transform(vector, x -> bigint(x * 1e12)) AS shape")
+    keyed = materialize(vectors).selectExpr(
+        "*", "transform(vector, x -> bigint(x * 1e12)) AS shape"
+    )
     copy_no = F.row_number().over(Window.partitionBy("shape").orderBy("id"))
     kept = materialize(keyed.withColumn("copy_no", copy_no).where(f"copy_no <= {count + 1}"))
     stand_ins = kept.where(f"copy_no > {count}").selectExpr("shape", "id AS stand_in")
@@ -51,9 +53,7 @@ def nearest_by_cosine(vectors: DataFrame, count: int, thoroughness: float = 1.0)
 
 def _candidates(vectors: DataFrame, count: int, thoroughness: float) -> DataFrame:
     """Pairs that include every vector's ``count`` best, with a few to spare."""
-    pivot_count = min(math.isqrt(vectors.count()), MAX_PIVOTS)
-    drawn = vectors.orderBy(F.xxhash64("id")).limit(pivot_count).collect()
-    pivots = vectors.sparkSession.sparkContext.broadcast(np.array([row.vector for row in drawn]))
+    pivots = vectors.sparkSession.sparkContext.broadcast(_draw_pivots(vectors))
 
     placed = vectors.mapInArrow(
         lambda batches: assign_cells(batches, pivots.value),
@@ -75,6 +75,15 @@ def _candidates(vectors: DataFrame, count: int, thoroughness: float) -> DataFram
     )
 
 
+def _draw_pivots(vectors: DataFrame) -> np.ndarray:
+    """At most ``MAX_PIVOTS`` vectors, chosen by the hash of their id."""
+    size = vectors.count()
+    wanted = min(math.isqrt(size) + 1, MAX_PIVOTS)
+    lot = F.xxhash64("id")
+    shortlist = vectors.where(lot % max(size // (8 * wanted), 1) == 0)
+    return np.array([row.vector for row in shortlist.orderBy(lot).take(wanted)])
+
+
 def _dealt_out(rows: DataFrame, part: str, rows_per_part: int) -> tuple[DataFrame, DataFrame]:
     """Give each row a ``part`` of its cell. Also returns the number of parts, one row per pivot."""
     parts = F.broadcast(rows.groupBy("cell").agg(F.expr(f"ceil(count(*) / {rows_per_part}) parts")))

@@ -17,6 +17,8 @@ from epitally.operators.joins import null_safe_join
 from epitally.session import materialize, shuffle_width
 
 _BLOCK = "_block"
+_ROW = "_row_in_block"
+# A stored constant, so that a table without groups is handled as one group.
 _WHOLE = "_whole"
 _PROBE_BUCKETS_PER_PARTITION = 16
 
@@ -52,24 +54,29 @@ class Ordered:
         columns = (*within, *order_by)
         if within and not _has_large_group(rows, within):
             return cls(rows.repartition(*within).distinct() if distinct else rows, columns, None)
-        blocks = materialize(_cut_into_blocks(rows.distinct() if distinct else rows, columns))
-        return cls(blocks.repartitionById(shuffle_width(rows.sparkSession), _BLOCK), columns, blocks)
+        blocks = _stored_blocks(rows.distinct() if distinct else rows, columns)
+        return cls(
+            blocks.repartitionById(shuffle_width(rows.sparkSession), _BLOCK), columns, blocks
+        )
 
     def with_position(self, name: str, group_by: Sequence[str] = ()) -> Ordered:
         """Add the position of each row in its group, from 0 and without gaps."""
         return self.with_sums_before({name: F.lit(1)}, group_by)
 
-    def with_sums_before(self, weights: Mapping[str, Column], group_by: Sequence[str] = ()) -> Ordered:
+    def with_sums_before(
+        self, weights: Mapping[str, Column], group_by: Sequence[str] = ()
+    ) -> Ordered:
         """Add, for each named weight, its sum over the earlier rows of the group."""
         earlier_rows = self._window(group_by).rowsBetween(Window.unboundedPreceding, -1)
         zero = F.lit(0)
-        rows = self.rows.withColumns(
-            {name: F.nvl(F.sum(weight).over(earlier_rows), zero) for name, weight in weights.items()}
-        )
+        sums = {name: F.sum(weight).over(earlier_rows) for name, weight in weights.items()}
+        rows = self.rows.withColumns({name: F.nvl(total, zero) for name, total in sums.items()})
         if self.blocks is None:
             return replace(self, rows=rows)
         earlier_blocks = _across_blocks(group_by).rowsBetween(Window.unboundedPreceding, -1)
-        carried = {name: F.sum(F.sum(weight)).over(earlier_blocks) for name, weight in weights.items()}
+        carried = {
+            name: F.sum(F.sum(weight)).over(earlier_blocks) for name, weight in weights.items()
+        }
         corrected = {name: F.col(name) + F.nvl(_carried(name), zero) for name in weights}
         return self._correct(rows, group_by, carried, corrected)
 
@@ -98,11 +105,13 @@ class Ordered:
 
     def result(self) -> DataFrame:
         """The rows with all added columns."""
-        return self.rows.drop(_BLOCK, _WHOLE)
+        return self.rows.drop(_BLOCK, _ROW, _WHOLE)
 
     def _window(self, group_by: Sequence[str]) -> WindowSpec:
         if tuple(group_by) != self.sort_columns[: len(group_by)]:
-            raise ValueError(f"{list(group_by)} is no prefix of the order {list(self.sort_columns)}")
+            raise ValueError(
+                f"{list(group_by)} is no prefix of the order {list(self.sort_columns)}"
+            )
         block = () if self.blocks is None else (_BLOCK,)
         return Window.partitionBy(*block, *group_by).orderBy(*self.sort_columns[len(group_by) :])
 
@@ -115,9 +124,13 @@ class Ordered:
     ) -> Ordered:
         """Apply what each group carries into a block from the blocks before it."""
         keys = (_BLOCK, _WHOLE, *group_by)
-        # At most two groups of a block reach into another one, which bounds the rows that remain.
+        # Only a group that opens a block can span several, so a block has two such rows at most.
+        spanning = self.blocks
+        if group_by:
+            openers = self.blocks.where(f"{_ROW} = 0").select(*group_by)
+            spanning = null_safe_join(spanning, F.broadcast(openers), group_by, "semi")
         carries = (
-            self.blocks.groupBy(*keys)
+            spanning.groupBy(*keys)
             .agg(
                 F.count("*").over(_entire(_across_blocks(group_by))).alias("_pieces"),
                 *[value.alias(_carried(name)) for name, value in carried.items()],
@@ -136,14 +149,13 @@ def with_position(
     This shuffles once: rows are counted off as they leave the sort, and one offset per block and
     group turns those counts into positions. For any number of groups there is :class:`Ordered`.
     """
-    columns = (*group_by, *order_by)
-    in_order = _cut_into_blocks(rows, columns).sortWithinPartitions(*columns)
-    blocks = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
+    blocks = _stored_blocks(rows, (*group_by, *order_by))
     keys = (_BLOCK, _WHOLE, *group_by)
     earlier = F.sum(F.count("*")).over(_across_blocks(group_by)) - F.count("*")
-    offsets = blocks.groupBy(*keys).agg((earlier - F.min(name)).alias("_offset"))
+    offsets = blocks.groupBy(*keys).agg((earlier - F.min(_ROW)).alias("_offset"))
     numbered = null_safe_join(blocks, F.broadcast(offsets), keys)
-    return numbered.withColumn(name, F.col(name) + F.col("_offset")).drop(_BLOCK, _WHOLE, "_offset")
+    position = F.expr(f"{_ROW} + _offset")
+    return numbered.withColumn(name, position).drop(_BLOCK, _ROW, _WHOLE, "_offset")
 
 
 def with_rank(
@@ -164,10 +176,13 @@ def with_rank(
     return ranked.withColumn(name, rank).drop("_descending", "_in_group", "_in_tie")
 
 
-def _cut_into_blocks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Boundaries come from a sample, so the blocks must be stored before they are read twice."""
+def _stored_blocks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Sort into blocks. Their bounds come from a sample, so they are stored before any use."""
     ranges = rows.repartitionByRange(shuffle_width(rows.sparkSession), *columns)
-    return ranges.withColumns({_BLOCK: F.spark_partition_id(), _WHOLE: F.lit(0)})
+    # The lower 33 bits of this id count the rows of a partition.
+    row = F.monotonically_increasing_id() % 2**33
+    tags = {_BLOCK: F.spark_partition_id(), _ROW: row, _WHOLE: F.lit(0)}
+    return materialize(ranges.sortWithinPartitions(*columns).withColumns(tags))
 
 
 def _previous(value: Column, window: WindowSpec, wrap: bool) -> Column:

@@ -150,7 +150,9 @@ def _cells(reach: Reach, level: int, prefix: str) -> dict[str, Column]:
 def _first_visits(probes: DataFrame, reach: Reach, keys: Sequence[str]) -> DataFrame:
     """Each probe once per top-level cell that its reach touches, as a rule two on each axis."""
     side, margin = _cell_side(reach, 0), f"{reach.radius * (1 + 1e-6)!r}D"
-    visits = probes.selectExpr("probe_id", *keys, *(f"{axis} AS probe_{axis}" for axis in reach.axes))
+    visits = probes.selectExpr(
+        "probe_id", *keys, *(f"{axis} AS probe_{axis}" for axis in reach.axes)
+    )
     for axis in reach.axes:
         first, last = (f"floor((probe_{axis} {sign} {margin}) / {side})" for sign in "-+")
         visits = visits.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{axis}")

@@ -39,7 +39,9 @@ def computed_once(rows: DataFrame, name: str, value: Column | str) -> DataFrame:
     Spark copies an ordinary column's expression into the filters and lambdas that use it, where it
     may run once per array element. It never does that with the output of a generator.
     """
-    return rows.withColumn(name, F.explode(F.array(F.expr(value) if isinstance(value, str) else value)))
+    return rows.withColumn(
+        name, F.explode(F.array(F.expr(value) if isinstance(value, str) else value))
+    )
 
 
 def unpack(
@@ -75,12 +77,10 @@ def rewrap(
     ``line_no`` numbers the arrays from 0 within each group, before and after. Only the last new
     array can be shorter. This aligns two tables cell by cell while moving slices, not cells.
     """
+    targets = f"sequence(_start DIV _width, (_start + size({values}) - 1) DIV _width)"
     pieces = (
         lines.withColumns({"_width": width, "_start": F.expr(f"{line_no} * size({values})")})
-        .selectExpr(
-            "*",
-            f"explode(sequence(_start DIV _width, (_start + size({values}) - 1) DIV _width)) AS _to",
-        )
+        .selectExpr("*", f"explode({targets}) AS _to")
         .selectExpr(
             *group_by,
             values,

@@ -6,6 +6,7 @@ WITH started AS (
     QUALIFY report_date >= day_zero
 )
 SELECT country, (report_date - day_zero)::INT AS day_no, report_date, total,
-       total / first_value(total) OVER (PARTITION BY country ORDER BY report_date) AS multiple_of_start,
+       total / first_value(total) OVER (PARTITION BY country ORDER BY report_date)
+           AS multiple_of_start,
        (rank() OVER (PARTITION BY day_no ORDER BY total DESC))::INT AS peer_rank
 FROM started

@@ -65,12 +65,10 @@ def correlate_lags(cause: Feed, effect: Feed, max_lag_days: int = 28) -> DataFra
         "IF(day_no >= 7, get(effects, day_no + lag_days), NULL) AS y",
         "IF(y IS NULL, NULL, cause) AS x",
     )
+    pearson = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
     correlations = pairs.groupBy("country", "lag_days").agg(
         F.expr("int(count(y)) AS pair_count"),
-        F.expr(
-            """IF(min(x) < max(x) AND min(y) < max(y),
-                  try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)), NULL) AS correlation"""
-        ),
+        F.expr(f"IF(min(x) < max(x) AND min(y) < max(y), {pearson}, NULL) AS correlation"),
     )
     best_first = "PARTITION BY country ORDER BY round(correlation, 9) DESC, lag_days"
     return correlations.selectExpr(

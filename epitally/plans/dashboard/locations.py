@@ -89,9 +89,14 @@ def rank_places(series: DataFrame, top: int = 5) -> DataFrame:
     rising = days(clean_places(series)).withColumn("new_cases", gain(1)).where("new_cases > 0")
     order = Window.partitionBy(*key).orderBy(F.desc("new_cases"), "line_id")
     leaders = rising.select(
-        *key, "line_id", "province_state", "new_cases", F.row_number().over(order).alias("place_rank")
+        *key,
+        "line_id",
+        "province_state",
+        "new_cases",
+        F.row_number().over(order).alias("place_rank"),
     ).where(f"place_rank <= {top}")
     sums = rising.groupBy(*key).agg(F.expr("sum(new_cases) AS country_cases"))
+    # Spark sizes the sums by the lines before they were unpacked, and might broadcast them.
     return null_safe_join(leaders, sums.hint("shuffle_hash"), key).selectExpr(
         "country",
         "report_date",

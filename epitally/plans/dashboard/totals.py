@@ -79,7 +79,9 @@ def roll_up_latest(series: DataFrame, country_names: DataFrame) -> DataFrame:
     )
     sums = [F.expr(f"nvl(sum({name}), 0) AS {name}") for name in ("locations", *FEEDS)]
     areas = ["world_region", "country", "province_state"]
-    level = F.expr("array('province', 'country', 'region')[bit_count(grouping_id())] AS rollup_level")
+    level = F.expr(
+        "array('province', 'country', 'region')[bit_count(grouping_id())] AS rollup_level"
+    )
     below_world = (
         provinces.join(country_names, "spelling", "left")
         .withColumn("country", F.nvl("country", "spelling"))

@@ -37,20 +37,21 @@ def nowcast(reports: DataFrame, days_ago: int = 7, open_days: int = 3) -> DataFr
     """
     places = materialize(_histories(reports, days_ago, open_days))
     open_dates = places.selectExpr(
-        "*", f"explode(sequence(date_sub(cutoff_date, {open_days}), cutoff_date - 1)) AS report_date"
+        "*",
+        f"explode(sequence(date_sub(cutoff_date, {open_days}), cutoff_date - 1)) AS report_date",
     ).selectExpr("*", "size(filter(known, k -> k.day <= report_date)) AS passed")
     anchored = open_dates.selectExpr(
         "*", "get(known, passed - 1) AS anchor", "get(known, passed) AS later"
     ).selectExpr("*", "weekday(anchor.day) AS weekday", "datediff(report_date, anchor.day) AS gap")
     between = "(later.total - anchor.total) / datediff(later.day, anchor.day)"
+    rate = f"coalesce({between}, anchor.rate * nvl(pace, 1), 0)"
     return anchored.join(F.broadcast(_paces(places)), ["weekday", "gap"], "left").selectExpr(
         *PLACE,
         "report_date",
         "cutoff_date",
         "nvl(anchor.total, 0) AS carried_total",
         "finals[report_date] AS final_total",
-        f"""nvl(anchor.total + gap * coalesce({between}, anchor.rate * nvl(pace, 1), 0), later.total)
-            AS estimated_total""",
+        f"nvl(anchor.total + gap * {rate}, later.total) AS estimated_total",
     )
 
 
@@ -110,8 +111,12 @@ def _histories(reports: DataFrame, days_ago: int, open_days: int) -> DataFrame:
     )
     is_open = f"datediff(cutoff_date, day) BETWEEN 1 AND {open_days}"
     places = entries.groupBy(*PLACE, "cutoff_date").agg(
-        F.expr("sort_array(collect_list(struct(day, total)) FILTER (WHERE total IS NOT NULL)) known"),
-        F.expr(f"map_from_entries(collect_list(struct(day, final)) FILTER (WHERE {is_open})) finals"),
+        F.expr(
+            "sort_array(collect_list(struct(day, total)) FILTER (WHERE total IS NOT NULL)) known"
+        ),
+        F.expr(
+            f"map_from_entries(collect_list(struct(day, final)) FILTER (WHERE {is_open})) finals"
+        ),
     )
     rate = f"""
         get(transform(filter(known, e -> datediff(k.day, e.day) BETWEEN 1 AND {_PACE_DAYS}),

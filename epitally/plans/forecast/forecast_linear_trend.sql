@@ -1,6 +1,7 @@
 -- uses: wide_cells
 WITH numbered AS (
-    SELECT *, max(report_date) OVER () AS last_date, report_date - last_date AS day_no FROM wide_cells
+    SELECT *, max(report_date) OVER () AS last_date, report_date - last_date AS day_no
+    FROM wide_cells
 ), lines AS (
     SELECT feed, line_id, last_date, count(rise)::INT AS points_used,
            regr_slope(rise, day_no) AS slope, regr_intercept(rise, day_no) AS intercept

@@ -130,7 +130,9 @@ def warn_of_surges(series: DataFrame, target: str) -> DataFrame:
     current = origins.where("age IN (0, 7)").withColumn("features", feature_vector(_SURGE_FEATURES))
     probability = vector_to_array("probability")[1].alias("surge_probability")
     warnings = publish(
-        model.transform(current).select("origin_date", "line_id", "week_cases", "surged", probability),
+        model.transform(current).select(
+            "origin_date", "line_id", "week_cases", "surged", probability
+        ),
         f"{target}/forecasts",
     )
     _record_training(model, _score_warnings(warnings), target)
@@ -159,7 +161,9 @@ def _fit_growth(origins: DataFrame) -> LinearRegressionModel:
 
 def _predict(model: LinearRegressionModel, origins: DataFrame) -> DataFrame:
     """One row per origin and horizon, with the predicted ``gain`` over ``level``."""
-    rows = _by_horizon(origins, _ALL_HORIZONS).withColumn("features", feature_vector(_GROWTH_FEATURES))
+    rows = _by_horizon(origins, _ALL_HORIZONS).withColumn(
+        "features", feature_vector(_GROWTH_FEATURES)
+    )
     pace = f"(week + {PRIOR_CASES}) * exp(least(prediction, 2)) - {PRIOR_CASES}"
     return model.transform(rows).withColumn("gain", F.expr(f"greatest({pace}, 0) * horizon / 7"))
 

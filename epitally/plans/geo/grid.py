@@ -21,7 +21,9 @@ def weekly_grid(series: DataFrame, square_degrees: Sequence[int] = (1, 4, 16)) -
 
     Each series is first reduced to one row per week, so a plain count gives distinct locations.
     """
-    week_rises = [f"get(totals, monday + {day}) - get(totals, monday + {day - 1})" for day in range(7)]
+    week_rises = [
+        f"get(totals, monday + {day}) - get(totals, monday + {day - 1})" for day in range(7)
+    ]
     weeks = (
         series.where(is_located())
         .selectExpr("*", "explode(sequence(-weekday(first_date), size(totals) - 1, 7)) AS monday")

@@ -110,4 +110,7 @@ def cluster_outbreaks(
 
 
 def _last_week(series: DataFrame) -> DataFrame:
-    return series.where(is_located()).select("line_id", *_POINT, latest_gain(7).alias("week_cases"))
+    # The poles and the 180th meridian can be written in several ways, which are the same point.
+    longitude = "CASE WHEN abs(latitude) = 90 OR longitude = -180 THEN 180 ELSE longitude END"
+    located = series.where(is_located()).withColumn("week_cases", latest_gain(7))
+    return located.selectExpr("line_id", "latitude", f"{longitude} AS longitude", "week_cases")

@@ -25,7 +25,9 @@ def replay_totals(reports: DataFrame) -> DataFrame:
         valid_reports(reports)
         .groupBy(*SERIES_KEY, F.expr("CAST(published_at AS DATE) AS since"))
         .agg(F.expr("max(struct(report_date, published_at, report_id, total)) AS report"))
-        .withColumns({"report": F.max("report").over(by_day), "until": F.lead("since").over(by_day)})
+        .withColumns(
+            {"report": F.max("report").over(by_day), "until": F.lead("since").over(by_day)}
+        )
     )
     periods = materialize(
         standing.groupBy("feed", "country", "since", "until").agg(

@@ -29,12 +29,13 @@ def assign_stable_ids(downloads: Downloads, target: str) -> DataFrame:
     Ids count on from the register's size in order of first appearance, so none ever changes.
     """
     register = id_register(downloads.spark, target)
-    lines = materialize(
-        clean_places(downloads.usable().parsed(["confirmed"])).select("snapshot_id", "line_id", *PLACE)
-    )
+    parsed = clean_places(downloads.usable().parsed(["confirmed"]))
+    lines = materialize(parsed.select("snapshot_id", "line_id", *PLACE))
     appearance = ["snapshot_id", "line_id"]
     known = register.read()
-    unseen = materialize(null_safe_join(first_per_key(lines, PLACE, appearance), known, PLACE, "anti"))
+    unseen = materialize(
+        null_safe_join(first_per_key(lines, PLACE, appearance), known, PLACE, "anti")
+    )
     if not unseen.isEmpty():
         register.append(
             with_position(unseen, "rank", appearance).selectExpr(

@@ -27,7 +27,9 @@ from epitally.sources.reports import (
 from epitally.sources.stored import StoredTable
 from epitally.sources.tables import FEEDS
 
-_REPORTS = "array<struct<report_date date, published_at timestamp_ntz, report_id bigint, total double>>"
+_REPORTS = (
+    "array<struct<report_date date, published_at timestamp_ntz, report_id bigint, total double>>"
+)
 _SCHEMA = (
     f"feed string, {PLACE_SCHEMA}, dates array<date>, totals array<double>, "
     f"daily_counts array<double>, first_date date, start_totals array<double>, reports {_REPORTS}"
@@ -102,7 +104,8 @@ def invalid_reports(spark: SparkSession, target: str) -> StoredTable:
 
 def _with_daily_counts(series: DataFrame) -> DataFrame:
     counts = "transform(totals, (total, i) -> total - nvl(get(so_far, i - 1), 0))"
-    return computed_once(series, "so_far", carried_forward()).withColumn("daily_counts", F.expr(counts))
+    carried = computed_once(series, "so_far", carried_forward())
+    return carried.withColumn("daily_counts", F.expr(counts))
 
 
 def _series_table(spark: SparkSession, target: str) -> StoredTable:

@@ -6,7 +6,8 @@ WITH held AS (
     WHERE report_date IS NOT NULL AND total IS NOT NULL
     GROUP BY ALL
 ), steps AS (
-    SELECT snapshot_id, fetched_at, lag(snapshot_id) OVER (ORDER BY snapshot_id) AS previous_snapshot_id
+    SELECT snapshot_id, fetched_at,
+           lag(snapshot_id) OVER (ORDER BY snapshot_id) AS previous_snapshot_id
     FROM feed_snapshots SEMI JOIN (FROM file_headers WHERE usable) USING (snapshot_id)
 ), sides AS (
     SELECT s.*, feed, place, report_date, total AS new_total

@@ -57,7 +57,9 @@ def write_star_schema(feed: Feed, target: str) -> None:
     numbered = materialize(with_position(feed.lines, "loc_id", ["line_id"]))
     locations, facts = star_tables(numbered.sparkSession, target, feed.name)
     locations.replace(numbered)
-    facts.replace(Feed(feed.name, numbered, feed.labels).cells().withColumnRenamed("total", feed.name))
+    facts.replace(
+        Feed(feed.name, numbered, feed.labels).cells().withColumnRenamed("total", feed.name)
+    )
 
 
 def star_tables(spark: SparkSession, target: str, measure: str) -> tuple[StoredTable, StoredTable]:

@@ -179,7 +179,9 @@ def _attach_recovered(paired: DataFrame, recovered: DataFrame) -> DataFrame:
         )
     )
     chunks = F.expr(f"explode(sequence(0L, greatest(copies - 1, 0) DIV {COPIES_PER_CHUNK}))")
-    joined = null_safe_join(paired.withColumn("chunk", chunks), copies, [*_PLACE_KEY, "chunk"], "left")
+    joined = null_safe_join(
+        paired.withColumn("chunk", chunks), copies, [*_PLACE_KEY, "chunk"], "left"
+    )
     return joined.withColumns(
         {
             "copy_no": F.expr("nvl(copy_no, 0)"),

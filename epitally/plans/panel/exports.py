@@ -69,7 +69,9 @@ def read_json_export(spark: SparkSession, folder: str) -> DataFrame:
     """The parsed members of every exported record, followed by the record itself."""
     records = _json_export(spark, folder).read()
     names = ["date_ms" if column == "report_date" else column for column in PANEL_COLUMNS]
-    parsed = records.select(F.from_json("json_record", _JSON_SCHEMA).alias("members"), "json_record")
+    parsed = records.select(
+        F.from_json("json_record", _JSON_SCHEMA).alias("members"), "json_record"
+    )
     return parsed.select("members.*", "json_record").toDF(*names, "json_record")
 
 

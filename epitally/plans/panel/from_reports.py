@@ -70,7 +70,7 @@ def reports_to_wide_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pivot_reports(reports: DataFrame) -> tuple[DataFrame, dict[str, list[date]]]:
-    """The current totals of each feed and place as an array, and the dates of each feed's arrays."""
+    """The current totals of each feed and place as an array, and each feed's dates."""
     by_date = F.expr("map_from_entries(collect_list(struct(report_date, total))) AS by_date")
     series = materialize(current_reports(reports).groupBy(*SERIES_KEY).agg(by_date))
     feed_dates = series.selectExpr("feed", "explode(map_keys(by_date))").distinct().collect()

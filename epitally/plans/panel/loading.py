@@ -10,16 +10,15 @@ from pyspark.sql import functions as F
 
 from epitally.functions.constants import lookup
 from epitally.functions.places import PLACE
-from epitally.operators.ordering import with_position
 from epitally.operators.reshape import unpack
 from epitally.session import materialize
 from epitally.sources.downloads import FILE_KEY, Downloads, read_downloads
 from epitally.sources.stored import StoredTable
 from epitally.sources.tables import FEEDS
 
-QUARANTINE_SCHEMA = "snapshot_id bigint, feed string, loc_id bigint, reason string, line_text string"
-
-_IS_DAMAGED = "unreadable_fields > 0 OR field_count != header_width"
+QUARANTINE_SCHEMA = (
+    "snapshot_id bigint, feed string, loc_id bigint, reason string, line_text string"
+)
 
 
 def load_confirmed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,15 +36,19 @@ def load_recovered(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_alone(spark, data_dir, "recovered")
 
 
-def numbered_lines(downloads: Downloads, feeds: Sequence[str] = FEEDS) -> DataFrame:
-    """The parsed lines with ``loc_id``, the position from 0 among the data lines of their file."""
-    return downloads.parse(with_position(downloads.data_lines(feeds), "loc_id", ["line_id"], FILE_KEY))
+def typed_lines(downloads: Downloads, feeds: Sequence[str] = FEEDS) -> DataFrame:
+    """The numbered and parsed lines. Only one that ``is_damaged`` keeps its ``line_text``."""
+    return (
+        downloads.parse(downloads.numbered_lines(feeds))
+        .withColumn("is_damaged", F.expr("unreadable_fields > 0 OR field_count != header_width"))
+        .withColumn("line_text", F.expr("IF(is_damaged, line_text, NULL)"))
+    )
 
 
 def scan_downloads(downloads: Downloads, quarantine: str) -> DataFrame:
     """Describe every line of every usable download, and copy the damaged ones to a quarantine."""
     lines = materialize(
-        numbered_lines(downloads.usable())
+        typed_lines(downloads.usable())
         .withColumn("known", F.array_compact("totals"))
         .selectExpr(
             *FILE_KEY,
@@ -55,16 +58,16 @@ def scan_downloads(downloads: Downloads, quarantine: str) -> DataFrame:
             "unreadable_fields",
             "size(known) AS filled_totals",
             "IF(size(known) > 0, aggregate(known, 0D, (sum, x) -> sum + x), NULL) AS totals_sum",
-            f"{_IS_DAMAGED} AS is_damaged",
+            "is_damaged",
             "header_width",
-            f"IF({_IS_DAMAGED}, line_text, NULL) AS line_text",
+            "line_text",
         )
     )
     quarantine_table(downloads.spark, quarantine).replace(damaged_lines(lines))
     return lines.drop("header_width", "line_text")
 
 
-def damaged_lines(numbered: DataFrame) -> DataFrame:
+def damaged_lines(lines: DataFrame) -> DataFrame:
     """The lines with an unreadable field or the wrong number of fields, and what is wrong."""
     reason = """
         concat_ws(',',
@@ -72,7 +75,8 @@ def damaged_lines(numbered: DataFrame) -> DataFrame:
             IF(field_count > header_width, 'long_line', NULL),
             IF(unreadable_fields > 0, 'unreadable_field', NULL))
     """
-    return numbered.where(_IS_DAMAGED).selectExpr(*FILE_KEY, "loc_id", f"{reason} AS reason", "line_text")
+    damaged = lines.where("is_damaged")
+    return damaged.selectExpr(*FILE_KEY, "loc_id", f"{reason} AS reason", "line_text")
 
 
 def quarantine_table(spark: SparkSession, path: str) -> StoredTable:
@@ -83,18 +87,18 @@ def quarantine_table(spark: SparkSession, path: str) -> StoredTable:
 def load_long_tables(downloads: Downloads, target: str, feeds: Sequence[str] = FEEDS) -> DataFrame:
     """Publish a long table per feed of the newest usable download, and return all their cells."""
     newest = downloads.usable().newest()
-    lines = materialize(numbered_lines(newest, feeds).select(*FILE_KEY, "loc_id", *PLACE, "totals"))
+    lines = materialize(typed_lines(newest, feeds).select(*FILE_KEY, "loc_id", *PLACE, "totals"))
     cells = {feed: feed_cells(newest, lines, feed) for feed in feeds}
     for feed, own_cells in cells.items():
         long_table(downloads.spark, target, feed).replace(as_long_table(own_cells, feed))
     return reduce(DataFrame.union, cells.values())
 
 
-def feed_cells(downloads: Downloads, numbered: DataFrame, feed: str) -> DataFrame:
+def feed_cells(downloads: Downloads, lines: DataFrame, feed: str) -> DataFrame:
     """One row per line and value column of a feed, with the column's label as it is written."""
     labels = {s.snapshot_id: s.headers[feed].labels for s in downloads.snapshots}
     label = lookup("snapshot_id", labels, "array<string>")[F.col("column_no")]
-    cells = unpack(numbered.where(F.col("feed") == feed), position="column_no")
+    cells = unpack(lines.where(F.col("feed") == feed), position="column_no")
     return cells.select("feed", "loc_id", "column_no", *PLACE, label.alias("date_label"), "total")
 
 
@@ -123,4 +127,4 @@ def long_table(spark: SparkSession, target: str, feed: str) -> StoredTable:
 
 def _load_alone(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     newest = read_downloads(spark, data_dir).usable().newest()
-    return as_long_table(feed_cells(newest, numbered_lines(newest, [feed]), feed), feed)
+    return as_long_table(feed_cells(newest, typed_lines(newest, [feed]), feed), feed)

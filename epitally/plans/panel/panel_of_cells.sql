@@ -1,6 +1,7 @@
 -- The panel of each snapshot in `cells`.
 WITH numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY snapshot_id, feed ORDER BY loc_id, column_no) AS cell_no
+    SELECT *,
+           row_number() OVER (PARTITION BY snapshot_id, feed ORDER BY loc_id, column_no) AS cell_no
     FROM cells
 ), pairs AS (
     SELECT snapshot_id, cell_no, c.report_date, c.loc_id, c.total AS confirmed, d.total AS deaths,
@@ -10,8 +11,10 @@ WITH numbered AS (
     FULL JOIN (FROM numbered WHERE feed = 'deaths') d USING (snapshot_id, cell_no)
 ), totals AS (
     SELECT p.*, r.total AS recovered,
-           row_number() OVER (PARTITION BY p.snapshot_id ORDER BY p.cell_no, r.cell_no) - 1 AS row_key,
-           p.place.country IS NOT NULL AND p.place.latitude + p.place.longitude IS NOT NULL AS grouped
+           row_number() OVER (PARTITION BY p.snapshot_id ORDER BY p.cell_no, r.cell_no) - 1
+               AS row_key,
+           p.place.country IS NOT NULL AND p.place.latitude + p.place.longitude IS NOT NULL
+               AS grouped
     FROM pairs p
     LEFT JOIN (FROM numbered WHERE feed = 'recovered') r
            ON r.snapshot_id = p.snapshot_id AND r.place IS NOT DISTINCT FROM p.place

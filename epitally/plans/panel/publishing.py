@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from epitally.plans.panel.daily import PANEL_SCHEMA, snapshot_panels
-from epitally.plans.panel.loading import damaged_lines, numbered_lines, quarantine_table
+from epitally.plans.panel.loading import damaged_lines, quarantine_table, typed_lines
 from epitally.session import materialize, work_folder
 from epitally.sources.csv_files import read_feed_folder
 from epitally.sources.downloads import Downloads, read_downloads
@@ -43,7 +43,7 @@ def refresh_panel(
         logger.warning("Snapshot %d refused: %s", refused.snapshot_id, refused.problem)
     panel = live_panel(spark, target)
     if chosen.snapshots:
-        lines = materialize(numbered_lines(chosen))
+        lines = materialize(typed_lines(chosen))
         quarantine_table(spark, f"{target}/quarantine").upsert(damaged_lines(lines))
         panel.replace(snapshot_panels(chosen, lines))
     return panel.read()

@@ -10,7 +10,14 @@ from epitally.functions.numbers import finite
 from epitally.functions.places import CSV_PLACE, PLACE, TABLE_PLACE, clean_country, clean_province
 from epitally.functions.series import gain
 from epitally.operators.ordering import with_position
-from epitally.sources.feeds import IDENTIFIERS, column_label, days, read_lines, read_series, with_place
+from epitally.sources.feeds import (
+    IDENTIFIERS,
+    column_label,
+    days,
+    read_lines,
+    read_series,
+    with_place,
+)
 from epitally.sources.tables import FEEDS, read_table
 
 

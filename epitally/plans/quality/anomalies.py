@@ -24,7 +24,9 @@ def find_falls(series: DataFrame) -> DataFrame:
         .where("total < previous_total")
     )
     previous = "array_max(transform(totals, (x, i) -> IF(i < day_no AND x IS NOT NULL, i, NULL)))"
-    regained = "array_min(transform(totals, (x, i) -> IF(i > day_no AND x >= previous_total, i, NULL)))"
+    regained = """
+        array_min(transform(totals, (x, i) -> IF(i > day_no AND x >= previous_total, i, NULL)))
+    """
     return falls.selectExpr(
         "feed",
         "line_id",
@@ -84,7 +86,9 @@ def find_spikes(series: DataFrame, reach_days: int = 7, threshold: float = 10.0)
         .where(f"size(known) > {reach_days}")
         .withColumn("local_median", _median("known"))
         .where(f"abs(rise - local_median) > {threshold}")
-        .transform(computed_once, "gaps", "sort_array(transform(known, x -> abs(x - local_median)))")
+        .transform(
+            computed_once, "gaps", "sort_array(transform(known, x -> abs(x - local_median)))"
+        )
         .withColumn("local_spread", _median("gaps"))
         .selectExpr(
             "line_id",
@@ -100,4 +104,6 @@ def find_spikes(series: DataFrame, reach_days: int = 7, threshold: float = 10.0)
 
 def _median(ascending: str) -> Column:
     size = f"size({ascending})"
-    return F.expr(f"(get({ascending}, int(({size} - 1) / 2)) + get({ascending}, int({size} / 2))) / 2")
+    return F.expr(
+        f"(get({ascending}, int(({size} - 1) / 2)) + get({ascending}, int({size} / 2))) / 2"
+    )

@@ -19,7 +19,7 @@ def deaths_alignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_alignment(confirmed: Feed, deaths: Feed) -> DataFrame:
-    """One row per position at which the feeds disagree, with the deaths line that would be right."""
+    """One row per position at which the feeds disagree, with the right deaths line."""
     lines = _places(confirmed, deaths)
     place = f"struct({', '.join(PLACE)})"
     positions = (

@@ -6,7 +6,8 @@ SELECT loc_id,
        c.line_id AS confirmed_line_id, d.line_id AS deaths_line_id,
        unnest(coalesce(c.place, d.place)),
        (SELECT min(line_id) FROM wide_lines own
-        WHERE own.feed = 'deaths' AND own.place IS NOT DISTINCT FROM c.place) AS right_deaths_line_id
+        WHERE own.feed = 'deaths' AND own.place IS NOT DISTINCT FROM c.place)
+            AS right_deaths_line_id
 FROM (FROM wide_lines WHERE feed = 'confirmed') c
 FULL JOIN (FROM wide_lines WHERE feed = 'deaths') d USING (loc_id)
 WHERE c.place IS DISTINCT FROM d.place

@@ -18,7 +18,8 @@ _HEADER_SCHEMA = (
     "value_columns int, undated_columns int, dates_consecutive boolean"
 )
 REPORT_SCHEMA = (
-    f"{_HEADER_SCHEMA}, line_count bigint, blank_lines bigint, short_lines bigint, long_lines bigint"
+    f"{_HEADER_SCHEMA}, "
+    "line_count bigint, blank_lines bigint, short_lines bigint, long_lines bigint"
 )
 
 

@@ -1,7 +1,8 @@
 -- uses: wide_cells
 WITH bracketed AS (
     SELECT *, if(total IS NULL, NULL, struct_pack(column_no, total)) AS known,
-           lag(known IGNORE NULLS) OVER series AS earlier, lead(known IGNORE NULLS) OVER series AS later
+           lag(known IGNORE NULLS) OVER series AS earlier,
+           lead(known IGNORE NULLS) OVER series AS later
     FROM wide_cells
     WINDOW series AS (PARTITION BY feed, line_id ORDER BY report_date)
 )

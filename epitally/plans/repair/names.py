@@ -1,4 +1,4 @@
-"""Matching names and places that the feeds spell or round differently."""
+"""Matching names and places that the feeds write differently."""
 
 from __future__ import annotations
 
@@ -33,7 +33,10 @@ def resolve_countries(series: DataFrame, country_names: DataFrame) -> DataFrame:
         F.expr("min_by(exact, spelling) AS loose")
     )
     lines = series.select(
-        "feed", "line_id", F.expr("country AS spelling"), loose_name("country").alias("loose_spelling")
+        "feed",
+        "line_id",
+        F.expr("country AS spelling"),
+        loose_name("country").alias("loose_spelling"),
     )
     return (
         lines.join(names, "spelling", "left")
@@ -73,7 +76,9 @@ def match_loosely(confirmed: Feed, recovered: Feed, tolerance: float = 0.01) ->
     own, other = _loose_places(confirmed), _loose_places(recovered)
     probes = materialize(own.groupBy(*spot).agg(F.expr("min(line_id) AS probe_id")))
     sites = materialize(
-        other.groupBy(*spot).agg(F.expr("min(line_id) AS site_id"), F.expr("count(*) AS candidates"))
+        other.groupBy(*spot).agg(
+            F.expr("min(line_id) AS site_id"), F.expr("count(*) AS candidates")
+        )
     )
     nearby = summarize_nearby(probes, sites, Square(("y", "x"), tolerance), ["candidates"], names)
     chosen = probes.join(nearby, "probe_id").join(

@@ -5,4 +5,5 @@ SELECT feed, line_id, raw_country, coalesce(n.country, raw_country) AS country,
             ELSE 'none' END AS match_kind
 FROM wide_lines
 LEFT JOIN country_names n ON lower(trim(spelling, ' ')) = lower(trim(raw_country, ' '))
-QUALIFY row_number() OVER (PARTITION BY feed, line_id ORDER BY spelling != raw_country, spelling) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY feed, line_id ORDER BY spelling != raw_country, spelling) = 1

@@ -53,7 +53,8 @@ def find_waves(series: DataFrame, depth: float = 2.0, min_daily_cases: float = 1
 
 def _smoothed(series: DataFrame) -> DataFrame:
     """Add ``clean`` totals without gaps, spikes or falls, and their ``average`` daily growth."""
-    since, until = f"greatest(i - {SMOOTHING_DAYS // 2}, 0)", f"least(i + {SMOOTHING_DAYS // 2}, last)"
+    reach = SMOOTHING_DAYS // 2
+    since, until = f"greatest(i - {reach}, 0)", f"least(i + {reach}, last)"
     average = f"try_divide(clean[{until}] - clean[{since}], {until} - {since})"
     return (
         series.selectExpr("line_id", "first_date", "totals", "size(totals) - 1 AS last")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.csv_text import is_blank
-from epitally.session import materialize, shuffle_width
+from epitally.session import materialize, spread
 from epitally.sources.downloads import FILE_KEY, Downloads, read_snapshots
 from epitally.sources.files import first_line
 from epitally.sources.tables import FEEDS, SCHEMAS, small_table
@@ -33,25 +33,46 @@ class FolderDownloads(Downloads):
     paths: tuple[str, ...]
 
     def data_lines(self, feeds: Sequence[str] = FEEDS) -> DataFrame:
-        """Read the files of these snapshots and feeds, and give each line an id in file order.
+        return self.numbered_lines(feeds).drop("loc_id")
 
-        The id is the number of the part, followed by the byte at which the line's split starts
-        plus the line's rank in that split. It depends on how Spark cut the files, so the lines
-        are stored for all later steps to see the same ids.
+    def numbered_lines(self, feeds: Sequence[str] = FEEDS) -> DataFrame:
+        """Read the files of these snapshots and feeds, and number their lines without a sort.
+
+        Lines are counted off as each split of a file is scanned, and stored so that the counts
+        hold. One row per split, which the listing bounds, then says where that split begins.
         """
-        id_bits = 62 - len(self.paths).bit_length()
-        parts = [(path, number << id_bits) for number, path in enumerate(self.paths)]
-        in_split = Window.partitionBy("part_start", "split_start").orderBy("scan_order")
-        lines = (
-            self.raw_lines.where(self.in_files(feeds))
-            .withColumn("scan_order", F.monotonically_increasing_id())
-            .join(small_table(self.spark, parts, "path string, part_start bigint"), "path")
-            .repartition(shuffle_width(self.spark), "part_start", "split_start")
-            .withColumn("rank", F.row_number().over(in_split))
-            .where(F.expr("split_start > 0 OR rank > 1") & ~is_blank("line_text"))
-            .selectExpr(*FILE_KEY, "part_start + split_start + rank AS line_id", "line_text")
+        address_bits = 62 - len(self.paths).bit_length()
+        addresses = [(path, number << address_bits) for number, path in enumerate(self.paths)]
+        parts = small_table(self.spark, addresses, "path string, address bigint")
+        scanned = materialize(
+            self.raw_lines.where(self.in_files(feeds) & ~is_blank("line_text"))
+            .withColumn("counter", F.monotonically_increasing_id())
+            .join(F.broadcast(parts), "path")
+            .selectExpr(
+                *FILE_KEY,
+                "address + split_start AS split",
+                "int(split_start = 0) AS header_lines",
+                "counter",
+                "line_text",
+            )
+        )
+        size = F.count("*") - F.max("header_lines")
+        in_file = Window.partitionBy(*FILE_KEY).orderBy("split")
+        splits = scanned.groupBy("split", *FILE_KEY).agg(
+            F.expr("min(counter) + max(header_lines) AS first_counter"),
+            (F.sum(size).over(in_file) - size).alias("lines_before"),
+        )
+        return (
+            spread(scanned, "counter")
+            .join(F.broadcast(splits), ["split", *FILE_KEY])
+            .where("counter >= first_counter")
+            .selectExpr(
+                *FILE_KEY,
+                "split + counter - first_counter AS line_id",
+                "lines_before + counter - first_counter AS loc_id",
+                "line_text",
+            )
         )
-        return materialize(lines)
 
 
 def read_feed_folder(spark: SparkSession, folder: str) -> FolderDownloads:

@@ -14,9 +14,16 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.functions.csv_text import field_number, field_text, is_blank, split_fields
+from epitally.functions.csv_text import (
+    field_number,
+    field_numbers,
+    field_text,
+    is_blank,
+    split_fields,
+)
 from epitally.functions.dates import header_date, positions_by_date
 from epitally.functions.places import CSV_PLACE, PLACE
+from epitally.operators.ordering import with_position
 from epitally.operators.reshape import computed_once
 from epitally.session import spread
 from epitally.sources.tables import FEEDS, read_table, small_table
@@ -73,7 +80,9 @@ class Snapshot:
     @property
     def problem(self) -> str | None:
         """Why the snapshot cannot be used, if so."""
-        problems = [f"{feed}: {head.problem}" for feed, head in self.headers.items() if head.problem]
+        problems = [
+            f"{feed}: {head.problem}" for feed, head in self.headers.items() if head.problem
+        ]
         return "; ".join(problems) or None
 
 
@@ -120,11 +129,15 @@ class Downloads:
 
     def data_lines(self, feeds: Sequence[str] = FEEDS) -> DataFrame:
         """The non-blank raw lines of these snapshots and feeds."""
-        return spread(self.raw_lines.where(self.in_files(feeds) & ~is_blank("line_text")), "line_id")
+        return self.raw_lines.where(self.in_files(feeds) & ~is_blank("line_text"))
+
+    def numbered_lines(self, feeds: Sequence[str] = FEEDS) -> DataFrame:
+        """:meth:`data_lines` with ``loc_id``, the position from 0 among those of the same file."""
+        return with_position(self.data_lines(feeds), "loc_id", ["line_id"], FILE_KEY)
 
     def parsed(self, feeds: Sequence[str] = FEEDS) -> DataFrame:
         """The data lines of these snapshots and feeds, after :meth:`parse`."""
-        return self.parse(self.data_lines(feeds))
+        return self.parse(spread(self.data_lines(feeds), "line_id"))
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add the place, ``totals`` and the signs of damage to raw lines of readable files.
@@ -180,12 +193,17 @@ def _read_fields(lines: DataFrame) -> DataFrame:
     province, country, latitude, longitude = (
         F.expr(f"get(fields, place_at[{i}])") for i in range(len(PLACE))
     )
+    value_fields = f"""
+        IF(values_at[0] = {len(PLACE)} AND size(fields) >= header_width,
+           slice(fields, {len(PLACE) + 1}, size(values_at)),
+           transform(values_at, at -> get(fields, at)))
+    """
     typed = {
         "province_state": field_text(province),
         "country": field_text(country),
         "latitude": field_number(latitude),
         "longitude": field_number(longitude),
-        "totals": F.transform("values_at", lambda at: field_number(F.get("fields", at))),
+        "totals": field_numbers("value_fields"),
         "field_count": F.size("fields"),
     }
     without_number = F.expr(
@@ -196,5 +214,9 @@ def _read_fields(lines: DataFrame) -> DataFrame:
         """
     )
     unreadable = F.size(F.filter(without_number, lambda field: field_text(field).isNotNull()))
-    parsed = lines.withColumns(typed).withColumn("unreadable_fields", unreadable)
-    return parsed.drop("fields", "place_at", "values_at")
+    return (
+        lines.withColumn("value_fields", F.expr(value_fields))
+        .withColumns(typed)
+        .withColumn("unreadable_fields", unreadable)
+        .drop("fields", "value_fields", "place_at", "values_at")
+    )

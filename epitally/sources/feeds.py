@@ -43,7 +43,9 @@ class Feed:
         date_columns = [column for column in wide.columns if column not in IDENTIFIERS]
         if not date_columns:
             raise ValueError(f"The {name} feed has no date column")
-        return cls(name, with_place(pack(wide, IDENTIFIERS)), tuple(map(column_label, date_columns)))
+        return cls(
+            name, with_place(pack(wide, IDENTIFIERS)), tuple(map(column_label, date_columns))
+        )
 
     @property
     def dates(self) -> list[date | None]:
@@ -67,7 +69,9 @@ class Feed:
         if calendar != dates:
             columns = [dates.index(day) if day in dates else -1 for day in calendar]
             picks = constant(columns, "array<int>")
-            by_day = F.transform(F.array("totals"), lambda t: F.transform(picks, lambda i: F.get(t, i)))
+            by_day = F.transform(
+                F.array("totals"), lambda t: F.transform(picks, lambda i: F.get(t, i))
+            )
             lines = lines.withColumn("totals", by_day[0])
         return lines.withColumns({"feed": F.lit(self.name), "first_date": F.lit(calendar[0])})
 

@@ -28,7 +28,9 @@ def first_line(spark: SparkSession, path: str) -> str:
     codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
     codec = codecs.getCodec(text_file)
     stream = file_system.open(text_file)
-    text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+    text = jvm.java.io.InputStreamReader(
+        codec.createInputStream(stream) if codec else stream, "UTF-8"
+    )
     with closing(jvm.java.io.BufferedReader(text)) as reader:
         return (reader.readLine() or "").removeprefix("\ufeff")
 

@@ -1,6 +1,7 @@
 -- Every line of the three wide feeds, with its place as written and as cleaned.
 WITH lines AS (
-    SELECT 'confirmed' AS feed, line_id, province_state, country_region, lat, lon FROM confirmed_wide
+    SELECT 'confirmed' AS feed, line_id, province_state, country_region, lat, lon
+    FROM confirmed_wide
     UNION ALL
     SELECT 'deaths', line_id, province_state, country_region, lat, lon FROM deaths_wide
     UNION ALL

@@ -51,11 +51,13 @@ class DailyIncrements(StreamingJob):
 
 
 def _affected(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored rows that the reports can alter. ``since`` is their series' first reported date."""
+    """The stored rows that the reports can alter, with the date ``since`` which they do."""
     touched = incoming.groupBy(*SERIES_KEY).agg(F.expr("min(report_date) AS since"))
     is_last, next_date = F.isnull("next_date"), F.col("next_date")
     recent = stored.where(is_last | (next_date >= incoming.select(F.min("report_date")).scalar()))
-    return null_safe_join(recent, touched, SERIES_KEY).where(is_last | (next_date >= F.col("since")))
+    return null_safe_join(recent, touched, SERIES_KEY).where(
+        is_last | (next_date >= F.col("since"))
+    )
 
 
 def _recount(rows: DataFrame) -> DataFrame:

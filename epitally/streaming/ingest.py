@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.session import materialize, spread
-from epitally.sources.reports import OUTCOME_SCHEMA, clean_reports, delay_days, is_valid, with_outcome
+from epitally.sources.reports import (
+    OUTCOME_SCHEMA,
+    clean_reports,
+    delay_days,
+    is_valid,
+    with_outcome,
+)
 from epitally.sources.stored import StoredTable
 from epitally.streaming.runner import (
     SEEN_SCHEMA,
@@ -68,8 +74,9 @@ class HourlyActivity(StreamingJob):
         key = list(self.hours.key)
         delivered = clean_reports(spread(batch, "report_id").groupBy(batch.columns).count())
         seen = within_range(self.seen.read(batch_id), batch, "published_at")
+        marks = seen.selectExpr("report_id", "true AS is_seen")
         reports = materialize(
-            delivered.join(seen.selectExpr("report_id", "true AS is_seen"), "report_id", "left").select(
+            delivered.join(marks, "report_id", "left").select(
                 "report_id",
                 "published_at",
                 "feed",

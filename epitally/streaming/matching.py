@@ -7,15 +7,11 @@ from pyspark.sql import functions as F
 
 from epitally.functions.places import PLACE, PLACE_SCHEMA
 from epitally.operators.joins import null_safe_join
+from epitally.session import work_folder
 from epitally.sources.reports import valid_reports
 from epitally.sources.stored import DELETED, StoredTable
-from epitally.streaming.runner import (
-    SEEN_SCHEMA,
-    StreamingJob,
-    fresh_reports,
-    run_over_reports,
-    within_range,
-)
+from epitally.sources.tables import stream_table
+from epitally.streaming.runner import SEEN_SCHEMA, StreamingJob, fresh_reports, within_range
 
 MATCH_HOURS = 24
 
@@ -30,11 +26,16 @@ _MATCH_KEY = (*PLACE, "report_date")
 
 def stream_recovered_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each confirmed report with the recovered reports of its place and date within a day."""
-    return run_over_reports(RecoveredJoin, spark, data_dir)
+    confirmed, recovered = (
+        stream_table(spark, data_dir, "case_reports").where(F.col("feed") == feed)
+        for feed in ("confirmed", "recovered")
+    )
+    job = RecoveredJoin(spark, work_folder(spark, "recovered-join"))
+    return job.catch_up(confirmed.union(recovered))
 
 
 class RecoveredJoin(StreamingJob):
-    """A left join of two streams that drops nothing for lateness.
+    """A left join of two feeds, given as the union of their streams, that waits without limit.
 
     Spark's outer stream join needs a watermark to give up on a match. Here an unmatched confirmed
     report is published at once, and that row is withdrawn if a match turns up later.
@@ -71,7 +72,10 @@ class RecoveredJoin(StreamingJob):
 
 def _side(reports: DataFrame, feed: str) -> DataFrame:
     return reports.where(f"feed = '{feed}'").selectExpr(
-        *_MATCH_KEY, f"report_id AS {feed}_report_id", f"published_at AS {feed}_at", f"total AS {feed}"
+        *_MATCH_KEY,
+        f"report_id AS {feed}_report_id",
+        f"published_at AS {feed}_at",
+        f"total AS {feed}",
     )
 
 

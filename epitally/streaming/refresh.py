@@ -58,7 +58,9 @@ class PanelRefresh(StreamingJob):
             self.log.append(self._describe(job, panels))
 
     def result(self) -> DataFrame:
-        return self.log.read().withColumn("is_live", F.col("snapshot_id").eqNullSafe(self._live_id()))
+        return self.log.read().withColumn(
+            "is_live", F.col("snapshot_id").eqNullSafe(self._live_id())
+        )
 
     def _live_id(self) -> int | None:
         return self.log.read().where("usable").select(F.max("snapshot_id")).first()[0]

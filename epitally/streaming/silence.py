@@ -42,7 +42,9 @@ class SilentPlaces(StreamingJob):
         return (
             with_clean_place(stream)
             .groupBy(*PLACE, F.session_window("published_at", f"{SILENT_HOURS} hours"))
-            .agg(F.expr("min(published_at) AS first_at"), F.expr("max(published_at) AS silent_since"))
+            .agg(
+                F.expr("min(published_at) AS first_at"), F.expr("max(published_at) AS silent_since")
+            )
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,6 +1,7 @@
 -- uses: current_reports
 WITH standing AS (
-    SELECT * FROM current_reports QUALIFY report_date = max(report_date) OVER (PARTITION BY feed, place)
+    SELECT * FROM current_reports
+    QUALIFY report_date = max(report_date) OVER (PARTITION BY feed, place)
 )
 SELECT country, coalesce(sum(total) FILTER (feed = 'confirmed'), 0) AS confirmed,
        coalesce(sum(total) FILTER (feed = 'deaths'), 0) AS deaths,

@@ -1,6 +1,7 @@
 -- uses: snapshot_backfill
 SELECT snapshot_id, usable,
-       if(usable, count(row_key), NULL) AS panel_rows, if(usable, count(loc_id), NULL) AS located_rows,
+       if(usable, count(row_key), NULL) AS panel_rows,
+       if(usable, count(loc_id), NULL) AS located_rows,
        max(report_date) AS last_date,
        if(usable, coalesce(sum(confirmed), 0), NULL) AS confirmed,
        if(usable, coalesce(sum(deaths), 0), NULL) AS deaths,

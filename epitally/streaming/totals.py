@@ -55,9 +55,13 @@ class CurrentTotals(StreamingJob):
         self.seen.append(fresh, batch_id)
         report = "struct(published_at, report_id, total)"
         stored = within_range(self.entries.read(batch_id), fresh, "report_date")
-        added = fresh.selectExpr(*ENTRY_KEY, f"{report} earliest", f"{report} latest", "1L versions")
+        added = fresh.selectExpr(
+            *ENTRY_KEY, f"{report} earliest", f"{report} latest", "1L versions"
+        )
         merged = aggregate_by(
-            added.unionByName(null_safe_join(stored, fresh.select(*ENTRY_KEY).distinct(), ENTRY_KEY, "semi")),
+            added.unionByName(
+                null_safe_join(stored, fresh.select(*ENTRY_KEY).distinct(), ENTRY_KEY, "semi")
+            ),
             ENTRY_KEY,
             "min(earliest) AS earliest",
             "max(latest) AS latest",

@@ -41,7 +41,9 @@ PLACES = [
     ("Off the map", "Zed", 95.0, 200.0),
 ]
 
-_ODD_LABELS = [None, "", "notes", "13/13/24", "2/30/24", " 1/5/24", "1/5/24\n", "1/5/024", "2024-1-5"]
+_ODD_LABELS = [
+    None, "", "notes", "13/13/24", "2/30/24", " 1/5/24", "1/5/24\n", "1/5/024", "2024-1-5"
+]
 _ODD_FIELDS = ["", "NA", "nan", "12.0", '"1,204"', "pending", "1e3", " 7", "-3", '"5"', "4.", "-0"]
 
 
@@ -90,7 +92,9 @@ def _place(dice: random.Random) -> tuple:
 
 
 def _reported_day(dice: random.Random) -> int:
-    return dice.choice([dice.randint(-2, 3), dice.randint(DAYS - 5, DAYS + 2), dice.randint(68, 73)])
+    return dice.choice(
+        [dice.randint(-2, 3), dice.randint(DAYS - 5, DAYS + 2), dice.randint(68, 73)]
+    )
 
 
 def _label(dice: random.Random, number: int) -> str:
@@ -142,7 +146,9 @@ def _downloads(dice: random.Random) -> dict[str, pa.Table]:
 def _line(dice: random.Random, header: str) -> str:
     place = dict(zip(PLACE_HEADER.split(","), map(_field, _place(dice)), strict=True))
     fields = [
-        place.get(name, dice.choice(_ODD_FIELDS) if dice.random() < 0.3 else str(dice.randint(11, 12)))
+        place.get(
+            name, dice.choice(_ODD_FIELDS) if dice.random() < 0.3 else str(dice.randint(11, 12))
+        )
         for name in header.replace('"a,b"', "ab").split(",")
     ]
     line = ",".join(fields)

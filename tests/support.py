@@ -89,7 +89,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a data folder."""
     database = duckdb.connect(config={"threads": 2})
     for path in Path(data_dir).glob("*.parquet"):
-        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+        files = path / "*.parquet" if path.is_dir() else path
+        database.read_parquet(str(files)).create_view(path.stem)
     return database
 
 
@@ -129,7 +130,9 @@ def _table(columns: Mapping[str, pa.DataType], rows: Iterable[Sequence]) -> pa.T
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    keys = [(field.name, "ascending") for field in table.schema if not pa.types.is_nested(field.type)]
+    keys = [
+        (field.name, "ascending") for field in table.schema if not pa.types.is_nested(field.type)
+    ]
     ordered = table.sort_by(keys, null_placement="at_start")
     return list(zip(*(column.to_pylist() for column in ordered.columns), strict=True))
 

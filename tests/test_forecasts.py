@@ -27,7 +27,7 @@ from tests.support import assert_same_rows, connect, day, input_table, make_seri
 
 
 def with_other_ending(series, days):
-    changed = f"transform(totals, (total, i) -> IF(i < size(totals) - {days}, total, 3 * total + i))"
+    changed = f"transform(totals, (x, i) -> IF(i < size(totals) - {days}, x, 3 * x + i))"
     return series.withColumn("totals", F.expr(changed))
 
 
@@ -61,7 +61,8 @@ def test_place_forecasts_beat_the_baseline(spark, sample_dir, target):
                o.report_date + horizon::INT AS forecast_date,
                o.total AS origin_total, later.total AS actual_total
         FROM (SELECT *, unnest(range(1, 15)) AS horizon FROM cells) o
-        LEFT JOIN cells later ON later.line_id = o.line_id AND later.column_no = o.column_no + horizon
+        LEFT JOIN cells later
+               ON later.line_id = o.line_id AND later.column_no = o.column_no + horizon
         WHERE o.total IS NOT NULL AND (SELECT max(column_no) FROM cells) - o.column_no IN (0, 14)
     """
     assert_same_rows(forecasts.drop("forecast_total"), connect(sample_dir).sql(expected))
@@ -88,7 +89,8 @@ def test_country_forecasts_beat_the_baseline_with_honest_intervals(spark, sample
 def test_surge_warnings_rank_surges_first(spark, sample_dir, target):
     warnings = warn_of_surges(read_series(spark, sample_dir, "confirmed"), target)
     surges, calm = (
-        np.array(rows_of(warnings.where(side), "surge_probability")) for side in ("surged", "!surged")
+        np.array(rows_of(warnings.where(side), "surge_probability"))
+        for side in ("surged", "NOT surged")
     )
     area = (surges > calm.T).mean() + (surges == calm.T).mean() / 2
     quality = read_published(spark, f"{target}/quality").first()

@@ -30,7 +30,7 @@ def many_partitions(spark):
 def grouped_rows(spark, hot_share):
     dice = random.Random(3)
     rows = [
-        (None if dice.random() < hot_share else f"g{i % 90}", i, dice.choice([None, 0, 0, 0, i % 7]))
+        (None if dice.random() < hot_share else f"g{i % 90}", i, dice.choice([None, 0, 0, i % 7]))
         for i in dice.sample(range(10**6), 3000)
     ]
     return small_table(spark, rows, "name string, id bigint, value double")
@@ -101,7 +101,9 @@ def test_a_salted_join_equals_a_plain_one(spark):
 
 
 def test_unpivot_takes_any_identifiers_and_keeps_column_order(spark):
-    wide = small_table(spark, [(5, "a", None)], "`2/9/20` int, `shop.name` string, `2/10/20` double")
+    wide = small_table(
+        spark, [(5, "a", None)], "`2/9/20` int, `shop.name` string, `2/10/20` double"
+    )
     expected = [("a", 0, "2/9/20", 5.0), ("a", 1, "2/10/20", None)]
     assert rows_of(unpivot(wide, ["shop.name"])) == expected
 
@@ -110,7 +112,9 @@ def test_unpivot_takes_any_identifiers_and_keeps_column_order(spark):
 def test_rewrapping_keeps_the_running_order(spark, width):
     cells = [None if i % 4 == 0 else 20 - i for i in range(15)]
     lines = [(i, cells[3 * i : 3 * i + 3]) for i in range(5)]
-    recut = rewrap(small_table(spark, lines, "n bigint, cells array<int>"), "n", "cells", F.lit(width))
+    recut = rewrap(
+        small_table(spark, lines, "n bigint, cells array<int>"), "n", "cells", F.lit(width)
+    )
     assert rows_of(recut) == list(enumerate(cells[i : i + width] for i in range(0, 15, width)))
 
 

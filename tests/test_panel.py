@@ -23,9 +23,9 @@ from epitally.plans.panel.from_reports import pivot_reports, write_wide_feeds
 from epitally.plans.panel.loading import (
     load_long_tables,
     long_table,
-    numbered_lines,
     quarantine_table,
     scan_downloads,
+    typed_lines,
 )
 from epitally.plans.panel.publishing import (
     UnusableSnapshotError,
@@ -160,7 +160,7 @@ def test_lines_keep_their_order_across_splits_and_parts(spark, tmp_path):
     (parts / "b.csv").write_bytes((header + "".join(lines[50:500])).encode())
     (parts / "c.csv.gz").write_bytes(gzip.compress((header + "".join(lines[500:])).encode()))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        numbered = numbered_lines(read_feed_folder(spark, str(tmp_path)), ["confirmed"])
+        numbered = typed_lines(read_feed_folder(spark, str(tmp_path)), ["confirmed"])
         assert rows_of(numbered, "loc_id", "totals") == [(i, [i]) for i in range(600)]
 
 

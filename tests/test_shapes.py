@@ -80,7 +80,8 @@ def test_growth_fits_are_as_good_as_a_fine_grid(spark, data_dir):
     totals = totals[(totals.count(axis=1) >= 28) & (totals.max(axis=1) >= 100)]
     assert list(fits.index) == list(totals.index)
     days = np.arange(totals.shape[1])
-    size, rate, midpoint = fits[["final_size", "growth_rate", "midpoint_day"]].to_numpy().T[..., None]
+    parameters = fits[["final_size", "growth_rate", "midpoint_day"]].to_numpy()
+    size, rate, midpoint = parameters.T[..., None]
     misses = totals - size / (1 + np.exp(-rate * (days - midpoint)))
     assert list(fits.fit_error) == pytest.approx(list(np.sqrt((misses**2).mean(axis=1))))
 
@@ -102,7 +103,8 @@ def test_planted_waves_are_told_apart_despite_errors(spark):
     totals[55], totals[70:73] = totals[55] * 10, [None] * 3
     series = make_series(spark, totals, list(days**2.0), [7] * 120, [None] * 120)
     first, second, rising = find_waves(series).orderBy("line_id", "wave_no").collect()
-    assert abs((first.peak_date - day(30)).days) <= 1 and abs((second.peak_date - day(90)).days) <= 1
+    assert abs((first.peak_date - day(30)).days) <= 1
+    assert abs((second.peak_date - day(90)).days) <= 1
     assert first.wave_cases / second.wave_cases == pytest.approx(100 / 60, rel=0.01)
     assert first.wave_cases + second.wave_cases == totals[-1]
     assert [wave.is_ongoing for wave in (first, second, rising)] == [False, False, True]
@@ -131,8 +133,8 @@ def test_place_sketches_merge_across_batches(spark, data_dir):
     halves = read_reports(spark, data_dir).randomSplit([0.5, 0.5], seed=1)
     summaries = summarize_days(halves[0]).union(summarize_days(halves[1]))
     exact = f"""
-        SELECT area, if(area = 'world', NULL, country), grain, date_trunc(grain, published_at)::DATE,
-               count(*), count(DISTINCT place)
+        SELECT area, if(area = 'world', NULL, country), grain,
+               date_trunc(grain, published_at)::DATE, count(*), count(DISTINCT place)
         FROM ({statement("cleaned_reports")}),
              unnest(['country', 'world']) a(area), unnest(['day', 'week']) g(grain)
         GROUP BY ALL ORDER BY ALL NULLS FIRST

@@ -18,7 +18,9 @@ def test_a_failed_write_leaves_the_published_table_untouched(spark, target):
     table = StoredTable(spark, target, SCHEMA)
     assert rows_of(table.read()) == []
     table.replace(small_table(spark, [("a", 1)], SCHEMA))
-    failing = spark.range(8).selectExpr("'b' name", "int(IF(id < 7, id, raise_error('stop'))) total")
+    failing = spark.range(8).selectExpr(
+        "'b' name", "int(IF(id < 7, id, raise_error('stop'))) total"
+    )
     with pytest.raises(PySparkException):
         table.replace(failing)
     assert rows_of(table.read()) == [("a", 1)]
