@@ -11,6 +11,7 @@ coordinates first, since no grid can separate those.
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 from epitally.operators.joins import null_safe_join
 from epitally.session import materialize
 
-SITES_PER_CELL = 128
+# A cell with more sites than this is crowded.
+SITES_PER_CELL = 32
 
 _CUTS_PER_AXIS = 4
 # At this depth a cell is about as small as the spacing of doubles.
@@ -55,7 +57,7 @@ class Ball(Reach):
     """Everything within a straight-line distance."""
 
     def extent(self, gaps: Sequence[str]) -> str:
-        return f"sqrt({' + '.join(f'pow({gap}, 2)' for gap in gaps)})"
+        return f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
 
     def distance(self, gaps: Sequence[str]) -> str:
         # Cutting off the last digits lets sites that are equally far on paper tie.
@@ -87,7 +89,10 @@ def summarize_nearby(
     """
     hits = _search(probes, sites, reach, sums, keys, find_nearest=True)
     may_be_nearest = "distance IS NOT NULL" + (" AND site_id != probe_id" if skip_own else "")
-    nearest = f"min_by(site_id, struct(distance, site_id)) FILTER (WHERE {may_be_nearest})"
+    # Distance and id as one exact number: a struct of the two would make Spark sort all hits.
+    scale = 2.0 ** (59 - math.ceil(math.log2(len(reach.axes) * reach.radius)))
+    order = f"CAST(bigint(distance * {scale!r}D) AS DECIMAL(18)) * {2**64} + site_id"
+    nearest = f"min_by(site_id, {order}) FILTER (WHERE {may_be_nearest})"
     return hits.groupBy("probe_id").agg(
         F.expr(f"{nearest} AS nearest_id"), *[F.expr(f"sum({name}) AS {name}") for name in sums]
     )

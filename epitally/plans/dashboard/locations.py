@@ -9,7 +9,16 @@ from epitally.functions.places import PLACE, clean_places
 from epitally.functions.series import gain, last_known, latest_gain
 from epitally.operators.joins import null_safe_join
 from epitally.operators.ordering import with_rank
-from epitally.sources.feeds import Feed, common_calendar, days, read_feeds, read_series, with_place
+from epitally.session import deal_out, materialize
+from epitally.sources.feeds import (
+    Feed,
+    common_calendar,
+    days,
+    read_feeds,
+    read_lines,
+    read_series,
+    with_place,
+)
 from epitally.sources.tables import read_table
 
 MILESTONES = {"first_case_date": 1, "date_100": 100, "date_1000": 1000}
@@ -31,7 +40,8 @@ def combine_measures(confirmed: Feed, deaths: Feed, recovered: Feed) -> DataFram
             F.expr(f"min_by(totals, line_id) FILTER (WHERE feed = '{recovered.name}') AS healed"),
         )
     )
-    cells = days(null_safe_join(clean_places(confirmed.daily()), outcomes, PLACE, "left"))
+    lines = null_safe_join(clean_places(confirmed.daily()), outcomes, PLACE, "left")
+    cells = days(deal_out(lines, "line_id"))
     return cells.selectExpr(
         "line_id",
         "report_date",
@@ -111,7 +121,7 @@ def rank_places(series: DataFrame, top: int = 5) -> DataFrame:
 def incidence_per_100k(spark: SparkSession, data_dir: str) -> DataFrame:
     """14-day cases per 100,000 people, with each location's worldwide rank on each day."""
     register = with_place(read_table(spark, data_dir, "place_register"))
-    return rank_incidence(read_series(spark, data_dir, "confirmed"), register)
+    return rank_incidence(read_lines(spark, data_dir, "confirmed"), register)
 
 
 def rank_incidence(series: DataFrame, register: DataFrame) -> DataFrame:
@@ -121,8 +131,9 @@ def rank_incidence(series: DataFrame, register: DataFrame) -> DataFrame:
         .groupBy(*PLACE)
         .agg(F.expr("max_by(population, place_id) AS population"))
     )
+    lines = null_safe_join(clean_places(series), populations, PLACE, "left")
     incidences = (
-        days(null_safe_join(clean_places(series), populations, PLACE, "left"))
+        days(materialize(deal_out(lines.drop(*PLACE), "line_id")))
         .where("day_no >= 14")
         .select("line_id", "report_date", "population", gain(14).alias("cases_14d"))
         .withColumn("incidence", F.expr("cases_14d * 100000 / population"))

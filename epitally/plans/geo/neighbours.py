@@ -18,6 +18,7 @@ from epitally.functions.sphere import (
 from epitally.operators.components import with_component
 from epitally.operators.joins import null_safe_join
 from epitally.operators.proximity import Ball, link_nearby, summarize_nearby
+from epitally.operators.reshape import computed_once
 from epitally.session import materialize
 from epitally.sources.feeds import read_series
 
@@ -36,7 +37,7 @@ def summarize_neighbourhoods(series: DataFrame, radius_km: float = 25.0) -> Data
     The search runs over distinct points. The series of one point then take themselves out of its
     sums, and are each other's nearest neighbours.
     """
-    located = _last_week(series)
+    located = materialize(_last_week(series))
     points = materialize(
         located.groupBy(*_POINT)
         .agg(
@@ -91,7 +92,7 @@ def cluster_outbreaks(
     side = reach.radius / 2
     per_axis = 2 * math.ceil(EARTH_RADIUS_KM / side) + 1
     cube = " + ".join(f"floor({a} / {side!r}D) * {per_axis**i}L" for i, a in enumerate(_AXES))
-    busy = (
+    busy = materialize(
         _last_week(series)
         .where(F.col("week_cases") >= min_week_cases)
         .withColumns(position_in_space())
@@ -112,5 +113,5 @@ def cluster_outbreaks(
 def _last_week(series: DataFrame) -> DataFrame:
     # The poles and the 180th meridian can be written in several ways, which are the same point.
     longitude = "CASE WHEN abs(latitude) = 90 OR longitude = -180 THEN 180 ELSE longitude END"
-    located = series.where(is_located()).withColumn("week_cases", latest_gain(7))
+    located = computed_once(series.where(is_located()), "week_cases", latest_gain(7))
     return located.selectExpr("line_id", "latitude", f"{longitude} AS longitude", "week_cases")

@@ -12,7 +12,7 @@ from epitally.functions.places import PLACE, PLACE_SCHEMA, clean_places
 from epitally.operators.joins import fan_out_join
 from epitally.operators.ordering import with_position
 from epitally.operators.reshape import rewrap, unpivot
-from epitally.session import materialize, work_folder
+from epitally.session import deal_out, materialize, work_folder
 from epitally.sources.feeds import (
     IDENTIFIERS,
     Feed,
@@ -109,7 +109,7 @@ def attach_by_place(left: Feed, right: Feed) -> DataFrame:
         *PLACE, "line_id AS other_line_id", "totals AS other_totals"
     )
     lines = fan_out_join(clean_places(left.daily()), others, PLACE, "other_line_id")
-    return days(lines).selectExpr(
+    return days(deal_out(lines, "line_id", "other_line_id")).selectExpr(
         f"line_id AS {left.name}_line_id",
         "report_date",
         f"other_line_id AS {right.name}_line_id",

@@ -31,7 +31,7 @@ from epitally.operators.joins import null_safe_join
 from epitally.operators.ordering import Ordered
 from epitally.operators.reshape import rewrap
 from epitally.plans.panel.layout import Layouts
-from epitally.session import materialize
+from epitally.session import deal_out, materialize
 from epitally.sources.downloads import Downloads
 from epitally.sources.feeds import Feed, read_feeds
 from epitally.sources.tables import FEEDS, small_table
@@ -140,23 +140,24 @@ def _pair_by_position(
     )
     if not layouts.deaths_match_in_width:
         deaths = rewrap(deaths, "line_no", "deaths", layouts.width("confirmed"), ["snapshot_id"])
-    # One row per snapshot.
+    # Surplus lines count on from the end of the confirmed feed, which is one row per snapshot.
     ends = directory.where("is_surplus").select(
         "snapshot_id",
+        "is_surplus",
         F.expr("struct(line_no, first_key, copies) AS tail"),
         layouts.rows_per_line("copies").alias("tail_rows"),
     )
     return (
         located.join(deaths, ["line_no", "snapshot_id"], "full")
-        .join(F.broadcast(ends), "snapshot_id")
-        .withColumn("province_state", clean_province())
+        .withColumns({"is_surplus": F.isnull("line_id"), "province_state": clean_province()})
+        .join(F.broadcast(ends), ["snapshot_id", "is_surplus"], "left")
         .selectExpr(
             *_PLACE_KEY,
             "line_id",
             "line_no",
             "confirmed",
             "deaths",
-            "line_id IS NULL AS is_surplus",
+            "is_surplus",
             "nvl(copies, tail.copies) AS copies",
             "nvl(first_key, tail.first_key + (line_no - tail.line_no) * tail_rows) AS first_key",
         )
@@ -164,7 +165,11 @@ def _pair_by_position(
 
 
 def _attach_recovered(paired: DataFrame, recovered: DataFrame) -> DataFrame:
-    """One row per line and recovered copy of its place, with the copy that is read before it."""
+    """One row per line and recovered copy of its place.
+
+    The panel runs through all copies on each date, so a copy's increment is taken from the copy
+    before it, and the first one's from the last. That is ``prior_copy``, null where it is equal.
+    """
     copies = (
         Ordered.by(recovered, ["line_id"], within=_PLACE_KEY)
         .with_position("copy_no", _PLACE_KEY)
@@ -182,18 +187,18 @@ def _attach_recovered(paired: DataFrame, recovered: DataFrame) -> DataFrame:
     joined = null_safe_join(
         paired.withColumn("chunk", chunks), copies, [*_PLACE_KEY, "chunk"], "left"
     )
-    return joined.withColumns(
-        {
-            "copy_no": F.expr("nvl(copy_no, 0)"),
-            "prior_copy": F.expr("nvl(prior_copy, recovered)"),
-        }
-    )
+    return deal_out(joined.fillna({"copy_no": 0}), "line_no", "copy_no")
 
 
 def _expand(lines: DataFrame, layouts: Layouts) -> DataFrame:
-    """Turn lines into panel rows. Within a cell, rows run by recovered copy, then by column."""
+    """Turn lines into panel rows.
+
+    The rows of one confirmed cell run by recovered copy, then by recovered column. Only the row
+    that opens the cell follows a different confirmed and deaths total; the others follow their own.
+    """
     cells = (
-        lines.select("*", is_complete_place().alias("is_complete"), F.inline(layouts.slots()))
+        lines.withColumn("prior_copy", F.expr("nvl(prior_copy, recovered)"))
+        .select("*", is_complete_place().alias("is_complete"), F.inline(layouts.slots()))
         .withColumn("opens_cell", F.expr("copy_no = 0 AND match_no = 0"))
         .where("opens_cell OR (copies > 0 AND matches > 0)")
         .where("NOT is_surplus OR column_no < size(deaths)")

@@ -26,6 +26,7 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The JVM lower-cases Unicode too, without the seconds that ICU needs to load its tables.
     "spark.sql.icu.caseMappings.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -90,6 +91,15 @@ def spread(scan: DataFrame, *by: str) -> DataFrame:
     return scan.repartition(cores, *by) if pieces < cores else scan
 
 
+def deal_out(lines: DataFrame, *by: str) -> DataFrame:
+    """Share joined lines evenly among tasks before each turns into a row per day.
+
+    A join leaves all lines of a hot key together. They may be too few bytes for adaptive execution
+    to split, and still be a third of the work that follows.
+    """
+    return lines.repartition(shuffle_width(lines.sparkSession), *by)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

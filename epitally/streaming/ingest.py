@@ -18,10 +18,12 @@ from epitally.streaming.runner import (
     SEEN_SCHEMA,
     StreamingJob,
     fresh_reports,
+    on_days_of,
     run_over_reports,
-    within_range,
+    with_publication_day,
 )
 
+LANDED_SCHEMA = f"{OUTCOME_SCHEMA}, published_on date"
 ACTIVITY_SCHEMA = (
     "feed string, window_start timestamp_ntz, deliveries bigint, reports bigint, "
     "invalid_reports bigint, late_reports bigint, max_delay_days int"
@@ -43,11 +45,11 @@ class ReportIngest(StreamingJob):
 
     @property
     def accepted(self) -> StoredTable:
-        return self.table("accepted", OUTCOME_SCHEMA)
+        return self.table("accepted", LANDED_SCHEMA)
 
     @property
     def quarantine(self) -> StoredTable:
-        return self.table("quarantine", OUTCOME_SCHEMA)
+        return self.table("quarantine", LANDED_SCHEMA)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         landed = self.accepted.read(batch_id).union(self.quarantine.read(batch_id))
@@ -56,7 +58,7 @@ class ReportIngest(StreamingJob):
         self.quarantine.append(fresh.where("outcome != 'accepted'"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.accepted.read().union(self.quarantine.read())
+        return self.accepted.read().union(self.quarantine.read()).drop("published_on")
 
 
 class HourlyActivity(StreamingJob):
@@ -72,19 +74,7 @@ class HourlyActivity(StreamingJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         key = list(self.hours.key)
-        delivered = clean_reports(spread(batch, "report_id").groupBy(batch.columns).count())
-        seen = within_range(self.seen.read(batch_id), batch, "published_at")
-        marks = seen.selectExpr("report_id", "true AS is_seen")
-        reports = materialize(
-            delivered.join(marks, "report_id", "left").select(
-                "report_id",
-                "published_at",
-                "feed",
-                "count",
-                F.expr("is_seen IS NULL AS is_new"),
-                F.when(is_valid(), delay_days()).alias("delay"),
-            )
-        )
+        reports = materialize(self._distinct_reports(with_publication_day(batch), batch_id))
         self.seen.append(reports.where("is_new"), batch_id)
         hour = F.window("published_at", "1 hour")["start"].alias("window_start")
         added = reports.groupBy("feed", hour).agg(
@@ -107,3 +97,18 @@ class HourlyActivity(StreamingJob):
 
     def result(self) -> DataFrame:
         return self.hours.read()
+
+    def _distinct_reports(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Each report with its ``count`` of deliveries; only a valid one has a ``delay``."""
+        delivered = clean_reports(spread(batch, "report_id").groupBy(batch.columns).count())
+        seen = on_days_of(batch, self.seen.read(batch_id), "published_on")
+        marks = seen.selectExpr("report_id", "true AS is_seen")
+        return delivered.join(marks, "report_id", "left").select(
+            "report_id",
+            "published_at",
+            "published_on",
+            "feed",
+            "count",
+            F.expr("is_seen IS NULL AS is_new"),
+            F.when(is_valid(), delay_days()).alias("delay"),
+        )

@@ -11,11 +11,14 @@ from epitally.session import work_folder
 from epitally.sources.reports import valid_reports
 from epitally.sources.stored import DELETED, StoredTable
 from epitally.sources.tables import stream_table
-from epitally.streaming.runner import SEEN_SCHEMA, StreamingJob, fresh_reports, within_range
+from epitally.streaming.runner import SEEN_SCHEMA, StreamingJob, fresh_reports, on_days_of
 
 MATCH_HOURS = 24
 
-REPORT_SCHEMA = f"{SEEN_SCHEMA}, feed string, {PLACE_SCHEMA}, report_date date, total double"
+REPORT_SCHEMA = (
+    f"{SEEN_SCHEMA}, published_at timestamp_ntz, feed string, {PLACE_SCHEMA}, "
+    "report_date date, total double"
+)
 PAIR_SCHEMA = (
     f"confirmed_report_id bigint, recovered_report_id bigint, {PLACE_SCHEMA}, "
     "report_date date, confirmed double, recovered double"
@@ -56,7 +59,7 @@ class RecoveredJoin(StreamingJob):
         stored = self.reports.read(batch_id)
         fresh = valid_reports(fresh_reports(batch, stored))
         self.reports.append(fresh, batch_id)
-        earlier = within_range(stored, fresh, "report_date")
+        earlier = on_days_of(fresh, stored, "report_date")
         new_confirmed, new_recovered = _side(fresh, "confirmed"), _side(fresh, "recovered")
         matches = _match(new_confirmed, new_recovered.union(_side(earlier, "recovered")))
         late_matches = _match(_side(earlier, "confirmed"), new_recovered)

@@ -16,7 +16,7 @@ from epitally.sources.reports import clean_reports
 from epitally.sources.stored import StoredTable
 from epitally.sources.tables import stream_table
 
-SEEN_SCHEMA = "report_id bigint, published_at timestamp_ntz"
+SEEN_SCHEMA = "report_id bigint, published_on date"
 
 
 @dataclass(frozen=True)
@@ -70,17 +70,25 @@ def run_over_reports(job: type[StreamingJob], spark: SparkSession, data_dir: str
     return job(spark, work_folder(spark, job.__name__)).catch_up(stream)
 
 
-def within_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows within a batch's range of ``column``; Parquet statistics skip the rest."""
-    first, last = (batch.select(bound(column)).scalar() for bound in (F.min, F.max))
-    return stored.where(F.col(column).between(first, last))
+def on_days_of(batch: DataFrame, stored: DataFrame, day: str) -> DataFrame:
+    """The stored rows whose date column ``day`` has a value that occurs in the batch.
 
+    The days become a plain filter, so that Parquet statistics skip the files of all other days.
+    """
+    if not stored.inputFiles():
+        return stored
+    days = [value for (value,) in batch.select(day).distinct().collect()]
+    return stored.where(F.col(day).isin(days))
 
-def fresh_reports(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """The cleaned reports of a batch that ``seen`` lacks, once each and stored for reuse.
 
-    Copies of a report share its ``published_at``, which narrows the search.
-    """
+def with_publication_day(batch: DataFrame) -> DataFrame:
+    """Add ``published_on``. All copies of a report share it, so it narrows the search for them."""
+    return batch.withColumn("published_on", F.expr("CAST(published_at AS DATE)"))
+
+
+def fresh_reports(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """The cleaned reports of a batch that ``seen`` lacks, once each and stored for reuse."""
+    batch = with_publication_day(batch)
     distinct = spread(batch, "report_id").distinct()
-    unseen = distinct.join(within_range(seen, batch, "published_at"), "report_id", "anti")
+    unseen = distinct.join(on_days_of(batch, seen, "published_on"), "report_id", "anti")
     return materialize(clean_reports(unseen))

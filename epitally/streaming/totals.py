@@ -15,8 +15,8 @@ from epitally.streaming.runner import (
     SEEN_SCHEMA,
     StreamingJob,
     fresh_reports,
+    on_days_of,
     run_over_reports,
-    within_range,
 )
 
 _REPORT = "struct<published_at timestamp_ntz, report_id bigint, total double>"
@@ -54,7 +54,7 @@ class CurrentTotals(StreamingJob):
         fresh = valid_reports(fresh_reports(batch, self.seen.read(batch_id)))
         self.seen.append(fresh, batch_id)
         report = "struct(published_at, report_id, total)"
-        stored = within_range(self.entries.read(batch_id), fresh, "report_date")
+        stored = on_days_of(fresh, self.entries.read(batch_id), "report_date")
         added = fresh.selectExpr(
             *ENTRY_KEY, f"{report} earliest", f"{report} latest", "1L versions"
         )

@@ -5,9 +5,10 @@ from __future__ import annotations
 import io
 import math
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
+from itertools import accumulate
 from pathlib import Path
 
 import duckdb
@@ -118,10 +119,19 @@ def plan_of(result: DataFrame) -> str:
 
 
 def assert_scalable_plan(result: DataFrame) -> None:
-    """No cross join, no row-by-row Python, and no sort of all rows in one task."""
+    """No cross join, no row-by-row Python, no global sort, no series rebuilt per element."""
     plan = plan_of(result)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan), plan
+    for body in _lambda_bodies(plan):
+        assert not re.search(r"array\(d_|array_max\(totals|split\(|flatten\(", body), body
+
+
+def _lambda_bodies(plan: str) -> Iterator[str]:
+    for start in re.finditer(r"lambdafunction(?=\()", plan):
+        rest = plan[start.end() :].partition("\n")[0]
+        depths = accumulate({"(": 1, ")": -1}.get(char, 0) for char in rest)
+        yield rest[: next((i for i, depth in enumerate(depths) if depth == 0), None)]
 
 
 def _table(columns: Mapping[str, pa.DataType], rows: Iterable[Sequence]) -> pa.Table:
