@@ -60,12 +60,14 @@ def carried_forward(totals: str = "totals") -> Column:
 
 def never_falling(totals: str = "totals") -> Column:
     """The series with each total lowered to the smallest on its day or any later one."""
+    # Totals only rise within each of these spans, so one ceiling holds for all of it.
+    rising = _spans(totals, f"value < nvl(get({totals}, i - 1), double('inf'))")
     return F.expr(
         f"""
-        IF(array_compact({totals}) = sort_array(array_compact({totals})),
-           {totals},
-           transform({totals}, (total, i) ->
-               IF(total IS NULL, NULL, array_min(slice({totals}, i + 1, size({totals}))))))
+        flatten(transform({rising}, span -> transform(
+            array(array_min(slice({totals}, span.until + 1, size({totals})))),
+            ceiling -> transform(slice({totals}, span.since + 1, span.until - span.since),
+                                 total -> IF(total > ceiling, ceiling, total)))[0]))
         """
     )
 

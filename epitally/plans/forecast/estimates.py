@@ -120,10 +120,13 @@ def _histories(reports: DataFrame, days_ago: int, open_days: int) -> DataFrame:
         ),
     )
     rate = f"""
-        get(transform(filter(known, e -> datediff(k.day, e.day) BETWEEN 1 AND {_PACE_DAYS}),
-                      e -> greatest(k.total - e.total, 0) / datediff(k.day, e.day)), 0)
+        get(transform(
+            filter(slice(known, greatest(i - {_PACE_DAYS}, 0) + 1, {_PACE_DAYS}),
+                   e -> datediff(k.day, e.day) BETWEEN 1 AND {_PACE_DAYS}),
+            e -> greatest(k.total - e.total, 0) / datediff(k.day, e.day)), 0)
     """
-    rated = f"transform(known, k -> named_struct('day', k.day, 'total', k.total, 'rate', {rate}))"
+    entry = f"named_struct('day', k.day, 'total', k.total, 'rate', {rate})"
+    rated = f"transform(known, (k, i) -> {entry})"
     return places.where("size(known) > 0").withColumn("known", F.expr(rated))
 
 

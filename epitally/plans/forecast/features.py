@@ -30,6 +30,8 @@ FEATURES = (
     *_TRENDS,
     *(f"{trend} * reliability" for trend in _TRENDS),
     *(f"country_{trend}" for trend in _TRENDS),
+    "lumpiness",
+    "lumpiness_before",
     "log1p(week)",
     f"ln((week + {PRIOR_CASES}) / (greatest(level, 0) + {PRIOR_CASES}))",
 )
@@ -38,6 +40,8 @@ FEATURES = (
 _HALF_RELIABLE_CASES = 50
 # The cases that one day may add beyond the whole week before it, unless it is a typing error.
 _PLAUSIBLE_JUMP = 20
+# Weekly growth beyond this, on a log scale, is more often a fault in reporting than a trend.
+_TREND_LIMIT = 0.6
 _PRIOR_WEIGHT = 1e-3
 
 
@@ -49,13 +53,15 @@ def describe_origins(series: DataFrame) -> DataFrame:
     """
     signals = materialize(_signals(series))
     key = ["country", "age"]
-    country_trends = signals.groupBy(*key).agg(
-        *[F.expr(f"sum(say * {trend}) / (sum(say) + 1) AS country_{trend}") for trend in _TRENDS]
-    )
+    means = [
+        F.expr(f"sum(trend_weight * {trend}) / (sum(trend_weight) + 1) AS country_{trend}")
+        for trend in _TRENDS
+    ]
+    country_trends = signals.groupBy(*key).agg(*means)
     return materialize(null_safe_join(signals, country_trends, key))
 
 
-def log_ratio(cases: str, base: str, limit: float = 1.5) -> str:
+def log_ratio(cases: str, base: str, limit: float) -> str:
     """SQL for the growth from ``base`` to ``cases`` on a log scale, kept within ``limit``."""
     ratio = f"ln(({cases} + {PRIOR_CASES}) / ({base} + {PRIOR_CASES}))"
     return f"least(greatest({ratio}, -{limit}D), {limit}D)"
@@ -79,14 +85,8 @@ def training_set(examples: DataFrame, features: Sequence[str], prior: Sequence[f
 
 
 def _signals(series: DataFrame) -> DataFrame:
-    def back(days: int) -> str:
-        return f"nvl(get(smooth, greatest(origin - {days}, 0)), 0)"
-
-    def cases(later: str, earlier: str) -> str:
-        return f"greatest({later} - {earlier}, 0)"
-
     # The origin's own total has no next day to be checked against, so it is held to a range.
-    highest = f"{back(1)} + {cases(back(1), back(8))} + {_PLAUSIBLE_JUMP}"
+    highest = f"{_total(1)} + {_cases(1, 8)} + {_PLAUSIBLE_JUMP}"
     return (
         series.withColumn("country", clean_country())
         .transform(computed_once, "carried", carried_forward())
@@ -103,13 +103,29 @@ def _signals(series: DataFrame) -> DataFrame:
             "totals[origin] AS origin_total",
             "week_cases",
             f"slice(totals, origin + 2, {HORIZON_DAYS}) AS future",
-            f"least(greatest(carried[origin], {back(1)}), {highest}) AS level",
-            f"{cases('level', back(7))} AS week",
-            f"{cases(back(7), back(14))} AS week_before",
-            f"{log_ratio('week', 'week_before')} AS growth",
-            f"{log_ratio('week_before', cases(back(14), back(21)))} AS growth_before",
-            f"{log_ratio(cases('level', back(3)), cases(back(7), back(10)))} AS recent_growth",
+            f"least(greatest(carried[origin], {_total(1)}), {highest}) AS level",
+            f"{_cases(0, 7)} AS week",
+            f"{_cases(7, 14)} AS week_before",
+            f"{log_ratio('week', 'week_before', _TREND_LIMIT)} AS growth",
+            f"{log_ratio('week_before', _cases(14, 21), _TREND_LIMIT)} AS growth_before",
+            f"{log_ratio(_cases(0, 3), _cases(7, 10), _TREND_LIMIT)} AS recent_growth",
+            f"{_lumpiness('week', 0)} AS lumpiness",
+            f"{_lumpiness('week_before', 7)} AS lumpiness_before",
             f"(week + week_before) / (week + week_before + {_HALF_RELIABLE_CASES}) AS reliability",
-            "sqrt(least(week, week_before)) AS say",
+            "sqrt(least(week, week_before)) AS trend_weight",
         )
     )
+
+
+def _total(days_back: int) -> str:
+    return f"nvl(get(smooth, greatest(origin - {days_back}, 0)), 0)" if days_back else "level"
+
+
+def _cases(until_days_back: int, since_days_back: int) -> str:
+    return f"greatest({_total(until_days_back)} - {_total(since_days_back)}, 0)"
+
+
+def _lumpiness(week: str, days_back: int) -> str:
+    """The share of a week's cases that came on one day, which is high after a dumped backlog."""
+    daily = ", ".join(_cases(day, day + 1) for day in range(days_back, days_back + 7))
+    return f"least(greatest({daily}), {week}) / ({week} + {_PLAUSIBLE_JUMP})"

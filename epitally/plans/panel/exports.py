@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.plans.panel.daily import PANEL_COLUMNS, daily_panel
 from epitally.session import work_folder
-from epitally.sources.stored import StoredTable
+from epitally.sources.stored import JSON_WITH_NULLS, StoredTable
 
 # The published name and the type of each panel column, in order.
 PUBLISHED_FIELDS = {
@@ -50,24 +50,20 @@ def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def to_json_records(panel: DataFrame) -> DataFrame:
     """``row_key`` and ``json_record``: dates in epoch milliseconds (UTC), nulls written out."""
-    members = [
-        F.expr(f"{_json_value(column, kind)} AS `{name}`")
-        for column, (name, kind) in zip(PANEL_COLUMNS, PUBLISHED_FIELDS.items(), strict=True)
-    ]
-    record = F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
+    record = F.to_json(F.struct(*_json_members()), JSON_WITH_NULLS)
     return panel.select("row_key", record.alias("json_record"))
 
 
 def export_json(panel: DataFrame, folder: str) -> str:
     """Replace the JSON export in ``folder`` whole, and return the folder of its new files."""
     export = _json_export(panel.sparkSession, folder)
-    export.replace(to_json_records(panel))
+    export.replace(panel.select(*_json_members()))
     return export.live_folders()[0]
 
 
 def read_json_export(spark: SparkSession, folder: str) -> DataFrame:
     """The parsed members of every exported record, followed by the record itself."""
-    records = _json_export(spark, folder).read()
+    records = spark.read.text(_json_export(spark, folder).live_folders()).toDF("json_record")
     names = ["date_ms" if column == "report_date" else column for column in PANEL_COLUMNS]
     parsed = records.select(
         F.from_json("json_record", _JSON_SCHEMA).alias("members"), "json_record"
@@ -87,6 +83,13 @@ def read_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     return _csv_export(spark, folder).read().toDF(*PANEL_COLUMNS)
 
 
+def _json_members() -> list[Column]:
+    return [
+        F.expr(f"{_json_value(column, kind)} AS `{name}`")
+        for column, (name, kind) in zip(PANEL_COLUMNS, PUBLISHED_FIELDS.items(), strict=True)
+    ]
+
+
 def _json_value(column: str, kind: str) -> str:
     if kind == "date":
         return f"unix_date({column}) * {_MILLISECONDS_PER_DAY}L"
@@ -98,7 +101,7 @@ def _json_value(column: str, kind: str) -> str:
 
 
 def _json_export(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, folder, "json_record string", file_format="text")
+    return StoredTable(spark, folder, _JSON_SCHEMA, file_format="json")
 
 
 def _csv_export(spark: SparkSession, folder: str) -> StoredTable:

@@ -52,9 +52,8 @@ def repair_falling_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_falls(series: DataFrame) -> DataFrame:
     """Every cell with its repaired total, and new cases that add up to the latest total."""
-    repaired = series.withColumn("repaired", never_falling()).withColumn(
-        "so_far", carried_forward("repaired")
-    )
+    repaired = computed_once(series, "repaired", never_falling())
+    repaired = computed_once(repaired, "so_far", carried_forward("repaired"))
     return days(repaired).selectExpr(
         "line_id",
         "report_date",

@@ -43,9 +43,8 @@ class Feed:
         date_columns = [column for column in wide.columns if column not in IDENTIFIERS]
         if not date_columns:
             raise ValueError(f"The {name} feed has no date column")
-        return cls(
-            name, with_place(pack(wide, IDENTIFIERS)), tuple(map(column_label, date_columns))
-        )
+        labels = tuple(map(column_label, date_columns))
+        return cls(name, with_place(pack(wide, IDENTIFIERS)), labels)
 
     @property
     def dates(self) -> list[date | None]:
@@ -59,9 +58,11 @@ class Feed:
         return cells.withColumn("report_date", report_date).drop("totals")
 
     def daily(self, calendar: Sequence[date] | None = None) -> DataFrame:
-        """The lines as daily series: ``totals`` holds one element per day from ``first_date``.
+        """The lines as *daily series*, the form that most jobs take.
 
-        Undated columns are left out and days without a column are missing.
+        A row has ``feed``, ``line_id``, the place as written, ``first_date``, and ``totals`` with
+        one element per day from that date on. Undated columns are left out, and days without a
+        column are missing.
         """
         dates = self.dates
         calendar = list(calendar or common_calendar(self))

@@ -24,6 +24,7 @@ from epitally.sources.files import find_files, touch
 from epitally.sources.tables import small_table
 
 DELETED = "is_deleted"
+JSON_WITH_NULLS = {"ignoreNullFields": "false"}
 
 # CSV options under which quotes, outer spaces, line breaks and empty texts all survive. A bare
 # empty field always reads as null; naming an impossible null mark keeps a quoted one as text.
@@ -34,7 +35,7 @@ _CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_WRITE_OPTIONS = {"csv": _CSV}
+_WRITE_OPTIONS = {"csv": _CSV, "json": JSON_WITH_NULLS}
 _READ_OPTIONS = {"csv": {**_CSV, "multiLine": "true", "nullValue": uuid.uuid4().hex}}
 
 _WHOLE, _ADDITION = "_WHOLE", "_ADDITION"

@@ -66,14 +66,13 @@ def _recount(rows: DataFrame) -> DataFrame:
     next_date = F.lead("report_date").over(series)
     newest = rows.withColumn("following", next_date).where("NOT following <=> report_date")
     increment = F.when(is_complete_place(), F.col("total") - F.lag("total").over(series))
+    previous_date, daily_count = F.lag("report_date").over(series), F.nvl(increment, "total")
     # The row before the first report lacks its own predecessor here, and keeps what it had.
     is_context = F.expr("report_date < since")
     figures = {
-        name: F.when(is_context, F.col(name)).otherwise(value)
-        for name, value in (
-            ("previous_date", F.lag("report_date").over(series)),
-            ("daily_count", F.nvl(increment, "total")),
-        )
-    } | {"next_date": next_date}
+        "previous_date": F.when(is_context, F.col("previous_date")).otherwise(previous_date),
+        "daily_count": F.when(is_context, F.col("daily_count")).otherwise(daily_count),
+        "next_date": next_date,
+    }
     recounted = newest.withColumn("before", F.struct(*figures)).withColumns(figures)
     return recounted.where(F.struct(*figures) != F.col("before"))
