@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from epitally.catalog import jobs
-from epitally.plans.history.identity import assign_stable_ids
+from epitally.plans.history.identity import register_places
 from epitally.plans.history.versions import apply_snapshots, extend_history
 from epitally.plans.panel.daily import daily_panel
 from epitally.plans.panel.exports import export_csv, export_json
@@ -29,7 +29,7 @@ DOWNLOAD_TABLES = {
     "archive": backfill_archive,
     "changes": apply_snapshots,
     "history": extend_history,
-    "ids": assign_stable_ids,
+    "ids": register_places,
 }
 REPORT_STREAMS = {
     "ingest": ReportIngest,

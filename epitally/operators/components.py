@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.operators.joins import null_safe_join
-from epitally.operators.kernels import contract_edges
+from epitally.operators.kernels import collapse_edges
 from epitally.session import materialize
 
-_EDGE_SCHEMA = "node bigint, parent bigint"
+_SCHEMA = "node bigint, parent bigint"
 
 
 def with_component(nodes: DataFrame, node_id: str, edges: DataFrame, name: str) -> DataFrame:
@@ -27,18 +27,18 @@ def _stars(edges: DataFrame) -> DataFrame:
     """Every node that is not the lowest of its component, with that lowest node as parent."""
     edges = edges.toDF("node", "parent").where("node != parent")
     while True:
-        contracted = edges.hint("rebalance", "parent").mapInArrow(contract_edges, _EDGE_SCHEMA)
-        edges = materialize(contracted.distinct())
+        # A retried task may collapse its edges differently, so they are stored before any shuffle.
+        edges = materialize(edges.hint("rebalance", "parent").mapInArrow(collapse_edges, _SCHEMA))
         if _is_settled(edges):
-            return edges
+            return edges.distinct()
         edges = _small_star(_large_star(edges))
 
 
 def _is_settled(edges: DataFrame) -> bool:
-    """Whether every node with a parent has no other edge."""
-    ends = edges.selectExpr("inline(array((node AS id, 1 AS up), (parent AS id, 0 AS up)))")
-    degrees = ends.groupBy("id").agg(F.expr("sum(up) > 0 AND count(*) > 1 AS is_unsettled"))
-    return degrees.where("is_unsettled").isEmpty()
+    """Whether no node has two different parents, or both a parent and a child."""
+    ends = edges.selectExpr("stack(2, node, parent, parent, parent) AS (id, root)")
+    verdicts = ends.groupBy("id").agg(F.expr("min(root) < max(root) AS is_unsettled"))
+    return verdicts.where("is_unsettled").isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -13,14 +13,14 @@ from epitally.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_BATCHES_PER_CONTRACTION = 200
+_EDGE_BATCHES_AT_ONCE = 200
 _PRODUCTS_AT_ONCE = 2**18
 _SIMILARITY_SLACK = 1e-13
 
 
-def contract_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def collapse_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace edges by ones from each node to the lowest node that they connect it with."""
-    for group in batched(batches, _BATCHES_PER_CONTRACTION):
+    for group in batched(batches, _EDGE_BATCHES_AT_ONCE):
         edges = pa.Table.from_batches(group)
         ends = np.concatenate([column.to_numpy() for column in edges.columns])
         ids, positions = np.unique(ends, return_inverse=True)

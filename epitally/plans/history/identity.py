@@ -24,28 +24,31 @@ def stable_location_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_stable_ids(downloads: Downloads, target: str) -> DataFrame:
-    """Add unseen places to the register, then return every confirmed line with its place's id.
+    """Bring the register up to date, then return every confirmed line with its place's id."""
+    register = register_places(downloads, target)
+    usable = downloads.usable()
+    lines = clean_places(usable.parse(usable.numbered_lines(["confirmed"])))
+    return null_safe_join(lines, register, PLACE).select(
+        "snapshot_id", "loc_id", "stable_id", *PLACE, "first_snapshot_id"
+    )
+
+
+def register_places(downloads: Downloads, target: str) -> DataFrame:
+    """Add the unseen places of each new usable download to the register, and return it.
 
     Ids count on from the register's size in order of first appearance, so none ever changes.
     """
     register = id_register(downloads.spark, target)
-    parsed = clean_places(downloads.usable().parsed(["confirmed"]))
-    lines = materialize(parsed.select("snapshot_id", "line_id", *PLACE))
     appearance = ["snapshot_id", "line_id"]
-    known = register.read()
-    unseen = materialize(
-        null_safe_join(first_per_key(lines, PLACE, appearance), known, PLACE, "anti")
-    )
-    if not unseen.isEmpty():
-        register.append(
-            with_position(unseen, "rank", appearance).selectExpr(
-                f"{known.count()} + rank AS stable_id", *PLACE, "snapshot_id AS first_snapshot_id"
-            )
+    for job in downloads.usable().after(register.last_batch()).in_jobs():
+        known = register.read()
+        places = clean_places(job.parsed(["confirmed"])).select(*PLACE, *appearance)
+        unseen = null_safe_join(first_per_key(places, PLACE, appearance), known, PLACE, "anti")
+        entries = with_position(unseen, "rank", appearance).selectExpr(
+            f"{known.count()} + rank AS stable_id", *PLACE, "snapshot_id AS first_snapshot_id"
         )
-    numbered = with_position(lines, "loc_id", ["line_id"], ["snapshot_id"])
-    return null_safe_join(numbered, register.read(), PLACE).select(
-        "snapshot_id", "loc_id", "stable_id", *PLACE, "first_snapshot_id"
-    )
+        register.append(entries, job.ids[-1])
+    return register.read()
 
 
 def id_register(spark: SparkSession, target: str) -> StoredTable:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from epitally.functions.places import PLACE, PLACE_SCHEMA
 from epitally.functions.series import carried_forward
-from epitally.operators.joins import null_safe_join
+from epitally.operators.joins import aggregate_by, null_safe_join
 from epitally.operators.reshape import computed_once, unpack
-from epitally.session import work_folder
+from epitally.session import materialize, work_folder
 from epitally.sources.feeds import first_line_per_place, read_series
 from epitally.sources.reports import (
     OUTCOME_SCHEMA,
@@ -62,22 +62,10 @@ def merge_reports(reports: DataFrame, target: str) -> DataFrame:
     spark = reports.sparkSession
     invalid_reports(spark, target).upsert(with_outcome(reports.where(~is_valid())).distinct())
     table = _series_table(spark, target)
-    incoming = current_reports(reports).groupBy(*SERIES_KEY).agg(
-        F.expr("collect_list(struct(report_date, published_at, report_id, total)) AS incoming")
-    )
-    last_of_date = "filter(pooled, (r, i) -> NOT r.report_date <=> get(pooled, i + 1).report_date)"
-    dates = f"sort_array(array_union(nvl({_START_DATES}, array()), reports.report_date))"
-    total = "nvl(reported[day], get(start_totals, datediff(day, first_date)))"
-    changed = (
-        null_safe_join(incoming, table.read(), SERIES_KEY, "left")
-        .transform(computed_once, "pooled", "sort_array(concat(incoming, nvl(reports, array())))")
-        .transform(computed_once, "winners", last_of_date)
-        .where("winners IS DISTINCT FROM reports")
-        .selectExpr(*SERIES_KEY, "first_date", "start_totals", "winners AS reports")
-        .transform(computed_once, "reported", "map_from_arrays(reports.report_date, reports.total)")
-        .transform(computed_once, "dates", dates)
-        .transform(computed_once, "totals", f"transform(dates, day -> {total})")
-    )
+    by_series = "collect_list(struct(report_date, published_at, report_id, total)) AS incoming"
+    incoming = materialize(aggregate_by(current_reports(reports), SERIES_KEY, by_series))
+    touched = null_safe_join(table.read(), incoming.select(*SERIES_KEY), SERIES_KEY, "semi")
+    changed = _overlay(null_safe_join(incoming, touched, SERIES_KEY, "left"))
     table.upsert(_with_daily_counts(changed))
     return merged_totals(spark, target)
 
@@ -102,6 +90,22 @@ def invalid_reports(spark: SparkSession, target: str) -> StoredTable:
     return StoredTable(spark, f"{target}/invalid", OUTCOME_SCHEMA, ["report_id"])
 
 
+def _overlay(series: DataFrame) -> DataFrame:
+    """The series in which an ``incoming`` report is the newest of its date, with new totals."""
+    last_of_date = "filter(pooled, (r, i) -> NOT r.report_date <=> get(pooled, i + 1).report_date)"
+    dates = f"sort_array(array_union(nvl({_START_DATES}, array()), reports.report_date))"
+    total = "nvl(reported[day], get(start_totals, datediff(day, first_date)))"
+    return (
+        computed_once(series, "pooled", "sort_array(concat(incoming, nvl(reports, array())))")
+        .transform(computed_once, "winners", last_of_date)
+        .where("winners IS DISTINCT FROM reports")
+        .selectExpr(*SERIES_KEY, "first_date", "start_totals", "winners AS reports")
+        .transform(computed_once, "reported", "map_from_arrays(reports.report_date, reports.total)")
+        .transform(computed_once, "dates", dates)
+        .transform(computed_once, "totals", f"transform(dates, day -> {total})")
+    )
+
+
 def _with_daily_counts(series: DataFrame) -> DataFrame:
     counts = "transform(totals, (total, i) -> total - nvl(get(so_far, i - 1), 0))"
     carried = computed_once(series, "so_far", carried_forward())

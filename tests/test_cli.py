@@ -16,9 +16,10 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [name for name, _ in lines] == list(jobs())
 
 
-def test_a_job_publishes_its_result(spark, awkward_dir, target):
-    main(["run", "stalled_series", awkward_dir, target])
-    expected = connect(awkward_dir).sql(statement("stalled_series"))
+@pytest.mark.parametrize("name", ["stalled_series", "load_deaths"])
+def test_a_job_publishes_its_result(spark, awkward_dir, target, name):
+    main(["run", name, awkward_dir, target])
+    expected = connect(awkward_dir).sql(statement(name))
     assert_same_rows(read_published(spark, target), expected)
 
 

@@ -54,7 +54,7 @@ def test_ids_are_only_ever_added(spark, downloads, target, stated):
     assign_stable_ids(downloads.only([-1]), target)
     assign_stable_ids(downloads, target)
     assert_same_rows(assign_stable_ids(downloads, target), stated("stable_location_ids"))
-    assert id_register(spark, target).batch_numbers() == [0, 1]
+    assert id_register(spark, target).batch_numbers() == [-1, 8]
 
 
 def test_reports_merge_in_any_order_and_twice(spark, awkward_dir, target, stated):

@@ -87,6 +87,14 @@ def test_a_late_report_splits_a_silence(spark, target, deliver):
     assert rows_of(alerts, "silent_since", "silent_hours") == [(moment(72), 73)]
 
 
+def test_unusable_downloads_are_logged_and_publish_nothing(spark, awkward_dir, target, deliver):
+    notices = input_table("feed_snapshots", [(5, moment(0), None, None, None)])
+    job = PanelRefresh(spark, target, partial(read_table, spark, awkward_dir, "feed_lines"))
+    log = job.catch_up(deliver("feed_snapshots", notices))
+    assert log.collect() == [(5, False, *[None] * 6, False)]
+    assert job.live.last_batch() is None
+
+
 def test_an_older_download_never_replaces_a_newer_panel(spark, awkward_dir, target, deliver):
     notices = pq.read_table(f"{awkward_dir}/feed_snapshots.parquet").sort_by("snapshot_id")
     job = PanelRefresh(spark, target, partial(read_table, spark, awkward_dir, "feed_lines"))
