@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -42,14 +43,17 @@ def build_session(
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,7 +64,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="epitally-")
     if context.getCheckpointDir() is None:
@@ -80,8 +84,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions for a shuffle whose width adaptive execution cannot change.
+
+    That is the session's own setting. Without one it is one partition per core, and on a cluster,
+    which may still be growing, no fewer than Spark's default.
+    """
+    if chosen := spark.conf.get(SHUFFLE_SETTING, None):
+        return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_SETTING)))
 
 
 def spread(scan: DataFrame, *by: str) -> DataFrame:
@@ -103,3 +114,7 @@ def deal_out(lines: DataFrame, *by: str) -> DataFrame:
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

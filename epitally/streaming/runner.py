@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from epitally.session import materialize, session_settings, spread, work_folder
+from epitally.session import (
+    SHUFFLE_SETTING,
+    materialize,
+    session_settings,
+    shuffle_width,
+    spread,
+    work_folder,
+)
 from epitally.sources.reports import clean_reports
 from epitally.sources.stored import StoredTable
 from epitally.sources.tables import stream_table
@@ -51,7 +58,8 @@ class StreamingJob(ABC):
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
         # A query copies the session's settings when it starts.
-        with session_settings(self.spark, self.settings):
+        settings = {SHUFFLE_SETTING: str(shuffle_width(self.spark)), **self.settings}
+        with session_settings(self.spark, settings):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
+from functools import cache
 from itertools import accumulate
 from pathlib import Path
 
@@ -86,8 +87,9 @@ def write_tables(folder: Path, tables: Mapping[str, pa.Table]) -> str:
     return str(folder)
 
 
+@cache
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each table of a data folder."""
+    """An in-process DuckDB with a view for each table of a data folder, kept open for reuse."""
     database = duckdb.connect(config={"threads": 2})
     for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from epitally.session import shared_folder
+from epitally.session import session_settings, shared_folder
 from epitally.sources.stored import StoredTable
 from epitally.sources.tables import small_table
 from tests.support import rows_of
@@ -61,6 +61,13 @@ def test_upserts_update_delete_and_compact(spark, tmp_path):
     assert rows_of(table.read(before=2)) == steps[1][1]
 
 
+def test_settings_are_restored_or_unset_again(spark):
+    changed = {"spark.sql.session.timeZone": "Asia/Tokyo", "spark.sql.files.minPartitionNum": "3"}
+    with session_settings(spark, changed):
+        assert {name: spark.conf.get(name) for name in changed} == changed
+    assert [spark.conf.get(name, None) for name in changed] == ["UTC", None]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
