@@ -10,13 +10,14 @@ from functools import partial
 from epitally.catalog import jobs
 from epitally.plans.history.identity import register_places
 from epitally.plans.history.versions import apply_snapshots, extend_history
-from epitally.plans.panel.daily import daily_panel
+from epitally.plans.panel.daily import build_panel, daily_panel
 from epitally.plans.panel.exports import export_csv, export_json
 from epitally.plans.panel.publishing import UnusableSnapshotError, backfill_archive, refresh_panel
 from epitally.session import build_session
+from epitally.sources.csv_files import read_csv_feed
 from epitally.sources.downloads import read_downloads
 from epitally.sources.stored import publish
-from epitally.sources.tables import read_table, stream_table
+from epitally.sources.tables import FEEDS, read_table, stream_table
 from epitally.streaming.increments import DailyIncrements
 from epitally.streaming.ingest import HourlyActivity, ReportIngest
 from epitally.streaming.matching import RecoveredJoin
@@ -65,6 +66,13 @@ def _export(options: argparse.Namespace) -> None:
     print(EXPORTS[options.what](daily_panel(build_session(), options.source), options.target))
 
 
+def _convert(options: argparse.Namespace) -> None:
+    """turn three CSV feeds into a JSON or CSV export of the daily panel"""
+    spark = build_session()
+    feeds = [read_csv_feed(spark, name, getattr(options, name)) for name in FEEDS]
+    print(EXPORTS[options.what](build_panel(*feeds), options.target))
+
+
 def _refresh(options: argparse.Namespace) -> None:
     """replace the published panel from a folder of CSV downloads"""
     try:
@@ -96,17 +104,19 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help=_list.__doc__).set_defaults(command=_list)
 
-    def add(name, command, choices=()) -> argparse.ArgumentParser:
+    def add(name, command, choices=(), sources=("source",)) -> argparse.ArgumentParser:
         own = commands.add_parser(name, help=command.__doc__)
         own.set_defaults(command=command)
         if choices:
-            own.add_argument("what", choices=list(choices))
-        own.add_argument("source", help="the folder to read")
+            own.add_argument("what", choices=sorted(choices))
+        for source in sources:
+            own.add_argument(source, help="the path to read")
         own.add_argument("target", help="the folder to write")
         return own
 
     add("run", _run, jobs())
     add("export", _export, EXPORTS)
+    add("convert", _convert, EXPORTS, sources=FEEDS)
     add("update", _update, DOWNLOAD_TABLES)
     refresh = add("refresh", _refresh)
     refresh.add_argument("--snapshot", type=int, help="this download instead of the newest usable")

@@ -1,7 +1,7 @@
 """Exact search for the sites within reach of each probe, without comparing all pairs.
 
 Sites are laid on a grid, and a probe visits the few cells that its reach touches. A sparse cell is
-searched site by site. A crowded cell is judged by its bounding box: skipped if it is out of reach,
+searched site by site. A crowded cell is decided by its bounding box: skipped if it is out of reach,
 taken whole if it is entirely within reach, and otherwise cut into smaller cells. However dense a
 region is, a probe therefore only meets single sites close to itself and along its own rim.
 
@@ -128,13 +128,15 @@ def _search(
             break
         sparse_sites = null_safe_join(sites, crowded.select(*cell), cell, "anti")
         hits.append(_single_hits(visits, sparse_sites, cell, reach, sums))
-        judged = materialize(_judge(null_safe_join(visits, crowded, cell), reach, find_nearest))
-        hits.append(judged.where("is_whole").selectExpr("probe_id", "site_id", "NULL", *sums))
+        crowded_visits = null_safe_join(visits, crowded, cell)
+        checked = materialize(_check_boxes(crowded_visits, reach, find_nearest))
+        hits.append(checked.where("is_whole").selectExpr("probe_id", "site_id", "NULL", *sums))
         sites = materialize(null_safe_join(sites, crowded.select(*cell), cell, "semi"))
+        # The remaining visitors move on to every occupied part of their cell.
         parts = sites.withColumns(_cells(reach, level, "part"))
         parts = parts.select(*cell, *(f"part_{axis}" for axis in reach.axes)).distinct()
         visits = (
-            null_safe_join(judged.where("NOT is_whole"), parts, cell)
+            null_safe_join(checked.where("NOT is_whole"), parts, cell)
             .withColumns({f"cell_{axis}": F.col(f"part_{axis}") for axis in reach.axes})
             .select(visits.columns)
         )
@@ -177,7 +179,7 @@ def _crowded_cells(
     return sites.groupBy(*cell).agg(*map(F.expr, summary)).where(f"site_count > {SITES_PER_CELL}")
 
 
-def _judge(visits: DataFrame, reach: Reach, find_nearest: bool) -> DataFrame:
+def _check_boxes(visits: DataFrame, reach: Reach, find_nearest: bool) -> DataFrame:
     """Drop the visits to cells out of reach, and mark those that can take their cell whole."""
     near = [f"greatest(low_{a} - probe_{a}, probe_{a} - high_{a}, 0)" for a in reach.axes]
     far = [f"greatest(probe_{a} - low_{a}, high_{a} - probe_{a})" for a in reach.axes]

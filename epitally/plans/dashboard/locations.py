@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from epitally.functions.places import PLACE, clean_places
 from epitally.functions.series import gain, last_known, latest_gain
+from epitally.operators.balance import deal_out
 from epitally.operators.joins import null_safe_join
 from epitally.operators.ordering import with_rank
-from epitally.session import deal_out, materialize
+from epitally.session import materialize
 from epitally.sources.feeds import (
     Feed,
     common_calendar,

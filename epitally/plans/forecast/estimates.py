@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from epitally.functions.constants import constant
 from epitally.functions.places import PLACE, clean_places
 from epitally.functions.series import carried_forward
+from epitally.operators.balance import deal_out
 from epitally.operators.joins import null_safe_join
-from epitally.session import deal_out, materialize
+from epitally.session import materialize
 from epitally.sources.feeds import Feed, common_calendar, days, first_line_per_place, read_feeds
 from epitally.sources.reports import read_reports, valid_reports
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from epitally.functions.constants import constant
 from epitally.functions.places import PLACE, PLACE_SCHEMA, clean_places
+from epitally.operators.balance import deal_out
 from epitally.operators.joins import fan_out_join
 from epitally.operators.ordering import with_position
 from epitally.operators.reshape import rewrap, unpivot
-from epitally.session import deal_out, materialize, work_folder
+from epitally.session import work_folder
 from epitally.sources.feeds import (
     IDENTIFIERS,
     Feed,
@@ -54,12 +55,11 @@ def location_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_star_schema(feed: Feed, target: str) -> None:
     """Write a location table numbered in file order, and a fact table that refers to it."""
-    numbered = materialize(with_position(feed.lines, "loc_id", ["line_id"]))
+    numbered = with_position(feed.lines, "loc_id", ["line_id"])
     locations, facts = star_tables(numbered.sparkSession, target, feed.name)
     locations.replace(numbered)
-    facts.replace(
-        Feed(feed.name, numbered, feed.labels).cells().withColumnRenamed("total", feed.name)
-    )
+    cells = Feed(feed.name, numbered, feed.labels).cells()
+    facts.replace(cells.withColumnRenamed("total", feed.name))
 
 
 def star_tables(spark: SparkSession, target: str, measure: str) -> tuple[StoredTable, StoredTable]:
@@ -82,8 +82,11 @@ def pair_cells(left: Feed, right: Feed) -> DataFrame:
         right.lines.selectExpr("false", "line_id", "totals")
     )
     numbered = with_position(both, "line_no", ["line_id"], ["is_left"])
-    right_lines = numbered.where("NOT is_left").selectExpr(
-        "line_no", "arrays_zip(array_repeat(line_id, size(totals)), totals) AS cells"
+    # Cut to another width, the right cells leave their lines, so each takes its line's id along.
+    right_lines = (
+        numbered.where("NOT is_left")
+        .withColumn("line_id", F.expr("array_repeat(line_id, size(totals))"))
+        .selectExpr("line_no", "arrays_zip(line_id, totals) AS cells")
     )
     if len(right.labels) != width:
         right_lines = rewrap(right_lines, "line_no", "cells", F.lit(width))
@@ -94,7 +97,7 @@ def pair_cells(left: Feed, right: Feed) -> DataFrame:
     return cells.select(
         "cell_no",
         *_cell_columns(left, "line_id", "get(totals, i)"),
-        *_cell_columns(right, "other.`0`", "other.totals"),
+        *_cell_columns(right, "other.line_id", "other.totals"),
     )
 
 

@@ -27,11 +27,12 @@ from epitally.functions.places import (
     clean_province,
     is_complete_place,
 )
+from epitally.operators.balance import deal_out
 from epitally.operators.joins import null_safe_join
 from epitally.operators.ordering import Ordered
 from epitally.operators.reshape import rewrap
 from epitally.plans.panel.layout import Layouts
-from epitally.session import deal_out, materialize
+from epitally.session import materialize
 from epitally.sources.downloads import Downloads
 from epitally.sources.feeds import Feed, read_feeds
 from epitally.sources.tables import FEEDS, small_table

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.functions.csv_text import is_blank, split_fields
-from epitally.session import spread, work_folder
+from epitally.operators.balance import spread
+from epitally.session import work_folder
 from epitally.sources.downloads import FILE_KEY, Downloads, Header, read_downloads
 from epitally.sources.stored import StoredTable
 from epitally.sources.tables import small_table

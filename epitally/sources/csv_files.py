@@ -1,13 +1,11 @@
-"""Downloads as CSV files in a feed folder.
+"""Downloads as CSV files.
 
-The folder holds ``<snapshot id>/<feed>.csv`` or, as Spark partitions it,
-``snapshot_id=<id>/feed=<feed>``. Each feed is one file or a folder of parts in name order, and
-every part starts with the header.
+A feed is one file or a folder of parts in name order, and every part starts with the header.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -15,8 +13,11 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.csv_text import is_blank
-from epitally.session import materialize, spread
-from epitally.sources.downloads import FILE_KEY, Downloads, read_snapshots
+from epitally.functions.places import PLACE
+from epitally.operators.balance import spread
+from epitally.session import materialize
+from epitally.sources.downloads import FILE_KEY, Downloads, Header, read_snapshots
+from epitally.sources.feeds import Feed
 from epitally.sources.files import first_line
 from epitally.sources.tables import FEEDS, SCHEMAS, small_table
 
@@ -27,10 +28,10 @@ _FEED_PATH = (
 
 
 @dataclass(frozen=True)
-class FolderDownloads(Downloads):
-    """Downloads whose lines are still in their files; ``paths`` lists all parts in order."""
+class FileDownloads(Downloads):
+    """Downloads whose lines are still in their files; ``uris`` lists all parts in order."""
 
-    paths: tuple[str, ...]
+    uris: tuple[str, ...]
 
     def data_lines(self, feeds: Sequence[str] = FEEDS) -> DataFrame:
         return self.numbered_lines(feeds).drop("loc_id")
@@ -41,13 +42,14 @@ class FolderDownloads(Downloads):
         Lines are counted off as each split of a file is scanned, and stored so that the counts
         hold. One row per split, which the listing bounds, then says where that split begins.
         """
-        address_bits = 62 - len(self.paths).bit_length()
-        addresses = [(path, number << address_bits) for number, path in enumerate(self.paths)]
-        parts = small_table(self.spark, addresses, "path string, address bigint")
+        # A line's id is the number of its part, followed by a number below its byte offset.
+        address_bits = 62 - len(self.uris).bit_length()
+        addresses = [(uri, number << address_bits) for number, uri in enumerate(self.uris)]
+        parts = small_table(self.spark, addresses, "uri string, address bigint")
         scanned = materialize(
             self.raw_lines.where(self.in_files(feeds) & ~is_blank("line_text"))
             .withColumn("counter", F.monotonically_increasing_id())
-            .join(F.broadcast(parts), "path")
+            .join(F.broadcast(parts), "uri")
             .selectExpr(
                 *FILE_KEY,
                 "address + split_start AS split",
@@ -75,35 +77,46 @@ class FolderDownloads(Downloads):
         )
 
 
-def read_feed_folder(spark: SparkSession, folder: str) -> FolderDownloads:
-    """List a feed folder and read its headers. No data line is read yet."""
-    listing = _scan(spark, folder, "binaryFile").selectExpr(
-        *FILE_KEY,
-        "_metadata.file_path AS uri",
-        "path",
-        "convert_timezone('UTC', CAST(modificationTime AS TIMESTAMP_NTZ)) AS fetched_at",
+def read_feed_folder(spark: SparkSession, folder: str) -> FileDownloads:
+    """The downloads in a folder, of which only the headers are read yet.
+
+    The folder holds ``<snapshot id>/<feed>.csv`` or, as Spark partitions it,
+    ``snapshot_id=<id>/feed=<feed>``.
+    """
+    snapshot_id, feed = (F.regexp_extract("uri", _FEED_PATH, group) for group in (1, 2))
+    file_key = {"snapshot_id": snapshot_id.try_cast("bigint"), "feed": feed}
+    return _open(spark, lambda file_format: _scan(spark, folder, file_format).withColumns(file_key))
+
+
+def read_csv_feed(spark: SparkSession, name: str, path: str) -> Feed:
+    """The confirmed, deaths or recovered feed from a CSV file of any name and width."""
+    file_key = {"snapshot_id": F.expr("0L"), "feed": F.lit(name)}
+    files = _open(spark, lambda file_format: _scan(spark, path, file_format).withColumns(file_key))
+    header = files.snapshots[0].headers[name] if files.snapshots else Header(())
+    if header.problem:
+        raise ValueError(f"The {name} feed at {path} cannot be read: {header.problem}")
+    return Feed(name, files.parsed([name]).select("line_id", *PLACE, "totals"), header.labels)
+
+
+def _scan(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+    files = spark.read.format(file_format).load(path, recursiveFileLookup=True)
+    return files.selectExpr(
+        "*", "_metadata.file_path AS uri", "_metadata.file_block_start AS split_start"
     )
+
+
+def _open(spark: SparkSession, scan: Callable[[str], DataFrame]) -> FileDownloads:
+    """List the files that ``scan`` finds and assigns to snapshots and feeds, and read headers."""
+    fetched_at = "convert_timezone('UTC', CAST(modificationTime AS TIMESTAMP_NTZ)) AS fetched_at"
+    listing = scan("binaryFile").selectExpr(*FILE_KEY, "uri", "path", fetched_at)
     parts = sorted(listing.where("snapshot_id IS NOT NULL").collect())
     notices = [
         _notice(spark, snapshot_id, list(own_parts))
         for snapshot_id, own_parts in groupby(parts, lambda part: part.snapshot_id)
     ]
-    text = _scan(spark, folder, "text").selectExpr(
-        *FILE_KEY,
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split_start",
-        "value AS line_text",
-    )
     snapshots = read_snapshots(small_table(spark, notices, SCHEMAS["feed_snapshots"]))
-    return FolderDownloads(snapshots, text, tuple(part.uri for part in parts))
-
-
-def _scan(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
-    files = spark.read.format(file_format).load(folder, recursiveFileLookup=True)
-    snapshot_id, feed = (F.regexp_extract("_metadata.file_path", _FEED_PATH, i) for i in (1, 2))
-    return files.select(
-        "*", "_metadata", snapshot_id.try_cast("bigint").alias("snapshot_id"), feed.alias("feed")
-    )
+    text = scan("text").withColumnRenamed("value", "line_text")
+    return FileDownloads(snapshots, text, tuple(part.uri for part in parts))
 
 
 def _notice(spark: SparkSession, snapshot_id: int, parts: Sequence[Row]) -> tuple:

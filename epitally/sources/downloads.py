@@ -1,6 +1,6 @@
 """Archived downloads of the three CSV feeds, and the parsing of their raw lines.
 
-Headers are schemas: there are three per download, and they are judged before any job is planned.
+Headers are schemas: there are three per download, and they are checked before any job is planned.
 The lines of all files are then parsed in one pass, each under the header of its own file.
 """
 
@@ -23,9 +23,9 @@ from epitally.functions.csv_text import (
 )
 from epitally.functions.dates import header_date, positions_by_date
 from epitally.functions.places import CSV_PLACE, PLACE
+from epitally.operators.balance import spread
 from epitally.operators.ordering import with_position
 from epitally.operators.reshape import computed_once
-from epitally.session import spread
 from epitally.sources.tables import FEEDS, read_table, small_table
 
 FILE_KEY = ("snapshot_id", "feed")
@@ -129,7 +129,8 @@ class Downloads:
 
     def data_lines(self, feeds: Sequence[str] = FEEDS) -> DataFrame:
         """The non-blank raw lines of these snapshots and feeds."""
-        return self.raw_lines.where(self.in_files(feeds) & ~is_blank("line_text"))
+        lines = self.raw_lines.where(self.in_files(feeds) & ~is_blank("line_text"))
+        return spread(lines, "line_id")
 
     def numbered_lines(self, feeds: Sequence[str] = FEEDS) -> DataFrame:
         """:meth:`data_lines` with ``loc_id``, the position from 0 among those of the same file."""
@@ -137,7 +138,7 @@ class Downloads:
 
     def parsed(self, feeds: Sequence[str] = FEEDS) -> DataFrame:
         """The data lines of these snapshots and feeds, after :meth:`parse`."""
-        return self.parse(spread(self.data_lines(feeds), "line_id"))
+        return self.parse(self.data_lines(feeds))
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add the place, ``totals`` and the signs of damage to raw lines of readable files.

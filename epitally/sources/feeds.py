@@ -14,9 +14,9 @@ from epitally.functions.constants import constant
 from epitally.functions.dates import header_date
 from epitally.functions.numbers import finite
 from epitally.functions.places import PLACE, TABLE_PLACE, clean_places
+from epitally.operators.balance import spread
 from epitally.operators.joins import first_per_key
 from epitally.operators.reshape import pack, unpack
-from epitally.session import spread
 from epitally.sources.tables import FEEDS, read_table
 
 IDENTIFIERS = ("line_id", *TABLE_PLACE)

@@ -1,6 +1,6 @@
 -- Each file's column names, what is wrong with them, and whether its snapshot is usable.
 -- uses: file_fields
-WITH judged AS (
+WITH checked AS (
     SELECT snapshot_id, feed, fields AS names,
            CASE WHEN fields IS NULL THEN 'no_header'
                 WHEN NOT list_has_all(fields, ['Province/State', 'Country/Region', 'Lat', 'Long'])
@@ -11,4 +11,4 @@ WITH judged AS (
     FROM file_fields
     WHERE line_id IS NULL
 )
-SELECT *, count(header_problem) OVER (PARTITION BY snapshot_id) = 0 AS usable FROM judged
+SELECT *, count(header_problem) OVER (PARTITION BY snapshot_id) = 0 AS usable FROM checked

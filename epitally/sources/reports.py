@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from epitally.functions.dates import label_date
 from epitally.functions.numbers import finite
 from epitally.functions.places import PLACE, PLACE_SCHEMA, clean_places
+from epitally.operators.balance import spread
 from epitally.operators.joins import last_per_key
 from epitally.operators.reshape import computed_once
-from epitally.session import spread
 from epitally.sources.feeds import with_place
 from epitally.sources.tables import FEEDS, read_table
 

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.places import PLACE, PLACE_SCHEMA, is_complete_place
+from epitally.operators.balance import spread
 from epitally.operators.joins import null_safe_join
-from epitally.session import materialize, spread
+from epitally.session import materialize
 from epitally.sources.reports import (
     ENTRY_KEY,
     PUBLICATION_ORDER,

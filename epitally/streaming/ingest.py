@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.session import materialize, spread
+from epitally.operators.balance import spread
+from epitally.session import materialize
 from epitally.sources.reports import (
     OUTCOME_SCHEMA,
     clean_reports,

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from epitally.operators.balance import spread
 from epitally.session import (
     SHUFFLE_SETTING,
     materialize,
     session_settings,
     shuffle_width,
-    spread,
     work_folder,
 )
 from epitally.sources.reports import clean_reports

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from epitally.catalog import jobs
+from epitally.cli import main
 from epitally.operators import ordering
 from epitally.plans.panel import daily
 from epitally.plans.panel.daily import PANEL_SCHEMA, build_panel, daily_panel
@@ -36,7 +37,7 @@ from epitally.plans.panel.publishing import (
     skipped_table,
 )
 from epitally.session import session_settings
-from epitally.sources.csv_files import read_feed_folder
+from epitally.sources.csv_files import read_csv_feed, read_feed_folder
 from epitally.sources.downloads import read_downloads
 from epitally.sources.feeds import Feed
 from epitally.sources.reports import read_reports
@@ -93,6 +94,28 @@ def test_each_refresh_replaces_the_panel_with_the_worked_result(spark, tmp_path,
         assert_same_rows(refresh_panel(spark, folder, target), expected_panel(spark, example))
 
 
+def test_three_files_of_any_name_convert_to_an_export(spark, tmp_path, target):
+    paths = [tmp_path / f"latest {feed} totals.txt" for feed in FEEDS]
+    for feed, path in zip(FEEDS, paths, strict=True):
+        path.write_text(UNEQUAL_WIDTHS[feed], encoding="utf-8")
+    main(["convert", "csv", *map(str, paths), target])
+    assert_same_rows(read_csv_export(spark, target), expected_panel(spark, UNEQUAL_WIDTHS))
+
+
+def test_a_daily_series_follows_the_calendar_not_the_header(spark, tmp_path):
+    path = tmp_path / "cases.csv"
+    path.write_text(f"{PLACE_HEADER},3/4/20,notes,2020-03-01,3/2/20\n,A,1,1,9,0,2,5\n")
+    series = read_csv_feed(spark, "confirmed", str(path)).daily()
+    assert rows_of(series, "first_date", "totals") == [(date(2020, 3, 1), [2, 5, None, 9])]
+
+
+@pytest.mark.parametrize(("text", "problem"), [("", "no_header"), ("a,b", "missing_place_column")])
+def test_a_csv_feed_with_a_bad_header_is_rejected(spark, tmp_path, text, problem):
+    (tmp_path / "cases.csv").write_text(text)
+    with pytest.raises(ValueError, match=problem):
+        read_csv_feed(spark, "confirmed", str(tmp_path / "cases.csv"))
+
+
 def test_an_unusable_snapshot_is_refused_with_a_reason(spark, tmp_path, target, caplog):
     folder = write_download(tmp_path / "feeds", 2, {**ALIGNED, "deaths": PLACE_HEADER})
     assert refresh_panel(spark, folder, target).collect() == []
