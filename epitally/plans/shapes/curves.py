@@ -75,8 +75,10 @@ def cluster_shapes(series: DataFrame, target: str, clusters: int = 8) -> DataFra
 
 
 def _learn_centres(curves: DataFrame, clusters: int) -> list[list[float]]:
-    if curves.isEmpty():
-        return []
+    """The k-means centres, or the curves themselves if there are no more than that."""
+    some = curves.select("curve").distinct().take(clusters + 1)
+    if len(some) <= clusters:
+        return sorted(row.curve for row in some)
     learner = KMeans(k=clusters, maxIter=12, tol=1e-3, seed=0)
     model = learner.fit(curves.select(array_to_vector("curve").alias("features")))
     return [centre.tolist() for centre in model.clusterCenters()]

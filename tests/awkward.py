@@ -70,6 +70,14 @@ def awkward_tables(seed: int) -> dict[str, pa.Table]:
     }
 
 
+def tiny_tables(seed: int) -> dict[str, pa.Table]:
+    """Awkward tables cut to ten days, one confirmed line, no recovered line and one report."""
+    tables = awkward_tables(seed)
+    for feed, lines in zip(FEEDS, (1, 20, 0), strict=True):
+        tables[f"{feed}_wide"] = tables[f"{feed}_wide"].select(range(15))[:lines]
+    return tables | {name: tables[name][:1] for name in ("case_reports", "feed_lines")}
+
+
 def awkward_reports(dice: random.Random, size: int = 500) -> list[tuple]:
     """Shuffled reports, some delivered twice, at times that often lie whole days apart."""
     reports = [

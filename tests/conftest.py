@@ -5,7 +5,7 @@ import os
 import pytest
 
 from epitally.session import build_session
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, tiny_tables
 from tests.support import write_tables
 
 
@@ -35,6 +35,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def tiny_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("tiny"), tiny_tables(seed=9))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     tables = {name: table.slice(0, 0) for name, table in awkward_tables(seed=1).items()}

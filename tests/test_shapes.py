@@ -61,7 +61,13 @@ def test_clusters_explain_most_of_the_spread(spark, sample_dir, target):
     assert (within**2).sum().sum() < 0.45 * ((curves - curves.mean()) ** 2).sum().sum()
 
 
-def test_equal_curves_share_one_cluster(spark, target):
+@pytest.mark.parametrize("copies", [1, 20])
+def test_equal_curves_share_one_cluster(spark, target, copies):
+    clustered = cluster_shapes(make_series(spark, *[range(15)] * copies), target)
+    assert rows_of(clustered, "cluster_no", "cluster_size") == [(0, copies)] * copies
+
+
+def test_size_does_not_decide_the_cluster(spark, target):
     clustered = cluster_shapes(make_series(spark, range(15), range(0, 30, 2)), target)
     assert rows_of(clustered, "cluster_no", "cluster_size") == [(0, 2), (0, 2)]
 

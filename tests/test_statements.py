@@ -35,3 +35,10 @@ def test_on_awkward_tables(spark, awkward_dir, name):
 @pytest.mark.parametrize("name", sorted(jobs().keys() - set(STATED) | {"daily_panel"}))
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert jobs()[name](spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize(
+    "name", ["daily_panel", "snapshot_backfill", "validate_feed_files", "death_lag_by_country"]
+)
+def test_on_tiny_tables(spark, tiny_dir, name):
+    assert_same_rows(jobs()[name](spark, tiny_dir), connect(tiny_dir).sql(statement(name)))
