@@ -13,8 +13,8 @@ def null_safe_join(
 ) -> DataFrame:
     """An equi-join in which null matches null and each key column appears once.
 
-    Both sides are always shuffled directly under the join, which is the shape in which adaptive
-    execution can split a hot key.
+    Unless one is broadcast, both sides are shuffled directly under the join, even if already
+    grouped by the keys. That is the only shape in which adaptive execution can split a hot key.
     """
     renamed = {key: f"_right_{key}" for key in keys}
     condition = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
@@ -24,6 +24,15 @@ def null_safe_join(
     return joined.drop(*renamed.values())
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join of ``rows`` a sort-merge join.
+
+    Spark sizes an array as one element, and exploded rows as the rows they came from. It would
+    take such a side for small when it is a hundred times larger.
+    """
+    return rows.hint("merge")
+
+
 def fan_out_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], right_id: str, rows_per_salt: int = 256
 ) -> DataFrame:
@@ -43,7 +52,9 @@ def fan_out_join(
     salted = null_safe_join(right, crowded, keys, "left").withColumn(
         "_salt", F.expr(f"pmod(xxhash64(`{right_id}`), nvl(_salts, 1))")
     )
-    joined = null_safe_join(visits, salted.drop("_salts"), [*keys, "_salt"], "left")
+    joined = null_safe_join(
+        visits, never_broadcast(salted.drop("_salts")), [*keys, "_salt"], "left"
+    )
     return joined.where(f"_salts IS NULL OR `{right_id}` IS NOT NULL").drop("_salts", "_salt")
 
 

@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitally.operators.joins import null_safe_join
+from epitally.operators.joins import never_broadcast, null_safe_join
 from epitally.session import materialize
 
 # A cell with more sites than this is crowded.
@@ -199,7 +199,7 @@ def _single_hits(
 ) -> DataFrame:
     gaps = [f"abs(probe_{axis} - {axis})" for axis in reach.axes]
     return (
-        null_safe_join(visits, sites, cell)
+        null_safe_join(never_broadcast(visits), sites, cell)
         .where(reach.covers(gaps))
         .selectExpr("probe_id", "site_id", f"{reach.distance(gaps)} AS distance", *sums)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epitally.functions.places import PLACE, clean_places
 from epitally.functions.series import gain, last_known, latest_gain
 from epitally.operators.balance import deal_out
-from epitally.operators.joins import null_safe_join
+from epitally.operators.joins import never_broadcast, null_safe_join
 from epitally.operators.ordering import with_rank
 from epitally.session import materialize
 from epitally.sources.feeds import (
@@ -41,7 +41,8 @@ def combine_measures(confirmed: Feed, deaths: Feed, recovered: Feed) -> DataFram
             F.expr(f"min_by(totals, line_id) FILTER (WHERE feed = '{recovered.name}') AS healed"),
         )
     )
-    lines = null_safe_join(clean_places(confirmed.daily()), outcomes, PLACE, "left")
+    own = clean_places(confirmed.daily())
+    lines = null_safe_join(own, never_broadcast(outcomes), PLACE, "left")
     cells = days(deal_out(lines, "line_id"))
     return cells.selectExpr(
         "line_id",
@@ -107,8 +108,7 @@ def rank_places(series: DataFrame, top: int = 5) -> DataFrame:
         F.row_number().over(order).alias("place_rank"),
     ).where(f"place_rank <= {top}")
     sums = rising.groupBy(*key).agg(F.expr("sum(new_cases) AS country_cases"))
-    # Spark sizes the sums by the lines before they were unpacked, and might broadcast them.
-    return null_safe_join(leaders, sums.hint("shuffle_hash"), key).selectExpr(
+    return null_safe_join(leaders, never_broadcast(sums), key).selectExpr(
         "country",
         "report_date",
         "place_rank",

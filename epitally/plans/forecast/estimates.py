@@ -12,7 +12,7 @@ from epitally.functions.constants import constant
 from epitally.functions.places import PLACE, clean_places
 from epitally.functions.series import carried_forward
 from epitally.operators.balance import deal_out
-from epitally.operators.joins import null_safe_join
+from epitally.operators.joins import never_broadcast, null_safe_join
 from epitally.session import materialize
 from epitally.sources.feeds import Feed, common_calendar, days, first_line_per_place, read_feeds
 from epitally.sources.reports import read_reports, valid_reports
@@ -68,8 +68,8 @@ def estimate_recoveries(confirmed: Feed, recovered: Feed) -> DataFrame:
     has seen its own place's recoveries. One pass gathers the normal equations of all folds.
     """
     reported = first_line_per_place(recovered.daily(common_calendar(confirmed)))
-    own = clean_places(confirmed.daily())
-    series = null_safe_join(own, reported.selectExpr(*PLACE, "totals AS reported"), PLACE, "left")
+    reported = never_broadcast(reported.selectExpr(*PLACE, "totals AS reported"))
+    series = null_safe_join(clean_places(confirmed.daily()), reported, PLACE, "left")
     fold = F.pmod(F.xxhash64(*PLACE), F.lit(FOLDS)).alias("fold")
     series = series.select("line_id", "first_date", "totals", "reported", fold)
     series = materialize(deal_out(series, "line_id"))

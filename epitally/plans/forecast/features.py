@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from epitally.functions.places import clean_country
 from epitally.functions.series import carried_forward, despiked, gain
-from epitally.operators.joins import null_safe_join
+from epitally.operators.joins import never_broadcast, null_safe_join
 from epitally.operators.reshape import computed_once
 from epitally.plans.forecast.baselines import HORIZON_DAYS
 from epitally.session import materialize
@@ -58,7 +58,7 @@ def describe_origins(series: DataFrame) -> DataFrame:
         for trend in _TRENDS
     ]
     country_trends = signals.groupBy(*key).agg(*means)
-    return materialize(null_safe_join(signals, country_trends, key))
+    return materialize(null_safe_join(signals, never_broadcast(country_trends), key))
 
 
 def log_ratio(cases: str, base: str, limit: float) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from epitally.functions.places import PLACE, PLACE_SCHEMA
 from epitally.functions.series import carried_forward
-from epitally.operators.joins import aggregate_by, null_safe_join
+from epitally.operators.joins import aggregate_by, never_broadcast, null_safe_join
 from epitally.operators.reshape import computed_once, unpack
 from epitally.session import materialize, work_folder
 from epitally.sources.feeds import first_line_per_place, read_series
@@ -65,7 +65,7 @@ def merge_reports(reports: DataFrame, target: str) -> DataFrame:
     by_series = "collect_list(struct(report_date, published_at, report_id, total)) AS incoming"
     incoming = materialize(aggregate_by(current_reports(reports), SERIES_KEY, by_series))
     touched = null_safe_join(table.read(), incoming.select(*SERIES_KEY), SERIES_KEY, "semi")
-    changed = _overlay(null_safe_join(incoming, touched, SERIES_KEY, "left"))
+    changed = _overlay(null_safe_join(incoming, never_broadcast(touched), SERIES_KEY, "left"))
     table.upsert(_with_daily_counts(changed))
     return merged_totals(spark, target)
 

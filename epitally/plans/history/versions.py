@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from epitally.functions.constants import constant, lookup
 from epitally.functions.places import PLACE, PLACE_SCHEMA, clean_places
-from epitally.operators.joins import last_per_key, null_safe_join
+from epitally.operators.joins import last_per_key, never_broadcast, null_safe_join
 from epitally.operators.reshape import unpack
 from epitally.session import materialize, work_folder
 from epitally.sources.downloads import FILE_KEY, Downloads, read_downloads
@@ -157,7 +157,7 @@ def _on_calendar(downloads: Downloads, calendar: Sequence[date]) -> DataFrame:
 
 def _versions(events: DataFrame, history: DataFrame) -> DataFrame:
     """The versions that the events open or close. An event without a total only closes one."""
-    touched = null_safe_join(history, events, ENTRY_KEY, "semi")
+    touched = null_safe_join(history, never_broadcast(events), ENTRY_KEY, "semi")
     latest = last_per_key(touched, ENTRY_KEY, ["version_no"])
     in_order = Window.partitionBy(*ENTRY_KEY).orderBy("from_snapshot_id")
     counts_as = F.expr("nvl(version_no, IF(total IS NULL, 0, 1))")

@@ -28,7 +28,7 @@ from epitally.functions.places import (
     is_complete_place,
 )
 from epitally.operators.balance import deal_out
-from epitally.operators.joins import null_safe_join
+from epitally.operators.joins import never_broadcast, null_safe_join
 from epitally.operators.ordering import Ordered
 from epitally.operators.reshape import rewrap
 from epitally.plans.panel.layout import Layouts
@@ -133,11 +133,15 @@ def _pair_by_position(
     confirmed: DataFrame, deaths: DataFrame, directory: DataFrame, layouts: Layouts
 ) -> DataFrame:
     """Put the nth deaths cell beside the nth confirmed cell, a confirmed line's worth at a time."""
-    located = confirmed.withColumnRenamed("totals", "confirmed").join(
-        directory.where("feed = 'confirmed'"), _LINE_KEY
+    located = (
+        never_broadcast(confirmed)
+        .join(directory.where("feed = 'confirmed'"), _LINE_KEY)
+        .withColumnRenamed("totals", "confirmed")
     )
-    deaths = deaths.join(directory.where("feed = 'deaths'"), _LINE_KEY).selectExpr(
-        "snapshot_id", "line_no", "totals AS deaths"
+    deaths = (
+        never_broadcast(deaths)
+        .join(directory.where("feed = 'deaths'"), _LINE_KEY)
+        .selectExpr("snapshot_id", "line_no", "totals AS deaths")
     )
     if not layouts.deaths_match_in_width:
         deaths = rewrap(deaths, "line_no", "deaths", layouts.width("confirmed"), ["snapshot_id"])
@@ -186,7 +190,7 @@ def _attach_recovered(paired: DataFrame, recovered: DataFrame) -> DataFrame:
     )
     chunks = F.expr(f"explode(sequence(0L, greatest(copies - 1, 0) DIV {COPIES_PER_CHUNK}))")
     joined = null_safe_join(
-        paired.withColumn("chunk", chunks), copies, [*_PLACE_KEY, "chunk"], "left"
+        paired.withColumn("chunk", chunks), never_broadcast(copies), [*_PLACE_KEY, "chunk"], "left"
     )
     return deal_out(joined.fillna({"copy_no": 0}), "line_no", "copy_no")
 

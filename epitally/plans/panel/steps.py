@@ -9,6 +9,7 @@ from epitally.functions.dates import label_date
 from epitally.functions.numbers import finite
 from epitally.functions.places import CSV_PLACE, PLACE, TABLE_PLACE, clean_country, clean_province
 from epitally.functions.series import gain
+from epitally.operators.joins import never_broadcast
 from epitally.operators.ordering import with_position
 from epitally.sources.feeds import (
     IDENTIFIERS,
@@ -60,7 +61,7 @@ def dimension_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deaths cells joined to their numbered locations, before they are unpacked."""
     series = read_lines(spark, data_dir, "deaths")
     locations = with_position(series.select("line_id", *PLACE), "loc_id", ["line_id"])
-    facts = series.select("line_id", "first_date", "totals")
+    facts = never_broadcast(series.select("line_id", "first_date", "totals"))
     return days(locations.join(facts, "line_id")).selectExpr(
         "loc_id", *PLACE, "report_date", "total AS deaths"
     )

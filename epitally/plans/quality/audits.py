@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epitally.functions.places import PLACE, clean_places, is_complete_place
 from epitally.functions.series import last_known, runs_and_gaps
-from epitally.operators.joins import null_safe_join
+from epitally.operators.joins import never_broadcast, null_safe_join
 from epitally.operators.ordering import with_position
 from epitally.plans.panel.daily import panel_rows
 from epitally.sources.feeds import Feed, read_feeds
@@ -102,7 +102,7 @@ def reconcile_panel(confirmed: Feed, deaths: Feed, recovered: Feed) -> DataFrame
                                          AND run.since > 0 AND run.until < size(totals)) THEN 'gap'
                 ELSE 'none' END AS cause""",
     )
-    return published.join(sources, "line_id").selectExpr(
+    return published.join(never_broadcast(sources), "line_id").selectExpr(
         "loc_id", "line_id", "panel_sum", "last_total", "panel_sum - last_total AS excess", "cause"
     )
 

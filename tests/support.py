@@ -121,12 +121,20 @@ def plan_of(result: DataFrame) -> str:
 
 
 def assert_scalable_plan(result: DataFrame) -> None:
-    """No cross join, no row-by-row Python, no global sort, no series rebuilt per element."""
+    """No cross join, row-by-row Python or global sort; no series broadcast or rebuilt per day."""
     plan = plan_of(result)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan), plan
     for body in _lambda_bodies(plan):
         assert not re.search(r"array\(d_|array_max\(totals|split\(|flatten\(", body), body
+    for branch in _broadcast_branches(plan):
+        assert "array(d_" not in branch, branch
+
+
+def _broadcast_branches(plan: str) -> Iterator[str]:
+    for start in re.finditer(r"^([ :+-]*)BroadcastExchange.*\n", plan, re.MULTILINE):
+        deeper_lines = rf"(?:[ :+-]{{{len(start[1]) + 1},}}.*\n)*"
+        yield re.match(deeper_lines, plan[start.end() :])[0]
 
 
 def _lambda_bodies(plan: str) -> Iterator[str]:

@@ -6,6 +6,7 @@ import pytest
 
 from epitally.catalog import jobs
 from epitally.session import session_settings
+from epitally.sources.feeds import read_feed
 from epitally.statements import statement, statement_files
 from tests.support import assert_same_rows, assert_scalable_plan, connect
 
@@ -21,7 +22,15 @@ UNUSUAL_SETTINGS = {
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_tables(spark, sample_dir, name):
-    assert_same_rows(jobs()[name](spark, sample_dir), connect(sample_dir).sql(statement(name)))
+    result = jobs()[name](spark, sample_dir)
+    assert_scalable_plan(result)
+    assert_same_rows(result, connect(sample_dir).sql(statement(name)))
+
+
+def test_a_broadcast_series_would_be_noticed(spark, sample_dir):
+    lines = read_feed(spark, sample_dir, "confirmed").lines
+    with pytest.raises(AssertionError):
+        assert_scalable_plan(spark.range(9).toDF("line_id").join(lines, "line_id", "left"))
 
 
 @pytest.mark.parametrize("name", STATED)
