@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitally.operators.joins import never_broadcast, null_safe_join
+from epitally.operators.joins import null_safe_join
 from epitally.session import materialize
 
 # A cell with more sites than this is crowded.
@@ -128,15 +128,19 @@ def _search(
             break
         sparse_sites = null_safe_join(sites, crowded.select(*cell), cell, "anti")
         hits.append(_single_hits(visits, sparse_sites, cell, reach, sums))
-        crowded_visits = null_safe_join(visits, crowded, cell)
+        crowded_visits = _meet(visits, crowded, cell)
         checked = materialize(_check_boxes(crowded_visits, reach, find_nearest))
         hits.append(checked.where("is_whole").selectExpr("probe_id", "site_id", "NULL", *sums))
         sites = materialize(null_safe_join(sites, crowded.select(*cell), cell, "semi"))
-        # The remaining visitors move on to every occupied part of their cell.
-        parts = sites.withColumns(_cells(reach, level, "part"))
-        parts = parts.select(*cell, *(f"part_{axis}" for axis in reach.axes)).distinct()
+        # The remaining visitors move on to the occupied parts of their cell that are in reach.
+        parts = (
+            sites.withColumns(_cells(reach, level, "part"))
+            .groupBy(*cell, *(f"part_{axis}" for axis in reach.axes))
+            .agg(*map(F.expr, _box(reach)))
+        )
         visits = (
-            null_safe_join(checked.where("NOT is_whole"), parts, cell)
+            null_safe_join(checked.where("NOT is_whole").select(visits.columns), parts, cell)
+            .where(reach.covers(_gaps_to_box(reach)))
             .withColumns({f"cell_{axis}": F.col(f"part_{axis}") for axis in reach.axes})
             .select(visits.columns)
         )
@@ -166,6 +170,20 @@ def _first_visits(probes: DataFrame, reach: Reach, keys: Sequence[str]) -> DataF
     return visits
 
 
+def _meet(visits: DataFrame, hosts: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """Visits far outnumber Spark's estimate of them, so they must be the side that streams."""
+    return null_safe_join(visits, hosts.hint("shuffle_hash"), cell)
+
+
+def _box(reach: Reach) -> list[str]:
+    lows = [f"min({axis}) AS low_{axis}" for axis in reach.axes]
+    return lows + [f"max({axis}) AS high_{axis}" for axis in reach.axes]
+
+
+def _gaps_to_box(reach: Reach) -> list[str]:
+    return [f"greatest(low_{a} - probe_{a}, probe_{a} - high_{a}, 0)" for a in reach.axes]
+
+
 def _crowded_cells(
     sites: DataFrame, cell: Sequence[str], reach: Reach, sums: Sequence[str]
 ) -> DataFrame:
@@ -173,15 +191,14 @@ def _crowded_cells(
         "count(*) AS site_count",
         "min(site_id) AS site_id",
         *(f"sum({name}) AS {name}" for name in sums),
-        *(f"min({axis}) AS low_{axis}" for axis in reach.axes),
-        *(f"max({axis}) AS high_{axis}" for axis in reach.axes),
+        *_box(reach),
     ]
     return sites.groupBy(*cell).agg(*map(F.expr, summary)).where(f"site_count > {SITES_PER_CELL}")
 
 
 def _check_boxes(visits: DataFrame, reach: Reach, find_nearest: bool) -> DataFrame:
     """Drop the visits to cells out of reach, and mark those that can take their cell whole."""
-    near = [f"greatest(low_{a} - probe_{a}, probe_{a} - high_{a}, 0)" for a in reach.axes]
+    near = _gaps_to_box(reach)
     far = [f"greatest(probe_{a} - low_{a}, high_{a} - probe_{a})" for a in reach.axes]
     if find_nearest:
         # Some other cell is certain to hold a nearer site.
@@ -199,7 +216,7 @@ def _single_hits(
 ) -> DataFrame:
     gaps = [f"abs(probe_{axis} - {axis})" for axis in reach.axes]
     return (
-        null_safe_join(never_broadcast(visits), sites, cell)
+        _meet(visits, sites, cell)
         .where(reach.covers(gaps))
         .selectExpr("probe_id", "site_id", f"{reach.distance(gaps)} AS distance", *sums)
     )
