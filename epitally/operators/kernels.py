@@ -24,7 +24,7 @@ def collapse_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         edges = pa.Table.from_batches(group)
         ends = np.concatenate([column.to_numpy() for column in edges.columns])
         ids, positions = np.unique(ends, return_inverse=True)
-        roots = ids[_lowest_connected(len(ids), *positions.reshape(2, -1))]
+        roots = ids[lowest_connected(len(ids), *positions.reshape(2, -1))]
         yield pa.record_batch({"node": ids[ids != roots], "parent": roots[ids != roots]})
 
 
@@ -93,7 +93,8 @@ def _nth_best(vectors: np.ndarray, others: np.ndarray, n: int) -> np.ndarray:
     return np.concatenate([np.partition(block, -n, axis=1)[:, -n].copy() for _, block in blocks])
 
 
-def _lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``size`` positions, the lowest one that edges between positions tie it to."""
     roots = np.arange(size)
     while (left != right).any():
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
