@@ -46,9 +46,9 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(*bounds) for bounds in pairwise([*cuts.tolist(), len(texts)]))
 
 
-def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches down by the size of their ``text`` column."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
+    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], limit))
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.llm.arrays import SLICE_BYTES, text_slices
 from epitally.session import materialize, session_settings, work_folder
 
+Keep = Callable[[DataFrame], DataFrame]
+
 BROADCAST_BYTES = 32 << 20
 
 # Once a result is in the shared folder, nothing can need the shuffle files behind it again.
@@ -27,6 +31,11 @@ def digest_of(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once per row however often a lambda reads it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def text_udf(
     function: Callable[..., pa.Array], data_type: str, limit: int = SLICE_BYTES
 ) -> Callable[..., Column]:
@@ -63,15 +72,25 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows.select("*"))
 
 
-def store(rows: DataFrame, name: str) -> DataFrame:
-    """Like :func:`settle` for bulky rows, which are written as a compressed table."""
+def store(rows: DataFrame, folder: str) -> DataFrame:
+    """Like :func:`settle` for bulky rows, which go to a new folder as a compressed table."""
     spark = rows.sparkSession
-    folder = work_folder(spark, name)
     with session_settings(spark, _RELEASE_SHUFFLES):
         rows.write.option("parquet.block.size", 32 << 20).parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """A :func:`store` for the length of a ``with`` block, in a folder made and removed for it."""
+    folder, numbers = work_folder(spark, "scratch"), count()
+    try:
+        yield lambda rows: store(rows, f"{folder}/{next(numbers)}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def broadcast_if_small(stored: DataFrame, row_bytes: int) -> DataFrame:
     """Count stored rows of a fixed size, and have them broadcast if they fit or else shuffled."""
     fits = stored.count() * row_bytes <= BROADCAST_BYTES

@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from epitally.llm.arrays import sliced
 from epitally.llm.encoding import ID_TYPE, SharedEncoder
 from epitally.llm.frames import store
+from epitally.session import work_folder
 
 _PARTITIONS_PER_MERGE = 16
 # A sequence id is a packer's number above a count of this many bits. Merging packers are odd.
@@ -90,7 +91,7 @@ def pack_documents(
     schema = from_arrow_schema(_PIECES)
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     # A retried task may meet its rows in another order, so its windows are stored before any use.
-    packed = store(texts.mapInArrow(pack, schema), "packed")
+    packed = store(texts.mapInArrow(pack, schema), work_folder(docs.sparkSession, "packed"))
     group = F.expr(f"shiftright(sequence_id, {_COUNT_BITS + 1}) DIV {_PARTITIONS_PER_MERGE}")
     leftovers = packed.where("is_open").withColumn("group", group)
     merged = leftovers.groupBy("group").applyInArrow(merge, schema)

@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitally.llm.decontamination import find_contamination
+from epitally.llm.embeddings import link_similar_vectors
 from epitally.llm.encoding import tokenizer_file
 from epitally.llm.frames import text_of
+from epitally.llm.jaccard import link_near_duplicates
+from epitally.llm.language import fit_language_model, identify_languages
+from epitally.llm.licenses import scan_licenses
 from epitally.llm.packing import pack_documents
 from epitally.llm.substrings import remove_repeated_passages
 from epitally.llm.token_counts import count_tokens
 from epitally.llm.token_files import read_token_files, write_token_files
+from epitally.llm.toxicity import fit_toxicity_model, score_toxicity
+from epitally.llm.web import declared_language, host_of, visible_text
 from epitally.operators.balance import spread
 from epitally.session import work_folder
 from epitally.sources.tables import read_table
@@ -20,6 +27,7 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 PACKING_END_ID = 2
 TOKEN_FILE_END_ID = 0
 TOKEN_LIMIT = 1024
+TOXIC_SCORE = 0.3
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +38,32 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each web page, with a text model learned from the labelled documents."""
+    model = fit_language_model(_documents(spark, data_dir))
+    html, url = F.col("html"), F.col("url")
+    pages = spread(read_table(spark, data_dir, "pages")).select(
+        "page_id",
+        host_of(url).alias("host"),
+        declared_language(html).alias("declared"),
+        visible_text(html).alias("text"),
+    )
+    evidence = {name: F.col(name) for name in ("text", "declared", "host")}
+    return identify_languages(pages, model, **evidence).drop("text")
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, its links at a cosine of 0.9, its component, and whether it represents that."""
+    linked = link_similar_vectors(read_table(spark, data_dir, "embeddings"))
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with each benchmark item of whose 5-word shingles it holds 80% or more."""
+    items = read_table(spark, data_dir, "benchmark")
+    return find_contamination(_documents(spark, data_dir), items).drop("text_hash")
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4096 tokens."""
     pieces = pack_documents(
@@ -50,6 +84,12 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its component under a Jaccard similarity of 0.8 on 5-word shingles."""
+    linked = link_near_duplicates(_documents(spark, data_dir))
+    return linked.select("doc_id", "n_shingles", "component_id")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of each document, and whether it exceeds the context limit."""
     counted = count_tokens(_documents(spark, data_dir), tokenizer_file(BYTE_VOCABULARY))
@@ -57,5 +97,20 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"))
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and the most restrictive category among them."""
+    scanned = scan_licenses(_documents(spark, data_dir))
+    return scanned.select("doc_id", "licenses", "license_category", "license_sentences")
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for each document, from a model that never saw a quarter of the labels."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    docs, labels = _documents(spark, data_dir), read_table(spark, data_dir, "labels")
+    scored = score_toxicity(docs, fit_toxicity_model(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))

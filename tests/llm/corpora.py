@@ -78,3 +78,14 @@ def assert_passes_through(result: DataFrame, *replaced: str) -> None:
     assert len(set(result.columns)) == len(result.columns)
     kept = [f"`{name}`" for name in CLASHING if name not in replaced]
     assert {value for row in result.select(*kept).collect() for value in row} == {"extra"}
+
+
+def lowest_reachable(ids: Sequence[int | None], links: Iterable[Sequence[int]]) -> list[int | None]:
+    """For each row, the smallest id among the rows that links between positions lead to."""
+    groups = [{position} for position in range(len(ids))]
+    for left, right in links:
+        if groups[left] is not groups[right]:
+            merged = groups[left] | groups[right]
+            for position in merged:
+                groups[position] = merged
+    return [min({ids[position] for position in group} - {None}, default=None) for group in groups]
