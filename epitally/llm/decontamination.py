@@ -46,16 +46,16 @@ def find_contamination(
     exact, and signatures are long enough to miss a pair at the threshold with about ``miss_rate``.
 
     Words are runs of letters and digits in lower case. A text with fewer words than a shingle is
-    one shingle, so such an item matches only a document of just those words. Null and wordless texts
-    match nothing. Rows equal in id and text count once, and null ids are reported as they are.
+    one shingle, so such an item matches only a document of just those words. Null and wordless
+    texts match nothing. Rows equal in id and text count once; null ids are reported as they are.
     """
     if shingle_words < 1 or not 0 < threshold <= 1 or not 0 < miss_rate < 1:
         raise ValueError("A shingle needs a word, and both rates must lie between 0 and 1")
     shingles = _shingles(text_of("text"), shingle_words, _spell).alias("item_shingles")
     numbered = items.select("item_id", "text").distinct().select("item_id", shingles)
     needed = F.expr(f"bigint(ceil(size(item_shingles) * {threshold:.9f}BD))")
-    items = settle(numbered.withColumns({"item": F.monotonically_increasing_id(), "needed": needed}))
-    items = items.where("needed > 0")
+    numbered = numbered.withColumns({"item": F.monotonically_increasing_id(), "needed": needed})
+    items = settle(numbered).where("needed > 0")
     signatures = _Signatures.tuned(items.agg(F.min("needed")).first()[0] or 1, threshold, miss_rate)
 
     texts = docs.select(_key(id_col, text_col).alias("key"), text_of(text_col).alias("text"))
@@ -84,9 +84,9 @@ def drop_contaminated(
 
 @dataclass(frozen=True)
 class _Signatures:
-    """A document of up to ``2**p`` shingles is in partition ``p``, with ``2**(p + extra_bits)`` bins.
+    """Partition ``p`` holds documents of up to ``2**p`` shingles, in ``2**(p + extra_bits)`` bins.
 
-    A shingle that it shares with an item is the minimum of its bin in both with chance ``survival``.
+    A shingle shared with an item is the minimum of its bin in both with chance ``survival``.
     """
 
     extra_bits: int

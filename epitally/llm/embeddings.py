@@ -95,11 +95,11 @@ def _assign(points: DataFrame, centroids: np.ndarray, threshold: float, probes:
             is_close &= pc.list_value_length(batch["vector"]).to_numpy() == dimension
             lists = pa.FixedSizeListArray.from_arrays(cells.reshape(-1), cells.shape[1])
             batch = batch.append_column("cells", lists.cast(pa.list_(pa.int64())))
-            yield batch.append_column("clique", pa.array(np.where(is_close, cells[:, 0], _NO_CLIQUE)))
+            cliques = np.where(is_close, cells[:, 0], _NO_CLIQUE)
+            yield batch.append_column("clique", pa.array(cliques))
 
-    return points.select("node", "weight", "vector").mapInArrow(
-        assign, "node bigint, weight bigint, vector array<double>, cells array<bigint>, clique bigint"
-    )
+    schema = "node bigint, weight bigint, vector array<double>, cells array<bigint>, clique bigint"
+    return points.select("node", "weight", "vector").mapInArrow(assign, schema)
 
 
 def _links(assigned: DataFrame, threshold: float, block_size: int) -> DataFrame:
@@ -110,7 +110,7 @@ def _links(assigned: DataFrame, threshold: float, block_size: int) -> DataFrame:
     # There is at most one clique per centroid.
     cliques = F.broadcast(settle(sizes.where(f"clique != {_NO_CLIQUE} AND size > {block_size}")))
     points = assigned.join(cliques, "clique", "left")
-    within = points.where("size IS NOT NULL").selectExpr("node", "parent", "total - weight AS links")
+    within = points.where("size > 0").selectExpr("node", "parent", "total - weight AS links")
     members = points.selectExpr(
         "node",
         "weight",

@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join on word shingles, by universe partitioning and the pigeonhole principle.
+"""An exact Jaccard self-join on word shingles, by partitioning the universe into pigeonholes.
 
 Two similar sets differ in at most ``h`` shingles. Cut both into the same segments, and let a set
 probe a segment once to find the sets that hold an equal subset there, or twice to find those one
@@ -123,7 +123,7 @@ def _costs(lists: DataFrame, neighbours: DataFrame) -> DataFrame:
     equal = lists.where("length > 1").selectExpr("subset", "length - 1 AS first", "0L AS second")
     near = neighbours.join(lists.toDF("near", "second"), "near")
     both = equal.union(near.selectExpr("subset", "0L AS first", "second"))
-    return both.groupBy("subset").agg(F.sum("first").alias("first"), F.sum("second").alias("second"))
+    return both.groupBy("subset").agg(*[F.sum(name).alias(name) for name in ("first", "second")])
 
 
 def _allocate(postings: DataFrame, costs: DataFrame) -> DataFrame:

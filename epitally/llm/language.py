@@ -128,7 +128,8 @@ def identify_languages(
     """
     names, nothing = [*model.languages, UNDETERMINED], F.lit(None).cast("string")
     host = nothing if host is None else F.rtrim(F.lower(host), F.lit("."))
-    declaration = _position(_primary_tag(nothing if declared is None else declared), model.languages)
+    tag = _primary_tag(nothing if declared is None else declared)
+    declaration = _position(tag, model.languages)
     shared = rows.sparkSession.sparkContext.broadcast(model)
     vote = text_udf(lambda texts: shared.value.votes(texts), "array<double>", _SLICE_BYTES)
     ballots = rows.select(host, declaration, vote(text)).toDF("host", "declared", "votes")
@@ -164,7 +165,8 @@ def _votes_by_level(tallies: DataFrame, classes: int) -> DataFrame:
     )
     levels = hosts
     for level in ("domain", "suffix"):
-        levels = levels.join(_tally(hosts, classes, level).toDF(level, f"in_{level}"), level, "left")
+        sums = _tally(hosts, classes, level).toDF(level, f"in_{level}")
+        levels = levels.join(sums, level, "left")
     # A missing level repeats the host's votes, which leaves it none of its own.
     return levels.selectExpr(
         "xxhash64(host)", "concat(nvl(in_suffix, votes), nvl(in_domain, votes), votes)"
@@ -206,7 +208,8 @@ def _fuse(
 def _declaration_likelihoods(by_declaration: np.ndarray) -> np.ndarray:
     """P(declared | language) with a row per declaration; the last, for none, favours nothing."""
     classes = len(by_declaration)
-    expected = (1 - _DECLARATION_TRUST) / classes + _DECLARATION_TRUST * np.eye(classes, classes - 1)
+    truthful = np.eye(classes, classes - 1)
+    expected = (1 - _DECLARATION_TRUST) / classes + _DECLARATION_TRUST * truthful
     expected /= expected.sum(axis=1, keepdims=True)
     return np.vstack([_smooth(by_declaration[:-1].T, expected).T, np.ones(classes)])
 

@@ -3,7 +3,8 @@
 A text is split into sentences, and those with legal wording are normalised and mapped to the
 identifiers of known licence sentences. Ordered rules then match the sequence of identifiers. So a
 licence with a clause added, dropped or moved is not taken for the original. See German, Manabe and
-Inoue, "A Sentence-Matching Method for Automatic License Identification of Source Code Files" (2010).
+Inoue, "A Sentence-Matching Method for Automatic License Identification of Source Code Files"
+(2010).
 """
 
 from __future__ import annotations

@@ -99,7 +99,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, *, pad_id: int, capacity: int = 4096) -> DataFrame:
-    """One row per ``sequence_id``, with ``n_tokens``, the ``offsets`` of its pieces and its ``ids``.
+    """One row per ``sequence_id``, with ``n_tokens``, the pieces' ``offsets`` and the ``ids``.
 
     The ids are padded to ``capacity``, unless their number is a power of two.
     """

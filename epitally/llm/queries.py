@@ -108,8 +108,8 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     docs, labels = _documents(spark, data_dir), read_table(spark, data_dir, "labels")
     scored = score_toxicity(docs, fit_toxicity_model(docs, labels.where(~held_out)))
-    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -160,8 +160,8 @@ class Similarity:
     def neighbourhoods(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every subset with each subset that is one deletion away from it."""
         for batch in sliced(batches):
-            holders, reduced = self._segments(batch).deletions()
-            yield pa.record_batch({"subset": holders.view(np.int64), "near": reduced.view(np.int64)})
+            columns = [own.view(np.int64) for own in self._segments(batch).deletions()]
+            yield pa.record_batch(columns, names=["subset", "near"])
 
     def verify(self, pairs: pa.Table, members: pa.Table) -> pa.Table:
         """The pairs, of sets that are all among ``members``, whose overlap meets the threshold."""
@@ -194,4 +194,5 @@ def count_shared_segments(loads: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         shared = pa.table(records.filter(is_shared)).group_by(["key", "band", "spare"], False)
         counts = shared.aggregate([([], "count_all")])
         yield from counts.rename_columns({"count_all": "shared"}).to_batches()
-        alone, known_shared = records.filter(~is_shared), np.union1d(known_shared, subsets[is_shared])
+        alone = records.filter(~is_shared)
+        known_shared = np.union1d(known_shared, subsets[is_shared])

@@ -22,7 +22,7 @@ _ITERATIONS = 400
 def find_features(
     texts: pa.Array, terms: pa.Array | None = None
 ) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Pairs of a row and a feature ``term * LEVELS + level``, for the given terms or all there are."""
+    """Pairs of a row and a feature ``term * LEVELS + level``, for the given terms or for all."""
     words = Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN\s]+", " "))
     vocabulary = words.vocabulary.cast(pa.string())
     stems = [

@@ -115,10 +115,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
     return docs.withColumn("score", score(text_col))
 
 
-def counterfactual_pairs(texts: Sequence[str], identity_terms: Sequence[str]) -> Iterator[list[str]]:
+def counterfactual_pairs(
+    texts: Sequence[str], identity_terms: Sequence[str]
+) -> Iterator[list[str]]:
     """Each sentence that names a group, and each such text, with copies that name other groups."""
     groups = [line.lower().split() for line in identity_terms]
-    others = {term: group[at + 1 :] + group[:at] for group in groups for at, term in enumerate(group)}
+    others = {term: own[at + 1 :] + own[:at] for own in groups for at, term in enumerate(own)}
 
     def swap(passage: str, turn: int) -> str:
         def replacement(word: re.Match) -> str:
@@ -152,15 +154,17 @@ def _select_features(
             yield pa.record_batch([terms, *by_level], names=["term", *columns])
 
     columns = [f"{kind}_{level}" for level in range(LEVELS) for kind in ("toxic", "clean")]
-    tallies = examples.mapInArrow(tally, "term string, " + ", ".join(f"{c} double" for c in columns))
+    schema = ", ".join(["term string", *(f"{name} double" for name in columns)])
+    tallies = examples.mapInArrow(tally, schema)
     totals = tallies.groupBy("term").agg(*[F.sum(name).alias(name) for name in columns])
     levels = ", ".join(f"{level}, toxic_{level}, clean_{level}" for level in range(LEVELS))
     features = totals.selectExpr("term", f"stack({LEVELS}, {levels}) AS (level, toxic, clean)")
     with_it = F.col("toxic"), F.col("clean")
     without = toxic - with_it[0], count - toxic - with_it[1]
-    overall = F.lit(toxic), F.lit(count - toxic)
-    evidence = 2 * (_log_likelihood(*with_it) + _log_likelihood(*without) - _log_likelihood(*overall))
-    telling = features.where((evidence >= _MIN_EVIDENCE) & (with_it[0] * count > sum(with_it) * toxic))
+    overall = _log_likelihood(F.lit(toxic), F.lit(count - toxic))
+    evidence = 2 * (_log_likelihood(*with_it) + _log_likelihood(*without) - overall)
+    is_toxic_sign = with_it[0] * count > sum(with_it) * toxic
+    telling = features.where(is_toxic_sign & (evidence >= _MIN_EVIDENCE))
     chosen = telling.orderBy(evidence.desc(), "term", "level").limit(limit).toArrow()
 
     terms = chosen["term"].combine_chunks().cast(pa.string()).dictionary_encode()

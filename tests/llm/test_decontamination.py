@@ -60,7 +60,7 @@ def test_matches_brute_force_at_all_sizes(spark, monkeypatch, shortest, broadcas
 def test_odd_rows_on_both_sides(spark):
     question = "What is the boiling point of water at sea level"
     items = [(1, question), (1, question), (None, question), (2, None), (3, "?!"), (4, "One")]
-    docs = [*odd_docs(), (1, "Q: WHAT is the boiling-point of water,\nat sea level?"), (2, "one two")]
+    docs = [*odd_docs(), (1, "Q: WHAT is the boiling-point of water,\nat sea level?"), (2, "one 2")]
     docs += [(None, question), (3, question), (3, question), (3, "clean")]
     table = corpus(spark, docs)
     found = find_contamination(table, benchmark(spark, items))

@@ -24,15 +24,15 @@ BSD = [
     "IN NO EVENT SHALL THE COPYRIGHT HOLDER BE LIABLE FOR ANY DAMAGES.",
 ]
 MIT = [
-    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software, "
-    "subject to the following conditions:",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+    "software, subject to the following conditions:",
     "The above copyright notice and this permission notice shall be included in all copies.",
     'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.',
 ]
 GPL = (
-    "This program is free software; you can redistribute it and/or modify it under the terms of the "
-    "GNU {}General Public License as published by the Free Software Foundation; either version {} "
-    "of the License, or (at your option) any later version."
+    "This program is free software; you can redistribute it and/or modify it under the terms of "
+    "the GNU {}General Public License as published by the Free Software Foundation; either "
+    "version {} of the License, or (at your option) any later version."
 )
 
 
@@ -42,14 +42,14 @@ def as_comment(*sentences):
 
 CASES = {
     "Released under the MIT License.": (["MIT"], "permissive"),
-    "junk | junk\nLicensed under the Apache License, Version 2.0.\nx": (["Apache-2.0"], "permissive"),
+    "a | b\nLicensed under the Apache License, Version 2.0.\nx": (["Apache-2.0"], "permissive"),
     "This work is licensed under the GNU General Public License, version 3.": (
         ["GPL-3.0-only"],
         "copyleft",
     ),
     "Licensed under CC BY-NC 4.0.": (["CC-BY-NC"], "restricted"),
     "Licenced under CC BY-NC-SA 4.0": (["CC-BY-NC-SA"], "restricted"),
-    "Available under a Creative Commons Attribution-ShareAlike licence.": (["CC-BY-SA"], "copyleft"),
+    "Available under Creative Commons Attribution-ShareAlike.": (["CC-BY-SA"], "copyleft"),
     "It is subject to the terms of the Mozilla Public License, v. 2.0.": (
         ["MPL-2.0"],
         "weak_copyleft",

@@ -44,7 +44,7 @@ def test_every_id_lies_in_exactly_one_gapless_sequence(spark, partitions, merges
         (piece.doc_id, piece.doc_tokens, *placed)
         for piece in pieces
         for placed in enumerate(np.frombuffer(piece.ids, "<u4").tolist(), piece.start)
-    ) == Counter((doc_id, len(ids), *placed) for doc_id, ids in encoded for placed in enumerate(ids))
+    ) == Counter((key, len(ids), *placed) for key, ids in encoded for placed in enumerate(ids))
 
     sizes = []
     for sequence in by_sequence(pieces):

@@ -31,7 +31,8 @@ def data_dir(tmp_path):
 def run_stages(spark, rows, data_dir):
     docs, results = with_clashes(small_table(spark, rows, SCHEMA)), []
     for name, stage in corpus_pipeline.STAGES:
-        results.append(store(stage(spark, results[-1] if results else docs, data_dir), f"{data_dir}/{name}"))
+        kept = stage(spark, results[-1] if results else docs, data_dir)
+        results.append(store(kept, f"{data_dir}/{name}"))
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
     return results
 
@@ -49,8 +50,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir):
         9: None,
         10: "12345",
     }
-    rows = [(i, text, None if i == 8 else "en", "web", len(text or "")) for i, text in texts.items()]
-    rows += [(11, english(11, 30), None, None, None)] * 2 + [(None, english(12, 30), "en", "web", 0)]
+    rows = [(i, own, None if i == 8 else "en", "web", len(own or "")) for i, own in texts.items()]
+    rows += [(11, english(11, 30), None, None, None)] * 2
+    rows.append((None, english(12, 30), "en", "web", 0))
     *filtered, packed = run_stages(spark, rows, data_dir)
 
     assert [sorted(row.doc_id or 0 for row in docs.collect()) for docs in filtered] == [

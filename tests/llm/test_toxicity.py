@@ -48,7 +48,8 @@ def test_swaps_change_whole_identity_words_only():
 
 def test_odd_rows_and_labels(spark):
     docs = corpus(spark, odd_docs())
-    labels = [(doc_id, 0) for doc_id, _ in odd_docs()] + [(9003, 1), (9004, None), (9005, 7), (1, 1)]
+    labels = [(doc_id, 0) for doc_id, _ in odd_docs()]
+    labels += [(9003, 1), (9004, None), (9005, 7), (1, 1)]
     scored = score_toxicity(docs, fit_toxicity_model(docs, labels_of(spark, labels)))
     found = [row.score for row in scored.collect()]
     assert len(found) == len(odd_docs()) and all(0 < score < 0.3 for score in found)
