@@ -1,8 +1,9 @@
 """Date labels, as they appear in feed headers and live reports.
 
-A label means the first of ``M/d/yy``, ``M/d/yyyy``, ``yyyy-MM-dd`` and ``d/M/yy`` that fits all
-of it and gives a real day; ``yy`` is 20yy. The formats are matched by pattern because Spark's own
-date parser depends on session settings and pays for an exception on every miss.
+A label means the first of a list of formats that fits all of it and gives a real day. A format is
+made of ``d``, ``dd``, ``M``, ``MM``, ``MMM``, ``MMMM``, ``yy`` and ``yyyy``; ``yy`` is 20yy and
+months are named in English. The formats are matched by pattern because Spark's own date parser
+depends on session settings and pays for an exception on every miss.
 """
 
 from __future__ import annotations
@@ -11,42 +12,59 @@ import re
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date
+from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SLASHED = "[0-9]{1,2}/[0-9]{1,2}/"
-_YEAR = "(?!0000)[0-9]{4}"
-
-# Each label format as a pattern, its separator, and its three numbers in year-month-day order.
-_FORMATS = (
-    (_SLASHED + "[0-9]{2}", "/", "20{2}-{0}-{1}"),
-    (_SLASHED + _YEAR, "/", "{2}-{0}-{1}"),
-    (_YEAR + "-[0-9]{2}-[0-9]{2}", "-", "{0}-{1}-{2}"),
-    (_SLASHED + "[0-9]{2}", "/", "20{2}-{1}-{0}"),
+LABEL_FORMATS = ("M/d/yy", "M/d/yyyy", "yyyy-MM-dd", "d/M/yy")
+MONTHS = tuple(
+    "January February March April May June July August September October November December".split()
 )
 
+_MONTH_NAMES = {"MMM": tuple(name[:3] for name in MONTHS), "MMMM": MONTHS}
+_FIELDS = {
+    "yyyy": "(?!0000)[0-9]{4}",
+    **dict.fromkeys(("yy", "MM", "dd"), "[0-9]{2}"),
+    **dict.fromkeys(("M", "d"), "[0-9]{1,2}"),
+    **{field: "|".join(names) for field, names in _MONTH_NAMES.items()},
+}
+
+
+class _Format(NamedTuple):
+    pattern: str
+    # The groups of the pattern that hold the year, the month and the day.
+    groups: tuple[int, ...]
+    century: str
+    month_names: tuple[str, ...]
 
-def label_date(column: str) -> Column:
+
+def label_date(column: str, formats: Sequence[str] = LABEL_FORMATS) -> Column:
     """The day that the label in ``column`` names, or null."""
+    return F.expr(label_date_sql(f"`{column}`", formats))
+
+
+def label_date_sql(label: str, formats: Sequence[str]) -> str:
+    """:func:`label_date` as SQL, for a label that is given in SQL."""
     attempts = []
-    for pattern, separator, order in _FORMATS:
-        numbers = [
-            f"substring_index(substring_index(`{column}`, '{separator}', {n}), '{separator}', -1)"
-            for n in (1, 2, 3)
-        ]
-        iso_text = "concat('" + order.format(*(f"', {number}, '" for number in numbers)) + "')"
-        fits = rf"`{column}` RLIKE r'\A{pattern}\z'"
-        attempts.append(f"IF({fits}, try_cast({iso_text} AS DATE), NULL)")
-    return F.expr(f"coalesce({', '.join(attempts)})")
-
-
-def header_date(label: str) -> date | None:
+    for pattern, (year, month, day), century, month_names in map(_compile, formats):
+        whole = rf"r'\A{pattern}\z'"
+        iso_text = f"regexp_replace({label}, {whole}, '{century}${year}-${month}-${day}')"
+        for number, name in enumerate(month_names, start=1):
+            iso_text = f"replace({iso_text}, '{name}', '{number}')"
+        attempts.append(f"IF({label} RLIKE {whole}, try_cast({iso_text} AS DATE), NULL)")
+    return f"coalesce({', '.join(attempts)})"
+
+
+def header_date(label: str, formats: Sequence[str] = LABEL_FORMATS) -> date | None:
     """:func:`label_date` for one column name."""
-    for pattern, separator, order in _FORMATS:
-        if re.fullmatch(pattern, label):
+    for pattern, groups, century, month_names in map(_compile, formats):
+        if match := re.fullmatch(pattern, label):
+            year, month, day = match.group(*groups)
+            month_no = month_names.index(month) + 1 if month_names else int(month)
             with suppress(ValueError):
-                return date(*map(int, order.format(*label.split(separator)).split("-")))
+                return date(int(century + year), month_no, int(day))
     return None
 
 
@@ -67,3 +85,19 @@ def positions_by_date(dates: Sequence[date | None]) -> dict[date | None, list[in
 def week_start(column: str) -> Column:
     """The Monday on or before the date in ``column``."""
     return F.expr(f"date_sub(`{column}`, weekday(`{column}`))")
+
+
+@cache
+def _compile(date_format: str) -> _Format:
+    pieces = re.split("(y+|M+|d+)", date_format)
+    fields = pieces[1::2]
+    kinds = [field[0] for field in fields]
+    if sorted(kinds) != sorted("yMd") or not _FIELDS.keys() >= set(fields) or "'" in date_format:
+        raise ValueError(f"{date_format!r} is no date format with one year, month and day")
+    pieces[::2], pieces[1::2] = map(re.escape, pieces[::2]), [f"({_FIELDS[f]})" for f in fields]
+    return _Format(
+        "".join(pieces),
+        tuple(kinds.index(kind) + 1 for kind in "yMd"),
+        "20" if "yy" in fields else "",
+        _MONTH_NAMES.get(fields[kinds.index("M")], ()),
+    )

@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The cases that one day may add beyond the whole week before it, unless it is a typing error.
+PLAUSIBLE_JUMP = 20
+
 
 def gain(days: int, position: str = "day_no", totals: str = "totals") -> Column:
     """The total at ``position`` minus the total ``days`` earlier; null if either is missing."""
@@ -83,6 +86,18 @@ def despiked(totals: str = "totals") -> Column:
     )
 
 
+def with_plausible_end(totals: str = "totals") -> Column:
+    """The series with its last total, which :func:`despiked` cannot check, held to a range.
+
+    It repeats the day before if it falls, or rises by more than the week before did plus
+    :data:`PLAUSIBLE_JUMP`.
+    """
+    last, before, week_ago = (f"try_element_at({totals}, -{back})" for back in (1, 2, 9))
+    week = f"greatest({before} - nvl({week_ago}, 0), 0)"
+    held = f"IF({last} - {before} NOT BETWEEN 0 AND {week} + {PLAUSIBLE_JUMP}, {before}, {last})"
+    return F.expr(f"array_append(slice({totals}, 1, size({totals}) - 1), {held})")
+
+
 def _runs_and_gaps(totals: str) -> str:
     return _spans(totals, f"isnull(value) != isnull(get({totals}, i - 1))")
 

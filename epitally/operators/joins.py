@@ -24,6 +24,23 @@ def null_safe_join(
     return joined.drop(*renamed.values())
 
 
+def join_one_to_one(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Join tables that must each hold every value of ``key`` exactly once, and fail if they do not.
+
+    The sides are counted in the shuffle that the join needs anyway.
+    """
+
+    def counted(rows: DataFrame, side: str) -> DataFrame:
+        values = [F.first(name).alias(name) for name in rows.columns if name != key]
+        return rows.groupBy(key).agg(*values, F.count("*").alias(side))
+
+    message = f"""concat('{key} ', nvl(string(`{key}`), 'NULL'), ' occurs ', nvl(_left, 0),
+                         ' times on the left and ', nvl(_right, 0), ' times on the right')"""
+    joined = counted(left, "_left").join(counted(right, "_right"), key, "full")
+    checked = joined.where(f"IF(_left = 1 AND _right = 1, true, raise_error({message}))")
+    return checked.drop("_left", "_right")
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Make the next join of ``rows`` a sort-merge join.
 

@@ -61,7 +61,9 @@ class Ordered:
 
     def with_position(self, name: str, group_by: Sequence[str] = ()) -> Ordered:
         """Add the position of each row in its group, from 0 and without gaps."""
-        return self.with_sums_before({name: F.lit(1)}, group_by)
+        if self.blocks is None or group_by:
+            return self.with_sums_before({name: F.lit(1)}, group_by)
+        return replace(self, rows=_numbered(self.rows, self.blocks, name, ()))
 
     def with_sums_before(
         self, weights: Mapping[str, Column], group_by: Sequence[str] = ()
@@ -150,12 +152,7 @@ def with_position(
     group turns those counts into positions. For any number of groups there is :class:`Ordered`.
     """
     blocks = _stored_blocks(rows, (*group_by, *order_by))
-    keys = (_BLOCK, _WHOLE, *group_by)
-    earlier = F.sum(F.count("*")).over(_across_blocks(group_by)) - F.count("*")
-    offsets = blocks.groupBy(*keys).agg((earlier - F.min(_ROW)).alias("_offset"))
-    numbered = null_safe_join(blocks, F.broadcast(offsets), keys)
-    position = F.expr(f"{_ROW} + _offset")
-    return numbered.withColumn(name, position).drop(_BLOCK, _ROW, _WHOLE, "_offset")
+    return _numbered(blocks, blocks, name, group_by).drop(_BLOCK, _ROW, _WHOLE)
 
 
 def with_rank(
@@ -185,6 +182,15 @@ def _stored_blocks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return materialize(ranges.sortWithinPartitions(*columns).withColumns(tags))
 
 
+def _numbered(rows: DataFrame, blocks: DataFrame, name: str, group_by: Sequence[str]) -> DataFrame:
+    """Turn the stored count within a block into a position, by one offset per block and group."""
+    keys = (_BLOCK, _WHOLE, *group_by)
+    earlier = F.sum(F.count("*")).over(_across_blocks(group_by)) - F.count("*")
+    offsets = blocks.groupBy(*keys).agg((earlier - F.min(_ROW)).alias("_offset"))
+    numbered = null_safe_join(rows, F.broadcast(offsets), keys)
+    return numbered.withColumn(name, F.expr(f"{_ROW} + _offset")).drop("_offset")
+
+
 def _previous(value: Column, window: WindowSpec, wrap: bool) -> Column:
     previous = F.lag(value).over(window)
     if not wrap:

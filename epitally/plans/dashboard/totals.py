@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.dates import week_start
@@ -19,15 +19,12 @@ def country_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sum_by_country(panel: DataFrame) -> DataFrame:
-    """Sum dated :func:`panel_rows` by country and day, and add them up to date.
-
-    ``opens_date`` marks one row per location and day, so no distinct count has to shuffle cells.
-    """
+    """Sum the dated rows of a panel by country and day, and add them up to date."""
     daily = (
         panel.where("report_date IS NOT NULL")
         .groupBy("country", "report_date")
         .agg(
-            F.expr("count_if(opens_date) AS locations"),
+            _location_days(panel).alias("locations"),
             *[F.expr(f"nvl(sum({feed}), 0) AS {feed}") for feed in FEEDS],
         )
     )
@@ -41,14 +38,14 @@ def location_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sum_by_period(panel: DataFrame) -> DataFrame:
-    """Sum dated :func:`panel_rows` by location and period, with the change from the one before."""
+    """Sum a panel's dated rows by location and period, with the change from the one before."""
     sums = [F.expr(f"sum({feed}) AS {feed}") for feed in FEEDS]
     month_start = F.expr("trunc(report_date, 'month')")
     # Weeks and months are both made of the pieces in which they overlap.
     pieces = (
         panel.where("report_date IS NOT NULL")
         .groupBy("loc_id", week_start("report_date").alias("week"), month_start.alias("month"))
-        .agg(F.expr("count_if(opens_date) AS days"), *sums)
+        .agg(_location_days(panel).alias("days"), *sums)
     )
     periods = (
         pieces.repartition("loc_id")
@@ -97,3 +94,10 @@ def roll_up_latest(series: DataFrame, country_names: DataFrame) -> DataFrame:
         *FEEDS,
         "IF(confirmed > 0, deaths / confirmed, NULL) AS fatality_rate",
     )
+
+
+def _location_days(panel: DataFrame) -> Column:
+    """A group's distinct locations and days; :func:`panel_rows` marks them to save a shuffle."""
+    if "opens_date" in panel.columns:
+        return F.count_if("opens_date")
+    return F.count_distinct("loc_id", "report_date")

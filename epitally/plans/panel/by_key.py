@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitally.functions.constants import constant
 from epitally.functions.places import PLACE, clean_places
 from epitally.functions.series import carried_forward
 from epitally.sources.feeds import Feed, common_calendar, read_feeds
@@ -19,13 +20,15 @@ def daily_panel_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_keyed_panel(feeds: Sequence[Feed]) -> DataFrame:
-    """One row per day and cleaned place of any feed, with each feed's total and increment.
+    """One row per date and cleaned place of any feed, with each feed's total and increment.
 
     A repeated place counts by its first line. An increment is taken from the latest earlier
     total, so the increments of a place add up to its last one. The feeds meet in one aggregation
     instead of a chain of outer joins.
     """
     calendar = common_calendar(*feeds)
+    listed = {day for feed in feeds for day in feed.dates}
+    day_numbers = [number for number, day in enumerate(calendar) if day in listed]
     names = [feed.name for feed in feeds]
     series = clean_places(reduce(DataFrame.union, [feed.daily(calendar) for feed in feeds]))
     places = series.groupBy(*PLACE, "first_date").agg(
@@ -33,7 +36,7 @@ def build_keyed_panel(feeds: Sequence[Feed]) -> DataFrame:
     )
     return (
         places.withColumns({f"{name}_so_far": carried_forward(name) for name in names})
-        .selectExpr("*", f"explode(sequence(0, {len(calendar) - 1})) AS day_no")
+        .withColumn("day_no", F.explode(constant(day_numbers, "array<int>")))
         .selectExpr(
             *PLACE,
             "date_add(first_date, day_no) AS report_date",

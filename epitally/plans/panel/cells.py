@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,13 +14,12 @@ from epitally.operators.balance import deal_out
 from epitally.operators.joins import fan_out_join
 from epitally.operators.ordering import with_position
 from epitally.operators.reshape import rewrap, unpivot
+from epitally.plans.panel.layout import SLOT_TYPE, Slot, match_columns
 from epitally.session import work_folder
 from epitally.sources.feeds import (
     IDENTIFIERS,
     Feed,
     column_label,
-    common_calendar,
-    days,
     read_feed,
     read_feeds,
     with_place,
@@ -58,7 +58,7 @@ def write_star_schema(feed: Feed, target: str) -> None:
     numbered = with_position(feed.lines, "loc_id", ["line_id"])
     locations, facts = star_tables(numbered.sparkSession, target, feed.name)
     locations.replace(numbered)
-    cells = Feed(feed.name, numbered, feed.labels).cells()
+    cells = replace(feed, lines=numbered).cells()
     facts.replace(cells.withColumnRenamed("total", feed.name))
 
 
@@ -107,19 +107,29 @@ def null_safe_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_by_place(left: Feed, right: Feed) -> DataFrame:
-    """Every cell of ``left`` with each cell of ``right`` that has its cleaned place and date."""
-    others = clean_places(right.daily(common_calendar(left))).selectExpr(
-        *PLACE, "line_id AS other_line_id", "totals AS other_totals"
-    )
-    lines = fan_out_join(clean_places(left.daily()), others, PLACE, "other_line_id")
-    return days(deal_out(lines, "line_id", "other_line_id")).selectExpr(
-        f"line_id AS {left.name}_line_id",
-        "report_date",
-        f"other_line_id AS {right.name}_line_id",
-        *PLACE,
-        f"total AS {left.name}",
-        f"get(other_totals, day_no) AS {right.name}",
-    )
+    """Every cell of ``left`` with each cell of ``right`` that has its cleaned place and date.
+
+    A cell without any gives one row, also where ``right`` has the place but lacks the date.
+    """
+    slots = match_columns(left.dates, right.dates)
+    own = clean_places(left.lines)
+    others = clean_places(right.lines).selectExpr(*PLACE, "line_id other_id", "totals other_totals")
+
+    def cells(lines: DataFrame, wanted: list[Slot], other_id: str, other_total: str) -> DataFrame:
+        columns = constant(list(map(asdict, wanted)), f"array<{SLOT_TYPE}>")
+        return lines.select("*", F.inline(columns)).selectExpr(
+            f"line_id AS {left.name}_line_id",
+            "report_date",
+            f"{other_id} AS {right.name}_line_id",
+            *PLACE,
+            f"totals[column_no] AS {left.name}",
+            f"{other_total} AS {right.name}",
+        )
+
+    lines = deal_out(fan_out_join(own, others, PLACE, "other_id"), "line_id", "other_id")
+    rows = cells(lines, [s for s in slots if s.matches], "other_id", "get(other_totals, source)")
+    unmatched = [slot for slot in slots if not slot.matches]
+    return rows.union(cells(own, unmatched, "NULL", "NULL")) if unmatched else rows
 
 
 def _cell_columns(feed: Feed, line_id: str, total: str) -> list[Column]:

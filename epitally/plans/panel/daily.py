@@ -63,19 +63,27 @@ def build_panel(confirmed: Feed, deaths: Feed, recovered: Feed) -> DataFrame:
     return panel_rows(confirmed, deaths, recovered).select(*PANEL_COLUMNS)
 
 
-def panel_rows(confirmed: Feed, deaths: Feed, recovered: Feed) -> DataFrame:
-    """The panel plus the confirmed ``line_id``, and ``opens_date`` on one row per line and date."""
+def panel_rows(
+    confirmed: Feed, deaths: Feed, recovered: Feed, is_reused: bool = False
+) -> DataFrame:
+    """The panel with its workings; if it ``is_reused``, its joined lines are stored.
+
+    The extra columns are the confirmed ``line_id``, ``opens_date`` on one row per line and date,
+    and each feed's ``_line_id``, ``_total`` and ``_diff``.
+    """
     feeds = dict(zip(FEEDS, (confirmed, deaths, recovered), strict=True))
     lines = {name: feed.lines.selectExpr("0L AS snapshot_id", "*") for name, feed in feeds.items()}
     layouts = Layouts({0: {name: feed.dates for name, feed in feeds.items()}})
-    return _expand(_join_lines(lines, layouts), layouts).drop("snapshot_id")
+    return _expand(_join_lines(lines, layouts, is_reused), layouts).drop("snapshot_id")
 
 
-def snapshot_panels(downloads: Downloads, parsed: DataFrame | None = None) -> DataFrame:
+def snapshot_panels(
+    downloads: Downloads, parsed: DataFrame | None = None, is_reused: bool = True
+) -> DataFrame:
     """The panels of usable downloads, told apart by ``snapshot_id``.
 
-    All of them are joined in one job and stored as lines, so reading any one panel is cheap. A
-    caller that has stored the ``parsed`` lines already can pass them in.
+    All of them are joined in one job. If the result ``is_reused`` they are stored as lines, so that
+    reading any one panel is cheap. A caller that has stored the ``parsed`` lines can pass them in.
     """
     columns = (*_LINE_KEY, *PLACE, "totals")
     if parsed is None:
@@ -87,15 +95,16 @@ def snapshot_panels(downloads: Downloads, parsed: DataFrame | None = None) -> Da
             for snapshot in downloads.snapshots
         }
     )
-    joined = materialize(_join_lines(lines, layouts))
+    joined = _join_lines(lines, layouts, is_reused)
     return _expand(joined, layouts).select("snapshot_id", *PANEL_COLUMNS)
 
 
-def _join_lines(lines: Mapping[str, DataFrame], layouts: Layouts) -> DataFrame:
+def _join_lines(lines: Mapping[str, DataFrame], layouts: Layouts, store: bool) -> DataFrame:
     confirmed, recovered = clean_places(lines["confirmed"]), clean_places(lines["recovered"])
     directory = _directory(confirmed, lines["deaths"], recovered, layouts)
     paired = _pair_by_position(confirmed, lines["deaths"], directory, layouts)
-    return _attach_recovered(paired, recovered)
+    joined = _attach_recovered(paired, recovered)
+    return materialize(joined) if store else joined
 
 
 def _directory(
@@ -133,18 +142,31 @@ def _pair_by_position(
     confirmed: DataFrame, deaths: DataFrame, directory: DataFrame, layouts: Layouts
 ) -> DataFrame:
     """Put the nth deaths cell beside the nth confirmed cell, a confirmed line's worth at a time."""
-    located = (
-        never_broadcast(confirmed)
-        .join(directory.where("feed = 'confirmed'"), _LINE_KEY)
-        .withColumnRenamed("totals", "confirmed")
+    both = confirmed.selectExpr("'confirmed' AS feed", "*").unionByName(
+        deaths.selectExpr("'deaths' AS feed", *_LINE_KEY, "totals"), allowMissingColumns=True
     )
-    deaths = (
-        never_broadcast(deaths)
-        .join(directory.where("feed = 'deaths'"), _LINE_KEY)
-        .selectExpr("snapshot_id", "line_no", "totals AS deaths")
-    )
-    if not layouts.deaths_match_in_width:
-        deaths = rewrap(deaths, "line_no", "deaths", layouts.width("confirmed"), ["snapshot_id"])
+    numbered = never_broadcast(both).join(directory, [*_LINE_KEY, "feed"])
+    own = F.struct(*PLACE, "line_id", "copies", "first_key", F.col("totals").alias("confirmed"))
+    is_confirmed = F.col("feed") == "confirmed"
+    key = ["line_no", "snapshot_id"]
+    if layouts.deaths_match_in_width:
+        paired = numbered.groupBy(*key).agg(
+            F.first(F.when(is_confirmed, own), True).alias("own"),
+            F.first(F.when(~is_confirmed, F.col("totals")), True).alias("deaths"),
+            F.first(F.when(~is_confirmed, F.array("line_id")), True).alias("deaths_ids"),
+        )
+    else:
+        # Cut to another width, the deaths cells leave their lines, so each takes its id along.
+        cells = "transform(totals, total -> named_struct('id', line_id, 'total', total)) AS cells"
+        recut = rewrap(
+            numbered.where(~is_confirmed).selectExpr(*key, cells),
+            "line_no",
+            "cells",
+            layouts.width("confirmed"),
+            ["snapshot_id"],
+        ).selectExpr(*key, "cells.total AS deaths", "cells.id AS deaths_ids")
+        located = numbered.where(is_confirmed).select(*key, own.alias("own"))
+        paired = located.join(recut, key, "full")
     # Surplus lines count on from the end of the confirmed feed, which is one row per snapshot.
     ends = directory.where("is_surplus").select(
         "snapshot_id",
@@ -153,7 +175,7 @@ def _pair_by_position(
         layouts.rows_per_line("copies").alias("tail_rows"),
     )
     return (
-        located.join(deaths, ["line_no", "snapshot_id"], "full")
+        paired.select("*", "own.*")
         .withColumns({"is_surplus": F.isnull("line_id"), "province_state": clean_province()})
         .join(F.broadcast(ends), ["snapshot_id", "is_surplus"], "left")
         .selectExpr(
@@ -162,6 +184,7 @@ def _pair_by_position(
             "line_no",
             "confirmed",
             "deaths",
+            "deaths_ids",
             "is_surplus",
             "nvl(copies, tail.copies) AS copies",
             "nvl(first_key, tail.first_key + (line_no - tail.line_no) * tail_rows) AS first_key",
@@ -184,6 +207,7 @@ def _attach_recovered(paired: DataFrame, recovered: DataFrame) -> DataFrame:
             *_PLACE_KEY,
             f"copy_no DIV {COPIES_PER_CHUNK} AS chunk",
             "copy_no",
+            "line_id AS recovered_id",
             "totals AS recovered",
             "nullif(prior_copy, totals) AS prior_copy",
         )
@@ -221,13 +245,23 @@ def _expand(lines: DataFrame, layouts: Layouts) -> DataFrame:
         """first_key + IF(copies = 0, column_no,
                unmatched_before + copies * matches_before + copy_no * matches + match_no
            ) AS row_key""",
-        _increment("confirmed", "column_no", f"get(confirmed, {prior_column})"),
-        _increment("deaths", "column_no", f"get(deaths, {prior_column})"),
-        _increment("recovered", "source", prior_recovered),
+        *_measure("confirmed", "column_no", f"get(confirmed, {prior_column})"),
+        *_measure("deaths", "column_no", f"get(deaths, {prior_column})"),
+        *_measure("recovered", "source", prior_recovered),
         "line_id",
         "opens_cell AND is_new_date AS opens_date",
+        "line_id AS confirmed_line_id",
+        # One id stands for all cells of a deaths line that was not recut.
+        """IF(column_no < size(deaths), nvl(get(deaths_ids, column_no), deaths_ids[0]), NULL)
+               AS deaths_line_id""",
+        "IF(matches > 0, recovered_id, NULL) AS recovered_line_id",
     )
 
 
-def _increment(feed: str, position: str, prior_total: str) -> str:
-    return f"get({feed}, {position}) - IF(is_complete, nvl({prior_total}, 0), 0) AS {feed}"
+def _measure(feed: str, position: str, prior_total: str) -> list[str]:
+    total = f"get({feed}, {position})"
+    return [
+        f"{total} - IF(is_complete, nvl({prior_total}, 0), 0) AS {feed}",
+        f"{total} AS {feed}_total",
+        f"{total} - IF(is_complete, {prior_total}, NULL) AS {feed}_diff",
+    ]

@@ -39,7 +39,7 @@ class Slot:
     matches_before: int
 
 
-_SLOT_TYPE = (
+SLOT_TYPE = (
     "struct<column_no int, report_date date, is_new_date boolean, matches int, match_no int, "
     "source int, prior_source int, prior_date_source int, unmatched_before int, matches_before int>"
 )
@@ -109,7 +109,7 @@ class Layouts:
 
     def slots(self) -> Column:
         """The array of a line's slots."""
-        return self._per_line(lambda slots: list(map(asdict, slots)), f"array<{_SLOT_TYPE}>")
+        return self._per_line(lambda slots: list(map(asdict, slots)), f"array<{SLOT_TYPE}>")
 
     def rows_per_line(self, copies: str) -> Column:
         """The panel rows of a line whose place occurs ``copies`` times in the recovered feed."""

@@ -1,28 +1,7 @@
 -- The panel of each snapshot in `cells`.
-WITH numbered AS (
-    SELECT *,
-           row_number() OVER (PARTITION BY snapshot_id, feed ORDER BY loc_id, column_no) AS cell_no
-    FROM cells
-), pairs AS (
-    SELECT snapshot_id, cell_no, c.report_date, c.loc_id, c.total AS confirmed, d.total AS deaths,
-           coalesce(c.place, struct_pack(province_state := 'Not defined', country := NULL,
-                                         latitude := NULL, longitude := NULL)) AS place
-    FROM (FROM numbered WHERE feed = 'confirmed') c
-    FULL JOIN (FROM numbered WHERE feed = 'deaths') d USING (snapshot_id, cell_no)
-), totals AS (
-    SELECT p.*, r.total AS recovered,
-           row_number() OVER (PARTITION BY p.snapshot_id ORDER BY p.cell_no, r.cell_no) - 1
-               AS row_key,
-           p.place.country IS NOT NULL AND p.place.latitude + p.place.longitude IS NOT NULL
-               AS grouped
-    FROM pairs p
-    LEFT JOIN (FROM numbered WHERE feed = 'recovered') r
-           ON r.snapshot_id = p.snapshot_id AND r.place IS NOT DISTINCT FROM p.place
-          AND r.report_date IS NOT DISTINCT FROM p.report_date
-)
+-- uses: lineage_of_cells
 SELECT snapshot_id, place.*, report_date, loc_id, row_key,
-       coalesce(confirmed - if(grouped, lag(confirmed) OVER w, NULL), confirmed) AS confirmed,
-       coalesce(deaths - if(grouped, lag(deaths) OVER w, NULL), deaths) AS deaths,
-       coalesce(recovered - if(grouped, lag(recovered) OVER w, NULL), recovered) AS recovered
-FROM totals
-WINDOW w AS (PARTITION BY snapshot_id, loc_id ORDER BY row_key)
+       coalesce(confirmed_diff, confirmed_total) AS confirmed,
+       coalesce(deaths_diff, deaths_total) AS deaths,
+       coalesce(recovered_diff, recovered_total) AS recovered
+FROM lineage_of_cells

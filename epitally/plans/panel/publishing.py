@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epitally.plans.panel.daily import PANEL_SCHEMA, snapshot_panels
 from epitally.plans.panel.loading import damaged_lines, quarantine_table, typed_lines
 from epitally.session import materialize, work_folder
-from epitally.sources.csv_files import read_feed_folder
+from epitally.sources.csv_files import newest_first, read_feed_folder
 from epitally.sources.downloads import Downloads, read_downloads
 from epitally.sources.stored import StoredTable
 from epitally.sources.tables import small_table
@@ -32,23 +32,29 @@ def refresh_panel(
     ``snapshot_id`` that cannot be used raises. Either way a refusal leaves the panel as it was.
     Damaged lines are copied to ``<target>/quarantine``. Returns the published panel.
     """
-    downloads = read_feed_folder(spark, feed_folder)
-    if snapshot_id is not None:
-        downloads = downloads.only([snapshot_id])
-        problem = downloads.snapshots[0].problem if downloads.snapshots else "no files"
-        if problem:
+    if snapshot_id is None:
+        chosen = newest_usable(spark, feed_folder)
+    else:
+        chosen = read_feed_folder(spark, feed_folder, [snapshot_id])
+        if problem := chosen.snapshots[0].problem if chosen.snapshots else "no files":
             raise UnusableSnapshotError(f"Snapshot {snapshot_id} refused: {problem}")
-    chosen = downloads.usable().newest()
-    for refused in downloads.after(max(chosen.ids, default=None)).snapshots:
-        logger.warning("Snapshot %d refused: %s", refused.snapshot_id, refused.problem)
     panel = live_panel(spark, target)
     if chosen.snapshots:
         lines = materialize(typed_lines(chosen))
         quarantine_table(spark, f"{target}/quarantine").upsert(damaged_lines(lines))
-        panel.replace(snapshot_panels(chosen, lines))
+        panel.replace(snapshot_panels(chosen, lines, is_reused=False))
     return panel.read()
 
 
+def newest_usable(spark: SparkSession, feed_folder: str) -> Downloads:
+    """The newest usable download of a folder, if any. Older ones are not even opened."""
+    for download in newest_first(spark, feed_folder):
+        if not (problem := download.snapshots[0].problem):
+            return download
+        logger.warning("Snapshot %d refused: %s", download.ids[0], problem)
+    return read_feed_folder(spark, feed_folder, ids=[])
+
+
 def live_panel(spark: SparkSession, target: str) -> StoredTable:
     """The published panel in a target folder."""
     return StoredTable(spark, f"{target}/panel", PANEL_SCHEMA)

@@ -1,2 +1,5 @@
 -- uses: wide_cells
-SELECT line_id, report_date, total, rise AS difference FROM wide_cells WHERE feed = 'confirmed'
+SELECT row_number() OVER (ORDER BY line_id, column_no) - 1 AS row_key, line_id, report_date, total,
+       if(country IS NULL OR latitude + longitude IS NULL, NULL, rise) AS difference
+FROM wide_cells
+WHERE feed = 'confirmed'

@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.functions.dates import label_date
 from epitally.functions.numbers import finite
-from epitally.functions.places import CSV_PLACE, PLACE, TABLE_PLACE, clean_country, clean_province
+from epitally.functions.places import (
+    CSV_PLACE,
+    PLACE,
+    TABLE_PLACE,
+    clean_country,
+    clean_province,
+    is_complete_place,
+)
 from epitally.functions.series import gain
-from epitally.operators.joins import never_broadcast
+from epitally.operators.joins import join_one_to_one, never_broadcast
 from epitally.operators.ordering import with_position
 from epitally.sources.feeds import (
     IDENTIFIERS,
+    Feed,
     column_label,
-    days,
+    read_feed,
     read_lines,
-    read_series,
     with_place,
 )
 from epitally.sources.tables import FEEDS, read_table
@@ -51,29 +60,29 @@ def source_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_row_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confirmed cells numbered from 0 without gaps, line by line. Only lines are sorted."""
-    series = read_lines(spark, data_dir, "confirmed").select("line_id", "first_date", "totals")
-    return days(with_position(series, "loc_id", ["line_id"])).selectExpr(
-        "loc_id * size(totals) + day_no AS row_key", "line_id", "report_date", "total"
-    )
+    cells = _keyed_cells(read_feed(spark, data_dir, "confirmed"))
+    return cells.select("row_key", "line_id", "report_date", "total")
 
 
 def dimension_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deaths cells joined to their numbered locations, before they are unpacked."""
-    series = read_lines(spark, data_dir, "deaths")
-    locations = with_position(series.select("line_id", *PLACE), "loc_id", ["line_id"])
-    facts = never_broadcast(series.select("line_id", "first_date", "totals"))
-    return days(locations.join(facts, "line_id")).selectExpr(
-        "loc_id", *PLACE, "report_date", "total AS deaths"
-    )
+    feed = read_feed(spark, data_dir, "deaths")
+    locations = with_position(feed.lines.select("line_id", *PLACE), "loc_id", ["line_id"])
+    facts = never_broadcast(feed.lines.select("line_id", "totals"))
+    cells = replace(feed, lines=locations.join(facts, "line_id")).cells()
+    return cells.selectExpr("loc_id", *PLACE, "report_date", "total AS deaths")
 
 
 def row_key_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each confirmed cell with its difference from the day before.
+    """The confirmed cells joined one to one, on their row key, to their differences.
 
-    The difference is read from the cell's own series, so no join is needed to put it back.
+    As in the panel, a place without its country or a coordinate has no differences.
     """
-    cells = days(read_series(spark, data_dir, "confirmed"))
-    return cells.select("line_id", "report_date", "total", gain(1).alias("difference"))
+    cells = _keyed_cells(read_feed(spark, data_dir, "confirmed"))
+    difference = F.when(is_complete_place(), gain(1, "column_no"))
+    differences = cells.select("row_key", difference.alias("difference"))
+    totals = cells.select("row_key", "line_id", "report_date", "total")
+    return join_one_to_one(totals, differences, "row_key")
 
 
 def fill_from_column(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +119,11 @@ def fill_constant(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _keyed_cells(feed: Feed) -> DataFrame:
+    cells = replace(feed, lines=with_position(feed.lines, "loc_id", ["line_id"])).cells()
+    return cells.withColumn("row_key", F.expr(f"loc_id * {len(feed.labels)} + column_no"))
+
+
 def _confirmed_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table with its identifiers first, and NaN and infinities read as missing."""
     wide = read_table(spark, data_dir, "confirmed_wide")

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from epitally.functions.places import PLACE
 from epitally.functions.series import (
     carried_forward,
+    despiked,
     never_falling,
     rises,
     runs_and_gaps,
     spans_between,
+    with_plausible_end,
 )
 from epitally.operators.reshape import computed_once, unpack
-from epitally.sources.feeds import days, read_series
+from epitally.sources.feeds import dated, days, read_series
 from epitally.sources.reports import SERIES_KEY, current_reports, read_reports, valid_reports
 from epitally.sources.tables import FEEDS
 
@@ -33,10 +35,10 @@ def fill_gaps(series: DataFrame) -> DataFrame:
         "explode(sequence(since, until - 1)) AS day_no",
     )
     on_the_line = "before + (after - before) * (day_no - since + 1) / (until - since + 1)"
-    return cells.selectExpr(
+    return dated(cells, "day_no").selectExpr(
         "feed",
         "line_id",
-        "date_add(first_date, day_no) AS report_date",
+        "report_date",
         f"coalesce(totals[day_no], {on_the_line}, before) AS filled_total",
         """CASE WHEN totals[day_no] IS NOT NULL THEN 'reported'
                 WHEN before IS NULL THEN 'unknown'
@@ -63,6 +65,19 @@ def remove_falls(series: DataFrame) -> DataFrame:
     )
 
 
+def steadied(series: DataFrame) -> DataFrame:
+    """The series without gaps, typing errors or falls; a leading gap takes the first total."""
+    return (
+        computed_once(series, "totals", carried_forward())
+        .transform(computed_once, "totals", despiked())
+        .transform(computed_once, "totals", with_plausible_end())
+        .transform(computed_once, "totals", never_falling())
+        .transform(computed_once, "lowest", "array_min(totals)")
+        .transform(computed_once, "totals", "transform(totals, total -> nvl(total, lowest))")
+        .drop("lowest")
+    )
+
+
 def spread_backlogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread catch-up counts after weekends and stalls over the days that showed no change."""
     return even_out_backlogs(read_series(spark, data_dir, "confirmed"))
@@ -80,9 +95,9 @@ def even_out_backlogs(series: DataFrame) -> DataFrame:
         .transform(unpack, "span", "i", "rise")
         .withColumn("in_backlog", F.expr("i <= zeros AND get(span, zeros) > 0"))
     )
-    return cells.selectExpr(
+    return dated(cells, "since + i").selectExpr(
         "line_id",
-        "date_add(first_date, since + i) AS report_date",
+        "report_date",
         "rise",
         "IF(in_backlog, zeros + 1, 1) AS span_days",
         "IF(in_backlog, span[zeros] / (zeros + 1), rise) AS spread_rise",

@@ -1,37 +1,39 @@
 """Downloads as CSV files.
 
-A feed is one file or a folder of parts in name order, and every part starts with the header.
+A folder holds ``<snapshot id>/<feed>.csv`` or, as Spark partitions it,
+``snapshot_id=<id>/feed=<feed>``. A feed is one file or a folder of parts in name order. In every
+part, the first line that is not blank must be the feed's header, or the feed is refused.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epitally.functions.csv_text import is_blank
+from epitally.functions.constants import lookup
+from epitally.functions.csv_text import is_blank, split_fields
+from epitally.functions.dates import LABEL_FORMATS
 from epitally.functions.places import PLACE
 from epitally.operators.balance import spread
 from epitally.session import materialize
-from epitally.sources.downloads import FILE_KEY, Downloads, Header, read_snapshots
+from epitally.sources.downloads import FILE_KEY, Downloads, Header, Snapshot
 from epitally.sources.feeds import Feed
-from epitally.sources.files import first_line
-from epitally.sources.tables import FEEDS, SCHEMAS, small_table
+from epitally.sources.files import find_files
+from epitally.sources.tables import FEEDS
 
-_FEED_PATH = (
-    rf".*/(?:snapshot_id=)?(-?[0-9]+)/(?:feed=)?({'|'.join(FEEDS)})"
-    r"(?:\.csv(?:\.gz|\.bz2)?)?(?:/|$)"
-)
+_SNAPSHOT_FOLDER = r".*/(?:snapshot_id=)?(-?[0-9]{1,18})"
+_FEED_PATH = rf"{_SNAPSHOT_FOLDER}/(?:feed=)?({'|'.join(FEEDS)})(?:\.csv(?:\.gz|\.bz2)?)?(?:/|$)"
+# A line's id is the number of its file, followed by its position in this many bits.
+_POSITION_BITS = 40
 
 
 @dataclass(frozen=True)
 class FileDownloads(Downloads):
-    """Downloads whose lines are still in their files; ``uris`` lists all parts in order."""
-
-    uris: tuple[str, ...]
+    """Downloads whose lines are still in their files, as :func:`scan_text` gives them."""
 
     def data_lines(self, feeds: Sequence[str] = FEEDS) -> DataFrame:
         return self.numbered_lines(feeds).drop("loc_id")
@@ -40,86 +42,116 @@ class FileDownloads(Downloads):
         """Read the files of these snapshots and feeds, and number their lines without a sort.
 
         Lines are counted off as each split of a file is scanned, and stored so that the counts
-        hold. One row per split, which the listing bounds, then says where that split begins.
+        hold. One row per split then says where that split begins.
         """
-        # A line's id is the number of its part, followed by a number below its byte offset.
-        address_bits = 62 - len(self.uris).bit_length()
-        addresses = [(uri, number << address_bits) for number, uri in enumerate(self.uris)]
-        parts = small_table(self.spark, addresses, "uri string, address bigint")
         scanned = materialize(
-            self.raw_lines.where(self.in_files(feeds) & ~is_blank("line_text"))
+            self.raw_lines.where(self.in_files(feeds))
+            .select(*FILE_KEY, "uri", "split_start", "line_text")
             .withColumn("counter", F.monotonically_increasing_id())
-            .join(F.broadcast(parts), "uri")
-            .selectExpr(
-                *FILE_KEY,
-                "address + split_start AS split",
-                "int(split_start = 0) AS header_lines",
-                "counter",
-                "line_text",
-            )
         )
-        size = F.count("*") - F.max("header_lines")
-        in_file = Window.partitionBy(*FILE_KEY).orderBy("split")
-        splits = scanned.groupBy("split", *FILE_KEY).agg(
-            F.expr("min(counter) + max(header_lines) AS first_counter"),
-            (F.sum(size).over(in_file) - size).alias("lines_before"),
+        split_key = [*FILE_KEY, "uri", "split_start"]
+        in_file = Window.partitionBy(*FILE_KEY).orderBy("uri", "split_start")
+        header_lines = (~F.lag("uri").over(in_file).eqNullSafe(F.col("uri"))).cast("int")
+        size = F.expr("lines - header_lines")
+        splits = (
+            scanned.groupBy(*split_key)
+            .agg(F.expr("count(*) AS lines"), F.expr("min(counter) AS first_counter"))
+            .withColumn("header_lines", header_lines)
+            .select(
+                *split_key,
+                F.expr("first_counter + header_lines AS first_counter"),
+                (F.sum(size).over(in_file) - size).alias("lines_before"),
+            )
         )
+        ranks = {snapshot_id: len(FEEDS) * rank for rank, snapshot_id in enumerate(self.ids)}
+        feed_no = F.expr(f"array_position(array{FEEDS}, feed)")
+        file_no = lookup("snapshot_id", ranks, "bigint") + feed_no
         return (
             spread(scanned, "counter")
-            .join(F.broadcast(splits), ["split", *FILE_KEY])
+            .join(splits, split_key)
             .where("counter >= first_counter")
-            .selectExpr(
-                *FILE_KEY,
-                "split + counter - first_counter AS line_id",
-                "lines_before + counter - first_counter AS loc_id",
-                "line_text",
-            )
+            .selectExpr(*FILE_KEY, "lines_before + counter - first_counter AS loc_id", "line_text")
+            .withColumn("line_id", F.shiftleft(file_no, _POSITION_BITS) + F.col("loc_id"))
         )
 
 
-def read_feed_folder(spark: SparkSession, folder: str) -> FileDownloads:
-    """The downloads in a folder, of which only the headers are read yet.
+def read_feed_folder(
+    spark: SparkSession, folder: str, ids: Iterable[int] | None = None
+) -> FileDownloads:
+    """All downloads in a folder, or those with the given ids; no other file is listed or opened."""
+    folders = _snapshot_folders(spark, folder)
+    wanted = folders.keys() if ids is None else folders.keys() & ids
+    return _open_folders(spark, {snapshot_id: folders[snapshot_id] for snapshot_id in wanted})
 
-    The folder holds ``<snapshot id>/<feed>.csv`` or, as Spark partitions it,
-    ``snapshot_id=<id>/feed=<feed>``.
-    """
-    snapshot_id, feed = (F.regexp_extract("uri", _FEED_PATH, group) for group in (1, 2))
-    file_key = {"snapshot_id": snapshot_id.try_cast("bigint"), "feed": feed}
-    return _open(spark, lambda file_format: _scan(spark, folder, file_format).withColumns(file_key))
+
+def newest_first(spark: SparkSession, folder: str) -> Iterator[FileDownloads]:
+    """The downloads in a folder one by one, each opened only when it is asked for."""
+    folders = _snapshot_folders(spark, folder)
+    for snapshot_id in sorted(folders, reverse=True):
+        yield _open_folders(spark, {snapshot_id: folders[snapshot_id]})
 
 
-def read_csv_feed(spark: SparkSession, name: str, path: str) -> Feed:
+def read_csv_feed(
+    spark: SparkSession, name: str, path: str, date_formats: Sequence[str] = LABEL_FORMATS
+) -> Feed:
     """The confirmed, deaths or recovered feed from a CSV file of any name and width."""
     file_key = {"snapshot_id": F.expr("0L"), "feed": F.lit(name)}
-    files = _open(spark, lambda file_format: _scan(spark, path, file_format).withColumns(file_key))
-    header = files.snapshots[0].headers[name] if files.snapshots else Header(())
+    files = _open(scan_text(spark, [path]).withColumns(file_key), [0])
+    header = files.snapshots[0].headers[name]
     if header.problem:
         raise ValueError(f"The {name} feed at {path} cannot be read: {header.problem}")
-    return Feed(name, files.parsed([name]).select("line_id", *PLACE, "totals"), header.labels)
+    lines = files.parsed([name]).select("line_id", *PLACE, "totals")
+    return Feed(name, lines, header.labels, tuple(date_formats))
+
+
+def scan_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The non-blank lines of all files under some paths, each with its file and split."""
+    lines = spark.read.text(list(paths), recursiveFileLookup=True).selectExpr(
+        "value AS line_text",
+        "_metadata.file_path AS uri",
+        "_metadata.file_block_start AS split_start",
+        "_metadata.file_modification_time AS modified_at",
+    )
+    return lines.where(~is_blank("line_text"))
+
+
+def first_lines(lines: DataFrame, *keep: str) -> DataFrame:
+    """For each file of :func:`scan_text`, the ``names`` in its first line."""
+    counted = lines.withColumn("counter", F.monotonically_increasing_id())
+    first = counted.groupBy("uri", *keep).agg(
+        F.expr("min_by(line_text, struct(split_start, counter)) AS header")
+    )
+    return first.withColumn("names", split_fields("header"))
+
 
+def _snapshot_folders(spark: SparkSession, folder: str) -> dict[int, str]:
+    found = (re.fullmatch(_SNAPSHOT_FOLDER, path) for path in find_files(spark, folder, "*"))
+    return {int(match[1]): match[0] for match in found if match}
 
-def _scan(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    files = spark.read.format(file_format).load(path, recursiveFileLookup=True)
-    return files.selectExpr(
-        "*", "_metadata.file_path AS uri", "_metadata.file_block_start AS split_start"
+
+def _open_folders(spark: SparkSession, folders: Mapping[int, str]) -> FileDownloads:
+    snapshot_id, feed = (F.regexp_extract("uri", _FEED_PATH, group) for group in (1, 2))
+    file_key = {"snapshot_id": snapshot_id.try_cast("bigint"), "feed": feed}
+    return _open(scan_text(spark, list(folders.values())).withColumns(file_key), sorted(folders))
+
+
+def _open(lines: DataFrame, ids: Sequence[int]) -> FileDownloads:
+    """Compare the headers of all parts where they lie, and fetch one for each feed."""
+    found = (
+        first_lines(lines.where(F.col("snapshot_id").isin(list(ids))), *FILE_KEY, "modified_at")
+        .groupBy(*FILE_KEY)
+        .agg(
+            F.expr("min_by(names, uri) AS names"),
+            F.expr("min(names) = max(names) AS parts_agree"),
+            F.expr("convert_timezone('UTC', CAST(max(modified_at) AS TIMESTAMP_NTZ)) fetched_at"),
+        )
+        .collect()
     )
 
+    def snapshot(snapshot_id: int) -> Snapshot:
+        files = [row for row in found if row.snapshot_id == snapshot_id]
+        headers = {row.feed: Header(tuple(row.names), row.parts_agree) for row in files}
+        fetched_at = max((row.fetched_at for row in files), default=None)
+        return Snapshot(snapshot_id, fetched_at, dict.fromkeys(FEEDS, Header(())) | headers)
 
-def _open(spark: SparkSession, scan: Callable[[str], DataFrame]) -> FileDownloads:
-    """List the files that ``scan`` finds and assigns to snapshots and feeds, and read headers."""
-    fetched_at = "convert_timezone('UTC', CAST(modificationTime AS TIMESTAMP_NTZ)) AS fetched_at"
-    listing = scan("binaryFile").selectExpr(*FILE_KEY, "uri", "path", fetched_at)
-    parts = sorted(listing.where("snapshot_id IS NOT NULL").collect())
-    notices = [
-        _notice(spark, snapshot_id, list(own_parts))
-        for snapshot_id, own_parts in groupby(parts, lambda part: part.snapshot_id)
-    ]
-    snapshots = read_snapshots(small_table(spark, notices, SCHEMAS["feed_snapshots"]))
-    text = scan("text").withColumnRenamed("value", "line_text")
-    return FileDownloads(snapshots, text, tuple(part.uri for part in parts))
-
-
-def _notice(spark: SparkSession, snapshot_id: int, parts: Sequence[Row]) -> tuple:
-    first_parts = {part.feed: part.path for part in reversed(parts)}
-    headers = [first_line(spark, first_parts[f]) if f in first_parts else None for f in FEEDS]
-    return (snapshot_id, max(part.fetched_at for part in parts), *headers)
+    return FileDownloads(tuple(map(snapshot, ids)), lines)

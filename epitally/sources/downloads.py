@@ -39,6 +39,7 @@ class Header:
     """The column names of one file; none if its download failed."""
 
     names: tuple[str, ...]
+    parts_agree: bool = True
 
     @cached_property
     def value_positions(self) -> list[int]:
@@ -66,6 +67,8 @@ class Header:
             return "missing_place_column"
         if len(set(self.names)) < len(self.names):
             return "repeated_column"
+        if not self.parts_agree:
+            return "differing_parts"
         return None if self.labels else "no_value_column"
 
 
@@ -74,7 +77,7 @@ class Snapshot:
     """One download of the three feeds."""
 
     snapshot_id: int
-    fetched_at: datetime
+    fetched_at: datetime | None
     headers: Mapping[str, Header]
 
     @property

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.functions.constants import constant
-from epitally.functions.dates import header_date
+from epitally.functions.dates import LABEL_FORMATS, header_date
 from epitally.functions.numbers import finite
 from epitally.functions.places import PLACE, TABLE_PLACE, clean_places
 from epitally.operators.balance import spread
@@ -19,6 +20,8 @@ from epitally.operators.joins import first_per_key
 from epitally.operators.reshape import pack, unpack
 from epitally.sources.tables import FEEDS, read_table
 
+logger = logging.getLogger(__name__)
+
 IDENTIFIERS = ("line_id", *TABLE_PLACE)
 
 
@@ -33,9 +36,12 @@ class Feed:
     name: str
     lines: DataFrame
     labels: tuple[str, ...]
+    date_formats: tuple[str, ...] = LABEL_FORMATS
 
     @classmethod
-    def from_wide(cls, name: str, wide: DataFrame) -> Feed:
+    def from_wide(
+        cls, name: str, wide: DataFrame, date_formats: Sequence[str] = LABEL_FORMATS
+    ) -> Feed:
         """Pack a wide table, in which every column but ``line_id`` and the place is a date."""
         missing = [column for column in IDENTIFIERS if column not in wide.columns]
         if missing:
@@ -44,37 +50,43 @@ class Feed:
         if not date_columns:
             raise ValueError(f"The {name} feed has no date column")
         labels = tuple(map(column_label, date_columns))
-        return cls(name, with_place(pack(wide, IDENTIFIERS)), labels)
+        return cls(name, with_place(pack(wide, IDENTIFIERS)), labels, tuple(date_formats))
 
     @property
     def dates(self) -> list[date | None]:
         """The day of each value column; None where the label names none."""
-        return [header_date(label) for label in self.labels]
+        return [header_date(label, self.date_formats) for label in self.labels]
 
     def cells(self) -> DataFrame:
         """One row per line and value column, with ``column_no``, ``report_date`` and ``total``."""
         report_date = constant(self.dates, "array<date>")[F.col("column_no")]
-        cells = unpack(self.lines, position="column_no")
-        return cells.withColumn("report_date", report_date).drop("totals")
+        return unpack(self.lines, position="column_no").withColumn("report_date", report_date)
 
     def daily(self, calendar: Sequence[date] | None = None) -> DataFrame:
         """The lines as *daily series*, the form that most jobs take.
 
         A row has ``feed``, ``line_id``, the place as written, ``first_date``, and ``totals`` with
-        one element per day from that date on. Undated columns are left out, and days without a
-        column are missing.
+        one element per day from that date on. Days without a column are missing, and are
+        listed in ``skipped_dates``. A column without a date of its own is left out with a warning.
         """
         dates = self.dates
+        first_columns = {day: at for at, day in reversed(list(enumerate(dates))) if day}
+        used = set(first_columns.values())
+        if unused := [label for at, label in enumerate(self.labels) if at not in used]:
+            logger.warning("Columns of %s left out for want of an own date: %s", self.name, unused)
         calendar = list(calendar or common_calendar(self))
         lines = self.lines
         if calendar != dates:
-            columns = [dates.index(day) if day in dates else -1 for day in calendar]
+            columns = [first_columns.get(day, -1) for day in calendar]
             picks = constant(columns, "array<int>")
             by_day = F.transform(
                 F.array("totals"), lambda t: F.transform(picks, lambda i: F.get(t, i))
             )
             lines = lines.withColumn("totals", by_day[0])
-        return lines.withColumns({"feed": F.lit(self.name), "first_date": F.lit(calendar[0])})
+        skipped = constant([day for day in calendar if day not in first_columns], "array<date>")
+        return lines.withColumns(
+            {"feed": F.lit(self.name), "first_date": F.lit(calendar[0]), "skipped_dates": skipped}
+        )
 
 
 def column_label(name: str) -> str:
@@ -118,8 +130,15 @@ def read_lines(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
 
 
 def days(series: DataFrame) -> DataFrame:
-    """One row per daily series and day, with ``day_no``, ``total`` and ``report_date``."""
-    return unpack(series).withColumn("report_date", F.expr("date_add(first_date, day_no)"))
+    """One row per cell of each daily series, with ``day_no``, ``total`` and ``report_date``."""
+    return dated(unpack(series), "day_no")
+
+
+def dated(rows: DataFrame, day_no: str) -> DataFrame:
+    """Add the ``report_date`` of a position in the series, and drop days that have no column."""
+    rows = rows.withColumn("report_date", F.expr(f"date_add(first_date, {day_no})"))
+    has_skips = "skipped_dates" in rows.columns
+    return rows.where("NOT array_contains(skipped_dates, report_date)") if has_skips else rows
 
 
 def first_line_per_place(series: DataFrame) -> DataFrame:

@@ -21,18 +21,21 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(new_file, False).close()
 
 
+def write_line(spark: SparkSession, path: str, line: str) -> None:
+    """Create a file of one line, which appears whole or not at all."""
+    file_system, draft = _resolve(spark, f"{path}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(line.encode())
+    if not file_system.rename(draft, _resolve(spark, path)[1]):
+        raise OSError(f"Cannot create {path}")
+
+
 def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a UTF-8 text file, compressed or not, without a byte order mark."""
-    jvm = spark._jvm
+    """The first line of a UTF-8 text file."""
     file_system, text_file = _resolve(spark, path)
-    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
-    codec = codecs.getCodec(text_file)
-    stream = file_system.open(text_file)
-    text = jvm.java.io.InputStreamReader(
-        codec.createInputStream(stream) if codec else stream, "UTF-8"
-    )
-    with closing(jvm.java.io.BufferedReader(text)) as reader:
-        return (reader.readLine() or "").removeprefix("\ufeff")
+    text = spark._jvm.java.io.InputStreamReader(file_system.open(text_file), "UTF-8")
+    with closing(spark._jvm.java.io.BufferedReader(text)) as reader:
+        return reader.readLine() or ""
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -40,6 +40,20 @@ def test_labels_read_alike_in_rows_and_headers(spark):
     assert {label: header_date(label) for label in LABELS} == LABELS
 
 
+def test_date_formats_are_a_parameter_tried_in_order(spark):
+    formats = ["d.M.yyyy", "MMM d, yyyy", "d MMMM yyyy", "dd-MMM-yy", "d/M/yy", "M/d/yy"]
+    labels = {
+        **dict.fromkeys(["5.3.2024", "Mar 5, 2024", "5 March 2024", "05-Mar-24"], date(2024, 3, 5)),
+        "5/3/24": date(2024, 3, 5),
+        "5/13/24": date(2024, 5, 13),
+        **dict.fromkeys(["5x3x2024", "Feb 30, 2024", "5 Mar 2024", "2024-03-05"]),
+    }
+    assert evaluate(spark, labels, "string", label_date("x", formats)) == list(labels.values())
+    assert {label: header_date(label, formats) for label in labels} == labels
+    with pytest.raises(ValueError, match="no date format"):
+        header_date("3/24", ["M/yy"])
+
+
 @settings(database=None)
 @given(st.dates())
 def test_a_written_label_reads_back(day):

@@ -11,7 +11,10 @@ import pytest
 from epitally.catalog import jobs
 from epitally.cli import main
 from epitally.operators import ordering
+from epitally.plans.dashboard.totals import sum_by_country, sum_by_period
 from epitally.plans.panel import daily
+from epitally.plans.panel.archive import load_archive
+from epitally.plans.panel.cells import attach_by_place
 from epitally.plans.panel.daily import PANEL_SCHEMA, build_panel, daily_panel
 from epitally.plans.panel.exports import (
     PUBLISHED_FIELDS,
@@ -36,11 +39,12 @@ from epitally.plans.panel.publishing import (
     refresh_panel,
     skipped_table,
 )
-from epitally.session import session_settings
+from epitally.session import materialize, session_settings
 from epitally.sources.csv_files import read_csv_feed, read_feed_folder
 from epitally.sources.downloads import read_downloads
 from epitally.sources.feeds import Feed
 from epitally.sources.reports import read_reports
+from epitally.sources.stored import publish, read_published
 from epitally.sources.tables import FEEDS, small_table
 from epitally.statements import statement
 from tests.support import (
@@ -58,6 +62,20 @@ from tests.worked_examples import ALIGNED, REPEATED_RECOVERED, UNEQUAL_WIDTHS
 # Made-up names that are hard on CSV and JSON writers.
 HARD_NAMES = ["", None, " a ", "NA", '"', 'a,"b"', "a\nb", "a\r\nb", "a\rb", "\\", "#", "Рим\t/"]
 
+PER_CELL_JOBS = (
+    "active_cases_and_rates",
+    "daily_panel_by_key",
+    "dense_row_key",
+    "dimension_join",
+    "fill_from_column",
+    "fill_missing_totals",
+    "null_safe_left_join",
+    "repair_falling_totals",
+    "rolling_growth",
+    "row_key_join",
+    "spread_backlogs",
+)
+
 
 def write_download(folder: Path, snapshot_id: int, files: dict[str, str]) -> str:
     (folder / str(snapshot_id)).mkdir(parents=True)
@@ -102,11 +120,12 @@ def test_three_files_of_any_name_convert_to_an_export(spark, tmp_path, target):
     assert_same_rows(read_csv_export(spark, target), expected_panel(spark, UNEQUAL_WIDTHS))
 
 
-def test_a_daily_series_follows_the_calendar_not_the_header(spark, tmp_path):
+def test_a_daily_series_follows_the_calendar_not_the_header(spark, tmp_path, caplog):
     path = tmp_path / "cases.csv"
     path.write_text(f"{PLACE_HEADER},3/4/20,notes,2020-03-01,3/2/20\n,A,1,1,9,0,2,5\n")
     series = read_csv_feed(spark, "confirmed", str(path)).daily()
     assert rows_of(series, "first_date", "totals") == [(date(2020, 3, 1), [2, 5, None, 9])]
+    assert "left out for want of an own date: ['notes']" in caplog.text
 
 
 @pytest.mark.parametrize(("text", "problem"), [("", "no_header"), ("a,b", "missing_place_column")])
@@ -152,6 +171,54 @@ def test_wide_feeds_may_differ_in_width(spark, tmp_path, name):
     assert deaths[:6] == ([0, 1, 1, 3, 1, -3] if name == "daily_panel" else [0, 1, 2, 3, 4, 1])
 
 
+def test_a_date_that_recovered_lacks_gives_one_row_without_a_line(spark):
+    place = ("P", "C", 1, 1)
+    confirmed = spark.createDataFrame(wide_table([(place, [1, 2, 3, 4])])).drop("d_1_3_24")
+    recovered = make_feed(spark, "recovered", [(place, [7]), (place, [8])])
+    cells = attach_by_place(Feed.from_wide("confirmed", confirmed), recovered)
+    expected = [(1, 0, 7), (1, 10, 8), (2, None, None), (4, None, None)]
+    assert rows_of(cells, "confirmed", "recovered_line_id", "recovered") == expected
+
+
+@pytest.mark.parametrize("name", PER_CELL_JOBS)
+def test_a_header_that_skips_a_day_gives_no_cell_for_it(spark, tmp_path, name):
+    table = wide_table([(("P", "C", i, 1), [1, 2, 3, 4]) for i in range(2)]).drop("d_1_3_24")
+    data_dir = write_tables(tmp_path, {f"{feed}_wide": table for feed in FEEDS})
+    expected = [(date(2024, 1, number),) for number in (1, 1, 2, 2, 4, 4)]
+    assert rows_of(jobs()[name](spark, data_dir), "report_date") == expected
+
+
+def test_filled_differences_are_the_panel_s_confirmed_counts(spark, tmp_path):
+    _, *lines = csv.reader(ALIGNED["confirmed"].splitlines())
+    typed = [(*line[:2], *(float(x) if x else None for x in line[2:])) for line in lines]
+    table = wide_table([(line[:4], line[4:]) for line in typed])
+    filled = jobs()["fill_from_column"](spark, write_tables(tmp_path, {"confirmed_wide": table}))
+    expected = rows_of(expected_panel(spark, ALIGNED), "row_key", "confirmed")
+    assert [row[2] for row in rows_of(filled)] == [count for _, count in expected]
+
+
+@pytest.mark.parametrize(
+    ("roll_up", "name"),
+    [(sum_by_country, "country_daily_totals"), (sum_by_period, "location_period_totals")],
+)
+def test_roll_ups_take_a_published_panel(spark, awkward_dir, target, roll_up, name):
+    published = publish(daily_panel(spark, awkward_dir), target)
+    assert_same_rows(roll_up(published), connect(awkward_dir).sql(statement(name)))
+
+
+def test_the_panel_s_shuffles_are_bounded(spark, sample_dir, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    for module in (daily, ordering):
+        monkeypatch.setattr(module, "materialize", recording)
+    plans.append(plan_of(daily_panel(spark, sample_dir)))
+    assert "".join(plans).count("- Exchange ") <= 12
+
+
 def test_a_much_repeated_recovered_place_is_split_up(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(ordering, "_has_large_group", lambda rows, group_by: True)
     monkeypatch.setattr(daily, "COPIES_PER_CHUNK", 2)
@@ -183,10 +250,56 @@ def test_lines_keep_their_order_across_splits_and_parts(spark, tmp_path):
     (parts / "b.csv").write_bytes((header + "".join(lines[50:500])).encode())
     (parts / "c.csv.gz").write_bytes(gzip.compress((header + "".join(lines[500:])).encode()))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        numbered = typed_lines(read_feed_folder(spark, str(tmp_path)), ["confirmed"])
+        numbered = typed_lines(read_feed_folder(spark, str(tmp_path / "my feeds")), ["confirmed"])
         assert rows_of(numbered, "loc_id", "totals") == [(i, [i]) for i in range(600)]
 
 
+@pytest.mark.parametrize("second", [f"{PLACE_HEADER},1/2/24\nQ,C,1,1,2", "Q,C,1,1,2"])
+def test_a_part_with_another_header_or_none_is_refused(spark, tmp_path, second):
+    (tmp_path / "a.csv").write_text(f"{PLACE_HEADER},1/1/24\nP,C,1,1,1")
+    (tmp_path / "b.csv").write_text(second)
+    with pytest.raises(ValueError, match="differing_parts"):
+        read_csv_feed(spark, "confirmed", str(tmp_path))
+
+
+def test_blank_lines_before_the_header_are_skipped(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("  \n" * 99 + f'{PLACE_HEADER},"Mar 5, 2024"\nP,C,1,1,7')
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        cells = read_csv_feed(spark, "deaths", str(tmp_path), ["MMM d, yyyy"]).cells()
+    assert rows_of(cells, "report_date", "total") == [(date(2024, 3, 5), 7)]
+
+
+def test_a_refresh_opens_no_file_of_an_older_snapshot(spark, tmp_path, target):
+    write_download(tmp_path / "feeds", 1, {})
+    # This file is corrupt on purpose: reading it would fail the test.
+    (tmp_path / "feeds" / "1" / "confirmed.csv.gz").write_text("not compressed")
+    panel = refresh_panel(spark, write_download(tmp_path / "feeds", 2, ALIGNED), target)
+    assert_same_rows(panel, expected_panel(spark, ALIGNED))
+
+
+def test_an_archive_loads_around_its_unusable_files(spark, tmp_path, target):
+    files = {
+        "march": f'\n\nline_id,{PLACE_HEADER},5 March 2024,notes\n\n7," P, ""x""",NA,1,2,1e3,9',
+        "april": f"4/1/24,{PLACE_HEADER},line_id\n,P,C,1,2,7",
+        "headless": "7,P,C,1,2,3",
+        "undated": f"line_id,{PLACE_HEADER},2024/05/01\n7,P,C,1,2,3",
+    }
+    (tmp_path / "old" / "deaths").mkdir(parents=True)
+    for name, text in files.items():
+        (tmp_path / "old" / "deaths" / f"{name}.csv").write_text(text)
+    cells = load_archive(spark, str(tmp_path / "old"), target, ["d MMMM yyyy", "M/d/yy"])
+    assert rows_of(cells, "report_date", "line_id", "province_state", "country", "total") == [
+        (None, 7, ' P, "x"', None, 9),
+        (date(2024, 3, 5), 7, ' P, "x"', None, 1000),
+        (date(2024, 4, 1), 7, "P", "C", None),
+    ]
+    refused = rows_of(read_published(spark, f"{target}/refused"))
+    assert {Path(uri).stem: reason for uri, reason in refused} == {
+        "headless": "missing_place_column",
+        "undated": "no_date_column",
+    }
+
+
 def test_damaged_lines_are_kept_and_quarantined(spark, tmp_path, target):
     # The damage is made up for this test.
     lines = ["P,C,1,1,5,NA", "P,C,1", "P,C,north,1,5,6,7", 'P,C,1,1,"1,204",2']
