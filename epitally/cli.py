@@ -18,6 +18,7 @@ from epitally.sources.csv_files import read_csv_feed
 from epitally.sources.downloads import read_downloads
 from epitally.sources.stored import publish
 from epitally.sources.tables import FEEDS, read_table, stream_table
+from epitally.streaming.incidence import IncidenceAlerts
 from epitally.streaming.increments import DailyIncrements
 from epitally.streaming.ingest import HourlyActivity, ReportIngest
 from epitally.streaming.matching import RecoveredJoin
@@ -93,6 +94,9 @@ def _stream(options: argparse.Namespace) -> None:
     if options.what == "panel":
         read_lines = partial(read_table, spark, options.source, "feed_lines")
         job, table = PanelRefresh(spark, options.target, read_lines), "feed_snapshots"
+    elif options.what == "incidence-alerts":
+        register = read_table(spark, options.source, "place_register")
+        job, table = IncidenceAlerts(spark, options.target, register), "case_reports"
     else:
         job, table = REPORT_STREAMS[options.what](spark, options.target), "case_reports"
     stream = stream_table(spark, options.source, table, options.files_per_batch)
@@ -120,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     add("update", _update, DOWNLOAD_TABLES)
     refresh = add("refresh", _refresh)
     refresh.add_argument("--snapshot", type=int, help="this download instead of the newest usable")
-    stream = add("stream", _stream, ["panel", *REPORT_STREAMS])
+    stream = add("stream", _stream, ["panel", "incidence-alerts", *REPORT_STREAMS])
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int, help="the most files in one micro-batch")
     return parser

@@ -1,14 +1,5 @@
--- uses: wide_cells
-WITH populations AS (
-    SELECT struct_pack(province_state := coalesce(province_state, 'Not defined'),
-                       country := if(country_region = ' Azerbaijan', 'Azerbaijan', country_region),
-                       latitude := if(isfinite(lat), lat, NULL),
-                       longitude := if(isfinite(lon), lon, NULL)) AS place,
-           arg_max(population, place_id) AS population
-    FROM place_register
-    WHERE population > 0
-    GROUP BY ALL
-), incidences AS (
+-- uses: wide_cells, populations
+WITH incidences AS (
     SELECT line_id, report_date, population,
            total - lag(total, 14) OVER (PARTITION BY line_id ORDER BY report_date) AS cases_14d,
            cases_14d * 100000 / population AS incidence

@@ -125,14 +125,18 @@ def incidence_per_100k(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_incidence(read_lines(spark, data_dir, "confirmed"), register)
 
 
-def rank_incidence(series: DataFrame, register: DataFrame) -> DataFrame:
-    """Relate cases to the newest positive population of each place, and rank all places per day."""
-    populations = (
+def populations(register: DataFrame) -> DataFrame:
+    """The newest positive population of each cleaned place."""
+    return (
         clean_places(register.where("population > 0"))
         .groupBy(*PLACE)
         .agg(F.expr("max_by(population, place_id) AS population"))
     )
-    lines = null_safe_join(clean_places(series), populations, PLACE, "left")
+
+
+def rank_incidence(series: DataFrame, register: DataFrame) -> DataFrame:
+    """Relate cases to the population of each place, and rank all places per day."""
+    lines = null_safe_join(clean_places(series), populations(register), PLACE, "left")
     incidences = (
         days(materialize(deal_out(lines.drop(*PLACE), "line_id")))
         .where("day_no >= 14")

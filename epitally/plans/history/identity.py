@@ -11,6 +11,7 @@ from epitally.functions.places import PLACE, PLACE_SCHEMA, UNKNOWN_PROVINCE, cle
 from epitally.operators.components import with_component
 from epitally.operators.joins import first_per_key, null_safe_join
 from epitally.operators.ordering import with_position
+from epitally.plans.history.arrivals import Arrivals
 from epitally.session import materialize, work_folder
 from epitally.sources.downloads import Downloads, read_downloads
 from epitally.sources.stored import StoredTable
@@ -36,11 +37,12 @@ def assign_stable_ids(downloads: Downloads, target: str) -> DataFrame:
 def register_places(downloads: Downloads, target: str) -> DataFrame:
     """Add the unseen places of each new usable download to the register, and return it.
 
-    Ids count on from the register's size in order of first appearance, so none ever changes.
+    Ids count on from the register's size in order of first appearance, so none ever changes. A
+    download that comes after a newer one is skipped with a warning.
     """
     register = id_register(downloads.spark, target)
     appearance = ["snapshot_id", "line_id"]
-    for job in downloads.usable().after(register.last_batch()).in_jobs():
+    for _, job in Arrivals(downloads.usable(), f"{target}/arrivals").pending():
         known = register.read()
         places = clean_places(job.parsed(["confirmed"])).select(*PLACE, *appearance)
         unseen = null_safe_join(first_per_key(places, PLACE, appearance), known, PLACE, "anti")

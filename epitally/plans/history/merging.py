@@ -2,7 +2,8 @@
 
 The table has a row per feed, place and date, and is stored a series at a time: the dates, totals
 and daily counts as arrays, beside the starting totals and the reports that were merged in. A merge
-rewrites only the series that it changes, and never shuffles single cells.
+reads only the buckets of the places that it hears from, rewrites only the series that it changes,
+and never shuffles single cells.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from epitally.operators.joins import aggregate_by, never_broadcast, null_safe_jo
 from epitally.operators.reshape import computed_once, unpack
 from epitally.session import materialize, work_folder
 from epitally.sources.feeds import first_line_per_place, read_series
+from epitally.sources.partitioned import PartitionedTable, by_bucket
 from epitally.sources.reports import (
     OUTCOME_SCHEMA,
     SERIES_KEY,
@@ -50,7 +52,7 @@ def start_from_feeds(series: DataFrame, target: str) -> None:
         "*", "totals AS start_totals", f"CAST(array() AS {_REPORTS}) AS reports"
     )
     rows = _with_daily_counts(start.withColumn("dates", F.expr(_START_DATES)))
-    _series_table(series.sparkSession, target).replace(rows, batch=0)
+    _series_table(series.sparkSession, target).write(rows, batch=0)
 
 
 def merge_reports(reports: DataFrame, target: str) -> DataFrame:
@@ -64,9 +66,10 @@ def merge_reports(reports: DataFrame, target: str) -> DataFrame:
     table = _series_table(spark, target)
     by_series = "collect_list(struct(report_date, published_at, report_id, total)) AS incoming"
     incoming = materialize(aggregate_by(current_reports(reports), SERIES_KEY, by_series))
-    touched = null_safe_join(table.read(), incoming.select(*SERIES_KEY), SERIES_KEY, "semi")
+    keys = incoming.select(*SERIES_KEY)
+    touched = null_safe_join(table.read_near(keys), keys, SERIES_KEY, "semi")
     changed = _overlay(null_safe_join(incoming, never_broadcast(touched), SERIES_KEY, "left"))
-    table.upsert(_with_daily_counts(changed))
+    table.write(_with_daily_counts(changed))
     return merged_totals(spark, target)
 
 
@@ -112,5 +115,5 @@ def _with_daily_counts(series: DataFrame) -> DataFrame:
     return carried.withColumn("daily_counts", F.expr(counts))
 
 
-def _series_table(spark: SparkSession, target: str) -> StoredTable:
-    return StoredTable(spark, f"{target}/totals", _SCHEMA, SERIES_KEY)
+def _series_table(spark: SparkSession, target: str) -> PartitionedTable:
+    return PartitionedTable(spark, f"{target}/totals", _SCHEMA, by_bucket(spark, PLACE), SERIES_KEY)

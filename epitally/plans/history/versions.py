@@ -2,8 +2,7 @@
 
 A download holds one value per feed, cleaned place and date: the total on the earliest line that
 has one, in the leftmost column. Downloads are compared series by series, and only the cells that
-differ ever become rows. Tables use the snapshot id as their batch number, which is how they know
-what they have applied.
+differ ever become rows. A download that comes after a newer one is skipped with a warning.
 """
 
 from __future__ import annotations
@@ -19,8 +18,10 @@ from epitally.functions.constants import constant, lookup
 from epitally.functions.places import PLACE, PLACE_SCHEMA, clean_places
 from epitally.operators.joins import last_per_key, never_broadcast, null_safe_join
 from epitally.operators.reshape import unpack
+from epitally.plans.history.arrivals import Arrivals
 from epitally.session import materialize, work_folder
 from epitally.sources.downloads import FILE_KEY, Downloads, read_downloads
+from epitally.sources.partitioned import PartitionedTable, by_day
 from epitally.sources.reports import ENTRY_KEY, SERIES_KEY
 from epitally.sources.stored import DELETED, StoredTable
 from epitally.sources.tables import small_table
@@ -46,9 +47,8 @@ def apply_snapshots(downloads: Downloads, target: str) -> DataFrame:
     """Apply each new usable download to the stored totals, and return the whole change log."""
     totals = totals_table(downloads.spark, target)
     log = StoredTable(downloads.spark, f"{target}/changes", CHANGE_SCHEMA)
-    for job, changes in pending_changes(downloads, totals.last_batch()):
-        unlogged = F.col("snapshot_id").isin(job.after(log.last_batch()).ids)
-        log.append(changes.where(unlogged).where("previous_snapshot_id IS NOT NULL"), job.ids[-1])
+    for number, job, changes in pending_changes(downloads, target):
+        log.append(changes.where("previous_snapshot_id IS NOT NULL"), number)
         values = changes.selectExpr("*", "new_total AS total", f"new_total IS NULL AS {DELETED}")
         for snapshot_id in job.ids:
             totals.upsert(values.where(F.col("snapshot_id") == snapshot_id), snapshot_id)
@@ -67,8 +67,9 @@ def total_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extend_history(downloads: Downloads, target: str) -> DataFrame:
     """Close and open versions for each new usable download, and return the whole history."""
-    history = StoredTable(downloads.spark, target, HISTORY_SCHEMA, (*ENTRY_KEY, "version_no"))
-    for job, changes in pending_changes(downloads, history.last_batch()):
+    path, key = f"{target}/history", (*ENTRY_KEY, "version_no")
+    history = PartitionedTable(downloads.spark, path, HISTORY_SCHEMA, by_day("report_date"), key)
+    for number, job, changes in pending_changes(downloads, target):
         fetched = {snapshot.snapshot_id: snapshot.fetched_at for snapshot in job.snapshots}
         events = changes.select(
             *ENTRY_KEY,
@@ -76,38 +77,44 @@ def extend_history(downloads: Downloads, target: str) -> DataFrame:
             F.expr("snapshot_id AS from_snapshot_id"),
             lookup("snapshot_id", fetched, "string").cast("timestamp_ntz").alias("valid_from"),
         )
-        history.upsert(_versions(events, history.read()), job.ids[-1])
+        history.write(_versions(events, history.read_near(events, number)), number)
     return history.read()
 
 
 def pending_changes(
-    downloads: Downloads, applied: int | None
-) -> Iterator[tuple[Downloads, DataFrame]]:
-    """Job by job, the usable downloads after ``applied`` and the changes that each one brings.
+    downloads: Downloads, target: str
+) -> Iterator[tuple[int, Downloads, DataFrame]]:
+    """In numbered jobs, the usable downloads that ``target`` lacks and the changes they bring.
 
     The very first download has no predecessor, so all its values are inserts.
     """
     usable = downloads.usable()
-    for job in usable.after(applied).in_jobs():
-        if applied is not None and applied not in usable.ids:
-            raise ValueError(f"Snapshot {applied} was applied last and is needed for comparison")
-        yield job, _changes(usable.only([applied, *job.ids]), list(pairwise([applied, *job.ids])))
-        applied = job.ids[-1]
+    arrivals = Arrivals(usable, f"{target}/arrivals")
+    for number, job in arrivals.pending():
+        ids = [arrivals.last_id, *job.ids]
+        if ids[0] is not None and ids[0] not in usable.ids:
+            raise ValueError(f"Snapshot {ids[0]} was applied last and is needed for comparison")
+        yield number, job, _changes(usable.only(ids), list(pairwise(ids)))
 
 
 def _changes(downloads: Downloads, steps: Sequence[tuple[int | None, int]]) -> DataFrame:
     headers = [header for snapshot in downloads.snapshots for header in snapshot.headers.values()]
     calendar = sorted({day for header in headers for day in header.dates if day})
     by_snapshot = F.expr("map_from_entries(collect_list(struct(snapshot_id, totals))) AS versions")
-    series = materialize(_values(downloads, calendar).groupBy(*SERIES_KEY).agg(by_snapshot))
+    series = _values(downloads, calendar).groupBy(*SERIES_KEY).agg(by_snapshot)
     step = constant(
         [{"previous_snapshot_id": old, "snapshot_id": new} for old, new in steps],
         "array<struct<snapshot_id bigint, previous_snapshot_id bigint>>",
     )
-    return (
+    changed = materialize(
         series.select("*", F.inline(step))
         .selectExpr("*", "versions[previous_snapshot_id] AS old", "versions[snapshot_id] AS new")
-        .select("*", F.posexplode(constant(calendar, "array<date>")).alias("i", "report_date"))
+        .where("old IS DISTINCT FROM new")
+        .drop("versions")
+    )
+    cells = F.posexplode(constant(calendar, "array<date>")).alias("i", "report_date")
+    return (
+        changed.select("*", cells)
         .where("old[i] IS DISTINCT FROM new[i]")
         .selectExpr(
             "snapshot_id",

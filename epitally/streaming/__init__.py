@@ -1,8 +1,8 @@
 """Structured Streaming jobs over the live reports and the download notices.
 
-Reports can be any amount late and none may be dropped, so there are no watermarks. State that
-grows only with the number of places lives in Spark's state store. State that grows with the number
-of reports lives in stored tables, of which a batch reads only the days that it touches.
+Reports can be any amount late and none may be dropped, so there are no watermarks. State lives in
+stored tables that are partitioned by day or by a hash of the place, and a batch reads, writes and
+compacts only the partitions that it touches.
 
 A job keeps its checkpoint and its tables together in one target folder. Every write carries the
 number of its micro-batch, so a batch that is replayed after a stop changes nothing twice.

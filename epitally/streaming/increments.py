@@ -13,6 +13,7 @@ from epitally.functions.places import PLACE, PLACE_SCHEMA, is_complete_place
 from epitally.operators.balance import spread
 from epitally.operators.joins import null_safe_join
 from epitally.session import materialize
+from epitally.sources.partitioned import PartitionedTable
 from epitally.sources.reports import (
     ENTRY_KEY,
     PUBLICATION_ORDER,
@@ -20,7 +21,6 @@ from epitally.sources.reports import (
     clean_reports,
     current_reports,
 )
-from epitally.sources.stored import StoredTable
 from epitally.streaming.runner import StreamingJob, run_over_reports
 
 DAILY_SCHEMA = (
@@ -38,13 +38,13 @@ class DailyIncrements(StreamingJob):
     """Upserts new and changed daily rows. As in the panel, an incomplete place stays cumulative."""
 
     @property
-    def daily(self) -> StoredTable:
-        return self.table("daily", DAILY_SCHEMA, *ENTRY_KEY)
+    def daily(self) -> PartitionedTable:
+        return self.by_place("daily", DAILY_SCHEMA, ENTRY_KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         incoming = materialize(current_reports(clean_reports(spread(batch, "report_id"))))
-        affected = _affected(self.daily.read(batch_id), incoming)
-        self.daily.upsert(_recount(affected.unionByName(incoming, True)), batch_id)
+        affected = _affected(self.daily.read_near(incoming, batch_id), incoming)
+        self.daily.write(_recount(affected.unionByName(incoming, True)), batch_id)
 
     def result(self) -> DataFrame:
         columns = ("feed", *PLACE, "report_date", "total", "previous_date", "daily_count")

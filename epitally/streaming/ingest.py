@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from epitally.operators.balance import spread
 from epitally.session import materialize
+from epitally.sources.partitioned import PartitionedTable, by_day
 from epitally.sources.reports import (
     OUTCOME_SCHEMA,
     clean_reports,
@@ -14,12 +15,9 @@ from epitally.sources.reports import (
     is_valid,
     with_outcome,
 )
-from epitally.sources.stored import StoredTable
 from epitally.streaming.runner import (
-    SEEN_SCHEMA,
     StreamingJob,
     fresh_reports,
-    on_days_of,
     run_over_reports,
     with_publication_day,
 )
@@ -45,18 +43,17 @@ class ReportIngest(StreamingJob):
     """Appends each report once, to the accepted table or with its reason to the quarantine."""
 
     @property
-    def accepted(self) -> StoredTable:
-        return self.table("accepted", LANDED_SCHEMA)
+    def accepted(self) -> PartitionedTable:
+        return self.partitioned("accepted", LANDED_SCHEMA, by_day("published_on"))
 
     @property
-    def quarantine(self) -> StoredTable:
-        return self.table("quarantine", LANDED_SCHEMA)
+    def quarantine(self) -> PartitionedTable:
+        return self.partitioned("quarantine", LANDED_SCHEMA, by_day("published_on"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        landed = self.accepted.read(batch_id).union(self.quarantine.read(batch_id))
-        fresh = with_outcome(fresh_reports(batch, landed))
-        self.accepted.append(fresh.where("outcome = 'accepted'"), batch_id)
-        self.quarantine.append(fresh.where("outcome != 'accepted'"), batch_id)
+        fresh = with_outcome(fresh_reports(batch, batch_id, self.accepted, self.quarantine))
+        self.accepted.write(fresh.where("outcome = 'accepted'"), batch_id)
+        self.quarantine.write(fresh.where("outcome != 'accepted'"), batch_id)
 
     def result(self) -> DataFrame:
         return self.accepted.read().union(self.quarantine.read()).drop("published_on")
@@ -66,17 +63,14 @@ class HourlyActivity(StreamingJob):
     """Adds each batch's counts to the hours that it touches."""
 
     @property
-    def seen(self) -> StoredTable:
-        return self.table("seen", SEEN_SCHEMA)
-
-    @property
-    def hours(self) -> StoredTable:
-        return self.table("hours", ACTIVITY_SCHEMA, "window_start", "feed")
+    def hours(self) -> PartitionedTable:
+        key = ("feed", "window_start")
+        return self.partitioned("hours", ACTIVITY_SCHEMA, by_day("window_start"), key)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         key = list(self.hours.key)
         reports = materialize(self._distinct_reports(with_publication_day(batch), batch_id))
-        self.seen.append(reports.where("is_new"), batch_id)
+        self.seen.write(reports.where("is_new"), batch_id)
         hour = F.window("published_at", "1 hour")["start"].alias("window_start")
         added = reports.groupBy("feed", hour).agg(
             F.expr("sum(count) AS deliveries"),
@@ -87,14 +81,14 @@ class HourlyActivity(StreamingJob):
         )
         counts = ("deliveries", "reports", "invalid_reports", "late_reports")
         totals = (
-            added.unionByName(self.hours.read(batch_id).join(added, key, "semi"))
+            added.unionByName(self.hours.read_near(added, batch_id).join(added, key, "semi"))
             .groupBy(*key)
             .agg(
                 *[F.expr(f"sum({name}) AS {name}") for name in counts],
                 F.expr("max(max_delay_days) AS max_delay_days"),
             )
         )
-        self.hours.upsert(totals, batch_id)
+        self.hours.write(totals, batch_id)
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -102,8 +96,7 @@ class HourlyActivity(StreamingJob):
     def _distinct_reports(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Each report with its ``count`` of deliveries; only a valid one has a ``delay``."""
         delivered = clean_reports(spread(batch, "report_id").groupBy(batch.columns).count())
-        seen = on_days_of(batch, self.seen.read(batch_id), "published_on")
-        marks = seen.selectExpr("report_id", "true AS is_seen")
+        marks = self.seen.read_near(batch, batch_id).selectExpr("report_id", "true AS is_seen")
         return delivered.join(marks, "report_id", "left").select(
             "report_id",
             "published_at",

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from epitally.functions.places import PLACE, PLACE_SCHEMA
 from epitally.operators.joins import null_safe_join
 from epitally.session import work_folder
+from epitally.sources.partitioned import PartitionedTable, by_day
 from epitally.sources.reports import valid_reports
-from epitally.sources.stored import DELETED, StoredTable
+from epitally.sources.stored import DELETED
 from epitally.sources.tables import stream_table
-from epitally.streaming.runner import SEEN_SCHEMA, StreamingJob, fresh_reports, on_days_of
+from epitally.streaming.runner import SEEN_SCHEMA, StreamingJob, fresh_reports
 
 MATCH_HOURS = 24
 
@@ -45,29 +46,31 @@ class RecoveredJoin(StreamingJob):
     """
 
     @property
-    def reports(self) -> StoredTable:
-        return self.table("reports", REPORT_SCHEMA)
+    def reports(self) -> PartitionedTable:
+        return self.partitioned("reports", REPORT_SCHEMA, by_day("report_date"))
 
     @property
-    def pairs(self) -> StoredTable:
-        return self.table("pairs", PAIR_SCHEMA, "confirmed_report_id", "recovered_report_id")
+    def pairs(self) -> PartitionedTable:
+        key = ("confirmed_report_id", "recovered_report_id")
+        return self.partitioned("pairs", PAIR_SCHEMA, by_day("report_date"), key)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where("feed IN ('confirmed', 'recovered')")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.reports.read(batch_id)
-        fresh = valid_reports(fresh_reports(batch, stored))
-        self.reports.append(fresh, batch_id)
-        earlier = on_days_of(fresh, stored, "report_date")
+        fresh = valid_reports(fresh_reports(batch, batch_id, self.reports))
+        self.reports.write(fresh, batch_id)
+        earlier = self.reports.read_near(fresh, batch_id)
         new_confirmed, new_recovered = _side(fresh, "confirmed"), _side(fresh, "recovered")
         matches = _match(new_confirmed, new_recovered.union(_side(earlier, "recovered")))
         late_matches = _match(_side(earlier, "confirmed"), new_recovered)
         unmatched = new_confirmed.join(matches, "confirmed_report_id", "anti")
         added = matches.union(late_matches).unionByName(unmatched, allowMissingColumns=True)
-        withdrawn = late_matches.selectExpr("confirmed_report_id", f"true AS {DELETED}").distinct()
+        withdrawn = late_matches.selectExpr(
+            "confirmed_report_id", "report_date", f"true AS {DELETED}"
+        ).distinct()
         changes = added.withColumn(DELETED, F.lit(False)).unionByName(withdrawn, True)
-        self.pairs.upsert(changes, batch_id)
+        self.pairs.write(changes, batch_id)
 
     def result(self) -> DataFrame:
         return self.pairs.read()
@@ -83,5 +86,11 @@ def _side(reports: DataFrame, feed: str) -> DataFrame:
 
 
 def _match(confirmed: DataFrame, recovered: DataFrame) -> DataFrame:
+    """The time of publication is part of the join key, so a much corrected entry is split up."""
+    period = f"({{}}_at - TIMESTAMP_NTZ '0001-01-01') DIV INTERVAL {MATCH_HOURS} HOURS"
+    nearby = confirmed.selectExpr("*", "explode(array(-1, 0, 1)) AS shift").withColumn(
+        "period", F.expr(f"{period.format('confirmed')} + shift")
+    )
+    dated = recovered.withColumn("period", F.expr(period.format("recovered")))
     in_time = f"abs(confirmed_at - recovered_at) <= INTERVAL {MATCH_HOURS} HOURS"
-    return null_safe_join(confirmed, recovered, _MATCH_KEY).where(in_time)
+    return null_safe_join(nearby, dated, [*_MATCH_KEY, "period"]).where(in_time)

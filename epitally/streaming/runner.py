@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from epitally.functions.places import PLACE
 from epitally.operators.balance import spread
+from epitally.operators.joins import null_safe_join
 from epitally.session import (
     SHUFFLE_SETTING,
     materialize,
@@ -19,8 +21,9 @@ from epitally.session import (
     shuffle_width,
     work_folder,
 )
+from epitally.sources.partitioned import PartitionedTable, by_bucket, by_day
 from epitally.sources.reports import clean_reports
-from epitally.sources.stored import StoredTable
+from epitally.sources.stored import DELETED, StoredTable
 from epitally.sources.tables import stream_table
 
 SEEN_SCHEMA = "report_id bigint, published_on date"
@@ -34,7 +37,7 @@ class StreamingJob(ABC):
     target: str
 
     output_mode: ClassVar[str] = "append"
-    settings: ClassVar[Mapping[str, str]] = {}
+    compact_after: ClassVar[int] = 16
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, whose output :meth:`apply` receives batch by batch."""
@@ -58,8 +61,7 @@ class StreamingJob(ABC):
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
         # A query copies the session's settings when it starts.
-        settings = {SHUFFLE_SETTING: str(shuffle_width(self.spark)), **self.settings}
-        with session_settings(self.spark, settings):
+        with session_settings(self.spark, {SHUFFLE_SETTING: str(shuffle_width(self.spark))}):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -67,9 +69,27 @@ class StreamingJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: str, *key: str) -> StoredTable:
-        """One of the job's stored tables."""
-        return StoredTable(self.spark, f"{self.target}/{name}", schema, key)
+    @property
+    def seen(self) -> PartitionedTable:
+        """The ids of the reports so far, for jobs that must count each only once."""
+        return self.partitioned("seen", SEEN_SCHEMA, by_day("published_on"))
+
+    def table(self, name: str, schema: str) -> StoredTable:
+        """One of the job's tables that is small, or that is replaced whole."""
+        return StoredTable(self.spark, f"{self.target}/{name}", schema)
+
+    def partitioned(
+        self, name: str, schema: str, partitioning: str, key: Sequence[str] = ()
+    ) -> PartitionedTable:
+        """One of the job's growing tables, with its files sorted by the last column of the key."""
+        path = f"{self.target}/{name}"
+        return PartitionedTable(
+            self.spark, path, schema, partitioning, key, key[-1:], self.compact_after
+        )
+
+    def by_place(self, name: str, schema: str, key: Sequence[str]) -> PartitionedTable:
+        """A :meth:`partitioned` table that keeps the rows of a place together."""
+        return self.partitioned(name, schema, by_bucket(self.spark, PLACE), key)
 
 
 def run_over_reports(job: type[StreamingJob], spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,15 +98,14 @@ def run_over_reports(job: type[StreamingJob], spark: SparkSession, data_dir: str
     return job(spark, work_folder(spark, job.__name__)).catch_up(stream)
 
 
-def on_days_of(batch: DataFrame, stored: DataFrame, day: str) -> DataFrame:
-    """The stored rows whose date column ``day`` has a value that occurs in the batch.
-
-    The days become a plain filter, so that Parquet statistics skip the files of all other days.
-    """
-    if not stored.inputFiles():
-        return stored
-    days = [value for (value,) in batch.select(day).distinct().collect()]
-    return stored.where(F.col(day).isin(days))
+def changes_between(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows to write so that a table holds ``new`` in place of ``old``."""
+    values = F.struct(*[name for name in old.columns if name not in key])
+    both = null_safe_join(
+        old.select(*key, values.alias("old")), new.select(*key, values.alias("new")), key, "full"
+    )
+    changed = both.where("old IS DISTINCT FROM new")
+    return changed.selectExpr(*key, "new.*", f"new IS NULL AS {DELETED}")
 
 
 def with_publication_day(batch: DataFrame) -> DataFrame:
@@ -94,9 +113,10 @@ def with_publication_day(batch: DataFrame) -> DataFrame:
     return batch.withColumn("published_on", F.expr("CAST(published_at AS DATE)"))
 
 
-def fresh_reports(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """The cleaned reports of a batch that ``seen`` lacks, once each and stored for reuse."""
+def fresh_reports(batch: DataFrame, batch_id: int, *seen: PartitionedTable) -> DataFrame:
+    """The cleaned reports that no earlier batch put into a ``seen`` table, once each and stored."""
     batch = with_publication_day(batch)
-    distinct = spread(batch, "report_id").distinct()
-    unseen = distinct.join(on_days_of(batch, seen, "published_on"), "report_id", "anti")
+    unseen = spread(batch, "report_id").distinct()
+    for table in seen:
+        unseen = unseen.join(table.read_near(clean_reports(batch), batch_id), "report_id", "anti")
     return materialize(clean_reports(unseen))

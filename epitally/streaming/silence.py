@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.places import PLACE, PLACE_SCHEMA
+from epitally.operators.joins import null_safe_join
 from epitally.session import materialize
+from epitally.sources.partitioned import PartitionedTable, by_day
 from epitally.sources.reports import with_clean_place
-from epitally.sources.stored import StoredTable
-from epitally.streaming.runner import StreamingJob, run_over_reports
+from epitally.sources.stored import DELETED
+from epitally.sources.tables import small_table
+from epitally.streaming.runner import StreamingJob, changes_between, run_over_reports
 
 SILENT_HOURS = 72
 
-ALERT_SCHEMA = (
-    f"{PLACE_SCHEMA}, silent_since timestamp_ntz, resumed_at timestamp_ntz, silent_hours bigint"
-)
+SILENCE_SCHEMA = f"{PLACE_SCHEMA}, silent_since timestamp_ntz, resumed_at timestamp_ntz"
+SPELL_SCHEMA = f"{SILENCE_SCHEMA}, first_at timestamp_ntz"
+
+_KEY = (*PLACE, "silent_since")
+_LIMIT = f"INTERVAL {SILENT_HOURS} HOURS"
+_CLOCK_SCHEMA = "now timestamp_ntz"
 
 
 def stream_silent_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,40 +32,84 @@ def stream_silent_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class SilentPlaces(StreamingJob):
-    """Tracks each place's spells of activity as session windows; the gaps between are alerts.
+    """Tracks each place's spells of activity; the silences after them become alerts.
 
-    A late report merges or splits sessions, and the clock moves for all places at once, so the
-    alerts are derived anew from the sessions after each batch. There is about one per place.
+    A batch revisits only the places that it hears from, and those whose last spell ended on the
+    days that the clock, the latest publication so far, has just left three days behind.
     """
 
-    output_mode = "complete"
-    # Tasks merge their own sessions before the shuffle, so a busy place sends only a few rows.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    @property
+    def spells(self) -> PartitionedTable:
+        return self.by_place("spells", SPELL_SCHEMA, _KEY)
+
+    @property
+    def silences(self) -> PartitionedTable:
+        return self.partitioned("silences", SILENCE_SCHEMA, by_day("silent_since"), _KEY)
 
     @property
-    def alerts(self) -> StoredTable:
-        return self.table("alerts", ALERT_SCHEMA)
+    def alerts(self) -> PartitionedTable:
+        return self.partitioned("alerts", SILENCE_SCHEMA, by_day("silent_since"), _KEY)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            with_clean_place(stream)
-            .groupBy(*PLACE, F.session_window("published_at", f"{SILENT_HOURS} hours"))
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # A day is shorter than any silence, so its first and last sign of life say it all.
+        signs = materialize(
+            with_clean_place(batch)
+            .groupBy(*PLACE, F.expr("CAST(published_at AS DATE) AS day"))
             .agg(
                 F.expr("min(published_at) AS first_at"), F.expr("max(published_at) AS silent_since")
             )
+            .drop("day")
         )
+        before = self._clock(batch_id)
+        now = max(filter(None, [before, signs.agg(F.max("silent_since")).first()[0]]), default=None)
+        if now is None:
+            return
+        known = null_safe_join(self.spells.read_near(signs, batch_id), signs, PLACE, "semi")
+        changes = materialize(changes_between(known, _spells(signs.unionByName(known, True)), _KEY))
+        self.spells.write(changes, batch_id)
+        self.silences.write(changes, batch_id)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        spells = materialize(batch.drop("session_window"))
-        clock = spells.select(F.max("silent_since")).scalar()
-        in_order = Window.partitionBy(*PLACE).orderBy("first_at")
-        alerts = (
-            spells.withColumn("resumed_at", F.lead("first_at").over(in_order))
-            .withColumn("silence", F.nvl("resumed_at", clock) - F.col("silent_since"))
-            .where(f"silence > INTERVAL {SILENT_HOURS} HOURS")
-            .withColumn("silent_hours", F.expr("silence DIV INTERVAL 1 HOUR"))
-        )
-        self.alerts.replace(alerts, batch_id)
+        alerts = changes.withColumn(DELETED, F.expr(f"{DELETED} OR NOT {_is_long(now)}"))
+        if before and before < now:
+            days = range(_deadline_day(before), _deadline_day(now) + 1)
+            expired = self.silences.read(batch_id, days).where(
+                f"{_is_long(now)} AND NOT {_is_long(before)}"
+            )
+            untouched = null_safe_join(expired, changes.select(*_KEY), _KEY, "anti")
+            alerts = alerts.unionByName(untouched.withColumn(DELETED, F.lit(False)), True)
+        self.alerts.write(alerts, batch_id)
+        clock = small_table(self.spark, [(now,)], _CLOCK_SCHEMA)
+        self.table("clock", _CLOCK_SCHEMA).replace(clock, batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        hours = F.expr(f"{_silence(self._clock() or datetime.min)} DIV INTERVAL 1 HOUR")
+        return self.alerts.read().withColumn("silent_hours", hours)
+
+    def _clock(self, before: int | None = None) -> datetime | None:
+        return self.table("clock", _CLOCK_SCHEMA).read(before).agg(F.max("now")).first()[0]
+
+
+def _spells(periods: DataFrame) -> DataFrame:
+    """Merge each place's periods of activity wherever no silence lies between them."""
+    in_order = Window.partitionBy(*PLACE).orderBy("first_at", "silent_since")
+    heard_until = F.max("silent_since").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    spell = F.count_if(F.col("first_at") - F.col("heard_until") > F.expr(_LIMIT)).over(in_order)
+    return (
+        periods.withColumn("heard_until", heard_until)
+        .withColumn("spell", spell)
+        .groupBy(*PLACE, "spell")
+        .agg(F.expr("min(first_at) AS first_at"), F.expr("max(silent_since) AS silent_since"))
+        .withColumn("resumed_at", F.lead("first_at").over(in_order))
+    )
+
+
+def _silence(clock: datetime) -> str:
+    return f"(nvl(resumed_at, TIMESTAMP_NTZ '{clock}') - silent_since)"
+
+
+def _is_long(clock: datetime) -> str:
+    return f"({_silence(clock)} > {_LIMIT})"
+
+
+def _deadline_day(clock: datetime) -> int:
+    return (clock - timedelta(hours=SILENT_HOURS) - datetime(1970, 1, 1)).days

@@ -8,16 +8,11 @@ from pyspark.sql import functions as F
 from epitally.functions.places import PLACE, PLACE_SCHEMA
 from epitally.operators.joins import aggregate_by, null_safe_join
 from epitally.session import materialize
+from epitally.sources.partitioned import PartitionedTable, by_day
 from epitally.sources.reports import ENTRY_KEY, clean_reports, valid_reports
 from epitally.sources.stored import StoredTable
 from epitally.sources.tables import FEEDS
-from epitally.streaming.runner import (
-    SEEN_SCHEMA,
-    StreamingJob,
-    fresh_reports,
-    on_days_of,
-    run_over_reports,
-)
+from epitally.streaming.runner import StreamingJob, fresh_reports, run_over_reports
 
 _REPORT = "struct<published_at timestamp_ntz, report_id bigint, total double>"
 _FEED_TOTALS = "confirmed double, deaths double, recovered double"
@@ -43,18 +38,14 @@ class CurrentTotals(StreamingJob):
     """Keeps the first and last report of each entry, and the number of its reports."""
 
     @property
-    def seen(self) -> StoredTable:
-        return self.table("seen", SEEN_SCHEMA)
-
-    @property
-    def entries(self) -> StoredTable:
-        return self.table("entries", ENTRY_SCHEMA, *ENTRY_KEY)
+    def entries(self) -> PartitionedTable:
+        return self.partitioned("entries", ENTRY_SCHEMA, by_day("report_date"), ENTRY_KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = valid_reports(fresh_reports(batch, self.seen.read(batch_id)))
-        self.seen.append(fresh, batch_id)
+        fresh = valid_reports(fresh_reports(batch, batch_id, self.seen))
+        self.seen.write(fresh, batch_id)
         report = "struct(published_at, report_id, total)"
-        stored = on_days_of(fresh, self.entries.read(batch_id), "report_date")
+        stored = self.entries.read_near(fresh, batch_id)
         added = fresh.selectExpr(
             *ENTRY_KEY, f"{report} earliest", f"{report} latest", "1L versions"
         )
@@ -67,7 +58,7 @@ class CurrentTotals(StreamingJob):
             "max(latest) AS latest",
             "sum(versions) AS versions",
         )
-        self.entries.upsert(merged, batch_id)
+        self.entries.write(merged, batch_id)
 
     def result(self) -> DataFrame:
         return self.entries.read().selectExpr(
@@ -83,13 +74,13 @@ class CurrentTotals(StreamingJob):
 
 
 class CountryBoard(StreamingJob):
-    """Aggregates the standing reports of each place, and republishes their sums per country."""
+    """Aggregates the standing reports of each place, and adds their changes to the board."""
 
     output_mode = "update"
 
     @property
-    def standing(self) -> StoredTable:
-        return self.table("standing", STANDING_SCHEMA, *PLACE)
+    def standing(self) -> PartitionedTable:
+        return self.by_place("standing", STANDING_SCHEMA, PLACE)
 
     @property
     def board(self) -> StoredTable:
@@ -108,13 +99,18 @@ class CountryBoard(StreamingJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # The state store only advances if the batch is read, even when its write is skipped.
-        self.standing.upsert(materialize(batch), batch_id)
+        updated = materialize(batch)
+        stored = self.standing.read_near(updated, batch_id)
+        replaced = null_safe_join(stored, updated, PLACE, "semi")
+        self.standing.write(updated, batch_id)
+        negated = [f"-{feed}" for feed in FEEDS]
         countries = (
-            self.standing.read()
+            self.board.read(batch_id)
+            .union(updated.selectExpr("country", *FEEDS, "1", "newest_date"))
+            .union(replaced.selectExpr("country", *negated, "-1", "newest_date"))
             .groupBy("country")
             .agg(
-                *[F.expr(f"nvl(sum({feed}), 0) AS {feed}") for feed in FEEDS],
-                F.expr("count(*) AS places"),
+                *[F.expr(f"nvl(sum({name}), 0) AS {name}") for name in (*FEEDS, "places")],
                 F.expr("max(newest_date) AS newest_date"),
             )
         )

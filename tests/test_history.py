@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import shutil
+from pathlib import Path
 
 import pytest
 
+from epitally.plans.history.arrivals import Arrivals
 from epitally.plans.history.identity import assign_stable_ids, id_register
 from epitally.plans.history.merging import invalid_reports, merge_reports, start_from_feeds
 from epitally.plans.history.versions import apply_snapshots, extend_history, totals_table
@@ -37,6 +39,7 @@ def test_history_grows_one_snapshot_at_a_time(downloads, target, stated):
 def test_changes_survive_a_stop_between_the_log_and_the_totals(spark, downloads, target, stated):
     apply_snapshots(downloads.only([-1, 2]), target)
     shutil.rmtree(f"{target}/totals/batch=2")
+    Path(target, "arrivals", "ids=-1_2").unlink()
     apply_snapshots(downloads, target)
     assert_same_rows(apply_snapshots(downloads, target), stated("snapshot_changes"))
     totals = totals_table(spark, target).read()
@@ -50,6 +53,14 @@ def test_the_last_applied_snapshot_must_still_be_there(downloads, target):
         extend_history(downloads.only([5]), target)
 
 
+def test_a_late_snapshot_is_reported(downloads, target, caplog):
+    assert [job.ids for _, job in Arrivals(downloads.only([-1, 5]), target).pending()] == [[-1, 5]]
+    arrivals = Arrivals(downloads.usable(), target)
+    assert [(number, job.ids) for number, job in arrivals.pending()] == [(1, [8])]
+    assert arrivals.late_ids == [2]
+    assert "Snapshot 2 skipped: it came after 5" in caplog.text
+
+
 def test_ids_are_only_ever_added(spark, downloads, target, stated):
     assign_stable_ids(downloads.only([-1]), target)
     assign_stable_ids(downloads, target)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from epitally.session import session_settings, shared_folder
+from epitally.sources.partitioned import PartitionedTable
 from epitally.sources.stored import StoredTable
 from epitally.sources.tables import small_table
 from tests.support import rows_of
@@ -61,6 +62,25 @@ def test_upserts_update_delete_and_compact(spark, tmp_path):
     assert rows_of(table.read(before=2)) == steps[1][1]
 
 
+def test_partitions_are_read_and_compacted_on_their_own(spark, target):
+    def rows(*values):
+        return small_table(spark, values, f"{SCHEMA}, is_deleted boolean")
+
+    table = PartitionedTable(spark, target, SCHEMA, "length(name)", ["name"], compact_after=2)
+    table.write(rows(("a", 1, False), ("b", 1, False), ("cc", 1, False)))
+    untouched = table.read(partitions=[2]).inputFiles()
+    table.write(rows(("a", 2, False)))
+    table.write(rows(("a", 9, False)), batch=1)
+    assert len(table.read_near(rows(("z", 0, False))).inputFiles()) == 2
+
+    reopened = PartitionedTable(spark, target, SCHEMA, "0", ["name"], compact_after=2)
+    reopened.write(rows(("b", None, True)))
+    assert len(table.read(partitions=[1]).inputFiles()) == 1
+    assert table.read(partitions=[2]).inputFiles() == untouched
+    assert rows_of(table.read()) == [("a", 2), ("cc", 1)]
+    assert rows_of(table.read(before=2)) == [("a", 2), ("b", 1), ("cc", 1)]
+
+
 def test_settings_are_restored_or_unset_again(spark):
     changed = {"spark.sql.session.timeZone": "Asia/Tokyo", "spark.sql.files.minPartitionNum": "3"}
     with session_settings(spark, changed):

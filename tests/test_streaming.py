@@ -8,12 +8,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from epitally.sources.partitioned import PartitionedTable
 from epitally.sources.tables import read_table, stream_table
 from epitally.statements import statement
+from epitally.streaming.incidence import IncidenceAlerts
 from epitally.streaming.increments import DailyIncrements
 from epitally.streaming.ingest import HourlyActivity, ReportIngest
 from epitally.streaming.matching import RecoveredJoin
 from epitally.streaming.refresh import PanelRefresh
+from epitally.streaming.runner import StreamingJob
 from epitally.streaming.silence import SilentPlaces
 from epitally.streaming.totals import CountryBoard, CurrentTotals
 from tests.support import assert_same_rows, connect, day, input_table, moment, rows_of
@@ -26,9 +29,16 @@ REPORT_JOBS = {
     "stream_recovered_join": RecoveredJoin,
     "stream_hourly_activity": HourlyActivity,
     "stream_silent_places": SilentPlaces,
+    "stream_incidence_alerts": IncidenceAlerts,
 }
 
 
+def new_job(name, spark, target, data_dir):
+    if REPORT_JOBS[name] is IncidenceAlerts:
+        return IncidenceAlerts(spark, target, read_table(spark, data_dir, "place_register"))
+    return REPORT_JOBS[name](spark, target)
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Add one file per piece to an input table, and return the table as a stream of those files."""
@@ -60,7 +70,7 @@ def reports(*entries):
 @pytest.mark.parametrize("name", REPORT_JOBS)
 def test_batches_and_restarts_do_not_matter(spark, awkward_dir, target, deliver, name):
     deliveries = pq.read_table(f"{awkward_dir}/case_reports.parquet")
-    job = REPORT_JOBS[name](spark, target)
+    job = new_job(name, spark, target, awkward_dir)
     job.catch_up(deliver("case_reports", deliveries[:300]))
     stop_before_commit(target, 0, lose_last_write=False)
     job.catch_up(deliver("case_reports", deliveries[300:550]))
@@ -69,12 +79,60 @@ def test_batches_and_restarts_do_not_matter(spark, awkward_dir, target, deliver,
     assert_same_rows(result, connect(awkward_dir).sql(statement(name)))
 
 
+@pytest.mark.parametrize("name", REPORT_JOBS)
+def test_one_report_reads_one_partition_per_table_also_after_compaction(
+    spark, awkward_dir, target, deliver, monkeypatch, name
+):
+    opened, scan = set(), PartitionedTable._scan
+
+    def watched_scan(table, paths):
+        opened.update((table.path, path.rpartition("/")[2]) for path in paths)
+        return scan(table, paths)
+
+    monkeypatch.setattr(PartitionedTable, "_scan", watched_scan)
+    monkeypatch.setattr(StreamingJob, "compact_after", 1)
+    backlog = [
+        (1000 + 30 * n + i, moment(24 * n), "confirmed", "P", "C", 1, i, f"1/{n + 1}/24", n)
+        for n in range(9)
+        for i in range(30)
+    ]
+    job = new_job(name, spark, target, awkward_dir)
+    job.start(deliver("case_reports", input_table("case_reports", backlog))).awaitTermination()
+    corrections = reports((50, "1/3/24", 7)), reports((51, "1/3/24", 8))
+    job.start(deliver("case_reports", *corrections)).awaitTermination()
+    assert 0 < len(opened) == len({table for table, _ in opened})
+
+
+def test_a_silent_place_is_noticed_when_others_move_the_clock(spark, target, deliver):
+    def from_elsewhere(hour):
+        return input_table("case_reports", [(hour, moment(hour), "x", "Q", "C", 1, 1, None, None)])
+
+    job = SilentPlaces(spark, target)
+    job.catch_up(deliver("case_reports", reports((0, None, None))))
+    assert job.catch_up(deliver("case_reports", from_elsewhere(72))).collect() == []
+    alerts = job.catch_up(deliver("case_reports", from_elsewhere(80)))
+    assert rows_of(alerts, "province_state", "resumed_at", "silent_hours") == [("P", None, 80)]
+
+
+def test_a_correction_merges_two_incidence_alerts(spark, target, deliver):
+    register = spark.createDataFrame(input_table("place_register", [(1, "P", "C", 1, 1, 100_000)]))
+    job = IncidenceAlerts(spark, target, register)
+    totals = [0] * 7 + [100, 49, 150, 50]
+    alerts = job.catch_up(
+        deliver("case_reports", reports(*[(n, str(day(n)), x) for n, x in enumerate(totals)]))
+    )
+    columns = ("opened_on", "closed_on", "peak_incidence")
+    assert rows_of(alerts, *columns) == [(day(7), day(8), 100), (day(9), None, 150)]
+    alerts = job.catch_up(deliver("case_reports", reports((99, str(day(8)), 50))))
+    assert rows_of(alerts, *columns) == [(day(7), None, 150)]
+
+
 def test_a_late_total_rewrites_only_its_neighbours(spark, target, deliver):
     on_time = reports(*[(n, f"1/{n}/24", 10 * n) for n in (1, 2, 3, 5, 6)])
     job = DailyIncrements(spark, target)
     job.catch_up(deliver("case_reports", on_time))
     job.catch_up(deliver("case_reports", reports((9, "1/4/24", 37))))
-    rewritten = spark.read.parquet(job.daily.live_folders()[-1])
+    rewritten = spark.read.parquet(f"{job.daily.path}/batch=1")
     expected = [(day(2), 10), (day(3), 7), (day(4), 13)]
     assert rows_of(rewritten, "report_date", "daily_count") == expected
 
