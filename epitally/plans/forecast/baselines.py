@@ -30,7 +30,7 @@ BASELINE_RATES = {
 BACKTEST_HORIZONS = (1, 7, 14)
 
 _EACH_HORIZON = f"explode(sequence(1, {HORIZON_DAYS})) AS horizon"
-_LAST_DATE = "date_add(first_date, size(totals) - 1) AS last_date"
+LAST_DATE = "date_add(first_date, size(totals) - 1) AS last_date"
 _FORECAST_DATE = "date_add(last_date, horizon) AS forecast_date"
 
 
@@ -55,7 +55,7 @@ def extend_trends(series: DataFrame, fit_days: int = 28, min_points: int = 7) ->
                 'xx', s.xx + p.x * p.x, 'xy', s.xy + p.x * p.y))
     """
     return (
-        series.selectExpr("feed", "line_id", _LAST_DATE, f"inline(array({sums}))")
+        series.selectExpr("feed", "line_id", LAST_DATE, f"inline(array({sums}))")
         .where(f"n >= {min_points}")
         .selectExpr("*", _EACH_HORIZON)
         .selectExpr(
@@ -78,7 +78,15 @@ def forecast_seasonal_smoothing(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def smooth_and_extend(series: DataFrame) -> DataFrame:
-    """Smooth the rises with a damped trend and a weekday pattern; a missing rise has no error."""
+    """:func:`extend_rises` for each daily series."""
+    return extend_rises(series.withColumn("rises", rises()).selectExpr("*", LAST_DATE), "line_id")
+
+
+def extend_rises(rows: DataFrame, *key: str) -> DataFrame:
+    """Smooth the ``rises`` up to ``last_date`` with a damped trend and a weekday pattern.
+
+    A missing rise has no error.
+    """
     # The seven weekday offsets rotate, so that the first always belongs to the coming day.
     expected = f"s.level + {DAMPING}D * s.trend"
     error = f"nvl(rise - ({expected} + s.offsets[0]), 0)"
@@ -94,11 +102,10 @@ def smooth_and_extend(series: DataFrame) -> DataFrame:
     """
     trend_days = f"{DAMPING}D * (1 - pow({DAMPING}D, horizon)) / (1 - {DAMPING}D)"
     return (
-        series.withColumn("rises", rises())
-        .selectExpr("line_id", _LAST_DATE, f"inline(array({state}))")
+        rows.selectExpr(*key, "last_date", f"inline(array({state}))")
         .selectExpr("*", _EACH_HORIZON)
         .selectExpr(
-            "line_id",
+            *key,
             "horizon",
             _FORECAST_DATE,
             f"greatest(level + trend * {trend_days} + offsets[(horizon - 1) % 7], 0) AS forecast",

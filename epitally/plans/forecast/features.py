@@ -1,7 +1,7 @@
 """What the learned models know about a series on a given origin date.
 
-Origins lie a whole number of weeks before the last date, so all of them share a weekday. No
-feature looks past its origin; only ``future`` does, and it serves for labels alone.
+Every date is an origin. No feature looks past its origin; only ``future`` does, and it serves for
+labels alone.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.places import clean_country
-from epitally.functions.series import carried_forward, despiked, gain
+from epitally.functions.series import PLAUSIBLE_JUMP, carried_forward, despiked, gain
 from epitally.operators.joins import never_broadcast, null_safe_join
 from epitally.operators.reshape import computed_once
 from epitally.plans.forecast.baselines import HORIZON_DAYS
@@ -34,19 +34,18 @@ FEATURES = (
     "lumpiness_before",
     "log1p(week)",
     f"ln((week + {PRIOR_CASES}) / (greatest(level, 0) + {PRIOR_CASES}))",
+    *(f"double(weekday(origin_date) = {weekday})" for weekday in range(6)),
 )
 
 # The cases over two weeks at which a series' own trend is half trusted.
 _HALF_RELIABLE_CASES = 50
-# The cases that one day may add beyond the whole week before it, unless it is a typing error.
-_PLAUSIBLE_JUMP = 20
 # Weekly growth beyond this, on a log scale, is more often a fault in reporting than a trend.
 _TREND_LIMIT = 0.6
 _PRIOR_WEIGHT = 1e-3
 
 
 def describe_origins(series: DataFrame) -> DataFrame:
-    """One stored row per series and origin, with the columns that :data:`FEATURES` refer to.
+    """One row per series and origin, with the columns that :data:`FEATURES` refer to.
 
     ``age`` is the number of days from the origin to the last date. ``level`` and ``week`` are
     ``origin_total`` and ``week_cases`` with gaps filled and one-day errors removed.
@@ -57,8 +56,7 @@ def describe_origins(series: DataFrame) -> DataFrame:
         F.expr(f"sum(trend_weight * {trend}) / (sum(trend_weight) + 1) AS country_{trend}")
         for trend in _TRENDS
     ]
-    country_trends = signals.groupBy(*key).agg(*means)
-    return materialize(null_safe_join(signals, never_broadcast(country_trends), key))
+    return null_safe_join(signals, never_broadcast(signals.groupBy(*key).agg(*means)), key)
 
 
 def log_ratio(cases: str, base: str, limit: float) -> str:
@@ -86,12 +84,12 @@ def training_set(examples: DataFrame, features: Sequence[str], prior: Sequence[f
 
 def _signals(series: DataFrame) -> DataFrame:
     # The origin's own total has no next day to be checked against, so it is held to a range.
-    highest = f"{_total(1)} + {_cases(1, 8)} + {_PLAUSIBLE_JUMP}"
+    highest = f"{_total(1)} + {_cases(1, 8)} + {PLAUSIBLE_JUMP}"
     return (
         series.withColumn("country", clean_country())
         .transform(computed_once, "carried", carried_forward())
         .transform(computed_once, "smooth", despiked("carried"))
-        .selectExpr("*", "explode(sequence(size(totals) - 1, 0, -7)) AS origin")
+        .selectExpr("*", "explode(sequence(0, size(totals) - 1)) AS origin")
         .withColumn("week_cases", gain(7, "origin"))
         .selectExpr(
             "feed",
@@ -128,4 +126,4 @@ def _cases(until_days_back: int, since_days_back: int) -> str:
 def _lumpiness(week: str, days_back: int) -> str:
     """The share of a week's cases that came on one day, which is high after a dumped backlog."""
     daily = ", ".join(_cases(day, day + 1) for day in range(days_back, days_back + 7))
-    return f"least(greatest({daily}), {week}) / ({week} + {_PLAUSIBLE_JUMP})"
+    return f"least(greatest({daily}), {week}) / ({week} + {PLAUSIBLE_JUMP})"

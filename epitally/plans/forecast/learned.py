@@ -1,19 +1,17 @@
 """Forecasts by models that are trained across all series at once.
 
-Each job trains on what was known at its test origin, forecasts from that origin and from the last
-date with the same model, and publishes ``forecasts`` and their test ``quality`` in its target. The
-quality table also says where under ``models`` the trained model was saved.
+Each job trains two models on every origin and horizon: one on what was known at its test origin, to
+forecast from there, and one on everything, to forecast from the last date. It publishes
+``forecasts`` and their test ``quality`` in its target, and with that the path of the saved model.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,26 +19,23 @@ from epitally.plans.dashboard.countries import country_series
 from epitally.plans.forecast.baselines import HORIZON_DAYS
 from epitally.plans.forecast.features import (
     FEATURES,
-    PRIOR_CASES,
     describe_origins,
     feature_vector,
     log_ratio,
     training_set,
 )
+from epitally.plans.forecast.growth import MODEL_SCHEMA, GrowthModel, fit_growth
 from epitally.session import work_folder
 from epitally.sources.feeds import read_series
 from epitally.sources.stored import publish
+from epitally.sources.tables import small_table
 
 # A week surges if it has this many cases and this multiple of the week before.
 SURGE_CASES = 20
 SURGE_FACTOR = 1.5
 
-_ALL_HORIZONS = tuple(range(1, HORIZON_DAYS + 1))
-_TRAINING_HORIZONS = (3, 7, 14)
-_GROWTH_FEATURES = (*FEATURES, "horizon / 7", *(f"{name} * horizon / 7" for name in FEATURES))
 _SURGE_BAR = f"greatest({SURGE_CASES}, {SURGE_FACTOR}D * week_cases)"
 _SURGE_FEATURES = (*FEATURES, log_ratio(_SURGE_BAR, "week", limit=5), "double(week = 0)")
-_WAS_KNOWN_AT_TEST = f"has_history AND age - horizon >= {HORIZON_DAYS}"
 _REGULARIZATION = 1e-4
 
 # Errors grow with a forecast's gain: faster than counting noise, slower than in proportion.
@@ -56,8 +51,8 @@ def forecast_places(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_series(series: DataFrame, target: str) -> DataFrame:
     """Forecast every series from the last date, and from two weeks before it as a test."""
     origins = describe_origins(series).where("origin_total IS NOT NULL")
-    model = _fit_growth(origins)
-    forecasts = _predict(model, origins.where(f"age IN (0, {HORIZON_DAYS})")).selectExpr(
+    models = fit_growth(origins, [HORIZON_DAYS, 0])
+    forecasts = reduce(DataFrame.union, [_forecast(model, origins) for model in models]).selectExpr(
         "origin_date",
         "line_id",
         "horizon",
@@ -67,7 +62,7 @@ def forecast_series(series: DataFrame, target: str) -> DataFrame:
         "greatest(level + gain, origin_total) AS forecast_total",
         "baseline_total",
     )
-    return _publish_forecasts(forecasts, model, target)
+    return _publish_forecasts(forecasts, models, target)
 
 
 def forecast_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,34 +74,27 @@ def forecast_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_country_totals(series: DataFrame, target: str, coverage: float = 0.8) -> DataFrame:
     """Forecast the summed series of each feed and country, with intervals from past errors."""
     origins = describe_origins(country_series(series).withColumn("line_id", F.lit(0)))
-    model = _fit_growth(origins)
-    predicted = _predict(model, origins)
-    # Cut to a thousandth and a fixed range, the errors have few enough values to be ranked exactly.
-    error = f"rint(1000 * (actual_total - level - gain) / {_ERROR_SCALE})"
-    tails = f"array({(1 - coverage) / 2}, {(1 + coverage) / 2})"
-    bands = (
-        predicted.where(_WAS_KNOWN_AT_TEST)
-        .groupBy("feed", "horizon")
-        .agg(F.expr(f"percentile(least(greatest({error}, -1e5), 1e5) / 1000, {tails}) AS band"))
-    )
-    forecasts = (
-        predicted.where(f"age IN (0, {HORIZON_DAYS})")
-        .join(F.broadcast(bands), ["feed", "horizon"], "left")
-        .selectExpr(
-            "feed",
-            "country",
-            "origin_date",
-            "horizon",
-            "origin_total",
-            "actual_total",
-            "level + gain AS forecast_total",
-            f"level + greatest(gain + least(band[0], 0) * {_ERROR_SCALE}, 0) AS lower_total",
-            f"level + (gain + greatest(band[1], 0) * {_ERROR_SCALE}) AS upper_total",
-            "baseline_total",
+    models = fit_growth(origins, [HORIZON_DAYS, 0])
+    banded = [
+        _forecast(model, origins).join(
+            F.broadcast(_error_bands(model, origins, coverage)), ["feed", "horizon"], "left"
         )
+        for model in models
+    ]
+    forecasts = reduce(DataFrame.union, banded).selectExpr(
+        "feed",
+        "country",
+        "origin_date",
+        "horizon",
+        "origin_total",
+        "actual_total",
+        "level + gain AS forecast_total",
+        f"level + greatest(gain + least(band[0], 0) * {_ERROR_SCALE}, 0) AS lower_total",
+        f"level + (gain + greatest(band[1], 0) * {_ERROR_SCALE}) AS upper_total",
+        "baseline_total",
     )
     covered = "avg(int(actual_total BETWEEN lower_total AND upper_total)) AS coverage"
-    return _publish_forecasts(forecasts, model, target, covered)
+    return _publish_forecasts(forecasts, models, target, covered)
 
 
 def surge_warning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,54 +110,50 @@ def warn_of_surges(series: DataFrame, target: str) -> DataFrame:
         .where("week_cases IS NOT NULL")
         .withColumn("surged", F.expr(f"get(future, 6) - origin_total >= {_SURGE_BAR}"))
     )
-    examples = origins.where("has_history AND age >= 14 AND surged IS NOT NULL").selectExpr(
-        "*", "double(surged) AS label", "1D AS weight"
-    )
-    learner = LogisticRegression(weightCol="weight", regParam=_REGULARIZATION, maxIter=15)
-    model = learner.fit(training_set(examples, _SURGE_FEATURES, prior=[0.0, 1.0]))
-    current = origins.where("age IN (0, 7)").withColumn("features", feature_vector(_SURGE_FEATURES))
+    models = {age: _fit_surges(origins, age) for age in (7, 0)}
+    described = origins.withColumn("features", feature_vector(_SURGE_FEATURES))
+    scored = [model.transform(described.where(f"age = {age}")) for age, model in models.items()]
     probability = vector_to_array("probability")[1].alias("surge_probability")
     warnings = publish(
-        model.transform(current).select(
+        reduce(DataFrame.union, scored).select(
             "origin_date", "line_id", "week_cases", "surged", probability
         ),
         f"{target}/forecasts",
     )
-    _record_training(model, _score_warnings(warnings), target)
+    models[0].save(model_path := _new_model_path(target))
+    _publish_quality(_score_warnings(warnings), model_path, target)
     return warnings
 
 
-def _by_horizon(origins: DataFrame, horizons: Sequence[int]) -> DataFrame:
-    return origins.selectExpr("*", f"explode(array{tuple(horizons)}) AS horizon").selectExpr(
-        "*",
-        "get(future, horizon - 1) AS actual_total",
-        "origin_total + horizon / 7 * IF(week_cases < 0, 0, week_cases) AS baseline_total",
-    )
+def _fit_surges(origins: DataFrame, held_out_days: int) -> LogisticRegressionModel:
+    known = origins.where(f"has_history AND age - 7 >= {held_out_days} AND surged IS NOT NULL")
+    examples = known.selectExpr("*", "double(surged) AS label", "1D AS weight")
+    learner = LogisticRegression(weightCol="weight", regParam=_REGULARIZATION, maxIter=15)
+    return learner.fit(training_set(examples, _SURGE_FEATURES, prior=[0.0, 1.0]))
 
 
-def _fit_growth(origins: DataFrame) -> LinearRegressionModel:
-    """Learn how the pace up to a horizon compares with that of the last week."""
-    pace = "greatest(actual_total - level, 0) * 7 / horizon"
-    examples = (
-        _by_horizon(origins, _TRAINING_HORIZONS)
-        .where(f"{_WAS_KNOWN_AT_TEST} AND actual_total IS NOT NULL")
-        .selectExpr("*", f"{log_ratio(pace, 'week', limit=2)} AS label", "sqrt(week + 1) AS weight")
-    )
-    learner = LinearRegression(weightCol="weight", regParam=_REGULARIZATION)
-    return learner.fit(training_set(examples, _GROWTH_FEATURES, prior=[-1.0, 1.0]))
+def _forecast(model: GrowthModel, origins: DataFrame) -> DataFrame:
+    """The predictions from the last date that the model knows."""
+    return model.predict(origins.where(f"age = {model.held_out_days}"))
 
 
-def _predict(model: LinearRegressionModel, origins: DataFrame) -> DataFrame:
-    """One row per origin and horizon, with the predicted ``gain`` over ``level``."""
-    rows = _by_horizon(origins, _ALL_HORIZONS).withColumn(
-        "features", feature_vector(_GROWTH_FEATURES)
+def _error_bands(model: GrowthModel, origins: DataFrame, coverage: float) -> DataFrame:
+    """Per feed and horizon, the range that held that share of the model's known, scaled errors."""
+    # Cut to a thousandth and a fixed range, the errors have few enough values to be ranked exactly.
+    error = f"rint(1000 * (actual_total - level - gain) / {_ERROR_SCALE})"
+    tails = f"array({(1 - coverage) / 2}, {(1 + coverage) / 2})"
+    return (
+        model.predict(origins.where("has_history"))
+        .where(f"age - horizon >= {model.held_out_days}")
+        .groupBy("feed", "horizon", F.expr(f"least(greatest({error}, -1e5), 1e5) / 1000 AS error"))
+        .count()
+        .groupBy("feed", "horizon")
+        .agg(F.expr(f"percentile(error, {tails}, count) AS band"))
     )
-    pace = f"(week + {PRIOR_CASES}) * exp(least(prediction, 2)) - {PRIOR_CASES}"
-    return model.transform(rows).withColumn("gain", F.expr(f"greatest({pace}, 0) * horizon / 7"))
 
 
 def _publish_forecasts(
-    forecasts: DataFrame, model: MLWritable, target: str, *more_scores: str
+    forecasts: DataFrame, models: list[GrowthModel], target: str, *more_scores: str
 ) -> DataFrame:
     published = publish(forecasts, f"{target}/forecasts")
     quality = published.dropna(subset=["actual_total", "baseline_total"]).selectExpr(
@@ -178,13 +162,18 @@ def _publish_forecasts(
         "avg(abs(baseline_total - actual_total)) AS baseline_mean_abs_error",
         *more_scores,
     )
-    _record_training(model, quality, target)
+    weights = [row for model in models for row in model.rows()]
+    model_path = _new_model_path(target)
+    small_table(forecasts.sparkSession, weights, MODEL_SCHEMA).coalesce(1).write.parquet(model_path)
+    _publish_quality(quality, model_path, target)
     return published.drop("baseline_total")
 
 
-def _record_training(model: MLWritable, quality: DataFrame, target: str) -> None:
-    model_path = f"{target}/models/{uuid.uuid4().hex}"
-    model.save(model_path)
+def _new_model_path(target: str) -> str:
+    return f"{target}/models/{uuid.uuid4().hex}"
+
+
+def _publish_quality(quality: DataFrame, model_path: str, target: str) -> None:
     publish(quality.withColumn("model_path", F.lit(model_path)), f"{target}/quality")
 
 

@@ -8,22 +8,38 @@ from datetime import timedelta
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
 from epitally.catalog import jobs
 from epitally.plans.forecast.baselines import smooth_and_extend
 from epitally.plans.forecast.estimates import estimate_recoveries, nowcast
+from epitally.plans.forecast.features import describe_origins
+from epitally.plans.forecast.growth import fit_growth
 from epitally.plans.forecast.learned import (
     forecast_country_totals,
     forecast_series,
     warn_of_surges,
 )
+from epitally.plans.forecast.reconciliation import (
+    LEVELS,
+    forecast_hierarchy,
+    publish_reconciled,
+    reconcile,
+)
 from epitally.sources.feeds import Feed, read_feeds, read_series
 from epitally.sources.reports import clean_reports, read_reports
 from epitally.sources.stored import read_published
 from epitally.statements import statement
-from tests.support import assert_same_rows, connect, day, input_table, make_series, moment, rows_of
+from tests.support import (
+    assert_same_rows,
+    connect,
+    day,
+    input_table,
+    make_feed,
+    make_series,
+    moment,
+    rows_of,
+)
 
 
 def with_other_ending(series, days):
@@ -54,7 +70,8 @@ def test_place_forecasts_beat_the_baseline(spark, sample_dir, target):
     assert forecasts.where("NOT forecast_total >= origin_total").isEmpty()
     quality = read_published(spark, f"{target}/quality").first()
     assert quality.mean_abs_error < 0.9 * quality.baseline_mean_abs_error
-    assert LinearRegressionModel.load(quality.model_path).numFeatures > 0
+    weights = spark.read.parquet(quality.model_path).where("weight != 0")
+    assert rows_of(weights.select("held_out_days").distinct()) == [(0,), (14,)]
     expected = f"""
         WITH cells AS (SELECT * FROM ({statement("wide_cells")}) WHERE feed = 'confirmed')
         SELECT o.report_date AS origin_date, o.line_id, horizon::INT AS horizon,
@@ -114,6 +131,37 @@ def test_nothing_after_the_origin_matters(spark, sample_dir, target, job, held_o
     assert_same_rows(altered.where(is_test).drop(outcome), real.where(is_test).drop(outcome))
 
 
+def test_the_live_model_learns_from_the_last_day_and_the_test_model_does_not(spark, sample_dir):
+    series = read_series(spark, sample_dir, "confirmed")
+    (test, live), (other_test, other_live) = (
+        fit_growth(describe_origins(own), [14, 0]) for own in (series, with_other_ending(series, 1))
+    )
+    assert other_test.weights == pytest.approx(test.weights)
+    assert other_live.weights != pytest.approx(live.weights, abs=1e-3)
+
+
+def test_reconciled_forecasts_are_the_weighted_least_squares_solution(spark, target):
+    paces = [("A", 3), ("A", -2), ("a", 9), ("B", 5), ("B", -7), (None, 4), ("C", 1), ("C", 0)]
+    lines = [(("P", name, 1, 1), [pace * i + i % 3 for i in range(30)]) for name, pace in paces]
+    names = [("A", "A", "North"), ("a", "A", "North"), ("B", "B", "North"), ("C", "C", "South")]
+    bases = forecast_hierarchy(
+        make_feed(spark, "confirmed", lines).daily(),
+        spark.createDataFrame(input_table("country_names", names)),
+    )
+    nodes = publish_reconciled(reconcile(bases), target).where("horizon = 3").collect()
+    paths = [node[1 : 1 + LEVELS.index(node.node_level)] for node in nodes]
+    assert len(set(paths)) == len(nodes) == 1 + 3 + 4 + 8
+
+    base = np.array([node.base_forecast for node in nodes])
+    children = np.array([[own[:-1] == parent != own for own in paths] for parent in paths])
+    sums = (np.eye(len(paths)) - children)[children.any(axis=1)]
+    expected = base - base * (sums.T @ np.linalg.lstsq(sums * base @ sums.T, sums @ base)[0])
+    assert [node.forecast for node in nodes] == pytest.approx(expected, abs=1e-9)
+    assert 0 in base and not np.allclose(expected, base)
+    with pytest.raises(ValueError, match="not the sum"):
+        publish_reconciled(bases.withColumn("forecast", F.col("base_forecast")), target)
+
+
 def test_nowcasts_beat_carrying_totals_and_use_known_reports_only(spark, sample_dir):
     reports = read_reports(spark, sample_dir)
     estimates = nowcast(reports)
