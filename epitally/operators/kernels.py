@@ -16,6 +16,8 @@ ship_with_tasks(__name__)
 _EDGE_BATCHES_AT_ONCE = 200
 _PRODUCTS_AT_ONCE = 2**18
 _SIMILARITY_SLACK = 1e-13
+_FAN_OUT = 8
+_NEIGHBOURHOOD_PER_PROBE = 24
 
 
 def collapse_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -28,41 +30,53 @@ def collapse_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"node": ids[ids != roots], "parent": roots[ids != roots]})
 
 
-def assign_cells(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Add the number of the pivot that is most similar to each vector."""
+class PivotTree:
+    """Finds the pivots most similar to a vector in time that grows with the log of their number.
+
+    The pivots come in random order, and the first eighth of them form the tree one level up. A
+    vector is compared only with the neighbourhood of its best pivot there.
+    """
+
+    def __init__(self, pivots: np.ndarray, count: int) -> None:
+        self._pivots, self._count, self._above = pivots, min(count, len(pivots)), None
+        if len(pivots) > (size := _NEIGHBOURHOOD_PER_PROBE * count):
+            upper = pivots[: len(pivots) // _FAN_OUT]
+            self._above = PivotTree(upper, count)
+            self._neighbourhoods = _most_similar(upper, pivots, size).astype(np.int32)
+
+    def nearest(self, vectors: np.ndarray) -> np.ndarray:
+        """The numbers of the ``count`` pivots found for each vector, best first."""
+        if self._above is None:
+            return _most_similar(vectors, self._pivots, self._count)
+        guides = self._above.nearest(vectors)[:, 0]
+        found, order = np.empty((len(vectors), self._count), np.int64), np.argsort(guides)
+        for rows in np.split(order, np.flatnonzero(np.diff(guides[order])) + 1):
+            near = self._neighbourhoods[guides[rows[0]]]
+            found[rows] = near[_most_similar(vectors[rows], self._pivots[near], self._count)]
+        return found
+
+
+def plan_visits(
+    batches: Iterator[pa.RecordBatch], tree: PivotTree, pivot_ids: pa.Array
+) -> Iterator[pa.RecordBatch]:
+    """Add each vector's own ``cell`` and the ``cells`` to visit. A pivot stays in its own cell."""
     for batch in batches:
-        cells = [block.argmax(axis=1) for _, block in _products(_matrix(batch), pivots)]
-        yield batch.append_column("cell", pa.array(np.concatenate(cells)))
-
-
-def plan_visits(shard: pa.Table, pivots: np.ndarray, count: int, thoroughness: float) -> pa.Table:
-    """Per vector, a ``floor`` that ``count`` others reach, and the ``cells`` that could beat it."""
-    vectors, home = _matrix(shard), shard["cell"][0].as_py()
-    # Pivots are vectors too, so they bound the neighbours in a shard too small to do it.
-    floors = np.maximum(
-        _nth_best(vectors, vectors, count + 1), _nth_best(vectors, pivots, count + 1)
-    )
-    floors -= _SIMILARITY_SLACK
-    reach = thoroughness * np.sqrt(np.maximum(2 - 2 * floors, 0))
-    pivot_gaps = np.linalg.norm(pivots - pivots[home], axis=1)
-    cells = []
-    for rows, block in _products(vectors, pivots):
-        # The border between two cells lies (difference in similarity) / (gap of the pivots) away.
-        is_near = block[:, [home]] - block <= reach[rows, None] * pivot_gaps + _SIMILARITY_SLACK
-        cells += map(np.flatnonzero, is_near)
-    columns = {"floor": floors, "cells": pa.array(cells, pa.list_(pa.int64()))}
-    return pa.table({"id": shard["id"], "vector": shard["vector"], **columns})
+        cells = tree.nearest(_matrix(batch))
+        own = pc.coalesce(pc.index_in(batch["id"], pivot_ids), pa.array(cells[:, 0]))
+        lists = pa.FixedSizeListArray.from_arrays(cells.reshape(-1), cells.shape[1])
+        batch = batch.append_column("cell", own)
+        yield batch.append_column("cells", lists.cast(pa.list_(pa.int64())))
 
 
 def best_matches(visitors: pa.Table, hosts: pa.Table, count: int) -> pa.Table:
-    """Per visitor, the ``count`` most similar other hosts that reach its floor."""
+    """Per visitor, the ``count`` most similar other hosts."""
     ids, host_ids = visitors["id"].to_numpy(), hosts["id"].to_numpy()
-    floors = visitors["floor"].to_numpy()
-    found = [(ids[:0], host_ids[:0], floors[:0])]
+    found = [(ids[:0], host_ids[:0], np.zeros(0))]
     if len(ids) and len(host_ids):
         asking, answering = _matrix(visitors), _matrix(hosts)
         for rows, block in _products(asking, answering):
-            i, j = np.nonzero(block >= floors[rows, None])
+            last = -min(count + 1, len(host_ids))
+            i, j = np.nonzero(block >= np.partition(block, last)[:, [last]] - _SIMILARITY_SLACK)
             i += rows.start
             i, j = np.compress(ids[i] != host_ids[j], [i, j], axis=1)
             # Summed pair by pair, equal vectors score exactly alike wherever they stand.
@@ -86,11 +100,12 @@ def _products(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.n
         yield rows, left[rows] @ right.T
 
 
-def _nth_best(vectors: np.ndarray, others: np.ndarray, n: int) -> np.ndarray:
-    if len(others) < n:
-        return np.full(len(vectors), -1.0)
-    blocks = _products(vectors, others)
-    return np.concatenate([np.partition(block, -n, axis=1)[:, -n].copy() for _, block in blocks])
+def _most_similar(vectors: np.ndarray, others: np.ndarray, count: int) -> np.ndarray:
+    found = []
+    for _, block in _products(-vectors, others):
+        best = np.argpartition(block, count - 1)[:, :count]
+        found.append(np.take_along_axis(best, np.argsort(np.take_along_axis(block, best, 1)), 1))
+    return np.concatenate(found)
 
 
 def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -1,23 +1,25 @@
 """The nearest neighbours of every unit vector, without comparing all pairs.
 
-About the square root of the vectors serve as pivots, and each vector belongs to the cell of its
-nearest pivot. A first look among its own cell tells a vector how far its neighbours can be at
-most. It then visits only the cells whose border is closer than that. Large cells are cut into
-shards and their visitors into lanes, so every task works on a block of bounded size.
+A fixed share of the vectors serve as pivots, and each vector belongs to the cell of its nearest
+pivot, so cells stay small as the vectors grow in number. Each vector visits a fixed number of cells
+and is scored exactly against their members. That keeps the work close to linear up to three million
+distinct vectors; beyond that the pivots fill their broadcast, and the cells grow instead. Large
+cells are cut into shards and their visitors into lanes, so every task gets a block of bounded size.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.operators.joins import null_safe_join
-from epitally.operators.kernels import assign_cells, best_matches, plan_visits
+from epitally.operators.kernels import PivotTree, best_matches, plan_visits
 from epitally.session import materialize
 
+PROBES = 8
+VECTORS_PER_CELL = 24
 MAX_PIVOTS = 2**17
 VECTORS_PER_SHARD = 4096
 VISITS_PER_LANE = 65536
@@ -25,11 +27,11 @@ VISITS_PER_LANE = 65536
 _BLOCK = ("cell", "shard", "lane")
 
 
-def nearest_by_cosine(vectors: DataFrame, count: int, thoroughness: float = 1.0) -> DataFrame:
+def nearest_by_cosine(vectors: DataFrame, count: int, probes: int = PROBES) -> DataFrame:
     """``id``, ``rank``, ``other_id`` and ``similarity`` for each ``(id, vector)`` of length 1.
 
-    At a ``thoroughness`` of 1 the search is exact. Below that it visits fewer cells, and each
-    neighbour found is at most 1 / ``thoroughness`` times as far as the true one.
+    Similarities are exact, and every vector gets ``count`` others if there are that many. More
+    ``probes``, the cells that a vector visits, miss fewer of the true best.
     """
     # Of equal vectors, count + 1 are enough to fill any list; the last answers for all the rest.
     keyed = materialize(vectors).selectExpr(
@@ -43,7 +45,7 @@ def nearest_by_cosine(vectors: DataFrame, count: int, thoroughness: float = 1.0)
     )
     best_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "other_id")
     best = (
-        _candidates(kept.select("id", "vector"), count, thoroughness)
+        _candidates(kept.select("id", "vector"), count, max(probes, count + 1))
         .withColumn("rank", F.row_number().over(best_first))
         .where(f"rank <= {count}")
     )
@@ -51,20 +53,18 @@ def nearest_by_cosine(vectors: DataFrame, count: int, thoroughness: float = 1.0)
     return answers.selectExpr("asker AS id", "rank", "other_id", "similarity")
 
 
-def _candidates(vectors: DataFrame, count: int, thoroughness: float) -> DataFrame:
-    """Pairs that include every vector's ``count`` best, with a few to spare."""
-    pivots = vectors.sparkSession.sparkContext.broadcast(_draw_pivots(vectors))
-
-    placed = vectors.mapInArrow(
-        lambda batches: assign_cells(batches, pivots.value),
-        "id bigint, vector array<double>, cell bigint",
-    )
-    members, shards = _dealt_out(materialize(placed), "shard", VECTORS_PER_SHARD)
-    routes = members.groupBy("cell", "shard").applyInArrow(
-        lambda shard: plan_visits(shard, pivots.value, count, thoroughness),
-        "id bigint, vector array<double>, floor double, cells array<bigint>",
+def _candidates(vectors: DataFrame, count: int, probes: int) -> DataFrame:
+    """Every vector's ``count`` best in each cell that it visits."""
+    pivot_ids, pivots = _draw_pivots(vectors)
+    shared = vectors.sparkSession.sparkContext.broadcast((PivotTree(pivots, probes), pivot_ids))
+    placed = materialize(
+        vectors.mapInArrow(
+            lambda batches: plan_visits(batches, *shared.value),
+            "id bigint, vector array<double>, cell bigint, cells array<bigint>",
+        )
     )
-    routes = materialize(routes).selectExpr("id", "vector", "floor", "explode(cells) AS cell")
+    members, shards = _dealt_out(placed.drop("cells"), "shard", VECTORS_PER_SHARD)
+    routes = placed.selectExpr("id AS id", "vector AS vector", "explode(cells) AS cell")
     visits, lanes = _dealt_out(routes, "lane", VISITS_PER_LANE)
 
     visitors = _to_each(visits, shards, "shard").groupBy(*_BLOCK)
@@ -75,13 +75,14 @@ def _candidates(vectors: DataFrame, count: int, thoroughness: float) -> DataFram
     )
 
 
-def _draw_pivots(vectors: DataFrame) -> np.ndarray:
-    """At most ``MAX_PIVOTS`` vectors, chosen by the hash of their id."""
+def _draw_pivots(vectors: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """The ids and values of at most ``MAX_PIVOTS`` vectors, chosen by the hash of their id."""
     size = vectors.count()
-    wanted = min(math.isqrt(size) + 1, MAX_PIVOTS)
+    wanted = min(size // VECTORS_PER_CELL + 1, MAX_PIVOTS)
     lot = F.xxhash64("id")
-    shortlist = vectors.where(lot % max(size // (8 * wanted), 1) == 0)
-    return np.array([row.vector for row in shortlist.orderBy(lot).take(wanted)])
+    shortlist = vectors.where(lot % max(size // (2 * wanted + 64), 1) == 0)
+    drawn = shortlist.orderBy(lot).limit(wanted).toArrow()
+    return drawn["id"].combine_chunks(), np.array(drawn["vector"].to_pylist())
 
 
 def _dealt_out(rows: DataFrame, part: str, rows_per_part: int) -> tuple[DataFrame, DataFrame]:

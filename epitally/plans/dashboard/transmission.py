@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epitally.operators.reshape import computed_once, unpack
 from epitally.plans.dashboard.countries import country_series
+from epitally.plans.repair.totals import steadied
 from epitally.sources.feeds import read_series
 
 # The gamma prior of the reproduction number, and the longest time from one case to the next.
@@ -31,8 +32,9 @@ def estimate_reproduction(
 ) -> DataFrame:
     """The posterior mean and standard deviation for the week that ends on each date.
 
-    The days between a case and those it infects follow a gamma distribution. A fall in a total
-    counts as no cases. Weeks with fewer than ``min_cases``, or too little history, give no row.
+    The days between a case and those it infects follow a gamma distribution. Typing errors and
+    recounts are taken out of each line first. A week gives no row if it has too little history, or
+    if it or the weeks that infected it have fewer than ``min_cases``.
     """
     shape, scale = (interval_mean / interval_sd) ** 2, interval_sd**2 / interval_mean
     density = {
@@ -42,12 +44,12 @@ def estimate_reproduction(
         f"{weight / sum(density.values())!r}D * get(weekly, day_no - {lag})"
         for lag, weight in density.items()
     )
-    weekly = "transform(totals, (total, i) -> IF(i < 7, NULL, greatest(total - totals[i - 7], 0)))"
+    weekly = "transform(totals, (total, i) -> IF(i < 7, NULL, total - totals[i - 7]))"
     return (
-        computed_once(country_series(series), "weekly", weekly)
+        computed_once(country_series(steadied(series)), "weekly", weekly)
         .transform(unpack, "weekly", value="week_cases")
         .selectExpr("*", f"{PRIOR_RATE}D + {infectiousness} AS rate")
-        .where(f"week_cases >= {min_cases} AND rate IS NOT NULL")
+        .where(f"week_cases >= {min_cases} AND {infectiousness} > {min_cases} - 1e-9")
         .selectExpr(
             "country",
             "date_add(first_date, day_no) AS report_date",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.functions.constants import constant
-from epitally.operators.nearest import nearest_by_cosine
+from epitally.operators.nearest import PROBES, nearest_by_cosine
 from epitally.operators.reshape import computed_once
 from epitally.session import materialize, work_folder
 from epitally.sources.feeds import read_series
@@ -39,9 +39,9 @@ def similar_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_look_alikes(read_series(spark, data_dir, "confirmed"))
 
 
-def find_look_alikes(series: DataFrame, count: int = 5, thoroughness: float = 1.0) -> DataFrame:
-    """The ``count`` other series with the highest cosine similarity to each one."""
-    matches = nearest_by_cosine(unit_curves(series).toDF("id", "vector"), count, thoroughness)
+def find_look_alikes(series: DataFrame, count: int = 5, probes: int = PROBES) -> DataFrame:
+    """``count`` other series for each one, nearly always those of the highest cosine similarity."""
+    matches = nearest_by_cosine(unit_curves(series).toDF("id", "vector"), count, probes)
     return matches.toDF("line_id", "match_rank", "similar_line_id", "similarity")
 
 
@@ -75,10 +75,13 @@ def cluster_shapes(series: DataFrame, target: str, clusters: int = 8) -> DataFra
 
 
 def _learn_centres(curves: DataFrame, clusters: int) -> list[list[float]]:
-    """The k-means centres, or the curves themselves if there are no more than that."""
-    some = curves.select("curve").distinct().take(clusters + 1)
-    if len(some) <= clusters:
-        return sorted(row.curve for row in some)
+    """The k-means centres; fewer than ``clusters`` if there are not that many distinct curves."""
+    first = curves.select("curve").first()
+    if first is None:
+        return []
+    # MLlib cannot fit curves that are all the same; the search for another stops at the first.
+    if curves.where(F.col("curve") != constant(first.curve, "array<double>")).isEmpty():
+        return [first.curve]
     learner = KMeans(k=clusters, maxIter=12, tol=1e-3, seed=0)
     model = learner.fit(curves.select(array_to_vector("curve").alias("features")))
     return [centre.tolist() for centre in model.clusterCenters()]

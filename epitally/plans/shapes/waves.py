@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.functions.series import carried_forward, despiked, never_falling
 from epitally.operators.reshape import computed_once
+from epitally.plans.repair.totals import steadied
 from epitally.sources.feeds import read_series
 
 # Daily cases are averaged over two whole weeks, which cancels the weekday pattern.
@@ -56,15 +56,8 @@ def _smoothed(series: DataFrame) -> DataFrame:
     reach = SMOOTHING_DAYS // 2
     since, until = f"greatest(i - {reach}, 0)", f"least(i + {reach}, last)"
     average = f"try_divide(clean[{until}] - clean[{since}], {until} - {since})"
-    return (
-        series.selectExpr("line_id", "first_date", "totals", "size(totals) - 1 AS last")
-        .transform(computed_once, "carried", carried_forward())
-        .transform(computed_once, "steady", despiked("carried"))
-        .transform(computed_once, "rising", never_falling("steady"))
-        .transform(computed_once, "lowest", "array_min(rising)")
-        .transform(computed_once, "clean", "transform(rising, total -> nvl(total, lowest))")
-        .transform(computed_once, "average", f"transform(clean, (total, i) -> {average})")
-    )
+    clean = steadied(series).selectExpr("*", "totals AS clean", "size(totals) - 1 AS last")
+    return computed_once(clean, "average", f"transform(clean, (total, i) -> {average})")
 
 
 def _troughs(depth: float, min_daily_cases: float) -> Column:

@@ -6,13 +6,14 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from epitally.operators import nearest, proximity
 from epitally.operators.components import with_component
 from epitally.operators.differences import to_line_items
-from epitally.operators.joins import fan_out_join, null_safe_join
+from epitally.operators.joins import fan_out_join, join_one_to_one, null_safe_join
 from epitally.operators.ordering import Ordered, with_position, with_rank
 from epitally.operators.proximity import Ball, Square, link_nearby, summarize_nearby
 from epitally.operators.reshape import rewrap, unpivot
@@ -168,3 +169,26 @@ def test_nearest_vectors_are_exact_despite_copies_and_large_cells(spark, monkeyp
     best = np.argsort(-similarity, axis=1, kind="stable")[:, :5]
     expected = [(i, rank + 1, j) for (i, rank), j in np.ndenumerate(best)]
     assert rows_of(nearest.nearest_by_cosine(rows, 5), "id", "rank", "other_id") == expected
+
+
+def test_ten_times_the_vectors_take_about_ten_times_the_comparisons():
+    def search(size):
+        vectors = np.random.default_rng(size).random((size, 6))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        pivots = vectors[: size // nearest.VECTORS_PER_CELL]
+        cells = nearest.PivotTree(pivots, nearest.PROBES).nearest(vectors)
+        best = np.argsort(vectors[-200:] @ vectors.T)[:, -6:-1]
+        recall = (cells[best, :1] == cells[-200:, None]).any(axis=2).mean()
+        return np.bincount(cells[:, 0], minlength=len(pivots))[cells].sum(), recall
+
+    (few, _), (many, recall) = search(4000), search(40_000)
+    assert many < 12 * few and recall > 0.9
+
+
+@pytest.mark.parametrize(
+    ("keys", "problem"), [([1], "2 occurs 1 times on the left and 0"), ([1, 2, 2], "and 2 times")]
+)
+def test_a_one_to_one_join_fails_on_a_missing_or_repeated_key(spark, keys, problem):
+    right = small_table(spark, [(key, "x") for key in keys], "id bigint, other string")
+    with pytest.raises(PySparkException, match=problem):
+        join_one_to_one(spark.range(1, 3), right, "id").count()

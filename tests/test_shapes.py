@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from epitally.catalog import jobs
+from epitally.operators.nearest import PROBES
 from epitally.plans.dashboard.sketches import count_reporting_places, summarize_days
 from epitally.plans.shapes.curves import cluster_shapes, find_look_alikes
 from epitally.plans.shapes.logistic import fit_growth_curves
@@ -34,14 +35,16 @@ def curves_of(data_dir) -> pd.DataFrame:
     return cases.div(np.linalg.norm(cases, axis=1), axis=0).dropna()
 
 
-def test_look_alikes_are_the_true_best(spark, data_dir):
+@pytest.mark.parametrize(("probes", "share"), [(PROBES, 0.97), (1000, 1)])
+def test_look_alikes_are_the_true_best(spark, data_dir, probes, share):
     curves = curves_of(data_dir)
     similarity = curves @ curves.T - 3 * np.eye(len(curves))
-    found = rows_of(jobs()["similar_curves"](spark, data_dir))
+    found = rows_of(find_look_alikes(read_series(spark, data_dir, "confirmed"), probes=probes))
     assert [row[:2] for row in found] == [(i, rank) for i in curves.index for rank in range(1, 6)]
     scores = [row[3] for row in found]
     assert scores == pytest.approx([similarity.at[i, j] for i, _, j, _ in found], abs=1e-11)
-    assert scores == pytest.approx(-np.sort(-similarity)[:, :5].ravel(), abs=1e-11)
+    fifth_best = np.sort(similarity)[:, -5].repeat(5)
+    assert np.mean(scores >= fifth_best - 1e-11) >= share
 
 
 def test_few_series_get_all_the_others(spark):
@@ -116,6 +119,15 @@ def test_planted_waves_are_told_apart_despite_errors(spark):
     assert [wave.is_ongoing for wave in (first, second, rising)] == [False, False, True]
 
 
+@pytest.mark.parametrize("factor", [0.1, 10])
+def test_a_mistyped_last_total_leaves_the_waves_alone(spark, factor):
+    days = np.arange(120)
+    totals = np.cumsum(sum(80 * np.exp(-(((days - peak) / 9) ** 2)) for peak in (30, 85))).round()
+    waves = find_waves(make_series(spark, list(totals), [*totals[:-1], factor * totals[-1]]))
+    clean, mistyped = (rows_of(waves.where(f"line_id = {i}").drop("line_id")) for i in (0, 10))
+    assert len(clean) == 2 and mistyped == clean
+
+
 def test_waves_are_ordered_and_never_overlap(spark, data_dir):
     waves = jobs()["epidemic_waves"](spark, data_dir).toPandas().sort_values(["line_id", "wave_no"])
     assert ((waves.start_date <= waves.peak_date) & (waves.peak_date <= waves.end_date)).all()
