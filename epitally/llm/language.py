@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -130,19 +131,15 @@ def identify_languages(
     host = nothing if host is None else F.rtrim(F.lower(host), F.lit("."))
     tag = _primary_tag(nothing if declared is None else declared)
     declaration = _position(tag, model.languages)
-    shared = rows.sparkSession.sparkContext.broadcast(model)
-    vote = text_udf(lambda texts: shared.value.votes(texts), "array<double>", _SLICE_BYTES)
+    vote = text_udf(model.votes, "array<double>", _SLICE_BYTES)
     ballots = rows.select(host, declaration, vote(text)).toDF("host", "declared", "votes")
     tallies = _tally(ballots, len(names), "host", "declared")
 
     by_declaration = np.zeros((len(names), len(names)))
     for position, votes in _tally(tallies, len(names), "declared").collect():
         by_declaration[position] = votes
-    fuse = text_udf(
-        lambda *columns: _fuse(shared.value, by_declaration, *columns),
-        "language string, confidence double",
-        _SLICE_BYTES,
-    )
+    verdict = "language string, confidence double"
+    fuse = text_udf(partial(_fuse, model, by_declaration), verdict, _SLICE_BYTES)
     evidence = spare_name(rows, "evidence")
     sites = settle(_votes_by_level(tallies, len(names)).toDF("host_hash", evidence))
     joined = look_up(rows, F.xxhash64(host), broadcast_if_small(sites, 32 + 24 * len(names)))
