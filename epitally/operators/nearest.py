@@ -9,6 +9,8 @@ cells are cut into shards and their visitors into lanes, so every task gets a bl
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -56,10 +58,9 @@ def nearest_by_cosine(vectors: DataFrame, count: int, probes: int = PROBES) -> D
 def _candidates(vectors: DataFrame, count: int, probes: int) -> DataFrame:
     """Every vector's ``count`` best in each cell that it visits."""
     pivot_ids, pivots = _draw_pivots(vectors)
-    shared = vectors.sparkSession.sparkContext.broadcast((PivotTree(pivots, probes), pivot_ids))
     placed = materialize(
         vectors.mapInArrow(
-            lambda batches: plan_visits(batches, *shared.value),
+            partial(plan_visits, tree=PivotTree(pivots, probes), pivot_ids=pivot_ids),
             "id bigint, vector array<double>, cell bigint, cells array<bigint>",
         )
     )

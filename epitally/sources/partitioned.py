@@ -78,7 +78,7 @@ class PartitionedTable:
     def write(self, changes: DataFrame, batch: int | None = None) -> None:
         """Add rows, at most one per key, of which those with a true ``is_deleted`` remove theirs.
 
-        A batch number that is not above the last one is a replay, and is ignored.
+        A batch number that was already written is a replay, and is ignored.
         """
         state = self._state(None if batch is None else batch + 1)
         batch = state.batch + 1 if batch is None else batch

@@ -184,7 +184,8 @@ def test_a_date_that_recovered_lacks_gives_one_row_without_a_line(spark):
 def test_a_header_that_skips_a_day_gives_no_cell_for_it(spark, tmp_path, name):
     table = wide_table([(("P", "C", i, 1), [1, 2, 3, 4]) for i in range(2)]).drop("d_1_3_24")
     data_dir = write_tables(tmp_path, {f"{feed}_wide": table for feed in FEEDS})
-    expected = [(date(2024, 1, number),) for number in (1, 1, 2, 2, 4, 4)]
+    lines = 2 * len(FEEDS) if name == "fill_missing_totals" else 2
+    expected = [(date(2024, 1, number),) for number in (1, 2, 4) for _ in range(lines)]
     assert rows_of(jobs()[name](spark, data_dir), "report_date") == expected
 
 
