@@ -6,15 +6,17 @@ deletion away too. Any ``h + 1`` probes must then find every partner, so each se
 the index lists are shortest. See Deng, Li, Wen and Feng, "An Efficient Partition Based Method for
 Exact Set Similarity Joins" (2015).
 
-1. Most texts can spend all their probes on segments that nobody shares. One packed shuffle proves
-   that, and only the other distinct texts are indexed with their one-deletion neighbourhoods.
-2. Each of those allocates its probes by cost.
-3. Each is verified against the leaders of the lists it probes, which ties a group of near copies
-   together with one or two comparisons per member.
-4. The probes are then answered in full, but only between sets that are not yet connected.
-
-So the components are exact, and the pairs within one are never listed. What stays quadratic is a
-crowd of texts that all just miss the threshold, since each such pair has to be refuted.
+1. Most texts can spend all their probes on segments that no other text has, at no cost. One packed
+   shuffle proves that, and they are done.
+2. The others probe their first few segments and are verified against the leaders of those lists,
+   which ties a group of near copies together with one or two comparisons per member.
+3. Step 1 is repeated with each of those groups counted as one text.
+4. What is left is indexed in full, with one-deletion neighbourhoods, and each set allocates its
+   probes by cost. The index lists blocks of kindred sets, and a task verifies a block against the
+   blocks that its probes find, unless both lie within one group.
+
+So the components are exact, and no pairs within a crowd ever become rows. What stays quadratic, in
+blocks of hundreds, is a crowd of texts that all just miss the threshold and have to be refuted.
 """
 
 from __future__ import annotations
@@ -29,9 +31,16 @@ from epitally.llm.parcels import count_buckets, exchange
 from epitally.llm.segments import SEGMENT_RECORD, Similarity, count_shared_segments
 from epitally.operators.components import with_component
 
-_SHIPPED_PER_BYTE = 1.6
-_SHINGLES_PER_TILE = 1 << 18
+_SHIPPED_PER_BYTE = 1.9
+# A text weighs its bytes, but no less than the minimum, which bounds the texts in a block too.
+_MIN_WEIGHT = 768
+_BLOCK_WEIGHT = 384 << 10
+_TILE_WEIGHT = 2 << 20
 _CROWDED_LIST = 64
+# New leaders are elected only while this share of the comparisons with the last ones gave a link.
+_WORTHWHILE_SHARE = 0.25
+_ANY_WORD = r"[^\x20\x09-\x0D]"
+_PAIR = ("block", "weight", "other_block", "other_weight")
 _LINKS = "set_id bigint, other_id bigint"
 
 
@@ -60,8 +69,12 @@ def link_near_duplicates(
     with scratch_tables(docs.sparkSession) as keep:
         sets = keep(_contested_sets(texts, similarity))
         labelled = _label_components(sets, similarity, keep)
-        lowest = settle(labelled.groupBy("component").agg(F.min("id").alias("component_id")))
-        found = settle(labelled.join(lowest, "component").select("digest", "component_id"))
+        lowest = settle(labelled.groupBy("component").agg(F.min("id").alias("lowest")))
+        near = labelled.join(lowest, "component").select("digest", "lowest")
+        equal = texts.where(F.col("text").rlike(_ANY_WORD)).select(digest_of(F.col("text")), "id")
+        by_text = near.union(equal).groupBy("digest")
+        found = by_text.agg(F.min("lowest").alias("component_id"), F.count("*").alias("rows"))
+        found = settle(found.where("rows > 1").drop("rows"))
     sized = docs.withColumn("n_shingles", text_udf(similarity.set_sizes, "bigint")(text))
     linked = look_up(sized, digest_of(text), found)
     return linked.withColumn("component_id", F.coalesce("component_id", doc_id))
@@ -79,43 +92,128 @@ def drop_near_duplicates(
     return kept.dropDuplicates([id_col, text_col])
 
 
-def _contested_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct texts that share too many segments to rule out a partner."""
+def _contested_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``key`` of each group that shares too many segments to rule out a partner in another.
+
+    Its ``excess`` is by how many, which is highest for the texts that have least of their own.
+    """
     shared = exchange(
-        texts.drop("id"),
+        texts.select("key", "text"),
         similarity.scatter_segments,
         count_shared_segments,
         count_buckets(texts, _SHIPPED_PER_BYTE),
         SEGMENT_RECORD,
         "key bigint, band tinyint, spare int, shared bigint",
     )
-    totals = shared.groupBy("key", "band", "spare").agg(F.sum("shared").alias("shared"))
-    contested = settle(totals.where("shared > spare").select("key"))
-    distinct = texts.join(contested, "key", "semi").groupBy("text").agg(F.min("id").alias("id"))
+    by_band = shared.groupBy("key", "band").agg(F.expr("sum(shared) - min(spare) AS excess"))
+    return settle(by_band.where("excess > 0").groupBy("key").agg(F.min("excess").alias("excess")))
+
+
+def _contested_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The distinct texts that may have a partner other than their own copies."""
+    contested = texts.join(_contested_groups(texts, similarity), "key")
+    distinct = contested.groupBy("text", "excess").agg(F.min("id").alias("id"))
     return distinct.withColumns(
-        {"digest": digest_of(F.col("text")), "set_id": F.monotonically_increasing_id()}
+        {
+            "digest": digest_of(F.col("text")),
+            "set_id": F.monotonically_increasing_id(),
+            "weight": F.expr(f"bigint(greatest(octet_length(text), {_MIN_WEIGHT}))"),
+        }
     )
 
 
 def _label_components(sets: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
-    texts = sets.select("set_id", "text")
-    postings = texts.mapInArrow(
-        similarity.postings, "set_id bigint, size bigint, band bigint, spare bigint, subset bigint"
+    def label(links: DataFrame) -> DataFrame:
+        return settle(with_component(sets.drop("text"), "set_id", links, "component"))
+
+    openings = keep(
+        sets.select("set_id", "excess", "weight", "text").mapInArrow(
+            similarity.opening_postings,
+            "set_id bigint, excess bigint, weight bigint, band bigint, subset bigint",
+        )
     )
+    leaders = _elect_leaders(openings)
+    labelled = label(_leader_links(sets, openings, leaders, similarity))
+
+    keys = labelled.selectExpr("set_id", "component AS key", "weight")
+    grouped = keep(sets.select("set_id", "text").join(keys, "set_id"))
+    if (contested := _contested_groups(grouped, similarity)).isEmpty():
+        return labelled
+    blocks = _blocks(settle(keys.join(contested, "key", "semi")), leaders)
+    texts = keep(sets.select("set_id", "text").join(blocks, "set_id"))
+    late = _verified(_tiles(_candidates(texts, similarity, keep)), texts, similarity)
+    return labelled if late.isEmpty() else label(late.union(keys.drop("weight")))
+
+
+def _elect_leaders(postings: DataFrame) -> DataFrame:
+    """Per set and band, the most ``central`` leader of its shared lists and the ``usual`` one.
+
+    A list is led by the set that has the least of its own.
+    """
+    leader = F.max(F.struct("excess", "set_id", "weight")).alias("leader")
+    lists = settle(postings.groupBy("subset").agg(leader, F.count("*").alias("n")).where("n > 1"))
+    choices = (F.max("leader").alias("central"), F.mode("leader", True).alias("usual"))
+    return settle(postings.join(lists, "subset").groupBy("set_id", "weight", "band").agg(*choices))
+
+
+def _leader_links(
+    sets: DataFrame, postings: DataFrame, leaders: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Links to leaders. Where many sets of a list fail, they elect new ones while that helps."""
+    singles, links = sets.withColumn("block", F.col("set_id")), None
+    while True:
+        chosen = leaders.selectExpr("*", "explode(array_distinct(array(central, usual))) AS leader")
+        pairs = chosen.select("set_id", "weight", "leader.set_id", "leader.weight").toDF(*_PAIR)
+        tiles = _tiles(pairs.where("block != other_block"))
+        found = _verified(tiles, singles, similarity)
+        links = found if links is None else links.union(found)
+        if found.count() < max(_CROWDED_LIST, _WORTHWHILE_SHARE * tiles.count()):
+            return links
+        linked = found.selectExpr("explode(array(set_id, other_id)) AS set_id").distinct()
+        unlinked = settle(postings.join(linked, "set_id", "anti"))
+        crowded = settle(unlinked.groupBy("subset").count().where(f"count > {_CROWDED_LIST}"))
+        if crowded.isEmpty():
+            return links
+        postings = unlinked.join(crowded, "subset", "semi")
+        leaders = _elect_leaders(postings)
+
+
+def _blocks(members: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Give each set a ``block`` of bounded ``weight``.
+
+    A large component fills blocks of its own, which name it as their ``side``. The other sets share
+    blocks with those that follow the same leader.
+    """
+    totals = members.groupBy("key").agg(F.sum("weight").alias("total"))
+    large = settle(totals.where(f"total > {_BLOCK_WEIGHT // 2}").selectExpr("key", "key AS side"))
+    families = leaders.groupBy("set_id").agg(F.min_by("usual.set_id", "band").alias("leader"))
+    family = F.expr("struct(side, coalesce(side, leader, set_id) AS head) AS family")
+    placed = members.join(large, "key", "left").join(families, "set_id", "left")
+    placed = settle(placed.select("set_id", "weight", family))
+    parts = F.ceil(F.sum("weight") / _BLOCK_WEIGHT)
+    weight = F.greatest(F.ceil(F.sum("weight") / parts), F.max("weight"))
+    layouts = settle(placed.groupBy("family").agg(parts.alias("parts"), weight.alias("weight")))
+    block = F.expr("xxhash64(family, pmod(xxhash64(set_id), parts)) AS block")
+    dealt = placed.drop("weight").join(layouts, "family")
+    return dealt.select("set_id", block, "weight", "family.side")
+
+
+def _candidates(texts: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+    """Pairs of blocks that hold every link still missing. Of two blocks, the lighter one probes."""
+    columns = ("set_id", "block", "weight", "side", "band", "spare", "subset")
+    postings = texts.mapInArrow(similarity.postings, ", ".join(f"{c} bigint" for c in columns))
     lists = keep(postings.groupBy("subset").agg(F.count("*").alias("length")))
     deletions = texts.mapInArrow(similarity.neighbourhoods, "subset bigint, near bigint")
     indexed = deletions.join(lists.selectExpr("subset AS near"), "near", "semi").distinct()
     neighbours = keep(indexed.selectExpr("stack(2, subset, near, near, subset) AS (subset, near)"))
-    probes = keep(_allocate(postings, keep(_costs(lists, neighbours))))
 
-    def label(links: DataFrame) -> DataFrame:
-        return settle(with_component(sets.drop("text"), "set_id", links, "component"))
-
-    labelled = label(_leader_links(probes, texts, similarity))
-    candidates = _unconnected_pairs(probes, postings, neighbours, labelled, keep)
-    if (late := _verified(candidates, texts, similarity)).isEmpty():
-        return labelled
-    return label(late.union(labelled.select("set_id", "component")))
+    probes = keep(_allocate(postings, keep(_costs(lists, neighbours))).distinct())
+    equal = probes.where("distance = 0").withColumn("near", F.col("subset"))
+    reached = equal.unionByName(probes.where("distance = 1").join(neighbours, "subset"))
+    index = postings.select("subset", "block", "weight", "side").distinct()
+    found = reached.join(index.toDF("near", "other_block", "other_weight", "other_side"), "near")
+    is_lighter = "weight < other_weight OR weight = other_weight AND block <= other_block"
+    return found.where(is_lighter).where("nvl(side != other_side, true)").select(*_PAIR).distinct()
 
 
 def _costs(lists: DataFrame, neighbours: DataFrame) -> DataFrame:
@@ -127,7 +225,7 @@ def _costs(lists: DataFrame, neighbours: DataFrame) -> DataFrame:
 
 
 def _allocate(postings: DataFrame, costs: DataFrame) -> DataFrame:
-    """The cheapest probes that a set needs besides its free ones, with the ``share`` they make up.
+    """The cheapest probes that a set needs besides its free ones.
 
     A segment's second probe requires its first, so a cheaper second is priced at their mean.
     """
@@ -135,70 +233,37 @@ def _allocate(postings: DataFrame, costs: DataFrame) -> DataFrame:
         named_struct('cost', least(2 * first, first + second), 'subset', subset, 'distance', 0),
         named_struct('cost', greatest(2 * second, first + second), 'subset', subset, 'distance', 1)
     )"""
+    owner = ("block", "weight", "side")
     priced = (
         postings.join(costs, "subset")
-        .groupBy("set_id", "size", "band", "spare")
+        .groupBy("set_id", "band", "spare", *owner)
         .agg(F.expr(f"sort_array(flatten(collect_list({both_probes}))) AS probes"))
         .withColumn("needed", F.expr("int(size(probes) - spare)"))
         .where("needed > 0")
     )
-    return priced.selectExpr(
-        "set_id", "band", "needed / size AS share", "inline(slice(probes, 1, needed))"
-    ).drop("cost")
+    return priced.selectExpr(*owner, "inline(slice(probes, 1, needed))").drop("cost")
 
 
-def _leader_links(probes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links to leaders, which are the sets with the least of their own and so the most central.
+def _tiles(pairs: DataFrame) -> DataFrame:
+    """Store pairs of blocks with a ``tile``, which holds neighbouring pairs of bounded weight.
 
-    A set tries the most central leader of its lists, and the one that leads most of them. Where
-    many sets of one list fail with both, they elect new leaders for as long as that helps.
+    A heavy block gets tiles to itself, so that it is not sent anew for every light partner.
     """
-    pending, links = probes.where("distance = 0"), None
-    while True:
-        leader = F.max(F.struct("share", "set_id")).alias("leader")
-        leaders = settle(pending.groupBy("subset").agg(leader))
-        led = pending.join(leaders, "subset").where("set_id != leader.set_id")
-        choices = led.groupBy("set_id", "band").agg(
-            F.expr("array_distinct(array(max(leader).set_id, mode(leader.set_id, true))) AS chosen")
-        )
-        pairs = choices.selectExpr("set_id", "band", "explode(chosen) AS other_id")
-        found = _verified(pairs, texts, similarity)
-        links = found if links is None else links.union(found)
-        linked = found.selectExpr("explode(array(set_id, other_id)) AS set_id").distinct()
-        unlinked = settle(pending.join(linked, "set_id", "anti"))
-        crowded = unlinked.groupBy("subset").count().where(F.col("count") > _CROWDED_LIST)
-        if found.count() < _CROWDED_LIST or (crowded := settle(crowded)).isEmpty():
-            return links
-        pending = unlinked.join(crowded, "subset", "semi")
-
-
-def _unconnected_pairs(
-    probes: DataFrame, postings: DataFrame, neighbours: DataFrame, labelled: DataFrame, keep: Keep
-) -> DataFrame:
-    """The sets that probes find in other components. Of two components, the smaller one probes."""
-    sizes = settle(labelled.groupBy("component").count())
-    # Partners find each other, so a set with nothing to probe need not be found either.
-    probing = labelled.join(probes.select("set_id"), "set_id", "semi").join(sizes, "component")
-    sides = settle(probing.select("set_id", F.struct("count", "component").alias("side")))
-    asking = keep(probes.drop("share").join(sides, "set_id"))
-    holding = postings.select("set_id", "subset").join(sides, "set_id")
-    holding = keep(holding.toDF("other_id", "near", "other_side"))
-    asked = asking.select("subset", "distance", "side").distinct()
-    equal = asked.where("distance = 0").withColumn("near", F.col("subset"))
-    reached = equal.unionByName(asked.where("distance = 1").join(neighbours, "subset"))
-    held = holding.select("near", "other_side").distinct()
-    meetings = settle(reached.join(held, "near").where("side < other_side"))
-    pairs = meetings.join(asking, ["subset", "distance", "side"]).join(
-        holding, ["near", "other_side"]
-    )
-    return pairs.groupBy("set_id", "other_id").agg(F.max("band").alias("band"))
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare pairs word by word in tiles of bounded size, sending a text to a tile only once."""
-    pairs_per_tile = f"greatest(shiftright({_SHINGLES_PER_TILE}, int(band)), 1)"
-    tile = F.expr(f"struct(band, monotonically_increasing_id() DIV {pairs_per_tile} AS number)")
-    tiles = settle(pairs.orderBy("band", "other_id", "set_id").withColumn("tile", tile))
-    members = tiles.selectExpr("tile AS home", "explode(array(set_id, other_id)) AS set_id")
-    groups = tiles.groupBy("tile").cogroup(members.distinct().join(texts, "set_id").groupBy("home"))
+    is_heavy = f"other_weight > {_BLOCK_WEIGHT // 8}"
+    ordered = pairs.selectExpr(
+        "block",
+        "other_block",
+        f"IF({is_heavy}, other_block, 0) AS anchor",
+        f"length(bin(IF({is_heavy}, weight, greatest(weight, other_weight)))) AS bits",
+    ).orderBy("bits", "anchor", "other_block", "block")
+    number = f"monotonically_increasing_id() DIV greatest(shiftright({_TILE_WEIGHT}, bits), 1)"
+    tile = f"xxhash64(anchor, bits, {number}) AS tile"
+    return settle(ordered.selectExpr("block", "other_block", tile))
+
+
+def _verified(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Edges that span the links within the pairs. A block is sent to a tile only once."""
+    needed = tiles.selectExpr("tile AS home", "explode(array(block, other_block)) AS block")
+    members = needed.distinct().join(texts.select("block", "set_id", "text"), "block")
+    groups = tiles.groupBy("tile").cogroup(members.groupBy("home"))
     return settle(groups.applyInArrow(lambda own, held: similarity.verify(own, held), _LINKS))

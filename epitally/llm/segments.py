@@ -28,15 +28,19 @@ from epitally.llm.arrays import (
     sliced,
     window_hashes,
 )
+from epitally.operators.kernels import lowest_connected
 
 # The pigeonhole principle needs one segment per tolerated difference. More leave a set a choice.
 _SEGMENTS_PER_DIFFERENCE = 1.25
 _EXTRA_SEGMENTS = 3
+# Partners agree in about half of their segments or more, so a few are enough for a first meeting.
+_OPENING_SEGMENTS = 16
+_SHINGLES_PER_PRODUCT = 2048
 
-# A non-empty segment of the text with hash ``key``, and how many shared ones that text can spare.
+# A filled segment of a text in the group ``key``, and how many shared ones that text can spare.
 SEGMENT_RECORD = pa.schema(
     {
-        "subset": pa.uint32(),
+        "subset": pa.uint64(),
         "key": pa.int64(),
         "band": pa.int8(),
         "spare": pa.int32(),
@@ -133,29 +137,32 @@ class Similarity:
     def scatter_segments(self, batch: pa.RecordBatch) -> tuple[np.ndarray, pa.RecordBatch]:
         """Route each filled segment by its subset; of equal ones here, only one need go there."""
         segments = self._segments(batch)
-        owners, routes = segments.owners[segments.is_filled], segments.subsets[segments.is_filled]
-        spare = np.bincount(owners, minlength=len(segments.rows)) - segments.tolerance - 1
+        owners, subsets = segments.owners[segments.is_filled], segments.subsets[segments.is_filled]
+        spare = (np.bincount(owners, minlength=len(segments.rows)) - segments.tolerance - 1)[owners]
         keys = batch["key"].to_numpy()[segments.rows[owners]]
+        is_kept, shared = _once_per_group(subsets, keys, spare)
         # A set with too few filled segments can never be cleared, so it counts as sharing them.
-        is_shared = is_repeated(routes) | (spare[owners] < 0)
-        columns = [routes >> 32, keys, segments.bands[owners], spare[owners], is_shared]
-        shared = np.flatnonzero(is_shared)
-        followers = np.delete(shared, np.unique(routes[shared], return_index=True)[1])
-        routes[followers] = mix(keys[followers] ^ owners[followers])
-        return routes, pa.record_batch(columns, schema=SEGMENT_RECORD)
+        is_shared = spare < 0
+        is_shared[shared] = True
+        routes, followers = subsets.copy(), np.delete(shared, run_starts(subsets[shared]))
+        routes[followers] ^= mix(keys[followers])
+        columns = [subsets, keys, segments.bands[owners], spare, is_shared]
+        return routes[is_kept], pa.record_batch(columns, schema=SEGMENT_RECORD).filter(is_kept)
+
+    def opening_postings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The first few filled segments of every set in each band, with the set's other columns."""
+        for batch in sliced(batches):
+            segments = self._segments(batch)
+            filled = np.flatnonzero(segments.is_filled)
+            first = filled[expand(np.bincount(segments.owners[filled]))[1] < _OPENING_SEGMENTS]
+            yield _with_sets(batch, segments, first, band=segments.bands)
 
     def postings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every segment of every set, with how many of its two probes per segment it can spare."""
         for batch in sliced(batches):
             segments = self._segments(batch)
-            placements = {
-                "set_id": batch["set_id"].take(segments.rows),
-                "size": segments.sizes,
-                "band": segments.bands,
-                "spare": 2 * segments.counts - segments.tolerance - 1,
-            }
-            subsets = pa.array(segments.subsets.view(np.int64))
-            yield pa.record_batch(placements).take(segments.owners).append_column("subset", subsets)
+            spare = 2 * segments.counts - segments.tolerance - 1
+            yield _with_sets(batch, segments, slice(None), band=segments.bands, spare=spare)
 
     def neighbourhoods(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every subset with each subset that is one deletion away from it."""
@@ -164,35 +171,89 @@ class Similarity:
             yield pa.record_batch(columns, names=["subset", "near"])
 
     def verify(self, pairs: pa.Table, members: pa.Table) -> pa.Table:
-        """The pairs, of sets that are all among ``members``, whose overlap meets the threshold."""
+        """Compare the members of paired blocks exactly, and return edges that span the links."""
+        members, pairs = members.sort_by("block"), pairs.sort_by("other_block")
         shingles = Shingles(members["text"].combine_chunks(), self.width)
-        kinds = shingles.kinds()
-        pairs = pairs.select(["set_id", "other_id"]).sort_by("other_id")
-        own, other = (pc.index_in(ids, members["set_id"]).to_numpy() for ids in pairs.columns)
-        common, held_by = np.zeros(len(pairs), np.int64), np.full(len(kinds), -1)
-        for start, end in pairwise([*run_starts(other), len(pairs)]):
-            held_by[kinds[shingles.of_rows(other[start : start + 1])]] = start
-            is_common = held_by[kinds[shingles.of_rows(own[start:end])]] == start
-            bounds = offsets_of(shingles.sizes[own[start:end]])[:-1]
-            common[start:end] = np.add.reduceat(is_common, bounds, dtype=np.int64)
-        union = shingles.sizes[own] + shingles.sizes[other] - common
-        return pairs.filter(common * self.threshold.denominator >= union * self.threshold.numerator)
+        kinds, homes = shingles.kinds(), members["block"].to_numpy()
+        blocks, other_blocks = pairs["block"].to_numpy(), pairs["other_block"].to_numpy()
+
+        def rows_of(wanted: np.ndarray) -> np.ndarray:
+            starts = np.searchsorted(homes, wanted)
+            return ranges(starts, np.searchsorted(homes, wanted, "right") - starts)
+
+        links = []
+        for start, end in pairwise([*run_starts(other_blocks), len(pairs)]):
+            own, other = rows_of(blocks[start:end]), rows_of(other_blocks[start : start + 1])
+            common = _overlaps(shingles, kinds, own, other)
+            union = shingles.sizes[own, None] + shingles.sizes[other] - common
+            is_link = common * self.threshold.denominator >= union * self.threshold.numerator
+            rows, columns = np.nonzero(is_link)
+            links.append([own[rows], other[columns]])
+        ids = members["set_id"].to_numpy()
+        roots = ids[lowest_connected(len(ids), *np.concatenate(links, axis=1))]
+        return pa.table({"set_id": ids, "other_id": roots}).filter(ids != roots)
 
     def _segments(self, batch: pa.RecordBatch) -> Segments:
         return Segments(Shingles(batch["text"], self.width), self.threshold)
 
 
 def count_shared_segments(loads: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each text and band, how many of its segments in this bucket also occur elsewhere."""
+    """Per group and band, its subsets in this bucket that others hold too, and its least spare."""
     alone = pa.RecordBatch.from_pylist([], SEGMENT_RECORD)
-    known_shared = np.array([], np.uint32)
+    known_shared = np.array([], np.uint64)
     for load in loads:
         records = pa.concat_batches([alone, load])
-        subsets = records["subset"].to_numpy()
-        is_shared = is_repeated(np.concatenate([subsets, known_shared]))[: len(records)]
-        is_shared |= records["is_shared"].to_numpy(zero_copy_only=False)
-        shared = pa.table(records.filter(is_shared)).group_by(["key", "band", "spare"], False)
-        counts = shared.aggregate([([], "count_all")])
-        yield from counts.rename_columns({"count_all": "shared"}).to_batches()
-        alone = records.filter(~is_shared)
-        known_shared = np.union1d(known_shared, subsets[is_shared])
+        subsets, keys, spare = (records[name].to_numpy() for name in ("subset", "key", "spare"))
+        is_kept, shared = _once_per_group(subsets, keys, spare)
+        flagged = subsets[records["is_shared"].to_numpy(zero_copy_only=False)]
+        known_shared = pc.unique(np.concatenate([known_shared, flagged, subsets[shared]]))
+        is_shared = pc.is_in(subsets, known_shared).to_numpy(zero_copy_only=False)
+        groups = pa.table(records.filter(is_kept & is_shared)).group_by(["key", "band"], False)
+        counts = groups.aggregate([("spare", "min"), ([], "count_all")])
+        yield from counts.rename_columns({"spare_min": "spare", "count_all": "shared"}).to_batches()
+        alone = records.filter(is_kept & ~is_shared)
+
+
+def _with_sets(
+    batch: pa.RecordBatch, segments: Segments, chosen: np.ndarray | slice, **placements: np.ndarray
+) -> pa.RecordBatch:
+    """For some segments, the columns of their set but its text, their placement, and the subset."""
+    owners = segments.owners[chosen]
+    rows = batch.drop_columns("text").take(segments.rows[owners])
+    for name, values in placements.items():
+        rows = rows.append_column(name, pa.array(values[owners]))
+    return rows.append_column("subset", pa.array(segments.subsets[chosen].view(np.int64)))
+
+
+def _once_per_group(
+    subsets: np.ndarray, keys: np.ndarray, spare: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which records to keep, one with the least spare per subset and group.
+
+    Also returns the positions of those kept whose subset has several groups, ordered by subset.
+    """
+    is_kept = ~is_repeated(subsets)
+    tied = np.flatnonzero(~is_kept)
+    tied = tied[np.lexsort((spare[tied], keys[tied], subsets[tied]))]
+    firsts = tied[run_starts(subsets[tied], keys[tied])]
+    is_kept[firsts] = True
+    return is_kept, firsts[is_repeated(subsets[firsts])]
+
+
+def _overlaps(shingles: Shingles, kinds: np.ndarray, *sides: np.ndarray) -> np.ndarray:
+    """How many shingles each text of one side has in common with each text of the other."""
+    held = [kinds[shingles.of_rows(rows)] for rows in sides]
+    on_both = pc.unique(held[0][np.isin(*held)])
+    places = [
+        (expand(shingles.sizes[rows])[0], pc.index_in(own, on_both).fill_null(-1).to_numpy())
+        for rows, own in zip(sides, held, strict=True)
+    ]
+    common = np.zeros([len(rows) for rows in sides], np.int64)
+    for start in range(0, len(on_both), _SHINGLES_PER_PRODUCT):
+        width = min(len(on_both) - start, _SHINGLES_PER_PRODUCT)
+        left, right = (np.zeros((len(rows), width), np.float32) for rows in sides)
+        for matrix, (rows, columns) in zip((left, right), places, strict=True):
+            is_inside = (columns >= start) & (columns < start + width)
+            matrix[rows[is_inside], columns[is_inside] - start] = 1
+        common += (left @ right.T).astype(np.int64)
+    return common

@@ -71,7 +71,7 @@ def test_matches_brute_force_on_borderline_pairs_chains_and_odd_rows(spark):
 def test_the_probes_alone_find_every_link(spark, monkeypatch, width, percent):
     no_links = spark.range(0).selectExpr("id AS set_id", "id AS other_id")
     monkeypatch.setattr(jaccard, "_leader_links", lambda *_: no_links)
-    monkeypatch.setattr(jaccard, "_SHINGLES_PER_TILE", 2048)
+    monkeypatch.setattr(jaccard, "_BLOCK_WEIGHT", 8)
     monkeypatch.setattr(parcels, "_LOAD_BYTES", 1)
     texts = [*borderline_texts(), *(prose(seed, 1 + seed % 9, 60) for seed in range(150))]
     docs = list(enumerate(texts))
@@ -79,7 +79,7 @@ def test_the_probes_alone_find_every_link(spark, monkeypatch, width, percent):
     assert outcome(result) == brute_force(docs, width, percent)
 
 
-def test_large_groups_of_near_copies_are_connected_without_listing_their_pairs(spark, monkeypatch):
+def test_crowds_of_near_copies_and_near_misses_never_become_pairs(spark, monkeypatch):
     compared, linked, verified = [], [], jaccard._verified
 
     def counting(pairs, *others):
@@ -89,13 +89,10 @@ def test_large_groups_of_near_copies_are_connected_without_listing_their_pairs(s
         return links
 
     monkeypatch.setattr(jaccard, "_verified", counting)
-    # The two groups share a long passage, so some pairs across them have to be refuted.
     bases = [f"{prose(0, 80)} {prose(seed, 52)}" for seed in (1, 2)]
-    docs = [(number, edited(bases[number % 2], number, 1)) for number in range(1200)]
-    rows = link_near_duplicates(corpus(spark, docs)).collect()
-    assert all(row.component_id == row.doc_id % 2 for row in rows)
-    assert sum(linked) < 2 * len(docs) and linked[-1] == 0
-    assert sum(compared) < 0.01 * len(docs) ** 2 / 2
+    docs = [(number, edited(bases[number % 2], number, 1 + number % 7)) for number in range(1500)]
+    assert outcome(link_near_duplicates(corpus(spark, docs))) == brute_force(docs)
+    assert sum(compared) < 3 * len(docs) and sum(linked) < 2 * len(docs)
 
 
 def test_a_deletion_gives_the_subset_of_the_smaller_set():
