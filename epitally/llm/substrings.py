@@ -120,8 +120,9 @@ class _Windows:
         fingerprints = window_hashes(mix(self.words.codes), self.width)[self.starts]
         repeated = is_repeated(fingerprints)
         if (tied := np.flatnonzero(repeated)).size:
-            kinds = number_rows(sliding_window_view(self.words.codes, self.width)[self.starts[tied]])
-            ids, variants = (origins[name].to_numpy()[self.rows[tied]] for name in ("id", "variant"))
+            spelled = sliding_window_view(self.words.codes, self.width)[self.starts[tied]]
+            kinds, rows = number_rows(spelled), self.rows[tied]
+            ids, variants = (origins[name].to_numpy()[rows] for name in ("id", "variant"))
             order = np.lexsort((positions[tied], variants, ids, kinds))
             repeated[tied[order[run_starts(kinds[order])]]] = False
         return repeated
@@ -137,16 +138,26 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _crowded_slots(texts: DataFrame, window: int, slots: int) -> np.ndarray:
+    """Every crowded slot, and some that are at least half crowded.
+
+    A slice reports only the slots that are half crowded within it, and the others as slot -1. What
+    that hides of any one slot is less than half of what makes it crowded.
+    """
+    half_share = _CROWDED_SHARE * _SLOTS_PER_BUCKET / slots / 2
+
     def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             windows = _Windows(batch["text"], window)
             used, counts = np.unique_counts(windows.slots(windows.words.hashes(), slots))
-            yield pa.record_batch({"slot": used.astype(np.int64), "windows": counts})
+            is_full = counts > half_share * counts.sum()
+            reported = np.append(used[is_full].astype(np.int64), -1)
+            counts = np.append(counts[is_full], counts[~is_full].sum())
+            yield pa.record_batch({"slot": reported, "windows": counts})
 
     counted = texts.select("text").mapInArrow(count_windows, "slot bigint, windows bigint")
     loads = settle(counted.groupBy("slot").agg(F.sum("windows").alias("windows")))
-    per_bucket = (loads.agg(F.sum("windows")).first()[0] or 0) * _SLOTS_PER_BUCKET / slots
-    crowded = loads.where(F.col("windows") > _CROWDED_SHARE * per_bucket)
+    total = loads.agg(F.sum("windows")).scalar()
+    crowded = loads.where("slot >= 0").where(F.col("windows") > half_share * total)
     fullest = crowded.orderBy(F.desc("windows"), "slot").limit(min(slots, _MAX_CROWDED_SLOTS))
     return fullest.toArrow()["slot"].to_numpy().astype(np.uint64)
 
