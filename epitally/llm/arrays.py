@@ -48,7 +48,10 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 def sliced(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches down by the size of their ``text`` column."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], limit))
+    for batch in batches:
+        yield from (batch[rows] for rows in text_slices(batch["text"], limit))
+    # A worker outlives its task, and Arrow would keep the task's peak of memory for good.
+    pa.default_memory_pool().release_unused()
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

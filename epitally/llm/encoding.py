@@ -11,11 +11,12 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from itertools import batched, islice
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -23,8 +24,9 @@ from epitally.llm.arrays import binaries, bytes_of, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 1_000_000
-_CACHED_WORD_CHARS = 40
+_CACHED_WORDS = 1_200_000
+_CACHED_WORD_BYTES = 32
+_CACHE_CHUNKS = 256
 _WORDS_PER_CALL = 512
 
 # The normalisers and pre-tokenisers for which stable boundaries hold.
@@ -66,11 +68,17 @@ class Encoder:
     """A tokenizer without truncation, padding or added special tokens, and a bounded word cache."""
 
     def __init__(self, definition: str, by_word: bool) -> None:
+        # Spark gives a task one core, so the library must not start threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._by_word = by_word
-        self._known: dict[str, bytes] = {}
+        self._known = pa.table(dict.fromkeys(("word", "ids"), pa.array([], pa.binary())))
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self._openers = {token.content[0] for token in added}
+        are_plain = not any(t.normalized or t.single_word or t.lstrip or t.rstrip for t in added)
+        self._separator = max((t.content for t in added if are_plain), key=len, default=None)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id`` if given, and the offsets of each."""
@@ -81,33 +89,54 @@ class Encoder:
             is_cut[stable_boundaries(data)] = True
         cuts = np.flatnonzero(is_cut)
         words = binaries(data, cuts).dictionary_encode()
-        distinct = words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        ids, word_offsets = bytes_of(self._look_up(distinct.tolist()).take(words.indices))
+        ids, word_offsets = bytes_of(self._look_up(words.dictionary).take(words.indices))
         ids = ids.view(ID_TYPE)
         offsets = word_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _look_up(self, words: list[str]) -> pa.Array:
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The cache is a table, a quarter of the size of a dict."""
+        words = words.cast(pa.binary())
+        places = pc.index_in(self._known["word"], words)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), found)
+        new_words = words.take(missing)
+        new_ids = pa.chunked_array(self._encode_words(new_words), pa.binary()).combine_chunks()
+        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, new_ids])
+
         if len(self._known) > _CACHED_WORDS:
             # Common words are met early, so the older entries are the ones to keep.
-            self._known = dict(islice(self._known.items(), _CACHED_WORDS * 3 // 4))
-        found = list(map(self._known.get, words))
-        missing = [position for position, ids in enumerate(found) if ids is None]
-        encoded = self._encode_words([words[position] for position in missing])
-        for position, ids in zip(missing, encoded, strict=True):
-            found[position] = ids
-            if len(words[position]) <= _CACHED_WORD_CHARS:
-                self._known[words[position]] = ids
-        return pa.array(found, pa.large_binary())
-
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        for group in batched(words, _WORDS_PER_CALL if self._by_word else 1):
-            encoding = self.tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(group))
-            ids = binaries(np.array(encoding.ids, ID_TYPE), offsets_of(counts) * ID_TYPE.itemsize)
-            yield from ids.to_numpy(zero_copy_only=False)
+            self._known = self._known[: _CACHED_WORDS * 3 // 4]
+        is_short = pc.less_equal(pc.binary_length(new_words), _CACHED_WORD_BYTES)
+        learned = pa.table({"word": new_words, "ids": new_ids}).filter(is_short)
+        self._known = pa.concat_tables([self._known, learned])
+        if self._known["word"].num_chunks > _CACHE_CHUNKS:
+            self._known = self._known.combine_chunks()
+        return ids.take(np.argsort(np.concatenate([found, missing]))).cast(pa.large_binary())
+
+    def _encode_words(self, words: pa.Array) -> Iterator[pa.Array]:
+        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False)
+        for group in batched(texts, _WORDS_PER_CALL if self._by_word else 1):
+            ids, counts = self._encode_group(group)
+            yield binaries(ids, offsets_of(counts) * ID_TYPE.itemsize).cast(pa.binary())
+
+    def _encode_group(self, words: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, each encoded on its own, and how many each has.
+
+        The library encodes the stretches between special tokens separately, so words can be joined
+        by one. That spares it the offsets, which take half of its time.
+        """
+        if self._separator and not any(map("".join(words).__contains__, self._openers)):
+            text = self._separator.join([*words, ""])
+            [encoding] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            ids = np.array(encoding.ids, ID_TYPE)
+            is_end = ids == ids[-1]
+            return ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1
+        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        return np.array(encoding.ids, ID_TYPE), counts
 
 
 class SharedEncoder:
