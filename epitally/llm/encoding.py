@@ -132,8 +132,10 @@ class Encoder:
             text = self._separator.join([*words, ""])
             [encoding] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
             ids = np.array(encoding.ids, ID_TYPE)
-            is_end = ids == ids[-1]
-            return ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1
+            ends = np.flatnonzero(ids == ids[-1])
+            # There are more ends than words if the separator also stands for unknown characters.
+            if len(ends) == len(words):
+                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
         encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
         return np.array(encoding.ids, ID_TYPE), counts

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from epitally.llm import encoding
 from epitally.llm.encoding import Encoder, SharedEncoder, tokenizer_file
@@ -43,6 +43,14 @@ def test_encoding_by_word_equals_encoding_whole_texts(name, texts):
     assert parts == [library_ids(name, text) for text in texts]
 
 
+def test_unknown_words_are_not_taken_for_the_end_of_a_word():
+    tokenizer = Tokenizer(models.WordLevel({"[UNK]": 0, "a": 1}, "[UNK]"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    tokenizer.add_special_tokens(["[UNK]"])
+    ids, _ = Encoder(tokenizer.to_str(), by_word=True).encode(pa.array(["a b a"]))
+    assert ids.tolist() == [1, 0, 1]
+
+
 def test_a_full_cache_changes_nothing(monkeypatch):
     monkeypatch.setattr(encoding, "_CACHED_WORDS", 20)
     for seed in range(3):
