@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -50,8 +52,14 @@ def sliced(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
     """Cut batches down by the size of their ``text`` column."""
     for batch in batches:
         yield from (batch[rows] for rows in text_slices(batch["text"], limit))
-    # A worker outlives its task, and Arrow would keep the task's peak of memory for good.
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. A worker outlives its task and would keep its peak."""
     pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

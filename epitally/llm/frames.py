@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.llm.arrays import SLICE_BYTES, text_slices
+from epitally.llm.arrays import SLICE_BYTES, release_memory, text_slices
 from epitally.session import materialize, session_settings, work_folder
 
 Keep = Callable[[DataFrame], DataFrame]
@@ -43,7 +43,9 @@ def text_udf(
 
     def by_slice(*columns):
         parts = text_slices(columns[0], limit)
-        return pa.concat_arrays([function(*(column[rows] for column in columns)) for rows in parts])
+        result = pa.concat_arrays([function(*(own[rows] for own in columns)) for rows in parts])
+        release_memory()
+        return result
 
     return F.arrow_udf(by_slice, data_type)
 

@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.llm.arrays import run_starts, sliced
+from epitally.llm.arrays import release_memory, run_starts, sliced
 from epitally.session import shuffle_width
 
 Scatter = Callable[[pa.RecordBatch], tuple[np.ndarray, pa.RecordBatch]]
@@ -52,6 +52,7 @@ def exchange(
         rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
         for _, bucket in groupby(rows, itemgetter(0)):
             yield from gather(_loads(map(itemgetter(1), bucket), layout, load_bytes))
+        release_memory()
 
     return (
         texts.mapInArrow(pack, "bucket int, parcel binary")
