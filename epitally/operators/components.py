@@ -15,6 +15,8 @@ from epitally.operators.kernels import collapse_edges
 from epitally.session import materialize
 
 _SCHEMA = "node bigint, parent bigint"
+# The more edges a task holds, the more it collapses and the fewer passes remain.
+_EDGES_PER_TASK = 500_000
 
 
 def with_component(nodes: DataFrame, node_id: str, edges: DataFrame, name: str) -> DataFrame:
@@ -25,10 +27,12 @@ def with_component(nodes: DataFrame, node_id: str, edges: DataFrame, name: str)
 
 def _stars(edges: DataFrame) -> DataFrame:
     """Every node that is not the lowest of its component, with that lowest node as parent."""
-    edges = edges.toDF("node", "parent").where("node != parent")
+    edges = materialize(edges.toDF("node", "parent").where("node != parent"))
+    tasks = edges.count() // _EDGES_PER_TASK + 1
     while True:
+        gathered = edges.hint("rebalance", "parent").coalesce(tasks)
         # A retried task may collapse its edges differently, so they are stored before any shuffle.
-        edges = materialize(edges.hint("rebalance", "parent").mapInArrow(collapse_edges, _SCHEMA))
+        edges = materialize(gathered.mapInArrow(collapse_edges, _SCHEMA))
         if _is_settled(edges):
             return edges.distinct()
         edges = _small_star(_large_star(edges))

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from epitally.operators import nearest, proximity
+from epitally.operators import components, nearest, proximity
 from epitally.operators.components import with_component
 from epitally.operators.differences import to_line_items
 from epitally.operators.joins import fan_out_join, join_one_to_one, null_safe_join
@@ -119,11 +119,15 @@ def test_rewrapping_keeps_the_running_order(spark, width):
     assert rows_of(recut) == list(enumerate(cells[i : i + width] for i in range(0, 15, width)))
 
 
-def test_components_follow_long_chains_and_hubs(spark):
+@pytest.mark.parametrize("edges_per_task", [100, 10_000])
+def test_components_follow_long_chains_and_hubs(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(components, "_EDGES_PER_TASK", edges_per_task)
     ids = random.Random(5).sample(range(-500, 500), 600)
     edges = [*zip(ids[:299], ids[1:300], strict=True), *((ids[300], i) for i in ids[300:550])]
     nodes = small_table(spark, [(i,) for i in ids], "id bigint")
-    labelled = with_component(nodes, "id", small_table(spark, edges * 2, "a long, b long"), "root")
+    links = small_table(spark, edges * 2, "a long, b long")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        labelled = with_component(nodes, "id", links, "root")
     assert rows_of(labelled) == components_of(ids, edges)
 
 
