@@ -16,6 +16,7 @@ from epitally.session import materialize, session_settings, work_folder
 Keep = Callable[[DataFrame], DataFrame]
 
 BROADCAST_BYTES = 32 << 20
+_NARROW_ROWS_PER_TASK = 1_000_000
 
 # Once a result is in the shared folder, nothing can need the shuffle files behind it again.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -74,6 +75,15 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows.select("*"))
 
 
+def settle_compactly(rows: DataFrame) -> DataFrame:
+    """Like :func:`settle`, but small partitions are read several to a task, as small files are.
+
+    A shuffle is as wide as the corpus needs, which is far too wide where few rows remain.
+    """
+    stored, cores = settle(rows), rows.sparkSession.sparkContext.defaultParallelism
+    return stored.coalesce(max(cores, stored.coalesce(cores).count() // _NARROW_ROWS_PER_TASK))
+
+
 def store(rows: DataFrame, folder: str) -> DataFrame:
     """Like :func:`settle` for bulky rows, which go to a new folder as a compressed table."""
     spark = rows.sparkSession

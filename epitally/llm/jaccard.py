@@ -26,10 +26,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.llm.frames import Keep, digest_of, look_up, scratch_tables, settle, text_udf
+from epitally.llm.frames import Keep, digest_of, look_up, scratch_tables, settle_compactly, text_udf
 from epitally.llm.parcels import count_buckets, exchange
 from epitally.llm.segments import SEGMENT_RECORD, Similarity, count_shared_segments
 from epitally.operators.components import with_component
+from epitally.operators.joins import null_safe_join
 
 _SHIPPED_PER_BYTE = 1.9
 # A text weighs its bytes, but no less than the minimum, which bounds the texts in a block too.
@@ -69,12 +70,12 @@ def link_near_duplicates(
     with scratch_tables(docs.sparkSession) as keep:
         sets = keep(_contested_sets(texts, similarity))
         labelled = _label_components(sets, similarity, keep)
-        lowest = settle(labelled.groupBy("component").agg(F.min("id").alias("lowest")))
-        near = labelled.join(lowest, "component").select("digest", "lowest")
+        lowest = labelled.groupBy("component").agg(F.min("id").alias("lowest"))
+        near = null_safe_join(labelled, lowest, ["component"]).select("digest", "lowest")
         equal = texts.where(F.col("text").rlike(_ANY_WORD)).select(digest_of(F.col("text")), "id")
         by_text = near.union(equal).groupBy("digest")
         found = by_text.agg(F.min("lowest").alias("component_id"), F.count("*").alias("rows"))
-        found = settle(found.where("rows > 1").drop("rows"))
+        found = settle_compactly(found.where("rows > 1").drop("rows"))
     sized = docs.withColumn("n_shingles", text_udf(similarity.set_sizes, "bigint")(text))
     linked = look_up(sized, digest_of(text), found)
     return linked.withColumn("component_id", F.coalesce("component_id", doc_id))
@@ -106,7 +107,8 @@ def _contested_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
         "key bigint, band tinyint, spare int, shared bigint",
     )
     by_band = shared.groupBy("key", "band").agg(F.expr("sum(shared) - min(spare) AS excess"))
-    return settle(by_band.where("excess > 0").groupBy("key").agg(F.min("excess").alias("excess")))
+    by_key = by_band.where("excess > 0").groupBy("key")
+    return settle_compactly(by_key.agg(F.min("excess").alias("excess")))
 
 
 def _contested_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -124,7 +126,7 @@ def _contested_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _label_components(sets: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
     def label(links: DataFrame) -> DataFrame:
-        return settle(with_component(sets.drop("text"), "set_id", links, "component"))
+        return settle_compactly(with_component(sets.drop("text"), "set_id", links, "component"))
 
     openings = keep(
         sets.select("set_id", "excess", "weight", "text").mapInArrow(
@@ -139,7 +141,7 @@ def _label_components(sets: DataFrame, similarity: Similarity, keep: Keep) -> Da
     grouped = keep(sets.select("set_id", "text").join(keys, "set_id"))
     if (contested := _contested_groups(grouped, similarity)).isEmpty():
         return labelled
-    blocks = _blocks(settle(keys.join(contested, "key", "semi")), leaders)
+    blocks = _blocks(settle_compactly(keys.join(contested, "key", "semi")), leaders)
     texts = keep(sets.select("set_id", "text").join(blocks, "set_id"))
     late = _verified(_tiles(_candidates(texts, similarity, keep)), texts, similarity)
     return labelled if late.isEmpty() else label(late.union(keys.drop("weight")))
@@ -151,9 +153,10 @@ def _elect_leaders(postings: DataFrame) -> DataFrame:
     A list is led by the set that has the least of its own.
     """
     leader = F.max(F.struct("excess", "set_id", "weight")).alias("leader")
-    lists = settle(postings.groupBy("subset").agg(leader, F.count("*").alias("n")).where("n > 1"))
+    lists = postings.groupBy("subset").agg(leader, F.count("*").alias("n")).where("n > 1")
     choices = (F.max("leader").alias("central"), F.mode("leader", True).alias("usual"))
-    return settle(postings.join(lists, "subset").groupBy("set_id", "weight", "band").agg(*choices))
+    listed = null_safe_join(postings, lists, ["subset"])
+    return settle_compactly(listed.groupBy("set_id", "weight", "band").agg(*choices))
 
 
 def _leader_links(
@@ -170,11 +173,11 @@ def _leader_links(
         if found.count() < max(_CROWDED_LIST, _WORTHWHILE_SHARE * tiles.count()):
             return links
         linked = found.selectExpr("explode(array(set_id, other_id)) AS set_id").distinct()
-        unlinked = settle(postings.join(linked, "set_id", "anti"))
-        crowded = settle(unlinked.groupBy("subset").count().where(f"count > {_CROWDED_LIST}"))
-        if crowded.isEmpty():
+        unlinked = postings.join(linked, "set_id", "anti")
+        crowded = unlinked.groupBy("subset").count().where(f"count > {_CROWDED_LIST}")
+        postings = settle_compactly(null_safe_join(unlinked, crowded, ["subset"]).drop("count"))
+        if postings.isEmpty():
             return links
-        postings = unlinked.join(crowded, "subset", "semi")
         leaders = _elect_leaders(postings)
 
 
@@ -185,16 +188,16 @@ def _blocks(members: DataFrame, leaders: DataFrame) -> DataFrame:
     blocks with those that follow the same leader.
     """
     totals = members.groupBy("key").agg(F.sum("weight").alias("total"))
-    large = settle(totals.where(f"total > {_BLOCK_WEIGHT // 2}").selectExpr("key", "key AS side"))
+    large = totals.where(f"total > {_BLOCK_WEIGHT // 2}").selectExpr("key", "key AS side")
     families = leaders.groupBy("set_id").agg(F.min_by("usual.set_id", "band").alias("leader"))
     family = F.expr("struct(side, coalesce(side, leader, set_id) AS head) AS family")
-    placed = members.join(large, "key", "left").join(families, "set_id", "left")
-    placed = settle(placed.select("set_id", "weight", family))
+    placed = null_safe_join(members, large, ["key"], "left").join(families, "set_id", "left")
+    placed = settle_compactly(placed.select("set_id", "weight", family))
     parts = F.ceil(F.sum("weight") / _BLOCK_WEIGHT)
     weight = F.greatest(F.ceil(F.sum("weight") / parts), F.max("weight"))
-    layouts = settle(placed.groupBy("family").agg(parts.alias("parts"), weight.alias("weight")))
+    layouts = placed.groupBy("family").agg(parts.alias("parts"), weight.alias("weight"))
     block = F.expr("xxhash64(family, pmod(xxhash64(set_id), parts)) AS block")
-    dealt = placed.drop("weight").join(layouts, "family")
+    dealt = null_safe_join(placed.drop("weight"), layouts, ["family"])
     return dealt.select("set_id", block, "weight", "family.side")
 
 
@@ -258,7 +261,7 @@ def _tiles(pairs: DataFrame) -> DataFrame:
     ).orderBy("bits", "anchor", "other_block", "block")
     number = f"monotonically_increasing_id() DIV greatest(shiftright({_TILE_WEIGHT}, bits), 1)"
     tile = f"xxhash64(anchor, bits, {number}) AS tile"
-    return settle(ordered.selectExpr("block", "other_block", tile))
+    return settle_compactly(ordered.selectExpr("block", "other_block", tile))
 
 
 def _verified(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -266,4 +269,5 @@ def _verified(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     needed = tiles.selectExpr("tile AS home", "explode(array(block, other_block)) AS block")
     members = needed.distinct().join(texts.select("block", "set_id", "text"), "block")
     groups = tiles.groupBy("tile").cogroup(members.groupBy("home"))
-    return settle(groups.applyInArrow(lambda own, held: similarity.verify(own, held), _LINKS))
+    links = groups.applyInArrow(lambda own, held: similarity.verify(own, held), _LINKS)
+    return settle_compactly(links)
