@@ -68,15 +68,31 @@ def plan_visits(
         yield batch.append_column("cells", lists.cast(pa.list_(pa.int64())))
 
 
+def visits_in_reach(
+    batches: Iterator[pa.RecordBatch], pivots: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Add each vector's own ``cell``, and all ``cells`` in which another could reach its floor."""
+    for batch in batches:
+        reach = _distance_at_most(batch["floor"].to_numpy())
+        for rows, block in _products(_matrix(batch), pivots):
+            own = block.argmax(axis=1)
+            gaps = _distance_at_most(pivots[own] @ pivots.T)
+            # The border of two cells lies (difference in similarity) / (gap of the pivots) away.
+            behind = block.max(axis=1, keepdims=True) - block
+            i, cells = np.nonzero(behind <= reach[rows, None] * gaps + _SIMILARITY_SLACK)
+            lists = pa.ListArray.from_arrays(np.searchsorted(i, np.arange(len(own) + 1)), cells)
+            yield batch[rows].append_column("cell", pa.array(own)).append_column("cells", lists)
+
+
 def best_matches(visitors: pa.Table, hosts: pa.Table, count: int) -> pa.Table:
-    """Per visitor, the ``count`` most similar other hosts."""
+    """Per visitor, the ``count`` most similar other hosts that reach its floor."""
     ids, host_ids = visitors["id"].to_numpy(), hosts["id"].to_numpy()
+    floors = visitors["floor"].to_numpy()
     found = [(ids[:0], host_ids[:0], np.zeros(0))]
     if len(ids) and len(host_ids):
         asking, answering = _matrix(visitors), _matrix(hosts)
         for rows, block in _products(asking, answering):
-            last = -min(count + 1, len(host_ids))
-            i, j = np.nonzero(block >= np.partition(block, last)[:, [last]] - _SIMILARITY_SLACK)
+            i, j = _contenders(block, floors[rows], count + 1)
             i += rows.start
             i, j = np.compress(ids[i] != host_ids[j], [i, j], axis=1)
             # Summed pair by pair, equal vectors score exactly alike wherever they stand.
@@ -88,6 +104,20 @@ def best_matches(visitors: pa.Table, hosts: pa.Table, count: int) -> pa.Table:
     return pa.table(columns, names=["id", "other_id", "similarity"])
 
 
+def _contenders(block: np.ndarray, floors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each row has its ``count`` highest values that reach its floor, and their ties."""
+    contends = block >= floors[:, None] - _SIMILARITY_SLACK
+    if (crowded := np.flatnonzero(contends.sum(axis=1) > count)).size:
+        scores = block[crowded]
+        contends[crowded] = scores >= np.partition(scores, -count)[:, [-count]] - _SIMILARITY_SLACK
+    return np.divmod(np.flatnonzero(contends), block.shape[1])
+
+
+def _distance_at_most(similarity: np.ndarray) -> np.ndarray:
+    """How far apart unit vectors of a similarity can be, allowing for its rounding."""
+    return np.sqrt(2 - 2 * np.minimum(similarity, 1) + 2 * _SIMILARITY_SLACK)
+
+
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return pc.list_flatten(rows["vector"]).to_numpy().reshape(rows.num_rows, -1)
 

@@ -1,14 +1,16 @@
 """The nearest neighbours of every unit vector, without comparing all pairs.
 
-A fixed share of the vectors serve as pivots, and each vector belongs to the cell of its nearest
-pivot, so cells stay small as the vectors grow in number. Each vector visits a fixed number of cells
-and is scored exactly against their members. That keeps the work close to linear up to three million
-distinct vectors; beyond that the pivots fill their broadcast, and the cells grow instead. Large
-cells are cut into shards and their visitors into lanes, so every task gets a block of bounded size.
+A fixed share of the vectors serve as pivots, and each vector belongs to the small cell of its
+nearest pivot. A first look into a few cells tells a vector how far its neighbours can be at most.
+Fewer pivots then part the vectors into larger regions, and each vector visits every region whose
+border is closer than that. So the result is exact, and the work depends on how well the vectors
+cluster. Large cells and regions are cut into shards and their visitors into lanes, so every task
+gets a block of bounded size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -17,23 +19,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.operators.joins import null_safe_join
-from epitally.operators.kernels import PivotTree, best_matches, plan_visits
+from epitally.operators.kernels import PivotTree, best_matches, plan_visits, visits_in_reach
 from epitally.session import materialize
 
 PROBES = 8
 VECTORS_PER_CELL = 24
+CELLS_PER_REGION = 64
 MAX_PIVOTS = 2**17
 VECTORS_PER_SHARD = 4096
 VISITS_PER_LANE = 65536
 
 _BLOCK = ("cell", "shard", "lane")
+_NO_FLOOR = -1.0
 
 
 def nearest_by_cosine(vectors: DataFrame, count: int, probes: int = PROBES) -> DataFrame:
     """``id``, ``rank``, ``other_id`` and ``similarity`` for each ``(id, vector)`` of length 1.
 
-    Similarities are exact, and every vector gets ``count`` others if there are that many. More
-    ``probes``, the cells that a vector visits, miss fewer of the true best.
+    Every vector gets the ``count`` most similar others, or all if there are fewer. ``probes``, the
+    number of cells in the first look, changes only the work and never the result.
     """
     # Of equal vectors, count + 1 are enough to fill any list; the last answers for all the rest.
     keyed = materialize(vectors).selectExpr(
@@ -45,27 +49,33 @@ def nearest_by_cosine(vectors: DataFrame, count: int, probes: int = PROBES) -> D
     askers = null_safe_join(keyed, stand_ins, ["shape"], "left").selectExpr(
         "id AS asker", "least(id, stand_in) AS id"
     )
-    best_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "other_id")
-    best = (
-        _candidates(kept.select("id", "vector"), count, max(probes, count + 1))
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(f"rank <= {count}")
-    )
+    best = _best(_candidates(kept.select("id", "vector"), count, max(probes, count + 1)), count)
     answers = null_safe_join(askers, best, ["id"])
     return answers.selectExpr("asker AS id", "rank", "other_id", "similarity")
 
 
+def _best(pairs: DataFrame, count: int) -> DataFrame:
+    best_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "other_id")
+    return pairs.withColumn("rank", F.row_number().over(best_first)).where(f"rank <= {count}")
+
+
 def _candidates(vectors: DataFrame, count: int, probes: int) -> DataFrame:
-    """Every vector's ``count`` best in each cell that it visits."""
+    """Pairs that include every vector's ``count`` best, with a few to spare."""
     pivot_ids, pivots = _draw_pivots(vectors)
-    placed = materialize(
-        vectors.mapInArrow(
-            partial(plan_visits, tree=PivotTree(pivots, probes), pivot_ids=pivot_ids),
-            "id bigint, vector array<double>, cell bigint, cells array<bigint>",
-        )
-    )
-    members, shards = _dealt_out(placed.drop("cells"), "shard", VECTORS_PER_SHARD)
-    routes = placed.selectExpr("id AS id", "vector AS vector", "explode(cells) AS cell")
+    nearby = partial(plan_visits, tree=PivotTree(pivots, probes), pivot_ids=pivot_ids)
+    first_look = _best(_search(vectors.withColumn("floor", F.lit(_NO_FLOOR)), nearby, count), count)
+    floors = first_look.where(f"rank = {count}").selectExpr("id", "similarity AS floor")
+    bounded = vectors.join(floors, "id", "left").fillna({"floor": _NO_FLOOR})
+    in_reach = partial(visits_in_reach, pivots=pivots[::CELLS_PER_REGION])
+    return _search(bounded, in_reach, count)
+
+
+def _search(vectors: DataFrame, plan: Callable, count: int) -> DataFrame:
+    """Every vector's ``count`` best that reach its ``floor``, in each cell that ``plan`` names."""
+    schema = "id bigint, vector array<double>, floor double, cell bigint, cells array<bigint>"
+    placed = materialize(vectors.mapInArrow(plan, schema))
+    members, shards = _dealt_out(placed.drop("floor", "cells"), "shard", VECTORS_PER_SHARD)
+    routes = placed.selectExpr("id AS id", "vector AS vector", "floor", "explode(cells) AS cell")
     visits, lanes = _dealt_out(routes, "lane", VISITS_PER_LANE)
 
     visitors = _to_each(visits, shards, "shard").groupBy(*_BLOCK)

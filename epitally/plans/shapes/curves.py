@@ -40,7 +40,7 @@ def similar_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_look_alikes(series: DataFrame, count: int = 5, probes: int = PROBES) -> DataFrame:
-    """``count`` other series for each one, nearly always those of the highest cosine similarity."""
+    """For each series, the ``count`` others of the highest cosine similarity."""
     matches = nearest_by_cosine(unit_curves(series).toDF("id", "vector"), count, probes)
     return matches.toDF("line_id", "match_rank", "similar_line_id", "similarity")
 

@@ -175,6 +175,20 @@ def test_nearest_vectors_are_exact_despite_copies_and_large_cells(spark, monkeyp
     assert rows_of(nearest.nearest_by_cosine(rows, 5), "id", "rank", "other_id") == expected
 
 
+@pytest.mark.parametrize(("weeks", "cells_per_region"), [(17, 64), (5, 1)])
+def test_nearest_vectors_are_found_beyond_the_probed_cells(
+    spark, monkeypatch, weeks, cells_per_region
+):
+    monkeypatch.setattr(nearest, "CELLS_PER_REGION", cells_per_region)
+    vectors = np.random.default_rng(3).random((4000, weeks))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = small_table(spark, list(enumerate(vectors.tolist())), "id bigint, vector array<double>")
+    best = np.argsort(-vectors @ vectors.T)[:, 1:6]
+    found = rows_of(nearest.nearest_by_cosine(rows, 5), "id", "rank", "other_id")
+    expected = [(i, rank + 1, j) for (i, rank), j in np.ndenumerate(best)]
+    np.testing.assert_array_equal(found, expected)
+
+
 def test_ten_times_the_vectors_take_about_ten_times_the_comparisons():
     def search(size):
         vectors = np.random.default_rng(size).random((size, 6))
