@@ -116,7 +116,10 @@ class _Windows:
         return mix(lowest[self.starts]) % count
 
     def repeats(self, origins: pa.RecordBatch, positions: np.ndarray) -> np.ndarray:
-        """Whether an equal window comes first, by id and variant of its row and by position."""
+        """Whether an equal window comes first, by id and variant of its row and by position.
+
+        Windows that agree in all three are one window of a repeated row, and share its verdict.
+        """
         fingerprints = window_hashes(mix(self.words.codes), self.width)[self.starts]
         repeated = is_repeated(fingerprints)
         if (tied := np.flatnonzero(repeated)).size:
@@ -124,7 +127,9 @@ class _Windows:
             kinds, rows = number_rows(spelled), self.rows[tied]
             ids, variants = (origins[name].to_numpy()[rows] for name in ("id", "variant"))
             order = np.lexsort((positions[tied], variants, ids, kinds))
-            repeated[tied[order[run_starts(kinds[order])]]] = False
+            first = order[run_starts(kinds[order])][kinds]
+            is_first = [key == key[first] for key in (ids, variants, positions[tied])]
+            repeated[tied[np.all(is_first, axis=0)]] = False
         return repeated
 
 
@@ -165,6 +170,7 @@ def _crowded_slots(texts: DataFrame, window: int, slots: int) -> np.ndarray:
 def _super_kmers(
     batch: pa.RecordBatch, window: int, slots: int, crowded: np.ndarray
 ) -> tuple[np.ndarray, pa.RecordBatch]:
+    batch = _distinct(batch, "id", "variant")
     windows = _Windows(batch["text"], window)
     words, hashes = windows.words, windows.words.hashes()
     routes = windows.slots(hashes, slots)
@@ -201,6 +207,15 @@ def _judge_bucket(loads: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.R
         yield _spans(runs.take(windows.rows[firsts]), positions[firsts], counts, window)
         winners = windows.rows[~repeats]
         leading = runs.take(winners[run_starts(winners)])
+        leading = _distinct(leading, "id", "variant", "start", "windows")
+
+
+def _distinct(rows: pa.RecordBatch, *keys: str) -> pa.RecordBatch:
+    """One row for each value of the keys, so that a row repeated often takes no more room."""
+    columns = [rows[key].to_numpy() for key in keys]
+    order = np.lexsort(columns)
+    firsts = order[run_starts(*(column[order] for column in columns))]
+    return rows if len(firsts) == len(rows) else rows.take(firsts)
 
 
 def _spans(

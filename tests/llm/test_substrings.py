@@ -57,6 +57,23 @@ def test_matches_brute_force_when_buckets_come_in_many_loads(spark, monkeypatch,
     assert outcome(result) == brute_force(docs, window)
 
 
+@pytest.mark.parametrize(("partitions", "load_bytes"), [(1, 1 << 20), (6, 1 << 20), (6, 1)])
+def test_a_repeated_row_is_no_repeat_of_itself(spark, monkeypatch, partitions, load_bytes):
+    monkeypatch.setattr(parcels, "_LOAD_BYTES", load_bytes)
+    clean, quoting = prose(71, 60), f"{prose(72, 30)} {prose(71, 25)}"
+    docs = [(1, clean), (2, quoting), (3, clean), (None, prose(73, 20))] * 5
+    found = outcome(remove_repeated_passages(corpus(spark, docs, partitions)))
+    assert {row[0]: row[2] for row in found} == {1: 0, 2: 25, 3: 60, None: 0}
+    assert found == brute_force(docs, 20)
+
+
+def test_a_repeated_row_travels_only_once():
+    batch = pa.record_batch({"id": [1] * 50, "variant": [0] * 50, "text": [prose(1, 500)] * 50})
+    _, once = substrings._super_kmers(batch[:1], 20, 1 << 20, np.array([], np.uint64))
+    _, runs = substrings._super_kmers(batch, 20, 1 << 20, np.array([], np.uint64))
+    assert runs.equals(once)
+
+
 def test_what_is_left_keeps_its_spacing(spark):
     docs = [(1, "a b c"), (2, " x\n\na  b\tc y\nz "), (3, "q\na b c\n"), (4, None)]
     result = remove_repeated_passages(corpus(spark, docs), window=3)
