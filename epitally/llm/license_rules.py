@@ -23,11 +23,15 @@ CATEGORIES = (
     "proprietary",
 )
 
-# Every known sentence holds one of these stems, so the others need not be looked at.
+# Every known sentence holds one of these stems or a DATED_MARK, so the others can be skipped.
+# Both are sought before normalising, so each pattern needs a stem that lies within a single word.
 KEYWORDS = (
     "licen", "copyright", "©", "(c)", "reserved", "permission", "redistribut", "warrant", "liable",
     "acknowledg", "misrepresent", "notice", "domain", "commons", "cc0", "cc by", "cc-by", "gpl",
+    "under", "subject", "governed", "covered", "advertising", "endorse", "altered", "provided",
+    "basis",
 )
+DATED_MARK = r"c[^\p{L}\p{N}]+\d{4}"
 
 # A sentence with these words that is not known may change the terms, so it interrupts a rule.
 LEGAL_WORDING = r"\b(?:licensed|license (?:is|to|for)|under .{0,60}license|permission|redistribut)"

@@ -18,6 +18,7 @@ from epitally.functions.constants import constant
 from epitally.llm.frames import bind, spare_name, text_of
 from epitally.llm.license_rules import (
     CATEGORIES,
+    DATED_MARK,
     KEYWORDS,
     LEGAL_WORDING,
     PREAMBLE,
@@ -56,7 +57,8 @@ def _identify(lowered: Column) -> Column:
 
 
 def _has_keyword(text: Column) -> Column:
-    return F.exists(F.lit(list(KEYWORDS)), lambda keyword: F.contains(text, keyword))
+    has_stem = F.exists(F.lit(list(KEYWORDS)), lambda keyword: F.contains(text, keyword))
+    return has_stem | text.rlike(DATED_MARK)
 
 
 def _normalise(sentence: Column) -> Column:

@@ -42,6 +42,9 @@ def as_comment(*sentences):
 
 CASES = {
     "Released under the MIT License.": (["MIT"], "permissive"),
+    "Released under MIT.": (["MIT"], "permissive"),
+    "Distributed under Apache 2.0.": (["Apache-2.0"], "permissive"),
+    "Available under MPL 2.0.": (["MPL-2.0"], "weak_copyleft"),
     "a | b\nLicensed under the Apache License, Version 2.0.\nx": (["Apache-2.0"], "permissive"),
     "This work is licensed under the GNU General Public License, version 3.": (
         ["GPL-3.0-only"],
@@ -74,6 +77,51 @@ CASES = {
     f"{prose(1, 200_000)}. Released under the ISC license": (["ISC"], "permissive"),
 }
 
+# The fewest words that make each known sentence, in each of its forms.
+SHORTEST = [
+    "Copyright 2020", "(c) 2020", "© 2020", "[C] 2020", "All rights reserved",
+    "Placed in the public domain",
+    "Permission is hereby granted free of charge to any person obtaining a copy",
+    "The above copyright notice and this permission notice shall be included in all",
+    "Permission to use copy modify and distribute this software for any purpose with or without "
+    "fee is hereby granted provided that",
+    "Redistribution and use in source and binary forms with or without modification",
+    "Redistributions of source code must retain the above copyright notice",
+    "Redistributions in binary form must reproduce the above copyright notice",
+    "All advertising materials mentioning features or use of this software must",
+    "Be used to endorse or promote products derived from this software without",
+    "Permission is granted to anyone to use this software for any purpose",
+    "The origin of this software must not be misrepresented",
+    "Altered source versions must be plainly marked as such",
+    "Software is provided as is", "On an as is basis", "Without any warranty",
+    "In no event will be liable",
+    "You may not use this file except in compliance with the license",
+]
+GRANTS = [
+    "Licensed under", "Released under", "Distributed under", "Available under", "Published under",
+    "Provided under", "Modify it under", "Subject to", "Governed by", "Covered by", "License",
+    "SPDX license identifier",
+]
+NAMES = [
+    "MIT", "ISC", "zlib", "new BSD", "simplified BSD", "Apache 2", "BSL 1", "MPL 2", "EPL 2",
+    "Unlicense", "CC zero",
+    *(f"CC BY {terms}" for terms in ("", "SA", "ND", "NC", "NC SA", "NC ND")),
+    *(
+        f"{name} {ending}"
+        for name in ("GPL 2", "GPL 3", "LGPL 2", "LGPL 2.1", "LGPL 3", "AGPL 3")
+        for ending in ("", "or later")
+    ),
+]
+
+
+def test_no_known_sentence_is_skipped_for_lack_of_a_keyword(spark):
+    texts = [*SHORTEST, *(f"{grant} {name}" for grant in GRANTS for name in NAMES)]
+    texts += [text.replace(" ", "\n * ") for text in texts]
+    rows = scan_licenses(corpus(spark, enumerate(texts))).collect()
+    skipped = [row.text for row in rows if not SENTENCES.keys() & row.license_sentences]
+    assert not skipped, f"{len(skipped)} of {len(rows)} skipped"
+    assert {name for row in rows for name in row.license_sentences} == SENTENCES.keys()
+
 
 def test_notices_and_full_texts(spark):
     scanned = scan_licenses(corpus(spark, enumerate(CASES)))
