@@ -87,27 +87,25 @@ def fit_language_model(
     *,
     text_col: str = "text",
     label_col: str = "lang",
-    max_languages: int = 128,
 ) -> LanguageModel:
-    """Count the trigrams of all labelled rows, for the ``max_languages`` with the most text.
+    """Count the trigrams of all labelled rows, for every language that they name.
 
     Rows with a null label or without letters teach nothing; with none left, the model knows no
-    language and everything is undetermined.
+    language and everything is undetermined. The model takes 256 KB for each language.
     """
     examples = labelled.select(_primary_tag(F.col(label_col)), text_col).toDF("language", "text")
     examples = examples.where(F.col("language") != UNDETERMINED)
     counted = examples.mapInArrow(_count_trigrams, "language string, slot bigint, count bigint")
     counts = settle(counted.groupBy("language", "slot").agg(F.sum("count").alias("count")))
-    largest = counts.groupBy("language").agg(F.sum("count").alias("total"))
-    largest = largest.orderBy(F.desc("total"), "language").limit(max_languages)
-    languages = sorted(row.language for row in largest.collect())
-
-    known = counts.where(F.col("language").isin(languages)).toArrow()
-    rows = pc.index_in(known["language"], pa.array(languages, pa.string())).to_numpy()
-    table = np.zeros((len(languages), 1 << _SLOT_BITS))
-    table[rows, known["slot"].to_numpy()] = known["count"].to_numpy()
-    ratios = (1 - _NOISE) * table / table.mean(axis=1, keepdims=True) + _NOISE
-    return LanguageModel(tuple(languages), np.log(ratios).astype(np.float32))
+    seen = F.collect_list(F.struct("slot", "count")).alias("seen")
+    known = counts.groupBy("language").agg(seen).toArrow().sort_by("language")
+
+    log_ratios = np.empty((len(known), 1 << _SLOT_BITS), np.float32)
+    for row, trigrams in enumerate(known["seen"]):
+        slots, numbers = (field.to_numpy() for field in trigrams.values.flatten())
+        table = np.bincount(slots, numbers, 1 << _SLOT_BITS)
+        log_ratios[row] = np.log((1 - _NOISE) * table / table.mean() + _NOISE)
+    return LanguageModel(tuple(known["language"].to_pylist()), log_ratios)
 
 
 def identify_languages(

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +74,15 @@ def test_unknown_scripts_and_letterless_texts_are_rejected(spark, model):
     assert_passes_through(result)
 
 
+def test_every_labelled_language_is_learned_however_many_there_are(spark):
+    # The languages are made up for the test: each repeats one random word of its own.
+    words = ["".join(random.Random(seed).choices(ascii_lowercase, k=12)) for seed in range(300)]
+    rows = [(f"{word} " * (5 + number), f"x{number}") for number, word in enumerate(words)]
+    docs = small_table(spark, rows, "text string, lang string")
+    judged = identify_languages(docs, fit_language_model(docs), text=F.col("text")).collect()
+    assert sum(row.accepted and row.language == row.lang for row in judged) == 300
+
+
 def test_empty_tables(spark, model):
     assert identify(spark, model, []).collect() == []
     blank = fit_language_model(small_table(spark, [], "text string, lang string"))
