@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitally.llm.archive_reader import read_packages, resolve_revisits
+from epitally.llm.archive_writer import write_packages
 from epitally.llm.decontamination import find_contamination
 from epitally.llm.embeddings import link_similar_vectors
 from epitally.llm.encoding import tokenizer_file
 from epitally.llm.frames import text_of
+from epitally.llm.infilling import fill_in_middle, restored_text
 from epitally.llm.jaccard import link_near_duplicates
 from epitally.llm.language import fit_language_model, identify_languages
 from epitally.llm.licenses import scan_licenses
@@ -28,6 +31,7 @@ PACKING_END_ID = 2
 TOKEN_FILE_END_ID = 0
 TOKEN_LIMIT = 1024
 TOXIC_SCORE = 0.3
+INFILLING_SEED = 7
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,5 +116,39 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
+def infilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut between lines for filling in the middle, and a digest of it restored."""
+    cut = fill_in_middle(_documents(spark, data_dir), seed=INFILLING_SEED, percent=100)
+    return cut.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages in ZIP packages, and list each as it reads back, revisits resolved."""
+    pages = spread(read_table(spark, data_dir, "pages"))
+    records = read_packages(write_packages(pages, work_folder(spark, "web-archive"))).selectExpr(
+        "IF(problem IS NULL, bigint(page_id), raise_error(package || ': ' || problem)) AS page_id",
+        "bigint(length(payload)) AS payload_bytes",
+        "sha1(payload) AS payload_digest",
+        "record_type",
+        "record_id",
+        "refers_to",
+    )
+    return resolve_revisits(records, ["page_id", "payload_bytes", "payload_digest"]).selectExpr(
+        "page_id",
+        "nvl(payload_bytes, original.payload_bytes) AS payload_bytes",
+        "nvl(payload_digest, original.payload_digest) AS payload_digest",
+        "record_type",
+        "original.page_id AS refers_to",
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))

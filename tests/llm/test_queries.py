@@ -16,7 +16,10 @@ from tests.llm.test_jaccard import brute_force
 from tests.support import assert_same_rows, assert_scalable_plan, connect
 
 
-@pytest.mark.parametrize("query", [queries.substring_dedup, queries.decontamination])
+@pytest.mark.parametrize(
+    "query",
+    [queries.substring_dedup, queries.decontamination, queries.infilling, queries.archived_pages],
+)
 def test_queries_match_their_sql(spark, sample_dir, query):
     assert_same_rows(query(spark, sample_dir), connect(sample_dir).sql(statement(query.__name__)))
 
