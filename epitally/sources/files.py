@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import os
 import re
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from epitally.session import work_folder
+
 
 def find_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern; none if the folder is absent."""
@@ -16,9 +22,13 @@ def find_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it exists."""
+    """Create an empty file, unless it exists or another process is creating it too."""
     file_system, new_file = _resolve(spark, path)
-    file_system.create(new_file, False).close()
+    try:
+        file_system.createNewFile(new_file)
+    except Py4JJavaError:
+        if not file_system.exists(new_file):
+            raise
 
 
 def write_line(spark: SparkSession, path: str, line: str) -> None:
@@ -26,8 +36,45 @@ def write_line(spark: SparkSession, path: str, line: str) -> None:
     file_system, draft = _resolve(spark, f"{path}.draft")
     with closing(file_system.create(draft, False)) as stream:
         stream.write(line.encode())
-    if not file_system.rename(draft, _resolve(spark, path)[1]):
-        raise OSError(f"Cannot create {path}")
+    move(spark, f"{path}.draft", path)
+
+
+def create_once(spark: SparkSession, path: str, line: str) -> str:
+    """Create a file of one line unless it exists, and return the line of whoever came first.
+
+    That is atomic on local disks, and wherever a rename refuses an existing target, as in HDFS.
+    """
+    file_system, final = _resolve(spark, path)
+    draft = final.suffix(f".{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(line.encode())
+    if file_system.getUri().getScheme() == "file":
+        # A local rename would replace the winner's file, whereas a link fails.
+        with suppress(OSError):
+            os.link(draft.toUri().getPath(), final.toUri().getPath())
+    if not file_system.exists(final):
+        file_system.rename(draft, final)
+    file_system.delete(draft, False)
+    return first_line(spark, path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, making the folders on the way to it."""
+    file_system, new_path = _resolve(spark, target)
+    file_system.mkdirs(new_path.getParent())
+    if not file_system.rename(_resolve(spark, source)[1], new_path):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new path in the shared folder, which is removed at the end of the ``with`` block."""
+    folder = work_folder(spark, name)
+    try:
+        yield folder
+    finally:
+        file_system, path = _resolve(spark, folder)
+        file_system.delete(path, True)
 
 
 def first_line(spark: SparkSession, path: str) -> str:

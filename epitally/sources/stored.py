@@ -3,16 +3,20 @@
 Spark's own overwrite deletes a folder before it fills it, and its append cannot tell a retry from
 new data. Here every write goes to a new folder ``batch=<n>/attempt=<id>`` and counts only once a
 marker file says that it is complete. Nothing is ever changed or deleted, so a stopped job can run
-again and readers keep the files they started with. A table expects one writer at a time.
+again and readers keep the files they started with.
+
+Writers may overlap, and take no lock. Each writes its files and then claims the next batch number,
+which only one can get. A writer that loses reads the table's history again: it gives up if a higher
+version has been published meanwhile, and otherwise claims the number after that.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epitally.operators.joins import null_safe_join
-from epitally.sources.files import find_files, touch
+from epitally.operators.reshape import quoted
+from epitally.sources.files import create_once, find_files, move, touch
 from epitally.sources.tables import small_table
 
 DELETED = "is_deleted"
@@ -38,14 +43,15 @@ _CSV = {
 _WRITE_OPTIONS = {"csv": _CSV, "json": JSON_WITH_NULLS}
 _READ_OPTIONS = {"csv": {**_CSV, "multiLine": "true", "nullValue": uuid.uuid4().hex}}
 
-_WHOLE, _ADDITION = "_WHOLE", "_ADDITION"
-_MARKER_PATH = re.compile(rf"(.*/batch=(-?\d+)/attempt=\w+)/({_WHOLE}|{_ADDITION})")
+_WHOLE, _ADDITION, _CLAIM, _ABANDONED = "_WHOLE", "_ADDITION", "_CLAIM", "_ABANDONED"
+_MARKER_PATH = re.compile(rf"(.*/batch=(-?\d+)/attempt=\w+)/({_WHOLE}|{_ADDITION})(?:_(-?\d+))?")
 
 
 class _Batch(NamedTuple):
     number: int
     folder: str
     is_whole: bool
+    version: int | None
 
 
 @dataclass(frozen=True)
@@ -71,6 +77,10 @@ class StoredTable:
         """The highest batch number, if anything has been written."""
         return max(self.batch_numbers(), default=None)
 
+    def version(self) -> int | None:
+        """The version that the table was last replaced with, if it was given one."""
+        return _version(self._batches())
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given batch."""
         batches = self._live(before)
@@ -79,15 +89,28 @@ class StoredTable:
             rows = self._apply(rows, batches[1:])
         if self.key:
             rows = rows.where(f"NOT {DELETED}")
-        return rows.selectExpr(*map("`{}`".format, self.columns))
+        return rows.selectExpr(*map(quoted, self.columns))
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Publish ``rows`` in place of everything written so far."""
-        self._write(rows, batch, _WHOLE)
+    def replace(
+        self, rows: DataFrame, batch: int | None = None, version: int | None = None
+    ) -> bool:
+        """Publish ``rows`` in place of everything written so far, and say whether that was done.
+
+        It is not if the batch was already written, or if the table has a higher ``version`` by the
+        time of the commit.
+        """
+        return self.replace_files(partial(self._save, rows), batch, version)
+
+    def replace_files(
+        self, save: Callable[[str], None], batch: int | None = None, version: int | None = None
+    ) -> bool:
+        """:meth:`replace` with whatever ``save`` writes to the new folder that it is given."""
+        marker = _WHOLE if version is None else f"{_WHOLE}_{version}"
+        return self._commit(save, marker, batch, version)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add ``rows``. A batch number that was already written is ignored."""
-        self._write(rows, batch, _ADDITION)
+        self._commit(partial(self._save, rows), _ADDITION, batch, version=None)
 
     def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
         """Insert or update one row per key; a true ``is_deleted`` column removes the key.
@@ -96,28 +119,39 @@ class StoredTable:
         """
         if not self.key:
             raise ValueError(f"The table at {self.path} has no key to upsert by")
-        if len(self._live()) < self.compact_after:
-            self.append(changes, batch)
-        else:
-            kept = null_safe_join(self.read(), changes.select(*self.key), self.key, "anti")
+        live = self._live()
+        if len(live) >= self.compact_after:
+            # As any later batch than the next, the folded rows would undo another writer's changes.
+            number = live[-1].number + 1 if batch is None else batch
+            kept = null_safe_join(self.read(number), changes.select(*self.key), self.key, "anti")
             changed = self._stored_form(changes).where(f"NOT {DELETED}")
-            self.replace(self._stored_form(kept).union(changed), batch)
+            if self.replace(self._stored_form(kept).union(changed), number):
+                return
+        self.append(changes, batch)
 
     def live_folders(self) -> list[str]:
         """The folders whose files make up the table now."""
         return [batch.folder for batch in self._live()]
 
     def obsolete_folders(self) -> list[str]:
-        """The superseded folders, which can be expired once their last readers are done."""
+        """The superseded and abandoned folders, to be expired once no job is using them."""
         live = self.live_folders()
-        return [batch.folder for batch in self._batches() if batch.folder not in live]
-
-    def _batches(self) -> list[_Batch]:
-        markers = find_files(self.spark, self.path, f"batch=*/attempt=*/{{{_WHOLE},{_ADDITION}}}")
-        found = [_MARKER_PATH.fullmatch(marker).groups() for marker in markers]
-        return sorted(_Batch(int(number), folder, kind == _WHOLE) for folder, number, kind in found)
+        abandoned = find_files(self.spark, self.path, f"batch=*/attempt=*/{_ABANDONED}")
+        superseded = [batch.folder for batch in self._batches() if batch.folder not in live]
+        return superseded + [marker.rpartition("/")[0] for marker in abandoned]
+
+    def _batches(self, only: int | None = None) -> list[_Batch]:
+        pattern = f"batch={'*' if only is None else only}/attempt=*/{{{_WHOLE}*,{_ADDITION}}}"
+        found = map(_MARKER_PATH.fullmatch, find_files(self.spark, self.path, pattern))
+        return sorted(
+            _Batch(int(number), folder, kind == _WHOLE, version and int(version))
+            for folder, number, kind, version in (marker.groups() for marker in found)
+        )
 
     def _live(self, before: int | None = None) -> list[_Batch]:
+        # A stream that replaces its table in every batch need not list the table's history.
+        if before is not None and (last := self._batches(before - 1)[-1:]) and last[0].is_whole:
+            return last
         batches = [batch for batch in self._batches() if before is None or batch.number < before]
         start = max((i for i, batch in enumerate(batches) if batch.is_whole), default=0)
         return batches[start:]
@@ -139,21 +173,47 @@ class StoredTable:
         return kept.unionByName(changes)
 
     def _stored_form(self, rows: DataFrame) -> DataFrame:
-        columns = [f"`{name}`" for name in self.columns]
+        columns = list(map(quoted, self.columns))
         if self.key:
             columns.append(DELETED if DELETED in rows.columns else f"false AS {DELETED}")
         return rows.selectExpr(*columns)
 
-    def _write(self, rows: DataFrame, batch: int | None, marker: str) -> None:
-        written = self.batch_numbers()
-        if batch is None:
-            batch = max(written, default=-1) + 1
-        elif batch in written:
-            return
-        folder = f"{self.path}/batch={batch}/attempt={uuid.uuid4().hex}"
+    def _save(self, rows: DataFrame, folder: str) -> None:
         writer = self._stored_form(rows).write.options(**_WRITE_OPTIONS.get(self.file_format, {}))
         writer.save(folder, self.file_format)
-        touch(self.spark, f"{folder}/{marker}")
+
+    def _commit(
+        self, save: Callable[[str], None], marker: str, batch: int | None, version: int | None
+    ) -> bool:
+        attempt, folder = f"attempt={uuid.uuid4().hex}", None
+        while (number := self._next_number(batch, version)) is not None:
+            parent = f"{self.path}/batch={number}"
+            if folder is None:
+                save(f"{parent}/{attempt}")
+            else:
+                move(self.spark, folder, f"{parent}/{attempt}")
+            folder = f"{parent}/{attempt}"
+            winner = create_once(self.spark, f"{parent}/{_CLAIM}", f"{attempt}/{marker}")
+            # The loser sets the winner's marker too, in case the winner stopped just before it.
+            touch(self.spark, f"{parent}/{winner}")
+            if winner.startswith(attempt):
+                return True
+        if folder is not None:
+            touch(self.spark, f"{folder}/{_ABANDONED}")
+        return False
+
+    def _next_number(self, batch: int | None, version: int | None) -> int | None:
+        """The batch number to claim, or None if this write has no place in the table any more."""
+        if batch is not None and self._batches(batch):
+            return None
+        history = self._batches() if batch is None or version is not None else []
+        if None not in (version, published := _version(history)) and version < published:
+            return None
+        return max((own.number for own in history), default=-1) + 1 if batch is None else batch
+
+
+def _version(history: Sequence[_Batch]) -> int | None:
+    return next((batch.version for batch in reversed(history) if batch.is_whole), None)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

@@ -54,7 +54,8 @@ class PanelRefresh(StreamingJob):
         for job in downloads.in_jobs():
             panels = snapshot_panels(job.usable())
             if job.only(to_publish).snapshots:
-                self.live.replace(panels.where(F.col("snapshot_id").isin(to_publish)))
+                (newest,) = to_publish
+                self.live.replace(panels.where(F.col("snapshot_id") == newest), version=newest)
             self.log.append(self._describe(job, panels))
 
     def result(self) -> DataFrame:
