@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 32 << 20
+
 
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -50,6 +52,12 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure stored rows as text, and have them broadcast if they fit or else shuffled."""
+    size = stored.selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return F.broadcast(stored) if size <= BROADCAST_BYTES else never_broadcast(stored)
+
+
 def fan_out_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], right_id: str, rows_per_salt: int = 256
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,8 @@ from epitally.sources.feeds import (
     read_lines,
     with_place,
 )
-from epitally.sources.tables import FEEDS, read_table
+from epitally.sources.file_order import read_in_file_order
+from epitally.sources.tables import FEEDS, read_table, table_path
 
 
 def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +60,16 @@ def source_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_position(lines, "loc_id", ["line_id"], ["feed"])
 
 
+def stored_row_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the three feeds with its position in its files, found without a sort."""
+
+    def positions(feed: str) -> DataFrame:
+        lines = read_in_file_order(spark, table_path(data_dir, f"{feed}_wide"), "position")
+        return lines.select(F.lit(feed).alias("feed"), "position", "line_id")
+
+    return reduce(DataFrame.union, map(positions, FEEDS))
+
+
 def dense_row_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confirmed cells numbered from 0 without gaps, line by line. Only lines are sorted."""
     cells = _keyed_cells(read_feed(spark, data_dir, "confirmed"))
