@@ -6,19 +6,21 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.functions.constants import constant
-from epitally.functions.dates import LABEL_FORMATS, header_date
+from epitally.functions.dates import LABEL_FORMATS
 from epitally.functions.numbers import finite
 from epitally.functions.places import PLACE, TABLE_PLACE, clean_places
 from epitally.operators.balance import spread
+from epitally.operators.date_inference import DateFormats, header_dates
 from epitally.operators.joins import first_per_key
 from epitally.operators.reshape import pack, unpack
-from epitally.sources.tables import FEEDS, read_table
+from epitally.sources.file_order import read_in_file_order
+from epitally.sources.tables import FEEDS, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -36,11 +38,11 @@ class Feed:
     name: str
     lines: DataFrame
     labels: tuple[str, ...]
-    date_formats: tuple[str, ...] = LABEL_FORMATS
+    date_formats: DateFormats = LABEL_FORMATS
 
     @classmethod
     def from_wide(
-        cls, name: str, wide: DataFrame, date_formats: Sequence[str] = LABEL_FORMATS
+        cls, name: str, wide: DataFrame, date_formats: DateFormats = LABEL_FORMATS
     ) -> Feed:
         """Pack a wide table, in which every column but ``line_id`` and the place is a date."""
         missing = [column for column in IDENTIFIERS if column not in wide.columns]
@@ -50,12 +52,12 @@ class Feed:
         if not date_columns:
             raise ValueError(f"The {name} feed has no date column")
         labels = tuple(map(column_label, date_columns))
-        return cls(name, with_place(pack(wide, IDENTIFIERS)), labels, tuple(date_formats))
+        return cls(name, with_place(pack(wide, IDENTIFIERS)), labels, date_formats)
 
-    @property
+    @cached_property
     def dates(self) -> list[date | None]:
         """The day of each value column; None where the label names none."""
-        return [header_date(label, self.date_formats) for label in self.labels]
+        return header_dates(self.lines.sparkSession, self.labels, self.date_formats)
 
     def cells(self) -> DataFrame:
         """One row per line and value column, with ``column_no``, ``report_date`` and ``total``."""
@@ -111,7 +113,17 @@ def common_calendar(*feeds: Feed) -> list[date]:
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> Feed:
     """Read the table ``<name>_wide``."""
-    return Feed.from_wide(name, read_table(spark, data_dir, f"{name}_wide"))
+    return read_parquet_feed(spark, name, table_path(data_dir, f"{name}_wide"))
+
+
+def read_parquet_feed(
+    spark: SparkSession, name: str, path: str, date_formats: DateFormats = LABEL_FORMATS
+) -> Feed:
+    """A wide feed from Parquet files. If they have no ``line_id``, lines count in file order."""
+    wide = spark.read.parquet(path)
+    if "line_id" not in wide.columns:
+        wide = read_in_file_order(spark, path, "line_id")
+    return Feed.from_wide(name, wide, date_formats)
 
 
 def read_feeds(spark: SparkSession, data_dir: str, names: Sequence[str] = FEEDS) -> list[Feed]:
