@@ -12,7 +12,7 @@ from epitally.functions.constants import lookup
 from epitally.functions.places import PLACE
 from epitally.operators.reshape import unpack
 from epitally.session import materialize
-from epitally.sources.downloads import FILE_KEY, Downloads, read_downloads
+from epitally.sources.downloads import FILE_KEY, Downloads, read_newest_download
 from epitally.sources.stored import StoredTable
 from epitally.sources.tables import FEEDS
 
@@ -37,12 +37,15 @@ def load_recovered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_lines(downloads: Downloads, feeds: Sequence[str] = FEEDS) -> DataFrame:
-    """The numbered and parsed lines. Only one that ``is_damaged`` keeps its ``line_text``."""
-    return (
-        downloads.parse(downloads.numbered_lines(feeds))
-        .withColumn("is_damaged", F.expr("unreadable_fields > 0 OR field_count != header_width"))
-        .withColumn("line_text", F.expr("IF(is_damaged, line_text, NULL)"))
-    )
+    """The numbered and parsed lines, after :func:`flag_damage`."""
+    return flag_damage(downloads.parse(downloads.numbered_lines(feeds)))
+
+
+def flag_damage(lines: DataFrame) -> DataFrame:
+    """Add whether each parsed line ``is_damaged``. Only such a line keeps its ``line_text``."""
+    is_damaged = F.expr("unreadable_fields > 0 OR field_count != header_width")
+    flagged = lines.withColumn("is_damaged", is_damaged)
+    return flagged.withColumn("line_text", F.expr("IF(is_damaged, line_text, NULL)"))
 
 
 def scan_downloads(downloads: Downloads, quarantine: str) -> DataFrame:
@@ -67,7 +70,7 @@ def scan_downloads(downloads: Downloads, quarantine: str) -> DataFrame:
     return lines.drop("header_width", "line_text")
 
 
-def damaged_lines(lines: DataFrame) -> DataFrame:
+def damaged_lines(lines: DataFrame, key: Sequence[str] = (*FILE_KEY, "loc_id")) -> DataFrame:
     """The lines with an unreadable field or the wrong number of fields, and what is wrong."""
     reason = """
         concat_ws(',',
@@ -76,7 +79,7 @@ def damaged_lines(lines: DataFrame) -> DataFrame:
             IF(unreadable_fields > 0, 'unreadable_field', NULL))
     """
     damaged = lines.where("is_damaged")
-    return damaged.selectExpr(*FILE_KEY, "loc_id", f"{reason} AS reason", "line_text")
+    return damaged.selectExpr(*key, f"{reason} AS reason", "line_text")
 
 
 def quarantine_table(spark: SparkSession, path: str) -> StoredTable:
@@ -126,5 +129,5 @@ def long_table(spark: SparkSession, target: str, feed: str) -> StoredTable:
 
 
 def _load_alone(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    newest = read_downloads(spark, data_dir).usable().newest()
+    newest = read_newest_download(spark, data_dir)
     return as_long_table(feed_cells(newest, typed_lines(newest, [feed]), feed), feed)

@@ -193,6 +193,22 @@ def read_downloads(spark: SparkSession, data_dir: str) -> Downloads:
     return Downloads(snapshots, read_table(spark, data_dir, "feed_lines"))
 
 
+def read_newest_download(spark: SparkSession, data_dir: str) -> Downloads:
+    """The newest usable archived download, if any. Only its three headers are fetched."""
+    notices = read_table(spark, data_dir, "feed_snapshots")
+    for feed in FEEDS:
+        notices = notices.where(F.forall(F.array(split_fields(f"{feed}_header")), is_usable_header))
+    newest = notices.orderBy(F.desc("snapshot_id")).limit(1)
+    return Downloads(read_snapshots(newest), read_table(spark, data_dir, "feed_lines"))
+
+
+def is_usable_header(names: Column) -> Column:
+    """Whether a header would have no :attr:`Header.problem`, for headers that are still rows."""
+    has_place = F.size(F.array_intersect(names, F.lit(list(CSV_PLACE)))) == len(CSV_PLACE)
+    is_distinct = F.size(F.array_distinct(names)) == F.size(names)
+    return has_place & is_distinct & (F.size(names) > len(CSV_PLACE))
+
+
 def _read_fields(lines: DataFrame) -> DataFrame:
     province, country, latitude, longitude = (
         F.expr(f"get(fields, place_at[{i}])") for i in range(len(PLACE))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epitally.functions.dates import header_label
 from epitally.sources.feeds import Feed
+from epitally.sources.tables import FEEDS
 
 FIRST_DAY = date(2024, 1, 1)
 PLACE_HEADER = "Province/State,Country/Region,Lat,Long"
@@ -87,6 +88,14 @@ def write_tables(folder: Path, tables: Mapping[str, pa.Table]) -> str:
     return str(folder)
 
 
+def write_download(folder: Path, snapshot_id: int, files: dict[str, str]) -> str:
+    """Store the texts of some feeds as one download of a feed folder."""
+    (folder / str(snapshot_id)).mkdir(parents=True)
+    for feed in files.keys() & FEEDS:
+        (folder / str(snapshot_id) / f"{feed}.csv").write_text(files[feed], encoding="utf-8")
+    return str(folder)
+
+
 @cache
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a data folder, kept open for reuse."""

@@ -51,10 +51,13 @@ from tests.support import (
     PLACE_HEADER,
     assert_same_rows,
     connect,
+    input_table,
     make_feed,
+    moment,
     plan_of,
     rows_of,
     wide_table,
+    write_download,
     write_tables,
 )
 from tests.worked_examples import ALIGNED, REPEATED_RECOVERED, UNEQUAL_WIDTHS
@@ -77,13 +80,6 @@ PER_CELL_JOBS = (
 )
 
 
-def write_download(folder: Path, snapshot_id: int, files: dict[str, str]) -> str:
-    (folder / str(snapshot_id)).mkdir(parents=True)
-    for feed in files.keys() & FEEDS:
-        (folder / str(snapshot_id) / f"{feed}.csv").write_text(files[feed], encoding="utf-8")
-    return str(folder)
-
-
 def expected_panel(spark, example):
     types = [str, str, float, float, date.fromisoformat, int, int, float, float, float]
     rows = [
@@ -323,6 +319,31 @@ def test_one_feed_can_be_loaded_alone(spark, tmp_path, target):
     assert long_table(spark, target, "deaths").last_batch() is None
 
 
+@pytest.mark.parametrize("feed", FEEDS)
+def test_a_loader_fetches_only_the_headers_of_the_newest_usable_download(
+    spark, tmp_path, monkeypatch, feed
+):
+    good = f"{PLACE_HEADER},1/1/24"
+    bad = [None, " ", PLACE_HEADER, f'{good},"1/1/24"', good.replace("Lat", "lat")]
+    notices = [(number, moment(0), good, good, good) for number in range(500)]
+    notices += [(500 + number, moment(0), good, good, header) for number, header in enumerate(bad)]
+    lines = [(number, number, feed, f"P,C,1,1,{number}") for number in range(505)]
+    rows = {"feed_snapshots": notices, "feed_lines": lines}
+    data_dir = write_tables(tmp_path, {name: input_table(name, own) for name, own in rows.items()})
+
+    frame_type, fetched = type(spark.range(0)), []
+    collect = frame_type.collect
+
+    def watched_collect(frame):
+        fetched.append(collect(frame))
+        return fetched[-1]
+
+    monkeypatch.setattr(frame_type, "collect", watched_collect)
+    loaded = jobs()[f"load_{feed}"](spark, data_dir)
+    assert [[row.snapshot_id for row in own] for own in fetched] == [[499]]
+    assert rows_of(loaded, feed) == [(499,)]
+
+
 def test_a_backfill_resumes_without_redoing_snapshots(spark, awkward_dir, target):
     downloads = read_downloads(spark, awkward_dir)
     backfill_archive(downloads.only([5]), target)
