@@ -15,6 +15,7 @@ MISSING_MARKS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
 
 # More than 308 digits before the point would make an infinite double.
 _NUMBER = r"\A-?[0-9]{1,308}+(?:\.[0-9]++)?\z"
+_SCIENTIFIC = r"\A-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _COMMA_AND_FIELD = f',((?:"{_QUOTED_TEXT}"?)?[^,]*+)'
 _OUTER_QUOTES = f'^"({_QUOTED_TEXT})"?'
@@ -50,6 +51,12 @@ def field_number(field: Column) -> Column:
     return F.when(field.rlike(_NUMBER), field.cast("double"))
 
 
+def field_scientific(field: Column) -> Column:
+    """:func:`field_number` for files that may also write an exponent, as in ``1.5E7``."""
+    value = field.cast("double")
+    return F.when(field.rlike(_SCIENTIFIC), F.when(F.abs(value) < float("inf"), value))
+
+
 def field_numbers(fields: str) -> Column:
     """:func:`field_number` for each element of an array column.
 

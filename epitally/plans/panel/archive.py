@@ -7,20 +7,17 @@ rows of a table here, so the number of files is not limited by what one machine
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.functions.csv_text import field_text, split_fields
-from epitally.functions.dates import LABEL_FORMATS, label_date_sql
-from epitally.functions.numbers import finite
+from epitally.functions.csv_text import field_scientific, field_text, split_fields
+from epitally.functions.dates import LABEL_FORMATS
 from epitally.functions.places import CSV_PLACE, PLACE
-from epitally.operators.balance import spread
-from epitally.operators.joins import never_broadcast
-from epitally.operators.reshape import computed_once
+from epitally.operators.date_inference import DateFormats, with_dates
+from epitally.operators.reshape import computed_once, unpack
+from epitally.plans.panel.loading import damaged_lines, flag_damage
 from epitally.session import materialize
-from epitally.sources.csv_files import first_lines, scan_text
+from epitally.sources.csv_records import CsvRecords
 from epitally.sources.stored import publish
 from epitally.sources.tables import FEEDS
 
@@ -28,51 +25,81 @@ IDENTIFIERS = ("line_id", *CSV_PLACE)
 
 
 def load_archive(
-    spark: SparkSession, folder: str, target: str, date_formats: Sequence[str] = LABEL_FORMATS
+    spark: SparkSession, folder: str, target: str, date_formats: DateFormats = LABEL_FORMATS
 ) -> DataFrame:
     """Publish all cells of the archive as one long table in ``<target>/cells``, and return it.
 
-    Blank lines are skipped, also before a header. The formats are tried in order on every label;
-    one that fits none keeps its cells under a null date. A file without a usable header is listed
-    with the reason in ``<target>/refused``, and the others are loaded all the same.
+    Blank lines are skipped, also before a header, and quoted fields may span lines. The formats are
+    tried in order on every label; with ``Inferred.BY_VOTE`` none are needed, and the labels of each
+    file decide. A label that names no date keeps its cells under a null date.
+
+    A file without a usable header is listed with the reason in ``<target>/refused``, and the others
+    are loaded all the same. A field that should be a number and is none reads as null. Its record
+    is copied to ``<target>/quarantine``, as is one with too few or too many fields.
     """
-    lines = scan_text(spark, [folder])
-    headers = materialize(_layouts(first_lines(lines), date_formats))
-    publish(headers.where("reason IS NOT NULL").select("uri", "reason"), f"{target}/refused")
-
-    usable = never_broadcast(headers.where("reason IS NULL"))
-    data = lines.join(usable, "uri").where("line_text != header").drop("header", "names")
-    fields = computed_once(spread(data, "line_text"), "fields", split_fields("line_text"))
-    named = {
-        name: field_text(F.expr(f"get(fields, identifiers_at[{number}])"))
-        for number, name in enumerate(("line_id", *PLACE))
-    }
-    cells = fields.withColumns(named).select("*", F.inline("columns"))
-    numbers = {"latitude": "latitude", "longitude": "longitude", "total": "get(fields, at)"}
-    typed = {name: F.expr(text).try_cast("double") for name, text in numbers.items()}
-    long = (
-        cells.withColumns({"line_id": F.col("line_id").try_cast("bigint"), **typed})
-        .withColumns({name: finite(name) for name in numbers})
-        .select("feed", "line_id", *PLACE, "date_label", "report_date", "total")
+    records = CsvRecords.scan(spark, [folder])
+    layouts = materialize(_layouts(materialize(records.files()), date_formats))
+    publish(layouts.where("reason IS NOT NULL").select("uri", "reason"), f"{target}/refused")
+
+    lines = _parsed(records.rows(layouts.where("reason IS NULL").drop("reason")))
+    publish(damaged_lines(flag_damage(lines), ["uri", "record_no"]), f"{target}/quarantine")
+    cells = unpack(lines, position="column_no").selectExpr(
+        "feed",
+        "line_id",
+        *PLACE,
+        "columns[column_no].date_label AS date_label",
+        "columns[column_no].report_date AS report_date",
+        "total",
     )
-    return publish(long, f"{target}/cells")
+    return publish(cells, f"{target}/cells")
 
 
-def _layouts(headers: DataFrame, date_formats: Sequence[str]) -> DataFrame:
-    """Add each file's feed, where its columns stand, and the ``reason`` to refuse it, if any."""
-    columns = f"""
-        filter(transform(names, (label, at) -> named_struct(
-                   'at', at, 'date_label', label,
-                   'report_date', {label_date_sql("label", date_formats)})),
-               column -> column.date_label NOT IN {IDENTIFIERS})
-    """
+def _layouts(files: DataFrame, date_formats: DateFormats) -> DataFrame:
+    """Each file's feed, where its columns stand, and the ``reason`` to refuse it, if any."""
+    labels = files.select("uri", F.posexplode("names").alias("at", "date_label"))
+    columns = (
+        with_dates(labels.where(f"date_label NOT IN {IDENTIFIERS}"), date_formats, ["uri"])
+        .groupBy("uri")
+        .agg(F.expr("sort_array(collect_list(struct(at, date_label, report_date))) AS columns"))
+    )
     positions = f"transform(array{IDENTIFIERS}, name -> int(array_position(names, name)) - 1)"
     reason = """
         CASE WHEN feed = '' THEN 'unknown_feed'
              WHEN array_contains(identifiers_at, -1) THEN 'missing_place_column'
              WHEN size(array_distinct(names)) < size(names) THEN 'repeated_column'
-             WHEN size(array_compact(columns.report_date)) = 0 THEN 'no_date_column' END
+             WHEN array_max(columns.report_date) IS NULL THEN 'no_date_column' END AS reason
     """
     feed = F.regexp_extract("uri", f".*/(?:feed=)?({'|'.join(FEEDS)})/", 1)
-    described = {"feed": feed, "columns": F.expr(columns), "identifiers_at": F.expr(positions)}
-    return headers.withColumns(described).withColumn("reason", F.expr(reason))
+    return (
+        files.join(columns, "uri", "left")
+        .withColumns({"feed": feed, "identifiers_at": F.expr(positions)})
+        .selectExpr("uri", "feed", "identifiers_at", "columns", "size(names) header_width", reason)
+    )
+
+
+def _parsed(records: DataFrame) -> DataFrame:
+    """Add ``line_id``, the place, ``totals`` and the signs of damage."""
+    line_id, province, country, latitude, longitude = (
+        F.expr(f"get(fields, identifiers_at[{number}])") for number in range(len(IDENTIFIERS))
+    )
+    value_fields = F.expr("transform(columns.at, at -> get(fields, at))")
+    typed = {
+        "line_id": F.when(line_id.rlike(r"\A-?[0-9]+\z"), line_id.try_cast("bigint")),
+        "province_state": field_text(province),
+        "country": field_text(country),
+        "latitude": field_scientific(latitude),
+        "longitude": field_scientific(longitude),
+        "totals": F.transform(value_fields, field_scientific),
+        "field_count": F.size("fields"),
+    }
+    written = F.transform(F.concat(F.array(line_id, latitude, longitude), value_fields), field_text)
+    read = F.expr("concat(array(double(line_id), latitude, longitude), totals)")
+    return (
+        computed_once(records, "fields", split_fields("line_text"))
+        .withColumns(typed)
+        .withColumn("unreadable_fields", _filled(written) - _filled(read))
+    )
+
+
+def _filled(values: Column) -> Column:
+    return F.size(F.array_compact(values))

@@ -3,6 +3,9 @@
 A folder holds ``<snapshot id>/<feed>.csv`` or, as Spark partitions it,
 ``snapshot_id=<id>/feed=<feed>``. A feed is one file or a folder of parts in name order. In every
 part, the first line that is not blank must be the feed's header, or the feed is refused.
+
+In a download every line is a record, so that a line cut off inside quotes damages no other. With
+``multiline``, a quoted field runs on over line breaks instead, as in files saved from spreadsheets.
 """
 
 from __future__ import annotations
@@ -11,22 +14,24 @@ import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.constants import lookup
 from epitally.functions.csv_text import is_blank, split_fields
-from epitally.functions.dates import LABEL_FORMATS
 from epitally.functions.places import PLACE
 from epitally.operators.balance import spread
+from epitally.operators.date_inference import DateFormats, Inferred
 from epitally.session import materialize
+from epitally.sources.csv_records import CsvRecords
 from epitally.sources.downloads import FILE_KEY, Downloads, Header, Snapshot
 from epitally.sources.feeds import Feed
+from epitally.sources.file_order import with_rows_before
 from epitally.sources.files import find_files
 from epitally.sources.tables import FEEDS
 
 _SNAPSHOT_FOLDER = r".*/(?:snapshot_id=)?(-?[0-9]{1,18})"
-_FEED_PATH = rf"{_SNAPSHOT_FOLDER}/(?:feed=)?({'|'.join(FEEDS)})(?:\.csv(?:\.gz|\.bz2)?)?(?:/|$)"
+_FEED_FILE = rf"/(?:feed=)?({'|'.join(FEEDS)})(?:\.csv(?:\.gz|\.bz2)?)?(?:/|$)"
 # A line's id is the number of its file, followed by its position in this many bits.
 _POSITION_BITS = 40
 
@@ -63,45 +68,70 @@ class FileDownloads(Downloads):
                 (F.sum(size).over(in_file) - size).alias("lines_before"),
             )
         )
-        ranks = {snapshot_id: len(FEEDS) * rank for rank, snapshot_id in enumerate(self.ids)}
-        feed_no = F.expr(f"array_position(array{FEEDS}, feed)")
-        file_no = lookup("snapshot_id", ranks, "bigint") + feed_no
-        return (
+        numbered = (
             spread(scanned, "counter")
             .join(splits, split_key)
             .where("counter >= first_counter")
             .selectExpr(*FILE_KEY, "lines_before + counter - first_counter AS loc_id", "line_text")
-            .withColumn("line_id", F.shiftleft(file_no, _POSITION_BITS) + F.col("loc_id"))
         )
+        return self._with_line_ids(numbered)
+
+    def _with_line_ids(self, numbered: DataFrame) -> DataFrame:
+        ranks = {snapshot_id: len(FEEDS) * rank for rank, snapshot_id in enumerate(self.ids)}
+        feed_no = F.expr(f"array_position(array{FEEDS}, feed)")
+        file_no = lookup("snapshot_id", ranks, "bigint") + feed_no
+        line_id = F.shiftleft(file_no, _POSITION_BITS) + F.col("loc_id")
+        return numbered.withColumn("line_id", line_id)
+
+
+@dataclass(frozen=True)
+class MultilineDownloads(FileDownloads):
+    """Downloads whose lines are whole records, which their reader has numbered already."""
+
+    def numbered_lines(self, feeds: Sequence[str] = FEEDS) -> DataFrame:
+        return self._with_line_ids(self.raw_lines.where(self.in_files(feeds)))
 
 
 def read_feed_folder(
-    spark: SparkSession, folder: str, ids: Iterable[int] | None = None
+    spark: SparkSession, folder: str, ids: Iterable[int] | None = None, multiline: bool = False
 ) -> FileDownloads:
     """All downloads in a folder, or those with the given ids; no other file is listed or opened."""
     folders = _snapshot_folders(spark, folder)
     wanted = folders.keys() if ids is None else folders.keys() & ids
-    return _open_folders(spark, {snapshot_id: folders[snapshot_id] for snapshot_id in wanted})
+    return _open_folders(spark, {own: folders[own] for own in wanted}, multiline)
 
 
-def newest_first(spark: SparkSession, folder: str) -> Iterator[FileDownloads]:
+def newest_first(
+    spark: SparkSession, folder: str, multiline: bool = False
+) -> Iterator[FileDownloads]:
     """The downloads in a folder one by one, each opened only when it is asked for."""
     folders = _snapshot_folders(spark, folder)
     for snapshot_id in sorted(folders, reverse=True):
-        yield _open_folders(spark, {snapshot_id: folders[snapshot_id]})
+        yield _open_folders(spark, {snapshot_id: folders[snapshot_id]}, multiline)
+
+
+def read_download(spark: SparkSession, folder: str, multiline: bool = True) -> FileDownloads:
+    """The feeds that lie directly in a folder, as the one download with the id 0."""
+    entries = find_files(spark, folder, "*")
+    paths = [path for path in entries if re.fullmatch(f".*{_FEED_FILE}", path)]
+    file_key = {"snapshot_id": F.expr("0L"), "feed": F.regexp_extract("uri", f".*{_FEED_FILE}", 1)}
+    return _open(spark, paths, file_key, [0], multiline)
 
 
 def read_csv_feed(
-    spark: SparkSession, name: str, path: str, date_formats: Sequence[str] = LABEL_FORMATS
+    spark: SparkSession,
+    name: str,
+    path: str,
+    date_formats: DateFormats = Inferred.MONTH_FIRST,
+    multiline: bool = True,
 ) -> Feed:
-    """The confirmed, deaths or recovered feed from a CSV file of any name and width."""
-    file_key = {"snapshot_id": F.expr("0L"), "feed": F.lit(name)}
-    files = _open(scan_text(spark, [path]).withColumns(file_key), [0])
+    """The confirmed, deaths or recovered feed from a CSV file of any name, width and date style."""
+    files = _open(spark, [path], {"snapshot_id": F.expr("0L"), "feed": F.lit(name)}, [0], multiline)
     header = files.snapshots[0].headers[name]
     if header.problem:
         raise ValueError(f"The {name} feed at {path} cannot be read: {header.problem}")
     lines = files.parsed([name]).select("line_id", *PLACE, "totals")
-    return Feed(name, lines, header.labels, tuple(date_formats))
+    return Feed(name, lines, header.labels, date_formats)
 
 
 def scan_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -129,17 +159,38 @@ def _snapshot_folders(spark: SparkSession, folder: str) -> dict[int, str]:
     return {int(match[1]): match[0] for match in found if match}
 
 
-def _open_folders(spark: SparkSession, folders: Mapping[int, str]) -> FileDownloads:
-    snapshot_id, feed = (F.regexp_extract("uri", _FEED_PATH, group) for group in (1, 2))
+def _open_folders(
+    spark: SparkSession, folders: Mapping[int, str], multiline: bool
+) -> FileDownloads:
+    snapshot_id, feed = (F.regexp_extract("uri", _SNAPSHOT_FOLDER + _FEED_FILE, n) for n in (1, 2))
     file_key = {"snapshot_id": snapshot_id.try_cast("bigint"), "feed": feed}
-    return _open(scan_text(spark, list(folders.values())).withColumns(file_key), sorted(folders))
+    return _open(spark, list(folders.values()), file_key, sorted(folders), multiline)
 
 
-def _open(lines: DataFrame, ids: Sequence[int]) -> FileDownloads:
+def _open(
+    spark: SparkSession,
+    paths: Sequence[str],
+    file_key: dict[str, Column],
+    ids: list[int],
+    multiline: bool,
+) -> FileDownloads:
+    is_wanted = F.col("snapshot_id").isin(ids)
+    if not multiline:
+        lines = scan_text(spark, paths).withColumns(file_key)
+        parts = first_lines(lines.where(is_wanted), *FILE_KEY, "modified_at")
+        return FileDownloads(_snapshots(parts, ids), lines)
+    records = CsvRecords.scan(spark, paths)
+    parts = records.files().withColumns(file_key).where(is_wanted)
+    parts = materialize(with_rows_before(parts, "data_records", FILE_KEY))
+    lines = records.rows(parts.select("uri", *FILE_KEY, "rows_before"))
+    numbered = lines.selectExpr(*FILE_KEY, "rows_before + record_no AS loc_id", "line_text")
+    return MultilineDownloads(_snapshots(parts, ids), numbered)
+
+
+def _snapshots(parts: DataFrame, ids: Sequence[int]) -> tuple[Snapshot, ...]:
     """Compare the headers of all parts where they lie, and fetch one for each feed."""
     found = (
-        first_lines(lines.where(F.col("snapshot_id").isin(list(ids))), *FILE_KEY, "modified_at")
-        .groupBy(*FILE_KEY)
+        parts.groupBy(*FILE_KEY)
         .agg(
             F.expr("min_by(names, uri) AS names"),
             F.expr("min(names) = max(names) AS parts_agree"),
@@ -154,4 +205,4 @@ def _open(lines: DataFrame, ids: Sequence[int]) -> FileDownloads:
         fetched_at = max((row.fetched_at for row in files), default=None)
         return Snapshot(snapshot_id, fetched_at, dict.fromkeys(FEEDS, Header(())) | headers)
 
-    return FileDownloads(tuple(map(snapshot, ids)), lines)
+    return tuple(map(snapshot, ids))
