@@ -1,4 +1,4 @@
-"""The panel as the JSON records that dashboards consume, and as CSV files."""
+"""The panel as the JSON records or the one JSON array that dashboards consume, and as CSV files."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from epitally.plans.panel.daily import PANEL_COLUMNS, daily_panel
 from epitally.session import work_folder
+from epitally.sources.json_document import JsonDocument
 from epitally.sources.stored import JSON_WITH_NULLS, StoredTable
 
 # The published name and the type of each panel column, in order.
@@ -27,6 +28,7 @@ JSON_DECIMALS = 10
 _MILLISECONDS_PER_DAY = 86_400_000
 _CSV_SCHEMA = ", ".join(f"`{name}` {kind}" for name, kind in PUBLISHED_FIELDS.items())
 _JSON_SCHEMA = _CSV_SCHEMA.replace(" date", " bigint")
+_PARSED_NAMES = ["date_ms" if column == "report_date" else column for column in PANEL_COLUMNS]
 
 
 def daily_panel_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,11 +66,32 @@ def export_json(panel: DataFrame, folder: str) -> str:
 def read_json_export(spark: SparkSession, folder: str) -> DataFrame:
     """The parsed members of every exported record, followed by the record itself."""
     records = spark.read.text(_json_export(spark, folder).live_folders()).toDF("json_record")
-    names = ["date_ms" if column == "report_date" else column for column in PANEL_COLUMNS]
     parsed = records.select(
         F.from_json("json_record", _JSON_SCHEMA).alias("members"), "json_record"
     )
-    return parsed.select("members.*", "json_record").toDF(*names, "json_record")
+    return parsed.select("members.*", "json_record").toDF(*_PARSED_NAMES, "json_record")
+
+
+def export_document(panel: DataFrame, folder: str, version: int | None = None) -> str:
+    """Replace the JSON array in ``folder`` whole, unless it has a higher ``version`` by then.
+
+    The records stand in the order of ``row_key``. Returns the folder of the published parts, which
+    ``cat part-*`` turns into one file.
+    """
+    document = panel_document(panel.sparkSession, folder)
+    document.replace(panel.select(*_json_members()), "Key", version)
+    return document.table.live_folders()[0]
+
+
+def read_document_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The position, byte offset, parsed members and text of every element of the stored array."""
+    elements = panel_document(spark, folder).elements()
+    return elements.toDF("element_no", "byte_offset", *_PARSED_NAMES, "json_record")
+
+
+def panel_document(spark: SparkSession, folder: str) -> JsonDocument:
+    """The JSON array of the panel in a folder."""
+    return JsonDocument(spark, folder, _JSON_SCHEMA)
 
 
 def export_csv(panel: DataFrame, folder: str) -> str:

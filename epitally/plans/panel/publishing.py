@@ -1,4 +1,4 @@
-"""Publishing panels from raw downloads: the live table and the archive."""
+"""Publishing panels from raw downloads: the live table, the JSON document and the archive."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from epitally.plans.panel.daily import PANEL_SCHEMA, snapshot_panels
+from epitally.plans.panel.exports import export_document, panel_document
 from epitally.plans.panel.loading import damaged_lines, quarantine_table, typed_lines
 from epitally.session import materialize, work_folder
 from epitally.sources.csv_files import newest_first, read_feed_folder
@@ -24,31 +25,48 @@ class UnusableSnapshotError(ValueError):
 
 
 def refresh_panel(
-    spark: SparkSession, feed_folder: str, target: str, snapshot_id: int | None = None
+    spark: SparkSession,
+    feed_folder: str,
+    target: str,
+    snapshot_id: int | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Recompute all history from a download's CSV files and replace the published panel whole.
 
     By default that is the newest usable download, and newer ones are refused with a warning. A
-    ``snapshot_id`` that cannot be used raises. Either way a refusal leaves the panel as it was.
-    Damaged lines are copied to ``<target>/quarantine``. Returns the published panel.
+    ``snapshot_id`` that cannot be used raises. Either way a refusal leaves the panel as it was, and
+    so does a download older than the published one, even if their runs overlap. Damaged lines are
+    copied to ``<target>/quarantine``. Returns the published panel.
     """
-    if snapshot_id is None:
-        chosen = newest_usable(spark, feed_folder)
-    else:
-        chosen = read_feed_folder(spark, feed_folder, [snapshot_id])
-        if problem := chosen.snapshots[0].problem if chosen.snapshots else "no files":
-            raise UnusableSnapshotError(f"Snapshot {snapshot_id} refused: {problem}")
-    panel = live_panel(spark, target)
+    table = live_panel(spark, target)
+    chosen = _choose(spark, feed_folder, snapshot_id, multiline, table.version())
+    if chosen.snapshots:
+        table.replace(_panel_after_quarantine(chosen, target), version=chosen.ids[0])
+    return table.read()
+
+
+def refresh_document(
+    spark: SparkSession,
+    feed_folder: str,
+    target: str,
+    snapshot_id: int | None = None,
+    multiline: bool = False,
+) -> list[str]:
+    """:func:`refresh_panel` for the one JSON array in ``<target>/document``.
+
+    Returns the parts of the published document in order, or none if there has never been one.
+    """
+    document = panel_document(spark, f"{target}/document")
+    chosen = _choose(spark, feed_folder, snapshot_id, multiline, document.table.version())
     if chosen.snapshots:
-        lines = materialize(typed_lines(chosen))
-        quarantine_table(spark, f"{target}/quarantine").upsert(damaged_lines(lines))
-        panel.replace(snapshot_panels(chosen, lines, is_reused=False))
-    return panel.read()
+        panel = _panel_after_quarantine(chosen, target, is_reused=True)
+        export_document(panel, document.path, version=chosen.ids[0])
+    return document.parts()
 
 
-def newest_usable(spark: SparkSession, feed_folder: str) -> Downloads:
+def newest_usable(spark: SparkSession, feed_folder: str, multiline: bool = False) -> Downloads:
     """The newest usable download of a folder, if any. Older ones are not even opened."""
-    for download in newest_first(spark, feed_folder):
+    for download in newest_first(spark, feed_folder, multiline):
         if not (problem := download.snapshots[0].problem):
             return download
         logger.warning("Snapshot %d refused: %s", download.ids[0], problem)
@@ -91,3 +109,29 @@ def panel_archive(spark: SparkSession, target: str) -> StoredTable:
 def skipped_table(spark: SparkSession, target: str) -> StoredTable:
     """The downloads that the last backfill could not use."""
     return StoredTable(spark, f"{target}/skipped", SKIPPED_SCHEMA)
+
+
+def _choose(
+    spark: SparkSession,
+    feed_folder: str,
+    snapshot_id: int | None,
+    multiline: bool,
+    published_id: int | None,
+) -> Downloads:
+    """The download to publish, or none. One that is outdated already is not even computed."""
+    if snapshot_id is None:
+        chosen = newest_usable(spark, feed_folder, multiline)
+    else:
+        chosen = read_feed_folder(spark, feed_folder, [snapshot_id], multiline)
+        if problem := chosen.snapshots[0].problem if chosen.snapshots else "no files":
+            raise UnusableSnapshotError(f"Snapshot {snapshot_id} refused: {problem}")
+    if chosen.snapshots and published_id is not None and chosen.ids[0] < published_id:
+        logger.warning("Snapshot %d refused: %d is published", chosen.ids[0], published_id)
+        return chosen.only([])
+    return chosen
+
+
+def _panel_after_quarantine(chosen: Downloads, target: str, is_reused: bool = False) -> DataFrame:
+    lines = materialize(typed_lines(chosen))
+    quarantine_table(chosen.spark, f"{target}/quarantine").upsert(damaged_lines(lines))
+    return snapshot_panels(chosen, lines, is_reused)
