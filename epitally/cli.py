@@ -8,11 +8,20 @@ from collections.abc import Sequence
 from functools import partial
 
 from epitally.catalog import jobs
+from epitally.operators.date_inference import DateFormats, Inferred
 from epitally.plans.history.identity import register_places
 from epitally.plans.history.versions import apply_snapshots, extend_history
+from epitally.plans.panel.archive import load_archive
 from epitally.plans.panel.daily import build_panel, daily_panel
-from epitally.plans.panel.exports import export_csv, export_json
-from epitally.plans.panel.publishing import UnusableSnapshotError, backfill_archive, refresh_panel
+from epitally.plans.panel.exports import export_csv, export_document, export_json
+from epitally.plans.panel.publishing import (
+    UnusableSnapshotError,
+    backfill_archive,
+    refresh_document,
+    refresh_panel,
+)
+from epitally.plans.panel.spreadsheets import load_exports
+from epitally.plans.quality.schemas import read_typed_csv
 from epitally.session import build_session
 from epitally.sources.csv_files import read_csv_feed
 from epitally.sources.downloads import read_downloads
@@ -26,7 +35,8 @@ from epitally.streaming.refresh import PanelRefresh
 from epitally.streaming.silence import SilentPlaces
 from epitally.streaming.totals import CountryBoard, CurrentTotals
 
-EXPORTS = {"json": export_json, "csv": export_csv}
+EXPORTS = {"json": export_json, "json-array": export_document, "csv": export_csv}
+LOADERS = {"archive": load_archive, "spreadsheets": load_exports}
 DOWNLOAD_TABLES = {
     "archive": backfill_archive,
     "changes": apply_snapshots,
@@ -70,17 +80,33 @@ def _export(options: argparse.Namespace) -> None:
 def _convert(options: argparse.Namespace) -> None:
     """turn three CSV feeds into a JSON or CSV export of the daily panel"""
     spark = build_session()
-    feeds = [read_csv_feed(spark, name, getattr(options, name)) for name in FEEDS]
+    formats = _date_formats(options)
+    feeds = [read_csv_feed(spark, name, getattr(options, name), formats) for name in FEEDS]
     print(EXPORTS[options.what](build_panel(*feeds), options.target))
 
 
+def _load(options: argparse.Namespace) -> None:
+    """publish a folder of CSV feeds as one long table"""
+    load = LOADERS[options.what]
+    cells = load(build_session(), options.source, options.target, _date_formats(options))
+    print(f"{cells.count()} cells published in {options.target}/cells")
+
+
+def _infer(options: argparse.Namespace) -> None:
+    """publish any CSV file as Parquet, with column types inferred from all its records"""
+    publish(read_typed_csv(build_session(), options.source), options.target).printSchema()
+
+
 def _refresh(options: argparse.Namespace) -> None:
-    """replace the published panel from a folder of CSV downloads"""
+    """replace the published panel or JSON array from a folder of CSV downloads"""
+    given = (build_session(), options.source, options.target, options.snapshot, options.multiline)
     try:
-        panel = refresh_panel(build_session(), options.source, options.target, options.snapshot)
+        if options.json_array:
+            print(*refresh_document(*given), sep="\n")
+        else:
+            print(f"{refresh_panel(*given).count()} rows in the published panel")
     except UnusableSnapshotError as refusal:
         raise SystemExit(str(refusal)) from None
-    print(f"{panel.count()} rows in the published panel")
 
 
 def _update(options: argparse.Namespace) -> None:
@@ -103,6 +129,10 @@ def _stream(options: argparse.Namespace) -> None:
     job.start(stream, options.every).awaitTermination()
 
 
+def _date_formats(options: argparse.Namespace) -> DateFormats:
+    return options.date_format or Inferred(options.ambiguous_dates)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="epitally", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -120,10 +150,21 @@ def _parser() -> argparse.ArgumentParser:
 
     add("run", _run, jobs())
     add("export", _export, EXPORTS)
-    add("convert", _convert, EXPORTS, sources=FEEDS)
+    for reader in (add("convert", _convert, EXPORTS, sources=FEEDS), add("load", _load, LOADERS)):
+        dates = reader.add_mutually_exclusive_group()
+        dates.add_argument("--date-format", action="append", help="such as M/d/yy; may be repeated")
+        dates.add_argument(
+            "--ambiguous-dates",
+            choices=[rule.value for rule in Inferred],
+            default=Inferred.MONTH_FIRST.value,
+            help="how to read 05/03/24 when no format is given",
+        )
+    add("infer", _infer)
     add("update", _update, DOWNLOAD_TABLES)
     refresh = add("refresh", _refresh)
     refresh.add_argument("--snapshot", type=int, help="this download instead of the newest usable")
+    refresh.add_argument("--multiline", action="store_true", help="quoted fields may span lines")
+    refresh.add_argument("--json-array", action="store_true", help="publish one JSON array")
     stream = add("stream", _stream, ["panel", "incidence-alerts", *REPORT_STREAMS])
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int, help="the most files in one micro-batch")
