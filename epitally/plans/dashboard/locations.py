@@ -30,8 +30,8 @@ def active_cases_and_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return combine_measures(*read_feeds(spark, data_dir))
 
 
-def combine_measures(confirmed: Feed, deaths: Feed, recovered: Feed) -> DataFrame:
-    """Set each confirmed cell against the first deaths and recovered lines of its place."""
+def with_outcomes(confirmed: Feed, deaths: Feed, recovered: Feed) -> DataFrame:
+    """The confirmed series with ``died`` and ``healed``, from the first lines of their place."""
     calendar = common_calendar(confirmed)
     outcomes = (
         clean_places(deaths.daily(calendar).union(recovered.daily(calendar)))
@@ -42,8 +42,12 @@ def combine_measures(confirmed: Feed, deaths: Feed, recovered: Feed) -> DataFram
         )
     )
     own = clean_places(confirmed.daily())
-    lines = null_safe_join(own, never_broadcast(outcomes), PLACE, "left")
-    cells = days(deal_out(lines, "line_id"))
+    return null_safe_join(own, never_broadcast(outcomes), PLACE, "left")
+
+
+def combine_measures(confirmed: Feed, deaths: Feed, recovered: Feed) -> DataFrame:
+    """Set each confirmed cell against the first deaths and recovered lines of its place."""
+    cells = days(deal_out(with_outcomes(confirmed, deaths, recovered), "line_id"))
     return cells.selectExpr(
         "line_id",
         "report_date",
