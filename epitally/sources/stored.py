@@ -1,8 +1,8 @@
 """Output tables that readers never see half written.
 
 Spark's own overwrite deletes a folder before it fills it, and its append cannot tell a retry from
-new data. Here every write goes to a new folder ``batch=<n>/attempt=<id>`` and counts only once a
-marker file says that it is complete. Nothing is ever changed or deleted, so a stopped job can run
+new data. Here every write goes to a new folder ``batch=<n>/attempt=<id>`` and counts only once the
+batch's claim file names it. Nothing is ever changed or deleted, so a stopped job can run
 again and readers keep the files they started with.
 
 Writers may overlap, and take no lock. Each writes its files and then claims the next batch number,
@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from epitally.operators.joins import null_safe_join
 from epitally.operators.reshape import quoted
-from epitally.sources.files import create_once, find_files, move, touch
+from epitally.sources.files import create_once, find_files, first_line, move, touch
 from epitally.sources.tables import small_table
 
 DELETED = "is_deleted"
@@ -141,11 +141,17 @@ class StoredTable:
         return superseded + [marker.rpartition("/")[0] for marker in abandoned]
 
     def _batches(self, only: int | None = None) -> list[_Batch]:
-        pattern = f"batch={'*' if only is None else only}/attempt=*/{{{_WHOLE}*,{_ADDITION}}}"
-        found = map(_MARKER_PATH.fullmatch, find_files(self.spark, self.path, pattern))
+        """The committed batches. A marker repeats its claim in its path, which saves reading it."""
+        files = f"{{{_CLAIM},attempt=*/{{{_WHOLE}*,{_ADDITION}}}}}"
+        paths = find_files(self.spark, self.path, f"batch={'*' if only is None else only}/{files}")
+        markers = [path for path in paths if not path.endswith(_CLAIM)]
+        claimed = {path.rpartition("/")[0] for path in paths if path.endswith(_CLAIM)}
+        for parent in claimed - {marker.rsplit("/", 2)[0] for marker in markers}:
+            markers.append(f"{parent}/{first_line(self.spark, f'{parent}/{_CLAIM}')}")
+        found = (_MARKER_PATH.fullmatch(marker).groups() for marker in markers)
         return sorted(
             _Batch(int(number), folder, kind == _WHOLE, version and int(version))
-            for folder, number, kind, version in (marker.groups() for marker in found)
+            for folder, number, kind, version in found
         )
 
     def _live(self, before: int | None = None) -> list[_Batch]:
@@ -193,10 +199,9 @@ class StoredTable:
             else:
                 move(self.spark, folder, f"{parent}/{attempt}")
             folder = f"{parent}/{attempt}"
-            winner = create_once(self.spark, f"{parent}/{_CLAIM}", f"{attempt}/{marker}")
-            # The loser sets the winner's marker too, in case the winner stopped just before it.
-            touch(self.spark, f"{parent}/{winner}")
-            if winner.startswith(attempt):
+            claim = f"{attempt}/{marker}"
+            if create_once(self.spark, f"{parent}/{_CLAIM}", claim) == claim:
+                touch(self.spark, f"{parent}/{claim}")
                 return True
         if folder is not None:
             touch(self.spark, f"{folder}/{_ABANDONED}")

@@ -62,7 +62,7 @@ def test_a_compaction_does_not_swallow_an_upsert_that_it_overlaps(spark, target,
     assert rows_of(table.read()) == [("a", 3), ("b", 2)]
 
 
-def test_a_writer_that_stopped_after_its_claim_blocks_nobody(spark, target):
+def test_a_writer_that_stopped_after_its_claim_has_committed(spark, target):
     table = StoredTable(spark, target, SCHEMA)
     table.replace(small_table(spark, [("newer", 5)], SCHEMA), version=5)
     next(Path(target).rglob("_WHOLE_5")).unlink()

@@ -40,7 +40,8 @@ def test_a_batch_counts_once_however_often_it_is_tried(spark, target):
     table = StoredTable(spark, target, SCHEMA)
     rows = small_table(spark, [("a", 1)], SCHEMA)
     table.append(rows, batch=4)
-    next(Path(target).rglob("_ADDITION")).unlink()
+    for name in ("_ADDITION", "_CLAIM"):
+        next(Path(target).rglob(name)).unlink()
     assert table.last_batch() is None
     table.append(rows, batch=4)
     table.append(rows, batch=4)
