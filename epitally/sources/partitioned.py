@@ -25,6 +25,7 @@ from epitally.sources.tables import small_table
 
 _MARKER = "_ADDITION"
 _BUCKETS_PER_TASK = 2
+_PERIOD_ZERO = "DATE '1970-01-12'"
 
 
 def by_day(column: str) -> str:
@@ -37,6 +38,24 @@ def by_bucket(spark: SparkSession, columns: Sequence[str]) -> str:
     return f"pmod(xxhash64({', '.join(columns)}), {_BUCKETS_PER_TASK * shuffle_width(spark)})"
 
 
+def period_of(day: str, days: int) -> str:
+    """SQL for the number of the period that a date lies in. Period 0 starts on a Monday."""
+    return f"floor(datediff({day}, {_PERIOD_ZERO}) / {days})"
+
+
+def period_start(period: str, days: int) -> str:
+    """SQL for the first date of a period."""
+    return f"date_add({_PERIOD_ZERO}, int({period} * {days}))"
+
+
+def by_period_and_bucket(spark: SparkSession, columns: Sequence[str]) -> str:
+    """A partitioning by the column ``period`` and by hash.
+
+    A batch with news from everywhere touches every bucket, but only its latest periods.
+    """
+    return f"shiftleft(period, 32) + {by_bucket(spark, columns)}"
+
+
 class _State(NamedTuple):
     batch: int
     partitioning: str
@@ -75,6 +94,10 @@ class PartitionedTable:
         touched = rows.selectExpr(state.partitioning).distinct().collect() if state.folders else []
         return self._read(state.folders, [partition for (partition,) in touched])
 
+    def with_partition(self, rows: DataFrame, name: str, before: int | None = None) -> DataFrame:
+        """Add the number of the partition that each of ``rows`` belongs to."""
+        return rows.withColumn(name, F.expr(self._state(before).partitioning))
+
     def write(self, changes: DataFrame, batch: int | None = None) -> None:
         """Add rows, at most one per key, of which those with a true ``is_deleted`` remove theirs.
 

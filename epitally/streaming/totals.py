@@ -21,7 +21,8 @@ ENTRY_SCHEMA = (
     f"earliest {_REPORT}, latest {_REPORT}, versions bigint"
 )
 STANDING_SCHEMA = f"{PLACE_SCHEMA}, {_FEED_TOTALS}, newest_date date"
-BOARD_SCHEMA = f"country string, {_FEED_TOTALS}, places bigint, newest_date date"
+_SUMS = f"{_FEED_TOTALS}, places bigint, newest_date date"
+BOARD_SCHEMA = f"country string, {_SUMS}, subtotals array<struct<bucket bigint, {_SUMS}>>"
 
 
 def stream_current_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,12 @@ class CurrentTotals(StreamingJob):
 
 
 class CountryBoard(StreamingJob):
-    """Aggregates the standing reports of each place, and adds their changes to the board."""
+    """Aggregates the standing reports of each place, and sums them by country.
+
+    The board keeps a subtotal for each bucket of places, and a batch sums the buckets that it
+    touches anew. Nothing is ever subtracted, so a wild total leaves no rounding error once it is
+    corrected.
+    """
 
     output_mode = "update"
 
@@ -101,20 +107,17 @@ class CountryBoard(StreamingJob):
         # The state store only advances if the batch is read, even when its write is skipped.
         updated = materialize(batch)
         stored = self.standing.read_near(updated, batch_id)
-        replaced = null_safe_join(stored, updated, PLACE, "semi")
+        unchanged = null_safe_join(stored, updated, PLACE, "anti")
         self.standing.write(updated, batch_id)
-        negated = [f"-{feed}" for feed in FEEDS]
-        countries = (
-            self.board.read(batch_id)
-            .union(updated.selectExpr("country", *FEEDS, "1", "newest_date"))
-            .union(replaced.selectExpr("country", *negated, "-1", "newest_date"))
-            .groupBy("country")
-            .agg(
-                *[F.expr(f"nvl(sum({name}), 0) AS {name}") for name in (*FEEDS, "places")],
-                F.expr("max(newest_date) AS newest_date"),
-            )
-        )
-        self.board.replace(countries, batch_id)
+        touched = unchanged.union(updated).withColumn("places", F.lit(1))
+        sums = [F.expr(f"nvl(sum({name}), 0) AS {name}") for name in (*FEEDS, "places")]
+        sums.append(F.expr("max(newest_date) AS newest_date"))
+        by_bucket = self.standing.with_partition(touched, "bucket", batch_id + 1)
+        fresh = by_bucket.groupBy("country", "bucket").agg(*sums)
+        earlier = self.board.read(batch_id).select("country", F.inline("subtotals"))
+        subtotals = fresh.unionByName(earlier.join(fresh, "bucket", "anti"))
+        kept = F.collect_list(F.struct(*subtotals.columns[1:])).alias("subtotals")
+        self.board.replace(subtotals.groupBy("country").agg(*sums, kept), batch_id)
 
     def result(self) -> DataFrame:
-        return self.board.read()
+        return self.board.read().drop("subtotals")
