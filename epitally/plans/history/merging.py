@@ -1,23 +1,29 @@
 """Merging live reports into the stored totals of the wide feeds.
 
-The table has a row per feed, place and date, and is stored a series at a time: the dates, totals
-and daily counts as arrays, beside the starting totals and the reports that were merged in. A merge
-reads only the buckets of the places that it hears from, rewrites only the series that it changes,
-and never shuffles single cells.
+The table has a row per feed, place and date, and is stored in periods of eight weeks of a series:
+the dates, totals and daily counts as arrays, beside the starting totals and the reports that were
+merged in. A merge reads only the periods and buckets that it hears of, rewrites only the rows that
+it changes, and never shuffles single cells. The one count in each period that depends on earlier
+periods is completed on reading, so a merge never has to look beyond its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.places import PLACE, PLACE_SCHEMA
-from epitally.functions.series import carried_forward
+from epitally.functions.series import carried_forward, last_known
 from epitally.operators.joins import aggregate_by, never_broadcast, null_safe_join
 from epitally.operators.reshape import computed_once, unpack
 from epitally.session import materialize, work_folder
 from epitally.sources.feeds import first_line_per_place, read_series
-from epitally.sources.partitioned import PartitionedTable, by_bucket
+from epitally.sources.partitioned import (
+    PartitionedTable,
+    by_period_and_bucket,
+    period_of,
+    period_start,
+)
 from epitally.sources.reports import (
     OUTCOME_SCHEMA,
     SERIES_KEY,
@@ -33,9 +39,11 @@ _REPORTS = (
     "array<struct<report_date date, published_at timestamp_ntz, report_id bigint, total double>>"
 )
 _SCHEMA = (
-    f"feed string, {PLACE_SCHEMA}, dates array<date>, totals array<double>, "
+    f"feed string, {PLACE_SCHEMA}, period bigint, dates array<date>, totals array<double>, "
     f"daily_counts array<double>, first_date date, start_totals array<double>, reports {_REPORTS}"
 )
+_PERIOD_DAYS = 56
+_ROW_KEY = (*SERIES_KEY, "period")
 _START_DATES = "transform(start_totals, (total, i) -> date_add(first_date, i))"
 
 
@@ -48,8 +56,18 @@ def merge_reports_into_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_from_feeds(series: DataFrame, target: str) -> None:
     """Write the starting table from the first line of each feed and place, unless it exists."""
-    start = first_line_per_place(series).selectExpr(
-        "*", "totals AS start_totals", f"CAST(array() AS {_REPORTS}) AS reports"
+    ends = ("first_date", "first_date + size(totals) - 1")
+    first, last = (period_of(day, _PERIOD_DAYS) for day in ends)
+    start = (
+        first_line_per_place(series)
+        .selectExpr("*", f"explode(sequence({first}, {last})) AS period")
+        .selectExpr("*", f"datediff({period_start('period', _PERIOD_DAYS)}, first_date) AS since")
+        .selectExpr(
+            *_ROW_KEY,
+            "first_date + greatest(since, 0) AS first_date",
+            f"slice(totals, greatest(since, 0) + 1, {_PERIOD_DAYS} + least(since, 0)) AS totals",
+        )
+        .selectExpr("*", "totals AS start_totals", f"CAST(array() AS {_REPORTS}) AS reports")
     )
     rows = _with_daily_counts(start.withColumn("dates", F.expr(_START_DATES)))
     _series_table(series.sparkSession, target).write(rows, batch=0)
@@ -65,23 +83,31 @@ def merge_reports(reports: DataFrame, target: str) -> DataFrame:
     invalid_reports(spark, target).upsert(with_outcome(reports.where(~is_valid())).distinct())
     table = _series_table(spark, target)
     by_series = "collect_list(struct(report_date, published_at, report_id, total)) AS incoming"
-    incoming = materialize(aggregate_by(current_reports(reports), SERIES_KEY, by_series))
-    keys = incoming.select(*SERIES_KEY)
-    touched = null_safe_join(table.read_near(keys), keys, SERIES_KEY, "semi")
-    changed = _overlay(null_safe_join(incoming, never_broadcast(touched), SERIES_KEY, "left"))
+    period = F.expr(period_of("report_date", _PERIOD_DAYS))
+    current = current_reports(reports).withColumn("period", period)
+    incoming = materialize(aggregate_by(current, _ROW_KEY, by_series))
+    keys = incoming.select(*_ROW_KEY)
+    touched = null_safe_join(table.read_near(keys), keys, _ROW_KEY, "semi")
+    changed = _overlay(null_safe_join(incoming, never_broadcast(touched), _ROW_KEY, "left"))
     table.write(_with_daily_counts(changed))
     return merged_totals(spark, target)
 
 
 def merged_totals(spark: SparkSession, target: str) -> DataFrame:
     """The stored table, with how each total compares to the one that it started with."""
-    cells = unpack(_series_table(spark, target).read(), position="i")
+    in_series = Window.partitionBy(*SERIES_KEY).orderBy("period")
+    earlier = in_series.rowsBetween(Window.unboundedPreceding, -1)
+    opening = {
+        "brought_forward": F.last(last_known(), ignorenulls=True).over(earlier),
+        "first_known": F.expr("array_position(transform(totals, x -> x IS NOT NULL), true) - 1"),
+    }
+    cells = unpack(_series_table(spark, target).read().withColumns(opening), position="i")
     return cells.selectExpr("*", "datediff(dates[i], first_date) AS start_no").selectExpr(
         "feed",
         *PLACE,
         "dates[i] AS report_date",
         "total",
-        "daily_counts[i] AS daily_count",
+        "daily_counts[i] - IF(i = first_known, nvl(brought_forward, 0), 0) AS daily_count",
         """CASE WHEN (start_no BETWEEN 0 AND size(start_totals) - 1) IS NOT TRUE THEN 'inserted'
                 WHEN total <=> get(start_totals, start_no) THEN 'kept'
                 ELSE 'updated' END AS merge_action""",
@@ -102,7 +128,7 @@ def _overlay(series: DataFrame) -> DataFrame:
         computed_once(series, "pooled", "sort_array(concat(incoming, nvl(reports, array())))")
         .transform(computed_once, "winners", last_of_date)
         .where("winners IS DISTINCT FROM reports")
-        .selectExpr(*SERIES_KEY, "first_date", "start_totals", "winners AS reports")
+        .selectExpr(*_ROW_KEY, "first_date", "start_totals", "winners AS reports")
         .transform(computed_once, "reported", "map_from_arrays(reports.report_date, reports.total)")
         .transform(computed_once, "dates", dates)
         .transform(computed_once, "totals", f"transform(dates, day -> {total})")
@@ -116,4 +142,5 @@ def _with_daily_counts(series: DataFrame) -> DataFrame:
 
 
 def _series_table(spark: SparkSession, target: str) -> PartitionedTable:
-    return PartitionedTable(spark, f"{target}/totals", _SCHEMA, by_bucket(spark, PLACE), SERIES_KEY)
+    partitioning = by_period_and_bucket(spark, PLACE)
+    return PartitionedTable(spark, f"{target}/totals", _SCHEMA, partitioning, _ROW_KEY)

@@ -1,4 +1,11 @@
-"""Live alerts on places with many cases for their population."""
+"""Live alerts on places with many cases for their population.
+
+Totals are stored by fortnight, each with the week before it, so the incidences of a fortnight
+follow from its own partition. They are kept only as *stretches*: runs of high or of low incidence,
+with their peak. A batch recomputes the stretches of the fortnights that it touches and chains each
+place's few stretches into alerts. So a new day costs the same however long the history is, and a
+late or corrected report can still move, merge, split or withdraw any alert.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +20,7 @@ from epitally.operators.joins import last_per_key, null_safe_join
 from epitally.plans.dashboard.locations import populations
 from epitally.session import materialize, work_folder
 from epitally.sources.feeds import with_place
-from epitally.sources.partitioned import PartitionedTable
+from epitally.sources.partitioned import PartitionedTable, by_period_and_bucket, period_of
 from epitally.sources.reports import PUBLICATION_ORDER, clean_reports, current_reports
 from epitally.sources.tables import read_table, stream_table
 from epitally.streaming.runner import StreamingJob, changes_between
@@ -23,14 +30,21 @@ OPENING_INCIDENCE = 100
 CLOSING_INCIDENCE = 50
 
 TOTAL_SCHEMA = (
-    f"{PLACE_SCHEMA}, report_date date, published_at timestamp_ntz, report_id bigint, total double"
+    f"{PLACE_SCHEMA}, period bigint, report_date date, "
+    "published_at timestamp_ntz, report_id bigint, total double"
+)
+COURSE_SCHEMA = (
+    f"{PLACE_SCHEMA}, stretches array<struct<period bigint, population bigint, is_high boolean, "
+    "since date, peak_date date, peak_incidence double>>"
 )
 ALERT_SCHEMA = (
     f"{PLACE_SCHEMA}, opened_on date, closed_on date, population bigint, "
     "peak_date date, peak_incidence double"
 )
 
-_ENTRY = (*PLACE, "report_date")
+_PERIOD_DAYS = 14
+_PERIOD_KEY = (*PLACE, "period")
+_STRETCH = ("period", "population", "is_high", "since", "peak_date", "peak_incidence")
 
 
 def stream_incidence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,16 +56,18 @@ def stream_incidence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class IncidenceAlerts(StreamingJob):
-    """Keeps the current confirmed totals, and derives the alerts of the places in a batch anew.
-
-    So a late or corrected report can move, merge, split or withdraw alerts.
-    """
+    """Keeps the current confirmed totals, each place's stretches, and the alerts."""
 
     register: DataFrame
 
     @property
     def totals(self) -> PartitionedTable:
-        return self.by_place("totals", TOTAL_SCHEMA, _ENTRY)
+        partitioning = by_period_and_bucket(self.spark, PLACE)
+        return self.partitioned("totals", TOTAL_SCHEMA, partitioning, (*_PERIOD_KEY, "report_date"))
+
+    @property
+    def courses(self) -> PartitionedTable:
+        return self.by_place("courses", COURSE_SCHEMA, PLACE)
 
     @property
     def alerts(self) -> PartitionedTable:
@@ -61,27 +77,40 @@ class IncidenceAlerts(StreamingJob):
         return stream.where("feed = 'confirmed'")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        reports = current_reports(clean_reports(spread(batch, "report_id")))
-        incoming = materialize(reports.selectExpr(*self.totals.columns, "true AS is_new"))
-        places = incoming.select(*PLACE).distinct()
-        stored, raised = (
-            null_safe_join(table.read_near(incoming, batch_id), places, PLACE, "semi")
-            for table in (self.totals, self.alerts)
-        )
-        current = materialize(
-            last_per_key(incoming.unionByName(stored, True), _ENTRY, PUBLICATION_ORDER)
-        )
-        self.totals.write(current.where("is_new"), batch_id)
-        alerts = find_alerts(current, populations(with_place(self.register)))
-        self.alerts.write(changes_between(raised, alerts, self.alerts.key), batch_id)
+        totals = self._merge_totals(batch, batch_id)
+        touched, places = (totals.select(*key).distinct() for key in (_PERIOD_KEY, PLACE))
+        courses = null_safe_join(self.courses.read_near(places, batch_id), places, PLACE, "semi")
+        old = courses.select(*PLACE, F.inline("stretches"))
+        fresh = find_stretches(totals, populations(with_place(self.register)))
+        new = materialize(null_safe_join(old, touched, _PERIOD_KEY, "anti").unionByName(fresh))
+
+        gathered = new.groupBy(*PLACE).agg(F.collect_list(F.struct(*_STRETCH)).alias("stretches"))
+        self.courses.write(null_safe_join(places, gathered, PLACE, "left"), batch_id)
+        changes = changes_between(find_alerts(old), find_alerts(new), self.alerts.key)
+        self.alerts.write(changes, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
+    def _merge_totals(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the batch's totals, and return all those of the periods and places it touches."""
+        own, week_later = (period_of(f"report_date + {days}", _PERIOD_DAYS) for days in (0, 7))
+        incoming = materialize(
+            current_reports(clean_reports(spread(batch, "report_id")))
+            .withColumn("period", F.expr(f"explode(sequence({own}, {week_later}))"))
+            .selectExpr(*self.totals.columns, "true AS is_new")
+        )
+        touched = incoming.select(*_PERIOD_KEY).distinct()
+        nearby = self.totals.read_near(touched, batch_id)
+        pooled = incoming.unionByName(null_safe_join(nearby, touched, _PERIOD_KEY, "semi"), True)
+        current = materialize(last_per_key(pooled, self.totals.key, PUBLICATION_ORDER))
+        self.totals.write(current.where("is_new"), batch_id)
+        return current
+
 
-def find_alerts(totals: DataFrame, population_by_place: DataFrame) -> DataFrame:
-    """The alerts that follow from one total per place and date; each needs the one a week back."""
-    by_date = Window.partitionBy(*PLACE).orderBy(F.unix_date("report_date"))
+def find_stretches(totals: DataFrame, population_by_place: DataFrame) -> DataFrame:
+    """The runs of high and of low incidence in each period. Days between the two are skipped."""
+    by_date = Window.partitionBy(*_PERIOD_KEY).orderBy(F.unix_date("report_date"))
     week_cases = F.col("total") - F.max("total").over(by_date.rangeBetween(-7, -7))
     signal = F.expr(
         f"CASE WHEN incidence >= {OPENING_INCIDENCE} THEN true"
@@ -92,14 +121,33 @@ def find_alerts(totals: DataFrame, population_by_place: DataFrame) -> DataFrame:
         .withColumn("incidence", week_cases * 100000 / F.col("population"))
         .withColumn("is_high", signal)
         .where("is_high IS NOT NULL")
-        .withColumn("opens", F.col("is_high") & ~F.lag("is_high", 1, False).over(by_date))
-        .withColumn("alert_no", F.count_if("opens").over(by_date))
-        .where("alert_no > 0")
-        .groupBy(*PLACE, "alert_no", "population")
+        .withColumn("turns", F.col("is_high") != F.lag("is_high").over(by_date))
+        .withColumn("stretch_no", F.count_if("turns").over(by_date))
+        .groupBy(*_PERIOD_KEY, "stretch_no", "population", "is_high")
         .agg(
-            F.expr("min(report_date) AS opened_on"),
-            F.expr("min(report_date) FILTER (WHERE NOT is_high) AS closed_on"),
+            F.expr("min(report_date) AS since"),
             F.expr("min_by(report_date, struct(-incidence, report_date)) AS peak_date"),
             F.expr("max(incidence) AS peak_incidence"),
         )
+        .select(*PLACE, *_STRETCH)
+    )
+
+
+def find_alerts(stretches: DataFrame) -> DataFrame:
+    """An alert for each run of high stretches, closed by the first low one after it."""
+    by_date = Window.partitionBy(*PLACE).orderBy("since")
+    opens = F.col("is_high") & ~F.lag("is_high", 1, False).over(by_date)
+    return (
+        stretches.withColumn("opens", opens)
+        .withColumn("alert_no", F.count_if("opens").over(by_date))
+        .where("alert_no > 0")
+        .groupBy(*PLACE, "alert_no")
+        .agg(
+            F.expr("min(since) AS opened_on"),
+            F.expr("min(since) FILTER (WHERE NOT is_high) AS closed_on"),
+            F.expr("min_by(population, since) AS population"),
+            F.expr("min_by(peak_date, struct(-peak_incidence, since)) AS peak_date"),
+            F.expr("max(peak_incidence) AS peak_incidence"),
+        )
+        .drop("alert_no")
     )

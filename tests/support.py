@@ -6,11 +6,12 @@ import io
 import math
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from functools import cache
 from itertools import accumulate
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epitally.functions.dates import header_label
 from epitally.sources.feeds import Feed
+from epitally.sources.partitioned import PartitionedTable
 from epitally.sources.tables import FEEDS
 
 FIRST_DAY = date(2024, 1, 1)
@@ -122,6 +124,20 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | duckdb.DuckDBPyRel
         assert own == other or all(map(_close, own, other)), (own, other)
 
 
+@contextmanager
+def stored_rows_read() -> Iterator[list[int]]:
+    """Note the number of rows in every file of a partitioned table that the block opens."""
+    sizes, scan = [], PartitionedTable._scan
+
+    def watched_scan(table: PartitionedTable, paths: list[str]) -> DataFrame:
+        files = (file for path in paths for file in Path(path).glob("*.parquet"))
+        sizes.extend(pq.read_metadata(file).num_rows for file in files)
+        return scan(table, paths)
+
+    with mock.patch.object(PartitionedTable, "_scan", watched_scan):
+        yield sizes
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as text:

@@ -7,16 +7,26 @@ from pathlib import Path
 
 import pytest
 
+from epitally.plans.history import merging
 from epitally.plans.history.arrivals import Arrivals
 from epitally.plans.history.identity import assign_stable_ids, id_register
 from epitally.plans.history.merging import invalid_reports, merge_reports, start_from_feeds
 from epitally.plans.history.versions import apply_snapshots, extend_history, totals_table
 from epitally.sources.downloads import read_downloads
 from epitally.sources.feeds import read_series
-from epitally.sources.reports import read_reports
+from epitally.sources.reports import clean_reports, read_reports
 from epitally.sources.tables import FEEDS
 from epitally.statements import statement
-from tests.support import assert_same_rows, connect
+from tests.support import (
+    assert_same_rows,
+    connect,
+    day,
+    input_table,
+    make_feed,
+    moment,
+    rows_of,
+    stored_rows_read,
+)
 
 
 @pytest.fixture
@@ -77,3 +87,18 @@ def test_reports_merge_in_any_order_and_twice(spark, awkward_dir, target, stated
     assert_same_rows(merged, stated("merge_reports_into_feeds"))
     refused = stated("stream_ingest_reports").filter("outcome != 'accepted'")
     assert_same_rows(invalid_reports(spark, target).read(), refused)
+
+
+@pytest.mark.parametrize("days", [20, 300])
+def test_a_new_day_reads_one_row_per_place_after_any_history(spark, target, monkeypatch, days):
+    places = [("P", "C", 1, number) for number in range(20)]
+    feed = make_feed(spark, "confirmed", [(place, [4] + [None] * (days - 1)) for place in places])
+    start_from_feeds(feed.daily(), target)
+    rows = [(n, moment(0), "confirmed", *own, str(day(days)), 9) for n, own in enumerate(places)]
+    reports = clean_reports(spark.createDataFrame(input_table("case_reports", rows)))
+    with stored_rows_read() as sizes, monkeypatch.context() as unread:
+        unread.setattr(merging, "merged_totals", lambda *_: None)
+        merge_reports(reports, target)
+    assert sum(sizes) == len(places)
+    counts = rows_of(merging.merged_totals(spark, target).dropna(), "report_date", "daily_count")
+    assert counts == [(day(0), 4)] * len(places) + [(day(days), 5)] * len(places)

@@ -19,7 +19,15 @@ from epitally.streaming.refresh import PanelRefresh
 from epitally.streaming.runner import StreamingJob
 from epitally.streaming.silence import SilentPlaces
 from epitally.streaming.totals import CountryBoard, CurrentTotals
-from tests.support import assert_same_rows, connect, day, input_table, moment, rows_of
+from tests.support import (
+    assert_same_rows,
+    connect,
+    day,
+    input_table,
+    moment,
+    rows_of,
+    stored_rows_read,
+)
 
 REPORT_JOBS = {
     "stream_ingest_reports": ReportIngest,
@@ -59,7 +67,9 @@ def stop_before_commit(target: str, batch_id: int, lose_last_write: bool) -> Non
         commit.unlink()
     if lose_last_write:
         markers = Path(target).glob(f"*/batch={batch_id}/*/_[AW]*")
-        max(markers, key=lambda marker: marker.stat().st_mtime_ns).unlink()
+        last = max(markers, key=lambda marker: marker.stat().st_mtime_ns)
+        last.unlink()
+        last.parent.with_name("_CLAIM").unlink(missing_ok=True)
 
 
 def reports(*entries):
@@ -127,6 +137,28 @@ def test_a_correction_merges_two_incidence_alerts(spark, target, deliver):
     assert rows_of(alerts, *columns) == [(day(7), None, 150)]
 
 
+def test_a_new_day_for_all_places_reads_about_as_much_after_a_longer_history(spark, target):
+    places = [("P", "C", 1, number) for number in range(20)]
+    entries = [(number, *place, 100_000) for number, place in enumerate(places)]
+    register = spark.createDataFrame(input_table("place_register", entries))
+    job, rows_read = IncidenceAlerts(spark, target, register), []
+    for batch_id, days in enumerate([range(20), [20], range(21, 104), [104]]):
+        rows = [(n, moment(n), "confirmed", *p, str(day(n)), n * n) for n in days for p in places]
+        with stored_rows_read() as sizes:
+            job.apply(spark.createDataFrame(input_table("case_reports", rows)), batch_id)
+        rows_read.append(sum(sizes))
+    assert 0 < rows_read[3] < 1.25 * rows_read[1]
+    alerts = rows_of(job.result(), "opened_on", "closed_on", "peak_date")
+    assert alerts == [(day(11), None, day(104))] * len(places)
+
+
+def test_a_corrected_wild_total_leaves_no_trace_on_the_board(spark, target, deliver):
+    steady = input_table("case_reports", [(9, moment(0), "confirmed", "Q", "C", 1, 1, "1/1/24", 5)])
+    batches = [steady, reports((1, "1/1/24", 1e18)), reports((2, "1/1/24", 1000))]
+    board = CountryBoard(spark, target).catch_up(deliver("case_reports", *batches))
+    assert rows_of(board, "confirmed", "places") == [(1005, 2)]
+
+
 def test_a_late_total_rewrites_only_its_neighbours(spark, target, deliver):
     on_time = reports(*[(n, f"1/{n}/24", 10 * n) for n in (1, 2, 3, 5, 6)])
     job = DailyIncrements(spark, target)
