@@ -1,15 +1,18 @@
 """The nearest neighbours of every unit vector, without comparing all pairs.
 
 A fixed share of the vectors serve as pivots, and each vector belongs to the small cell of its
-nearest pivot. A first look into a few cells tells a vector how far its neighbours can be at most.
-Fewer pivots then part the vectors into larger regions, and each vector visits every region whose
-border is closer than that. So the result is exact, and the work depends on how well the vectors
-cluster. Large cells and regions are cut into shards and their visitors into lanes, so every task
-gets a block of bounded size.
+nearest pivot. A vector looks into its nearest cells, whose number grows with the logarithm of the
+table, and so finds well over nine in ten of its true neighbours at a nearly linear cost.
+
+That look also tells it how far its neighbours can be at most. For an exact result, fewer pivots
+then part the vectors into larger regions, and each vector visits every region whose border is
+closer than that. This nears all pairs where the vectors do not cluster. Large cells and regions are
+cut into shards and their visitors into lanes, so every task gets a block of bounded size.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import partial
 
@@ -22,7 +25,7 @@ from epitally.operators.joins import null_safe_join
 from epitally.operators.kernels import PivotTree, best_matches, plan_visits, visits_in_reach
 from epitally.session import materialize
 
-PROBES = 8
+PROBES_PER_DOUBLING = 1.6
 VECTORS_PER_CELL = 24
 CELLS_PER_REGION = 64
 MAX_PIVOTS = 2**17
@@ -33,11 +36,11 @@ _BLOCK = ("cell", "shard", "lane")
 _NO_FLOOR = -1.0
 
 
-def nearest_by_cosine(vectors: DataFrame, count: int, probes: int = PROBES) -> DataFrame:
+def nearest_by_cosine(vectors: DataFrame, count: int, exact: bool = False) -> DataFrame:
     """``id``, ``rank``, ``other_id`` and ``similarity`` for each ``(id, vector)`` of length 1.
 
-    Every vector gets the ``count`` most similar others, or all if there are fewer. ``probes``, the
-    number of cells in the first look, changes only the work and never the result.
+    Every vector gets ``count`` others, or all if there are fewer, each with its true similarity.
+    With ``exact``, they are sure to be the most similar ones.
     """
     # Of equal vectors, count + 1 are enough to fill any list; the last answers for all the rest.
     keyed = materialize(vectors).selectExpr(
@@ -49,21 +52,31 @@ def nearest_by_cosine(vectors: DataFrame, count: int, probes: int = PROBES) -> D
     askers = null_safe_join(keyed, stand_ins, ["shape"], "left").selectExpr(
         "id AS asker", "least(id, stand_in) AS id"
     )
-    best = _best(_candidates(kept.select("id", "vector"), count, max(probes, count + 1)), count)
+    best = _best(_candidates(kept.select("id", "vector"), count, exact), count)
     answers = null_safe_join(askers, best, ["id"])
     return answers.selectExpr("asker AS id", "rank", "other_id", "similarity")
 
 
+def probes_for(size: int) -> int:
+    """How many cells a vector looks into, in a table of this many."""
+    return math.ceil(PROBES_PER_DOUBLING * math.log2(size / VECTORS_PER_CELL + 2))
+
+
 def _best(pairs: DataFrame, count: int) -> DataFrame:
     best_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "other_id")
     return pairs.withColumn("rank", F.row_number().over(best_first)).where(f"rank <= {count}")
 
 
-def _candidates(vectors: DataFrame, count: int, probes: int) -> DataFrame:
-    """Pairs that include every vector's ``count`` best, with a few to spare."""
-    pivot_ids, pivots = _draw_pivots(vectors)
-    nearby = partial(plan_visits, tree=PivotTree(pivots, probes), pivot_ids=pivot_ids)
-    first_look = _best(_search(vectors.withColumn("floor", F.lit(_NO_FLOOR)), nearby, count), count)
+def _candidates(vectors: DataFrame, count: int, exact: bool) -> DataFrame:
+    """The ``count`` best pairs that each vector finds, with a few to spare."""
+    size = vectors.count()
+    pivot_ids, pivots = _draw_pivots(vectors, size)
+    tree = PivotTree(pivots, max(probes_for(size), count + 1))
+    nearby = partial(plan_visits, tree=tree, pivot_ids=pivot_ids)
+    found = _search(vectors.withColumn("floor", F.lit(_NO_FLOOR)), nearby, count)
+    if not exact:
+        return found
+    first_look = _best(found, count)
     floors = first_look.where(f"rank = {count}").selectExpr("id", "similarity AS floor")
     bounded = vectors.join(floors, "id", "left").fillna({"floor": _NO_FLOOR})
     in_reach = partial(visits_in_reach, pivots=pivots[::CELLS_PER_REGION])
@@ -86,9 +99,8 @@ def _search(vectors: DataFrame, plan: Callable, count: int) -> DataFrame:
     )
 
 
-def _draw_pivots(vectors: DataFrame) -> tuple[pa.Array, np.ndarray]:
+def _draw_pivots(vectors: DataFrame, size: int) -> tuple[pa.Array, np.ndarray]:
     """The ids and values of at most ``MAX_PIVOTS`` vectors, chosen by the hash of their id."""
-    size = vectors.count()
     wanted = min(size // VECTORS_PER_CELL + 1, MAX_PIVOTS)
     lot = F.xxhash64("id")
     shortlist = vectors.where(lot % max(size // (2 * wanted + 64), 1) == 0)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.functions.constants import constant
-from epitally.operators.nearest import PROBES, nearest_by_cosine
+from epitally.operators.nearest import nearest_by_cosine
 from epitally.operators.reshape import computed_once
 from epitally.session import materialize, work_folder
 from epitally.sources.feeds import read_series
@@ -39,9 +39,12 @@ def similar_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_look_alikes(read_series(spark, data_dir, "confirmed"))
 
 
-def find_look_alikes(series: DataFrame, count: int = 5, probes: int = PROBES) -> DataFrame:
-    """For each series, the ``count`` others of the highest cosine similarity."""
-    matches = nearest_by_cosine(unit_curves(series).toDF("id", "vector"), count, probes)
+def find_look_alikes(series: DataFrame, count: int = 5, exact: bool = False) -> DataFrame:
+    """For each series, the ``count`` others of the highest cosine similarity.
+
+    Unless the search is ``exact``, a few in a hundred are the next best instead.
+    """
+    matches = nearest_by_cosine(unit_curves(series).toDF("id", "vector"), count, exact)
     return matches.toDF("line_id", "match_rank", "similar_line_id", "similarity")
 
 

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from epitally.catalog import jobs
-from epitally.operators.nearest import PROBES
+from epitally.operators import nearest
 from epitally.plans.dashboard.sketches import count_reporting_places, summarize_days
 from epitally.plans.shapes.curves import cluster_shapes, find_look_alikes
 from epitally.plans.shapes.logistic import fit_growth_curves
 from epitally.plans.shapes.waves import find_waves
+from epitally.session import materialize
 from epitally.sources.feeds import read_series
 from epitally.sources.reports import read_reports
 from epitally.sources.stored import read_published
@@ -35,11 +37,11 @@ def curves_of(data_dir) -> pd.DataFrame:
     return cases.div(np.linalg.norm(cases, axis=1), axis=0).dropna()
 
 
-@pytest.mark.parametrize(("probes", "share"), [(PROBES, 0.97), (1000, 1)])
-def test_look_alikes_are_the_true_best(spark, data_dir, probes, share):
+@pytest.mark.parametrize(("exact", "share"), [(False, 0.97), (True, 1)])
+def test_look_alikes_are_the_true_best(spark, data_dir, exact, share):
     curves = curves_of(data_dir)
     similarity = curves @ curves.T - 3 * np.eye(len(curves))
-    found = rows_of(find_look_alikes(read_series(spark, data_dir, "confirmed"), probes=probes))
+    found = rows_of(find_look_alikes(read_series(spark, data_dir, "confirmed"), exact=exact))
     assert [row[:2] for row in found] == [(i, rank) for i in curves.index for rank in range(1, 6)]
     scores = [row[3] for row in found]
     assert scores == pytest.approx([similarity.at[i, j] for i, _, j, _ in found], abs=1e-11)
@@ -47,6 +49,34 @@ def test_look_alikes_are_the_true_best(spark, data_dir, probes, share):
     assert np.mean(scores >= fifth_best - 1e-11) >= share
 
 
+def test_ten_times_the_curves_cost_at_most_fifteen_times_the_comparisons(
+    spark, sample_dir, monkeypatch
+):
+    shapes, generator, comparisons = curves_of(sample_dir).to_numpy(), np.random.default_rng(0), []
+
+    def counting(rows):
+        stored = materialize(rows)
+        if "cells" in rows.columns:
+            visits = stored.selectExpr("explode(cells) AS cell")
+            met = visits.join(stored.groupBy("cell").count(), "cell")
+            comparisons[-1] += met.selectExpr("sum(count)").first()[0]
+        return stored
+
+    monkeypatch.setattr(nearest, "materialize", counting)
+    for size in (4000, 40_000):
+        # Each curve is a sample curve, moved by some weeks and counted anew.
+        weeks = (np.arange(17) + generator.integers(-3, 4, (size, 1))) % 17
+        moved = np.take_along_axis(generator.choice(shapes, size), weeks, axis=1)
+        cases = generator.poisson(500 * moved)
+        curves = cases / np.linalg.norm(cases, axis=1, keepdims=True)
+        rows = spark.createDataFrame(pa.table({"id": range(size), "vector": list(curves)}))
+        comparisons.append(0)
+        found = nearest.nearest_by_cosine(rows, 5).where("id < 500").toPandas()
+        fifth_best = np.partition(curves[:500] @ curves.T, -6)[:, -6]
+        assert np.mean(found.similarity >= fifth_best[found.id] - 1e-9) > 0.94
+    assert comparisons[1] < 15 * comparisons[0]
+
+
 def test_few_series_get_all_the_others(spark):
     series = make_series(spark, range(15), range(0, 30, 2), [5] * 15, [None, *range(14)])
     assert [row[:3] for row in rows_of(find_look_alikes(series))] == [(0, 1, 10), (10, 1, 0)]
