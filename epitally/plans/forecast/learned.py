@@ -139,13 +139,13 @@ def _forecast(model: GrowthModel, origins: DataFrame) -> DataFrame:
 
 def _error_bands(model: GrowthModel, origins: DataFrame, coverage: float) -> DataFrame:
     """Per feed and horizon, the range that held that share of the model's known, scaled errors."""
-    # Cut to a thousandth and a fixed range, the errors have few enough values to be ranked exactly.
-    error = f"rint(1000 * (actual_total - level - gain) / {_ERROR_SCALE})"
+    # In bins of a thousandth that widen with their size, all errors are few enough to be ranked.
+    error = f"sinh(rint(1000 * asinh((actual_total - level - gain) / {_ERROR_SCALE})) / 1000)"
     tails = f"array({(1 - coverage) / 2}, {(1 + coverage) / 2})"
     return (
         model.predict(origins.where("has_history"))
         .where(f"age - horizon >= {model.held_out_days}")
-        .groupBy("feed", "horizon", F.expr(f"least(greatest({error}, -1e5), 1e5) / 1000 AS error"))
+        .groupBy("feed", "horizon", F.expr(f"{error} AS error"))
         .count()
         .groupBy("feed", "horizon")
         .agg(F.expr(f"percentile(error, {tails}, count) AS band"))
