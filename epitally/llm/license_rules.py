@@ -1,15 +1,16 @@
 """The sentences that licences are made of, and the order in which each licence has them.
 
 Sentence patterns are Java regular expressions over normalised text: lower case, American spelling,
-and single blanks in place of all punctuation but the dots within version numbers. They quote the
-public licence texts and their customary notices.
+and single blanks in place of all punctuation but the dots within version numbers. An underscore
+stands before each name of a licence that the sentence grants. The patterns quote the public licence
+texts and their customary notices.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-UNKNOWN = "unknown"
+UNKNOWN, UNCLEAR, GAP = "unknown", "unclear", "..."
 
 # From the least to the most restrictive.
 CATEGORIES = (
@@ -26,19 +27,31 @@ CATEGORIES = (
 # Every known sentence holds one of these stems or a DATED_MARK, so the others can be skipped.
 # Both are sought before normalising, so each pattern needs a stem that lies within a single word.
 KEYWORDS = (
-    "licen", "copyright", "©", "(c)", "reserved", "permission", "redistribut", "warrant", "liable",
+    "licen", "©", "(c)", "reserved", "permission", "warrant", "liable",
     "acknowledg", "misrepresent", "notice", "domain", "commons", "cc0", "cc by", "cc-by", "gpl",
     "under", "subject", "governed", "covered", "advertising", "endorse", "altered", "provided",
-    "basis",
+    "basis", "copy", "modify", "distribut", "reproduc", "hereby",
 )
 DATED_MARK = r"c[^\p{L}\p{N}]+\d{4}"
 
-# A sentence with these words that is not known may change the terms, so it interrupts a rule.
+# A sentence that is not known is UNKNOWN if it sets terms. If it only has a word that terms use, it
+# is UNCLEAR: that interrupts a rule, but says nothing on its own.
+_ACTS = "(?:copy|modify|distribute|redistribute|reproduce)"
+_WORKS = "(?:software|program|package|library|code|work|content|material|document)"
+TERMS_WORDING = (
+    r"\b(?:licensed under|under (?!(?:the|this|that) license)(?:\S+ ){1,8}license"
+    r"|hereby grant.{0,100}(?:license|permission|right)|permission is (?:hereby )?granted"
+    rf"|(?:permission to(?: use)?|you may(?: not)?) {_ACTS} .{{0,60}}\b{_WORKS}"
+    r"|(?:redistribut|reproduc)\w+ .{0,80}(?:prohibited|not permitted|written permission))"
+)
 LEGAL_WORDING = r"\b(?:licensed|license (?:is|to|for)|under .{0,60}license|permission|redistribut)"
 
 
 class Rule(NamedTuple):
-    """A licence, and its sentence identifiers in order; ``?`` marks an optional one."""
+    """A licence, and its sentence identifiers in order.
+
+    ``?`` marks an optional one, and ``...`` any number of the sentences in ``FILLERS``.
+    """
 
     license: str
     category: str
@@ -49,11 +62,13 @@ def _version(number: str) -> str:
     return rf" ?(?:version |v ?)?{number}(?:\.0)?(?![.\d])"
 
 
-def _gnu(kind: str, short: str, number: str, later: bool = False) -> str:
+def _gnu(kind: str, short: str, number: str | None, later: bool = False) -> str:
     name = f"(?:gnu )?(?:{kind}general public license|{short})"
     publisher = "(?: as published by the free software foundation)?"
+    if number is None:
+        return rf"{name}(?!{publisher}(?: either)? ?(?:version |v ?)?\d)"
     or_later = rf"(?: of the license)?{publisher} or (?:at your option )?(?:any )?later"
-    ending = or_later if later else f"(?!{or_later})"
+    ending = f"{or_later}(?: version)?" if later else f"(?!{or_later})"
     return f"{name}{publisher}(?: either)?{_version(number)}{ending}"
 
 
@@ -68,6 +83,12 @@ def _creative_commons(*terms: str) -> str:
     return rf"(?:cc|creative commons) (?:by|attribution){named}(?! (?:{further})\b)"
 
 
+# How each GNU licence differs in name, with its category and versions.
+_GNU = [
+    ("", "gpl", "copyleft", ("1.0", "2.0", "3.0")),
+    ("(?:lesser|library) ", "lgpl", "weak_copyleft", ("2.0", "2.1", "3.0")),
+    ("affero ", "agpl", "copyleft", ("3.0",)),
+]
 # How a notice or an SPDX tag names each licence, with the licence's category.
 _NAMES = {
     "MIT": ("permissive", "mit|expat"),
@@ -92,24 +113,65 @@ _NAMES = {
             category,
             _gnu(kind, short, number.removesuffix(".0").replace(".", r"\."), later),
         )
-        for kind, short, category, numbers in [
-            ("", "gpl", "copyleft", ("2.0", "3.0")),
-            ("(?:lesser|library) ", "lgpl", "weak_copyleft", ("2.0", "2.1", "3.0")),
-            ("affero ", "agpl", "copyleft", ("3.0",)),
-        ]
+        for kind, short, category, numbers in _GNU
         for number in numbers
         for later in (False, True)
     },
+    **{short.upper(): (category, _gnu(kind, short, None)) for kind, short, category, _ in _GNU},
 }
-_GRANTED_UNDER = (
-    r"(?<!\bnot |\bnever |\bno longer |n t )"
-    r"(?:(?:licensed|released|distributed|available|published|provided|modify it) under"
-    r"|subject to|governed by|covered by|^license|spdx license identifier)"
-    r" (?:the terms (?:and conditions )?of )?(?:the |an? )?"
+_ANY_NAME = "|".join(named for _, named in _NAMES.values())
+_TERMS_OF = "(?:either |both )?(?:the terms (?:and conditions )?of )?(?:either )?(?:the |an? )?"
+_SPDX_TAG = "spdx license identifier"
+# These also name an institute, a consortium and two libraries, so their context has to fit.
+_AMBIGUOUS = r"(?:mit|isc|zlib|expat)\b"
+_GRANT = (
+    r"\b(?<!\bnot |\bnever |\bno longer |n t )(?:"
+    rf"(?:licensed under|^license|{_SPDX_TAG}) {_TERMS_OF}"
+    rf"|(?:released|distributed|available|published|provided|modify it) under {_TERMS_OF}"
+    rf"(?!{_AMBIGUOUS}(?! license| and | or | see | (?:{_ANY_NAME})|$))"
+    rf"|(?:subject to|governed by|covered by) {_TERMS_OF}(?!{_AMBIGUOUS}(?!.{{0,40}} license)))"
 )
+_BETWEEN_NAMES = (
+    r"\G(?!\A)(?: (?:only|licenses?|and|or|the|an?|under|terms|of|at your option|alternatively"
+    r"|version|v?[\d.]+|international|with(?: \S+){1,4}? exception)){0,12}? "
+    rf"|\b(?:and|or) (?<={_SPDX_TAG} .{{1,300}})"
+)
+# What leads up to a granted name, and that name: the first after a grant, or the next in its list.
+GRANTED_NAME = rf"({_GRANT}|{_BETWEEN_NAMES})({_ANY_NAME})\b"
+
+# The long licences are known by these sentences, which span each text from its title to its end.
+LANDMARKS = {
+    "apache_title": "apache license version 2.0 january 2004",
+    "apache_grant": "irrevocable copyright license to reproduce prepare derivative works of",
+    "apache_copies": "recipients of the work or derivative works a copy of this license",
+    "apache_end": "by reason of your accepting any such warranty or additional liability",
+    "gpl2_title": "gnu general public license version 2 june 1991",
+    "gpl3_title": "gnu general public license version 3 29 june 2007",
+    "agpl3_title": "gnu affero general public license version 3 19 november 2007",
+    "lgpl2_title": "gnu library general public license version 2 june 1991",
+    "lgpl21_title": "gnu lesser general public license version 2.1 february 1999",
+    "lgpl3_title": "gnu lesser general public license version 3 29 june 2007",
+    "gnu_verbatim": "permitted to copy and distribute verbatim copies of this license document",
+    "gnu2_share": "at no charge to all third parties under the terms of this license",
+    "gnu3_grant": "all rights granted under this license are granted for the term of copyright",
+    "gnu3_share": "you must license the entire work as a whole under this license",
+    "gnu_onward_grant": "the recipient automatically receives a license from the original",
+    "gnu_end": "as permitted above be liable to you for damages including any general special",
+    "gnu_appendix": "attach the following notices to the",
+    "lgpl3_grant": "the terms and conditions of version 3 of the gnu general public license",
+    "lgpl3_end": "can decide whether future versions of the gnu lesser general public license",
+    "mpl_source": "means source code form to which the initial contributor has attached the notice",
+    "mpl_grant": "hereby grants you a world wide royalty free non exclusive license",
+    "mpl_share": "or to which you contribute must be under the terms of this license",
+    "mpl_end": "exhibit a source code form license notice",
+    "cc0_title": "cc0 1.0 universal",
+    "cc0_grant": "waives abandons and surrenders all of affirmer s copyright and related rights",
+    "cc0_fallback": "public license fallback",
+    "cc0_end": "creative commons is not a party to this document",
+}
 
 SENTENCES = {
-    "copyright": r"copyright (?:c )?\d{4}|^c \d{4}",
+    "copyright": r"copyright (?:c|\d{4})|^c \d{4}|^copyright",
     "rights_reserved": "all rights reserved",
     "public_domain": "(?<!not )(?:released|placed|dedicated) (?:in|into|to) the public domain",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
@@ -129,11 +191,49 @@ SENTENCES = {
     "as_is": "software is provided (?:by .{0,120})?as is|on an as is basis|without any warranty",
     "no_liability": "in no event (?:shall|will) .{0,120}be (?:held )?liable",
     "compliance": "you may not use this file except in compliance with the license",
-    **{f"under_{name}": f"{_GRANTED_UNDER}(?:{named})" for name, (_, named) in _NAMES.items()},
+    "unlisted_grant": (
+        rf"{_SPDX_TAG}(?: .{{1,300}}? (?:and|or))? (?!_|later\b)\w+"
+        r"|_\w+ (?:and|or) (?!later\b)[^_]{1,40} licenses"
+    ),
+    **LANDMARKS,
+    **{f"under_{name}": f"_(?:{named})" for name, (_, named) in _NAMES.items()},
 }
 
+# What may stand between the landmarks of a long licence. A grant of another licence may not.
+FILLERS = (UNKNOWN, UNCLEAR, "copyright", "as_is", "no_liability", "under_GPL", "under_LGPL")
+
+_GNU2_TERMS = "... gnu_verbatim ... gnu2_share ... gnu_onward_grant ... gnu_end"
+_GNU3_TERMS = "... gnu_verbatim ... gnu3_grant ... gnu3_share ... gnu_onward_grant ... gnu_end"
+_GNU_TEXTS = [
+    ("GPL-2.0", "copyleft", f"gpl2_title {_GNU2_TERMS}"),
+    ("GPL-3.0", "copyleft", f"gpl3_title {_GNU3_TERMS}"),
+    ("AGPL-3.0", "copyleft", f"agpl3_title {_GNU3_TERMS}"),
+    ("LGPL-2.0", "weak_copyleft", f"lgpl2_title {_GNU2_TERMS}"),
+    ("LGPL-2.1", "weak_copyleft", f"lgpl21_title {_GNU2_TERMS}"),
+]
+
 # Each rule takes the sentences that it matches, so longer rules come before their own parts.
 RULES = (
+    # The notice in the appendix of a GNU licence is only an example, and grants no later version.
+    *(
+        Rule(f"{name}-only", category, f"{terms}{appendix}")
+        for name, category, terms in _GNU_TEXTS
+        for appendix in (f" ... gnu_appendix ... under_{name}-or-later", "")
+    ),
+    Rule(
+        "LGPL-3.0-only",
+        "weak_copyleft",
+        "lgpl3_title ... gnu_verbatim ... lgpl3_grant ... lgpl3_end",
+    ),
+    Rule(
+        "Apache-2.0", "permissive", "apache_title ... apache_grant ... apache_copies ... apache_end"
+    ),
+    Rule("MPL-2.0", "weak_copyleft", "mpl_source ... mpl_grant ... mpl_share ... mpl_end"),
+    Rule(
+        "CC0-1.0",
+        "public_domain",
+        "cc0_title ... under_CC0-1.0 ... cc0_grant ... cc0_fallback ... cc0_end",
+    ),
     Rule(
         "BSD-4-Clause",
         "permissive",

@@ -2,9 +2,10 @@
 
 A text is split into sentences, and those with legal wording are normalised and mapped to the
 identifiers of known licence sentences. Ordered rules then match the sequence of identifiers. So a
-licence with a clause added, dropped or moved is not taken for the original. See German, Manabe and
-Inoue, "A Sentence-Matching Method for Automatic License Identification of Source Code Files"
-(2010).
+short licence with a clause added, dropped or moved is not taken for the original. A long one is
+known by some landmark sentences in their order, and a change between them goes unnoticed. See
+German, Manabe and Inoue, "A Sentence-Matching Method for Automatic License Identification of Source
+Code Files" (2010).
 """
 
 from __future__ import annotations
@@ -19,17 +20,33 @@ from epitally.llm.frames import bind, spare_name, text_of
 from epitally.llm.license_rules import (
     CATEGORIES,
     DATED_MARK,
+    FILLERS,
+    GAP,
+    GRANTED_NAME,
     KEYWORDS,
     LEGAL_WORDING,
     PREAMBLE,
     RULES,
     SENTENCES,
+    TERMS_WORDING,
+    UNCLEAR,
     UNKNOWN,
 )
 
 # A full stop that ends no abbreviation, or a line that holds comment marks at most.
-_SENTENCE_END = r"[.!?](?<!\b(?:v|inc|ltd|co|corp|e\.g|i\.e)\.)\s|\n[ \t\r#*/;-]*\n"
-_PUNCTUATION = r"[^\p{L}\p{N}.]+|\.(?!\d)|(?<!\d)\."
+SENTENCE_END = r"[.!?](?<!\b(?:v|inc|ltd|co|corp|e\.g|i\.e)\.)\s|\n[ \t\r#*/;-]*\n"
+# A tag ends with its line, whatever follows it.
+TAG_LINE = "(spdx-license-identifier.*)"
+# What is done to a sentence in lower case, in this order.
+NORMALISATION = (
+    ("licenc", "licens"),
+    ("©", " c "),
+    (r"(?<=\d)\+", " or later"),
+    (r"[^\p{L}\p{N}.]+|\.(?!\d)|(?<!\d)\.", " "),
+    (" {2,}", " "),
+    ("^ | $", ""),
+    (GRANTED_NAME, "$1_$2"),
+)
 # Identifiers that no rule has taken and that still point to terms of some kind.
 _UNRESOLVED = rf" (?:{UNKNOWN}|\w+_grant) "
 
@@ -38,9 +55,10 @@ def scan_licenses(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
     """Add ``license_sentences``, ``licenses`` and ``license_category``.
 
     The first lists the identifiers of the text's legal sentences in order, and the second the names
-    of the licences that they spell, sorted. The category is the most restrictive among those; it is
-    at least ``unknown`` if terms remain that no rule knows. A null or empty text, like any without
-    legal wording, has two empty lists and the category ``none``. Rows are judged one by one.
+    of the licences that they spell, sorted. The category is the most restrictive among those, even
+    where the text offers a choice; it is at least ``unknown`` if terms remain that no rule knows. A
+    null or empty text, like any without legal wording, has two empty lists and the category
+    ``none``. Rows are judged one by one.
     """
     verdict = spare_name(docs, "verdict")
     identified = docs.withColumn("license_sentences", bind(F.lower(text_of(text_col)), _identify))
@@ -51,7 +69,8 @@ def scan_licenses(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
 
 
 def _identify(lowered: Column) -> Column:
-    sentences = F.split(F.when(_has_keyword(lowered), lowered).otherwise(""), _SENTENCE_END)
+    ended = F.regexp_replace(lowered, TAG_LINE, "$1. ")
+    sentences = F.split(F.when(_has_keyword(lowered), ended).otherwise(""), SENTENCE_END)
     legal = F.transform(F.filter(sentences, _has_keyword), _normalise)
     return F.flatten(F.transform(legal, _identifiers))
 
@@ -62,8 +81,9 @@ def _has_keyword(text: Column) -> Column:
 
 
 def _normalise(sentence: Column) -> Column:
-    respelled = F.regexp_replace(F.regexp_replace(sentence, "licenc", "licens"), "©", " c ")
-    return F.trim(F.regexp_replace(F.regexp_replace(respelled, _PUNCTUATION, " "), " {2,}", " "))
+    for pattern, replacement in NORMALISATION:
+        sentence = F.regexp_replace(sentence, pattern, replacement)
+    return sentence
 
 
 def _identifiers(sentence: Column) -> Column:
@@ -76,11 +96,12 @@ def _identifiers(sentence: Column) -> Column:
         for name, pattern in SENTENCES.items()
     ]
     known = F.sort_array(F.filter(F.array(*searches), lambda found: found["at"] > 0))["name"]
-    is_legal = sentence.rlike(LEGAL_WORDING)
-    return bind(
-        known,
-        lambda names: F.when((F.size(names) == 0) & is_legal, F.lit([UNKNOWN])).otherwise(names),
+    other = (
+        F.when(sentence.rlike(TERMS_WORDING), F.lit([UNKNOWN]))
+        .when(sentence.rlike(LEGAL_WORDING), F.lit([UNCLEAR]))
+        .otherwise(F.array())
     )
+    return bind(known, lambda names: F.when(F.size(names) == 0, other).otherwise(names))
 
 
 def _apply_rules(identifiers: Column) -> Column:
@@ -122,7 +143,10 @@ def _apply_rules(identifiers: Column) -> Column:
 
 def _as_pattern(sentences: str) -> str:
     """A rule as a regular expression over identifiers that each follow a blank."""
-    return "".join(
-        f"(?: {re.escape(name.rstrip('?'))}(?= )){'?' if name.endswith('?') else ''}"
-        for name in sentences.split()
-    )
+
+    def part(name: str) -> str:
+        if name == GAP:
+            return f"(?: (?:{'|'.join(FILLERS)})(?= ))*+"
+        return f"(?: {re.escape(name.rstrip('?'))}(?= )){'?' if name.endswith('?') else ''}"
+
+    return "".join(map(part, sentences.split()))

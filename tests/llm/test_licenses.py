@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import re
 import textwrap
+from pathlib import Path
 
-from epitally.llm.license_rules import CATEGORIES, RULES, SENTENCES
-from epitally.llm.licenses import scan_licenses
+import pytest
+import regex
+
+from epitally.llm import license_rules
+from epitally.llm.license_rules import CATEGORIES, LANDMARKS, RULES, SENTENCES
+from epitally.llm.licenses import NORMALISATION, SENTENCE_END, TAG_LINE, scan_licenses
 from tests.llm.corpora import assert_passes_through, corpus, odd_docs, prose
 from tests.support import plan_of
 
@@ -34,6 +39,28 @@ GPL = (
     "the GNU {}General Public License as published by the Free Software Foundation; either "
     "version {} of the License, or (at your option) any later version."
 )
+APACHE = (
+    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
+    "except in compliance with the License. Software distributed under the License is distributed "
+    'on an "AS IS" BASIS. See the License for the specific language governing permissions and '
+    "limitations under the License."
+)
+# The licence texts that Debian and its relatives install, and what each is.
+SYSTEM_FOLDER = Path("/usr/share/common-licenses")
+FULL_TEXTS = {
+    "Apache-2.0": (["Apache-2.0"], "permissive"),
+    "BSD": (["BSD-3-Clause"], "permissive"),
+    "CC0-1.0": (["CC0-1.0"], "public_domain"),
+    "GPL-2": (["GPL-2.0-only"], "copyleft"),
+    "GPL-3": (["GPL-3.0-only"], "copyleft"),
+    "LGPL-2": (["LGPL-2.0-only"], "weak_copyleft"),
+    "LGPL-2.1": (["LGPL-2.1-only"], "weak_copyleft"),
+    "LGPL-3": (["LGPL-3.0-only"], "weak_copyleft"),
+    "MPL-2.0": (["MPL-2.0"], "weak_copyleft"),
+    "Artistic": ([], "unknown"),
+    "GFDL-1.3": ([], "unknown"),
+}
+PATTERNS = {name: regex.compile(rf"\b(?:{pattern})\b") for name, pattern in SENTENCES.items()}
 
 
 def as_comment(*sentences):
@@ -73,6 +100,28 @@ CASES = {
     " ".join([BSD[0], BSD[2], BSD[1], BSD[5]]): ([], "unknown"),
     " ".join([*MIT[:2], "Sale needs our permission.", MIT[2]]): ([], "unknown"),
     "This is not licensed under the MIT License.": ([], "unknown"),
+    "SPDX-License-Identifier: MIT AND GPL-3.0-only": (["GPL-3.0-only", "MIT"], "copyleft"),
+    "/* SPDX-License-Identifier: GPL-2.0+ */": (["GPL-2.0-or-later"], "copyleft"),
+    "SPDX-License-Identifier: (GPL-2.0 WITH Linux-syscall-note) OR BSD-3-Clause\na or b": (
+        ["BSD-3-Clause", "GPL-2.0-only"],
+        "copyleft",
+    ),
+    "SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception": (["Apache-2.0"], "permissive"),
+    "SPDX-License-Identifier: LicenseRef-Ours AND MIT": (["MIT"], "unknown"),
+    "Dual licensed under the MIT and GPL v3 licenses.": (["GPL-3.0-only", "MIT"], "copyleft"),
+    "Released under the MIT, ISC and GPL licenses.": (["GPL", "ISC", "MIT"], "copyleft"),
+    "Licensed under the MIT and Example Corp licenses.": (["MIT"], "unknown"),
+    "The research was covered by MIT Technology Review.": ([], "none"),
+    "The book was published under MIT Press.": ([], "none"),
+    "She asked her mother for permission to go out.": ([], "none"),
+    "You may copy my homework.": ([], "none"),
+    "He is a licensed plumber.": ([], "none"),
+    "Reproduction without written permission is prohibited.": ([], "unknown"),
+    " ".join(["Copyright (c) The Authors. All rights reserved.", *BSD[:3], BSD[5]]): (
+        ["BSD-2-Clause"],
+        "permissive",
+    ),
+    as_comment(APACHE): (["Apache-2.0"], "permissive"),
     "She studied at MIT and got a driving license.": ([], "none"),
     f"{prose(1, 200_000)}. Released under the ISC license": (["ISC"], "permissive"),
 }
@@ -96,6 +145,7 @@ SHORTEST = [
     "Software is provided as is", "On an as is basis", "Without any warranty",
     "In no event will be liable",
     "You may not use this file except in compliance with the license",
+    "SPDX license identifier other", *LANDMARKS.values(),
 ]
 GRANTS = [
     "Licensed under", "Released under", "Distributed under", "Available under", "Published under",
@@ -104,18 +154,68 @@ GRANTS = [
 ]
 NAMES = [
     "MIT", "ISC", "zlib", "new BSD", "simplified BSD", "Apache 2", "BSL 1", "MPL 2", "EPL 2",
-    "Unlicense", "CC zero",
+    "Unlicense", "CC zero", "GPL", "LGPL", "AGPL",
     *(f"CC BY {terms}" for terms in ("", "SA", "ND", "NC", "NC SA", "NC ND")),
     *(
         f"{name} {ending}"
-        for name in ("GPL 2", "GPL 3", "LGPL 2", "LGPL 2.1", "LGPL 3", "AGPL 3")
+        for name in ("GPL 1", "GPL 2", "GPL 3", "LGPL 2", "LGPL 2.1", "LGPL 3", "AGPL 3")
         for ending in ("", "or later")
     ),
 ]
 
 
+def plain_identifiers(text):
+    """Every sentence tried against every pattern, without the keyword filter."""
+    for sentence in regex.split(SENTENCE_END, regex.sub(TAG_LINE, r"\1. ", text.lower())):
+        for pattern, replacement in NORMALISATION:
+            sentence = regex.sub(pattern, replacement.replace("$", "\\"), sentence)
+        found = {name: pattern.search(sentence) for name, pattern in PATTERNS.items()}
+        if known := sorted((match.start(), name) for name, match in found.items() if match):
+            yield from (name for _, name in known)
+        elif regex.search(license_rules.TERMS_WORDING, sentence):
+            yield "unknown"
+        elif regex.search(license_rules.LEGAL_WORDING, sentence):
+            yield "unclear"
+
+
+def plain_verdict(identifiers):
+    """The rules matched by walking the list of identifiers."""
+
+    def end_of(sentences, at):
+        for wanted in sentences.split():
+            if wanted == "...":
+                while rest[at] in license_rules.FILLERS:
+                    at += 1
+            elif rest[at] == wanted.rstrip("?"):
+                at += 1
+            elif not wanted.endswith("?"):
+                return None
+        return at
+
+    rest, matched = [*identifiers, "end"], []
+    for rule in RULES:
+        for start in range(len(rest)):
+            with_preamble = f"{license_rules.PREAMBLE} {rule.sentences}"
+            if end := end_of(with_preamble, start) or end_of(rule.sentences, start):
+                rest[start:end] = ["taken"] * (end - start)
+                matched.append(rule)
+    categories = ["none", *(rule.category for rule in matched)]
+    categories += ["unknown" for name in rest if name.endswith(("unknown", "_grant"))]
+    return sorted({rule.license for rule in matched}), max(categories, key=CATEGORIES.index)
+
+
+def assert_verdicts(spark, expected):
+    rows = scan_licenses(corpus(spark, enumerate(expected))).orderBy("doc_id").collect()
+    assert [(row.licenses, row.license_category) for row in rows] == list(expected.values())
+    for row in rows:
+        assert plain_verdict(row.license_sentences) == expected[row.text]
+        if len(row.text) < 100_000:
+            assert row.license_sentences == list(plain_identifiers(row.text))
+
+
 def test_no_known_sentence_is_skipped_for_lack_of_a_keyword(spark):
     texts = [*SHORTEST, *(f"{grant} {name}" for grant in GRANTS for name in NAMES)]
+    texts = [re.sub("( (to|by) (MIT|ISC|zlib))$", r"\1 license", text) for text in texts]
     texts += [text.replace(" ", "\n * ") for text in texts]
     rows = scan_licenses(corpus(spark, enumerate(texts))).collect()
     skipped = [row.text for row in rows if not SENTENCES.keys() & row.license_sentences]
@@ -124,9 +224,24 @@ def test_no_known_sentence_is_skipped_for_lack_of_a_keyword(spark):
 
 
 def test_notices_and_full_texts(spark):
-    scanned = scan_licenses(corpus(spark, enumerate(CASES)))
-    verdicts = [(row.licenses, row.license_category) for row in scanned.orderBy("doc_id").collect()]
-    assert verdicts == list(CASES.values())
+    assert_verdicts(spark, CASES)
+
+
+@pytest.mark.skipif(not SYSTEM_FOLDER.is_dir(), reason="This system has no licence texts")
+def test_real_licence_texts_whole_together_and_cut_off(spark):
+    texts = {name: (SYSTEM_FOLDER / name).read_text(encoding="utf-8") for name in FULL_TEXTS}
+    expected = {texts[name]: verdict for name, verdict in FULL_TEXTS.items()}
+    expected[texts["Apache-2.0"] + texts["GPL-3"]] = (["Apache-2.0", "GPL-3.0-only"], "copyleft")
+    expected[texts["GPL-2"].split("END OF TERMS")[0]] = FULL_TEXTS["GPL-2"]
+    expected[textwrap.indent(texts["MPL-2.0"], "# ")] = FULL_TEXTS["MPL-2.0"]
+    expected[texts["Apache-2.0"][:5000]] = ([], "unknown")
+    assert_verdicts(spark, expected)
+
+
+def test_result_columns_replace_those_of_their_name(spark):
+    columns = ("licenses", "license_category", "license_sentences")
+    docs = spark.range(1).selectExpr("'License: MIT' AS text", *[f"0 AS {own}" for own in columns])
+    assert scan_licenses(docs).first()[1:] == (["MIT"], "permissive", ["under_MIT"])
 
 
 def test_odd_rows_have_no_licence_and_the_plan_is_one_projection(spark):
@@ -141,7 +256,7 @@ def test_odd_rows_have_no_licence_and_the_plan_is_one_projection(spark):
 def test_rules_use_known_sentences_and_categories():
     for rule in RULES:
         assert rule.category in CATEGORIES
-        assert {name.rstrip("?") for name in rule.sentences.split()} <= SENTENCES.keys()
+        assert {name.rstrip("?") for name in rule.sentences.split()} <= {*SENTENCES, "..."}
 
 
 def test_an_empty_table_gives_no_rows(spark):
