@@ -87,16 +87,20 @@ def fit_language_model(
     *,
     text_col: str = "text",
     label_col: str = "lang",
+    max_languages: int = 1000,
 ) -> LanguageModel:
     """Count the trigrams of all labelled rows, for every language that they name.
 
     Rows with a null label or without letters teach nothing; with none left, the model knows no
-    language and everything is undetermined. The model takes 256 KB for each language.
+    language and everything is undetermined. The model takes 256 KB for each language and goes to
+    every task, so more than ``max_languages`` labels, which point to a dirty column, are an error.
     """
     examples = labelled.select(_primary_tag(F.col(label_col)), text_col).toDF("language", "text")
     examples = examples.where(F.col("language") != UNDETERMINED)
     counted = examples.mapInArrow(_count_trigrams, "language string, slot bigint, count bigint")
     counts = settle(counted.groupBy("language", "slot").agg(F.sum("count").alias("count")))
+    if (labels := counts.select("language").distinct().count()) > max_languages:
+        raise ValueError(f"{label_col} names {labels} languages, more than {max_languages}")
     seen = F.collect_list(F.struct("slot", "count")).alias("seen")
     known = counts.groupBy("language").agg(seen).toArrow().sort_by("language")
 

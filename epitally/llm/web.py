@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from html import unescape
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from epitally.llm.frames import text_udf
+
+# The rest of a start tag after its whole name, unless the tag closes itself.
+_OPENS = r"(?=[\s>])[^<>]*+(?<!/)>"
 _NOT_CONTENT = (
-    r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|[a-z/!?][^<>]*>)"
-    r"|&#?\w{1,10};"
+    r"(?is)<(?:!--.*?(?:-->|\z)"
+    rf"|(script|style){_OPENS}.*?(?:</\1\s*>|\z)"
+    rf"|(nav|footer){_OPENS}(?:[^<]++|<(?!/?\2[\s>]))*+</\2\s*>"
+    r"|[a-z/!?][^<>]*>)|&#[0-9]{20,};?"
 )
 _DECLARED = r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([\w-]+)"""
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
@@ -16,8 +25,12 @@ _DOMAIN = r"(?:^|\.)([^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[a-z][^.]
 
 
 def visible_text(html: Column) -> Column:
-    """A page without its tags, entities, comments, scripts, styles, menus and footers."""
-    return F.regexp_replace(html, _NOT_CONTENT, " ")
+    """A page without its tags, comments, scripts, styles, menus and footers, entities decoded.
+
+    As in a browser, a comment, script or style that is never closed runs to the end of the page.
+    What follows a menu or footer that is never closed is kept.
+    """
+    return text_udf(_decode_entities, "string")(F.regexp_replace(html, _NOT_CONTENT, " "))
 
 
 def declared_language(html: Column) -> Column:
@@ -40,5 +53,9 @@ def suffix_of(host: Column) -> Column:
     return _extract(domain_of(host), r"\.([^.]+)$")
 
 
+def _decode_entities(texts: pa.Array) -> pa.Array:
+    return pa.array([text and unescape(text) for text in texts.to_pylist()], pa.string())
+
+
 def _extract(text: Column, pattern: str) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))

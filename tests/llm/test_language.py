@@ -3,6 +3,8 @@ from __future__ import annotations
 import random
 from string import ascii_lowercase
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +61,45 @@ def test_each_kind_of_evidence_decides_a_short_text_and_none_a_long_one(spark, m
     assert languages(spark, model, list(asked), background) == list(asked.values())
 
 
+def test_the_posterior_equals_a_row_by_row_version(spark, model):
+    dice = random.Random(1)
+    hosts = [None, "a.one.test", "b.one.test", "c.two.test", "d.three.example"]
+    texts = ["taxi", "und taxi", "show", "les", "der the", *(sentence(own, 0) for own in WORDS)]
+    rows = [tuple(map(dice.choice, (texts, [None, *WORDS], hosts))) for _ in range(80)]
+    votes = np.array(model.votes(pa.array([row[0] for row in rows])).to_pylist())
+
+    def smoothed(prior, is_voter):
+        total = votes[[is_voter(at, row[2]) for at, row in enumerate(rows)]].sum(axis=0)
+        return (total + 5 * prior) / (total.sum() + 5)
+
+    def shared_labels(host, other):
+        pairs = zip(host.split("."), other.split("."), strict=True) if host and other else ()
+        return sum(mine == theirs for mine, theirs in pairs)
+
+    declared = np.array([votes[[row[1] == own for row in rows]].sum(axis=0) for own in WORDS])
+    expected = 0.025 + 0.9 * np.eye(3, 4)
+    trust = (declared + 5 * expected / expected.sum(axis=0)) / (declared.sum(axis=0) + 5)
+    for number, found in enumerate(identify(spark, model, rows).collect()):
+        prior = smoothed(0.25, lambda at, _: at != number)
+        for depth in (1, 2, 3):
+            prior = smoothed(
+                prior, lambda at, host: at != number and shared_labels(found.host, host) == depth
+            )
+        joint = votes[number] * prior * dict(zip(WORDS, trust, strict=True)).get(found.declared, 1)
+        assert found.language == [*WORDS, "und"][joint.argmax()]
+        assert found.confidence == pytest.approx(joint.max() / joint.sum())
+
+
+def test_a_tie_goes_to_the_first_language_and_results_replace_their_namesakes(spark):
+    schema = "text string, lang string, language int, confidence int, accepted int"
+    twins = small_table(spark, [("same words", own, 0, 0, 0) for own in ("nn", "nb")], schema)
+    judged = identify_languages(twins, fit_language_model(twins), text=F.col("text"))
+    assert judged.columns == twins.columns
+    assert [row.language for row in judged.collect()] == ["nb", "nb"]
+    with pytest.raises(ValueError, match="names 2 languages"):
+        fit_language_model(twins, max_languages=1)
+
+
 def test_a_declaration_that_every_page_makes_is_not_trusted(spark, model):
     background = [(sentence("de", i), "en", None) for i in range(200)]
     background += [(sentence("en", i), "en", None) for i in range(20)]
@@ -107,3 +148,17 @@ def test_reading_pages_and_addresses(spark):
     text, *rest = spark.range(1).select(*parts, *absent).first()
     assert text.split() == ["eins", "zwei", "1", "<", "2"]
     assert rest == ["de-AT", "shop.example.co.uk", "example.co.uk", "uk", None, None, None]
+
+
+def test_no_text_of_a_page_is_lost(spark):
+    pages = {
+        "<nav-bar>one</nav-bar><p>two</p><footer-note>three": "one two three",
+        '<script src="a.js"/>one<style/>two<nav/>three': "one two three",
+        "<NAV class=a><a>menu</a></nav >one<nav>two<footer>three": "one two three",
+        "d&eacute;j&agrave; &#1056;&#x438;&#1084; &lt;b&gt; R&D": "déjà Рим <b> R&D",
+        f"one&#{'9' * 5000};two": "one two",
+        "<nav>" * 50_000 + "one": "one",
+    }
+    rows = small_table(spark, [(html,) for html in [*pages, None]], "html string")
+    *texts, nothing = (text for (text,) in rows.select(visible_text(F.col("html"))).collect())
+    assert ([" ".join(text.split()) for text in texts], nothing) == (list(pages.values()), None)
