@@ -12,7 +12,6 @@ bounded sample reach the final regression.
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -42,7 +41,8 @@ IDENTITY_TERMS = (
 )
 
 _SLICE_BYTES = 1 << 20
-_SWAPS_PER_SENTENCE = 3
+# Swapping makes up to some forty copies of a text.
+_SWAP_SLICE_BYTES = 128 << 10
 # The G statistic that a feature needs; chance alone reaches it once in a thousand times.
 _MIN_EVIDENCE = 10.83
 _SPARSITY = 1.0
@@ -74,13 +74,13 @@ def fit_toxicity_model(
     fairness: float = 5.0,
     identity_terms: Sequence[str] = IDENTITY_TERMS,
     max_examples: int = 40_000,
-    max_features: int = 2_000,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_examples`` labelled ids, drawn by their hash.
 
-    ``fairness`` weighs the mean squared change of the logit under swaps against the mean log loss.
-    Only labels 0 and 1 with an id count. Copies of a text are one example, and repeated or
-    conflicting labels are averaged. Without any example, every text scores 0.
+    Every feature that passes a test of evidence is kept, and every swap is tried. ``fairness``
+    weighs the mean squared change of the logit under swaps against the mean log loss. Only labels 0
+    and 1 with an id count. Copies of a text are one example, and repeated or conflicting labels are
+    averaged. Without any example, every text scores 0.
     """
     usable = labels.select(id_col, F.col(label_col).cast("double")).toDF("id", "label")
     usable = usable.where("id IS NOT NULL AND label IN (0, 1)")
@@ -94,7 +94,7 @@ def fit_toxicity_model(
         count, toxic = examples.agg(F.count("*"), F.sum("label")).first()
         if not count:
             return ToxicityModel(pa.array([], pa.string()), np.zeros(0), -np.inf)
-        terms, is_chosen = _select_features(examples, count, toxic, max_features)
+        terms, is_chosen = _select_features(examples, count, toxic)
         matrix = _feature_matrix(examples, terms, is_chosen)
         first, second, moments = _swap_moments(examples, terms, is_chosen, identity_terms)
     lists = matrix["features"].combine_chunks()
@@ -131,16 +131,13 @@ def counterfactual_pairs(
 
     for text in map(str.lower, texts):
         for passage in dict.fromkeys([text, *_SENTENCE.findall(text)]):
-            if not others.keys().isdisjoint(_WORD.findall(passage)):
-                first = zlib.crc32(passage.encode())
-                for turn in range(first, first + _SWAPS_PER_SENTENCE):
-                    yield [passage, swap(passage, turn)]
+            named = others.keys() & _WORD.findall(passage)
+            for turn in range(max((len(others[term]) for term in named), default=0)):
+                yield [passage, swap(passage, turn)]
 
 
-def _select_features(
-    examples: DataFrame, count: int, toxic: float, limit: int
-) -> tuple[pa.Array, np.ndarray]:
-    """The terms of the features most clearly tied to toxic texts, and which features those are.
+def _select_features(examples: DataFrame, count: int, toxic: float) -> tuple[pa.Array, np.ndarray]:
+    """The terms of the features that are clearly tied to toxic texts, and which features those are.
 
     Signs of clean texts are left out, since adding harmless words does not make abuse harmless.
     """
@@ -165,7 +162,7 @@ def _select_features(
     evidence = 2 * (_log_likelihood(*with_it) + _log_likelihood(*without) - overall)
     is_toxic_sign = with_it[0] * count > sum(with_it) * toxic
     telling = features.where(is_toxic_sign & (evidence >= _MIN_EVIDENCE))
-    chosen = telling.orderBy(evidence.desc(), "term", "level").limit(limit).toArrow()
+    chosen = telling.toArrow().sort_by("term")
 
     terms = chosen["term"].combine_chunks().cast(pa.string()).dictionary_encode()
     is_chosen = np.zeros((len(terms.dictionary), LEVELS), bool)
@@ -196,10 +193,12 @@ def _swap_moments(
     """The entries of the mean of dd', where d is how a swap changes a sentence's features."""
     names = pa.array(sorted({term for line in identity_terms for term in line.lower().split()}))
 
+    def mentions(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.take(np.unique(find_features(batch["text"], names.cast(pa.string()))[0]))
+
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, _SLICE_BYTES):
-            mentioning = np.unique(find_features(batch["text"], names.cast(pa.string()))[0])
-            pairs = counterfactual_pairs(batch["text"].take(mentioning).to_pylist(), identity_terms)
+        for batch in sliced(map(mentions, sliced(batches, _SLICE_BYTES)), _SWAP_SLICE_BYTES):
+            pairs = counterfactual_pairs(batch["text"].to_pylist(), identity_terms)
             passages = pa.array([passage for pair in pairs for passage in pair], pa.string())
             rows, features, _ = find_features(passages, terms)
             rows, features = rows[is_chosen[features]], features[is_chosen[features]]
@@ -217,4 +216,4 @@ def _swap_moments(
     sums = entries.groupBy("first", "second").agg(F.sum("sum")).toArrow().sort_by("first")
     # The entry of feature -1 counts the pairs.
     first, second, values = (column.to_numpy() for column in sums.columns)
-    return first[1:], second[1:], values[1:] / max(values[0], 1)
+    return first[1:], second[1:], values[1:] / max(values[:1].sum(), 1)

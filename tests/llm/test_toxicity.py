@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -46,6 +50,40 @@ def test_swaps_change_whole_identity_words_only():
     }
 
 
+def test_every_other_group_is_swapped_in():
+    pairs = counterfactual_pairs(["a sang"], ["a b c d e f g"])
+    assert sorted(swapped for _, swapped in pairs) == [f"{name} sang" for name in "bcdefg"]
+
+
+def test_the_weights_minimise_the_loss_as_a_plain_version_states_it(biased):
+    model = fit_toxicity_model(*biased, identity_terms=["deaf young blind"])
+    texts = [row.text for row in biased[0].orderBy("doc_id").collect()]
+
+    def features(text):
+        words = re.findall(r"[^\W_]+", text.lower())
+        stems = [f"{word[:size]}-" for word in words for size in (4, 5, 7) if len(word) >= size]
+        counts = np.array([Counter(words + stems)[term] for term in model.terms.to_pylist()])
+        return np.column_stack([counts > 0, counts > 1, counts >= len(words) / 200]).ravel() * 1.0
+
+    matrix = np.array([features(text) for text in texts])
+    probabilities = 1 / (1 + np.exp(-model.bias - matrix @ model.weights))
+    assert scores(model, *texts) == pytest.approx(probabilities)
+    pairs = counterfactual_pairs(texts, ["deaf young blind"])
+    changes = np.array([features(text) - features(swapped) for text, swapped in pairs])
+    slopes = matrix.T @ (probabilities - (np.arange(500) < 100))
+    slopes += 2 * 5 * 500 * changes.T @ changes @ model.weights / len(changes)
+    is_used = model.weights != 0
+    assert slopes[is_used] == pytest.approx(-np.sign(model.weights[is_used]), abs=0.2)
+
+
+def test_thousands_of_telling_features_are_all_kept_from_a_bounded_sample(spark):
+    slurs = " ".join(f"slur{number}x" for number in range(2500))
+    texts = [f"{slurs} w{number}" for number in range(10)] + [prose(n, 9) for n in range(90)]
+    docs, labels = corpus(spark, enumerate(texts)), labels_of(spark, enumerate([1] * 10 + [0] * 90))
+    assert set(fit_toxicity_model(docs, labels).terms.to_pylist()) >= set(slurs.split())
+    assert len(fit_toxicity_model(docs, labels, max_examples=3).terms) == 0
+
+
 def test_odd_rows_and_labels(spark):
     docs = corpus(spark, odd_docs())
     labels = [(doc_id, 0) for doc_id, _ in odd_docs()]
