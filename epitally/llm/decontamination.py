@@ -1,14 +1,15 @@
 """Finding short benchmark items inside long documents, by size-partitioned MinHash containment.
 
 An item that a long document contains whole still has a tiny Jaccard similarity with it, so no one
-signature length suits all documents. They are partitioned by size instead, at powers of two, and
-each partition gets the length that its upper bound calls for. See Zhu, Nargesian, Pu and Miller,
-"LSH Ensemble" (2016).
+signature length suits all pairs. Documents are partitioned by size instead, at powers of two, and
+each item meets each partition at the length that the two sizes call for. See Zhu, Nargesian, Pu and
+Miller, "LSH Ensemble" (2016).
 
 Signatures use one permutation (Li, Owen and Zhang, 2012): the leading bits of a shingle's hash pick
-a bin, and each bin keeps its minimum. A minimum stays one when bins are halved, so the index holds
-each value of an item once, with the first partition whose signature has it. Pairs that agree in
-enough bins are verified on the shingles themselves. All of it runs on built-in functions.
+a bin, and each bin keeps its minimum. A minimum stays one when bins are halved, so each value is
+listed once, with the number of bits from which on it is in the signature. Wording that many items
+share is left out of the index, since it would make a candidate of every pair. Pairs that agree in
+enough bins are verified on all their shingles. All of it runs on built-in functions.
 """
 
 from __future__ import annotations
@@ -20,12 +21,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epitally.functions.constants import constant
 from epitally.llm.frames import bind, broadcast_if_small, look_up, settle, text_of
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _HASH_BITS = 64
 _MAX_EXTRA_BITS = 30
-_INDEX_ROW_BYTES = 48
+# A shingle that more items than this have is taken for part of a template.
+_RARE_ITEMS = 2
+_INDEX_ROW_BYTES = 64
 _KEY_ROW_BYTES = 48
 
 
@@ -45,27 +49,38 @@ def find_contamination(
     ``text_hash``, ``item_id``, ``n_shared``, ``n_item_shingles`` and ``containment``. Every row is
     exact, and signatures are long enough to miss a pair at the threshold with about ``miss_rate``.
 
-    Words are runs of letters and digits in lower case. A text with fewer words than a shingle is
-    one shingle, so such an item matches only a document of just those words. Null and wordless
-    texts match nothing. Rows equal in id and text count once; null ids are reported as they are.
+    Words are runs of letters and digits in lower case. An item with fewer words than a shingle is
+    found wherever a document has those words in a row. Null and wordless texts match nothing. Rows
+    equal in id and text count once; null ids are reported as they are.
     """
     if shingle_words < 1 or not 0 < threshold <= 1 or not 0 < miss_rate < 1:
         raise ValueError("A shingle needs a word, and both rates must lie between 0 and 1")
-    shingles = _shingles(text_of("text"), shingle_words, _spell).alias("item_shingles")
-    numbered = items.select("item_id", "text").distinct().select("item_id", shingles)
-    needed = F.expr(f"bigint(ceil(size(item_shingles) * {threshold:.9f}BD))")
-    numbered = numbered.withColumns({"item": F.monotonically_increasing_id(), "needed": needed})
-    items = settle(numbered).where("needed > 0")
-    signatures = _Signatures.tuned(items.agg(F.min("needed")).first()[0] or 1, threshold, miss_rate)
+    items = settle(
+        items.select("item_id", "text")
+        .distinct()
+        .select("item_id", _words(text_of("text")).alias("words"))
+        .where("size(words) > 0")
+        .withColumn("width", F.least(F.size("words"), F.lit(shingle_words)))
+        .withColumn("shingles", _shingles(F.col("words"), F.col("width"), _spell))
+        .withColumn("needed", F.expr(f"int(ceil(size(shingles) * {threshold:.9f}BD))"))
+        .withColumn("item", F.monotonically_increasing_id())
+        .drop("words")
+    )
+    index = settle(_index(items, _Lengths(threshold, miss_rate)))
+    longest = dict(index.groupBy("width").agg(F.max("extra_bits")).collect()) or {1: 0}
+
+    def signatures(words: Column) -> Column:
+        hashes = {width: _shingles(words, F.lit(width), _hash) for width in longest}
+        return F.concat(*[_signature(hashes[width], bits) for width, bits in longest.items()])
 
     texts = docs.select(_key(id_col, text_col).alias("key"), text_of(text_col).alias("text"))
-    hashes = _shingles(F.col("text"), shingle_words, _hash)
-    values = texts.select("key", F.inline(signatures.of_document(hashes)))
-    index = broadcast_if_small(settle(signatures.index(items)), _INDEX_ROW_BYTES)
-    agreeing = values.join(index, "minimum").where("partition >= first_partition")
+    values = texts.select("key", F.inline(bind(_words(F.col("text")), signatures)))
+    equal = values.join(broadcast_if_small(index, _INDEX_ROW_BYTES), "minimum")
+    bits = F.greatest(_bits_to_part(F.col("change")), F.col("bits"))
+    agreeing = equal.where(bits <= _bin_bits(F.col("extra_bits"), F.col("partition")))
     counted = agreeing.groupBy("key", "item", "min_bins").count()
     candidates = settle(counted.where("count >= min_bins").select("key", "item"))
-    return _verified(candidates, texts, items, shingle_words)
+    return _verified(candidates, texts, items)
 
 
 def drop_contaminated(
@@ -83,96 +98,122 @@ def drop_contaminated(
 
 
 @dataclass(frozen=True)
-class _Signatures:
-    """Partition ``p`` holds documents of up to ``2**p`` shingles, in ``2**(p + extra_bits)`` bins.
-
-    A shingle shared with an item is the minimum of its bin in both with chance ``survival``.
-    """
+class _Lengths:
+    """Partition ``p`` has documents of up to ``2**p`` shingles, in ``2**(p + extra_bits)`` bins."""
 
-    extra_bits: int
-    survival: float
+    threshold: float
     miss_rate: float
 
-    @classmethod
-    def tuned(cls, least_overlap: int, threshold: float, miss_rate: float) -> _Signatures:
-        """The shortest signatures in which even the smallest overlap shows."""
-        for extra_bits in range(-_MAX_EXTRA_BITS, _MAX_EXTRA_BITS + 1):
-            # The item's own shingles make the union up to 1 / threshold times the document.
-            per_bin = 2.0**-extra_bits / threshold
-            survival = -math.expm1(-per_bin) / per_bin
-            if (1 - survival) ** least_overlap <= miss_rate:
-                break
-        return cls(extra_bits, survival, miss_rate)
-
-    def of_document(self, hashes: Column) -> Column:
-        """The ``minimum`` of each filled bin, with the document's ``partition``."""
-
-        def minima(ordered: Column, partition: Column) -> Column:
-            shift = _HASH_BITS - F.greatest(partition + self.extra_bits, F.lit(1))
-
-            def opens_bin(value: Column, position: Column) -> Column:
-                change = value.bitwiseXOR(F.get(ordered, position - 1))
-                return (position == 0) | (F.call_function("shiftrightunsigned", change, shift) != 0)
-
-            return F.transform(
-                F.filter(ordered, opens_bin),
-                lambda value: F.struct(value.alias("minimum"), partition.alias("partition")),
-            )
-
-        return bind(
-            F.sort_array(hashes),
-            lambda ordered: bind(_partition(F.size(ordered)), lambda own: minima(ordered, own)),
+    def survival(self, extra_bits: int) -> float:
+        """The chance that a shingle shared with an item is the minimum of its bin in both."""
+        # The item's own shingles make the union up to 1 / threshold times the document.
+        per_bin = 2.0**-extra_bits / self.threshold
+        return -math.expm1(-per_bin) / per_bin
+
+    def shortest(self, overlap: Column) -> Column:
+        """The fewest ``extra_bits`` at which an overlap shows, and the ``min_bins`` it shows in."""
+        lengths = range(-_MAX_EXTRA_BITS, _MAX_EXTRA_BITS + 1)
+        chances = constant(list(map(self.survival, lengths)), "array<double>")
+        too_short = F.filter(chances, lambda chance: F.pow(1 - chance, overlap) > self.miss_rate)
+        choice = F.least(F.size(too_short), F.lit(len(lengths) - 1))
+        # Hoeffding's bound on how far the agreeing bins can fall below their expected number.
+        fewest = overlap * chances[choice] - F.sqrt(overlap * -math.log(self.miss_rate) / 2)
+        return F.struct(
+            (choice + lengths.start).alias("extra_bits"),
+            F.greatest(F.floor(fewest), F.lit(1)).alias("min_bins"),
         )
 
-    def index(self, items: DataFrame) -> DataFrame:
-        """The values of all items' signatures, and the bins that each item must agree in."""
 
-        def entries(ordered: Column) -> Column:
-            def entry(value: Column, position: Column) -> Column:
-                change = value.bitwiseXOR(F.get(ordered, position - 1))
-                bits_to_part = F.nvl(_HASH_BITS + 1 - F.length(F.bin(change)), F.lit(-_HASH_BITS))
-                return F.struct(value.alias("minimum"), bits_to_part.alias("bits"))
+def _index(items: DataFrame, lengths: _Lengths) -> DataFrame:
+    """The values of all items' signatures, each with the length and the bins that its item needs.
 
-            return F.transform(ordered, entry)
+    An item leaves out its most common shingles, but always keeps so many that a document which
+    contains it must hold one of them. Its signature is tuned to the overlap that is still assured.
+    """
+    hashes = F.transform("shingles", lambda shingle: _hash(F.split(shingle, " ")))
+    held = items.select("item", "width", "needed", F.explode(hashes).alias("minimum"))
+    left_out = f"least(size(filter(by_rarity, own -> own.count > {_RARE_ITEMS})), needed - 1)"
+    indexed = F.expr("sort_array(slice(by_rarity.minimum, 1, size(by_rarity) - left_out))")
+    return (
+        held.join(held.groupBy("minimum").count(), "minimum")
+        .groupBy("item", "width", "needed")
+        .agg(F.expr("sort_array(collect_list(struct(count, minimum))) AS by_rarity"))
+        .withColumn("left_out", F.expr(left_out))
+        .withColumn("length", lengths.shortest(F.expr("needed - left_out")))
+        .select("item", "width", "length.*", F.inline(bind(indexed, _with_changes)))
+        .withColumn("bits", _bits_to_part(F.col("change")))
+        .drop("change")
+    )
 
-        hashes = F.transform("item_shingles", lambda shingle: _hash(F.split(shingle, " ")))
-        needed = F.col("needed")
-        # Hoeffding's bound on how far the agreeing bins can fall below their expected number.
-        fewest = needed * self.survival - F.sqrt(needed * -math.log(self.miss_rate) / 2)
-        first_partition = F.greatest(F.col("bits") - self.extra_bits, _partition(needed))
-        return items.select("item", needed, F.inline(bind(F.sort_array(hashes), entries))).select(
-            "minimum",
-            "item",
-            first_partition.alias("first_partition"),
-            F.greatest(F.floor(fewest), F.lit(1)).alias("min_bins"),
+
+def _signature(hashes: Column, extra_bits: int) -> Column:
+    """A document's longest signature: the ``minimum`` of each filled bin, and its ``partition``."""
+
+    def minima(ordered: Column, partition: Column) -> Column:
+        shift = _HASH_BITS - _bin_bits(F.lit(extra_bits), partition)
+        return F.filter(
+            _with_changes(ordered, partition.alias("partition")),
+            lambda own: F.call_function("shiftrightunsigned", own["change"], shift) != 0,
         )
 
+    return bind(
+        F.sort_array(hashes),
+        lambda ordered: bind(_partition(F.size(ordered)), lambda own: minima(ordered, own)),
+    )
+
+
+def _with_changes(ordered: Column, *more: Column) -> Column:
+    """Each of some sorted hashes, and the bits in which it differs from the one before."""
+
+    def entry(value: Column, position: Column) -> Column:
+        change = F.coalesce(value.bitwiseXOR(F.get(ordered, position - 1)), F.lit(-1))
+        return F.struct(value.alias("minimum"), change.alias("change"), *more)
+
+    return F.transform(ordered, entry)
+
 
-def _verified(candidates: DataFrame, texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
+def _bits_to_part(change: Column) -> Column:
+    """How many leading bits it takes to give a hash another bin than the one before it."""
+    return _HASH_BITS + 1 - F.length(F.bin(change))
+
+
+def _bin_bits(extra_bits: Column, partition: Column) -> Column:
+    return F.greatest(partition + extra_bits, F.lit(1))
+
+
+def _verified(candidates: DataFrame, texts: DataFrame, items: DataFrame) -> DataFrame:
+    """Count shared shingles exactly. A text is shingled once for all its items of one width."""
+    asked = candidates.join(items, "item").selectExpr(
+        "*", "bigint(size(shingles)) AS n_item_shingles", "explode(shingles) AS shingle"
+    )
+    wanted = asked.groupBy("key", "width").agg(F.collect_set("shingle").alias("wanted"))
     suspects = broadcast_if_small(candidates.select("key"), _KEY_ROW_BYTES)
-    suspect_texts = texts.join(suspects, "key", "semi").distinct()
-    pairs = suspect_texts.join(candidates.join(items, "item"), "key")
-    shared = F.array_intersect(_shingles(F.col("text"), width, _spell), "item_shingles")
-    measured = pairs.select(
-        "key.*",
-        "item_id",
-        "needed",
-        F.size(shared).cast("bigint").alias("n_shared"),
-        F.size("item_shingles").cast("bigint").alias("n_item_shingles"),
+    own = bind(_words(F.col("text")), lambda words: _shingles(words, F.col("width"), _spell))
+    held = (
+        texts.join(suspects, "key", "semi")
+        .distinct()
+        .join(wanted, "key")
+        .select("key", F.explode(F.array_intersect(own, "wanted")).alias("shingle"))
+    )
+    return (
+        asked.join(held, ["key", "shingle"])
+        .groupBy("key", "item", "item_id", "needed", "n_item_shingles")
+        .agg(F.expr("count(*) AS n_shared"))
+        .where("n_shared >= needed")
+        .select("key.*", "item_id", "n_shared", "n_item_shingles")
+        .withColumn("containment", F.expr("n_shared / n_item_shingles"))
     )
-    contained = measured.where("n_shared >= needed").drop("needed")
-    return contained.withColumn("containment", F.expr("n_shared / n_item_shingles"))
 
 
-def _shingles(text: Column, width: int, name: Callable[[Column], Column]) -> Column:
-    """The distinct shingles of a text, each as ``name`` of its words."""
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
-    def of_words(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-        named = F.transform(starts, lambda start: name(F.slice(words, start, width)))
-        return F.when(F.size(words) > 0, F.array_distinct(named))
 
-    return bind(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0), of_words)
+def _shingles(words: Column, width: Column, name: Callable[[Column], Column]) -> Column:
+    """The distinct runs of ``width`` words, each as ``name`` of them; none if there are fewer."""
+    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
+    named = F.transform(starts, lambda start: name(F.slice(words, start, width)))
+    return F.when(F.size(words) >= width, F.array_distinct(named)).otherwise(F.array())
 
 
 def _hash(words: Column) -> Column:

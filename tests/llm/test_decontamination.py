@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import re
+from functools import cache
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from epitally.llm import frames
-from epitally.llm.decontamination import _Signatures, drop_contaminated, find_contamination
+from epitally.llm import decontamination, frames
+from epitally.llm.decontamination import _Lengths, drop_contaminated, find_contamination
 from epitally.sources.tables import small_table
 from tests.llm.corpora import (
     assert_passes_through,
@@ -23,18 +25,27 @@ def benchmark(spark, items):
     return small_table(spark, items, "item_id bigint, text string").withColumn("doc_id", F.lit(0))
 
 
-def shingles_of(text):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} - {()}
+def words_of(text):
+    return re.findall(r"[^\W_]+", (text or "").lower())
+
+
+@cache
+def shingles_of(text, width):
+    words = words_of(text)
+    return {tuple(words[i : i + width]) for i in range(len(words) - width + 1)}
 
 
 def brute_force(docs, items):
-    wanted = [(item_id, shingles_of(text)) for item_id, text in set(items)]
+    pairs = [
+        (doc_id, item_id, shingles_of(item, width), shingles_of(text, width))
+        for item_id, item in set(items)
+        if (width := min(len(words_of(item)), 5))
+        for doc_id, text in set(docs)
+    ]
     return in_any_order(
         (doc_id, item_id, len(own & held), len(own))
-        for doc_id, held in [(doc_id, shingles_of(text)) for doc_id, text in set(docs)]
-        for item_id, own in wanted
-        if own and 5 * len(own & held) >= 4 * len(own)
+        for doc_id, item_id, own, held in pairs
+        if 5 * len(own & held) >= 4 * len(own)
     )
 
 
@@ -73,11 +84,37 @@ def test_odd_rows_on_both_sides(spark):
     assert_passes_through(kept)
 
 
-def test_longer_items_need_shorter_signatures():
-    bits = [_Signatures.tuned(overlap, 0.8, 1e-6).extra_bits for overlap in (1, 8, 40, 400)]
+def test_longer_items_need_shorter_signatures(spark):
+    lengths = [_Lengths(0.8, 1e-6).shortest(F.lit(overlap)) for overlap in (1, 8, 40, 400)]
+    bits = [length.extra_bits for length in spark.range(1).select(lengths).first()]
     assert bits == sorted(set(bits), reverse=True) and bits[-1] < -3
 
 
+def test_items_of_a_few_words_are_found_inside_long_documents(spark):
+    items = [(1, "Who painted this fresco?"), (2, "Name two"), (3, prose(3, 40))]
+    docs = [(number, f"{prose(-9, 9000)} {text} {prose(-8, 50)}") for number, text in items]
+    docs += [(4, "who painted this"), (5, "who painted this old fresco"), (6, "name, two")]
+    found = outcome(find_contamination(corpus(spark, docs), benchmark(spark, items)))
+    assert found == [(1, 1, 1, 1), (2, 2, 1, 1), (3, 3, 36, 36), (6, 2, 1, 1)]
+
+
+def test_a_shared_template_and_a_short_item_make_no_more_candidates(spark, monkeypatch):
+    opening, seen = "which of the following is the best", {}
+    items = [(number, f"{opening} {prose(1000 + number, 8)}") for number in range(200)]
+    items += [(900, "just five words in all"), (901, prose(901, 400))]
+    docs = [(number, f"{prose(number, 60)} {opening} {prose(-number, 9)}") for number in range(300)]
+    docs += [(500 + number, f"{prose(number, 60)} {items[number][1]}") for number in range(-2, 8)]
+    for name in ("_index", "_verified"):
+        seen[name] = mock.Mock(wraps=getattr(decontamination, name))
+        monkeypatch.setattr(decontamination, name, seen[name])
+    found = outcome(find_contamination(corpus(spark, docs), benchmark(spark, items)))
+    assert found == brute_force(docs, items)
+    # Of some 60,000 pairs, about a dozen share the word after the template by chance.
+    assert len(found) == 10 and seen["_verified"].call_args.args[0].count() < 40
+    index = seen["_index"](*seen["_index"].call_args.args)
+    assert index.selectExpr("min(extra_bits) < -3 AND max(extra_bits) > 15").first()[0]
+
+
 def test_empty_tables_give_no_rows(spark):
     some = [(1, prose(1, 30))]
     assert find_contamination(corpus(spark, []), benchmark(spark, some)).collect() == []
