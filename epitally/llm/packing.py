@@ -65,7 +65,8 @@ def pack_documents(
     With ``max_padding=capacity``, whatever fits a sequence stays whole.
 
     A null or empty text is the end id alone. Every row is packed, whether its id is null or
-    repeated. Which documents share a sequence depends on how the input is partitioned.
+    repeated, but ids must be integers. Which documents share a sequence depends on how the input is
+    partitioned.
     """
     if min(capacity, open_windows) < 1 or max_padding < 0:
         raise ValueError("Capacity and open windows must be positive, and padding not negative")

@@ -74,7 +74,7 @@ def remove_repeated_passages(
 
     A null text stays null, and a text shorter than the window is never cut. Rows equal in id and
     text are one document and get the same result. Different texts under one id are ordered by their
-    hash, and a null id comes after all others.
+    hash, and a null id comes after all others. Ids must be integers; number any others first.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")

@@ -56,7 +56,8 @@ def write_token_files(
 
     ``folder`` must not hold token files yet. A block has at most ``block_ids`` ids, so a very long
     document spans several. A null or empty text is the end id alone. Every row is written: null ids
-    come first, and different texts under one id in the order of their hashes.
+    come first, and different texts under one id in the order of their hashes. Document ids must be
+    integers.
     """
     spark = docs.sparkSession
     encoder = SharedEncoder(spark, tokenizer_path)

@@ -62,6 +62,27 @@ def test_best_fit_and_emitting_the_fullest(spark):
     assert layout == [[1, 2], [0, 4], [3, 5]]
 
 
+def test_placement_equals_a_plain_best_fit(spark):
+    lengths = np.random.default_rng(5).integers(1, 90, 400).tolist()
+    windows, emitted = [], []
+
+    def room(window):
+        return 100 - sum(lengths[number] for number in window)
+
+    for number, length in enumerate(lengths):
+        fitting = [window for window in windows if room(window) >= length]
+        if not fitting and len(windows) == 3:
+            emitted.append(windows.pop(windows.index(min(windows, key=room))))
+        window = windows.pop(windows.index(min(fitting, key=room))) if fitting else []
+        window.append(number)
+        (windows if room(window) else emitted).append(window)
+
+    pieces = pack(sized(spark, *lengths), capacity=100, open_windows=3, max_padding=100).collect()
+    layout = [[piece.doc_id for piece in sequence] for sequence in by_sequence(pieces)]
+    assert layout[: len(emitted)] == emitted
+    assert sorted(sum(layout[len(emitted) :], [])) == sorted(sum(windows, []))
+
+
 def test_documents_stay_whole_when_padding_is_free(spark):
     docs = corpus(spark, [(seed, prose(seed, seed % 40)) for seed in range(200)])
     pieces = pack(docs, capacity=256, open_windows=4, max_padding=256).collect()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import shutil
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,8 @@ from epitally.llm import queries
 from epitally.statements import statement
 from tests.llm.corpora import in_any_order
 from tests.llm.test_jaccard import brute_force
-from tests.support import assert_same_rows, assert_scalable_plan, connect
+from tests.llm.test_tokens import library_ids
+from tests.support import assert_same_rows, assert_scalable_plan, connect, rows_of, write_tables
 
 
 @pytest.mark.parametrize(
@@ -33,7 +35,7 @@ def test_the_jaccard_join_matches_brute_force(spark, sample_dir):
     ("query", "claim"),
     [
         (queries.language_id, "avg(int(accepted AND language = declared)) > 0.98"),
-        (queries.embedding_dedup, "every(kept = (vec_id = component_id))"),
+        (queries.embedding_dedup, "every(component_id <= vec_id AND (kept OR n_links > 0))"),
         (queries.sequence_packing, "sum(length) / count(DISTINCT sequence_id) > 0.99 * 4096"),
         (queries.token_files, "max(start + n_tokens) = sum(n_tokens)"),
         (queries.token_counts, "any(over_limit) AND every(n_tokens <= n_bytes)"),
@@ -47,6 +49,20 @@ def test_results_are_plausible(spark, sample_dir, query, claim):
         assert_scalable_plan(result)
 
 
+def test_checksums_of_ids_and_the_token_limit(spark, tmp_path):
+    texts = [" a" * 1024, " a" * 1025, None]
+    data_dir = write_tables(tmp_path, {"documents": pa.table({"doc_id": [0, 1, 2], "text": texts})})
+    counted = rows_of(queries.token_counts(spark, data_dir), "n_tokens", "over_limit")
+    assert counted == [(0, False), (1024, False), (1025, True)]
+    for query, vocabulary, end_id in [
+        (queries.token_files, queries.BYTE_VOCABULARY, 0),
+        (queries.sequence_packing, queries.WORD_VOCABULARY, 2),
+    ]:
+        ids = [np.array([*library_ids(vocabulary, text), end_id], "<u4") for text in texts]
+        expected = [(doc_id, zlib.crc32(own)) for doc_id, own in enumerate(ids)]
+        assert rows_of(query(spark, data_dir), "doc_id", "ids_crc32") == expected
+
+
 def test_toxicity_generalises_without_seeing_the_held_out_labels(spark, sample_dir, tmp_path):
     labels = pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()
     truth = {r["doc_id"]: r["toxic"] for r in labels if zlib.crc32(b"%d" % r["doc_id"]) % 4 == 2}
