@@ -28,6 +28,12 @@ _CACHED_WORDS = 1_200_000
 _CACHED_WORD_BYTES = 32
 _CACHE_CHUNKS = 256
 _WORDS_PER_CALL = 512
+# The white space beyond ASCII as UTF-8 bytes, with the vowel separator that once counted as such.
+_WIDE_SPACES = [
+    int.from_bytes(chr(code).encode())
+    for code in range(0x80, 0x3001)
+    if chr(code).isspace() or code == 0x180E
+]
 
 # The normalisers and pre-tokenisers for which stable boundaries hold.
 _LOCAL_STEPS = (
@@ -56,12 +62,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def stable_boundaries(data: np.ndarray) -> np.ndarray:
-    """The positions in UTF-8 bytes where a blank or line feed follows what is surely no space."""
+    """The positions in UTF-8 bytes where a blank or line feed follows anything but white space."""
     at = np.flatnonzero((data[1:] == 0x20) | (data[1:] == 0x0A)) + 1
-    last, second, third = (data.take(at - back, mode="clip") for back in (1, 2, 3))
-    # All white space outside ASCII starts with one of the bytes C2, E1, E2 and E3.
-    doubtful = (last >= 0x80) & ((second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3)))
-    return at[(last > 0x20) & ~doubtful]
+    at = at[data[at - 1] > 0x20]
+    wide = np.flatnonzero(data[at - 1] >= 0x80)
+    last_bytes = data.take(at[wide, None] - (3, 2, 1), mode="clip") @ (1 << 16, 1 << 8, 1)
+    is_space = np.isin([last_bytes, last_bytes & 0xFFFF], _WIDE_SPACES).any(axis=0)
+    return np.delete(at, wide[is_space])
 
 
 class Encoder:

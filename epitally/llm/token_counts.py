@@ -5,6 +5,9 @@ in different tasks. The tokens near a cut are wrong, so two neighbours are splic
 overlap: at its first stable boundary (see :mod:`epitally.llm.encoding`), once the token offsets of
 each confirm it. Where an overlap holds no such boundary, that chunk alone is encoded again with a
 wider one, if need be up to the end of the text.
+
+Offsets cost several times as much as ids, so only the stretches around a splice are encoded with
+them.
 """
 
 from __future__ import annotations
@@ -20,8 +23,10 @@ from pyspark.sql import functions as F
 from epitally.llm.arrays import sliced
 from epitally.llm.encoding import Encoder, SharedEncoder, stable_boundaries
 from epitally.llm.frames import digest_of, look_up, settle, text_of, text_udf
+from epitally.operators.balance import deal_out
 
 _WIDENING = 16
+_CONFIRMED_CHARS = 256
 _CHUNKS = "digest binary, start bigint, text string, is_last boolean"
 _SECTION = pa.struct({"head": pa.int64(), "tail": pa.int64(), "tokens": pa.int64()})
 
@@ -65,8 +70,9 @@ def _sections(texts: DataFrame, encoder: SharedEncoder, size: int, overlap: int)
     pending = texts.withColumn("starts", F.expr(f"sequence(0L, length(text) - 1L, {size}L)"))
     aligned = []
     while True:
-        chunks = pending.mapInArrow(partial(_cut_chunks, length=size + overlap), _CHUNKS).distinct()
-        encoded = chunks.withColumn("section", align("text", "start", "is_last"))
+        chunks = pending.mapInArrow(partial(_cut_chunks, length=size + overlap), _CHUNKS)
+        distinct = deal_out(chunks, "digest", "start").distinct()
+        encoded = distinct.withColumn("section", align("text", "start", "is_last"))
         sections = settle(encoded.select("digest", "start", "section.*"))
         aligned.append(sections.where("tail IS NOT NULL"))
         failed = sections.where("tail IS NULL")
@@ -101,26 +107,34 @@ def _cut_chunks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
 
 def _align_chunks(encoder: SharedEncoder, size: int, *columns: pa.Array) -> pa.Array:
     chunks = zip(*(column.to_pylist() for column in columns), strict=True)
-    return pa.array([_align(encoder.get(), size, *chunk) for chunk in chunks], _SECTION)
+    heads, tails, texts = zip(*(_align(encoder.get(), size, *own) for own in chunks), strict=True)
+    tokens = np.diff(encoder.get().encode(pa.array(texts, pa.string()))[1])
+    return pa.array(zip(heads, tails, tokens, strict=True), _SECTION)
 
 
 def _align(
     encoder: Encoder, size: int, text: str, start: int, is_last: bool
-) -> tuple[int | None, int | None, int | None]:
+) -> tuple[int | None, int | None, str]:
     """A chunk's section, from its first boundary to the first one in its overlap; null if none."""
     data = np.frombuffer(text.encode(), np.uint8)
-    characters_before = np.cumsum(data & 0xC0 != 0x80) - 1
-    boundaries = characters_before[stable_boundaries(data)]
+    boundaries = stable_boundaries(data)
+    boundaries -= np.searchsorted(np.flatnonzero(data & 0xC0 == 0x80), boundaries)
     own, shared = boundaries[boundaries <= size], boundaries[boundaries > size]
     if start and not own.size:
         # The chunk lies within one word, which an earlier chunk will widen to cover.
-        return start, start, 0
+        return start, start, ""
     if not shared.size and not is_last:
-        return None, None, None
-    ends = np.array([own[0] if start else 0, shared[0] if shared.size else len(text)])
-    offsets = encoder.tokenizer.encode(text, add_special_tokens=False).offsets
-    spans = np.array(offsets, np.int64).reshape(-1, 2)
-    before = np.searchsorted(spans[:, 0], ends)
-    if any(count and spans[count - 1, 1] > end for count, end in zip(before, ends, strict=True)):
+        return None, None, ""
+    head = _confirmed(encoder, text, int(own[0])) if start else 0
+    tail = _confirmed(encoder, text, int(shared[0])) if shared.size else len(text)
+    return start + head, start + tail, text[head:tail]
+
+
+def _confirmed(encoder: Encoder, text: str, boundary: int) -> int:
+    """A boundary, once the offsets of the tokens around it have shown that none spans it."""
+    since = max(boundary - _CONFIRMED_CHARS, 0)
+    around = text[since : boundary + _CONFIRMED_CHARS]
+    offsets = encoder.tokenizer.encode(around, add_special_tokens=False).offsets
+    if any(first < boundary - since < last for first, last in offsets):
         raise ValueError("A token spans a boundary that should be stable for this tokenizer")
-    return start + int(ends[0]), start + int(ends[1]), int(before[1] - before[0])
+    return boundary

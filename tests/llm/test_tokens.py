@@ -17,12 +17,13 @@ from epitally.llm import encoding
 from epitally.llm.encoding import Encoder, SharedEncoder, tokenizer_file
 from epitally.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY
 from epitally.llm.range_coder import CorruptBlockError, decode_block, encode_block
-from epitally.llm.token_counts import count_tokens
+from epitally.llm.token_counts import _sections, count_tokens
 from epitally.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpora import assert_passes_through, corpus, in_any_order, odd_docs, prose
 
 VOCABULARIES = [BYTE_VOCABULARY, WORD_VOCABULARY]
 FRAGMENTS = [*"  \n\t\r'ab1.Σé世🙂 \u0085 　́\x1f", "'s", "the", "<|endoftext|>"]
+FRAGMENTS += [*"。か…»", *map(chr, (0x1680, 0x180E, 0x2000, 0x200B, 0x2028, 0x202F, 0x205F))]
 
 
 @cache
@@ -71,6 +72,16 @@ def test_spliced_counts_are_exact(spark, name, chunk, overlap, words):
     assert_passes_through(result, "n_tokens")
 
 
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_a_japanese_book_is_split_at_its_lines(spark, name):
+    book = "吾輩は猫である。名前はまだ無い。\n" * 3000
+    texts = corpus(spark, [(1, book)]).selectExpr("binary('book') AS digest", "text")
+    sections = _sections(texts, SharedEncoder(spark, tokenizer_file(name)), 2000, 256)
+    tasks = sections.selectExpr("*", "spark_partition_id() AS task")
+    found = tasks.selectExpr("max(tail - head) < 2100", "count(DISTINCT task) > 1", "sum(tokens)")
+    assert found.first() == (True, True, len(library_ids(name, book)))
+
+
 def test_a_tokenizer_without_stable_boundaries_gets_whole_texts(spark, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_VOCABULARY))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True, use_regex=False)
