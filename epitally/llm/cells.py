@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,54 @@ _ITERATIONS = 4
 _PRODUCTS_AT_ONCE = 1 << 21
 
 
+@dataclass(frozen=True)
+class Cells:
+    """The clusters of ``centroids``, each parted again by the same random ``facets``.
+
+    A cell is a centroid and a facet, and a vector's similarity to it is the sum of the two. So a
+    model that fits a broadcast has billions of cells, and they stay small in a table of any size.
+    """
+
+    centroids: np.ndarray
+    facets: np.ndarray
+
+    @classmethod
+    def at_least(cls, count: int, centroids: np.ndarray) -> Cells:
+        """The centroids with just enough facets for ``count`` cells."""
+        shape = (-(-count // len(centroids)), centroids.shape[1])
+        return cls(centroids, _normalised(np.random.default_rng(0).normal(size=shape)))
+
+    def __len__(self) -> int:
+        return len(self.centroids) * len(self.facets)
+
+    def nearest(self, units: np.ndarray, count: int) -> np.ndarray:
+        """For each unit vector its ``count`` most similar cells, or all of them, best first."""
+        centroids, centroid_scores = _ranked(units, self.centroids, count)
+        facets, facet_scores = _ranked(units, self.facets, count)
+        # A pair of ranks has at least their product of pairs before it, itself included.
+        ranks = (np.arange(1, own.shape[1] + 1) for own in (centroids, facets))
+        first, second = np.nonzero(np.outer(*ranks) <= count)
+        scores = centroid_scores[:, first] + facet_scores[:, second]
+        cells = centroids[:, first] * len(self.facets) + facets[:, second]
+        return np.take_along_axis(cells, np.argsort(-scores, kind="stable")[:, :count], axis=1)
+
+    def probes_for(self, units: np.ndarray, cosine: float, recall: float) -> int:
+        """The cells per vector at which ``recall`` of the pairs at ``cosine`` share one.
+
+        It is measured on sample vectors, each paired with itself turned towards the next.
+        """
+        jitter = np.random.default_rng(0).normal(scale=1e-9, size=units.shape)
+        others = np.roll(units, 1, axis=0) + jitter
+        across = _normalised(others - np.vecdot(others, units)[:, None] * units)
+        partners = cosine * units + np.sqrt(1 - cosine**2) * across
+        depth, needed = 8, np.inf
+        while needed == np.inf:
+            depth *= 4
+            meetings = map(_meeting, self.nearest(units, depth), self.nearest(partners, depth))
+            needed = np.quantile(list(meetings), recall, method="higher")
+        return int(needed)
+
+
 def unit_rows(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     """Vectors as the rows of a matrix: cut or filled to ``dimension``, and scaled to length 1."""
     rows, columns = expand(pc.list_value_length(vectors).to_numpy())
@@ -25,17 +74,6 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray
     return _normalised(np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1]))
 
 
-def nearest_cells(units: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    """For each unit vector its ``count`` most similar centroids, or all of them, best first."""
-    count, found = min(count, len(centroids)), []
-    for block in np.array_split(units, len(units) * len(centroids) // _PRODUCTS_AT_ONCE + 1):
-        distances = -block @ centroids.T
-        best = np.argpartition(distances, count - 1, axis=1)[:, :count]
-        order = np.argsort(np.take_along_axis(distances, best, axis=1), axis=1)
-        found.append(np.take_along_axis(best, order, axis=1))
-    return np.concatenate(found)
-
-
 def fit_centroids(sample: DataFrame, cells: int, dimension: int, merge_at: float) -> np.ndarray:
     """Lloyd's iterations over a stored ``sample`` of ``vector`` rows, seeded by their ``key``.
 
@@ -49,6 +87,23 @@ def fit_centroids(sample: DataFrame, cells: int, dimension: int, merge_at: float
     return centroids
 
 
+def _ranked(units: np.ndarray, directions: np.ndarray, count: int) -> list[np.ndarray]:
+    """For each unit vector its ``count`` most similar directions, best first, and their cosines."""
+    count, found = min(count, len(directions)), []
+    for block in np.array_split(units, len(units) * len(directions) // _PRODUCTS_AT_ONCE + 1):
+        cosines = block @ directions.T
+        best = np.argpartition(cosines, -count, axis=1)[:, -count:]
+        best = np.take_along_axis(best, np.argsort(-np.take_along_axis(cosines, best, 1)), 1)
+        found.append((best, np.take_along_axis(cosines, best, 1)))
+    return [np.concatenate(own) for own in zip(*found, strict=True)]
+
+
+def _meeting(own: np.ndarray, other: np.ndarray) -> float:
+    """How far down two rankings of cells it takes to find one in both."""
+    _, *places = np.intersect1d(own, other, assume_unique=True, return_indices=True)
+    return min(np.maximum(*places) + 1, default=np.inf)
+
+
 def _moved(sample: DataFrame, centroids: np.ndarray) -> np.ndarray:
     shared, dimension = sample.sparkSession.sparkContext.broadcast(centroids), centroids.shape[1]
 
@@ -56,7 +111,7 @@ def _moved(sample: DataFrame, centroids: np.ndarray) -> np.ndarray:
         sums = np.zeros_like(shared.value)
         for batch in batches:
             units = unit_rows(batch["vector"], dimension)
-            np.add.at(sums, nearest_cells(units, shared.value, 1)[:, 0], units)
+            np.add.at(sums, _ranked(units, shared.value, 1)[0][:, 0], units)
         entries = np.flatnonzero(sums)
         yield pa.record_batch({"entry": entries, "value": sums.flat[entries]})
 

@@ -1,9 +1,10 @@
 """Near-duplicate embeddings, compared only within the cells of a spherical k-means clustering.
 
 Equal vectors are merged first. Each distinct vector then joins its few nearest cells, so that close
-pairs near a border still meet, and a pair counts in the lowest cell that both have joined. A cell
-is cut into blocks, and a task multiplies two blocks at a time. It returns a count of links and one
-spanning edge per vector, never the pairs. See Abbas et al., "SemDeDup" (2023).
+pairs near a border still meet, and a pair counts in the lowest cell that both have joined. Cells
+hold a few hundred vectors at any size of table. A crowded one is cut into blocks, and a task
+multiplies two blocks at a time. It returns a count of links and one spanning edge per vector, never
+the pairs. See Abbas et al., "SemDeDup" (2023).
 
 Vectors within half the linking angle of one centroid all link with each other. A crowd of those, a
 clique, is counted without any products and compared only with the rest of its cells.
@@ -20,11 +21,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.llm.cells import fit_centroids, nearest_cells, unit_rows
+from epitally.llm.cells import Cells, fit_centroids, unit_rows
 from epitally.llm.frames import BROADCAST_BYTES, look_up, scratch_tables, settle
 from epitally.operators.components import with_component
 from epitally.operators.kernels import lowest_connected
 
+_VECTORS_PER_CELL = 256
+_MIN_PROBES = 5
+_TRIAL_PAIRS = 2000
+_SMALLEST_CLIQUE = 512
+_PAIRS_AT_ONCE = 1 << 18
 _NO_CLIQUE = -1
 _ROUNDING_MARGIN = 1e-9
 _LINKS = "node bigint, parent bigint, links bigint"
@@ -36,35 +42,39 @@ def link_similar_vectors(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     threshold: float = 0.9,
-    probes: int = 5,
+    recall: float = 0.96,
     sample_per_cell: int = 64,
-    block_size: int = 512,
+    block_size: int = 8192,
 ) -> DataFrame:
     """Add ``n_links``, ``component_id`` (the smallest id reachable by links) and ``kept``.
 
     Two rows link if they meet in a cell and their cosine, in double precision, is at least
-    ``threshold``. No link is false; more ``probes``, the cells per vector, miss fewer. There are
-    about twice the square root of the vectors as cells, as far as their centroids fit a broadcast.
-    They are fitted on a sample of about ``sample_per_cell`` vectors each, and every row is indexed.
+    ``threshold``. No link is false. The centroids are about twice the square root of the vectors,
+    as far as they fit a broadcast. They are fitted on a sample of about ``sample_per_cell`` vectors
+    each, and every row is indexed. Each vector joins as many cells as it takes for ``recall`` of
+    2,000 trial pairs, right at the threshold, to meet. A ``recall`` of 1 is exact: it compares all
+    pairs, block by block.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and vectors of different lengths never link. Repeated rows count as links of each other and are
     kept or dropped together. A row with a null id is kept only if its component has no id at all.
     """
-    if not 0 < threshold <= 1 or min(probes, sample_per_cell, block_size) < 1:
-        raise ValueError("The threshold must lie in (0, 1], and all counts must be positive")
+    if not (0 < threshold <= 1 and 0 < recall <= 1) or min(sample_per_cell, block_size) < 1:
+        raise ValueError("Threshold and recall must lie in (0, 1], and all counts be positive")
     row_id, vector = F.col(id_col), F.col(vector_col).cast("array<double>")
     is_usable = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
     hashes = [F.xxhash64(F.lit(half), vector).alias(half) for half in ("high", "low")]
     key = F.when(is_usable, F.struct(*hashes))
-    usable = rows.where(is_usable).select(key, row_id, vector).toDF("key", "id", "vector")
+    is_single = rows.select(vector_col).dtypes[0][1] == "array<float>"
+    shipped = F.col(vector_col) if is_single else vector
+    usable = rows.where(is_usable).select(key, row_id, shipped).toDF("key", "id", "vector")
     distinct = usable.groupBy("key", "vector").agg(
         F.min("id").alias("id"), F.count("*").alias("weight")
     )
     with scratch_tables(rows.sparkSession) as keep:
         points = keep(distinct.withColumn("node", F.monotonically_increasing_id()))
-        centroids = _centroids(points, threshold, sample_per_cell)
-        links = _links(keep(_assign(points, centroids, threshold, probes)), threshold, block_size)
+        cells, probes = _fit_cells(points, threshold, recall, sample_per_cell)
+        links = _links(keep(_assign(points, cells, threshold, probes)), threshold, block_size)
         found = settle(_summarise(points.drop("vector"), settle(links)))
     linked = look_up(rows, key, found).withColumns(
         {"n_links": F.nvl("n_links", F.lit(0)), "component_id": F.nvl("component_id", row_id)}
@@ -72,34 +82,44 @@ def link_similar_vectors(
     return linked.withColumn("kept", row_id.eqNullSafe(F.col("component_id")))
 
 
-def _centroids(points: DataFrame, threshold: float, sample_per_cell: int) -> np.ndarray:
+def _fit_cells(
+    points: DataFrame, threshold: float, recall: float, sample_per_cell: int
+) -> tuple[Cells, int]:
+    """The cells, and how many of them each vector joins."""
     count, dimension = points.agg(F.count("*"), F.mode(F.size("vector"), True)).first()
-    if not count:
-        return np.ones((1, 1))
-    cells = max(min(2 * math.isqrt(count), BROADCAST_BYTES // (8 * dimension)), 1)
-    is_drawn = F.pmod("key.low", F.lit(count)) < cells * sample_per_cell
-    sample = settle(points.where(is_drawn).select("key", "vector"))
-    return fit_centroids(points if sample.isEmpty() else sample, cells, dimension, threshold)
-
-
-def _assign(points: DataFrame, centroids: np.ndarray, threshold: float, probes: int) -> DataFrame:
-    """Add the ``cells`` of each vector, and its ``clique`` if it is close to the first of them."""
-    shared, dimension = points.sparkSession.sparkContext.broadcast(centroids), centroids.shape[1]
+    if not count or recall == 1:
+        return Cells.at_least(1, np.eye(1, dimension or 1)), 1
+    clusters = max(min(2 * math.isqrt(count), BROADCAST_BYTES // (8 * dimension)), 1)
+    is_drawn = F.pmod("key.low", F.lit(count)) < clusters * sample_per_cell
+    drawn = settle(points.where(is_drawn).select("key", "vector"))
+    sample = points if drawn.isEmpty() else drawn
+    centroids = fit_centroids(sample, clusters, dimension, threshold)
+    cells = Cells.at_least(count // _VECTORS_PER_CELL + 1, centroids)
+    trials = sample.orderBy(F.desc("key")).limit(_TRIAL_PAIRS).toArrow()["vector"]
+    probes = cells.probes_for(unit_rows(trials, dimension), threshold, recall)
+    return cells, max(probes, _MIN_PROBES)
+
+
+def _assign(points: DataFrame, model: Cells, threshold: float, probes: int) -> DataFrame:
+    """Add the ``cells`` of each vector, and its ``clique`` if it is close to its centroid."""
+    shared, dimension = points.sparkSession.sparkContext.broadcast(model), model.centroids.shape[1]
     half_angle_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units = unit_rows(batch["vector"], dimension)
-            cells = nearest_cells(units, shared.value, probes)
-            is_close = np.vecdot(units, shared.value[cells[:, 0]]) >= half_angle_cosine
+            cells = shared.value.nearest(units, probes)
+            clusters = cells[:, 0] // len(shared.value.facets)
+            is_close = np.vecdot(units, shared.value.centroids[clusters]) >= half_angle_cosine
             is_close &= pc.list_value_length(batch["vector"]).to_numpy() == dimension
             lists = pa.FixedSizeListArray.from_arrays(cells.reshape(-1), cells.shape[1])
             batch = batch.append_column("cells", lists.cast(pa.list_(pa.int64())))
-            cliques = np.where(is_close, cells[:, 0], _NO_CLIQUE)
+            cliques = np.where(is_close, clusters, _NO_CLIQUE)
             yield batch.append_column("clique", pa.array(cliques))
 
-    schema = "node bigint, weight bigint, vector array<double>, cells array<bigint>, clique bigint"
-    return points.select("node", "weight", "vector").mapInArrow(assign, schema)
+    given = points.select("node", "weight", "vector")
+    schema = f"{given.schema.toNullable().toDDL()}, cells array<bigint>, clique bigint"
+    return given.mapInArrow(assign, schema)
 
 
 def _links(assigned: DataFrame, threshold: float, block_size: int) -> DataFrame:
@@ -108,7 +128,8 @@ def _links(assigned: DataFrame, threshold: float, block_size: int) -> DataFrame:
         F.count("*").alias("size"), F.sum("weight").alias("total"), F.min("node").alias("parent")
     )
     # There is at most one clique per centroid.
-    cliques = F.broadcast(settle(sizes.where(f"clique != {_NO_CLIQUE} AND size > {block_size}")))
+    is_crowd = f"clique != {_NO_CLIQUE} AND size > {min(block_size, _SMALLEST_CLIQUE)}"
+    cliques = F.broadcast(settle(sizes.where(is_crowd)))
     points = assigned.join(cliques, "clique", "left")
     within = points.where("size > 0").selectExpr("node", "parent", "total - weight AS links")
     members = points.selectExpr(
@@ -155,18 +176,22 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     units = unit_rows(tile["vector"], tile["dimension"][0].as_py())
     nodes, weights = tile["node"].to_numpy(), tile["weight"].to_numpy()
     left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
-    is_close = units[left] @ units[right].T >= threshold
-    rows, columns = np.nonzero(np.triu(is_close, 1) if np.array_equal(left, right) else is_close)
-    first, second = left[rows], right[columns]
-
     cells = pc.list_flatten(tile["cells"]).to_numpy().reshape(len(tile), -1)
-    for lower in np.where(cells < tile["cell"][0].as_py(), cells, -1).T:
-        is_new = (lower[first, None] != cells[second]).all(axis=1)
-        first, second = first[is_new], second[is_new]
+    lower_cells = np.where(cells < tile["cell"][0].as_py(), cells, -1).T
+    is_one_block, roots = np.array_equal(left, right), np.arange(len(tile))
     links = np.zeros(len(tile), np.int64)
-    np.add.at(links, np.concatenate([first, second]), weights[np.concatenate([second, first])])
-    parents = nodes[lowest_connected(len(tile), first, second)]
-    return pa.table({"node": nodes, "parent": parents, "links": links}).filter(links > 0)
+    for some in np.array_split(left, min(len(left) * len(right) // _PAIRS_AT_ONCE, len(left)) + 1):
+        others = right[some[0] :] if is_one_block and len(some) else right
+        rows, columns = np.nonzero(units[some] @ units[others].T >= threshold)
+        pairs = np.array([some[rows], others[columns]])
+        if is_one_block:
+            pairs = pairs[:, pairs[0] < pairs[1]]
+        for lower in lower_cells:
+            pairs = pairs[:, (lower[pairs[0], None] != cells[pairs[1]]).all(axis=1)]
+        if pairs.size:
+            np.add.at(links, pairs.ravel(), weights[pairs[::-1].ravel()])
+            roots = lowest_connected(len(tile), *roots[pairs])[roots]
+    return pa.table({"node": nodes, "parent": nodes[roots], "links": links}).filter(links > 0)
 
 
 def _summarise(points: DataFrame, links: DataFrame) -> DataFrame:

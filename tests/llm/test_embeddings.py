@@ -3,10 +3,16 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
+from epitally.llm import embeddings
+from epitally.llm.cells import Cells
 from epitally.llm.embeddings import link_similar_vectors
+from epitally.llm.queries import embedding_dedup
 from epitally.sources.tables import small_table
 from tests.llm.corpora import assert_passes_through, in_any_order, lowest_reachable, with_clashes
+from tests.support import write_tables
 
 
 def link(spark, rows, **settings):
@@ -37,7 +43,11 @@ def turned(vectors, cosines, generator):
     return cosines[:, None] * vectors + np.sqrt(1 - cosines**2)[:, None] * across
 
 
-def test_recall_at_the_threshold_is_above_nine_tenths_and_no_link_is_false(spark):
+@pytest.mark.parametrize("cell_size", [256, 2])
+def test_recall_at_the_threshold_is_above_nine_tenths_and_no_link_is_false(
+    spark, monkeypatch, cell_size
+):
+    monkeypatch.setattr(embeddings, "_VECTORS_PER_CELL", cell_size)
     generator = np.random.default_rng(0)
     bases = units(generator.normal(size=(3000, 64)))
     cosines = np.repeat([0.9001, 0.8999], 1500)
@@ -48,6 +58,31 @@ def test_recall_at_the_threshold_is_above_nine_tenths_and_no_link_is_false(spark
     assert len(found) >= 0.9 * len(expected) == 2700
 
 
+@pytest.mark.parametrize("size", [10**6, 10**8])
+def test_recall_holds_with_the_cells_of_much_larger_tables(size):
+    generator = np.random.default_rng(1)
+    cells = Cells.at_least(size // 256, units(generator.normal(size=(2 * math.isqrt(size), 64))))
+    trials, bases = (units(generator.normal(size=(1500, 64))) for _ in range(2))
+    probes = cells.probes_for(trials, 0.9, 0.96)
+    partners = turned(bases, np.full(len(bases), 0.9001), generator)
+    own, other = (cells.nearest(vectors, probes) for vectors in (bases, partners))
+    assert (own[:, :, None] == other[:, None]).any(axis=(1, 2)).mean() > 0.93
+    assert probes <= 20 and size * probes / len(cells) < 8192
+
+
+def test_a_recall_of_one_is_exact_and_the_query_has_real_links(spark, tmp_path):
+    matrix = np.random.default_rng(2).normal(size=(1200, 8)).astype(np.float32)
+    expected = brute_force(matrix.astype(float))
+    assert sum(row[1] for row in expected) > 500
+    assert outcome(link(spark, enumerate(matrix.tolist()), recall=1, block_size=700)) == expected
+
+    stale = dict.fromkeys(("n_links", "kept"), ["stale"] * len(matrix))
+    table = pa.table({"vec_id": range(len(matrix)), "embedding": list(matrix), **stale})
+    found = outcome(embedding_dedup(spark, write_tables(tmp_path, {"embeddings": table})))
+    assert all(own[1] <= true[1] for own, true in zip(found, expected, strict=True))
+    assert sum(row[1] for row in found) > 0.95 * sum(row[1] for row in expected)
+
+
 def test_crowds_are_counted_exactly_across_blocks_and_cliques(spark):
     generator = np.random.default_rng(1)
     centre = units(generator.normal(size=(1, 32)))
