@@ -1,11 +1,16 @@
 """Shuffling records that are too many and too small to travel as a row each.
 
 The records that one slice of texts sends to one bucket go as a single compressed row, a parcel.
+Buckets grow in number with the corpus and slices do not, so parcels would dwindle to single
+records. Beyond a fixed fan-out they are therefore addressed to ranges of buckets, and whoever
+receives a range pools its parcels and deals them out again to narrower ones, as in a radix sort.
+Such a pass needs another shuffle only while a range is still shared by several tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -23,6 +28,8 @@ Gather = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 _BUCKET_BYTES = 12 << 20
 _LOAD_BYTES = 16 << 20
+_FAN_OUT = 512
+_PARCELS = "address int, parcel binary"
 
 
 def count_buckets(texts: DataFrame, growth: float) -> int:
@@ -41,37 +48,59 @@ def exchange(
     bucket is its route modulo ``buckets``. ``gather`` gets a bucket as a stream of loads of bounded
     size, which is a single load unless the bucket is unusually full.
     """
-    load_bytes = _LOAD_BYTES
+    load_bytes, width = _LOAD_BYTES, shuffle_width(texts.sparkSession)
+    spans = _address_spans(buckets)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             routes, records = scatter(batch)
-            yield _parcels((routes % buckets).astype(np.int32), records)
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
-        for _, bucket in groupby(rows, itemgetter(0)):
-            yield from gather(_loads(map(itemgetter(1), bucket), layout, load_bytes))
+            homes = pa.array((routes % buckets).astype(np.int32))
+            yield _parcels(records.append_column("bucket", homes), spans[0])
+
+    def relay(span: int, loads: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_parcels(load, span) for load in loads)
+
+    def unpack(
+        handle: Gather, contents: pa.Schema, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        rows = (row for own in batches for row in zip(own["address"], own["parcel"], strict=True))
+        for _, addressed in groupby(rows, itemgetter(0)):
+            yield from handle(_loads(map(itemgetter(1), addressed), contents, load_bytes))
         release_memory()
 
-    return (
-        texts.mapInArrow(pack, "bucket int, parcel binary")
-        .repartitionById(shuffle_width(texts.sparkSession), "bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(unpack, schema)
-    )
-
-
-def _parcels(buckets: np.ndarray, records: pa.RecordBatch) -> pa.RecordBatch:
-    order = np.argsort(buckets, kind="stable")
-    buckets, records = buckets[order], records.take(order)
-    starts = run_starts(buckets)
+    in_transit = layout.append(pa.field("bucket", pa.int32()))
+    passes = [(partial(unpack, partial(relay, span), in_transit), _PARCELS) for span in spans[1:]]
+    passes.append((partial(unpack, gather, layout), schema))
+    rows, tasks_per_address = texts.mapInArrow(pack, _PARCELS), None
+    for span, receiver in zip(spans, passes, strict=True):
+        if tasks_per_address != 1:
+            tasks_per_address = -(-width // -(-buckets // span))
+            task = F.col("address") * tasks_per_address + F.spark_partition_id() % tasks_per_address
+            rows = rows.withColumn("task", task).repartitionById(width, "task")
+        rows = rows.sortWithinPartitions("address").mapInArrow(*receiver)
+    return rows
+
+
+def _address_spans(buckets: int) -> list[int]:
+    """How many buckets share an address in each pass, down to one."""
+    span = -(-buckets // _FAN_OUT)
+    return [span] if span == 1 else [span, *_address_spans(span)]
+
+
+def _parcels(records: pa.RecordBatch, span: int) -> pa.RecordBatch:
+    """A parcel for each ``span`` buckets. Records keep their ``bucket`` until it is the address."""
+    addresses = records["bucket"].to_numpy() // span
+    order = np.argsort(addresses, kind="stable")
+    records = (records if span > 1 else records.drop_columns("bucket")).take(order)
+    starts = run_starts(addresses[order])
     compressor = zstandard.ZstdCompressor(level=1)
     parcels = [
         compressor.compress(records[start:end].serialize())
         for start, end in pairwise([*starts.tolist(), len(records)])
     ]
-    return pa.record_batch({"bucket": buckets[starts], "parcel": pa.array(parcels, pa.binary())})
+    return pa.record_batch(
+        {"address": addresses[order[starts]], "parcel": pa.array(parcels, pa.binary())}
+    )
 
 
 def _loads(
