@@ -1,11 +1,14 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, data_dir)`` and works on everything that the one before has kept.
-All but the last return the columns of the documents.
+All but the last return the columns of the documents, and any extra columns untouched whatever their
+names. An empty table stays empty in every stage.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from epitally.llm.queries import PACKING_END_ID, WORD_VOCABULARY
 from epitally.llm.substrings import remove_repeated_passages
 from epitally.operators.balance import spread
 from epitally.session import work_folder
+from epitally.sources.files import scratch_folder
 from epitally.sources.tables import read_table
 
 
@@ -39,14 +43,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of exact or near copies, keep the document with the smallest id, once."""
+    """Of each group of exact or near copies, keep the document with the smallest id, once.
+
+    A null or blank text is no copy of anything, and stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut what repeats an earlier 20-word window, and drop the documents that this empties.
 
-    ``n_chars`` follows the new text. A document that loses nothing is returned exactly as it came.
+    ``n_chars`` follows the new text. A document that loses nothing is returned exactly as it came,
+    and so is a null or empty one. Repeated rows are cut alike.
     """
     rows = _as_struct(docs).select("doc", "doc.doc_id", "doc.text")
     cut = remove_repeated_passages(rows.withColumn("doc", F.col("doc").dropFields("text")))
@@ -58,12 +66,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the ``benchmark`` table."""
+    """Drop the documents that contain an item of the ``benchmark`` table.
+
+    Null and empty texts contain none, and stay. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The token ids of every document, as pieces of sequences of 4096."""
+    """The token ids of every document, as pieces of sequences of 4096.
+
+    A null or empty text is the end id alone. Every row is packed, and only its id and text are
+    read.
+    """
     return pack_documents(docs, tokenizer_file(WORD_VOCABULARY), end_id=PACKING_END_ID)
 
 
@@ -77,12 +92,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each result in the shared folder for the next."""
-    folder = work_folder(spark, "pipeline")
+    """Apply all stages to ``documents``, storing each result in the shared folder for the next.
+
+    A stage's table is removed as soon as the next one is stored, so only the last remains.
+    """
     rows = read_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        rows = store(stage(spark, spread(rows), data_dir), f"{folder}/{name}")
-    return rows
+    *filters, (last_name, last_stage) = STAGES
+    with ExitStack() as previous:
+        for name, stage in filters:
+            with ExitStack() as own:
+                folder = own.enter_context(scratch_folder(spark, name))
+                rows = store(stage(spark, spread(rows), data_dir), folder)
+                previous.close()
+                previous.push(own.pop_all())
+        return store(last_stage(spark, spread(rows), data_dir), work_folder(spark, last_name))
 
 
 def _as_struct(docs: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from epitally.llm.frames import store
+from epitally.session import shared_folder
 from epitally.sources.tables import small_table
 from tests.llm.corpora import ODD_TEXTS, assert_passes_through, with_clashes
 from tests.support import write_tables
@@ -81,4 +83,7 @@ def test_odd_texts_pass_the_middle_stages_unchanged(spark, data_dir, stage):
 
 def test_the_whole_pipeline_keeps_most_of_the_sample(spark, sample_dir):
     kept = corpus_pipeline.run(spark, sample_dir).select("doc_id").distinct().count()
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    left_behind = [name for name, _ in corpus_pipeline.STAGES if any(shared.glob(f"{name}-*"))]
+    assert left_behind == ["packing"]
     assert 0.75 < kept / spark.read.parquet(f"{sample_dir}/documents.parquet").count() < 0.95
