@@ -2,24 +2,20 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.functions.csv_text import is_blank, split_fields
 from epitally.operators.balance import spread
 from epitally.session import work_folder
-from epitally.sources.downloads import FILE_KEY, Downloads, Header, read_downloads
+from epitally.sources.downloads import FILE_KEY, Downloads, read_downloads
+from epitally.sources.header_rows import with_calendar
 from epitally.sources.stored import StoredTable
 from epitally.sources.tables import small_table
 
-_HEADER_SCHEMA = (
-    "snapshot_id bigint, feed string, header_problem string, usable boolean, "
-    "value_columns int, undated_columns int, dates_consecutive boolean"
-)
 REPORT_SCHEMA = (
-    f"{_HEADER_SCHEMA}, "
+    "snapshot_id bigint, feed string, header_problem string, usable boolean, "
+    "value_columns int, undated_columns int, dates_consecutive boolean, "
     "line_count bigint, blank_lines bigint, short_lines bigint, long_lines bigint"
 )
 
@@ -33,12 +29,7 @@ def validate_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_files(downloads: Downloads) -> DataFrame:
     """One row per file, bad ones too, with the findings on its header and counts of its lines."""
-    findings = [
-        (snapshot.snapshot_id, feed, header.problem, snapshot.problem is None, *_measure(header))
-        for snapshot in downloads.snapshots
-        for feed, header in snapshot.headers.items()
-    ]
-    headers = small_table(downloads.spark, findings, f"{_HEADER_SCHEMA}, width int")
+    headers = _header_findings(downloads)
     field_count = F.when(~is_blank("line_text"), F.size(split_fields("line_text")))
     shapes = (
         spread(downloads.raw_lines, "line_id")
@@ -62,10 +53,17 @@ def check_files(downloads: Downloads) -> DataFrame:
     )
 
 
-def _measure(header: Header) -> tuple[int | None, int | None, bool | None, int | None]:
-    """The value columns, the undated ones, whether the dates are consecutive, and the width."""
-    if not header.names:
-        return None, None, None, None
-    dated = [day for day in header.dates if day]
-    consecutive = all((later - earlier).days == 1 for earlier, later in pairwise(dated))
-    return len(header.labels), len(header.labels) - len(dated), consecutive, len(header.names)
+def _header_findings(downloads: Downloads) -> DataFrame:
+    """Each file's verdict and ``width``, and how its columns are dated. No header is fetched."""
+    verdicts = [
+        (snapshot.snapshot_id, feed, layout.problem, snapshot.problem is None, layout.width)
+        for snapshot in downloads.snapshots
+        for feed, layout in snapshot.layouts.items()
+    ]
+    schema = "snapshot_id bigint, feed string, header_problem string, usable boolean, width int"
+    calendars = (
+        with_calendar(downloads.raw_headers.where(downloads.in_files()))
+        .select(*FILE_KEY, "value_columns", "undated_columns", "dates_consecutive")
+        .dropDuplicates(list(FILE_KEY))
+    )
+    return small_table(downloads.spark, verdicts, schema).join(calendars, list(FILE_KEY), "left")

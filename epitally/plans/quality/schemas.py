@@ -9,7 +9,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.functions.csv_text import is_blank, split_fields
+from epitally.functions.csv_text import is_blank
 from epitally.operators.balance import spread
 from epitally.operators.column_types import TYPES, merge_profiles, profile_columns, typed_fields
 from epitally.session import materialize, work_folder
@@ -17,6 +17,7 @@ from epitally.sources.csv_records import CsvRecords
 from epitally.sources.downloads import FILE_KEY
 from epitally.sources.file_order import with_rows_before
 from epitally.sources.files import scratch_folder
+from epitally.sources.header_rows import header_rows
 from epitally.sources.stored import publish
 from epitally.sources.tables import FEEDS, read_table
 
@@ -100,12 +101,7 @@ def read_typed_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def _archived_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The lines that are not blank, and the headers of all files that have one."""
-    by_feed = ", ".join(f"'{feed}', {feed}_header" for feed in FEEDS)
-    headers = (
-        read_table(spark, data_dir, "feed_snapshots")
-        .selectExpr("snapshot_id", f"stack({len(FEEDS)}, {by_feed}) AS (feed, header)")
-        .where(~is_blank("header"))
-        .select(*FILE_KEY, split_fields("header").alias("names"))
-    )
+    files = header_rows(read_table(spark, data_dir, "feed_snapshots"))
+    headers = files.where("names IS NOT NULL").select(*FILE_KEY, "names")
     lines = read_table(spark, data_dir, "feed_lines").where(~is_blank("line_text"))
     return spread(lines, "line_id"), headers

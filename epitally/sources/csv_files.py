@@ -24,7 +24,14 @@ from epitally.operators.balance import spread
 from epitally.operators.date_inference import DateFormats, Inferred
 from epitally.session import materialize
 from epitally.sources.csv_records import CsvRecords
-from epitally.sources.downloads import FILE_KEY, Downloads, Header, Snapshot
+from epitally.sources.downloads import (
+    FILE_KEY,
+    SNAPSHOTS_PER_PAGE,
+    Downloads,
+    Snapshot,
+    fetch_snapshots,
+    list_snapshots,
+)
 from epitally.sources.feeds import Feed
 from epitally.sources.file_order import with_rows_before
 from epitally.sources.files import find_files
@@ -178,31 +185,28 @@ def _open(
     if not multiline:
         lines = scan_text(spark, paths).withColumns(file_key)
         parts = first_lines(lines.where(is_wanted), *FILE_KEY, "modified_at")
-        return FileDownloads(_snapshots(parts, ids), lines)
+        return FileDownloads(*_snapshots_and_headers(parts, ids), lines)
     records = CsvRecords.scan(spark, paths)
     parts = records.files().withColumns(file_key).where(is_wanted)
     parts = materialize(with_rows_before(parts, "data_records", FILE_KEY))
     lines = records.rows(parts.select("uri", *FILE_KEY, "rows_before"))
     numbered = lines.selectExpr(*FILE_KEY, "rows_before + record_no AS loc_id", "line_text")
-    return MultilineDownloads(_snapshots(parts, ids), numbered)
+    return MultilineDownloads(*_snapshots_and_headers(parts, ids), numbered)
 
 
-def _snapshots(parts: DataFrame, ids: Sequence[int]) -> tuple[Snapshot, ...]:
-    """Compare the headers of all parts where they lie, and fetch one for each feed."""
-    found = (
-        parts.groupBy(*FILE_KEY)
-        .agg(
-            F.expr("min_by(names, uri) AS names"),
-            F.expr("min(names) = max(names) AS parts_agree"),
-            F.expr("convert_timezone('UTC', CAST(max(modified_at) AS TIMESTAMP_NTZ)) fetched_at"),
-        )
-        .collect()
-    )
+def _snapshots_and_headers(
+    parts: DataFrame, ids: Sequence[int]
+) -> tuple[tuple[Snapshot, ...], DataFrame]:
+    """Compare the headers of all parts where they lie, and keep one for each feed.
 
-    def snapshot(snapshot_id: int) -> Snapshot:
-        files = [row for row in found if row.snapshot_id == snapshot_id]
-        headers = {row.feed: Header(tuple(row.names), row.parts_agree) for row in files}
-        fetched_at = max((row.fetched_at for row in files), default=None)
-        return Snapshot(snapshot_id, fetched_at, dict.fromkeys(FEEDS, Header(())) | headers)
-
-    return tuple(map(snapshot, ids))
+    More than a page of them are stored, so that fetching a page scans no file again.
+    """
+    headers = parts.groupBy(*FILE_KEY).agg(
+        F.expr("min_by(names, uri) AS names"),
+        F.expr("min(names) = max(names) AS parts_agree"),
+        F.expr("convert_timezone('UTC', CAST(max(modified_at) AS TIMESTAMP_NTZ)) AS fetched_at"),
+    )
+    if len(ids) <= SNAPSHOTS_PER_PAGE:
+        return fetch_snapshots(headers, ids), headers
+    stored = materialize(headers)
+    return list_snapshots(stored, ids), stored

@@ -1,17 +1,21 @@
 """Archived downloads of the three CSV feeds, and the parsing of their raw lines.
 
 Headers are schemas: there are three per download, and they are checked before any job is planned.
-The lines of all files are then parsed in one pass, each under the header of its own file.
+Spark checks them, and lists a few numbers for each file. With those, the lines of all files are
+parsed in one pass. Column names are fetched only for the downloads whose dates a job needs, a page
+at a time, so adding one download to a long archive does not fetch the headers of the rest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
-from functools import cached_property
+from functools import cached_property, lru_cache, partial
+from itertools import batched
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.functions.csv_text import (
@@ -26,20 +30,32 @@ from epitally.functions.places import CSV_PLACE, PLACE
 from epitally.operators.balance import spread
 from epitally.operators.ordering import with_position
 from epitally.operators.reshape import computed_once
+from epitally.sources.header_rows import NO_HEADER, header_problem, header_rows, with_layout
 from epitally.sources.tables import FEEDS, read_table, small_table
 
 FILE_KEY = ("snapshot_id", "feed")
 
 # How many downloads one Spark job works on. This bounds the headers that its plan carries.
 SNAPSHOTS_PER_JOB = 8
+# How many downloads have their headers fetched together. A job may straddle two such pages.
+SNAPSHOTS_PER_PAGE = 32
+_PAGES_HELD = 2
+
+
+class Layout(NamedTuple):
+    """Why a file cannot be read, or else how many fields it has and which hold the place."""
+
+    problem: str | None = NO_HEADER
+    width: int | None = None
+    place_at: Sequence[int] = ()
 
 
 @dataclass(frozen=True)
 class Header:
     """The column names of one file; none if its download failed."""
 
-    names: tuple[str, ...]
-    parts_agree: bool = True
+    names: tuple[str, ...] = ()
+    problem: str | None = NO_HEADER
 
     @cached_property
     def value_positions(self) -> list[int]:
@@ -58,19 +74,6 @@ class Header:
     def columns_by_date(self) -> dict[date | None, list[int]]:
         return positions_by_date(self.dates)
 
-    @property
-    def problem(self) -> str | None:
-        """Why the file cannot be read, if so."""
-        if not self.names:
-            return "no_header"
-        if not set(CSV_PLACE) <= set(self.names):
-            return "missing_place_column"
-        if len(set(self.names)) < len(self.names):
-            return "repeated_column"
-        if not self.parts_agree:
-            return "differing_parts"
-        return None if self.labels else "no_value_column"
-
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -78,22 +81,30 @@ class Snapshot:
 
     snapshot_id: int
     fetched_at: datetime | None
-    headers: Mapping[str, Header]
+    layouts: Mapping[str, Layout]
+    fetch_headers: Callable[[], Mapping[str, Header]]
+
+    @property
+    def headers(self) -> Mapping[str, Header]:
+        """The header of each feed. Unlike the layouts, these may first have to be fetched."""
+        return self.fetch_headers()
 
     @property
     def problem(self) -> str | None:
         """Why the snapshot cannot be used, if so."""
-        problems = [
-            f"{feed}: {head.problem}" for feed, head in self.headers.items() if head.problem
-        ]
+        problems = [f"{feed}: {own.problem}" for feed, own in self.layouts.items() if own.problem]
         return "; ".join(problems) or None
 
 
 @dataclass(frozen=True)
 class Downloads:
-    """Snapshots, oldest first, and a table with their ``line_id`` and ``line_text`` by file."""
+    """Snapshots, oldest first, with tables of their headers and of their lines.
+
+    The lines have ``line_id`` and ``line_text`` by file. Both tables may hold other snapshots too.
+    """
 
     snapshots: tuple[Snapshot, ...]
+    raw_headers: DataFrame
     raw_lines: DataFrame
 
     @property
@@ -151,72 +162,102 @@ class Downloads:
         ``header_width``.
         """
         layouts = [
-            (
-                snapshot.snapshot_id,
-                feed,
-                len(header.names),
-                [header.names.index(name) for name in CSV_PLACE],
-                header.value_positions,
-            )
+            (snapshot.snapshot_id, feed, layout.width, layout.place_at)
             for snapshot in self.snapshots
-            for feed, header in snapshot.headers.items()
-            if header.problem is None
+            for feed, layout in snapshot.layouts.items()
+            if layout.problem is None
         ]
-        schema = (
-            "snapshot_id bigint, feed string, header_width int, "
-            "place_at array<int>, values_at array<int>"
-        )
-        with_layout = lines.join(small_table(self.spark, layouts, schema), list(FILE_KEY))
-        return _read_fields(computed_once(with_layout, "fields", split_fields("line_text")))
-
-
-def read_snapshots(notices: DataFrame) -> tuple[Snapshot, ...]:
-    """The snapshots, oldest first, of a table with one row of header lines per download."""
-    headers = [
-        F.when(~is_blank(f"{feed}_header"), split_fields(f"{feed}_header")).alias(feed)
-        for feed in FEEDS
-    ]
-    snapshots = {
-        row.snapshot_id: Snapshot(
-            row.snapshot_id,
-            row.fetched_at,
-            {feed: Header(tuple(row[feed] or ())) for feed in FEEDS},
-        )
-        for row in notices.select("snapshot_id", "fetched_at", *headers).collect()
-    }
-    return tuple(snapshots[key] for key in sorted(snapshots))
+        schema = "snapshot_id bigint, feed string, header_width int, place_at array<int>"
+        placed = lines.join(small_table(self.spark, layouts, schema), list(FILE_KEY))
+        return _read_fields(computed_once(placed, "fields", split_fields("line_text")))
+
+
+def fetch_snapshots(headers: DataFrame, ids: Iterable[int] = ()) -> tuple[Snapshot, ...]:
+    """The snapshots of a few header rows, oldest first, with all their column names.
+
+    Those of ``ids`` are included even if they have no row.
+    """
+
+    def snapshot(snapshot_id: int, files: Sequence[Row]) -> Snapshot:
+        found = {file.feed: Header(tuple(file.names or ()), file.problem) for file in files}
+        by_feed = dict.fromkeys(FEEDS, Header()) | found
+        return _snapshot(snapshot_id, files, lambda: by_feed)
+
+    return tuple(snapshot(*own) for own in _files_by_snapshot(headers, ids, "names").items())
+
+
+def list_snapshots(headers: DataFrame, ids: Iterable[int] = ()) -> tuple[Snapshot, ...]:
+    """:func:`fetch_snapshots` for any number of them: names are fetched by page, on demand."""
+    files = _files_by_snapshot(headers, ids)
+
+    @lru_cache(_PAGES_HELD)
+    def fetch_page(page: tuple[int, ...]) -> dict[int, Snapshot]:
+        rows = headers.where(F.col("snapshot_id").between(page[0], page[-1]))
+        return {snapshot.snapshot_id: snapshot for snapshot in fetch_snapshots(rows, page)}
+
+    def fetch_headers(page: tuple[int, ...], snapshot_id: int) -> Mapping[str, Header]:
+        return fetch_page(page)[snapshot_id].headers
+
+    return tuple(
+        _snapshot(snapshot_id, files[snapshot_id], partial(fetch_headers, page, snapshot_id))
+        for page in batched(files, SNAPSHOTS_PER_PAGE)
+        for snapshot_id in page
+    )
+
+
+def list_downloads(notices: DataFrame, raw_lines: DataFrame) -> Downloads:
+    """The downloads of a table with one row of header lines for each."""
+    headers = header_rows(notices)
+    return Downloads(list_snapshots(headers), headers, raw_lines)
 
 
 def read_downloads(spark: SparkSession, data_dir: str) -> Downloads:
     """The downloads archived in the tables ``feed_snapshots`` and ``feed_lines``."""
-    snapshots = read_snapshots(read_table(spark, data_dir, "feed_snapshots"))
-    return Downloads(snapshots, read_table(spark, data_dir, "feed_lines"))
+    notices = read_table(spark, data_dir, "feed_snapshots")
+    return list_downloads(notices, read_table(spark, data_dir, "feed_lines"))
 
 
 def read_newest_download(spark: SparkSession, data_dir: str) -> Downloads:
     """The newest usable archived download, if any. Only its three headers are fetched."""
     notices = read_table(spark, data_dir, "feed_snapshots")
     for feed in FEEDS:
-        notices = notices.where(F.forall(F.array(split_fields(f"{feed}_header")), is_usable_header))
-    newest = notices.orderBy(F.desc("snapshot_id")).limit(1)
-    return Downloads(read_snapshots(newest), read_table(spark, data_dir, "feed_lines"))
+        header = F.array(split_fields(f"{feed}_header"))
+        notices = notices.where(F.forall(header, lambda names: header_problem(names).isNull()))
+    headers = header_rows(notices.orderBy(F.desc("snapshot_id")).limit(1))
+    return Downloads(fetch_snapshots(headers), headers, read_table(spark, data_dir, "feed_lines"))
+
 
+def _files_by_snapshot(headers: DataFrame, ids: Iterable[int], *more: str) -> dict[int, list[Row]]:
+    """The layouts, and some more columns, of each snapshot's files. Both are in ascending order."""
+    file = F.struct("feed", "fetched_at", *Layout._fields, *more)
+    found = with_layout(headers).groupBy("snapshot_id").agg(F.sort_array(F.collect_set(file)))
+    files = {snapshot_id: [] for snapshot_id in ids} | dict(found.collect())
+    return {snapshot_id: files[snapshot_id] for snapshot_id in sorted(files)}
 
-def is_usable_header(names: Column) -> Column:
-    """Whether a header would have no :attr:`Header.problem`, for headers that are still rows."""
-    has_place = F.size(F.array_intersect(names, F.lit(list(CSV_PLACE)))) == len(CSV_PLACE)
-    is_distinct = F.size(F.array_distinct(names)) == F.size(names)
-    return has_place & is_distinct & (F.size(names) > len(CSV_PLACE))
+
+def _snapshot(
+    snapshot_id: int, files: Sequence[Row], fetch_headers: Callable[[], Mapping[str, Header]]
+) -> Snapshot:
+    """Of a file that is announced twice, the later fetch counts."""
+    found = {file.feed: Layout(file.problem, file.width, file.place_at) for file in files}
+    fetched_at = max(filter(None, (file.fetched_at for file in files)), default=None)
+    return Snapshot(snapshot_id, fetched_at, dict.fromkeys(FEEDS, Layout()) | found, fetch_headers)
 
 
 def _read_fields(lines: DataFrame) -> DataFrame:
     province, country, latitude, longitude = (
         F.expr(f"get(fields, place_at[{i}])") for i in range(len(PLACE))
     )
+    place_leads = f"array_max(place_at) < {len(PLACE)}"
+    values_at = f"""
+        IF({place_leads},
+           sequence({len(PLACE)}, header_width - 1),
+           array_except(sequence(0, header_width - 1), place_at))
+    """
     value_fields = f"""
-        IF(values_at[0] = {len(PLACE)} AND size(fields) >= header_width,
-           slice(fields, {len(PLACE) + 1}, size(values_at)),
-           transform(values_at, at -> get(fields, at)))
+        IF({place_leads} AND size(fields) >= header_width,
+           slice(fields, {len(PLACE) + 1}, header_width - {len(PLACE)}),
+           transform({values_at}, at -> get(fields, at)))
     """
     typed = {
         "province_state": field_text(province),
@@ -227,8 +268,8 @@ def _read_fields(lines: DataFrame) -> DataFrame:
         "field_count": F.size("fields"),
     }
     without_number = F.expr(
-        """
-        array_compact(zip_with(concat(slice(place_at, 3, 2), values_at),
+        f"""
+        array_compact(zip_with(concat(slice(place_at, 3, 2), {values_at}),
                                concat(array(latitude, longitude), totals),
                                (at, number) -> IF(number IS NULL, get(fields, at), NULL)))
         """

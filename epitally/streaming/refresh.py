@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from epitally.plans.panel.daily import snapshot_panels
 from epitally.plans.panel.publishing import live_panel
 from epitally.session import work_folder
-from epitally.sources.downloads import Downloads, read_snapshots
+from epitally.sources.downloads import Downloads, list_downloads
 from epitally.sources.stored import StoredTable
 from epitally.sources.tables import FEEDS, read_table, small_table, stream_table
 from epitally.streaming.runner import StreamingJob
@@ -49,7 +49,7 @@ class PanelRefresh(StreamingJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         notices = batch.join(self.log.read(), "snapshot_id", "anti")
-        downloads = Downloads(read_snapshots(notices), self.read_lines())
+        downloads = list_downloads(notices, self.read_lines())
         to_publish = downloads.usable().after(self._live_id()).newest().ids
         for job in downloads.in_jobs():
             panels = snapshot_panels(job.usable())
