@@ -31,12 +31,15 @@ from epitally.llm.parcels import count_buckets, exchange
 from epitally.llm.segments import SEGMENT_RECORD, Similarity, count_shared_segments
 from epitally.operators.components import with_component
 from epitally.operators.joins import null_safe_join
+from epitally.session import shuffle_width
 
 _SHIPPED_PER_BYTE = 1.9
 # A text weighs its bytes, but no less than the minimum, which bounds the texts in a block too.
 _MIN_WEIGHT = 768
 _BLOCK_WEIGHT = 384 << 10
 _TILE_WEIGHT = 2 << 20
+# Blocks and tiles shrink by at most this factor, by which a crowd is then shipped more often.
+_MAX_SHRINKAGE = 4
 _CROWDED_LIST = 64
 # New leaders are elected only while this share of the comparisons with the last ones gave a link.
 _WORTHWHILE_SHARE = 0.25
@@ -141,9 +144,11 @@ def _label_components(sets: DataFrame, similarity: Similarity, keep: Keep) -> Da
     grouped = keep(sets.select("set_id", "text").join(keys, "set_id"))
     if (contested := _contested_groups(grouped, similarity)).isEmpty():
         return labelled
-    blocks = _blocks(settle_compactly(keys.join(contested, "key", "semi")), leaders)
+    members = settle_compactly(keys.join(contested, "key", "semi"))
+    block_weight = _block_weight(members)
+    blocks = _blocks(members, leaders, block_weight)
     texts = keep(sets.select("set_id", "text").join(blocks, "set_id"))
-    late = _verified(_tiles(_candidates(texts, similarity, keep)), texts, similarity)
+    late = _verified(_tiles(_candidates(texts, similarity, keep), block_weight), texts, similarity)
     return labelled if late.isEmpty() else label(late.union(keys.drop("weight")))
 
 
@@ -167,7 +172,7 @@ def _leader_links(
     while True:
         chosen = leaders.selectExpr("*", "explode(array_distinct(array(central, usual))) AS leader")
         pairs = chosen.select("set_id", "weight", "leader.set_id", "leader.weight").toDF(*_PAIR)
-        tiles = _tiles(pairs.where("block != other_block"))
+        tiles = _tiles(pairs.where("block != other_block"), _BLOCK_WEIGHT)
         found = _verified(tiles, singles, similarity)
         links = found if links is None else links.union(found)
         if found.count() < max(_CROWDED_LIST, _WORTHWHILE_SHARE * tiles.count()):
@@ -181,19 +186,28 @@ def _leader_links(
         leaders = _elect_leaders(postings)
 
 
-def _blocks(members: DataFrame, leaders: DataFrame) -> DataFrame:
+def _block_weight(members: DataFrame) -> int:
+    """Full blocks ship least, so they shrink only if there would be fewer of them than tasks.
+
+    Otherwise the comparisons within a crowd, which are most of the work, would fall to a few tasks.
+    """
+    share = members.agg(F.sum("weight")).first()[0] // shuffle_width(members.sparkSession)
+    return min(max(share, _BLOCK_WEIGHT // _MAX_SHRINKAGE), _BLOCK_WEIGHT)
+
+
+def _blocks(members: DataFrame, leaders: DataFrame, block_weight: int) -> DataFrame:
     """Give each set a ``block`` of bounded ``weight``.
 
     A large component fills blocks of its own, which name it as their ``side``. The other sets share
     blocks with those that follow the same leader.
     """
     totals = members.groupBy("key").agg(F.sum("weight").alias("total"))
-    large = totals.where(f"total > {_BLOCK_WEIGHT // 2}").selectExpr("key", "key AS side")
+    large = totals.where(f"total > {block_weight // 2}").selectExpr("key", "key AS side")
     families = leaders.groupBy("set_id").agg(F.min_by("usual.set_id", "band").alias("leader"))
     family = F.expr("struct(side, coalesce(side, leader, set_id) AS head) AS family")
     placed = null_safe_join(members, large, ["key"], "left").join(families, "set_id", "left")
     placed = settle_compactly(placed.select("set_id", "weight", family))
-    parts = F.ceil(F.sum("weight") / _BLOCK_WEIGHT)
+    parts = F.ceil(F.sum("weight") / block_weight)
     weight = F.greatest(F.ceil(F.sum("weight") / parts), F.max("weight"))
     layouts = placed.groupBy("family").agg(parts.alias("parts"), weight.alias("weight"))
     block = F.expr("xxhash64(family, pmod(xxhash64(set_id), parts)) AS block")
@@ -247,19 +261,20 @@ def _allocate(postings: DataFrame, costs: DataFrame) -> DataFrame:
     return priced.selectExpr(*owner, "inline(slice(probes, 1, needed))").drop("cost")
 
 
-def _tiles(pairs: DataFrame) -> DataFrame:
+def _tiles(pairs: DataFrame, block_weight: int) -> DataFrame:
     """Store pairs of blocks with a ``tile``, which holds neighbouring pairs of bounded weight.
 
     A heavy block gets tiles to itself, so that it is not sent anew for every light partner.
     """
-    is_heavy = f"other_weight > {_BLOCK_WEIGHT // 8}"
+    tile_weight = _TILE_WEIGHT * block_weight // _BLOCK_WEIGHT
+    is_heavy = f"other_weight > {block_weight // 8}"
     ordered = pairs.selectExpr(
         "block",
         "other_block",
         f"IF({is_heavy}, other_block, 0) AS anchor",
         f"length(bin(IF({is_heavy}, weight, greatest(weight, other_weight)))) AS bits",
     ).orderBy("bits", "anchor", "other_block", "block")
-    number = f"monotonically_increasing_id() DIV greatest(shiftright({_TILE_WEIGHT}, bits), 1)"
+    number = f"monotonically_increasing_id() DIV greatest(shiftright({tile_weight}, bits), 1)"
     tile = f"xxhash64(anchor, bits, {number}) AS tile"
     return settle_compactly(ordered.selectExpr("block", "other_block", tile))
 

@@ -2,8 +2,9 @@ from __future__ import annotations
 
 import random
 import string
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 
 import pyarrow as pa
 import pytest
@@ -95,6 +96,27 @@ def test_crowds_of_near_copies_and_near_misses_never_become_pairs(spark, monkeyp
     assert sum(compared) < 3 * len(docs) and sum(linked) < 2 * len(docs)
 
 
+def test_more_tasks_share_a_crowd_in_smaller_tiles_and_miss_no_pair(spark, monkeypatch):
+    crowd = spark.range(2000).selectExpr("id AS set_id", "id AS key", "768L AS weight")
+    leaders = crowd.selectExpr("set_id", "1 AS band", "struct(0L AS set_id) AS usual")
+
+    def most_comparisons_in_a_tile(tasks):
+        monkeypatch.setattr(jaccard, "shuffle_width", lambda _: tasks)
+        block_weight = jaccard._block_weight(crowd)
+        placed = jaccard._blocks(crowd, leaders, block_weight).collect()
+        sizes = Counter(row.block for row in placed)
+        blocks = {(row.block, row.weight) for row in placed}
+        pairs = [(*own, *other) for own, other in product(blocks, blocks)]
+        tiles = jaccard._tiles(spark.createDataFrame(pairs, jaccard._PAIR), block_weight)
+        comparisons = Counter()
+        for block, other_block, tile in tiles.collect():
+            comparisons[tile] += sizes[block] * sizes[other_block]
+        assert comparisons.total() == 2000**2
+        return max(comparisons.values())
+
+    assert 8 * most_comparisons_in_a_tile(tasks=200) < most_comparisons_in_a_tile(tasks=2)
+
+
 def test_a_deletion_gives_the_subset_of_the_smaller_set():
     def segments(text):
         return Segments(Shingles(pa.array([text]), 1), Fraction(4, 5))
