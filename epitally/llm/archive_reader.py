@@ -16,6 +16,7 @@ from __future__ import annotations
 import gzip
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from epitally.llm.arrays import SLICE_BYTES, release_memory
 from epitally.llm.frames import settle, spare_name
-from epitally.llm.warc_records import Record, parse_record
+from epitally.llm.warc_records import MAX_RECORD_BYTES, Record, parse_record
 from epitally.llm.zip_ranges import STORED, DamageError, open_file, open_range, read_members
 from epitally.operators.balance import deal_out
 from epitally.session import shuffle_width
@@ -38,10 +39,12 @@ _LINES = "package string, line binary, problem string"
 _RECORDS = (
     "package string, member string, offset bigint, record_type string, record_id string, "
     "refers_to string, page_id string, url string, captured_at string, http_status int, "
-    "payload_digest string, payload binary, problem string"
+    "content_type string, content_encoding string, payload_digest string, payload binary, "
+    "problem string"
 )
 _ENTRY = "url string, mime string, status string, filename string, offset string, length string"
 _INDEX_NAME = r"\Aindexes/.*\.cdxj?(\.gz)?\z"
+_ARCHIVE_NAME = r"\Aarchive/.*\.warc(\.gz)?\z"
 # Reading past this many unwanted bytes is cheaper than another request.
 _BRIDGED_GAP = 64 << 10
 _ROW_BYTES = 256
@@ -53,10 +56,11 @@ def find_packages(spark: SparkSession, folder: str, pattern: str = "*.wacz") ->
     return reader.load(folder, "binaryFile").selectExpr("path AS package")
 
 
-def read_packages(packages: DataFrame) -> DataFrame:
-    """All indexed records of some packages; see :func:`read_records`."""
+def read_packages(packages: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+    """All indexed records of some packages, and what has no index; see :func:`read_records`."""
     members = list_members(packages)
-    return read_records(read_index(members), members)
+    entries = read_index(members)
+    return read_records(entries, members, max_record_bytes=max_record_bytes, is_whole_index=True)
 
 
 def list_members(packages: DataFrame) -> DataFrame:
@@ -108,12 +112,23 @@ def read_index(members: DataFrame, span_bytes: int = SPAN_BYTES) -> DataFrame:
     )
 
 
-def read_records(entries: DataFrame, members: DataFrame, span_bytes: int = SPAN_BYTES) -> DataFrame:
+def read_records(
+    entries: DataFrame,
+    members: DataFrame,
+    span_bytes: int = SPAN_BYTES,
+    *,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    is_whole_index: bool = False,
+) -> DataFrame:
     """The records that some index entries point to, each once however often it is listed.
 
     A row has ``package``, ``member``, ``offset``, the fields of
     :class:`~epitally.llm.warc_records.Record`, and ``problem``. A WARC file that the package has
-    compressed has no ranges to read, so its records come back as ``member_not_stored``.
+    compressed has no ranges to read, so its records come back as ``member_not_stored``. If the
+    entries are the whole index, a WARC file that has none is one row of ``unindexed_member``.
+
+    A record of over ``max_record_bytes``, stored or inflated, is reported as ``record_too_large``
+    before it can exhaust an executor. Its entry can be read again with a higher limit.
     """
     # Entries with a problem have no place to share, so each is a span of its own.
     span = F.expr(f"IF(problem IS NULL, offset DIV {span_bytes}, xxhash64(url_key, timestamp))")
@@ -126,31 +141,46 @@ def read_records(entries: DataFrame, members: DataFrame, span_bytes: int = SPAN_
     problem = f"""
         CASE WHEN problem IS NOT NULL THEN problem
              WHEN last IS NULL THEN 'missing_member'
+             WHEN ranges IS NULL THEN 'unindexed_member'
              WHEN last.method != {STORED} THEN 'member_not_stored' END AS problem
     """
-    work = deal_out(spans.join(located, ["package", "member"], "left"), "package", "member", "span")
-    columns = ("package", "member", "last.start", "last.size", "ranges", problem)
-    records = _flat_map(work.selectExpr(*columns), _span_records, _RECORDS)
+    joined = spans.join(located, ["package", "member"], "full" if is_whole_index else "left")
+    holds_records = F.col("member").rlike(_ARCHIVE_NAME) & (F.col("last.size") > 0)
+    wanted = joined.where(F.col("ranges").isNotNull() | holds_records)
+    ranges = "nvl(ranges, array(array(NULL, NULL))) AS ranges"
+    work = deal_out(wanted, "package", "member", "span").selectExpr(
+        "package", "member", "last.start", "last.size", ranges, problem
+    )
+    records = _flat_map(work, partial(_span_records, max_bytes=max_record_bytes), _RECORDS)
     return records.withColumn("captured_at", F.col("captured_at").try_cast("timestamp"))
 
 
-def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
+def resolve_revisits(
+    records: DataFrame, columns: Sequence[str] = ("payload",), *, by_digest: bool = False
+) -> DataFrame:
     """Add ``original``: some columns of the record that each revisit refers to.
 
     It is null for other records, and for a revisit whose original is not among ``records``. These
     are stored first, so select only what is needed. Only revisits are shuffled, and they are
     salted, since any share of them may refer to the same original.
+
+    Many crawlers give a revisit only the digest of its original. With ``by_digest``, that is the
+    record with the same ``payload_digest``, and among several the one with the least ``record_id``.
     """
     stored = settle(records.drop("original"))
-    key = ["refers_to", spare_name(stored, "salt")]
+    reference, referent = ("payload_digest",) * 2 if by_digest else ("refers_to", "record_id")
+    key = [reference, spare_name(stored, "salt")]
     salt = F.pmod(F.xxhash64("record_id"), F.lit(shuffle_width(records.sparkSession)))
     is_revisit = F.expr("record_type <=> 'revisit'")
     revisits = stored.where(is_revisit).withColumn(key[1], salt)
+    wanted = revisits.select(*key).distinct()
     originals = (
         stored.where(~is_revisit)
-        .select(F.col("record_id").alias("refers_to"), F.struct(*columns).alias("original"))
-        .join(revisits.select(*key).distinct(), "refers_to")
-        .dropDuplicates(key)
+        .select(F.col(referent).alias(reference), "record_id", F.struct(*columns).alias("original"))
+        .join(wanted, reference, "semi")
+        .groupBy(reference)
+        .agg(F.expr("min_by(original, struct(record_id)) AS original"))
+        .join(wanted, reference)
     )
     resolved = revisits.join(originals, key, "left").drop(key[1])
     return stored.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
@@ -215,12 +245,20 @@ def _lines_between(stream: BinaryIO, since: int, until: int) -> Iterator[bytes]:
 
 
 def _span_records(
-    package: str, member: str, start: int, size: int, ranges: list[list[int]], problem: str | None
+    package: str,
+    member: str,
+    start: int,
+    size: int,
+    ranges: list[list[int]],
+    problem: str | None,
+    max_bytes: int = MAX_RECORD_BYTES,
 ) -> Iterator[tuple]:
     readable = []
     for offset, length in ranges:
         if problem or offset + length > size:
             yield package, member, offset, *Record(), problem or "beyond_member"
+        elif length > max_bytes:
+            yield package, member, offset, *Record(), "record_too_large"
         else:
             readable.append((offset, offset + length))
     if not readable:
@@ -230,7 +268,8 @@ def _span_records(
             first = run[0][0]
             data = file.read_at(max(end for _, end in run) - first, start + first)
             for offset, end in run:
-                yield package, member, offset, *_checked(data[offset - first : end - first])
+                record = data[offset - first : end - first]
+                yield package, member, offset, *_checked(record, max_bytes)
 
 
 def _close_together(ranges: Sequence[tuple[int, int]]) -> Iterator[Sequence[tuple[int, int]]]:
@@ -242,8 +281,8 @@ def _close_together(ranges: Sequence[tuple[int, int]]) -> Iterator[Sequence[tupl
     yield ranges[first:]
 
 
-def _checked(data: bytes) -> tuple:
+def _checked(data: bytes, max_bytes: int) -> tuple:
     try:
-        return *parse_record(data), None
+        return *parse_record(data, max_bytes), None
     except DamageError as damage:
         return *Record(), str(damage)

@@ -6,15 +6,19 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from epitally.llm.zip_ranges import DamageError
 
+MAX_RECORD_BYTES = 512 << 20
+
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_SIGNATURE = b"\x1f\x8b"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
-_FOLD = re.compile(r"\r\n[ \t]+")
+_FOLD = re.compile(r"\r?\n[ \t]+")
+_LENGTH = re.compile(r"[0-9]{1,18}")
+_CHUNK_HEAD = re.compile(rb"(?:\A|\r?\n)([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r?\n")
 _HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
 _HTTP_STATUS = re.compile(rb"HTTP/\S+ +([0-9]{3})")
 _ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
@@ -30,6 +34,8 @@ class Record(NamedTuple):
     url: str | None = None
     captured_at: str | None = None
     http_status: int | None = None
+    content_type: str | None = None
+    content_encoding: str | None = None
     payload_digest: str | None = None
     payload: bytes | None = None
 
@@ -46,18 +52,22 @@ def labelled_digest(payload: bytes) -> str:
     return f"sha1:{base64.b32encode(hashlib.sha1(payload).digest()).decode()}"
 
 
-def parse_record(data: bytes) -> Record:
+def parse_record(data: bytes, max_bytes: int = MAX_RECORD_BYTES) -> Record:
     """Read one plain or gzipped record, and check its length and the digest of its payload.
 
-    The payload of an HTTP message is its body as it was sent. Digests come back in hexadecimal.
+    The payload of an HTTP message is its body without the framing of a chunked transfer, and still
+    in its ``content_encoding``. Crawlers differ in whether their digests cover that framing, so
+    either is accepted. Digests come back in hexadecimal.
     """
-    fields, block = _fields_and_block(data)
-    is_http = fields.get("content-type", "").lower().startswith("application/http")
-    status = _HTTP_STATUS.match(block) if is_http else None
-    payload = b"".join(_HTTP_HEAD_END.split(block, maxsplit=1)[1:]) if is_http else block
-    if fields.get("warc-type") == "revisit":
-        payload = None
-    is_complete = "warc-truncated" not in fields and "warc-segment-number" not in fields
+    fields, block = _fields_and_block(_inflated(data, max_bytes))
+    content, status, body = fields, None, block
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        head, *rest = _HTTP_HEAD_END.split(block, maxsplit=1)
+        content, status, body = _named_fields(head), _HTTP_STATUS.match(head), b"".join(rest)
+    is_chunked = content.get("transfer-encoding", "").lower().endswith("chunked")
+    payload = _unchunked(body) if is_chunked else body
+    is_revisit = fields.get("warc-type") == "revisit"
+    is_partial = is_revisit or "warc-truncated" in fields or "warc-segment-number" in fields
     return Record(
         fields.get("warc-type"),
         fields.get("warc-record-id"),
@@ -66,41 +76,69 @@ def parse_record(data: bytes) -> Record:
         fields.get("warc-target-uri"),
         fields.get("warc-date"),
         int(status[1]) if status else None,
-        _checked_digest(fields.get("warc-payload-digest"), payload if is_complete else None),
-        payload,
+        content.get("content-type"),
+        content.get("content-encoding"),
+        _checked_digest(fields.get("warc-payload-digest"), [] if is_partial else [payload, body]),
+        None if is_revisit else payload,
     )
 
 
+def _inflated(data: bytes, max_bytes: int) -> bytes:
+    if not data.startswith(_GZIP_SIGNATURE):
+        return data
+    inflater = zlib.decompressobj(_GZIP_FORMAT)
+    try:
+        data = inflater.decompress(data, max_bytes + 1)
+    except zlib.error as error:
+        raise DamageError("damaged_compression") from error
+    if len(data) > max_bytes:
+        raise DamageError("record_too_large")
+    if not inflater.eof:
+        raise DamageError("damaged_compression")
+    return data
+
+
 def _fields_and_block(data: bytes) -> tuple[dict[str, str], bytes]:
-    if data.startswith(_GZIP_SIGNATURE):
-        try:
-            data = zlib.decompress(data, _GZIP_FORMAT)
-        except zlib.error as error:
-            raise DamageError("damaged_compression") from error
     head_size = data.find(_BLANK_LINE)
     if head_size < 0 or not data.startswith(b"WARC/"):
         raise DamageError("not_a_record")
-    _, *lines = _FOLD.sub(" ", data[:head_size].decode(errors="replace")).split("\r\n")
-    named = (line.partition(":") for line in lines)
-    fields = {name.lower(): value.strip(" \t") for name, _, value in named}
+    fields = _named_fields(data[:head_size])
     start, length = head_size + len(_BLANK_LINE), fields.get("content-length", "")
-    if not length.isdecimal() or start + int(length) > len(data):
+    if not _LENGTH.fullmatch(length) or start + int(length) > len(data):
         raise DamageError("wrong_length")
     return fields, data[start : start + int(length)]
 
 
-def _checked_digest(label: str | None, payload: bytes | None) -> str | None:
+def _named_fields(head: bytes) -> dict[str, str]:
+    """The fields after the first line of a WARC or HTTP head, by their names in lower case."""
+    _, *lines = _FOLD.sub(" ", head.decode(errors="replace")).split("\n")
+    named = (line.partition(":") for line in lines)
+    return {name.lower(): value.strip(" \t\r") for name, _, value in named}
+
+
+def _unchunked(body: bytes) -> bytes:
+    """The chunks joined. Some crawlers have done that already, so any other body stays as it is."""
+    chunks, at = [], 0
+    while head := _CHUNK_HEAD.match(body, at):
+        if not (size := int(head[1], 16)):
+            return b"".join(chunks)
+        at = head.end() + size
+        chunks.append(body[head.end() : at])
+    return body
+
+
+def _checked_digest(label: str | None, readings: Sequence[bytes]) -> str | None:
+    """The stated digest, which must be that of one of the readings of the payload, if any."""
     name, _, text = (label or "").partition(":")
     algorithm = name.lower().replace("-", "")
     if algorithm not in _ALGORITHMS:
         return label
-    actual = hashlib.new(algorithm, payload or b"").digest()
     text = text.rstrip("=")
     try:
-        is_hex = len(text) == 2 * len(actual)
+        is_hex = len(text) == 2 * hashlib.new(algorithm).digest_size
         stated = bytes.fromhex(text) if is_hex else base64.b32decode(text + "=" * (-len(text) % 8))
     except ValueError:
         return label
-    if payload is not None and stated != actual:
+    if readings and all(hashlib.new(algorithm, own).digest() != stated for own in readings):
         raise DamageError("wrong_digest")
     return f"{algorithm}:{stated.hex()}"

@@ -6,12 +6,15 @@ import gzip
 import hashlib
 import io
 import json
+import tracemalloc
 import zipfile
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from epitally.llm import archive_reader
 from epitally.llm.archive_reader import (
@@ -23,7 +26,7 @@ from epitally.llm.archive_reader import (
     resolve_revisits,
 )
 from epitally.llm.archive_writer import write_packages, written_packages
-from epitally.llm.warc_records import parse_record
+from epitally.llm.warc_records import format_record, labelled_digest, parse_record
 from epitally.llm.zip_ranges import DamageError, open_file, open_range, read_members
 from epitally.sources.tables import small_table
 from tests.llm.corpora import ODD_TEXTS, in_any_order, prose, with_clashes
@@ -47,6 +50,17 @@ def response(url: str, body: bytes, digest: str | None = None) -> bytes:
     return head.encode() + block + b"\r\n\r\n"
 
 
+def capture(head: bytes, body: bytes, digested: bytes, kind="response", number=0) -> bytes:
+    """A gzipped record with some HTTP fields, whose digest is that of ``digested``."""
+    fields = {
+        "WARC-Type": kind,
+        "WARC-Record-ID": f"<urn:test:{number}>",
+        "WARC-Payload-Digest": labelled_digest(digested),
+        "Content-Type": "application/http; msgtype=response",
+    }
+    return format_record(fields, b"HTTP/1.1 200 OK\r\n" + head + b"\r\n\r\n" + body, 1)
+
+
 def index_of(filename: str, records: list[bytes]) -> bytes:
     lines, offset = [], 0
     for record in records:
@@ -233,7 +247,7 @@ def test_damage_is_reported_and_the_rest_is_read(spark, tmp_path):
     (tmp_path / "text.wacz").write_text("not a package")
     records = read_packages(find_packages(spark, str(tmp_path)))
     others = ["beyond_member", "missing_member", "member_not_stored", "damaged_entry"]
-    others += ["damaged_index", "no_index", "no_index", "not_a_zip_file"]
+    others += ["damaged_index", "no_index", "no_index", "not_a_zip_file", "unindexed_member"]
     expected = [(problem, None if problem else b"fine") for problem in [*damaged, *others]]
     assert in_any_order(records.select("problem", "payload").collect()) == in_any_order(expected)
 
@@ -242,3 +256,83 @@ def test_a_record_that_is_no_http_message_is_all_payload():
     data = b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: 4\r\n\r\na\n\nb\r\n\r\n"
     record = parse_record(data)
     assert (record.record_type, record.http_status, record.payload) == ("resource", None, b"a\n\nb")
+
+
+@given(st.lists(st.binary(min_size=1) | st.just(b"\r\n0\r\n\r\n")), st.booleans())
+def test_chunks_are_joined_whichever_bytes_the_digest_covers(chunks, covers_framing):
+    framed = b"".join(b"%X;note=1\r\n%b\r\n" % (len(chunk), chunk) for chunk in chunks)
+    body, payload = framed + b"0\r\nExpires: never\r\n\r\n", b"".join(chunks)
+    data = capture(b"transfer-encoding: Chunked", body, body if covers_framing else payload)
+    assert parse_record(data).payload == payload
+
+
+@pytest.mark.parametrize("body", [b"", b"<p>joined already", b"ff\r\ncut off", b"face\nof a clock"])
+def test_a_body_that_only_claims_to_be_chunked_stays_whole(body):
+    assert parse_record(capture(b"Transfer-Encoding: chunked", body, body)).payload == body
+
+
+def test_a_record_says_how_to_decode_its_payload():
+    body = gzip.compress("déjà".encode("latin-1"))
+    head = b"Content-Type: text/html;\r\n charset=latin-1\r\nContent-Encoding: gzip"
+    record = parse_record(capture(head, body, body))
+    assert (record.content_type, record.content_encoding) == ("text/html; charset=latin-1", "gzip")
+    assert record.payload == body
+
+
+def test_any_damaged_byte_of_a_record_is_survived():
+    packed = capture(b"Transfer-Encoding: chunked", b"2\r\nab\r\n0\r\n\r\n", b"ab")
+    damaged, faults = [b"WARC/1.1\r\nContent-Length: " + b"9" * 5000 + b"\r\n\r\n"], set()
+    for whole in (packed, gzip.decompress(packed)):
+        damaged += [whole[:at] for at in range(len(whole))]
+        damaged += [whole[:at] + b"\xff" + whole[at + 1 :] for at in range(len(whole))]
+    for data in damaged:
+        try:
+            parse_record(data)
+        except DamageError as damage:
+            faults.add(str(damage))
+    assert faults == {"damaged_compression", "not_a_record", "wrong_length", "wrong_digest"}
+
+
+def test_a_record_is_never_inflated_beyond_the_limit():
+    data = format_record({"WARC-Type": "resource"}, bytes(50 << 20), 1)
+    tracemalloc.start()
+    try:
+        with pytest.raises(DamageError, match="record_too_large"):
+            parse_record(data, max_bytes=1 << 20)
+        assert tracemalloc.get_traced_memory()[1] < 5 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_oversized_records_and_unindexed_files_are_reported(spark, tmp_path):
+    small, large = (response("http://example.org", body) for body in (b"fine", b"x" * 9000))
+    records = [small, large, gzip.compress(large)]
+    members = {
+        "archive/": b"",
+        "archive/a.warc": b"".join(records),
+        "archive/forgotten.warc": small,
+        "archive/empty.warc": b"",
+        "indexes/index.cdx": index_of("a.warc", records),
+    }
+    write_zip(tmp_path / "a.wacz", members)
+    packages = find_packages(spark, str(tmp_path))
+    limited = read_packages(packages, max_record_bytes=len(large) - 1).where("problem IS NOT NULL")
+    assert rows_of(limited, "member", "problem") == [
+        *[("archive/a.warc", "record_too_large")] * 2,
+        ("archive/forgotten.warc", "unindexed_member"),
+    ]
+    assert read_packages(packages, len(large)).where("problem IS NULL").count() == 3
+
+
+def test_revisits_that_name_only_a_digest_find_one_original_each(spark, tmp_path):
+    records = [capture(b"Server: test", b"same", b"same", number=number) for number in (3, 1, 2)]
+    records += [capture(b"Server: test", b"", b"same", "revisit", 10 + at) for at in range(40)]
+    records += [capture(b"Server: test", b"", b"elsewhere", "revisit", 99)]
+    index = index_of("a.warc.gz", records)
+    write_zip(tmp_path / "a.wacz", {"archive/a.warc.gz": b"".join(records), "indexes/a.cdx": index})
+    read = read_packages(find_packages(spark, str(tmp_path)))
+    resolved = resolve_revisits(read, ["record_id", "payload"], by_digest=True)
+    expected = [("response", None, None)] * 3 + [("revisit", None, None)]
+    expected += [("revisit", "<urn:test:1>", b"same")] * 40
+    found = resolved.select("record_type", "original.*").collect()
+    assert in_any_order(found) == in_any_order(expected)
