@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.csv_text import MISSING_MARKS, split_fields
@@ -19,13 +20,6 @@ from epitally.operators.reshape import computed_once, quoted
 TYPES = ("bigint", "double", "string")
 COUNTS = ("missing_fields", "integer_fields", "float_fields", "text_fields")
 
-_KIND = rf"""
-    CASE WHEN field IS NULL THEN 'end'
-         WHEN field RLIKE r'\A-?[0-9]++\z' AND try_cast(field AS BIGINT) IS NOT NULL THEN 'integer'
-         WHEN field IN {MISSING_MARKS} THEN 'missing'
-         WHEN field RLIKE r'\A-?[0-9]++(?:\.[0-9]++)?\z' THEN 'float'
-         ELSE 'text' END
-"""
 _TYPE = f"""
     CASE WHEN text_fields > 0 OR {" + ".join(COUNTS)} = 0 THEN 'string'
          WHEN float_fields + missing_fields > 0 THEN 'double'
@@ -33,7 +27,25 @@ _TYPE = f"""
 """
 
 
-def profile_columns(lines: DataFrame, headers: DataFrame, key: Sequence[str]) -> DataFrame:
+class Notation(NamedTuple):
+    """The patterns of the fields that count as integers, and as numbers of any kind."""
+
+    integer: str
+    number: str
+
+
+# The feeds write bare digits, so that anything else in them is a fault worth showing.
+PLAIN = Notation(r"-?[0-9]++", r"-?[0-9]++(?:\.[0-9]++)?")
+# Other programs also write padding, a plus, a bare point, exponents and infinities.
+GENERAL = Notation(
+    r" *+[+-]?[0-9]++ *+",
+    r"(?i) *+[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|inf(?:inity)?) *+",
+)
+
+
+def profile_columns(
+    lines: DataFrame, headers: DataFrame, key: Sequence[str], notation: Notation = PLAIN
+) -> DataFrame:
     """Profile every column of every file, in one pass over the lines.
 
     ``lines`` has the file's ``key``, ``line_id`` and ``line_text``, and ``headers`` the key and the
@@ -48,7 +60,7 @@ def profile_columns(lines: DataFrame, headers: DataFrame, key: Sequence[str]) ->
         F.posexplode_outer(F.array_append(split_fields("line_text"), None)).alias("at", "field"),
     )
     tallies = (
-        fields.withColumn("kind", F.expr(_KIND))
+        fields.withColumn("kind", _kind(notation))
         .where("kind != 'integer'")
         .groupBy(*key, F.col("at").alias("column_no"))
         .agg(
@@ -127,3 +139,16 @@ def distinct_names(names: Sequence[str]) -> list[str]:
         distinct.append(f"{name}.{suffixes[stem]}" if suffixes[stem] else name)
         suffixes[stem] += 1
     return distinct
+
+
+def _kind(notation: Notation) -> Column:
+    return F.expr(
+        rf"""
+        CASE WHEN field IS NULL THEN 'end'
+             WHEN field RLIKE r'\A{notation.integer}\z'
+                  AND try_cast(field AS BIGINT) IS NOT NULL THEN 'integer'
+             WHEN field IN {MISSING_MARKS} THEN 'missing'
+             WHEN field RLIKE r'\A{notation.number}\z' THEN 'float'
+             ELSE 'text' END
+        """
+    )

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from epitally.functions.csv_text import is_blank
 from epitally.operators.balance import spread
-from epitally.operators.column_types import TYPES, merge_profiles, profile_columns, typed_fields
+from epitally.operators.column_types import (
+    GENERAL,
+    TYPES,
+    Notation,
+    merge_profiles,
+    profile_columns,
+    typed_fields,
+)
 from epitally.session import materialize, work_folder
 from epitally.sources.csv_records import CsvRecords
 from epitally.sources.downloads import FILE_KEY
@@ -81,11 +88,11 @@ def store_typed_tables(
     return publish(report, f"{target}/schemas")
 
 
-def read_typed_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_typed_csv(spark: SparkSession, path: str, notation: Notation = GENERAL) -> DataFrame:
     """Any CSV file, or folder of parts with one header, with types inferred from all its records.
 
     The first column is ``line_id``, the position of the record from 0. Quoted fields may span
-    lines.
+    lines. By default ``1.5E7``, ``+3``, ``.5`` and ``-inf`` are numbers, also with spaces around.
     """
     records = CsvRecords.scan(spark, [path])
     parts = records.files().withColumn("path", F.lit(path))
@@ -95,7 +102,7 @@ def read_typed_csv(spark: SparkSession, path: str) -> DataFrame:
         raise ValueError(f"The files at {path} have {count} different headers instead of one")
     lines = records.rows(parts.select("uri", "path", "rows_before"))
     lines = lines.withColumn("line_id", F.expr("rows_before + record_no"))
-    profile = profile_columns(lines, headers, ["path"]).orderBy("column_no")
+    profile = profile_columns(lines, headers, ["path"], notation).orderBy("column_no")
     return typed_fields(lines, profile.select("column_name", "column_type").collect(), ["line_id"])
 
 

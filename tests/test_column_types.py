@@ -99,6 +99,27 @@ def test_drift_names_the_download_that_widened_a_column(spark):
     assert rows_of(drift, *columns) == expected
 
 
+def test_any_file_may_write_its_numbers_as_other_programs_do(spark, tmp_path):
+    integers = ["+7", " 7", "-7  ", "+9223372036854775807"]
+    floats = ["1.5E7", "1e-3", "4.", "-.5", " +2.e+2 ", "inf", "-Infinity", "+9223372036854775808"]
+    texts = [".", "+", " ", "1e", "e5", "1 2", "--1", "5d", "1f", "0x1p3", "1_000", "info", "٣"]
+    fields = [*integers, *floats, *texts]
+    rows = [[f"c{at}" for at in range(len(fields))], ["1"] * len(fields), fields]
+    (tmp_path / "a.csv").write_text("\n".join(map(",".join, rows)))
+    table = read_typed_csv(spark, str(tmp_path)).where("line_id = 1").drop("line_id")
+    types = ["bigint"] * len(integers) + ["double"] * len(floats) + ["string"] * len(texts)
+    assert [data_type for _, data_type in table.dtypes] == types
+    assert list(table.first()) == [*map(int, integers), *map(float, floats), *texts]
+
+
+def test_doubles_that_spark_wrote_come_back_exactly(spark, target):
+    table = spark.range(-300, 300, numPartitions=3).selectExpr("id", "pow(10, id) / 3 AS value")
+    table.write.csv(target, header=True)
+    read = read_typed_csv(spark, target).drop("line_id")
+    assert read.dtypes == table.dtypes
+    assert sorted(read.collect()) == sorted(table.collect())
+
+
 def test_parts_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("a\n1")
     (tmp_path / "b.csv").write_text("b\n1")
