@@ -4,6 +4,9 @@ A *stable boundary* is a place where white space follows another character. The
 match white space only at the start of a piece or as a whole piece, and they never look back. So no
 piece, and hence no token, spans such a place, and the text on one side cannot change the tokens on
 the other. A text may be cut there and encoded in parts with exactly the library's result.
+
+Most of those patterns also end a piece where a sentence mark follows a letter. Cutting there too
+lets ``word``, ``word,`` and ``word.`` share one encoding.
 """
 
 from __future__ import annotations
@@ -11,8 +14,8 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from itertools import batched
 from pathlib import Path
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,10 @@ _WIDE_SPACES = [
     for code in range(0x80, 0x3001)
     if chr(code).isspace() or code == 0x180E
 ]
+_MARKS = ".,;:!?"
+_IS_MARK = bytes(chr(code) in _MARKS for code in range(256))
+# The characters of one or two bytes that are letters and, however normalised, nothing else.
+_IS_LETTER = np.array([normalize("NFD", chr(code).lower()).isalpha() for code in range(0x800)])
 
 # The normalisers and pre-tokenisers for which stable boundaries hold.
 _LOCAL_STEPS = (
@@ -71,21 +78,32 @@ def stable_boundaries(data: np.ndarray) -> np.ndarray:
     return np.delete(at, wide[is_space])
 
 
+def mark_boundaries(data: np.ndarray) -> np.ndarray:
+    """The positions in UTF-8 bytes where a sentence mark follows a letter without accents."""
+    at = np.flatnonzero(np.frombuffer(data[1:].tobytes().translate(_IS_MARK), bool)) + 1
+    lead, last = (data.take(at - back, mode="clip").astype(np.int32) for back in (2, 1))
+    two_bytes = np.where(lead >> 5 == 0b110, (lead & 0x1F) << 6 | last & 0x3F, 0)
+    return at[_IS_LETTER[np.where(last < 0x80, last, two_bytes)]]
+
+
 class Encoder:
     """A tokenizer without truncation, padding or added special tokens, and a bounded word cache."""
 
-    def __init__(self, definition: str, by_word: bool) -> None:
+    def __init__(
+        self, definition: str, by_word: bool, at_marks: bool = False, spells_bytes: bool = False
+    ) -> None:
         # Spark gives a task one core, so the library must not start threads of its own.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._by_word = by_word
+        self._by_word, self._at_marks = by_word, by_word and at_marks
         self._known = pa.table(dict.fromkeys(("word", "ids"), pa.array([], pa.binary())))
         added = self.tokenizer.get_added_tokens_decoder().values()
         self._openers = {token.content[0] for token in added}
         are_plain = not any(t.normalized or t.single_word or t.lstrip or t.rstrip for t in added)
         self._separator = max((t.content for t in added if are_plain), key=len, default=None)
+        self._token_bytes = _token_bytes(self.tokenizer) if by_word and spells_bytes else None
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id`` if given, and the offsets of each."""
@@ -94,6 +112,8 @@ class Encoder:
         is_cut[offsets] = True
         if self._by_word:
             is_cut[stable_boundaries(data)] = True
+        if self._at_marks:
+            is_cut[mark_boundaries(data)] = True
         cuts = np.flatnonzero(is_cut)
         words = binaries(data, cuts).dictionary_encode()
         ids, word_offsets = bytes_of(self._look_up(words.dictionary).take(words.indices))
@@ -109,6 +129,10 @@ class Encoder:
         places = pc.index_in(self._known["word"], words)
         found = places.drop_null().to_numpy()
         missing = np.delete(np.arange(len(words)), found)
+        # Words that can stand in a row, led by white space and not ending in it, go together.
+        data, offsets = bytes_of(words)
+        fits_in_row = (data[offsets[missing]] <= 0x20) & (data[offsets[missing + 1] - 1] > 0x20)
+        missing = missing[np.argsort(fits_in_row, kind="stable")]
         new_words = words.take(missing)
         new_ids = pa.chunked_array(self._encode_words(new_words), pa.binary()).combine_chunks()
         ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, new_ids])
@@ -124,12 +148,30 @@ class Encoder:
         return ids.take(np.argsort(np.concatenate([found, missing]))).cast(pa.large_binary())
 
     def _encode_words(self, words: pa.Array) -> Iterator[pa.Array]:
-        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False)
-        for group in batched(texts, _WORDS_PER_CALL if self._by_word else 1):
-            ids, counts = self._encode_group(group)
+        step = _WORDS_PER_CALL if self._by_word else 1
+        data, offsets = bytes_of(words)
+        is_stable = np.isin(offsets, stable_boundaries(data), kind="table")
+        for start in range(0, len(words), step):
+            end, encoded = min(start + step, len(words)), None
+            if self._token_bytes is not None and is_stable[start + 1 : end].all():
+                encoded = self._encode_in_row(data, offsets[start : end + 1])
+            ids, counts = encoded or self._encode_group(_strings(words[start:end]))
             yield binaries(ids, offsets_of(counts) * ID_TYPE.itemsize).cast(pa.binary())
 
-    def _encode_group(self, words: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_in_row(
+        self, data: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray] | None:
+        """Like :meth:`_encode_group`, but as one text whose ids are parted by their lengths.
+
+        The words must meet at stable boundaries. None if the tokens do not spell all their bytes.
+        """
+        text = data[offsets[0] : offsets[-1]].tobytes().decode()
+        [encoding] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoding.ids, ID_TYPE)
+        starts = offsets[0] + offsets_of(self._token_bytes[ids])
+        return (ids, np.diff(starts.searchsorted(offsets))) if starts[-1] == offsets[-1] else None
+
+    def _encode_group(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some words, each encoded on its own, and how many each has.
 
         The library encodes the stretches between special tokens separately, so words can be joined
@@ -153,29 +195,61 @@ class SharedEncoder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         definition = Path(path).read_text(encoding="utf-8")
-        self.has_stable_boundaries = _has_stable_boundaries(json.loads(definition))
+        parsed = json.loads(definition)
+        self.has_stable_boundaries = _has_stable_boundaries(parsed)
+        self._traits = self.has_stable_boundaries, _splits_at_marks(parsed), _spells_bytes(parsed)
         self._state = spark.sparkContext.broadcast({"definition": definition})
 
     def get(self) -> Encoder:
         """This worker's encoder. It lives in the broadcast value, which outlasts the task."""
         state = self._state.value
         if "encoder" not in state:
-            state["encoder"] = Encoder(state["definition"], self.has_stable_boundaries)
+            state["encoder"] = Encoder(state["definition"], *self._traits)
         return state["encoder"]
 
 
-def _has_stable_boundaries(definition: dict) -> bool:
-    def steps(stage: str, sequence: str) -> list[dict]:
-        step = definition.get(stage)
-        return step.get(sequence, [step]) if step else []
+def _spells_bytes(definition: dict) -> bool:
+    """Whether each character of a token stands for one byte of the text as it was given."""
+    model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
+    extras = ("unk_token", "byte_fallback", "continuing_subword_prefix", "end_of_word_suffix")
+    is_plain = not definition.get("normalizer") and not any(map(model.get, extras))
+    return is_plain and (model.get("type"), splitter.get("type")) == ("BPE", "ByteLevel")
+
+
+def _strings(words: pa.Array) -> list[str]:
+    return words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
 
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for token_id, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[token_id] = len(token.content) if token.content.isascii() else 0
+    return sizes
+
+
+def _steps(definition: dict, stage: str, sequence: str) -> list[dict]:
+    step = definition.get(stage)
+    return step.get(sequence, [step]) if step else []
+
+
+def _splits_at_marks(definition: dict) -> bool:
+    """Whether a tokenizer that has stable boundaries also parts a letter from a mark after it."""
+    steps = _steps(definition, "pre_tokenizer", "pretokenizers")
+    added = normalize("NFD", "".join(token["content"] for token in definition["added_tokens"]))
+    return all(step["type"] != "WhitespaceSplit" for step in steps) and not set(added) & set(_MARKS)
+
+
+def _has_stable_boundaries(definition: dict) -> bool:
     def is_among(step: dict, known: tuple[dict, ...]) -> bool:
         return any(all(step.get(key) == value for key, value in one.items()) for one in known)
 
-    first, *later = steps("pre_tokenizer", "pretokenizers") or [{}]
+    first, *later = _steps(definition, "pre_tokenizer", "pretokenizers") or [{}]
+    normalisers = _steps(definition, "normalizer", "normalizers")
     return (
         is_among(first, _SPLITTING_STEPS)
-        and all(is_among(step, _LOCAL_STEPS) for step in steps("normalizer", "normalizers") + later)
+        and all(is_among(step, _LOCAL_STEPS) for step in normalisers + later)
         and not definition["model"].get("dropout")
         and not any(
             token["rstrip"] or any(map(str.isspace, token["content"]))

@@ -95,25 +95,29 @@ class _Model:
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds each point."""
         if self._symbol_at is None:
-            self._symbol_at = np.repeat(np.arange(len(self._sizes), dtype=np.int32), self._sizes)
+            symbols = np.arange(len(self._sizes), dtype=np.min_scalar_type(len(self._sizes)))
+            self._symbol_at = np.repeat(symbols, self._sizes)
         is_second = self._guesses[0] > self._guesses[1]
-        boost_starts = self._weight * self._starts.take(self._guesses)
+        boost_starts = self._weight * _at(self._starts, self._guesses)
         boost_starts[0] += self._boosts[1] * is_second
         boost_starts[1] += self._boosts[0] * ~is_second
         boosted = np.minimum(np.maximum(points - boost_starts, 0), self._boosts)
-        return self._symbol_at.take((points - boosted[0] - boosted[1]) // self._weight)
+        return _at(self._symbol_at, (points - boosted[0] - boosted[1]) // self._weight)
 
     def advance(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the start and size of each symbol's interval, and learn from the symbols."""
-        hits = symbols == self._guesses
-        passed, gained = self._boosts * (symbols > self._guesses), self._boosts * hits
+        # A sign shifted through the word is a mask, which is faster than mixing in booleans.
+        hits = (symbols == self._guesses).astype(np.int32)
+        passed, gained = self._boosts & (self._guesses - symbols) >> 31, self._boosts * hits
         indices = symbols.astype(np.int64)
-        start = self._weight * self._starts.take(indices) + passed[0] + passed[1]
-        size = self._weight * self._sizes.take(indices) + gained[0] + gained[1]
-
-        voted = self._entries + (hits & (self._confidence < 3)) - ~hits
-        is_replaced = ~hits & (self._confidence == 0)
-        self._table.put(self._slots, voted + is_replaced * ((symbols << 2) - voted))
+        start = self._weight * _at(self._starts, indices) + passed[0] + passed[1]
+        size = self._weight * _at(self._sizes, indices) + gained[0] + gained[1]
+
+        votes = self._confidence + hits + hits - 1
+        outvoted = votes >> 31
+        guesses = self._guesses ^ ((self._guesses ^ symbols) & outvoted)
+        confidence = votes - outvoted - ((votes + 4) >> 3)
+        self._table[self._slots.ravel()] = (guesses << 2 | confidence).ravel()
         self._slots[0] = (self._slots[1] * _PAIR_FACTOR + indices) & (_PAIR_SLOTS - 1)
         self._slots[1] = indices + _PAIR_SLOTS
         self._recent.append((indices, (self._state * 2 + hits[1]) * 2 + hits[0]))
@@ -124,11 +128,11 @@ class _Model:
         return start, size
 
     def _predict(self) -> None:
-        self._entries = self._table.take(self._slots)
-        self._guesses, self._confidence = self._entries >> 2, self._entries & 3
+        entries = _at(self._table, self._slots)
+        self._guesses, self._confidence = entries >> 2, entries & 3
         agree = self._guesses[0] == self._guesses[1]
         self._state = self._confidence[0] * 8 + self._confidence[1] * 2 + agree
-        weights = self._guess_weights.take(self._state, axis=1)
+        weights = _at(self._guess_weights, self._state)
         self._weight = (1 << _WEIGHT_BITS) - weights[0] - weights[1]
         self._boosts = weights << self._frequency_bits
 
@@ -147,6 +151,11 @@ class _Model:
         self._guess_weights = (right // self._outcomes.sum(axis=1)).astype(np.int32)
 
 
+def _at(table: np.ndarray, indices: np.ndarray) -> np.ndarray:
+    """Entries along the last axis. Indices lie within bounds, so the cheapest check will do."""
+    return table.take(indices, axis=-1, mode="wrap")
+
+
 def _shape(size: int) -> tuple[int, int]:
     lanes = -(-size // _LANE_IDS)
     return lanes, -(-size // lanes)
@@ -163,9 +172,10 @@ def _encode(symbols: np.ndarray, alphabet_size: int) -> tuple[np.ndarray, np.nda
         low += unit * start
         width = unit * size
         narrow = np.flatnonzero(width < 1 << _KEPT_BITS)
-        words[counts[narrow], narrow] = low[narrow] >> _KEPT_BITS
-        counts[narrow] += 1
-        low[narrow] = (low[narrow] & ((1 << _KEPT_BITS) - 1)) << _WORD_BITS
+        written, leaving = counts[narrow], low[narrow]
+        words.ravel()[written * lanes + narrow] = leaving >> _KEPT_BITS
+        counts[narrow] = written + 1
+        low[narrow] = (leaving & ((1 << _KEPT_BITS) - 1)) << _WORD_BITS
         width[narrow] <<= _WORD_BITS
     words[counts, np.arange(lanes)] = -(-low >> _KEPT_BITS)
     longest = counts.max() + 1
