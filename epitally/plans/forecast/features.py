@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from epitally.functions.places import clean_country
 from epitally.functions.series import PLAUSIBLE_JUMP, carried_forward, despiked, gain
+from epitally.operators.balance import deal_out
 from epitally.operators.joins import never_broadcast, null_safe_join
 from epitally.operators.reshape import computed_once
 from epitally.plans.forecast.baselines import HORIZON_DAYS
@@ -49,14 +50,14 @@ def describe_origins(series: DataFrame) -> DataFrame:
 
     ``age`` is the number of days from the origin to the last date. ``level`` and ``week`` are
     ``origin_total`` and ``week_cases`` with gaps filled and one-day errors removed.
+
+    Only whole series are shuffled and stored, each beside the trends of its country. Their origins
+    are many times larger, and are worked out from them on every use.
     """
-    signals = materialize(_signals(series))
-    key = ["country", "age"]
-    means = [
-        F.expr(f"sum(trend_weight * {trend}) / (sum(trend_weight) + 1) AS country_{trend}")
-        for trend in _TRENDS
-    ]
-    return null_safe_join(signals, never_broadcast(signals.groupBy(*key).agg(*means)), key)
+    lines = materialize(_smoothed(series))
+    joined = null_safe_join(lines, never_broadcast(_country_trends(lines)), ["country"])
+    stored = materialize(deal_out(joined, "line_id", "country", "feed"))
+    return _signals(stored, *(f"{trend}_by_age[age] AS country_{trend}" for trend in _TRENDS))
 
 
 def log_ratio(cases: str, base: str, limit: float) -> str:
@@ -82,14 +83,35 @@ def training_set(examples: DataFrame, features: Sequence[str], prior: Sequence[f
     )
 
 
-def _signals(series: DataFrame) -> DataFrame:
-    # The origin's own total has no next day to be checked against, so it is held to a range.
-    highest = f"{_total(1)} + {_cases(1, 8)} + {PLAUSIBLE_JUMP}"
+def _smoothed(series: DataFrame) -> DataFrame:
     return (
-        series.withColumn("country", clean_country())
+        series.select("feed", "line_id", clean_country().alias("country"), "first_date", "totals")
         .transform(computed_once, "carried", carried_forward())
         .transform(computed_once, "smooth", despiked("carried"))
-        .selectExpr("*", "explode(sequence(0, size(totals) - 1)) AS origin")
+    )
+
+
+def _country_trends(lines: DataFrame) -> DataFrame:
+    """One row per country, with the weighted mean of each trend as an array by ``age``."""
+    means = [
+        F.expr(f"sum(trend_weight * {trend}) / (sum(trend_weight) + 1) AS {trend}")
+        for trend in _TRENDS
+    ]
+    return (
+        _signals(lines)
+        .groupBy("country", "age")
+        .agg(*means)
+        .groupBy("country")
+        .agg(F.sort_array(F.collect_list(F.struct("age", *_TRENDS))).alias("means"))
+        .selectExpr("country", *(f"means.{trend} AS {trend}_by_age" for trend in _TRENDS))
+    )
+
+
+def _signals(lines: DataFrame, *more_columns: str) -> DataFrame:
+    # The origin's own total has no next day to be checked against, so it is held to a range.
+    highest = f"{_total(1)} + {_cases(1, 8)} + {PLAUSIBLE_JUMP}"
+    return (
+        lines.selectExpr("*", "explode(sequence(0, size(totals) - 1)) AS origin")
         .withColumn("week_cases", gain(7, "origin"))
         .selectExpr(
             "feed",
@@ -111,6 +133,7 @@ def _signals(series: DataFrame) -> DataFrame:
             f"{_lumpiness('week_before', 7)} AS lumpiness_before",
             f"(week + week_before) / (week + week_before + {_HALF_RELIABLE_CASES}) AS reliability",
             "sqrt(least(week, week_before)) AS trend_weight",
+            *more_columns,
         )
     )
 

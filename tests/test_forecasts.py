@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import timedelta
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from epitally.catalog import jobs
+from epitally.plans.forecast import features
 from epitally.plans.forecast.baselines import smooth_and_extend
 from epitally.plans.forecast.estimates import estimate_recoveries, nowcast
 from epitally.plans.forecast.features import describe_origins
@@ -38,6 +40,7 @@ from tests.support import (
     make_feed,
     make_series,
     moment,
+    plan_of,
     rows_of,
 )
 
@@ -220,3 +223,21 @@ def test_a_history_too_short_to_learn_from_keeps_its_pace(spark, target):
     forecasts = forecast_series(make_series(spark, range(0, 100, 10)), target)
     expected = [90 + 10 * horizon for horizon in range(1, 15)]
     assert [total for (total,) in rows_of(forecasts, "forecast_total")] == pytest.approx(expected)
+
+
+def test_origins_get_their_country_trends_without_being_stored_or_shuffled(spark):
+    paces = [("A", 3), ("A", 1), ("B", 2), (None, 4), (None, 5)]
+    lines = [(("P", name, 1, 1), [pace * i * i + i for i in range(40)]) for name, pace in paces]
+    shorter = make_feed(spark, "deaths", [(("P", "A", 1, 1), [i**3 for i in range(25)])])
+    series = make_feed(spark, "confirmed", lines).daily().union(shorter.daily())
+    with mock.patch.object(features, "materialize", wraps=features.materialize) as store:
+        origins = describe_origins(series)
+    assert max(call.args[0].count() for call in store.call_args_list) == 6
+    assert "Exchange" not in plan_of(origins)
+
+    assert origins.count() == 5 * 40 + 25
+    peers = "OVER (PARTITION BY country, age)"
+    for trend in ("growth", "growth_before", "recent_growth"):
+        mean = f"sum(trend_weight * {trend}) {peers} / (sum(trend_weight) {peers} + 1) AS mean"
+        found = origins.selectExpr("feed", "line_id", "age", f"country_{trend} AS mean")
+        assert_same_rows(found, origins.selectExpr("feed", "line_id", "age", mean))
