@@ -4,6 +4,7 @@ Spark's own multi-line reader gives each file to one task, because a split canno
 begins inside a quoted field. Here every split is read once for both cases. That makes it a function
 from the state before it to the state after it, and a prefix scan over one row per split composes
 those functions. Only the first and last record of each megabyte are shuffled, to join their pieces.
+The others are cut out by their offsets, so Python sees the text only once, as it streams past.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from epitally.functions.csv_text import split_fields
 from epitally.operators.balance import spread
 from epitally.operators.joins import broadcast_if_small
 from epitally.session import materialize
-from epitally.sources.quote_state import CHUNKS, inner_records, to_chunks
+from epitally.sources.quote_state import CHUNKS, to_chunks
 
 CHUNK_BYTES = 1 << 20
 MAX_RECORD_BYTES = 64 << 20
@@ -81,10 +82,15 @@ class CsvRecords:
         """
         wanted = self.splits.drop("modified_at", "records").join(files, "uri")
         splits = broadcast_if_small(materialize(wanted))
-        split = F.arrow_udf(inner_records, "array<binary>")
+        # The one-element array binds the text to a name, or it would be copied for every record.
+        records = """
+            transform(array(text), chunk ->
+                zip_with(inner_records[state].starts, inner_records[state].sizes,
+                         (start, size) -> substring(chunk, start + 1, size)))[0]
+        """
         inner = (
             _placed(spread(self.chunks, *_SPLIT_KEY, "chunk_no"), splits)
-            .withColumn("_records", split("text", "reading.starts_inside"))
+            .withColumn("_records", F.expr(records))
             .selectExpr("*", "posexplode_outer(_records) AS (_at, _text)")
             .withColumn("record_no", F.expr("first_record + _at + 1"))
             .withColumn("line_text", _without_return(F.col("_text").cast("string")))

@@ -25,7 +25,6 @@ _SPLIT = {"uri": pa.string(), "split_start": pa.int64(), "modified_micros": pa.i
 _EDGE = pa.struct({"record_no": pa.int64(), "start": pa.int32(), "size": pa.int32()})
 _READING = pa.struct(
     {
-        "starts_inside": pa.bool_(),
         "first_record": pa.int64(),
         "edges": pa.list_(_EDGE),
         "ends_inside": pa.bool_(),
@@ -33,8 +32,15 @@ _READING = pa.struct(
         "longest_open": pa.int64(),
     }
 )
+_INNER = pa.struct({"starts": pa.list_(pa.int32()), "sizes": pa.list_(pa.int32())})
 CHUNKS = pa.schema(
-    {**_SPLIT, "chunk_no": pa.int64(), "text": pa.binary(), "readings": pa.list_(_READING)}
+    {
+        **_SPLIT,
+        "chunk_no": pa.int64(),
+        "text": pa.binary(),
+        "readings": pa.list_(_READING),
+        "inner_records": pa.list_(_INNER),
+    }
 )
 
 
@@ -79,18 +85,16 @@ def to_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[p
         readers = _SplitReader(is_inside=False), _SplitReader(is_inside=True)
         for chunk_no, (_, text) in enumerate(own):
             pieces = find_pieces(text)
+            inner = [_inner_records(pieces[reader.is_inside][0]) for reader in readers]
             readings = [reader.advance(*pieces[reader.is_inside]) for reader in readers]
             chunk = {**split, "chunk_no": chunk_no, "text": text, "readings": readings}
-            yield pa.RecordBatch.from_pylist([chunk], CHUNKS)
+            yield pa.RecordBatch.from_pylist([{**chunk, "inner_records": inner}], CHUNKS)
 
 
-def inner_records(texts: pa.Array, starts_inside: pa.Array) -> pa.Array:
-    """The records of each chunk but its first and its last, which may reach into other chunks."""
-    records = []
-    for text, is_inside in zip(texts.to_pylist(), starts_inside.to_pylist(), strict=True):
-        bounds, _ = find_pieces(text)[is_inside]
-        records.append([text[start:end] for start, end in bounds[1:-1].tolist()])
-    return pa.array(records, pa.list_(pa.binary()))
+def _inner_records(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and size of each record but the first and last, which may leave their chunk."""
+    starts, ends = bounds[1:-1].T.astype(np.int32, order="C")
+    return starts, ends - starts
 
 
 class _SplitReader:
@@ -101,7 +105,7 @@ class _SplitReader:
         self._records = self._open_bytes = self._longest_open = 0
 
     def advance(self, bounds: np.ndarray, ends_inside: bool) -> tuple:
-        starts_inside, first = self.is_inside, self._records - self.is_inside
+        first = self._records - self.is_inside
         sizes = (bounds[:, 1] - bounds[:, 0]).tolist()
         edges = [(first + at, bounds[at, 0], sizes[at]) for at in {0, len(sizes) - 1} if sizes]
         if sizes:
@@ -109,7 +113,7 @@ class _SplitReader:
             self._longest_open = max(self._longest_open, sizes[0], sizes[-1])
         self._open_bytes = sizes[-1] if ends_inside else 0
         self._records, self.is_inside = first + len(sizes), ends_inside
-        return starts_inside, first, edges, ends_inside, self._records, self._longest_open
+        return first, edges, ends_inside, self._records, self._longest_open
 
 
 def _texts(batch: pa.RecordBatch, chunk_bytes: int) -> Iterator[tuple[dict, bytes]]:

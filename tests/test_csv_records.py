@@ -102,6 +102,17 @@ def test_only_the_edges_of_chunks_are_shuffled(spark, tmp_path):
     assert (rows.count(), records.edge_records.count() <= 12) == (20_000, True)
 
 
+def test_stored_chunks_are_cut_into_records_without_python(spark, tmp_path):
+    text = "name,n\n" + "".join(f'"Рим\n世界 {n}",{n}\n' for n in range(500))
+    (tmp_path / "a.csv").write_text(text, encoding="utf-8")
+    with session_settings(spark, splits_of(2_000)):
+        records = CsvRecords.scan(spark, [str(tmp_path)], chunk_bytes=300)
+    rows = records.rows(records.files().select("uri"))
+    assert not re.search("Python|Arrow", plan_of(rows))
+    expected = [(n, f'"Рим\n世界 {n}",{n}') for n in range(500)]
+    assert rows_of(rows, "record_no", "line_text") == expected
+
+
 def test_a_quote_that_is_never_closed_runs_to_the_end_within_a_bound(spark, tmp_path):
     (tmp_path / "open.csv").write_text('a,b\n1,2\n3,"4\n' + "5,6\n" * 500)
     with session_settings(spark, splits_of(300)):
