@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 
 from epitally.session import shuffle_width
 
+# The rows of a few hundred bytes that one task sorts or groups without having to spill.
+ROWS_PER_TASK = 500_000
+
 
 def spread(scan: DataFrame, *by: str) -> DataFrame:
     """Put all cores to work on a scan or micro-batch of few files; larger ones stay as they are."""
@@ -21,3 +26,11 @@ def deal_out(lines: DataFrame, *by: str) -> DataFrame:
     to split, and still be a third of the work that follows.
     """
     return lines.repartition(shuffle_width(lines.sparkSession), *by)
+
+
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """A shuffle width that grows with the ``rows``, so that the share of one task does not.
+
+    Adaptive execution goes by compressed bytes, which say little about rows that repeat each other.
+    """
+    return max(shuffle_width(spark), math.ceil(rows / rows_per_task))

@@ -15,9 +15,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epitally.operators.balance import tasks_for
 from epitally.operators.joins import broadcast_if_small
 from epitally.operators.reshape import computed_once, quoted
-from epitally.session import materialize, shuffle_width
+from epitally.session import materialize
 from epitally.sources.file_order import with_rows_before
 from epitally.sources.files import find_files, write_line
 from epitally.sources.stored import JSON_WITH_NULLS, StoredTable
@@ -26,6 +27,8 @@ from epitally.sources.stored import JSON_WITH_NULLS, StoredTable
 _MAX_PARTS = 99_999
 _CLOSING_PART = f"part-{_MAX_PARTS}-end.txt"
 _ASCII_JSON = {**JSON_WITH_NULLS, "writeNonAsciiCharacterAsCodePoint": "true"}
+# Offsets are summed within blocks of this many elements, however large a part or split is.
+_BLOCK_ELEMENTS = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -70,20 +73,24 @@ class JsonDocument:
                 F.concat(F.when(is_element, opening).otherwise(""), "value").alias("text"),
                 is_element.cast("int").alias("elements"),
             )
-        ).withColumn("bytes", F.octet_length("text"))
-        split_key = ["uri", "split_start"]
-        splits = pieces.groupBy(split_key).sum("elements", "bytes")
-        for unit in ("elements", "bytes"):
-            placed = with_rows_before(splits, f"sum({unit})", then_by=["split_start"])
-            splits = placed.withColumnRenamed("rows_before", f"{unit}_before")
-
-        def position(unit: str) -> Column:
-            in_split = F.sum(unit).over(Window.partitionBy(split_key).orderBy("counter"))
-            return F.col(f"{unit}_before") + in_split - F.col(unit)
-
-        located = pieces.join(broadcast_if_small(materialize(splits)), split_key).select(
-            position("elements").alias("element_no"),
-            position("bytes").alias("byte_offset"),
+        ).selectExpr("*", "octet_length(text) AS bytes", f"counter DIV {_BLOCK_ELEMENTS} AS block")
+        block_key, units = ["uri", "split_start", "block"], ("elements", "bytes")
+        blocks = pieces.groupBy(block_key).sum(*units)
+        for unit in units:
+            placed = with_rows_before(blocks, f"sum({unit})", then_by=block_key[1:])
+            blocks = placed.withColumnRenamed("rows_before", f"{unit}_before")
+        blocks = materialize(blocks)
+        tasks = tasks_for(self.spark, blocks.select(F.sum("sum(elements)")).first()[0] or 0)
+
+        def in_block(unit: str) -> Column:
+            window = Window.partitionBy(block_key[::-1]).orderBy("counter")
+            return (F.sum(unit).over(window) - F.col(unit)).alias(f"{unit}_in_block")
+
+        dealt = pieces.repartition(tasks, *block_key) if tasks > 1 else pieces
+        summed = dealt.select("*", *map(in_block, units))
+        located = summed.join(broadcast_if_small(blocks), block_key).select(
+            F.expr("elements_before + elements_in_block AS element_no"),
+            F.expr("bytes_before + bytes_in_block AS byte_offset"),
             F.expr("left(text, bytes - int(endswith(text, ','))) AS json_record"),
             "elements",
         )
@@ -93,11 +100,12 @@ class JsonDocument:
 
     def _write(self, rows: DataFrame, order_by: str, folder: str) -> None:
         key = F.col(quoted(order_by))
-        first, last, nulls = rows.select(F.min(key), F.max(key), F.count_if(key.isNull())).first()
+        extent = rows.select(F.min(key), F.max(key), F.count(key), F.count_if(key.isNull()))
+        first, last, count, nulls = extent.first()
         if nulls:
             raise ValueError(f"{order_by} is null in {nulls} rows, which so have no place in order")
         if first is not None:
-            parts = min(shuffle_width(self.spark), _MAX_PARTS)
+            parts = min(tasks_for(self.spark, count), _MAX_PARTS)
             part_no = f"int(({quoted(order_by)} - {first}L) DIV {(last - first) // parts + 1}L)"
             members = list(map(quoted, self.table.columns))
             in_order = rows.repartitionById(parts, F.expr(part_no)).sortWithinPartitions(key)

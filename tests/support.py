@@ -138,6 +138,13 @@ def stored_rows_read() -> Iterator[list[int]]:
         yield sizes
 
 
+def largest_partition(result: DataFrame) -> int:
+    """The most rows that one task returns when all columns are computed."""
+    digests = result.selectExpr("spark_partition_id() AS task", "xxhash64(*) AS digest")
+    sizes = digests.groupBy("task").agg({"*": "count", "digest": "max"})
+    return max(row["count(1)"] for row in sizes.collect())
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as text:

@@ -14,7 +14,7 @@ from epitally.plans.panel.publishing import refresh_document
 from epitally.session import session_settings
 from epitally.sources.json_document import JsonDocument
 from epitally.sources.tables import FEEDS, small_table
-from tests.support import PLACE_HEADER, assert_scalable_plan, write_download
+from tests.support import PLACE_HEADER, assert_scalable_plan, largest_partition, write_download
 
 SCHEMA = "`a/b` string, key bigint, total double"
 NAMES = [
@@ -55,6 +55,18 @@ def test_the_parts_join_into_the_very_text_of_the_array(spark, target, partition
     assert not rows
 
 
+def test_a_longer_document_is_written_and_read_by_more_tasks(spark, target):
+    document = JsonDocument(spark, target, "id bigint")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        document.replace(spark.range(100_000, 700_000), "id")
+        elements = document.elements()
+        assert largest_partition(elements) <= 500_000
+    assert len(document.parts()) == 3
+    step = len('{"id":100000},')
+    placed = elements.where(f"element_no = id - 100000 AND byte_offset = 1 + {step} * element_no")
+    assert placed.count() == 600_000
+
+
 def test_nothing_published_and_an_empty_array(spark, target):
     document = JsonDocument(spark, target, SCHEMA)
     assert (document.parts(), document.elements().collect()) == ([], [])
