@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epitally.operators.balance import tasks_for
+
 BROADCAST_BYTES = 32 << 20
 
 
@@ -29,18 +31,24 @@ def null_safe_join(
 def join_one_to_one(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Join tables that must each hold every value of ``key`` exactly once, and fail if they do not.
 
-    The sides are counted in the shuffle that the join needs anyway.
+    Both sides meet in one shuffle, which has more tasks the more rows they have. One grouping then
+    counts and pairs them. A null key matches nothing.
     """
-
-    def counted(rows: DataFrame, side: str) -> DataFrame:
-        values = [F.first(name).alias(name) for name in rows.columns if name != key]
-        return rows.groupBy(key).agg(*values, F.count("*").alias(side))
-
-    message = f"""concat('{key} ', nvl(string(`{key}`), 'NULL'), ' occurs ', nvl(_left, 0),
-                         ' times on the left and ', nvl(_right, 0), ' times on the right')"""
-    joined = counted(left, "_left").join(counted(right, "_right"), key, "full")
-    checked = joined.where(f"IF(_left = 1 AND _right = 1, true, raise_error({message}))")
-    return checked.drop("_left", "_right")
+    sides, values = [], []
+    for rows, side in ((left, "_left"), (right, "_right")):
+        renamed = {name: f"{side}_{at}" for at, name in enumerate(rows.columns) if name != key}
+        sides.append(rows.withColumnsRenamed(renamed).withColumn(side, F.lit(True)))
+        values += [F.first(own, ignorenulls=True).alias(name) for name, own in renamed.items()]
+    both = sides[0].unionByName(sides[1], allowMissingColumns=True)
+    joined = (
+        both.repartition(tasks_for(both.sparkSession, both.count()), key)
+        .groupBy(key)
+        .agg(*values, F.count("_left").alias("_left"), F.count("_right").alias("_right"))
+    )
+    message = f"""concat('{key} ', nvl(string(`{key}`), 'NULL'), ' occurs ', _left,
+                         ' times on the left and ', _right, ' times on the right')"""
+    is_pair = f"_left = 1 AND _right = 1 AND `{key}` IS NOT NULL"
+    return joined.where(f"IF({is_pair}, true, raise_error({message}))").drop("_left", "_right")
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from epitally.operators.proximity import Ball, Square, link_nearby, summarize_ne
 from epitally.operators.reshape import rewrap, unpivot
 from epitally.session import session_settings
 from epitally.sources.tables import small_table
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, largest_partition, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -211,3 +211,20 @@ def test_a_one_to_one_join_fails_on_a_missing_or_repeated_key(spark, keys, probl
     right = small_table(spark, [(key, "x") for key in keys], "id bigint, other string")
     with pytest.raises(PySparkException, match=problem):
         join_one_to_one(spark.range(1, 3), right, "id").count()
+
+
+def test_a_one_to_one_join_keeps_null_values_and_refuses_null_keys(spark):
+    left = small_table(spark, [(1, None), (2, "b"), (None, "c")], "id bigint, name string")
+    right = small_table(spark, [(2, None), (1, 0.5), (None, 1.5)], "id bigint, total double")
+    joined = join_one_to_one(left.dropna(subset="id"), right.dropna(subset="id"), "id")
+    assert rows_of(joined) == [(1, None, 0.5), (2, "b", None)]
+    with pytest.raises(PySparkException, match="id NULL occurs"):
+        join_one_to_one(left, right, "id").count()
+
+
+def test_a_longer_one_to_one_join_is_shared_by_more_tasks(spark):
+    left, right = (spark.range(600_000).selectExpr("id", f"-id AS {name}") for name in "ab")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        joined = join_one_to_one(left, right, "id")
+        assert largest_partition(joined) <= 250_000
+    assert joined.where("a = -id AND b = -id").count() == 600_000
