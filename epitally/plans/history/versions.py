@@ -16,12 +16,18 @@ from pyspark.sql import functions as F
 
 from epitally.functions.constants import constant, lookup
 from epitally.functions.places import PLACE, PLACE_SCHEMA, clean_places
-from epitally.operators.joins import last_per_key, never_broadcast, null_safe_join
+from epitally.operators.balance import tasks_for
+from epitally.operators.joins import (
+    broadcast_if_small,
+    last_per_key,
+    never_broadcast,
+    null_safe_join,
+)
 from epitally.operators.reshape import unpack
 from epitally.plans.history.arrivals import Arrivals
 from epitally.session import materialize, work_folder
 from epitally.sources.downloads import FILE_KEY, Downloads, read_downloads
-from epitally.sources.partitioned import PartitionedTable, by_day
+from epitally.sources.partitioned import ARRANGEMENT, PartitionedTable, period_of
 from epitally.sources.reports import ENTRY_KEY, SERIES_KEY
 from epitally.sources.stored import DELETED, StoredTable
 from epitally.sources.tables import small_table
@@ -37,6 +43,9 @@ HISTORY_SCHEMA = (
     "to_snapshot_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz"
 )
 
+# The days of a series lie side by side in a partition, where its place takes up space only once.
+_BY_WEEK = period_of("report_date", 7)
+
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of totals current from successive downloads, and return the change log."""
@@ -68,7 +77,7 @@ def total_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def extend_history(downloads: Downloads, target: str) -> DataFrame:
     """Close and open versions for each new usable download, and return the whole history."""
     path, key = f"{target}/history", (*ENTRY_KEY, "version_no")
-    history = PartitionedTable(downloads.spark, path, HISTORY_SCHEMA, by_day("report_date"), key)
+    history = PartitionedTable(downloads.spark, path, HISTORY_SCHEMA, _BY_WEEK, key)
     for number, job, changes in pending_changes(downloads, target):
         fetched = {snapshot.snapshot_id: snapshot.fetched_at for snapshot in job.snapshots}
         events = changes.select(
@@ -77,7 +86,9 @@ def extend_history(downloads: Downloads, target: str) -> DataFrame:
             F.expr("snapshot_id AS from_snapshot_id"),
             lookup("snapshot_id", fetched, "string").cast("timestamp_ntz").alias("valid_from"),
         )
-        history.write(_versions(events, history.read_near(events, number)), number)
+        entries = _with_latest_versions(events, history.read_near(events, number))
+        arranged = history.arrange(entries, SERIES_KEY, tasks_for(history.spark, events.count()))
+        history.write(_versions(arranged), number, is_arranged=True)
     return history.read()
 
 
@@ -135,7 +146,7 @@ def _values(downloads: Downloads, calendar: Sequence[date]) -> DataFrame:
     """One row per snapshot, feed and cleaned place, with a total for each day of the calendar."""
     key = (*SERIES_KEY, "snapshot_id")
     lines = materialize(_on_calendar(downloads, calendar).select(*key, "line_id", "totals"))
-    repeated = lines.groupBy(*key).count().where("count > 1")
+    repeated = broadcast_if_small(materialize(lines.groupBy(*key).count().where("count > 1")))
     merged = (
         unpack(null_safe_join(lines, repeated, key, "semi"))
         .groupBy(*key, "day_no")
@@ -162,13 +173,19 @@ def _on_calendar(downloads: Downloads, calendar: Sequence[date]) -> DataFrame:
     return clean_places(lines).withColumn("totals", F.expr(leftmost))
 
 
-def _versions(events: DataFrame, history: DataFrame) -> DataFrame:
-    """The versions that the events open or close. An event without a total only closes one."""
+def _with_latest_versions(events: DataFrame, history: DataFrame) -> DataFrame:
+    """The events, and the last stored version of each entry that they touch."""
     touched = null_safe_join(history, never_broadcast(events), ENTRY_KEY, "semi")
     latest = last_per_key(touched, ENTRY_KEY, ["version_no"])
-    in_order = Window.partitionBy(*ENTRY_KEY).orderBy("from_snapshot_id")
+    return latest.unionByName(events, allowMissingColumns=True)
+
+
+def _versions(arranged: DataFrame) -> DataFrame:
+    """The versions that the events open or close. An event without a total only closes one."""
+    entry = Window.partitionBy(*ARRANGEMENT, "report_date", *SERIES_KEY)
+    in_order = entry.orderBy("from_snapshot_id")
     counts_as = F.expr("nvl(version_no, IF(total IS NULL, 0, 1))")
-    versions = latest.unionByName(events, allowMissingColumns=True).withColumns(
+    versions = arranged.withColumns(
         {
             "version_no": F.sum(counts_as).over(in_order).cast("int"),
             "to_snapshot_id": F.nvl("to_snapshot_id", F.lead("from_snapshot_id").over(in_order)),

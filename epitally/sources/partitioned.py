@@ -23,6 +23,10 @@ from epitally.sources.files import find_files, first_line, write_line
 from epitally.sources.stored import DELETED
 from epitally.sources.tables import small_table
 
+# The columns that arranged rows are dealt out by: their partition, and a hash of their group.
+GROUP = "_group"
+ARRANGEMENT = ("part", GROUP)
+
 _MARKER = "_ADDITION"
 _BUCKETS_PER_TASK = 2
 _PERIOD_ZERO = "DATE '1970-01-12'"
@@ -98,17 +102,29 @@ class PartitionedTable:
         """Add the number of the partition that each of ``rows`` belongs to."""
         return rows.withColumn(name, F.expr(self._state(before).partitioning))
 
-    def write(self, changes: DataFrame, batch: int | None = None) -> None:
+    def arrange(self, rows: DataFrame, group_by: Sequence[str], tasks: int) -> DataFrame:
+        """Deal ``rows`` out evenly in partition order, keeping a group's rows in each together.
+
+        Windows and groupings whose keys include :data:`ARRANGEMENT` then need no shuffle of their
+        own, and neither does writing their result.
+        """
+        keyed = self.with_partition(rows, "part").withColumn(GROUP, F.xxhash64(*group_by))
+        return keyed.repartitionByRange(tasks, *ARRANGEMENT)
+
+    def write(
+        self, changes: DataFrame, batch: int | None = None, is_arranged: bool = False
+    ) -> None:
         """Add rows, at most one per key, of which those with a true ``is_deleted`` remove theirs.
 
-        A batch number that was already written is a replay, and is ignored.
+        A batch number that was already written is a replay, and is ignored. What ``is_arranged``
+        comes from :meth:`arrange`, still has its ``part``, and is written where it lies.
         """
         state = self._state(None if batch is None else batch + 1)
         batch = state.batch + 1 if batch is None else batch
         if batch <= state.batch:
             return
         folders = dict(state.folders)
-        attempt, added = self._save(changes, batch, state.partitioning)
+        attempt, added = self._save(changes, batch, state.partitioning, is_arranged)
         for partition in added:
             folders[partition] = [*folders.get(partition, []), attempt]
         if crowded := [own for own in added if len(folders[own]) > self.compact_after]:
@@ -154,15 +170,18 @@ class PartitionedTable:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
-    def _save(self, rows: DataFrame, batch: int, partitioning: str) -> tuple[str, list[int]]:
+    def _save(
+        self, rows: DataFrame, batch: int, partitioning: str, is_arranged: bool = False
+    ) -> tuple[str, list[int]]:
         """Write rows to a new attempt folder, and return that and the partitions in it."""
         attempt = f"batch={batch}/attempt={uuid.uuid4().hex}"
         is_deleted = DELETED if DELETED in rows.columns else f"false AS {DELETED}"
-        (
-            rows.selectExpr(*self.columns, is_deleted, f"{partitioning} AS part")
-            .hint("rebalance", "part")
-            .sortWithinPartitions("part", *self.sort_by)
-            .write.parquet(f"{self.path}/{attempt}", partitionBy="part")
-        )
+        if is_arranged:
+            dealt = rows.selectExpr(*self.columns, is_deleted, "part")
+        else:
+            placed = rows.selectExpr(*self.columns, is_deleted, f"{partitioning} AS part")
+            dealt = placed.hint("rebalance", "part")
+        in_order = dealt.sortWithinPartitions("part", *self.sort_by)
+        in_order.write.parquet(f"{self.path}/{attempt}", partitionBy="part")
         written = find_files(self.spark, self.path, f"{attempt}/part=*")
         return attempt, [int(folder.rpartition("=")[2]) for folder in written]

@@ -16,7 +16,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from epitally.functions.dates import header_label
 from epitally.sources.feeds import Feed
@@ -152,6 +152,19 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Note the physical plan of every write to a partitioned table within the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched_write(writer: DataFrameWriter, path: str, **options: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", watched_write):
+        yield plans
+
+
 def assert_scalable_plan(result: DataFrame) -> None:
     """No cross join, row-by-row Python or global sort; no series broadcast or rebuilt per day."""
     plan = plan_of(result)

@@ -7,13 +7,14 @@ from pathlib import Path
 
 import pytest
 
-from epitally.plans.history import merging
+from epitally.plans.history import merging, versions
 from epitally.plans.history.arrivals import Arrivals
 from epitally.plans.history.identity import assign_stable_ids, id_register
 from epitally.plans.history.merging import invalid_reports, merge_reports, start_from_feeds
 from epitally.plans.history.versions import apply_snapshots, extend_history, totals_table
 from epitally.sources.downloads import read_downloads
 from epitally.sources.feeds import read_series
+from epitally.sources.partitioned import by_day
 from epitally.sources.reports import clean_reports, read_reports
 from epitally.sources.tables import FEEDS
 from epitally.statements import statement
@@ -26,6 +27,7 @@ from tests.support import (
     moment,
     rows_of,
     stored_rows_read,
+    written_plans,
 )
 
 
@@ -46,6 +48,21 @@ def test_history_grows_one_snapshot_at_a_time(downloads, target, stated):
     assert_same_rows(history, stated("total_history"))
 
 
+def test_versions_are_shuffled_once_and_stored_by_week(downloads, target):
+    with written_plans() as plans:
+        history = extend_history(downloads, target)
+    assert [plan.count("- Exchange ") for plan in plans] == [1]
+    weeks = {own.isocalendar()[:2] for (own,) in rows_of(history, "report_date")}
+    assert len(list(Path(target).glob("history/*/*/part=*"))) == len(weeks)
+
+
+def test_a_history_that_is_stored_by_day_can_be_extended(downloads, target, stated, monkeypatch):
+    with monkeypatch.context() as daily:
+        daily.setattr(versions, "_BY_WEEK", by_day("report_date"))
+        extend_history(downloads.only(downloads.ids[:2]), target)
+    assert_same_rows(extend_history(downloads, target), stated("total_history"))
+
+
 def test_changes_survive_a_stop_between_the_log_and_the_totals(spark, downloads, target, stated):
     apply_snapshots(downloads.only([-1, 2]), target)
     shutil.rmtree(f"{target}/totals/batch=2")
