@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from epitally.operators.balance import tasks_for
 from epitally.operators.joins import null_safe_join
 from epitally.session import materialize, shuffle_width
 
@@ -173,6 +174,17 @@ def with_rank(
     return ranked.withColumn(name, rank).drop("_descending", "_in_group", "_in_tie")
 
 
+def gather(rows: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    """Bring each group into one task, so that all groupings within it share a single shuffle.
+
+    If a group may be too large for that, the rows stay where they are, to be reduced there first.
+    """
+    sizes = _bucket_sizes(rows, group_by)
+    tasks = tasks_for(rows.sparkSession, sum(sizes))
+    is_even = not _exceeds_share(sizes, shuffle_width(rows.sparkSession))
+    return rows.repartition(tasks, *group_by) if is_even else rows
+
+
 def _stored_blocks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Sort into blocks. Their bounds come from a sample, so they are stored before any use."""
     ranges = rows.repartitionByRange(shuffle_width(rows.sparkSession), *columns)
@@ -213,7 +225,14 @@ def _across_blocks(group_by: Sequence[str]) -> WindowSpec:
 
 def _has_large_group(rows: DataFrame, group_by: Sequence[str]) -> bool:
     """Whether some group may exceed one task's share, judged from the sizes of hash buckets."""
+    return _exceeds_share(_bucket_sizes(rows, group_by), shuffle_width(rows.sparkSession))
+
+
+def _bucket_sizes(rows: DataFrame, group_by: Sequence[str]) -> list[int]:
     width = shuffle_width(rows.sparkSession)
     bucket = F.pmod(F.xxhash64(*group_by), F.lit(width * _PROBE_BUCKETS_PER_PARTITION))
-    sizes = [size for _, size in rows.groupBy(bucket).count().collect()]
-    return max(sizes, default=0) > max(sum(sizes) / width, SMALL_GROUP)
+    return [size for _, size in rows.groupBy(bucket).count().collect()]
+
+
+def _exceeds_share(sizes: Sequence[int], tasks: int) -> bool:
+    return max(sizes, default=0) > max(sum(sizes) / tasks, SMALL_GROUP)

@@ -5,6 +5,9 @@ the dates, totals and daily counts as arrays, beside the starting totals and the
 merged in. A merge reads only the periods and buckets that it hears of, rewrites only the rows that
 it changes, and never shuffles single cells. The one count in each period that depends on earlier
 periods is completed on reading, so a merge never has to look beyond its own.
+
+Rows are dealt out to their partitions before their dates, totals and counts are worked out, and are
+written where they then lie.
 """
 
 from __future__ import annotations
@@ -14,11 +17,15 @@ from pyspark.sql import functions as F
 
 from epitally.functions.places import PLACE, PLACE_SCHEMA
 from epitally.functions.series import carried_forward, last_known
-from epitally.operators.joins import aggregate_by, never_broadcast, null_safe_join
+from epitally.operators.balance import tasks_for
+from epitally.operators.joins import aggregate_by
+from epitally.operators.ordering import gather
 from epitally.operators.reshape import computed_once, unpack
 from epitally.session import materialize, work_folder
 from epitally.sources.feeds import first_line_per_place, read_series
 from epitally.sources.partitioned import (
+    ARRANGEMENT,
+    GROUP,
     PartitionedTable,
     by_period_and_bucket,
     period_of,
@@ -43,7 +50,10 @@ _SCHEMA = (
     f"daily_counts array<double>, first_date date, start_totals array<double>, reports {_REPORTS}"
 )
 _PERIOD_DAYS = 56
+# A period's arrays take a few kilobytes.
+_PERIODS_PER_TASK = 50_000
 _ROW_KEY = (*SERIES_KEY, "period")
+_SOURCES = ("first_date", "start_totals", "reports")
 _START_DATES = "transform(start_totals, (total, i) -> date_add(first_date, i))"
 
 
@@ -67,10 +77,15 @@ def start_from_feeds(series: DataFrame, target: str) -> None:
             "first_date + greatest(since, 0) AS first_date",
             f"slice(totals, greatest(since, 0) + 1, {_PERIOD_DAYS} + least(since, 0)) AS totals",
         )
+    )
+    table = _series_table(series.sparkSession, target)
+    periods = series.selectExpr(f"nvl(sum({last} - {first} + 1), 0)").first()[0]
+    rows = (
+        _arranged(table, start, periods)
         .selectExpr("*", "totals AS start_totals", f"CAST(array() AS {_REPORTS}) AS reports")
+        .withColumn("dates", F.expr(_START_DATES))
     )
-    rows = _with_daily_counts(start.withColumn("dates", F.expr(_START_DATES)))
-    _series_table(series.sparkSession, target).write(rows, batch=0)
+    table.write(_with_daily_counts(rows), batch=0, is_arranged=True)
 
 
 def merge_reports(reports: DataFrame, target: str) -> DataFrame:
@@ -84,24 +99,22 @@ def merge_reports(reports: DataFrame, target: str) -> DataFrame:
     table = _series_table(spark, target)
     by_series = "collect_list(struct(report_date, published_at, report_id, total)) AS incoming"
     period = F.expr(period_of("report_date", _PERIOD_DAYS))
-    current = current_reports(reports).withColumn("period", period)
+    current = current_reports(gather(reports, SERIES_KEY)).withColumn("period", period)
     incoming = materialize(aggregate_by(current, _ROW_KEY, by_series))
-    keys = incoming.select(*_ROW_KEY)
-    touched = null_safe_join(table.read_near(keys), keys, _ROW_KEY, "semi")
-    changed = _overlay(null_safe_join(incoming, never_broadcast(touched), _ROW_KEY, "left"))
-    table.write(_with_daily_counts(changed))
+    table.write(_with_daily_counts(_overlay(_with_stored(incoming, table))), is_arranged=True)
     return merged_totals(spark, target)
 
 
 def merged_totals(spark: SparkSession, target: str) -> DataFrame:
     """The stored table, with how each total compares to the one that it started with."""
-    in_series = Window.partitionBy(*SERIES_KEY).orderBy("period")
+    in_series = Window.partitionBy(GROUP, *SERIES_KEY).orderBy("period")
     earlier = in_series.rowsBetween(Window.unboundedPreceding, -1)
     opening = {
         "brought_forward": F.last(last_known(), ignorenulls=True).over(earlier),
         "first_known": F.expr("array_position(transform(totals, x -> x IS NOT NULL), true) - 1"),
     }
-    cells = unpack(_series_table(spark, target).read().withColumns(opening), position="i")
+    periods = _series_table(spark, target).read_grouped(SERIES_KEY, _PERIODS_PER_TASK)
+    cells = unpack(periods.withColumns(opening), position="i")
     return cells.selectExpr("*", "datediff(dates[i], first_date) AS start_no").selectExpr(
         "feed",
         *PLACE,
@@ -119,6 +132,19 @@ def invalid_reports(spark: SparkSession, target: str) -> StoredTable:
     return StoredTable(spark, f"{target}/invalid", OUTCOME_SCHEMA, ["report_id"])
 
 
+def _arranged(table: PartitionedTable, rows: DataFrame, periods: int) -> DataFrame:
+    return table.arrange(rows, SERIES_KEY, tasks_for(table.spark, periods, _PERIODS_PER_TASK))
+
+
+def _with_stored(incoming: DataFrame, table: PartitionedTable) -> DataFrame:
+    """The incoming periods, arranged for the table and each beside what it holds of them."""
+    stored = table.read_near(incoming).select(*_ROW_KEY, *_SOURCES)
+    both = incoming.unionByName(stored, allowMissingColumns=True)
+    sides = [f"first({name}, true) AS {name}" for name in ("incoming", *_SOURCES)]
+    arranged = _arranged(table, both, both.count())
+    return aggregate_by(arranged, [*ARRANGEMENT, *_ROW_KEY], *sides).where("incoming IS NOT NULL")
+
+
 def _overlay(series: DataFrame) -> DataFrame:
     """The series in which an ``incoming`` report is the newest of its date, with new totals."""
     last_of_date = "filter(pooled, (r, i) -> NOT r.report_date <=> get(pooled, i + 1).report_date)"
@@ -128,7 +154,7 @@ def _overlay(series: DataFrame) -> DataFrame:
         computed_once(series, "pooled", "sort_array(concat(incoming, nvl(reports, array())))")
         .transform(computed_once, "winners", last_of_date)
         .where("winners IS DISTINCT FROM reports")
-        .selectExpr(*_ROW_KEY, "first_date", "start_totals", "winners AS reports")
+        .selectExpr("part", *_ROW_KEY, "first_date", "start_totals", "winners AS reports")
         .transform(computed_once, "reported", "map_from_arrays(reports.report_date, reports.total)")
         .transform(computed_once, "dates", dates)
         .transform(computed_once, "totals", f"transform(dates, day -> {total})")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from epitally.operators.balance import tasks_for
 from epitally.operators.joins import null_safe_join
 from epitally.session import shuffle_width
 from epitally.sources.files import find_files, first_line, write_line
@@ -98,6 +99,24 @@ class PartitionedTable:
         touched = rows.selectExpr(state.partitioning).distinct().collect() if state.folders else []
         return self._read(state.folders, [partition for (partition,) in touched])
 
+    def read_grouped(self, group_by: Sequence[str], rows_per_task: int) -> DataFrame:
+        """The whole table, dealt out by small groups of its key and sorted by the rest of it.
+
+        Superseded rows are dropped in that same shuffle, and a window over :data:`GROUP` and
+        ``group_by`` needs no other.
+        """
+        folders = self._state(None).folders
+        stored = self._scan([path for chain in self._chains(folders, folders) for path in chain])
+        rest = [name for name in self.key if name not in group_by]
+        in_order = Window.partitionBy(GROUP, *group_by).orderBy(*rest, "batch")
+        return (
+            stored.withColumn(GROUP, F.xxhash64(*group_by))
+            .repartition(tasks_for(self.spark, stored.count(), rows_per_task), GROUP)
+            .withColumn("_next", F.lead(F.struct(*rest)).over(in_order))
+            .where(~F.struct(*rest).eqNullSafe(F.col("_next")) & ~F.col(DELETED))
+            .select(GROUP, *self.columns)
+        )
+
     def with_partition(self, rows: DataFrame, name: str, before: int | None = None) -> DataFrame:
         """Add the number of the partition that each of ``rows`` belongs to."""
         return rows.withColumn(name, F.expr(self._state(before).partitioning))
@@ -149,11 +168,16 @@ class PartitionedTable:
         batches = sorted((int(folder.rpartition("=")[2]) for folder in folders), reverse=True)
         yield from (batch for batch in batches if before is None or batch < before)
 
-    def _read(self, folders: Mapping[int, list[str]], partitions: Iterable[int]) -> DataFrame:
-        chains = [
+    def _chains(
+        self, folders: Mapping[int, list[str]], partitions: Iterable[int]
+    ) -> list[list[str]]:
+        return [
             [f"{self.path}/{attempt}/part={partition}" for attempt in folders[partition]]
             for partition in folders.keys() & partitions
         ]
+
+    def _read(self, folders: Mapping[int, list[str]], partitions: Iterable[int]) -> DataFrame:
+        chains = self._chains(folders, partitions)
         if not self.key:
             return self._scan([path for chain in chains for path in chain]).select(*self.columns)
         rows = self._scan([chain[0] for chain in chains])

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from epitally.operators.ordering import gather
 from epitally.plans.history import merging, versions
 from epitally.plans.history.arrivals import Arrivals
 from epitally.plans.history.identity import assign_stable_ids, id_register
@@ -15,7 +16,7 @@ from epitally.plans.history.versions import apply_snapshots, extend_history, tot
 from epitally.sources.downloads import read_downloads
 from epitally.sources.feeds import read_series
 from epitally.sources.partitioned import by_day
-from epitally.sources.reports import clean_reports, read_reports
+from epitally.sources.reports import SERIES_KEY, clean_reports, current_reports, read_reports
 from epitally.sources.tables import FEEDS
 from epitally.statements import statement
 from tests.support import (
@@ -25,6 +26,7 @@ from tests.support import (
     input_table,
     make_feed,
     moment,
+    plan_of,
     rows_of,
     stored_rows_read,
     written_plans,
@@ -106,6 +108,22 @@ def test_reports_merge_in_any_order_and_twice(spark, awkward_dir, target, stated
     assert_same_rows(invalid_reports(spark, target).read(), refused)
 
 
+def test_merged_periods_are_shuffled_once_to_write_and_once_to_read(spark, awkward_dir, target):
+    start_from_feeds(read_series(spark, awkward_dir, *FEEDS), target)
+    with written_plans() as plans:
+        merged = merge_reports(read_reports(spark, awkward_dir), target)
+    assert [plan.count("- Exchange ") for plan in (*plans, plan_of(merged))] == [1, 1]
+
+
+@pytest.mark.parametrize(("places", "shuffles"), [(1_000, 1), (1, 2)])
+def test_reports_are_gathered_by_series_unless_one_has_too_many(spark, places, shuffles):
+    rows = [(n, moment(n), "deaths", "P", "C", 1, n % places, "1/1/24", n) for n in range(2_000)]
+    reports = clean_reports(spark.createDataFrame(input_table("case_reports", rows)))
+    newest = current_reports(gather(reports, SERIES_KEY)).groupBy(*SERIES_KEY).sum("total")
+    assert plan_of(newest).count("- Exchange ") == shuffles
+    assert rows_of(newest, "sum(total)") == [(n,) for n in range(2_000 - places, 2_000)]
+
+
 @pytest.mark.parametrize("days", [20, 300])
 def test_a_new_day_reads_one_row_per_place_after_any_history(spark, target, monkeypatch, days):
     places = [("P", "C", 1, number) for number in range(20)]
