@@ -32,9 +32,9 @@ _PARSED_NAMES = ["date_ms" if column == "report_date" else column for column in
 
 
 def daily_panel_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the daily panel as JSON records and return what the files hold."""
+    """Publish the daily panel as gzipped JSON records and return what the files hold."""
     folder = work_folder(spark, "panel-json")
-    export_json(daily_panel(spark, data_dir), folder)
+    export_json(daily_panel(spark, data_dir), folder, compression="gzip")
     return read_json_export(spark, folder)
 
 
@@ -56,9 +56,13 @@ def to_json_records(panel: DataFrame) -> DataFrame:
     return panel.select("row_key", record.alias("json_record"))
 
 
-def export_json(panel: DataFrame, folder: str) -> str:
-    """Replace the JSON export in ``folder`` whole, and return the folder of its new files."""
-    export = _json_export(panel.sparkSession, folder)
+def export_json(panel: DataFrame, folder: str, compression: str | None = None) -> str:
+    """Replace the JSON export in ``folder`` whole, and return the folder of its new files.
+
+    Every record repeats the member names and its place, so a ``compression`` such as ``gzip`` saves
+    most of the space. :func:`read_json_export` reads either form.
+    """
+    export = _json_export(panel.sparkSession, folder, compression)
     export.replace(panel.select(*_json_members()))
     return export.live_folders()[0]
 
@@ -123,8 +127,8 @@ def _json_value(column: str, kind: str) -> str:
     return column
 
 
-def _json_export(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, folder, _JSON_SCHEMA, file_format="json")
+def _json_export(spark: SparkSession, folder: str, compression: str | None = None) -> StoredTable:
+    return StoredTable(spark, folder, _JSON_SCHEMA, file_format="json", compression=compression)
 
 
 def _csv_export(spark: SparkSession, folder: str) -> StoredTable:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from epitally.operators.balance import ROWS_PER_TASK
 from epitally.operators.joins import null_safe_join
 from epitally.operators.reshape import quoted
 from epitally.sources.files import create_once, find_files, first_line, move, touch
@@ -64,6 +65,7 @@ class StoredTable:
     key: Sequence[str] = ()
     file_format: str = "parquet"
     compact_after: int = 16
+    compression: str | None = None
 
     @cached_property
     def columns(self) -> list[str]:
@@ -186,6 +188,9 @@ class StoredTable:
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         writer = self._stored_form(rows).write.options(**_WRITE_OPTIONS.get(self.file_format, {}))
+        if self.compression:
+            # A compressed text file cannot be split, so it must be no more than one task's share.
+            writer = writer.options(compression=self.compression, maxRecordsPerFile=ROWS_PER_TASK)
         writer.save(folder, self.file_format)
 
     def _commit(

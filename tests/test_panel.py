@@ -381,6 +381,16 @@ def test_json_records_have_every_member_in_order(spark, target, hard_panel):
         assert repr(tuple(record.values())) == repr(row[:-1]) == repr(members)
 
 
+def test_the_published_json_lines_take_a_fraction_of_their_text(spark, sample_dir):
+    published = jobs()["daily_panel_json"](spark, sample_dir)
+    files = [Path(uri.removeprefix("file:")).read_bytes() for uri in published.inputFiles()]
+    records = [record for (record,) in rows_of(published, "json_record")]
+    assert sum(map(len, files)) < sum(map(len, records)) / 5
+    lines = [line.decode() for file in files for line in gzip.decompress(file).splitlines()]
+    assert sorted(lines) == records
+    assert sorted(json.loads(line)["Key"] for line in lines) == list(range(len(lines)))
+
+
 def test_wide_feeds_from_reports_load_back(spark, awkward_dir, tmp_path, target):
     series, calendars = pivot_reports(read_reports(spark, awkward_dir))
     download = tmp_path / "feeds" / "1"
