@@ -33,6 +33,8 @@ def join_one_to_one(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
     Both sides meet in one shuffle, which has more tasks the more rows they have. One grouping then
     counts and pairs them. A null key matches nothing.
+
+    A task buffers what it sends into a wide shuffle, so long sides should come in many partitions.
     """
     sides, values = [], []
     for rows, side in ((left, "_left"), (right, "_right")):

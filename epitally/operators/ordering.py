@@ -145,14 +145,20 @@ class Ordered:
 
 
 def with_position(
-    rows: DataFrame, name: str, order_by: Sequence[str], group_by: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    order_by: Sequence[str],
+    group_by: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Number the rows of a table, or of each of a few groups such as files, from 0 without gaps.
 
     This shuffles once: rows are counted off as they leave the sort, and one offset per block and
     group turns those counts into positions. For any number of groups there is :class:`Ordered`.
+
+    The rows are sorted and returned by that many ``tasks``, by default the session's shuffle width.
     """
-    blocks = _stored_blocks(rows, (*group_by, *order_by))
+    blocks = _stored_blocks(rows, (*group_by, *order_by), tasks)
     return _numbered(blocks, blocks, name, group_by).drop(_BLOCK, _ROW, _WHOLE)
 
 
@@ -185,9 +191,9 @@ def gather(rows: DataFrame, group_by: Sequence[str]) -> DataFrame:
     return rows.repartition(tasks, *group_by) if is_even else rows
 
 
-def _stored_blocks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _stored_blocks(rows: DataFrame, columns: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Sort into blocks. Their bounds come from a sample, so they are stored before any use."""
-    ranges = rows.repartitionByRange(shuffle_width(rows.sparkSession), *columns)
+    ranges = rows.repartitionByRange(tasks or shuffle_width(rows.sparkSession), *columns)
     # The lower 33 bits of this id count the rows of a partition.
     row = F.monotonically_increasing_id() % 2**33
     tags = {_BLOCK: F.spark_partition_id(), _ROW: row, _WHOLE: F.lit(0)}

@@ -8,7 +8,7 @@ from epitally.operators.joins import join_one_to_one
 from epitally.plans.panel.daily import panel_rows
 from epitally.session import work_folder
 from epitally.sources.feeds import Feed, read_feeds
-from epitally.sources.stored import publish
+from epitally.sources.stored import publish_in_shares
 from epitally.sources.tables import FEEDS
 
 
@@ -24,6 +24,10 @@ def trace_panel(confirmed: Feed, deaths: Feed, recovered: Feed, target: str) ->
     """
     rows = panel_rows(confirmed, deaths, recovered, is_reused=True)
     sources = [f"{feed}_{part}" for part in ("line_id", "total") for feed in FEEDS]
-    totals = publish(rows.select("row_key", "loc_id", "report_date", *sources), f"{target}/totals")
+    totals = rows.select("row_key", "loc_id", "report_date", *sources)
     differences = rows.select("row_key", *[f"{feed}_diff" for feed in FEEDS])
-    return join_one_to_one(totals, publish(differences, f"{target}/differences"), "row_key")
+    return join_one_to_one(
+        publish_in_shares(totals, f"{target}/totals"),
+        publish_in_shares(differences, f"{target}/differences"),
+        "row_key",
+    )

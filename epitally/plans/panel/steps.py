@@ -19,6 +19,7 @@ from epitally.functions.places import (
     is_complete_place,
 )
 from epitally.functions.series import gain
+from epitally.operators.balance import tasks_for
 from epitally.operators.joins import join_one_to_one, never_broadcast
 from epitally.operators.ordering import with_position
 from epitally.sources.feeds import (
@@ -132,8 +133,12 @@ def fill_constant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _keyed_cells(feed: Feed) -> DataFrame:
-    cells = replace(feed, lines=with_position(feed.lines, "loc_id", ["line_id"])).cells()
-    return cells.withColumn("row_key", F.expr(f"loc_id * {len(feed.labels)} + column_no"))
+    """The cells with their ``row_key``. Lines are shared out by the cells that they unpack to."""
+    width = len(feed.labels)
+    tasks = tasks_for(feed.lines.sparkSession, feed.lines.count() * width)
+    lines = with_position(feed.lines, "loc_id", ["line_id"], tasks=tasks)
+    cells = replace(feed, lines=lines).cells()
+    return cells.withColumn("row_key", F.expr(f"loc_id * {width} + column_no"))
 
 
 def _confirmed_wide(spark: SparkSession, data_dir: str) -> DataFrame:

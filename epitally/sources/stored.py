@@ -12,11 +12,12 @@ version has been published meanwhile, and otherwise claims the number after that
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,6 +27,7 @@ from pyspark.sql.types import StructType
 from epitally.operators.balance import ROWS_PER_TASK
 from epitally.operators.joins import null_safe_join
 from epitally.operators.reshape import quoted
+from epitally.session import session_settings
 from epitally.sources.files import create_once, find_files, first_line, move, touch
 from epitally.sources.tables import small_table
 
@@ -233,6 +235,24 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def publish_in_shares(rows: DataFrame, path: str) -> DataFrame:
+    """:func:`publish` a long table, and read it back with more tasks the more rows it has.
+
+    Spark fills a task by the bytes of its files, which can be tens of millions of narrow rows. But
+    it shares each scan among all cores, so the table is read as several scans of a few files each.
+    """
+    spark = rows.sparkSession
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": str(ROWS_PER_TASK)}):
+        table = publish(rows, path)
+    scans = math.ceil(table.count() / (ROWS_PER_TASK * spark.sparkContext.defaultParallelism))
+    if scans <= 1:
+        return table
+    names = sorted(file.rpartition("/")[2] for file in table.inputFiles())
+    name = F.col("_metadata.file_name")
+    shares = (table.where(name.isin(names[at::scans])) for at in range(scans))
+    return reduce(DataFrame.union, shares)
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The current version of a Parquet table that is replaced whole, whatever its columns."""
     folders = StoredTable(spark, path, schema="").live_folders()

@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
+from epitally.operators.balance import ROWS_PER_TASK
+from epitally.operators.joins import join_one_to_one
+from epitally.plans.panel import lineage, steps
 from epitally.plans.panel.steps import row_key_join
 from epitally.session import session_settings
-from tests.support import largest_partition, wide_table, write_tables
+from epitally.sources import stored
+from epitally.sources.tables import FEEDS
+from tests.support import assert_same_rows, largest_partition, wide_table, write_tables
 
 
 def test_cells_meet_their_differences_in_tasks_of_bounded_size(spark, tmp_path):
@@ -15,3 +22,29 @@ def test_cells_meet_their_differences_in_tasks_of_bounded_size(spark, tmp_path):
         assert largest_partition(joined) <= 250_000
     is_right = "total = row_key % 100 AND difference <=> IF(total = 0, NULL, 1)"
     assert joined.where(is_right).count() == 300_000
+
+
+def test_cells_are_sent_to_their_join_by_tasks_of_bounded_size(spark, tmp_path):
+    lines = [(("P", "C", 1, 1), range(100))] * 6_000
+    data_dir = write_tables(tmp_path, {"confirmed_wide": wide_table(lines)})
+    with (
+        session_settings(spark, {"spark.sql.shuffle.partitions": "1"}),
+        mock.patch.object(steps, "join_one_to_one", wraps=join_one_to_one) as join,
+    ):
+        joined = row_key_join(spark, data_dir)
+        assert max(map(largest_partition, join.call_args.args[:2])) <= ROWS_PER_TASK
+    is_right = "row_key = line_id * 10 + total AND difference <=> IF(total = 0, NULL, 1)"
+    assert joined.where(is_right).count() == 600_000
+
+
+def test_traced_rows_are_sent_to_their_join_by_tasks_of_bounded_size(spark, tmp_path):
+    table = wide_table([(("P", "C", i, 1), range(10)) for i in range(400)])
+    data_dir = write_tables(tmp_path, {f"{feed}_wide": table for feed in FEEDS})
+    with (
+        mock.patch.object(stored, "ROWS_PER_TASK", 100),
+        mock.patch.object(lineage, "join_one_to_one", wraps=join_one_to_one) as join,
+    ):
+        traced = lineage.panel_lineage(spark, data_dir)
+    assert max(map(largest_partition, join.call_args.args[:2])) <= 200
+    assert traced.count() == 4_000
+    assert_same_rows(traced, lineage.panel_lineage(spark, data_dir))
