stream_country_board: write one file per bucket of places

Symptom: Every batch stored the standing totals as a tiny file per task and bucket, so the cost of the write grew with the square of the shuffle width.
Evidence: A stream with state runs without adaptive execution, which drops the rebalance before the write. With 12 tasks, writing 40,000 rows took 5 s in tasks, 2 s of them JVM CPU.
Fix: Bucket the table by the hash that Spark shuffles places by, so each bucket already lies in one task. Existing tables keep their buckets and resume as before.
Effect: at 1 GB of input CPU 2524 -> 656 s, shuffle 0.43 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3528 -> 1664 s, shuffle 2.89 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 3.54 GB, longest task 36 -> 40 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2553 -> 623 s, shuffle 0.62 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -38,9 +38,14 @@ def by_day(column: str) -> str:
     return f"unix_date(CAST({column} AS DATE))"
 
 
-def by_bucket(spark: SparkSession, columns: Sequence[str]) -> str:
-    """A partitioning by hash, into more buckets the wider the session shuffles."""
-    return f"pmod(xxhash64({', '.join(columns)}), {_BUCKETS_PER_TASK * shuffle_width(spark)})"
+def by_bucket(spark: SparkSession, columns: Sequence[str], follow_shuffle: bool = False) -> str:
+    """A partitioning by hash, into more buckets the wider the session shuffles.
+
+    With ``follow_shuffle`` that is the hash which Spark itself shuffles by, so a grouping by
+    ``columns`` leaves all rows of a bucket in one task.
+    """
+    digest = "hash" if follow_shuffle else "xxhash64"
+    return f"pmod({digest}({', '.join(columns)}), {_BUCKETS_PER_TASK * shuffle_width(spark)})"
 
 
 def period_of(day: str, days: int) -> str:

@@ -87,9 +87,11 @@ class StreamingJob(ABC):
             self.spark, path, schema, partitioning, key, key[-1:], self.compact_after
         )
 
-    def by_place(self, name: str, schema: str, key: Sequence[str]) -> PartitionedTable:
+    def by_place(
+        self, name: str, schema: str, key: Sequence[str], follow_shuffle: bool = False
+    ) -> PartitionedTable:
         """A :meth:`partitioned` table that keeps the rows of a place together."""
-        return self.partitioned(name, schema, by_bucket(self.spark, PLACE), key)
+        return self.partitioned(name, schema, by_bucket(self.spark, PLACE, follow_shuffle), key)
 
 
 def run_over_reports(job: type[StreamingJob], spark: SparkSession, data_dir: str) -> DataFrame:

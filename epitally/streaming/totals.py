@@ -86,7 +86,9 @@ class CountryBoard(StreamingJob):
 
     @property
     def standing(self) -> PartitionedTable:
-        return self.by_place("standing", STANDING_SCHEMA, PLACE)
+        # A stream with state runs without adaptive execution, so its rows are not rebalanced for
+        # the write. With any other buckets, every task would write a file to each of them.
+        return self.by_place("standing", STANDING_SCHEMA, PLACE, follow_shuffle=True)
 
     @property
     def board(self) -> StoredTable:

@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from epitally.functions.places import PLACE
 from epitally.sources.partitioned import PartitionedTable
 from epitally.sources.tables import read_table, stream_table
 from epitally.statements import statement
@@ -18,7 +19,7 @@ from epitally.streaming.matching import RecoveredJoin
 from epitally.streaming.refresh import PanelRefresh
 from epitally.streaming.runner import StreamingJob
 from epitally.streaming.silence import SilentPlaces
-from epitally.streaming.totals import CountryBoard, CurrentTotals
+from epitally.streaming.totals import STANDING_SCHEMA, CountryBoard, CurrentTotals
 from tests.support import (
     assert_same_rows,
     connect,
@@ -159,6 +160,28 @@ def test_a_corrected_wild_total_leaves_no_trace_on_the_board(spark, target, deli
     assert rows_of(board, "confirmed", "places") == [(1005, 2)]
 
 
+def test_the_board_writes_one_file_per_bucket_of_places(spark, target, deliver):
+    places = [(None if n % 3 else "", None if n % 2 else "C", None, n or None) for n in range(200)]
+    rows = [(n, moment(0), "deaths", *place, "1/1/24", 2) for n, place in enumerate(places)]
+    job = CountryBoard(spark, target)
+    board = job.catch_up(deliver("case_reports", input_table("case_reports", rows * 2)))
+    assert rows_of(board, "country", "deaths", "places") == [(None, 200, 100), ("C", 200, 100)]
+    buckets = Path(job.standing.path).glob("*/*/part=*")
+    assert [len(list(bucket.glob("*.parquet"))) for bucket in buckets] == [1] * 8
+
+
+def test_a_board_that_began_with_other_buckets_resumes(spark, awkward_dir, target, deliver):
+    class OtherBuckets(CountryBoard):
+        @property
+        def standing(self):
+            return self.by_place("standing", STANDING_SCHEMA, PLACE)
+
+    deliveries = pq.read_table(f"{awkward_dir}/case_reports.parquet")
+    OtherBuckets(spark, target).catch_up(deliver("case_reports", deliveries[:400]))
+    board = CountryBoard(spark, target).catch_up(deliver("case_reports", deliveries[400:]))
+    assert_same_rows(board, connect(awkward_dir).sql(statement("stream_country_board")))
+
+
 def test_a_late_total_rewrites_only_its_neighbours(spark, target, deliver):
     on_time = reports(*[(n, f"1/{n}/24", 10 * n) for n in (1, 2, 3, 5, 6)])
     job = DailyIncrements(spark, target)
