@@ -56,11 +56,7 @@ class FileDownloads(Downloads):
         Lines are counted off as each split of a file is scanned, and stored so that the counts
         hold. One row per split then says where that split begins.
         """
-        scanned = materialize(
-            self.raw_lines.where(self.in_files(feeds))
-            .select(*FILE_KEY, "uri", "split_start", "line_text")
-            .withColumn("counter", F.monotonically_increasing_id())
-        )
+        scanned = self._counted_lines(feeds)
         split_key = [*FILE_KEY, "uri", "split_start"]
         in_file = Window.partitionBy(*FILE_KEY).orderBy("uri", "split_start")
         header_lines = (~F.lag("uri").over(in_file).eqNullSafe(F.col("uri"))).cast("int")
@@ -83,6 +79,10 @@ class FileDownloads(Downloads):
         )
         return self._with_line_ids(numbered)
 
+    def _counted_lines(self, feeds: Sequence[str]) -> DataFrame:
+        lines = self.raw_lines.where(self.in_files(feeds))
+        return _count_and_store(lines.select(*FILE_KEY, "uri", "split_start", "line_text"))
+
     def _with_line_ids(self, numbered: DataFrame) -> DataFrame:
         ranks = {snapshot_id: len(FEEDS) * rank for rank, snapshot_id in enumerate(self.ids)}
         feed_no = F.expr(f"array_position(array{FEEDS}, feed)")
@@ -91,6 +91,14 @@ class FileDownloads(Downloads):
         return numbered.withColumn("line_id", line_id)
 
 
+@dataclass(frozen=True)
+class StoredDownloads(FileDownloads):
+    """Downloads whose lines were counted and stored already, and their headers taken from those."""
+
+    def _counted_lines(self, feeds: Sequence[str]) -> DataFrame:
+        return self.raw_lines.where(self.in_files(feeds))
+
+
 @dataclass(frozen=True)
 class MultilineDownloads(FileDownloads):
     """Downloads whose lines are whole records, which their reader has numbered already."""
@@ -111,10 +119,13 @@ def read_feed_folder(
 def newest_first(
     spark: SparkSession, folder: str, multiline: bool = False
 ) -> Iterator[FileDownloads]:
-    """The downloads in a folder one by one, each opened only when it is asked for."""
+    """The downloads in a folder one by one, each opened only when it is asked for.
+
+    Unless they are ``multiline``, one scan of the files gives both the headers and the lines.
+    """
     folders = _snapshot_folders(spark, folder)
     for snapshot_id in sorted(folders, reverse=True):
-        yield _open_folders(spark, {snapshot_id: folders[snapshot_id]}, multiline)
+        yield _open_folders(spark, {snapshot_id: folders[snapshot_id]}, multiline, store=True)
 
 
 def read_download(spark: SparkSession, folder: str, multiline: bool = True) -> FileDownloads:
@@ -161,17 +172,21 @@ def first_lines(lines: DataFrame, *keep: str) -> DataFrame:
     return first.withColumn("names", split_fields("header"))
 
 
+def _count_and_store(lines: DataFrame) -> DataFrame:
+    return materialize(lines.withColumn("counter", F.monotonically_increasing_id()))
+
+
 def _snapshot_folders(spark: SparkSession, folder: str) -> dict[int, str]:
     found = (re.fullmatch(_SNAPSHOT_FOLDER, path) for path in find_files(spark, folder, "*"))
     return {int(match[1]): match[0] for match in found if match}
 
 
 def _open_folders(
-    spark: SparkSession, folders: Mapping[int, str], multiline: bool
+    spark: SparkSession, folders: Mapping[int, str], multiline: bool, store: bool = False
 ) -> FileDownloads:
     snapshot_id, feed = (F.regexp_extract("uri", _SNAPSHOT_FOLDER + _FEED_FILE, n) for n in (1, 2))
     file_key = {"snapshot_id": snapshot_id.try_cast("bigint"), "feed": feed}
-    return _open(spark, list(folders.values()), file_key, sorted(folders), multiline)
+    return _open(spark, list(folders.values()), file_key, sorted(folders), multiline, store)
 
 
 def _open(
@@ -180,12 +195,16 @@ def _open(
     file_key: dict[str, Column],
     ids: list[int],
     multiline: bool,
+    store: bool = False,
 ) -> FileDownloads:
     is_wanted = F.col("snapshot_id").isin(ids)
     if not multiline:
         lines = scan_text(spark, paths).withColumns(file_key)
+        if store:
+            lines = _count_and_store(lines.where(is_wanted))
         parts = first_lines(lines.where(is_wanted), *FILE_KEY, "modified_at")
-        return FileDownloads(*_snapshots_and_headers(parts, ids), lines)
+        kind = StoredDownloads if store else FileDownloads
+        return kind(*_snapshots_and_headers(parts, ids), lines)
     records = CsvRecords.scan(spark, paths)
     parts = records.files().withColumns(file_key).where(is_wanted)
     parts = materialize(with_rows_before(parts, "data_records", FILE_KEY))

@@ -35,6 +35,7 @@ from epitally.plans.panel.publishing import (
     UnusableSnapshotError,
     backfill_archive,
     live_panel,
+    newest_usable,
     panel_archive,
     refresh_panel,
     skipped_table,
@@ -251,6 +252,22 @@ def test_lines_keep_their_order_across_splits_and_parts(spark, tmp_path):
         assert rows_of(numbered, "loc_id", "totals") == [(i, [i]) for i in range(600)]
 
 
+def test_one_scan_gives_the_headers_and_the_lines_of_the_newest_download(spark, tmp_path):
+    # Made up: blank, repeated, empty and damaged lines, and a feed of nothing but its header.
+    header = f"\n{PLACE_HEADER},1/1/24\n"
+    text = header + "".join(f"P,C,1,1,{i}\n" * 2 + '\n,,,,\n"cut,off\n' for i in range(50))
+    folder = write_download(tmp_path, 1, {**dict.fromkeys(FEEDS, text), "deaths": header})
+    write_download(tmp_path, 2, {"confirmed": text})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        expected = materialize(typed_lines(read_feed_folder(spark, folder, [1])))
+        newest = newest_usable(spark, folder)
+    for file in tmp_path.glob("*/*.csv"):
+        file.unlink()
+    assert newest.ids == [1]
+    assert_same_rows(typed_lines(newest), expected)
+    assert rows_of(typed_lines(newest, ["recovered"]), "loc_id") == [(i,) for i in range(200)]
+
+
 @pytest.mark.parametrize("second", [f"{PLACE_HEADER},1/2/24\nQ,C,1,1,2", "Q,C,1,1,2"])
 def test_a_part_with_another_header_or_none_is_refused(spark, tmp_path, second):
     (tmp_path / "a.csv").write_text(f"{PLACE_HEADER},1/1/24\nP,C,1,1,1")
