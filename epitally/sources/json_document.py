@@ -26,6 +26,8 @@ from epitally.sources.stored import JSON_WITH_NULLS, StoredTable
 # Spark numbers its files with five digits, and beyond those their names would not sort.
 _MAX_PARTS = 99_999
 _CLOSING_PART = f"part-{_MAX_PARTS}-end.txt"
+# Elements are stored, shuffled and sorted with only as much of their file's name as tells it apart.
+_PART_NAME_CHARS = len(f"part-{_MAX_PARTS}")
 _ASCII_JSON = {**JSON_WITH_NULLS, "writeNonAsciiCharacterAsCodePoint": "true"}
 # Offsets are summed within blocks of this many elements, however large a part or split is.
 _BLOCK_ELEMENTS = 1 << 14
@@ -67,7 +69,7 @@ class JsonDocument:
         is_element = F.col("value").contains("}")
         pieces = materialize(
             self.spark.read.text(self.table.live_folders(), lineSep=opening).select(
-                F.expr("_metadata.file_path AS uri"),
+                F.expr(f"left(_metadata.file_name, {_PART_NAME_CHARS}) AS uri"),
                 F.expr("_metadata.file_block_start AS split_start"),
                 F.monotonically_increasing_id().alias("counter"),
                 F.concat(F.when(is_element, opening).otherwise(""), "value").alias("text"),

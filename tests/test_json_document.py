@@ -11,10 +11,17 @@ from pyspark.errors import PySparkException
 from epitally.cli import main
 from epitally.plans.panel.exports import PUBLISHED_FIELDS, panel_document
 from epitally.plans.panel.publishing import refresh_document
-from epitally.session import session_settings
+from epitally.session import materialize, session_settings
+from epitally.sources import json_document
 from epitally.sources.json_document import JsonDocument
 from epitally.sources.tables import FEEDS, small_table
-from tests.support import PLACE_HEADER, assert_scalable_plan, largest_partition, write_download
+from tests.support import (
+    PLACE_HEADER,
+    assert_scalable_plan,
+    largest_partition,
+    rows_of,
+    write_download,
+)
 
 SCHEMA = "`a/b` string, key bigint, total double"
 NAMES = [
@@ -67,6 +74,25 @@ def test_a_longer_document_is_written_and_read_by_more_tasks(spark, target):
     assert placed.count() == 600_000
 
 
+def test_elements_do_not_carry_the_path_of_their_part(spark, target, monkeypatch):
+    stored = []
+
+    def watched(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    document = JsonDocument(spark, target, SCHEMA)
+    document.replace(small_table(spark, [(None, key, None) for key in range(40)], SCHEMA), "key")
+    monkeypatch.setattr(json_document, "materialize", watched)
+    elements = document.elements()
+    names = [name for (name,) in rows_of(stored[0].select("uri").distinct())]
+    assert names == ["part-00000", "part-00001", "part-00002", "part-00003", "part-99999"]
+    text = joined(document.parts())
+    found = rows_of(elements, "element_no", "byte_offset", "json_record")
+    assert [number for number, *_ in found] == list(range(40))
+    assert all(text.startswith(record, offset) for _, offset, record in found)
+
+
 def test_nothing_published_and_an_empty_array(spark, target):
     document = JsonDocument(spark, target, SCHEMA)
     assert (document.parts(), document.elements().collect()) == ([], [])
