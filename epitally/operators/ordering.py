@@ -180,17 +180,25 @@ def with_rank(
     return ranked.withColumn(name, rank).drop("_descending", "_in_group", "_in_tie")
 
 
-def gather(rows: DataFrame, group_by: Sequence[str]) -> DataFrame:
+def gather(rows: DataFrame, group_by: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
     """Bring each group into one task, so that all groupings within it share a single shuffle.
 
     If a group may be too large for that, the rows stay where they are, to be reduced there first.
+    Finding that out takes a pass over them, unless ``counts`` has their :func:`count_by_bucket`.
     """
-    sizes = _bucket_sizes(rows, group_by)
+    sizes = _bucket_sizes(rows, group_by, counts)
     tasks = tasks_for(rows.sparkSession, sum(sizes))
     is_even = not _exceeds_share(sizes, shuffle_width(rows.sparkSession))
     return rows.repartition(tasks, *group_by) if is_even else rows
 
 
+def count_by_bucket(rows: DataFrame, group_by: Sequence[str], *also_by: str) -> DataFrame:
+    """The ``count`` of rows per hash bucket of their groups, and per value of ``also_by``."""
+    width = shuffle_width(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(*group_by), F.lit(width * _PROBE_BUCKETS_PER_PARTITION))
+    return rows.groupBy(bucket, *also_by).count()
+
+
 def _stored_blocks(rows: DataFrame, columns: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Sort into blocks. Their bounds come from a sample, so they are stored before any use."""
     ranges = rows.repartitionByRange(tasks or shuffle_width(rows.sparkSession), *columns)
@@ -234,10 +242,11 @@ def _has_large_group(rows: DataFrame, group_by: Sequence[str]) -> bool:
     return _exceeds_share(_bucket_sizes(rows, group_by), shuffle_width(rows.sparkSession))
 
 
-def _bucket_sizes(rows: DataFrame, group_by: Sequence[str]) -> list[int]:
-    width = shuffle_width(rows.sparkSession)
-    bucket = F.pmod(F.xxhash64(*group_by), F.lit(width * _PROBE_BUCKETS_PER_PARTITION))
-    return [size for _, size in rows.groupBy(bucket).count().collect()]
+def _bucket_sizes(
+    rows: DataFrame, group_by: Sequence[str], counts: DataFrame | None = None
+) -> list[int]:
+    counts = count_by_bucket(rows, group_by) if counts is None else counts
+    return [bucket["count"] for bucket in counts.collect()]
 
 
 def _exceeds_share(sizes: Sequence[int], tasks: int) -> bool:

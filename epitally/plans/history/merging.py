@@ -19,7 +19,7 @@ from epitally.functions.places import PLACE, PLACE_SCHEMA
 from epitally.functions.series import carried_forward, last_known
 from epitally.operators.balance import tasks_for
 from epitally.operators.joins import aggregate_by
-from epitally.operators.ordering import gather
+from epitally.operators.ordering import count_by_bucket, gather
 from epitally.operators.reshape import computed_once, unpack
 from epitally.session import materialize, work_folder
 from epitally.sources.feeds import first_line_per_place, read_series
@@ -95,11 +95,12 @@ def merge_reports(reports: DataFrame, target: str) -> DataFrame:
     batches may come in any order or more than once.
     """
     spark = reports.sparkSession
-    invalid_reports(spark, target).upsert(with_outcome(reports.where(~is_valid())).distinct())
+    invalid, counts = _invalid_and_counts(reports)
+    invalid_reports(spark, target).upsert(with_outcome(invalid))
     table = _series_table(spark, target)
     by_series = "collect_list(struct(report_date, published_at, report_id, total)) AS incoming"
     period = F.expr(period_of("report_date", _PERIOD_DAYS))
-    current = current_reports(gather(reports, SERIES_KEY)).withColumn("period", period)
+    current = current_reports(gather(reports, SERIES_KEY, counts)).withColumn("period", period)
     incoming = materialize(aggregate_by(current, _ROW_KEY, by_series))
     table.write(_with_daily_counts(_overlay(_with_stored(incoming, table))), is_arranged=True)
     return merged_totals(spark, target)
@@ -132,6 +133,13 @@ def invalid_reports(spark: SparkSession, target: str) -> StoredTable:
     return StoredTable(spark, f"{target}/invalid", OUTCOME_SCHEMA, ["report_id"])
 
 
+def _invalid_and_counts(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct invalid reports, and the others counted by bucket of series, in one pass."""
+    marked = reports.withColumn("invalid", F.when(~is_valid(), F.struct("*")))
+    counts = materialize(count_by_bucket(marked, SERIES_KEY, "invalid"))
+    return counts.where("invalid IS NOT NULL").select("invalid.*"), counts.where("invalid IS NULL")
+
+
 def _arranged(table: PartitionedTable, rows: DataFrame, periods: int) -> DataFrame:
     return table.arrange(rows, SERIES_KEY, tasks_for(table.spark, periods, _PERIODS_PER_TASK))
 

@@ -6,8 +6,9 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from epitally.operators.ordering import gather
+from epitally.operators.ordering import count_by_bucket, gather
 from epitally.plans.history import merging, versions
 from epitally.plans.history.arrivals import Arrivals
 from epitally.plans.history.identity import assign_stable_ids, id_register
@@ -124,6 +125,54 @@ def test_reports_are_gathered_by_series_unless_one_has_too_many(spark, places, s
     assert rows_of(newest, "sum(total)") == [(n,) for n in range(2_000 - places, 2_000)]
 
 
+@pytest.mark.parametrize(("places", "is_gathered"), [(1_000, True), (1, False)])
+def test_given_counts_tell_whether_a_group_is_too_large_to_gather(spark, places, is_gathered):
+    rows = spark.range(2_000).selectExpr(f"id % {places} AS place")
+    gathered = gather(rows, ["place"], count_by_bucket(rows, ["place"]))
+    assert ("Exchange " in plan_of(gathered)) == is_gathered
+
+
+def test_a_merge_goes_over_its_reports_twice(spark, awkward_dir, target):
+    reports, seen = read_reports(spark, awkward_dir), spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def is_seen(_):
+        seen.add(1)
+        return True
+
+    merge_reports(reports.where(is_seen.asNondeterministic()("report_id")), target)
+    assert seen.value == 2 * reports.count()
+
+
+def test_odd_and_repeated_reports_are_merged_or_set_aside_once(spark, target):
+    place, nowhere = ("P", "C", 1, 2), (None,) * 4
+    # The reports, and the broken label among them, are made up for this test.
+    rows = [
+        (1, moment(0), "deaths", *nowhere, "1/1/24", 3),
+        (2, None, "deaths", *nowhere, None, None),
+        (3, moment(0), "tests", *place, "1/1/24", 4),
+        (4, moment(0), "deaths", *place, "1/1/24", float("nan")),
+        (4, moment(0), "deaths", *place, "1/x/24", 5),
+        (5, moment(0), None, *place, "1/1/24", 6),
+        (6, moment(0), None, *place, "", 7),
+        (7, moment(0), "deaths", "P", "C", 0.0, 2, "1/1/24", None),
+        (7, moment(0), "deaths", "P", "C", -0.0, 2, "1/1/24", None),
+    ]
+    reports = clean_reports(spark.createDataFrame(input_table("case_reports", rows * 2)))
+    assert merge_reports(reports.limit(0), target).isEmpty()
+    assert invalid_reports(spark, target).read().isEmpty()
+    merged = merge_reports(reports, target)
+    assert rows_of(merged, "country", "total", "merge_action") == [(None, 3, "inserted")]
+    assert rows_of(invalid_reports(spark, target).read(), "report_id", "outcome") == [
+        (2, "bad_date"),
+        (3, "unknown_feed"),
+        (4, "bad_date"),
+        (4, "no_total"),
+        (6, "bad_date"),
+        (7, "no_total"),
+    ]
+
+
 @pytest.mark.parametrize("days", [20, 300])
 def test_a_new_day_reads_one_row_per_place_after_any_history(spark, target, monkeypatch, days):
     places = [("P", "C", 1, number) for number in range(20)]
